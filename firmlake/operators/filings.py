@@ -50,6 +50,11 @@ def with_url_columns(filings: DataFrame, keys: Iterable[str] | None = None) -> D
     return wide.spread_map(filings, LINKS, wide.column_names(keys, taken=filings.columns, standard=_STANDARD_KEYS))
 
 
+def as_wide(table: DataFrame) -> wide.WideTable:
+    """A flat filing table, with access to its URL cells by document key."""
+    return wide.WideTable(table, lambda name: wide.key_of(name).rpartition("_")[2] in documents.FORMATS.values())
+
+
 def document_links(hits: DataFrame) -> DataFrame:
     """One row per decoded hit and document key, with the last such document's URL and how many were ``listed``."""
     links = F.col("links")

@@ -125,9 +125,7 @@ def panel_table(hits: DataFrame, name: str, carry: Sequence[str] = (), extended:
     if name == MAIN:
         return main_table(hits, carry)
 
-    # Taking the list out in a step of its own is what lets the scan skip the rest of the document.
-    listed = hits.selectExpr(*(f"{DOCUMENT}.{field}" for field in (*_KEY, name)), *carry)
-    items = listed.selectExpr(*_KEY, *carry, f"explode({name}) AS item")
+    items = _items(hits, name, carry)
     if name == "deltagerRelation":
         rows, columns, extras = _participant_rows(items)
     elif name == "attributter":
@@ -137,6 +135,11 @@ def panel_table(hits: DataFrame, name: str, carry: Sequence[str] = (), extended:
     return rows.selectExpr(*_KEY, *columns, *(extras if extended else ()), *carry)
 
 
+def custom_history(hits: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
+    """A history table of your own: the key, ``values`` (dotted paths in the items of the list ``name``), the dates."""
+    return _items(hits, name).selectExpr(*_KEY, *_below("item", (*values, *_DATES)))
+
+
 def stacked_histories(hits: DataFrame, names: Sequence[str]) -> DataFrame:
     """Several history tables with the same columns as one, with the list's name in ``history``."""
     return union_all(panel_table(hits, name).selectExpr(f"'{name}' AS history", "*") for name in names)
@@ -155,6 +158,12 @@ def number_column(name: str) -> str:
     return MAIN_NUMBER if name == MAIN else "cvrNummer"
 
 
+def _items(hits: DataFrame, name: str, carry: Sequence[str] = ()) -> DataFrame:
+    # Taking the list out in a step of its own is what lets the scan skip the rest of the document.
+    listed = hits.selectExpr(*_below(DOCUMENT, (*_KEY, name)), *carry)
+    return listed.selectExpr(*_KEY, *carry, f"explode({name}) AS item")
+
+
 def _below(parent: str, paths: Sequence[str]) -> list[str]:
     return [f"{parent}.{path}" for path in paths]
 

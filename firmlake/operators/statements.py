@@ -100,6 +100,11 @@ def with_tag_columns(statements: DataFrame, tags: Iterable[str] | None = None) -
     return wide.spread_map(statements, CELLS, wide.column_names(tags, taken=KEY, standard=USUAL_TAGS))
 
 
+def as_wide(table: DataFrame) -> wide.WideTable:
+    """A wide statement table, with access to its cells by tag."""
+    return wide.WideTable(table, lambda name: name not in KEY)
+
+
 def cells_of_maps(statements: DataFrame) -> DataFrame:
     """Undo ``statement_maps``."""
     return statements.select("Year", "identifier", F.explode(CELLS).alias("tag", "value"))
@@ -107,7 +112,7 @@ def cells_of_maps(statements: DataFrame) -> DataFrame:
 
 def cells_of_wide(table: DataFrame) -> DataFrame:
     """A wide table back in long form, with the tags as the reports spell them."""
-    return cells_of_maps(wide.gather_map(table, CELLS))
+    return cells_of_maps(as_wide(table).gathered(CELLS))
 
 
 def tag_values(links: DataFrame, files: DataFrame, tags: Sequence[str]) -> DataFrame:

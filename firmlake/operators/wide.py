@@ -1,25 +1,25 @@
 """Spread a map over columns named by its keys, and gather such columns again.
 
-This stands in for ``pivot``, which for text values runs one aggregate per column over every row. Each column remembers
-its exact key in its metadata, which Parquet keeps, so a renamed column can still be traced to its key.
+This stands in for ``pivot``, which for text values runs one aggregate per column over every row. The expressions are
+SQL text, because hundreds of them are far quicker to hand to Spark that way than as column objects.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from firmlake.functions.nested import quoted
 from firmlake.operators.relational import distinct_values
 
 MAX_COLUMNS = 50_000
 
-_MAX_WIDE_YEARS = 40
-_KEY = "spread_from"
+_MAX_COLUMNS_OF_ALL_YEARS = 1_000_000
+_SUFFIXED = re.compile(r"(.*?)(_[0-9a-f]{6})\2*", re.DOTALL)
 
 
 def keys_in(frame: DataFrame, source: str) -> list[str]:
@@ -31,14 +31,20 @@ def keys_by_year(frame: DataFrame, year: str, source: str) -> dict[int, list[str
     """For each year that has a row, the keys that occur in its maps. One job serves all years."""
     pairs = frame.select(F.col(year).alias("year"), F.explode_outer(F.map_keys(source)).alias("key"))
     keys: dict[int, list[str]] = {}
-    for row in distinct_values(pairs.where("year IS NOT NULL"), MAX_COLUMNS * _MAX_WIDE_YEARS):
+    for row in distinct_values(pairs.where("year IS NOT NULL"), _MAX_COLUMNS_OF_ALL_YEARS):
         keys.setdefault(row.year, []).extend([] if row.key is None else [row.key])
     return keys
 
 
-def suffixed(name: str, key: str) -> str:
-    """The name with a suffix that depends on nothing but ``key``, and so is the same in every table and run."""
-    return f"{name}_{hashlib.sha256(key.encode()).hexdigest()[:6]}"
+def suffix(key: str) -> str:
+    """A suffix that depends on nothing but the key, and so is the same in every table and run."""
+    return f"_{hashlib.sha256(key.encode()).hexdigest()[:6]}"
+
+
+def key_of(name: str) -> str:
+    """The key that ``column_names`` gave this name."""
+    parts = _SUFFIXED.fullmatch(name)
+    return parts[1] if parts and parts[2] == suffix(parts[1]) else name
 
 
 def column_names(keys: Iterable[str], taken: Iterable[str] = (), standard: Iterable[str] = ()) -> dict[str, str]:
@@ -47,15 +53,11 @@ def column_names(keys: Iterable[str], taken: Iterable[str] = (), standard: Itera
     A key gets a suffix if its own name clashes with a ``taken`` name, a ``standard`` key or a key that sorts earlier.
     """
     owners = {key.lower(): key for key in standard} | {name.lower(): None for name in taken}
-    ordered = sorted(set(keys))
-    for key in ordered:
-        owners.setdefault(key.lower(), key)
-
     names = {}
-    for key in ordered:
-        name = key
+    for key in sorted(set(keys)):
+        name = key if key_of(key) == key else key + suffix(key)
         while owners.setdefault(name.lower(), key) != key:
-            name = suffixed(name, key)
+            name += suffix(key)
         names[key] = name
     return names
 
@@ -70,39 +72,34 @@ def spread_map(frame: DataFrame, source: str, names: Mapping[str, str]) -> DataF
     cells = [f"{quoted(source)}[{_literal(key)}] AS {quoted(name)}" for key, name in names.items()]
     columns = [quoted(name) for name in frame.columns]
     at = frame.columns.index(source)
-    wide = frame.selectExpr(*columns[:at], *cells, *columns[at + 1 :])
-    notes = {name: {_KEY: key} for key, name in names.items()}
-    return wide.to(StructType([StructField(f.name, f.dataType, True, notes.get(f.name)) for f in wide.schema]))
-
-
-def spread_columns(wide: DataFrame) -> dict[str, str]:
-    """The column of each key that ``spread_map`` made."""
-    return {field.metadata[_KEY]: field.name for field in wide.schema if _KEY in field.metadata}
-
-
-def other_columns(wide: DataFrame) -> list[str]:
-    """The quoted names of the columns that ``spread_map`` did not make."""
-    return [quoted(field.name) for field in wide.schema if _KEY not in field.metadata]
-
+    return frame.selectExpr(*columns[:at], *cells, *columns[at + 1 :])
 
-def _cell_array(wide: DataFrame) -> str:
-    return f"array({', '.join(map(quoted, spread_columns(wide).values()))})"
 
+class WideTable:
+    """A table in which the columns whose name passes ``is_cell`` were made from map keys."""
 
-def cell_count(wide: DataFrame) -> str:
-    """An SQL expression for the number of a row's cells that are not null."""
-    return f"size(array_compact({_cell_array(wide)}))"
+    def __init__(self, frame: DataFrame, is_cell: Callable[[str], bool]):
+        self._frame = frame
+        self._cells = {key_of(name): quoted(name) for name in frame.columns if is_cell(name)}
+        self._cell_array = f"array({', '.join(self._cells.values())})"
+        self.other_columns = [quoted(name) for name in frame.columns if not is_cell(name)]
 
+    @property
+    def keys(self) -> list[str]:
+        """The keys that have a column."""
+        return list(self._cells)
 
-def cells_of(wide: DataFrame, keys: Iterable[str]) -> list[str]:
-    """SQL expressions for the cells of ``keys``, named by key; null for a key that has no column."""
-    columns = spread_columns(wide)
-    return [f"{quoted(columns[key]) if key in columns else 'string(NULL)'} AS {quoted(key)}" for key in keys]
+    def cells(self, keys: Iterable[str]) -> list[str]:
+        """SQL expressions for the cells of ``keys``, named by key; null for a key that has no column."""
+        return [f"{self._cells.get(key, 'string(NULL)')} AS {quoted(key)}" for key in keys]
 
+    def cell_count(self, name: str) -> str:
+        """An SQL expression for the number of a row's cells that are not null."""
+        return f"size(array_compact({self._cell_array})) AS {name}"
 
-def gather_map(wide: DataFrame, target: str) -> DataFrame:
-    """Undo ``spread_map``: put the cells that are not null into the map column ``target``."""
-    keys = f"array({', '.join(map(_literal, spread_columns(wide)))})"
-    entries = f"cast(arrays_zip({keys}, {_cell_array(wide)}) AS array<struct<key: string, cell: string>>)"
-    gathered = f"map_from_entries(filter({entries}, entry -> entry.cell IS NOT NULL)) AS {quoted(target)}"
-    return wide.selectExpr(*other_columns(wide), gathered)
+    def gathered(self, target: str) -> DataFrame:
+        """Undo ``spread_map``: put the cells that are not null into the map column ``target``."""
+        keys = f"array({', '.join(map(_literal, self._cells))})"
+        entries = f"cast(arrays_zip({keys}, {self._cell_array}) AS array<struct<key: string, cell: string>>)"
+        filled = f"map_from_entries(filter({entries}, entry -> entry.cell IS NOT NULL)) AS {target}"
+        return self._frame.selectExpr(*self.other_columns, filled)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from firmlake.functions.values import day, number
+from firmlake.functions.values import clean_tag, day, number
 from firmlake.schemas import FLAG, INT, TEXT, record
 
 # Element names in the namespace of XBRL instance documents.
@@ -30,7 +30,7 @@ _PERIOD_DATES = tuple(_INSTANCE + name for name in ("startDate", "endDate", "ins
 _DECLARED_ENCODING = re.compile(rb"<\?xml[^>]*?encoding\s*=\s*[\"']([\w.-]+)")
 
 _FACT = record(fact_pos=INT, tag=TEXT, value=TEXT)
-_FACT_DETAILS = record(unitRef=TEXT, decimals=TEXT, measure=TEXT)
+_FACT_DETAILS = record(qualified_name=TEXT, unitRef=TEXT, decimals=TEXT, measure=TEXT)
 _DECLARATION = record(identifier=TEXT, start_date=TEXT, end_date=TEXT, instant=TEXT, dimensions=TEXT)
 
 
@@ -80,7 +80,7 @@ def _facts_by_context(content: bytes, tags: Collection[str] | None, detailed: bo
             fact = (position, tag, value)
             if detailed:
                 unit = element.get("unitRef", "")
-                fact += (unit, element.get("decimals", ""), measures.get(unit))
+                fact += (element.tag, unit, element.get("decimals", ""), measures.get(unit))
             facts[ref].append(fact)
     return [(ref, declared.get(ref), ref in filled, facts.get(ref, ())) for ref in declared | facts if ref is not None]
 
@@ -93,7 +93,8 @@ def parse_reports(files: DataFrame, tags: Collection[str] | None = None, detaile
 
     ``contexts`` has an item for each context id that is declared or used: ``contextRef``, its last ``declaration``
     (null if there is none), whether any of its facts ``has_value``, and its ``facts``. Spark can't push a projection
-    into Python, so name the ``tags`` if only some are needed; units and dimensions are read only if ``detailed``.
+    into Python, so name the ``tags`` if only some are needed; namespaces, units and dimensions are
+    read only if ``detailed``.
 
     Copies of a URL that lie close together are parsed once. ``usable_reports`` and ``rejects`` drop the rest.
     """
@@ -181,3 +182,9 @@ def numeric_facts(files: DataFrame) -> DataFrame:
         F.substring_index("measure", ":", -1).alias("unit"),
         "dimensions",
     )
+
+
+def qualified_names(files: DataFrame) -> DataFrame:
+    """The ``facts`` per ``qualified_name``, and the ``tag`` it becomes. Names with equal tags merge in statements."""
+    counted = _detailed_facts(files).groupBy("qualified_name").agg(F.count("*").alias("facts"))
+    return counted.select("qualified_name", clean_tag("qualified_name").alias("tag"), "facts")

@@ -117,12 +117,10 @@ def read_filing_years(spark: SparkSession, output: str, base: str = FILINGS) ->
         no_hits = decode_hits(spark.createDataFrame([], FILING_HITS_TABLE), FILING_HIT)
         return filings.with_url_columns(filings.with_link_map(no_hits), ()).selectExpr("*", "int(NULL) AS year")
 
-    tables = for_each(spark, years, lambda year: load_table(spark, output, with_year(base, year)))
-    keys = {key for table in tables.values() for key in wide.spread_columns(table)}
+    tables = for_each(spark, years, lambda year: filings.as_wide(load_table(spark, output, with_year(base, year))))
+    keys = {key for table in tables.values() for key in table.keys}
     # Matched by document key: keys that differ only in case may have been named differently from year to year.
-    stacked = union_all(
-        wide.gather_map(table, filings.LINKS).withColumn("year", F.lit(year)) for year, table in tables.items()
-    )
+    stacked = union_all(table.gathered(filings.LINKS).withColumn("year", F.lit(year)) for year, table in tables.items())
     return filings.with_url_columns(stacked, keys)
 
 

@@ -145,7 +145,7 @@ def read_years(spark: SparkSession, output: str, base: str = STATEMENTS) -> dict
 
 def stack_years(tables: Iterable[DataFrame]) -> DataFrame:
     """Yearly wide tables as one, matched by tag, with null where a year lacks one."""
-    tables = list(tables)
-    tags = {tag for table in tables for tag in wide.spread_columns(table)}
-    maps = union_all(wide.gather_map(table, statements.CELLS) for table in tables)
+    yearly = [statements.as_wide(table) for table in tables]
+    tags = {tag for table in yearly for tag in table.keys}
+    maps = union_all(table.gathered(statements.CELLS) for table in yearly)
     return statements.with_tag_columns(maps.select("identifier", statements.CELLS, "Year"), tags)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.analytics import compliance
-from firmlake.operators import filings, wide
+from firmlake.operators import filings
 from firmlake.operators.hits import filing_schema, readable_hits
 from firmlake.plans import filing_index
 from firmlake.queries.defaults import STUDY_YEARS
@@ -30,9 +30,8 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 def filing_index_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save the flat filing table, and return it with the common URL columns and the number of all its links."""
     table = filing_index.save_filings(_raw(spark, folder), new_folder(spark, "filings"))
-    return table.selectExpr(
-        *wide.other_columns(table), *wide.cells_of(table, _COMMON_DOCUMENTS), f"{wide.cell_count(table)} AS link_count"
-    )
+    urls = filings.as_wide(table)
+    return table.selectExpr(*urls.other_columns, *urls.cells(_COMMON_DOCUMENTS), urls.cell_count("link_count"))
 
 
 def filing_index_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +43,7 @@ def filing_index_by_year(spark: SparkSession, folder: str) -> DataFrame:
         *("year", "hit_no", "_id", "cvrNummer"),
         f"{filings.PERIOD_START} AS startDato",
         f"{filings.PERIOD_END} AS slutDato",
-        *wide.cells_of(tables, ["AARSRAPPORT_xml", "AARSRAPPORT_pdf"]),
+        *filings.as_wide(tables).cells(["AARSRAPPORT_xml", "AARSRAPPORT_pdf"]),
     )
 
 
@@ -55,7 +54,7 @@ def filing_years_stack(spark: SparkSession, folder: str) -> DataFrame:
     table = filing_index.stack_filing_years(spark, output)
     return table.selectExpr(
         *("_id", "hit_no", "cvrNummer", "copies", "first_year", "last_year"),
-        *wide.cells_of(table, ["AARSRAPPORT_xml", "AARSRAPPORT_html", "AARSRAPPORT_tiff"]),
+        *filings.as_wide(table).cells(["AARSRAPPORT_xml", "AARSRAPPORT_html", "AARSRAPPORT_tiff"]),
     )
 
 

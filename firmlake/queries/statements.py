@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.analytics import accounts, finance
-from firmlake.operators import filings, statements, wide, xbrl
+from firmlake.operators import filings, statements, xbrl
 from firmlake.operators.relational import union_all
 from firmlake.plans import reports
 from firmlake.plans.amendments import AmendedStatements
@@ -71,8 +71,8 @@ def statements_job(spark: SparkSession, folder: str) -> DataFrame:
     output = new_folder(spark, "statements")
     flat = save_filings(_filings(spark, folder), output)
     table = save_year(flat, ReportArchive(_files(spark, folder)), output, REPORT_YEAR)
-    usual = wide.cells_of(table, statements.USUAL_TAGS)
-    return table.selectExpr("identifier", *usual, f"{wide.cell_count(table)} AS tag_count", "Year")
+    tags = statements.as_wide(table)
+    return table.selectExpr("identifier", *tags.cells(statements.USUAL_TAGS), tags.cell_count("tag_count"), "Year")
 
 
 def statements_year_range(spark: SparkSession, folder: str) -> DataFrame:
