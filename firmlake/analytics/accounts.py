@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.values import number
@@ -42,14 +42,27 @@ def broken_balances(links: DataFrame, files: DataFrame, tolerance: float = 1000)
 def conflicts(links: DataFrame, files: DataFrame) -> DataFrame:
     """The cells in which taking the first value hides different ones, as from amendments, groups or segments."""
     facts = statements.valued_facts(statements.own_year_contexts(links, xbrl.read_reports(files)))
+    cell = ["Year", "identifier", "tag"]
+    place = F.struct("rank", "fact_pos")
+    # The facts are still partitioned by report, so marking each report's first one costs no shuffle. Summing the
+    # marks stands in for a second distinct count, which would triple the rows.
+    in_report = Window.partitionBy("url", *cell).orderBy("fact_pos")
     return (
-        facts.groupBy("Year", "identifier", "tag")
+        facts.withColumn("opens_report", F.row_number().over(in_report) == 1)
+        .groupBy(*cell, "value")
         .agg(
-            F.count("*").alias("fact_count"),
-            F.count_distinct("value").alias("distinct_values"),
-            F.count_distinct("rank").alias("report_count"),
-            first_value().alias("kept_value"),
-            F.max_by("value", F.struct("rank", "fact_pos")).alias("last_value"),
+            F.count("*").alias("facts"),
+            F.count_if("opens_report").alias("reports"),
+            F.min(place).alias("first_place"),
+            F.max(place).alias("last_place"),
+        )
+        .groupBy(cell)
+        .agg(
+            F.sum("facts").alias("fact_count"),
+            F.count("*").alias("distinct_values"),
+            F.sum("reports").alias("report_count"),
+            F.min_by("value", "first_place").alias("kept_value"),
+            F.max_by("value", "last_place").alias("last_value"),
         )
         .where("distinct_values > 1")
     )

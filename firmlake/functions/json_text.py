@@ -1,34 +1,36 @@
 """Strict JSON decoding.
 
 ``from_json`` alone can't tell whether a text is one well-formed object: it ignores whatever follows the first value,
-and it returns the same partial result for a cut-off text as for a field of the wrong type. So the text is decoded
-inside a frame whose last field is reached only if the text ends where its value does.
+and it returns the same partial result for a cut-off text as for a field of the wrong type. So the text is decoded as
+the first item of a list, followed by a marker. The marker comes out as the second item only if the text was one value.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from firmlake.schemas import FLAG, TEXT, record
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A name that no text can contain by accident or design.
+_MARKER = f"_{uuid.uuid4().hex[:16]}"
+
 
 def from_strict_json(text: Column | str, schema: DataType | str) -> Column:
     """``from_json`` without Spark's extensions to the JSON grammar. A value of the wrong type reads as null."""
     return F.from_json(text, schema, STRICT)
 
 
-def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-
-
 def attempt(text: Column, schema: StructType) -> Column:
     """Decode the text. Give the result to ``is_readable`` and ``decoded``."""
-    frame = record(values=ArrayType(schema), closed=FLAG, flaw=TEXT)
-    return F.from_json(_framed(text), frame, {**STRICT, "columnNameOfCorruptRecord": "flaw"})
+    framed = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    frame = record(**{_MARKER: ArrayType(StructType([*schema, StructField(_MARKER, FLAG)]))}, flaw=TEXT)
+    return F.from_json(framed, frame, {**STRICT, "columnNameOfCorruptRecord": "flaw"})
 
 
 def is_flawed(attempted: Column) -> Column:
@@ -37,12 +39,11 @@ def is_flawed(attempted: Column) -> Column:
 
 
 def decoded(attempted: Column) -> Column:
-    """The decoded object. It means something only if the text is readable."""
-    return F.get(attempted["values"], 0)
+    """The decoded object, from which to take the schema's fields. It means something only if the text is readable."""
+    return F.get(attempted[_MARKER], 0)
 
 
 def is_readable(text: Column, attempted: Column) -> Column:
     """Whether the text is one well-formed JSON object. Only flawed texts are scanned again, for syntax alone."""
-    syntax_only = from_strict_json(_framed(text), record(closed=FLAG))
-    closed = F.when(is_flawed(attempted), syntax_only["closed"]).otherwise(attempted["closed"])
-    return ((F.array_size(attempted["values"]) == 1) & decoded(attempted).isNotNull() & closed).eqNullSafe(True)
+    is_one_object = decoded(attempted).isNotNull() & F.get(attempted[_MARKER], 1)[_MARKER].isNotNull()
+    return is_one_object & ~(is_flawed(attempted) & is_flawed(attempt(text, StructType())))

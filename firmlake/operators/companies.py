@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from firmlake.functions import company
 from firmlake.functions.json_text import from_strict_json
-from firmlake.operators.hits import company_schema, decode_hits
+from firmlake.operators.hits import company_schema, decode_hits, readable_hits
 from firmlake.operators.panel import HISTORY_LISTS
 from firmlake.operators.relational import latest_per_key
 from firmlake.schemas import COMPANY_HIT, TEXT, record
@@ -19,6 +19,16 @@ VERSION = ("cvrNummer", "updated_at", "action", "source_no")
 _LISTS_AS_TEXT = record(_source=record(Vrvirksomhed=record(**dict.fromkeys(HISTORY_LISTS, TEXT))))
 
 
+def is_text(hits: DataFrame) -> bool:
+    """Whether the hits are still JSON text, in a column ``hit``."""
+    return "hit" in hits.columns
+
+
+def as_decoded(hits: DataFrame) -> DataFrame:
+    """Decoded hits as they are; of JSON texts, the readable ones under the declared schema."""
+    return readable_hits(hits, COMPANY_HIT) if is_text(hits) else hits
+
+
 def updated_in_year(hits: DataFrame, year: int | None) -> DataFrame:
     """The hits last updated in the UTC year, each with its whole history. Without a year, all hits."""
     return hits if year is None else hits.where(company.update_year() == year)
@@ -48,7 +58,7 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
 
 def stored_versions(hits: DataFrame) -> DataFrame:
     """The current hits with the columns of ``VERSION``, as a table that updates can be merged into."""
-    return current_hits(hits).selectExpr(
+    return current_hits(as_decoded(hits)).selectExpr(
         "cvrNummer", "updated_at", "'kept' AS action", "hit_no AS source_no", *COMPANY_HIT.names
     )
 

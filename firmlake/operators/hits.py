@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from firmlake.functions import json_text
 from firmlake.functions.company import DOCUMENT
+from firmlake.functions.nested import quoted
 from firmlake.operators.relational import computed_once
 from firmlake.schemas import COMPANY_HIT, FILING_HIT, TEXT, narrowed, record
 
@@ -33,7 +34,7 @@ def decode_hits(raw: DataFrame, schema: StructType) -> DataFrame:
         raw.withColumn("attempt", computed_once(json_text.attempt(text, schema)))
         .withColumns({"readable": json_text.is_readable(text, attempt), "flawed": json_text.is_flawed(attempt)})
         .withColumn("attempt", F.when(F.col("readable"), json_text.decoded(attempt)))
-        .selectExpr(*raw.columns, "readable", "flawed", "attempt.*")
+        .selectExpr(*raw.columns, "readable", "flawed", *(f"attempt.{quoted(name)}" for name in schema.names))
     )
 
 

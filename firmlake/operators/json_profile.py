@@ -161,7 +161,7 @@ def flatten_inferred(raw: DataFrame) -> DataFrame:
     for path in sorted(cells, key=lambda path: (path[0] == "_source", path)):
         name = "_".join(path).removeprefix("_source_")
         while not name or name.lower() in taken:
-            name = wide.suffixed(name, json.dumps(path))
+            name += wide.suffix(json.dumps(path))
         taken.add(name.lower())
         columns.append(f"{cells[path]} AS {quoted(name)}")
     return rows.selectExpr(*map(quoted, carried), *columns)

@@ -4,6 +4,9 @@ Sort every set's tokens from rare to common. A set can lack only a few of a simi
 similar sets share is near the front of both (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins
 in data cleaning", 2006). So is the second, and the third. Sets are therefore filed under their leading tokens, and a
 crowded file is subdivided by the token that may come next. Two similar sets always end up in a common file.
+
+Within a file, nearly all pairs are told apart by a 64-bit outline of each set, at the cost of a few instructions
+(Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins with bitwise operations", 2020).
 """
 
 from __future__ import annotations
@@ -17,37 +20,41 @@ from pyspark.sql import functions as F
 from firmlake.operators.relational import broadcast_if_small, tiled_join, union_all
 from firmlake.storage.scratch import stage
 
-FILE_SETS = 200
+FILE_SETS = 1_000
 
 
 def _rare_first(sets: DataFrame) -> DataFrame:
+    """Each set with its ``tokens`` in order, its ``size``, and an ``outline`` in which each token flips one bit."""
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
-    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     counted = tokens.join(broadcast_if_small(tokens.groupBy("token").count()), "token")
-    return counted.groupBy("set_id").agg(in_order.alias("tokens"))
+    return counted.groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
+        F.count("*").alias("size"),
+        F.expr("bit_xor(shiftleft(1L, hash(token) & 63)) AS outline"),
+    )
 
 
 def _subdivide(filed: DataFrame, depth: int, threshold: Fraction) -> DataFrame:
     """File each set under every token that can be the next it shares, having shared ``depth`` so far."""
-    may_lack = f"size(tokens) * {threshold.denominator - threshold.numerator}L div {threshold.denominator}"
-    return filed.selectExpr("*", f"explode(sequence(pos + 1, int({may_lack}) + {depth})) AS next_pos").selectExpr(
-        "set_id", "tokens", "next_pos AS pos", "xxhash64(file, tokens[next_pos]) AS file"
+    may_lack = f"int(size * {threshold.denominator - threshold.numerator} div {threshold.denominator})"
+    return filed.selectExpr("*", f"explode(sequence(pos + 1, {may_lack} + {depth})) AS next_pos").selectExpr(
+        "set_id", "size", "outline", "next_pos AS pos", "xxhash64(file, tokens[next_pos]) AS file"
     )
 
 
 def _filed(sets: DataFrame, threshold: Fraction, file_sets: int) -> DataFrame:
     # Two different sets have at least one token apart, which takes this many shared ones to outweigh.
     surely_shared = math.ceil(threshold / (1 - threshold))
-    crowded = _rare_first(sets.where(F.size("tokens") >= surely_shared)).selectExpr("*", "-1 AS pos", "0L AS file")
-    settled = []
+    ordered = stage(_rare_first(sets.where(F.size("tokens") >= surely_shared)))
+    crowded, settled = ordered.selectExpr("*", "-1 AS pos", "0L AS file"), []
     for depth in range(surely_shared):
         filed = stage(_subdivide(crowded, depth, threshold))
         full = broadcast_if_small(filed.groupBy("file").count().where(F.col("count") > file_sets).select("file"))
-        if full.isEmpty():
-            return union_all([*settled, filed])
+        if depth == surely_shared - 1 or full.isEmpty():
+            break
         settled.append(filed.join(full, "file", "left_anti"))
-        crowded = filed.join(full, "file", "left_semi")
-    return union_all([*settled, crowded])
+        crowded = filed.join(full, "file", "left_semi").join(ordered.select("set_id", "tokens"), "set_id")
+    return union_all([*settled, filed])
 
 
 def similar_sets(sets: DataFrame, threshold: float, file_sets: int = FILE_SETS) -> DataFrame:
@@ -58,15 +65,17 @@ def similar_sets(sets: DataFrame, threshold: float, file_sets: int = FILE_SETS)
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
     exact = Fraction(str(threshold))
+    part, whole = exact.as_integer_ratio()
     filed = _filed(sets, exact, file_sets)
-    left = filed.selectExpr("file", "set_id AS set_a", "tokens AS a")
-    right = filed.selectExpr("file", "set_id AS set_b", "tokens AS b")
+    left, right = (filed.selectExpr("file", f"set_id AS set_{s}", f"size AS size_{s}", f"outline AS {s}") for s in "ab")
+    # Outlines differ in no more bits than the sets differ in tokens.
+    may_match = f"bit_count(a ^ b) * {whole + part} <= (size_a + size_b) * {whole - part}"
+    candidates = tiled_join(left, right, ["file"]).where(f"set_a < set_b AND {may_match}").select("set_a", "set_b")
     return (
-        tiled_join(left, right, ["file"])
-        .where("set_a < set_b")
-        .where(f"least(size(a), size(b)) * {exact.denominator}L >= greatest(size(a), size(b)) * {exact.numerator}L")
-        .selectExpr("set_a", "set_b", "size(array_intersect(a, b)) AS shared", "size(a) + size(b) AS both")
-        .where(f"shared * {exact.denominator}L >= (both - shared) * {exact.numerator}L")
+        candidates.distinct()
+        .join(sets.selectExpr("set_id AS set_a", "tokens AS a"), "set_a")
+        .join(sets.selectExpr("set_id AS set_b", "tokens AS b"), "set_b")
+        .selectExpr("set_a", "set_b", "bigint(size(array_intersect(a, b))) AS shared", "size(a) + size(b) AS both")
+        .where(f"shared * {whole + part} >= both * {part}L")
         .selectExpr("set_a", "set_b", "shared / (both - shared) AS similarity")
-        .distinct()
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections import Counter
 from collections.abc import Mapping
 
@@ -42,7 +43,8 @@ def _latest_view_name(topic: str, path: list[str]) -> str | None:
         # A head count's own name already says that it is about employment.
         topic = topic.removesuffix("_employment")
     first, second = topic.split("_"), field.split("_")
-    shared = max(size for size in range(len(first) + 1) if first[len(first) - size :] == second[:size])
+    unnumbered = [word.rstrip(string.digits) for word in first]
+    shared = max(size for size in range(len(first) + 1) if unnumbered[len(first) - size :] == second[:size])
     return "_".join(["latest", *first, *second[shared:]])
 
 

@@ -1,7 +1,7 @@
 """Spread a map over columns named by its keys, and gather such columns again.
 
-This stands in for ``pivot``, which for text values runs one aggregate per column over every row. The expressions are
-SQL text, because hundreds of them are far quicker to hand to Spark that way than as column objects.
+This stands in for ``pivot``, which for text values runs one aggregate per column over every row. Both directions go
+through JSON, whose decoder finds a field by hashing. Looking each key up in a map would scan the map once per column.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StructField, StructType
 
 from firmlake.functions.nested import quoted
-from firmlake.operators.relational import distinct_values
+from firmlake.operators.relational import computed_once, distinct_values
+from firmlake.schemas import TEXT
 
 MAX_COLUMNS = 50_000
 
@@ -62,17 +64,21 @@ def column_names(keys: Iterable[str], taken: Iterable[str] = (), standard: Itera
     return names
 
 
-def _literal(key: str) -> str:
-    """A key as an SQL constant. Keys come from the data, and in hexadecimal no character needs escaping."""
-    return f"string(X'{key.encode().hex()}')"
+def _reshaped(value: Column, kind: DataType) -> Column:
+    """A map as a struct or a struct as a map. Nulls are left out, and nothing else can be lost unnoticed."""
+    return F.from_json(F.to_json(value, {"ignoreNullFields": "true"}), kind, {"mode": "FAILFAST"})
+
+
+def _text_fields(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, TEXT) for name in names])
 
 
 def spread_map(frame: DataFrame, source: str, names: Mapping[str, str]) -> DataFrame:
     """Put one column per key of ``names`` in the place of the map column ``source``."""
-    cells = [f"{quoted(source)}[{_literal(key)}] AS {quoted(name)}" for key, name in names.items()]
-    columns = [quoted(name) for name in frame.columns]
-    at = frame.columns.index(source)
-    return frame.selectExpr(*columns[:at], *cells, *columns[at + 1 :])
+    if not names:
+        return frame.drop(source)
+    cells = _reshaped(F.col(source), _text_fields(names)).cast(_text_fields(names.values()))
+    return frame.select(*(F.inline(F.array(cells)) if name == source else quoted(name) for name in frame.columns))
 
 
 class WideTable:
@@ -81,7 +87,6 @@ class WideTable:
     def __init__(self, frame: DataFrame, is_cell: Callable[[str], bool]):
         self._frame = frame
         self._cells = {key_of(name): quoted(name) for name in frame.columns if is_cell(name)}
-        self._cell_array = f"array({', '.join(self._cells.values())})"
         self.other_columns = [quoted(name) for name in frame.columns if not is_cell(name)]
 
     @property
@@ -95,11 +100,10 @@ class WideTable:
 
     def cell_count(self, name: str) -> str:
         """An SQL expression for the number of a row's cells that are not null."""
-        return f"size(array_compact({self._cell_array})) AS {name}"
+        return f"size(array_compact(array({', '.join(self._cells.values())}))) AS {name}"
 
     def gathered(self, target: str) -> DataFrame:
         """Undo ``spread_map``: put the cells that are not null into the map column ``target``."""
-        keys = f"array({', '.join(map(_literal, self._cells))})"
-        entries = f"cast(arrays_zip({keys}, {self._cell_array}) AS array<struct<key: string, cell: string>>)"
-        filled = f"map_from_entries(filter({entries}, entry -> entry.cell IS NOT NULL)) AS {target}"
-        return self._frame.selectExpr(*self.other_columns, filled)
+        cells = F.expr(f"struct({', '.join(self._cells.values())})").cast(_text_fields(self._cells))
+        filled = computed_once(_reshaped(cells, MapType(TEXT, TEXT)))
+        return self._frame.select(*self.other_columns, filled.alias(target))

@@ -23,10 +23,18 @@ from firmlake.schemas import FLAG, INT, TEXT, record
 
 # Element names in the namespace of XBRL instance documents.
 _INSTANCE = "{http://www.xbrl.org/2003/instance}"
-_CONTEXT, _ENTITY, _IDENTIFIER, _PERIOD, _UNIT, _MEASURE = (
-    _INSTANCE + name for name in ("context", "entity", "identifier", "period", "unit", "measure")
-)
-_PERIOD_DATES = tuple(_INSTANCE + name for name in ("startDate", "endDate", "instant"))
+_CONTEXT = _INSTANCE + "context"
+_ENTITY = _INSTANCE + "entity"
+_IDENTIFIER = _INSTANCE + "identifier"
+_PERIOD = _INSTANCE + "period"
+_START_DATE = _INSTANCE + "startDate"
+_END_DATE = _INSTANCE + "endDate"
+_INSTANT = _INSTANCE + "instant"
+_UNIT = _INSTANCE + "unit"
+_MEASURE = _INSTANCE + "measure"
+
+# Handing results over in small portions keeps Python's memory low and lets the JVM work alongside the parser.
+_REPORTS_AT_ONCE = 256
 _DECLARED_ENCODING = re.compile(rb"<\?xml[^>]*?encoding\s*=\s*[\"']([\w.-]+)")
 
 _FACT = record(fact_pos=INT, tag=TEXT, value=TEXT)
@@ -52,27 +60,35 @@ def _root(content: bytes) -> ElementTree.Element:
         raise _Unusable("malformed") from None
 
 
+def _dimensions(context: ElementTree.Element) -> str:
+    members = [element for element in context.iter() if element.tag.rpartition("}")[2] == "explicitMember"]
+    return ";".join(f"{member.get('dimension', '')}={member.text or ''}" for member in members)
+
+
 def _declaration(context: ElementTree.Element, detailed: bool) -> tuple:
     entity, period = context.find(_ENTITY), context.find(_PERIOD)
     if entity is None or period is None:
         raise _Unusable("bad_context")
     identifier = entity.find(_IDENTIFIER)
-    members = (e for e in context.iter() if e.tag.rpartition("}")[2] == "explicitMember") if detailed else ()
-    dimensions = ";".join(f"{member.get('dimension', '')}={member.text or ''}" for member in members)
-    dates = [period.findtext(name, "") for name in _PERIOD_DATES]
-    return "" if identifier is None else identifier.text, *dates, dimensions
+    return (
+        "" if identifier is None else identifier.text,
+        period.findtext(_START_DATE, ""),
+        period.findtext(_END_DATE, ""),
+        period.findtext(_INSTANT, ""),
+        _dimensions(context) if detailed else None,
+    )
 
 
 def _facts_by_context(content: bytes, tags: Collection[str] | None, detailed: bool) -> list[tuple]:
     root = _root(content)
     declared = {context.get("id"): _declaration(context, detailed) for context in root.findall(_CONTEXT)}
     measures = {unit.get("id"): unit.findtext(_MEASURE) for unit in root.findall(_UNIT)} if detailed else {}
-    elements = [(ref, element) for element in root.iter() if (ref := element.get("contextRef")) is not None]
-    if not elements:
-        raise _Unusable("no_facts")
 
-    facts, filled = defaultdict(list), set()
-    for position, (ref, element) in enumerate(elements):
+    facts, filled, position = defaultdict(list), set(), 0
+    for element in root.iter():
+        ref = element.get("contextRef")
+        if ref is None:
+            continue
         tag, value = element.tag.rpartition("}")[2], element.text
         if value is not None:
             filled.add(ref)
@@ -82,9 +98,30 @@ def _facts_by_context(content: bytes, tags: Collection[str] | None, detailed: bo
                 unit = element.get("unitRef", "")
                 fact += (element.tag, unit, element.get("decimals", ""), measures.get(unit))
             facts[ref].append(fact)
+        position += 1
+    if not position:
+        raise _Unusable("no_facts")
     return [(ref, declared.get(ref), ref in filled, facts.get(ref, ())) for ref in declared | facts if ref is not None]
 
 
+def _parse_batch(
+    batch: pa.RecordBatch, tags: Collection[str] | None, detailed: bool, contexts_type: pa.DataType
+) -> pa.RecordBatch:
+    contents, reasons, contexts = batch["content"].to_pylist(), batch["reason"].to_pylist(), [None] * len(batch)
+    for row, content in enumerate(contents):
+        if reasons[row] is None:
+            try:
+                contexts[row], contents[row] = _facts_by_context(content, tags, detailed), None
+            except _Unusable as problem:
+                reasons[row] = str(problem)
+    results = {
+        "content": pa.array(contents, batch["content"].type),
+        "reason": pa.array(reasons, batch["reason"].type),
+        "contexts": pa.array(contexts, contexts_type),
+    }
+    return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | results)
+
+
 def parse_reports(files: DataFrame, tags: Collection[str] | None = None, detailed: bool = False) -> DataFrame:
     """Parse a table of ``url``, ``http_status`` and ``content``, adding ``reason`` and ``contexts``.
 
@@ -108,17 +145,8 @@ def parse_reports(files: DataFrame, tags: Collection[str] | None = None, detaile
             first_rows = pc.index_in(pc.unique(batch["url"]), batch["url"])
             if len(first_rows) < len(batch):
                 batch = batch.take(first_rows)
-            reasons, contexts = batch["reason"].to_pylist(), [None] * len(batch)
-            for row, content in enumerate(batch["content"]):
-                if reasons[row] is None:
-                    try:
-                        contexts[row] = _facts_by_context(content.as_py(), wanted, detailed)
-                    except _Unusable as problem:
-                        reasons[row] = str(problem)
-            columns = dict(zip(batch.column_names, batch.columns))
-            columns["reason"] = pa.array(reasons, batch["reason"].type)
-            columns["content"] = pc.if_else(columns["reason"].is_valid(), batch["content"], None)
-            yield pa.record_batch({**columns, "contexts": pa.array(contexts, arrow_type)})
+            for start in range(0, len(batch), _REPORTS_AT_ONCE):
+                yield _parse_batch(batch.slice(start, _REPORTS_AT_ONCE), wanted, detailed, arrow_type)
 
     answered = F.col("http_status").between(200, 299).eqNullSafe(True)
     is_empty = F.coalesce(F.length("content"), F.lit(0)) == 0

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from firmlake.concurrency import for_each
 from firmlake.functions.company import update_year
-from firmlake.operators.companies import updated_in_year
+from firmlake.operators.companies import as_decoded, is_text, updated_in_year
 from firmlake.operators.counts import table_counts, with_empty_tables
 from firmlake.operators.flatten import envelope
-from firmlake.operators.hits import company_schema, decode_hits, readable_hits
+from firmlake.operators.hits import company_schema, decode_hits
 from firmlake.operators.json_profile import flatten_inferred
 from firmlake.operators.panel import PANEL_TABLES, company_numbers, panel_table, wide_table
 from firmlake.operators.relational import distinct_years
@@ -47,8 +47,8 @@ def save_companies(
     """
     require_choice("mode", mode, MODES)
     require_choice("format", file_format, FORMATS)
-    is_text, name = "hit" in hits.columns, with_year(base, year)
-    if infer and not (is_text and mode == "wide"):
+    name = with_year(base, year)
+    if infer and not (is_text(hits) and mode == "wide"):
         raise ValueError("Columns can be inferred only for the wide table, and only from JSON text.")
 
     if file_format == "json":
@@ -58,15 +58,15 @@ def save_companies(
     if infer:
         return {"wide": save_table(flatten_inferred(_texts(hits, year)), output, f"{name}_wide")}
 
-    chosen = updated_in_year(readable_hits(hits, company_schema()) if is_text else hits, year)
+    chosen = updated_in_year(as_decoded(hits), year)
     if mode == "wide":
         return {"wide": save_table(wide_table(chosen), output, f"{name}_wide")}
     with temporary_stages(hits.sparkSession):
-        return save_panel(stage(chosen) if is_text else chosen, output, name)
+        return save_panel(stage(chosen) if is_text(hits) else chosen, output, name)
 
 
 def _texts(hits: DataFrame, year: int | None) -> DataFrame:
-    if "hit" in hits.columns:
+    if is_text(hits):
         readable = decode_hits(hits, company_schema("sidstOpdateret")).where("readable")
         return updated_in_year(readable, year).select("hit")
     whole_hit = F.struct(*envelope(hits), "_source")
@@ -91,11 +91,11 @@ def backfill_panels(
     """Save one panel per year of last update, for ``years`` or for all that occur. Other years are left untouched.
 
     A year's table is the folder ``{base}_yearly_{table}.parquet/update_year={year}``. Several years are written in one
-    pass over the decoded hits, and count as finished when all 22 tables are. With ``resume``, finished years are
+    pass over the hits, and count as finished when all 22 tables are. With ``resume``, finished years are
     skipped. Returns the tables, holding every finished year.
     """
     spark = hits.sparkSession
-    dated = hits.withColumn(YEAR, update_year())
+    dated = (stage(as_decoded(hits)) if is_text(hits) else hits).withColumn(YEAR, update_year())
     progress = Progress(spark, output, f"{base}_yearly")
     skipped = progress.finished() if resume else set()
     wanted = distinct_years(dated, YEAR) if years is None else sorted(set(years))

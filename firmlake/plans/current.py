@@ -76,8 +76,7 @@ class CurrentPanel:
 
             def write(table: str) -> None:
                 rows = companies.select(*VERSION) if table == "versions" else panel_table(companies, table)
-                replaced = companies.select(F.col("cvrNummer").alias(number_column(table)))
-                tables.write(table, rows, replaced)
+                tables.write(table, rows, replaced=companies)
 
             for_each(tables.spark, [*PANEL_TABLES, "versions"], write)
 

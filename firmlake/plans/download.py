@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +26,21 @@ _TABLES = {"reads": Keyed(("scroll_no",)), "hits": Keyed(("scroll_no",), named_b
 _JSON = "json"
 
 
-@dataclass(frozen=True)
 class Download:
-    """What the runs of a download have saved so far."""
+    """What the runs of a download have saved in its folder so far."""
 
-    tables: TableSet
+    def __init__(self, spark: SparkSession, folder: str):
+        self.tables = TableSet(spark, folder, _TABLES)
 
     @classmethod
     def at(cls, spark: SparkSession, output: str, name: str) -> Download:
         """The download called ``name`` in an output folder."""
-        return cls(TableSet(spark, f"{output}/{name}_download", _TABLES))
+        return cls(spark, f"{output}/{name}_download")
+
+    @property
+    def exists(self) -> bool:
+        """Whether any run has got to its end."""
+        return self.tables.commits > 0
 
     @property
     def json_folder(self) -> str:
@@ -59,6 +63,13 @@ class Download:
         """The hits of complete reads, with their place."""
         return self.hits_read().where("complete").drop("complete")
 
+    def numbered_hits(self) -> DataFrame:
+        """The hits of complete reads as input for the table jobs, with a ``hit_no`` that follows their place."""
+        hits = self.hits()
+        pages, positions = hits.selectExpr("nvl(max(page_no), 0) + 1", "nvl(max(hit_pos), 0) + 1").first()
+        hit_no = (F.col("scroll_no") * pages + F.col("page_no")) * positions + F.col("hit_pos")
+        return hits.select(hit_no.alias("hit_no"), "fetched_at", "hit")
+
 
 def download_companies(
     spark: SparkSession,
@@ -105,7 +116,7 @@ def download_filings(
 def _download(download: Download, client: ScrollClient, in_year: Callable[[DataFrame], DataFrame]) -> Download:
     tables, spark = download.tables, download.tables.spark
     finished = None
-    if tables.commits:
+    if download.exists:
         finished = download.reads().where(F.col("outcome") == scrolls.COMPLETE)
         if http.is_web_address(client.endpoint) and download.reads().count() != client.reads:
             raise ValueError("This download was started with another number of reads; its slices would not line up.")

@@ -26,6 +26,11 @@ class FetchedReports:
     def __init__(self, spark: SparkSession, output: str):
         self._tables = TableSet(spark, f"{output}/annual_reports", {"outcomes": Keyed(("url",))})
 
+    @property
+    def exists(self) -> bool:
+        """Whether anything has been saved in the output folder."""
+        return self._tables.commits > 0
+
     def fetch(self, urls: DataFrame, source: ReportSource, urls_per_commit: int = URLS_PER_COMMIT) -> None:
         """Request every ``url`` that hasn't been saved yet, earlier failures included.
 

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmlake.functions.json_text import STRICT
-from firmlake.operators.hits import readable_hits
+from firmlake.functions.json_text import from_strict_json
+from firmlake.operators.hits import decode_hits
 from firmlake.storage.parquet import writer
 
+_FILE = "_metadata.file_path AS file"
+# JSON text can't hold a bare line break, so in an indented array this marks the end of an item and nothing else.
+_ITEM_END = "\n    }"
+
 
 def write_json_lines(hits: DataFrame, path: str, folder_by: str | None = None) -> None:
     """Write the well-formed JSON in ``hit``, one per line. With ``folder_by``, each value gets its own subfolder."""
@@ -37,38 +42,58 @@ def _as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_json_arrays(hits: DataFrame, path: str, folder_by: str | None = None) -> None:
-    """Write the hits as indented arrays. A file holds at most one Arrow batch, so a task can always read it whole."""
+    """Write the hits as indented arrays. A file holds at most one Arrow batch, which bounds the memory needed."""
     folder = F.col(folder_by).cast("string") if folder_by else F.lit("")
     arrays = hits.select(folder.alias("folder"), "hit").mapInArrow(_as_arrays, "folder string, hit string")
     rows = arrays.withColumnRenamed("folder", folder_by) if folder_by else arrays.drop("folder")
     writer(rows).option("maxRecordsPerFile", 1).partitionBy([folder_by] if folder_by else []).text(path)
 
 
-def read_dumps(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The hits of all dump files at or below ``path``, each with the ``file`` it came from.
-
-    A file's first character tells its form, whatever its name. Unreadable lines are skipped, and so is the unreadable
-    rest of an array.
-    """
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
-        .selectExpr("value AS hit", "_metadata.file_path AS file", "_metadata.file_block_start AS offset")
-    )
-    openings = (
-        lines.where("offset = 0")
-        .select("file", F.regexp_extract("hit", r"^\s*(\S)", 1).alias("opening"), F.monotonically_increasing_id())
-        .toDF("file", "opening", "line")
-        .where("opening != ''")
+def _files_by_form(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files at or below ``path``, by how they begin: as 'lines', as an 'indented' array or as another 'array'."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    forms = (
+        lines.selectExpr("value", _FILE, "_metadata.file_block_start = 0 AS at_start", "monotonically_increasing_id() AS line")
         .groupBy("file")
-        .agg(F.min_by("opening", "line").alias("opening"))
+        .agg(
+            F.expr("min(line) FILTER (WHERE at_start AND trim(value) != '') AS first_filled"),
+            F.expr("min(line) FILTER (WHERE at_start AND startswith(ltrim(value), '[')) AS first_bracket"),
+            F.expr("min(line) FILTER (WHERE at_start AND value = '    {') AS first_item"),
+            F.expr("bool_or(value = ']') AS is_closed"),
+        )
+        .selectExpr(
+            "file",
+            """CASE WHEN first_bracket IS NULL OR first_bracket > first_filled THEN 'lines'
+                    WHEN first_item = first_bracket + 1 AND is_closed THEN 'indented' ELSE 'array' END AS form""",
+        )
     )
     # One entry per file: no more than the listing that Spark already holds.
-    is_array = {unquote(row.file): row.opening == "[" for row in openings.collect()}
-
-    line_files = [file for file, array in is_array.items() if not array]
-    raw = spark.read.text(line_files).selectExpr("value AS hit", "_metadata.file_path AS file")
-    array_files = [file for file, array in is_array.items() if array]
-    arrays = spark.read.schema(schema).options(**STRICT, multiLine="true").json(array_files)
-    from_arrays = arrays.selectExpr("_metadata.file_path AS file", "*").dropna(how="all", subset=schema.names)
-    return readable_hits(raw, schema).unionByName(from_arrays)
+    by_form = defaultdict(list)
+    for file, form in forms.collect():
+        by_form[form].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
+    return by_form
+
+
+def _fail(problem: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{problem} in "), "file"))
+
+
+def read_dump_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON text ``hit`` of every hit in the dump files at or below ``path``, and the ``file`` it came from.
+
+    A file's content tells its form, whatever its name. An array that is indented by four spaces is cut where its items
+    end, so even a single huge one is read by many tasks. Any other array is read whole. A broken array is an error.
+    """
+    files = _files_by_form(spark, path)
+    lines = spark.read.text(files["lines"]).selectExpr(_FILE, "value AS hit").where("trim(hit) != ''")
+    reopened = F.concat(F.regexp_replace("value", r"^\s*[\[,]?", "["), F.lit("}]")).alias("value")
+    pieces = spark.read.text(files["indented"], lineSep=_ITEM_END).select(F.expr(_FILE), reopened)
+    arrays = pieces.union(spark.read.text(files["array"], wholetext=True).selectExpr(_FILE, "value"))
+    items = F.coalesce(from_strict_json("value", "array<string>"), _fail("A broken JSON array"))
+    return lines.union(arrays.select("file", F.explode(items)))
+
+
+def read_dumps(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``read_dump_texts`` decoded under ``schema``. An unreadable hit is an error, since a dump should have none."""
+    decoded = decode_hits(read_dump_texts(spark, path), schema)
+    return decoded.where(F.when(F.col("readable"), True).otherwise(_fail("An unreadable hit"))).select("file", *schema.names)

@@ -22,9 +22,14 @@ _SMALLEST_SPLIT = 4 << 20
 _WORTH_A_TASK = 512 << 10
 
 
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table anywhere that has the schema of one of ``TABLES``."""
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``TABLES``."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return read_path(spark, table_path(folder, name), name)
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:

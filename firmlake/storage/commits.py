@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmlake.functions.nested import quoted
 from firmlake.storage import files
 from firmlake.storage.parquet import write_parquet
 
@@ -67,16 +68,18 @@ class TableSet:
         return f"{self.folder}/{table}/{COMMIT}={self.commits}"
 
     def write(self, table: str, rows: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
-        """Add ``rows`` to the open commit and return what was written.
+        """Add ``rows`` to the open commit and return them as written.
 
         A table whose keys are named by another one needs that table's new rows as ``replaced``.
         """
-        if table in self._keyed and self.commits and self.commits % FULL_EVERY == 0:
-            keys = list(self._keyed[table].columns)
-            named = replaced if self._keyed[table].named_by else rows
-            rows = self.read(table).join(named.select(keys), keys, "left_anti").select(rows.columns).unionByName(rows)
-        self._schemas[table] = rows.schema
-        return write_parquet(rows, self.open_path(table))
+        written = write_parquet(rows, self.open_path(table))
+        self._schemas[table] = written.schema
+        keyed = self._keyed.get(table)
+        if keyed and self.commits and self.commits % FULL_EVERY == 0:
+            named = self._named_keys(keyed, replaced if keyed.named_by else written)
+            carried_over = self.read(table).join(named, list(keyed.columns), "left_anti")
+            carried_over.select(written.columns).write.mode("append").parquet(self.open_path(table))
+        return written
 
     def read(self, table: str) -> DataFrame:
         """The table as the last commit left it."""
@@ -95,10 +98,15 @@ class TableSet:
         keyed = self._keyed.get(table)
         if keyed is None or self._last_full == self.commits - 1:
             return history
-        named = self.history(keyed.named_by or table).where(F.col(COMMIT) > self._last_full)
-        newest = named.groupBy(F.struct(*keyed.columns).alias("_key")).agg(F.max(COMMIT).alias("_newest"))
-        same_key = [F.col(column) == F.col("_key")[column] for column in keyed.columns]
-        return history.join(newest, [*same_key, F.col(COMMIT) < F.col("_newest")], "left_anti")
+        later = self.history(keyed.named_by or table).where(F.col(COMMIT) > self._last_full)
+        newest = self._named_keys(keyed, later, COMMIT).groupBy(*keyed.columns).agg(F.max(COMMIT).alias("_newest"))
+        # An anti join would do, but Spark doesn't prune nested columns through one.
+        joined = history.join(newest, list(keyed.columns), "left")
+        return joined.where(f"{COMMIT} >= nvl(_newest, 0)").selectExpr(*map(quoted, history.columns))
+
+    def _named_keys(self, keyed: Keyed, naming_rows: DataFrame, *carry: str) -> DataFrame:
+        names = self._keyed[keyed.named_by].columns if keyed.named_by else keyed.columns
+        return naming_rows.select(*names, *carry).toDF(*keyed.columns, *carry)
 
     @property
     def _last_full(self) -> int:

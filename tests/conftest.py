@@ -92,11 +92,22 @@ def register(folder):
     return Register(folder)
 
 
+def open_duck(folder):
+    """An in-process DuckDB with a view on each landing table."""
+    connection = duckdb.connect()
+    for name in TABLES:
+        path = Path(folder, f"{name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    return connection
+
+
 @pytest.fixture(scope="session")
 def duck(folder):
-    """An in-process DuckDB with a view on each landing table."""
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    with open_duck(folder) as connection:
+        yield connection
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_folder):
+    with open_duck(odd_folder) as connection:
         yield connection

@@ -47,3 +47,7 @@ def report(identifier: str, ends: str, /, **values: str) -> str:
 def report_files(spark: SparkSession, **contents: str | bytes) -> DataFrame:
     rows = [{"url": url, "http_status": 200, "content": content} for url, content in contents.items()]
     return table(spark, "report_files", rows)
+
+
+def frame(spark: SparkSession, rows, *columns: str) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows]))

@@ -89,7 +89,7 @@ def test_streamed_statements(spark, folder, register):
     assert_rows(streams.stream_statements(spark, folder), streamed_statements(register))
 
 
-def test_amendments(spark, folder, register):
+def amended_statements(register):
     dated = {}
     for hit_no, hit in register.filings.items():
         published = instant(get(hit, "_source.offentliggoerelsesTidspunkt")) or datetime.min
@@ -104,7 +104,11 @@ def test_amendments(spark, folder, register):
         url = max(reports, key=lambda url: dated[year, url])
         values = reports[url]
         expected.append((identifier, year, url, len(reports), len(values), *map(values.get, ("ProfitLoss", "Equity", "Assets"))))
-    assert_rows(queries.statements_amendment_upsert(spark, folder), expected)
+    return expected
+
+
+def test_amendments(spark, folder, register):
+    assert_rows(queries.statements_amendment_upsert(spark, folder), amended_statements(register))
 
 
 def test_tag_coverage(spark, folder, register):
