@@ -75,7 +75,10 @@ def restatements(links: DataFrame, files: DataFrame, tags: tuple[str, ...] = HEA
     return (
         statements.valued_facts(contexts.where(years_later.isin(0, 1)))
         .groupBy(*KEY, "tag")
-        .agg(number(first_value(years_later == 0)).alias("reported"), number(first_value(years_later == 1)).alias("restated"))
+        .agg(
+            number(first_value(years_later == 0)).alias("reported"),
+            number(first_value(years_later == 1)).alias("restated"),
+        )
         .where("reported != restated")
         .withColumn("change", F.col("restated") - F.col("reported"))
     )

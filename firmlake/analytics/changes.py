@@ -33,12 +33,15 @@ def differing_fields(rows: DataFrame, left: str, right: str) -> DataFrame:
 
 def version_changes(hits: DataFrame) -> DataFrame:
     """What changed in the latest view from each downloaded version of a company to the next, by update time."""
-    dated = versions(hits).where("updated_at IS NOT NULL")
-    views = dated.select("cvrNummer", "updated_at", "hit_no", *(company.latest(p).alias(n) for n, p in COMPARED.items()))
+    view = [company.latest(name).alias(label) for label, name in COMPARED.items()]
+    views = versions(hits).where("updated_at IS NOT NULL").select("cvrNummer", "updated_at", "hit_no", *view)
     distinct = latest_per_key(views, ["cvrNummer", "updated_at"], ["hit_no"])
-    pairs = previous_values(distinct, ["cvrNummer"], ["updated_at"], list(COMPARED), "old").where("old IS NOT NULL")
-    changed_at = F.col("updated_at").alias("changed_at")
-    return differing_fields(pairs.select("cvrNummer", changed_at, "old", F.struct(*COMPARED).alias("new")), "old", "new")
+    pairs = (
+        previous_values(distinct, ["cvrNummer"], ["updated_at"], list(COMPARED), "old")
+        .where("old IS NOT NULL")
+        .select("cvrNummer", F.col("updated_at").alias("changed_at"), "old", F.struct(*COMPARED).alias("new"))
+    )
+    return differing_fields(pairs, "old", "new")
 
 
 def capital_changes(hits: DataFrame) -> DataFrame:
@@ -86,7 +89,8 @@ def relocation_flows(hits: DataFrame) -> DataFrame:
         current_companies(hits, stays=stays, employment=company.employment())
         .select("cvrNummer", "employment", F.inline(successions("stays")))
         .where("before IS NOT NULL")
-        .selectExpr("*", "year(after.starts) AS year", "before.value AS from_municipality", "after.value AS to_municipality")
+        .selectExpr("*", "before.value AS from_municipality", "after.value AS to_municipality")
+        .withColumn("year", F.year("after.starts"))
         .withColumn("staff", company.employment_in("employment", F.col("year"))["staff"])
         .groupBy("year", "from_municipality", "to_municipality")
         .agg(

@@ -36,7 +36,8 @@ def filing_delays(raw: DataFrame) -> DataFrame:
         F.expr("_source.omgoerelse IS TRUE AS amended"),
         F.datediff(published, ends).alias("delay"),
     )
-    filings = checkpoint(latest_per_key(deliveries, ["_id"], ["hit_no"]).where("delay IS NOT NULL").drop("_id", "hit_no"))
+    last_deliveries = latest_per_key(deliveries, ["_id"], ["hit_no"])
+    filings = checkpoint(last_deliveries.where("delay IS NOT NULL").drop("_id", "hit_no"))
     totals = filings.groupBy(group).agg(
         F.count("*").alias("filings"), F.count_distinct("cvrNummer").alias("filers"), F.avg("delay").alias("mean_days")
     )

@@ -58,11 +58,12 @@ def cohort_survival(hits: DataFrame, observed_until: date) -> DataFrame:
     # From here on a cohort has one row per age, however many companies it has.
     by_age = Window.partitionBy("cohort").orderBy("final_age")
     at_least_as_old = by_age.rowsBetween(0, Window.unboundedFollowing)
+    exits_at_age = [f"if(age = final_age, {name}, 0) AS {name}" for name in ("closures", "censored")]
     return (
         exits.withColumn("at_risk", F.sum(F.col("closures") + F.col("censored")).over(at_least_as_old))
         .withColumn("from_age", F.lag("final_age", default=-1).over(by_age) + 1)
         .withColumn("age", F.explode(F.sequence("from_age", "final_age")))
-        .selectExpr("cohort", "age", "at_risk", *(f"if(age = final_age, {n}, 0) AS {n}" for n in ("closures", "censored")))
+        .selectExpr("cohort", "age", "at_risk", *exits_at_age)
         .withColumn(
             "survival",
             F.product(1 - F.col("closures") / F.col("at_risk")).over(Window.partitionBy("cohort").orderBy("age")),
@@ -80,10 +81,11 @@ def address_hubs(hits: DataFrame, at_least: int) -> DataFrame:
         "cvrNummer", F.inline("addresses")
     )
     first_stay = F.row_number().over(Window.partitionBy("cvrNummer", "value").orderBy("starts")) == 1
+    arrival_and_departure = "stack(2, starts, 1, first_stay, ends + 1, -1, false) AS (day, change, is_new)"
     daily = (
         merge_spells(spells, ["cvrNummer", "value"])
         .withColumn("first_stay", first_stay)
-        .selectExpr("value AS adresseId", "stack(2, starts, 1, first_stay, ends + 1, -1, false) AS (day, change, is_new)")
+        .selectExpr("value AS adresseId", arrival_and_departure)
         .where("day IS NOT NULL")
         .groupBy("adresseId", "day")
         .agg(F.sum("change").alias("change"), F.count_if("is_new").alias("newcomers"))

@@ -18,9 +18,10 @@ def totals(hits: DataFrame) -> DataFrame:
     """Yearly employers, staff and full-time equivalents by division and municipality, with subtotals under 'all'."""
     on = F.col("year_end")
     municipality = F.coalesce(value_on("municipality_code", on).cast("string"), F.lit("unknown"))
+    histories = company.histories("industry_code", "municipality_code")
     details = (
-        current_companies(hits, employment=company.employment(), **company.histories("industry_code", "municipality_code"))
-        .select("industry_code", "municipality_code", F.inline("employment"))
+        current_companies(hits, employment=company.employment(), **histories)
+        .select(*histories, F.inline("employment"))
         .where("staff IS NOT NULL AND period.year BETWEEN 1 AND 9999")
         .withColumn("year_end", year_end("period.year"))
         .withColumns({"division": company.division_on("industry_code", on), "municipality": municipality})

@@ -49,12 +49,12 @@ def ratios(figures: DataFrame) -> DataFrame:
             ratio(F.col("Assets") - F.col("earlier_assets"), "earlier_assets").alias("asset_growth"),
         )
     )
-    known = rows.where("return_on_assets IS NOT NULL")
-    at_most = running_total(known.groupBy("Year", "return_on_assets").count(), ["Year"], ["return_on_assets"], "count", "at_most")
+    known, level = rows.where("return_on_assets IS NOT NULL"), ["Year", "return_on_assets"]
+    at_most = running_total(known.groupBy(level).count(), ["Year"], ["return_on_assets"], "count", "at_most")
     # One row per four-digit year.
     in_year = F.broadcast(known.groupBy("Year").agg(F.count("*").alias("in_year")))
-    percentiles = at_most.join(in_year, "Year").selectExpr("Year", "return_on_assets", "at_most / in_year AS return_percentile")
-    return rows.join(percentiles, ["Year", "return_on_assets"], "left").select(*rows.columns, "return_percentile")
+    percentiles = at_most.join(in_year, "Year").selectExpr(*level, "at_most / in_year AS return_percentile")
+    return rows.join(percentiles, level, "left").select(*rows.columns, "return_percentile")
 
 
 def research_dataset(figures: DataFrame, hits: DataFrame) -> DataFrame:
@@ -104,4 +104,6 @@ def concentration(figures: DataFrame, hits: DataFrame) -> DataFrame:
         .groupBy(market)
         .agg(F.sum("figure").alias("top_four"), F.min_by("cvrNummer", "place").alias("leader"))
     )
-    return totals.join(largest, market).selectExpr(*totals.columns, "top_four / gross_profit AS top_four_share", "leader")
+    return totals.join(largest, market).selectExpr(
+        *totals.columns, "top_four / gross_profit AS top_four_share", "leader"
+    )

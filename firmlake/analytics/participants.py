@@ -106,8 +106,8 @@ def distinct_participants(hits: DataFrame, years: Sequence[int]) -> DataFrame:
         current_companies(hits, roles=company.roles(), industries=company.history("industry_code"))
         .withColumn("year_end", F.explode(F.transform(F.lit(list(years)), lambda year: year_end(year))))
         .withColumn("division", company.division_on("industries", on))
-        .select(F.year(on).alias("year"), "division", F.explode(company.participants_on("roles", on)).alias("participant"))
-        .groupBy("year", "division")
+        .withColumn("participant", F.explode(company.participants_on("roles", on)))
+        .groupBy(F.year(on).alias("year"), "division")
         .agg(F.hll_sketch_agg("participant", _SKETCH_BITS).alias("sketch"))
     )
     return (

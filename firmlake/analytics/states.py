@@ -26,7 +26,8 @@ def state_on(on: Column) -> list[Column]:
 def _public_contact(items: str) -> Column:
     contacts = spells(company.field(items), value="kontaktoplysning", secret="hemmelig")
     open_ones = F.filter(contacts, lambda contact: contact["ends"].isNull())
-    return last_item(F.transform(open_ones, lambda contact: F.when(contact["secret"], None).otherwise(contact["value"])))
+    shown = F.transform(open_ones, lambda contact: F.when(contact["secret"], None).otherwise(contact["value"]))
+    return last_item(shown)
 
 
 def active_companies(hits: DataFrame) -> DataFrame:
@@ -34,8 +35,9 @@ def active_companies(hits: DataFrame) -> DataFrame:
 
     ``phone`` and ``email`` are the newest open entries, and are left out if the company has marked them as secret.
     """
+    from_view = ("name", "legal_form", "industry_code", "municipality_code", "employees")
     details = {
-        **{name: company.latest(name) for name in ("name", "legal_form", "industry_code", "municipality_code", "employees")},
+        **{name: company.latest(name) for name in from_view},
         "founded": day(company.latest("founded")),
         "advertising_protected": company.field("reklamebeskyttet"),
         "phone": _public_contact("telefonNummer"),
@@ -74,7 +76,9 @@ def snapshot(hits: DataFrame, as_of: date) -> DataFrame:
 def year_panel(hits: DataFrame, years: Sequence[int]) -> DataFrame:
     """One row per company and year at whose end it is alive. ``staff_filled`` carries the last known staff forward."""
     year = F.col("year")
-    companies = current_companies(hits, life=company.life(), employment=company.employment(), **company.histories(*STATE))
+    companies = current_companies(
+        hits, life=company.life(), employment=company.employment(), **company.histories(*STATE)
+    )
     last_known = last_item("employment", lambda entry: (entry["period"]["year"] <= year) & entry["staff"].isNotNull())
     return (
         companies.withColumn("year", F.explode(F.filter(F.lit(list(years)), lambda y: any_holds("life", year_end(y)))))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -125,12 +123,16 @@ def employment_in(entries: Column | str, year: Column) -> Column:
     return last_item(entries, lambda entry: entry["period"]["year"] == year)
 
 
-def _roles(counts: Callable[[Column, Column], Column]) -> Column:
-    """The sound roles of known participants, from the attributes that ``counts(organisation, attribute)`` accepts."""
+def _roles(body: str | None = None, kind: str | None = None) -> Column:
+    """The sound roles of known participants, in any type of organisation and attribute or only in those given."""
+
+    def only(actual: Column, wanted: str | None, items: Column) -> Column:
+        return items if wanted is None else F.when(actual == wanted, items)
 
     def in_organisation(organisation: Column) -> Column:
-        attributes = flat_map(organisation["medlemsData"], lambda member: member["attributter"])
-        return flat_map(attributes, lambda attribute: F.when(counts(organisation, attribute), attribute["vaerdier"]))
+        members = only(organisation["hovedtype"], body, organisation["medlemsData"])
+        attributes = flat_map(members, lambda member: member["attributter"])
+        return flat_map(attributes, lambda attribute: only(attribute["type"], kind, attribute["vaerdier"]))
 
     def in_relation(relation: Column) -> Column:
         who = relation["deltager"]
@@ -153,17 +155,17 @@ def _roles(counts: Callable[[Column, Column], Column]) -> Column:
 
 def roles() -> Column:
     """All roles, as spells with ``participant``, ``kind``, ``business_key`` and ``value``."""
-    return _roles(lambda organisation, attribute: F.lit(True))
+    return _roles()
 
 
 def officer_roles() -> Column:
     """The roles of managers and board members; ``value`` is the title."""
-    return _roles(lambda body, attribute: (body["hovedtype"] == MANAGEMENT) & (attribute["type"] == FUNCTION))
+    return _roles(MANAGEMENT, FUNCTION)
 
 
 def owner_roles() -> Column:
     """The roles of owners; ``value`` is the share, as text."""
-    return _roles(lambda body, attribute: attribute["type"] == SHARE)
+    return _roles(kind=SHARE)
 
 
 def participants_on(role_spells: Column | str, on: Column) -> Column:

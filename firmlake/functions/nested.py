@@ -37,7 +37,7 @@ def item_count(items: Column | str) -> Column:
 
 def flat_map(items: Column, expand: ItemFunction) -> Column:
     """The lists that ``expand`` gives for the items, end to end. A null list adds nothing."""
-    return F.flatten(F.array_compact(F.transform(items, expand)))
+    return F.flatten(F.transform(items, lambda item: F.coalesce(expand(item), F.array())))
 
 
 def array_to_json(items: Column | str) -> Column:

@@ -22,7 +22,7 @@ def _parts(degree: str, part_edges: int) -> Column:
 
 
 def _dealt(edges: DataFrame, part_edges: int) -> tuple[DataFrame, DataFrame]:
-    """Each ``node`` with outgoing edges and their number, ``degree``; and the edges with ``part`` and ``dst_degree``."""
+    """The out-``degree`` of each ``node`` that has one, and the edges with their ``part`` and ``dst_degree``."""
     edges = stage(edges)
     degrees = stage(edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")))
     dealt = (
@@ -56,31 +56,41 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85, part_edg
     return scores
 
 
+def _advance(frontier: DataFrame, dealt: DataFrame, steps: int, part_edges: int) -> DataFrame:
+    """Extend the frontier's walks by 1 to ``steps`` edges, in one plan without branches.
+
+    Per ``origin`` and ``node``, the result has the ``total`` weight of all those walks and the fewest ``steps`` taken.
+    Its ``weight`` is that of the walks that took every step, and is null if there are none.
+    """
+    receiver = ["origin", F.col("dst").alias("node"), F.col("dst_degree").alias("degree")]
+    received = [F.expr(f"sum({name} * factor) AS {name}") for name in ("total", "weight")]
+    reached = frontier.selectExpr("origin", "node", "degree", "weight AS total", "weight", "0 AS steps")
+    late_starters = reached.withColumn("weight", F.lit(None))
+    for step in range(steps):
+        walkers = _follow(reached.union(late_starters) if step else reached, dealt, part_edges)
+        reached = walkers.groupBy(*receiver).agg(*received, F.expr("min(steps) + 1 AS steps"))
+    return reached
+
+
 def walk_totals(starts: DataFrame, edges: DataFrame, longest: int, part_edges: int = PART_EDGES) -> DataFrame:
     """Sum the weights of all walks of up to ``longest`` steps, where a walk weighs the product of its steps.
 
     ``starts`` holds the first steps, as ``origin``, ``node`` and ``weight``; the further ones are ``edges`` with a
     ``factor``. The result has one row per ``origin`` and ``node`` reached, with the ``total`` weight, the weight of the
     ``direct`` step, and the length of the ``shortest`` walk. Walks of equal length are summed as they go, so their
-    number doesn't matter.
+    number doesn't matter. Most walks end early, so the passes grow longer as the frontier thins out.
     """
     degrees, dealt = _dealt(edges, part_edges)
-    receiver = ["origin", F.col("dst").alias("node"), F.col("dst_degree").alias("degree")]
-    received = F.sum(F.col("weight") * F.col("factor")).alias("weight")
-
     frontier = stage(starts.join(degrees, "node", "left"))
-    reached = [frontier.withColumn("length", F.lit(1))]
-    for length in range(2, longest + 1):
-        if frontier.where("degree IS NOT NULL").isEmpty():
+    parts = [frontier.selectExpr("origin", "node", "weight AS total", "weight AS direct", "1 AS shortest")]
+    length = 1
+    while length < longest:
+        frontier = frontier.where("weight IS NOT NULL AND degree IS NOT NULL")
+        if frontier.isEmpty():
             break
-        frontier = stage(_follow(frontier, dealt, part_edges).groupBy(*receiver).agg(received))
-        reached.append(frontier.withColumn("length", F.lit(length)))
-    return (
-        union_all(reached)
-        .groupBy("origin", "node")
-        .agg(
-            F.sum("weight").alias("total"),
-            F.sum(F.when(F.col("length") == 1, F.col("weight")).otherwise(0.0)).alias("direct"),
-            F.min("length").alias("shortest"),
-        )
-    )
+        steps = min(length + 1, _STEPS_PER_STAGE, longest - length)
+        frontier = stage(_advance(frontier, dealt, steps, part_edges))
+        parts.append(frontier.selectExpr("origin", "node", "total", "0D AS direct", f"steps + {length} AS shortest"))
+        length += steps
+    totals = [F.sum("total").alias("total"), F.sum("direct").alias("direct"), F.min("shortest").alias("shortest")]
+    return union_all(parts).groupBy("origin", "node").agg(*totals)

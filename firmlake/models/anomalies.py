@@ -56,7 +56,9 @@ def score_statements(figures: DataFrame, hits: DataFrame) -> DataFrame:
     """
     signals = _signals()
     described = [*KEY, "cvrNummer", "division"]
-    joined = with_company(figures, hits, "left", industries=company.history("industry_code"), employment=company.employment())
+    joined = with_company(
+        figures, hits, "left", industries=company.history("industry_code"), employment=company.employment()
+    )
     measured = joined.withColumns({**signals, "division": company.division_on("industries", year_end("Year"))})
     values = checkpoint(measured.select(*described, *signals)).unpivot(described, list(signals), "signal", "value")
 

@@ -27,7 +27,7 @@ def peer_groups(figures: DataFrame, groups: int = 8, seed: int = 1) -> DataFrame
     if not count:
         return rows.withColumn("peer_group", F.lit(0))
 
-    scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(measures, moments)]
+    scaled = [(F.col(name) - mean) / (spread or 1) for name, (mean, spread) in zip(measures, moments)]
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=groups, seed=seed, tol=0.01, predictionCol="peer_group").fit(points)
     return model.transform(points).drop("features")

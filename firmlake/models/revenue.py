@@ -19,7 +19,7 @@ _LOG_LIMIT = 700
 
 
 def impute(figures: DataFrame, test_from: int) -> Fit:
-    """Predict revenue for the statements with positive gross profit and assets, learning from years before ``test_from``.
+    """Predict revenue where gross profit and assets are positive, learning from the years before ``test_from``.
 
     The model is linear in logarithms, with every figure taken relative to gross profit. A statement that is given in
     the wrong unit throughout therefore does no harm.

@@ -82,7 +82,7 @@ def winning_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def update_versions(updates: DataFrame, *properties: str) -> DataFrame:
-    """The updates that name a company, with ``cvrNummer``, ``updated_at`` and some ``properties`` of the latest view."""
+    """The updates that name a company, with ``cvrNummer``, ``updated_at`` and ``properties`` of the latest view."""
     schema = company_schema("cvrNummer", "sidstOpdateret", *(company.LATEST_VIEW[name] for name in properties))
     return versions(decode_hits(updates, schema)).select(
         "cvrNummer", "updated_at", "update_no", "hit", *(company.latest(name).alias(name) for name in properties)
@@ -102,8 +102,8 @@ def with_verdict(updates: DataFrame, schema: StructType) -> DataFrame:
 
 def unusable_updates(updates: DataFrame) -> DataFrame:
     """The updates that name no company, once each, with their text and ``verdict``."""
-    judged = with_verdict(updates, company_schema("cvrNummer"))
-    return distinct_updates(judged.where(F.col("verdict") != OK).select(*updates.columns, "verdict"))
+    inspected = with_verdict(updates, company_schema("cvrNummer"))
+    return distinct_updates(inspected.where(F.col("verdict") != OK).select(*updates.columns, "verdict"))
 
 
 def inspect_updates(updates: DataFrame) -> DataFrame:

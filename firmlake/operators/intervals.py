@@ -24,7 +24,7 @@ def with_gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_spells(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """One row per unbroken stretch of spells that overlap or touch, with its ``starts``, ``ends`` and ``aggregates``."""
+    """One row per unbroken stretch of spells that overlap or touch, with ``starts``, ``ends`` and ``aggregates``."""
     so_far = Window.partitionBy(*keys).orderBy("starts", "pos").rowsBetween(Window.unboundedPreceding, 0)
     return (
         with_gaps(rows, keys)

@@ -15,6 +15,7 @@ BROADCAST_BYTES = 64 << 20
 TILE_ROWS = 2_000
 
 _BYTES_PER_FIELD = 16
+_FILTER_WORDS = 1 << 21
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -57,13 +58,13 @@ def distinct_years(frame: DataFrame, year: Column | str) -> list[int]:
     return [row[0] for row in distinct_values(frame.select(year).toDF("year").dropna(), at_most=9_999)]
 
 
-def _footprint(frame: DataFrame) -> int:
-    """About how many bytes a frame of plain columns takes in memory."""
+def _is_small(frame: DataFrame) -> bool:
+    """Whether a frame of plain columns, measured row by row, is small enough to broadcast."""
     if not all(isinstance(field.dataType, AtomicType) for field in frame.schema):
         raise TypeError("Only plain columns can be measured.")
     varying = [field.name for field in frame.schema if isinstance(field.dataType, (StringType, BinaryType))]
     terms = [str(_BYTES_PER_FIELD * len(frame.columns))] + [f"nvl(octet_length({quoted(n)}), 0)" for n in varying]
-    return frame.selectExpr(f"nvl(sum({' + '.join(terms)}), 0)").first()[0]
+    return frame.selectExpr(f"nvl(sum({' + '.join(terms)}), 0)").first()[0] <= BROADCAST_BYTES
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -73,12 +74,28 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     in which adaptive execution can split the other side's hot keys.
     """
     computed = checkpoint(frame)
-    return F.broadcast(computed) if _footprint(computed) <= BROADCAST_BYTES else computed.hint("merge")
+    return F.broadcast(computed) if _is_small(computed) else computed.hint("merge")
+
+
+def probably_having_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of ``frame`` whose key occurs in ``wanted``, and a few others, without ever shuffling ``frame``.
+
+    This is a Bloom filter kept as a table: a key sets four bits in one of a fixed number of words. Its size is bounded
+    however many keys there are. Under 1% of other rows get through at ten million keys, and more beyond that.
+    """
+    digest = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = f"pmod({digest} >> 24, {_FILTER_WORDS})"
+    bits = " | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12, 18))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return frame.join(F.broadcast(words), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
 def having_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``frame`` whose key occurs in ``wanted``. They stay where they are if the keys are few."""
-    return frame.join(broadcast_if_small(wanted.select(*keys).distinct()), list(keys), "left_semi")
+    """The rows of ``frame`` whose key occurs in ``wanted``. If the keys are many, only likely rows are shuffled."""
+    distinct = checkpoint(wanted.select(*keys).distinct())
+    if _is_small(distinct):
+        return frame.join(F.broadcast(distinct), list(keys), "left_semi")
+    return probably_having_keys(frame, distinct, keys).join(distinct.hint("merge"), list(keys), "left_semi")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:

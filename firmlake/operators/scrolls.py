@@ -1,29 +1,34 @@
 """Work out from a log of requests what each cursor read delivered, and whether that was everything.
 
 A read asks for pages 0, 1, 2 and so on, and stops at the first that is empty or fails. Although reading is sequential,
-the log is judged page by page in parallel, so one very long read doesn't end up in one task.
+the log is checked page by page in parallel, so one very long read doesn't end up in one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from firmlake.functions import json_text
 from firmlake.operators.relational import broadcast_if_small, computed_once
 from firmlake.schemas import TEXT, record
-from firmlake.storage.scratch import checkpoint, stage
+from firmlake.storage.scratch import stage
 
 COMPLETE = "complete"
 HIT_ORDER = ("scroll_no", "page_no", "hit_pos")
 
+_IS_READ = "page_no >= 0 AND page_no < pages_read"
 _PAGE_OUTLINE = record(_scroll_id=TEXT, hits=record(total=VariantType(), hits=ArrayType(record(_id=TEXT))))
 _PAGE_HITS = record(hits=record(hits=ArrayType(TEXT)))
 
 
+def _hit_texts() -> Column:
+    return json_text.from_strict_json("body", _PAGE_HITS)["hits"]["hits"]
+
+
 def _outlines(log: DataFrame) -> DataFrame:
     """Each request without its body: the hits' ``ids``, the reported ``total``, and why it would ``stop`` a read."""
     body, attempt = F.col("body"), F.col("attempt")
@@ -52,10 +57,6 @@ def _outlines(log: DataFrame) -> DataFrame:
     )
 
 
-def _hit_texts():
-    return json_text.from_strict_json("body", _PAGE_HITS)["hits"]["hits"]
-
-
 def _answers(outlines: DataFrame, attempts: int) -> DataFrame:
     """Each page's answer: the first of its allowed attempts that has a status. Page 0 is allowed one attempt."""
     # A constant limit on the row number lets every task drop a page's surplus attempts before the shuffle.
@@ -107,19 +108,16 @@ class Audit:
     answers: DataFrame
     reads: DataFrame
 
-    def _pages_read(self) -> DataFrame:
-        ends = broadcast_if_small(self.reads.select("scroll_no", "outcome", "pages_read"))
-        return self.answers.join(ends, "scroll_no").where("page_no >= 0 AND page_no < pages_read")
-
     def with_distinct_ids(self) -> DataFrame:
         """``reads`` with the number of ``distinct_ids``; fewer ids than hits means that the server repeated itself."""
-        ids = self._pages_read().select("scroll_no", F.explode("ids").alias("id"))
-        counted = ids.groupBy("scroll_no").agg(F.count_distinct("id").alias("distinct_ids"))
-        return self.reads.join(counted, "scroll_no", "left").fillna(0, ["distinct_ids"])
+        pages = self.answers.join(self.reads, "scroll_no")
+        ids = pages.selectExpr("*", f"explode_outer(if({_IS_READ}, ids, NULL)) AS id")
+        return ids.groupBy(self.reads.columns).agg(F.count_distinct("id").alias("distinct_ids"))
 
     def hits(self) -> DataFrame:
         """Every hit read, as one line of JSON, with its place and whether its read was ``complete``."""
-        requests = self._pages_read().select("request_no", (F.col("outcome") == COMPLETE).alias("complete"))
+        pages = self.answers.join(self.reads, "scroll_no").where(_IS_READ)
+        requests = pages.select("request_no", (F.col("outcome") == COMPLETE).alias("complete"))
         return (
             self.log.join(broadcast_if_small(requests), "request_no")
             .select("*", F.posexplode(_hit_texts()).alias("hit_pos", "hit"))
@@ -128,18 +126,17 @@ class Audit:
 
 
 def audit(log: DataFrame, attempts: int) -> Audit:
-    """Judge a request log in which a page after the first may be asked for up to ``attempts`` times."""
+    """Check a request log in which a page after the first may be asked for up to ``attempts`` times."""
     answers = stage(_answers(_outlines(log), attempts))
-    is_read = F.expr("page_no >= 0 AND page_no < pages_read")
     is_good_start = (F.col("page_no") == 0) & (F.coalesce("stop", F.lit(COMPLETE)) == COMPLETE)
     is_short = (F.col("outcome") == COMPLETE) & (F.col("reported_total") != F.col("hits_read"))
     reads = (
         answers.join(broadcast_if_small(_stops(answers)), "scroll_no")
         .groupBy("scroll_no", "outcome", "pages_read")
         .agg(
-            F.sum(F.when(is_read, F.col("hit_count")).otherwise(0)).alias("hits_read"),
+            F.expr(f"sum(if({_IS_READ}, hit_count, 0)) AS hits_read"),
             F.max(F.when(is_good_start, F.col("total"))).alias("reported_total"),
         )
         .withColumn("outcome", F.when(is_short, "count_mismatch").otherwise(F.col("outcome")))
     )
-    return Audit(log, answers, checkpoint(reads))
+    return Audit(log, answers, broadcast_if_small(reads))

@@ -20,7 +20,8 @@ _WORTH_ANOTHER_TRY = ("missing", "fetch_failed", "empty")
 
 
 def _first_links(links: DataFrame) -> DataFrame:
-    return links.groupBy(*_LINK).agg(F.min("rank").alias("rank"), F.min_by("published_at", "rank").alias("published_at"))
+    first = [F.min("rank").alias("rank"), F.min_by("published_at", "rank").alias("published_at")]
+    return links.groupBy(*_LINK).agg(*first)
 
 
 class AmendedStatements:
@@ -36,8 +37,8 @@ class AmendedStatements:
     def merge(self, filings: DataFrame, source: ReportSource) -> None:
         """Take in a run of raw filing hits. Reports that couldn't be had in earlier runs are asked for again."""
         tables = self._tables
+        hits = linked_reports(filings).withColumns({"Year": F.col("report_year"), "published_at": instant(PUBLISHED)})
         with temporary_stages(tables.spark), tables.commit():
-            hits = linked_reports(filings).withColumns({"Year": F.col("report_year"), "published_at": instant(PUBLISHED)})
             linked = stage(_first_links(hits))
             tables.write("links", _first_links(with_saved_rows(tables, "links", linked, _LINK)))
             loaded = self._load_reports(linked, source)

@@ -41,8 +41,8 @@ def save_companies(
 ) -> dict[str, DataFrame]:
     """Save all hits, or those last updated in ``year``, and return the saved tables by name. A rerun replaces them.
 
-    ``hits`` is either decoded, or has JSON text in a column ``hit``. Mode 'panel' writes ``{base}[_{year}]_{table}`` for
-    the main table and each history list, empty ones too; mode 'wide' writes ``{base}[_{year}]_wide``, where ``infer``
+    ``hits`` is decoded, or has JSON text in a column ``hit``. Mode 'panel' writes ``{base}[_{year}]_{table}`` for the
+    main table and each history list, empty ones too. Mode 'wide' writes ``{base}[_{year}]_wide``, where ``infer``
     keeps the undeclared fields of JSON text. Format 'json' saves the untransformed hits instead, in either mode.
     """
     require_choice("mode", mode, MODES)
@@ -110,10 +110,9 @@ def backfill_panels(
     finished = [int(year) for year in progress.finished()]
     if not finished:
         return {table: rows.limit(0) for table, rows in tables.items()}
+    saved = for_each(spark, PANEL_TABLES, lambda table: spark.read.schema(tables[table].schema).parquet(paths[table]))
     is_finished = F.col(YEAR).isin(finished)
-    return for_each(
-        spark, PANEL_TABLES, lambda table: spark.read.schema(tables[table].schema).parquet(paths[table]).where(is_finished)
-    )
+    return {table: rows.where(is_finished) for table, rows in saved.items()}
 
 
 def describe_panel(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:

@@ -127,8 +127,8 @@ def _download(download: Download, client: ScrollClient, in_year: Callable[[DataF
         if client.year is not None:
             # A recording holds whatever was asked for when it was made.
             hits = in_year(hits).select(*hits.columns)
-        tables.write("hits", hits, replaced=audit.reads)
-        write_json_lines(hits.where("complete"), tables.open_path(_JSON))
+        saved = tables.write("hits", hits, replaced=audit.reads)
+        write_json_lines(saved.where("complete"), tables.open_path(_JSON))
         tables.write("reads", audit.reads)
 
     outcomes = dict(download.incomplete_reads().groupBy("outcome").count().collect())

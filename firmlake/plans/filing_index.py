@@ -28,8 +28,8 @@ def _schema(raw: DataFrame, infer: bool) -> StructType:
     """The declared schema, extended on request by whatever else the documents hold."""
     if not infer:
         return FILING_HIT
-    declared = dict(leaves(FILING_HIT))
-    return nest(declared | {path: kind for path, kind in infer_fields(readable_texts(raw)).items() if path not in declared})
+    declared, found = dict(leaves(FILING_HIT)), infer_fields(readable_texts(raw))
+    return nest(declared | {path: kind for path, kind in found.items() if path not in declared})
 
 
 def _set_aside(rows: DataFrame, output: str, name: str, what: str) -> None:

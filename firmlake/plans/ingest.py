@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.concurrency import for_each
@@ -15,7 +15,7 @@ from firmlake.storage.commits import TableSet
 _MEASURES = ("history_items", "mistyped_lists")
 
 
-def _findings() -> list:
+def _findings() -> list[Column | str]:
     return [
         company.field("cvrNummer").alias("cvrNummer"),
         company.updated_at().alias("updated_at"),
@@ -36,8 +36,9 @@ class IngestedUpdates:
         as_hits = updates.withColumnsRenamed({"update_no": "hit_no", "received_at": "fetched_at"})
         candidates = unseen_rows(tables, "hits", as_hits, ["hit_no"]).dropDuplicates(["hit_no"])
         refused = unseen_rows(tables, "quarantine", unusable_updates(updates).drop("verdict"), ["update_no"])
+        accepted = inspect_updates(candidates).where(F.col("verdict") == OK)
         rows = {
-            "hits": inspect_updates(candidates).where(F.col("verdict") == OK).select(*COMPANY_HITS_TABLE.names, *_MEASURES),
+            "hits": accepted.select(*COMPANY_HITS_TABLE.names, *_MEASURES),
             "quarantine": inspect_updates(refused).select(*updates.columns, "verdict", *_findings()),
         }
         with tables.commit():
@@ -53,5 +54,7 @@ class IngestedUpdates:
 
     def receipts(self) -> DataFrame:
         """One row per update, from either table, saying what was found in it."""
-        landed = self._tables.read("hits").select(F.col("hit_no").alias("update_no"), F.lit(OK).alias("verdict"), *_findings())
+        landed = self._tables.read("hits").select(
+            F.col("hit_no").alias("update_no"), F.lit(OK).alias("verdict"), *_findings()
+        )
         return landed.unionByName(self.quarantine().select(*landed.columns))

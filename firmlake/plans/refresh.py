@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,13 @@ def refresh_register(
     download again, and incomplete reads are reported and left out. A restart resumes at the first unfinished stage.
     """
 
-    def panel() -> None:
+    def company_download() -> None:
+        download_companies(spark, company_endpoint, output, credentials, transport=transport)
+
+    def filing_download() -> None:
+        download_filings(spark, filing_endpoint, output, credentials, transport=transport)
+
+    def company_panel() -> None:
         hits = decode_hits(Download.at(spark, output, COMPANIES).hits(), COMPANY_HIT)
         save_panel(stage(hits.select(*COMPANY_HIT.names)), output)
 
@@ -53,26 +59,17 @@ def refresh_register(
         flat = load_table(spark, output, FILINGS)
         statements.save_years(flat, reports, output, order=F.struct(*HIT_ORDER)).raise_failures()
 
-    branches: dict[str, Mapping[str, Callable[[], object]]] = {
-        "companies": {
-            "company_download": lambda: download_companies(
-                spark, company_endpoint, output, credentials, transport=transport
-            ),
-            "company_panel": panel,
-        },
-        "filings": {
-            "filing_download": lambda: download_filings(spark, filing_endpoint, output, credentials, transport=transport),
-            "filing_index": filing_index,
-            "statements": yearly_statements,
-        },
+    branches = {
+        "companies": [company_download, company_panel],
+        "filings": [filing_download, filing_index, yearly_statements],
     }
     progress = Progress(spark, output, "refresh")
     finished = progress.finished()
 
     def run_branch(branch: str) -> None:
-        for name, step in branches[branch].items():
-            if name not in finished:
-                with progress.doing(name), temporary_stages(spark):
+        for step in branches[branch]:
+            if step.__name__ not in finished:
+                with progress.doing(step.__name__), temporary_stages(spark):
                     step()
 
     for_each(spark, branches, run_branch)

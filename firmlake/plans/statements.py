@@ -117,7 +117,8 @@ class _Run:
 
     def _statement_maps(self, years: Sequence[int]) -> DataFrame:
         links = self.links.where(F.col("report_year").isin(*years))
-        parsed = stage(xbrl.parse_reports(self.reports.answers(links)).select("url", "reason", "contexts"))
+        files = self.reports.answers(links, exact=False)
+        parsed = stage(xbrl.parse_reports(files).select("url", "reason", "contexts"))
         self._list_skipped(links, parsed, years)
         cells = statements.statement_cells(links, xbrl.usable_reports(parsed))
         return stage(statements.statement_maps(cells), partition_by="Year")

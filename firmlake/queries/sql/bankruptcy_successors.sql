@@ -1,5 +1,6 @@
 WITH present AS (
-    SELECT DISTINCT cvrNummer, day, day = born AS is_birth, day = bankrupt_on AS is_bankruptcy, industry_code, participant
+    SELECT DISTINCT cvrNummer, day, day = born AS is_birth, day = bankrupt_on AS is_bankruptcy,
+           industry_code, participant
     FROM states JOIN milestones USING (cvrNummer) JOIN spells USING (cvrNummer)
     WHERE day IN (born, bankrupt_on) AND history = 'officer' AND day BETWEEN starts AND reach
 )

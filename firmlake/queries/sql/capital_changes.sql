@@ -6,6 +6,7 @@ WITH amounts AS (
 )
 SELECT cvrNummer, starts AS changed_on, capital,
        lag(capital) OVER (PARTITION BY cvrNummer ORDER BY starts) AS previous_capital,
-       CASE sign(capital - previous_capital) WHEN 1 THEN 'increase' WHEN -1 THEN 'reduction' ELSE 'initial' END AS direction
+       CASE sign(capital - previous_capital) WHEN 1 THEN 'increase' WHEN -1 THEN 'reduction'
+            ELSE 'initial' END AS direction
 FROM amounts
 QUALIFY capital IS DISTINCT FROM previous_capital

@@ -12,4 +12,5 @@ SELECT cvrNummer,
             ELSE 'updated' END AS action,
        source_no, updated_at, name, status, municipality_code
 FROM rivals WHERE cvrNummer IS NOT NULL
-QUALIFY 1 = row_number() OVER (PARTITION BY cvrNummer ORDER BY updated_at DESC NULLS LAST, is_update DESC, source_no DESC)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY cvrNummer ORDER BY updated_at DESC NULLS LAST, is_update DESC, source_no DESC)

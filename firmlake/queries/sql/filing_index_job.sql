@@ -5,7 +5,8 @@ WITH cells AS (
     GROUP BY ALL
 )
 SELECT hit_no, doc ->> '_index' AS _index, doc ->> '_type' AS _type, _id,
-       TRY_CAST((doc -> '_score')::VARCHAR AS DOUBLE) AS _score, cvrNummer, doc ->> '$._source.sagsNummer' AS sagsNummer,
+       TRY_CAST((doc -> '_score')::VARCHAR AS DOUBLE) AS _score, cvrNummer,
+       doc ->> '$._source.sagsNummer' AS sagsNummer,
        published_text AS offentliggoerelsesTidspunkt, amended AS omgoerelse,
        startDato AS regnskab_regnskabsperiode_startDato, slutDato AS regnskab_regnskabsperiode_slutDato,
        AARSRAPPORT_xml, AARSRAPPORT_pdf, AARSRAPPORT_html, AARSRAPPORT_tiff,

@@ -7,5 +7,6 @@ WITH roles AS (
 )
 SELECT r.cvrNummer, r.participant, valid_from, last(ends ORDER BY reach) AS valid_to,
        count(DISTINCT value)::INT AS title_count
-FROM roles r ASOF JOIN openings o ON o.cvrNummer = r.cvrNummer AND o.participant = r.participant AND r.starts >= valid_from
+FROM roles r
+ASOF JOIN openings o ON o.cvrNummer = r.cvrNummer AND o.participant = r.participant AND r.starts >= valid_from
 GROUP BY ALL

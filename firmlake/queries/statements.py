@@ -41,7 +41,8 @@ def read_figures(spark: SparkSession, folder: str, tags: Sequence[str]) -> DataF
 def report_fetch_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch every linked annual report once, from the archived answers, and give each URL's outcome."""
     fetched = reports.FetchedReports(spark, new_folder(spark, "reports"))
-    fetched.fetch(filings.linked_reports(_filings(spark, folder)), ReportArchive(read_table(spark, folder, "report_files")))
+    archive = ReportArchive(read_table(spark, folder, "report_files"))
+    fetched.fetch(filings.linked_reports(_filings(spark, folder)), archive)
     return fetched.outcomes()
 
 

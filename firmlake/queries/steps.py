@@ -67,7 +67,8 @@ def scan_filings_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_panel_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Save a panel straight from the updates' JSON text, and count each table's rows and companies."""
-    return company_panel.describe_panel(company_panel.save_companies(_updates(spark, folder), new_folder(spark, "panel")))
+    tables = company_panel.save_companies(_updates(spark, folder), new_folder(spark, "panel"))
+    return company_panel.describe_panel(tables)
 
 
 def write_table_parquet(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +113,8 @@ def array_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def filings_flat(spark: SparkSession, folder: str) -> DataFrame:
     """The flat filing table with all its URL columns."""
-    return filings.with_url_columns(stage(filings.with_link_map(readable_hits(_raw_filings(spark, folder), FILING_HIT))))
+    hits = readable_hits(_raw_filings(spark, folder), FILING_HIT)
+    return filings.with_url_columns(stage(filings.with_link_map(hits)))
 
 
 def filing_document_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ def write_json_lines(hits: DataFrame, path: str, folder_by: str | None = None) -
     # In well-formed JSON a line break can only stand between tokens, where a space does as well.
     line = F.regexp_replace("hit", r"[\r\n]+", " ").alias("hit")
     rows = hits.select(line, folder_by) if folder_by else hits.select(line)
-    writer(rows).partitionBy([folder_by] if folder_by else []).text(path)
+    writer(rows, path).partitionBy([folder_by] if folder_by else []).text(path)
 
 
 def _as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,14 +46,15 @@ def write_json_arrays(hits: DataFrame, path: str, folder_by: str | None = None)
     folder = F.col(folder_by).cast("string") if folder_by else F.lit("")
     arrays = hits.select(folder.alias("folder"), "hit").mapInArrow(_as_arrays, "folder string, hit string")
     rows = arrays.withColumnRenamed("folder", folder_by) if folder_by else arrays.drop("folder")
-    writer(rows).option("maxRecordsPerFile", 1).partitionBy([folder_by] if folder_by else []).text(path)
+    writer(rows, path).option("maxRecordsPerFile", 1).partitionBy([folder_by] if folder_by else []).text(path)
 
 
 def _files_by_form(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The files at or below ``path``, by how they begin: as 'lines', as an 'indented' array or as another 'array'."""
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
     forms = (
-        lines.selectExpr("value", _FILE, "_metadata.file_block_start = 0 AS at_start", "monotonically_increasing_id() AS line")
+        lines.selectExpr("value", _FILE, "_metadata.file_block_start = 0 AS at_start")
+        .withColumn("line", F.monotonically_increasing_id())
         .groupBy("file")
         .agg(
             F.expr("min(line) FILTER (WHERE at_start AND trim(value) != '') AS first_filled"),
@@ -96,4 +97,5 @@ def read_dump_texts(spark: SparkSession, path: str) -> DataFrame:
 def read_dumps(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """``read_dump_texts`` decoded under ``schema``. An unreadable hit is an error, since a dump should have none."""
     decoded = decode_hits(read_dump_texts(spark, path), schema)
-    return decoded.where(F.when(F.col("readable"), True).otherwise(_fail("An unreadable hit"))).select("file", *schema.names)
+    must_be_readable = F.when(F.col("readable"), True).otherwise(_fail("An unreadable hit"))
+    return decoded.where(must_be_readable).select("file", *schema.names)

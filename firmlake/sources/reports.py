@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from firmlake.operators.relational import having_keys
+from firmlake.operators.relational import having_keys, probably_having_keys
 from firmlake.schemas import REPORT_FILES_TABLE, narrowed
 from firmlake.sources import http
 from firmlake.storage.scratch import stage
@@ -28,8 +28,11 @@ _ANSWERS_IN_MEMORY = 64
 class ReportSource(Protocol):
     """Answers requests for reports."""
 
-    def answers(self, urls: DataFrame) -> DataFrame:
-        """``url``, ``http_status`` and ``content`` for the ``url`` values. One may have no row, or several equal ones."""
+    def answers(self, urls: DataFrame, exact: bool = True) -> DataFrame:
+        """``url``, ``http_status`` and ``content`` for the ``url`` values, each of which may have no row or copies.
+
+        A caller that joins on the URL later anyway can do without ``exact``, and may then get a few other URLs too.
+        """
 
 
 @dataclass(frozen=True)
@@ -38,9 +41,9 @@ class ReportArchive:
 
     files: DataFrame
 
-    def answers(self, urls: DataFrame) -> DataFrame:
-        """The archived rows of the URLs."""
-        return having_keys(self.files.select(*_ANSWER.names), urls, ["url"])
+    def answers(self, urls: DataFrame, exact: bool = True) -> DataFrame:
+        """The archived rows of the URLs. Without ``exact``, no file is shuffled however many are wanted."""
+        return (having_keys if exact else probably_having_keys)(self.files.select(*_ANSWER.names), urls, ["url"])
 
 
 @dataclass(frozen=True)
@@ -51,8 +54,8 @@ class ReportServer:
     connections: int = 8
     transport: http.Transport = http.send
 
-    def answers(self, urls: DataFrame) -> DataFrame:
-        """Fetch the URLs. The answers are staged, so nothing done with them later fetches again."""
+    def answers(self, urls: DataFrame, exact: bool = True) -> DataFrame:
+        """Fetch just these URLs. The answers are staged, so nothing done with them later fetches again."""
         transport, connections, schema = self.transport, self.connections, to_arrow_schema(_ANSWER)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

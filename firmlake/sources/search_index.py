@@ -115,7 +115,7 @@ class ScrollClient:
 
 
 def _glance(answer: http.Answer) -> tuple[object, bool]:
-    """An answer's cursor, and whether it has hits. Judging the read is left to the audit."""
+    """An answer's cursor, and whether it has hits. Whether the read is whole is left to the audit."""
     cursor = None
     with suppress(ValueError, TypeError, KeyError):
         if answer.status == 200:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,14 +11,22 @@ from pyspark.sql import functions as F
 from firmlake.functions.nested import quoted
 from firmlake.storage import files
 
+_WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies."""
     return f"{folder}/{name}.parquet"
 
 
-def writer(frame: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole table and marks it as whole, whatever the cluster's defaults are."""
+def writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path`` and marks it as whole, whatever the cluster's defaults are.
+
+    Only what an earlier run wrote may be replaced. Anything else at the path is an error, and is left alone.
+    """
+    foreign = [name for name in files.sizes(frame.sparkSession, path) if not _WRITTEN_BY_SPARK.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not a table from an earlier run: it holds {foreign[0]}.")
     return (
         frame.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -27,7 +36,7 @@ def writer(frame: DataFrame) -> DataFrameWriter:
 
 def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` and return the written rows, with the same columns even if there are no rows."""
-    writer(frame).parquet(path, partitionBy=partition_by)
+    writer(frame, path).parquet(path, partitionBy=partition_by)
     written = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return written.selectExpr(*map(quoted, frame.columns)) if partition_by else written
 
@@ -46,13 +55,13 @@ def replace_partitions(frame: DataFrame, path: str, column: str, values: Sequenc
     """Replace the subfolders of just these values of ``column``. A value without rows gets an empty, readable one."""
     spark = frame.sparkSession
     folders = {value: f"{path}/{column}={value}" for value in values}
-    before = {value: files.sizes(spark, folder) for value, folder in folders.items()} if files.exists(spark, path) else {}
+    before = {value: files.sizes(spark, folder) for value, folder in folders.items()}
     rows = frame.where(F.col(column).isin(*values)).hint("rebalance", column)
-    writer(rows).option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=column)
+    writer(rows, path).option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=column)
     for value, folder in folders.items():
         # Every write names its files anew, so an unchanged listing means that the value had no rows.
-        if files.sizes(spark, folder) == before.get(value, {}):
-            writer(frame.drop(column).limit(0)).parquet(folder)
+        if files.sizes(spark, folder) == before[value]:
+            writer(frame.drop(column).limit(0), folder).parquet(folder)
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

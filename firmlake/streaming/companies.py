@@ -47,8 +47,8 @@ class AppendedPanel(StreamedTables):
         """Decode the new updates once, and append to all tables side by side."""
         unseen = distinct_updates(unseen_rows(self.tables, "seen", batch, ["update_no"]))
         decoded = stage(decode_hits(unseen, COMPANY_HIT).withColumn("hit", F.when(~F.col("readable"), F.col("hit"))))
-        hits = decoded.where("readable")
-        others = {"seen": decoded.select("update_no"), "quarantine": decoded.where("NOT readable").select(*batch.columns)}
+        hits, unreadable = decoded.where("readable"), decoded.where("NOT readable")
+        others = {"seen": decoded.select("update_no"), "quarantine": unreadable.select(*batch.columns)}
 
         def append(table: str) -> None:
             self.tables.write(table, others[table] if table in others else panel_table(hits, table, ["update_no"]))
@@ -78,7 +78,8 @@ class StatusChanges(StreamedTables):
         changes = (
             previous_values(versions, ["cvrNummer"], ["updated_at"], ["status"], "previous")
             .where("previous.status != status")
-            .selectExpr("cvrNummer", "updated_at AS changed_at", "previous.status AS old_status", "status AS new_status")
+            .select("cvrNummer", "updated_at", "previous.status", "status")
+            .toDF("cvrNummer", "changed_at", "old_status", "new_status")
         )
         self.tables.write("changes", changes, replaced=versions)
 

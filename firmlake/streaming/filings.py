@@ -17,6 +17,7 @@ from firmlake.storage.scratch import stage
 from firmlake.streaming.sink import StreamedTables
 
 _FILING_IN_WEEK = ("week_start", "_id")
+_IS_LATE = "unix_micros(fetched_at) - unix_micros(published_at) > 24 * 3600 * 1000000L"
 _COUNTS = ("deliveries", "filings", "amendments", "late_deliveries")
 
 
@@ -30,7 +31,8 @@ class WeeklyFilingCounts(StreamedTables):
         """Add the batch's deliveries, and those of its filings and amendments that haven't been counted yet."""
         delivered = stage(self._by_filing(batch))
         known = saved_rows(self.tables, "filings", delivered.select(*_FILING_IN_WEEK, "amended"), _FILING_IN_WEEK)
-        gains = delivered.join(known.withColumnRenamed("amended", "was_amended"), list(_FILING_IN_WEEK), "left").selectExpr(
+        compared = delivered.join(known.withColumnRenamed("amended", "was_amended"), list(_FILING_IN_WEEK), "left")
+        gains = compared.selectExpr(
             "*", "bigint(was_amended IS NULL) AS filings", "bigint(amended AND was_amended IS NOT TRUE) AS amendments"
         )
         self.tables.write("filings", gains.where("filings + amendments > 0").select(*_FILING_IN_WEEK, "amended"))
@@ -47,7 +49,7 @@ class WeeklyFilingCounts(StreamedTables):
             .groupBy(F.date_sub(published_on, F.weekday(published_on)).alias("week_start"), "_id")
             .agg(
                 F.expr("count(*) AS deliveries"),
-                F.expr("count_if(unix_micros(fetched_at) - unix_micros(published_at) > 86400000000) AS late_deliveries"),
+                F.expr(f"count_if({_IS_LATE}) AS late_deliveries"),
                 F.expr("bool_or(_source.omgoerelse IS TRUE) AS amended"),
             )
         )
@@ -76,6 +78,10 @@ class LiveStatements(StreamedTables):
         """Keep the new links and reports, and rewrite the statements that their matches touch."""
         tables = self.tables
         files = unseen_rows(tables, "report_cells", batch.where("url IS NOT NULL"), ["url"])
+        cores = tables.spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            # A few small files would otherwise be parsed on a few cores.
+            files = files.repartition(cores)
         arrivals = {
             "links": first_links(linked_reports(batch.where("hit IS NOT NULL").select("hit_no", "hit"))),
             "report_cells": statements.report_cells(xbrl.read_reports(files)),
@@ -86,7 +92,8 @@ class LiveStatements(StreamedTables):
         if tables.commits:
             earlier_links = having_keys(tables.read("links"), cells, ["url"])
             earlier_cells = having_keys(tables.read("report_cells"), links, ["url"])
-            offers = stage(union_all([offers, self._matches(earlier_links, cells), self._matches(links, earlier_cells)]))
+            late_offers = [self._matches(earlier_links, cells), self._matches(links, earlier_cells)]
+            offers = stage(union_all([offers, *late_offers]))
 
         first = (
             with_saved_rows(tables, "cells", offers, statements.KEY)

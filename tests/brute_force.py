@@ -221,7 +221,9 @@ def parse_report(file) -> Report | str:
         for node in tree.getElementsByTagName("*")
         if node.hasAttribute("contextRef")
     ]
-    units = {unit.getAttribute("id"): _first_text(unit, "measure", None) for unit in _children(tree.documentElement, "unit")}
+    units = {
+        unit.getAttribute("id"): _first_text(unit, "measure", None) for unit in _children(tree.documentElement, "unit")
+    }
     return Report(contexts, facts, units) if facts else "no_facts"
 
 
@@ -303,12 +305,15 @@ class Register:
 
     def candidates(self, filing_hits=None, years_back=0):
         """For each year, identifier and tag, the pairs of URL and value in order of precedence."""
-        links = dict.fromkeys(filter(None, map(report_link, self.filings.values() if filing_hits is None else filing_hits)))
+        links = dict.fromkeys(
+            filter(None, map(report_link, self.filings.values() if filing_hits is None else filing_hits))
+        )
         found = defaultdict(list)
         for report_year, url in links:
             for fact in self.reports[url].facts if url in self.reports else ():
                 context, wanted = fact.context, report_year - years_back
-                if None not in (fact.value, context.identifier) and wanted in (year(context.end_date), year(context.instant)):
+                dated_in = (year(context.end_date), year(context.instant))
+                if None not in (fact.value, context.identifier) and wanted in dated_in:
                     found[wanted, context.identifier, fact.tag].append((url, fact.value))
         return found
 

@@ -13,6 +13,9 @@ from firmlake.sources.landing import TABLES
 from tests import odd_rows
 from tests.brute_force import Register
 
+# Thousands of tiny jobs run fastest with the quick compiler alone and a small young generation.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -33,7 +36,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -31,7 +31,9 @@ def filing(ends: str, url: str, starts: str | None = None, **fields) -> dict:
 
 
 def filing_hits(spark: SparkSession, *filings: dict) -> DataFrame:
-    rows = [{"hit_no": no, "hit": json.dumps({"_id": f"f{no}", "_source": source})} for no, source in enumerate(filings)]
+    rows = [
+        {"hit_no": no, "hit": json.dumps({"_id": f"f{no}", "_source": source})} for no, source in enumerate(filings)
+    ]
     return table(spark, "filing_hits", rows)
 
 

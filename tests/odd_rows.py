@@ -87,7 +87,9 @@ class Maker(random.Random):
         """A participant with its organisations."""
         number = self.choice([*NUMBERS, 999])
         person = {"enhedsNummer": self.choice(NUMBERS[:6]), "enhedstype": "PERSON"}
-        firm = {"enhedsNummer": number + 7000, "enhedstype": self.choice(["VIRKSOMHED", None]), "forretningsnoegle": number}
+        firm = {
+            "enhedsNummer": number + 7000, "enhedstype": self.choice(["VIRKSOMHED", None]), "forretningsnoegle": number
+        }
         pools = {
             "FUNKTION": ["DIREKTØR", "FORMAND", None],
             "EJERANDEL_PROCENT": ["1", "1", "0.6", " 0.6 ", "0.5", "0.25", "0", "1.5", "50%"],
@@ -114,7 +116,9 @@ class Maker(random.Random):
             "nyesteBeliggenhedsadresse": self.address(),
             "nyesteAarsbeskaeftigelse": {"antalAnsatte": self.choice([None, 3])},
         }
-        pools = {"KAPITAL": [*AMOUNTS, None], "FORMÅL": ["At eje", "AT EJE", "", "Drive IT", None], "NORMAL": ["KAPITAL"]}
+        pools = {
+            "KAPITAL": [*AMOUNTS, None], "FORMÅL": ["At eje", "AT EJE", "", "Drive IT", None], "NORMAL": ["KAPITAL"]
+        }
         document = {
             "cvrNummer": None if self.random() < 0.05 else self.choice([*numbers, *[numbers[0]] * 15]),
             "enhedsNummer": self.choice([None, 4_000_000_001]),
@@ -139,10 +143,14 @@ class Maker(random.Random):
             document[name] = self.some(lambda: self.dated(branchekode=self.choice(CODES), branchetekst="620100"))
         for name in ("telefonNummer", "telefaxNummer", "elektroniskPost", "hjemmeside"):
             document[name] = self.some(
-                lambda: self.dated(kontaktoplysning=f"00{self.randint(1, 99)}", hemmelig=self.choice([True, False, None]))
+                lambda: self.dated(
+                    kontaktoplysning=f"00{self.randint(1, 99)}", hemmelig=self.choice([True, False, None])
+                )
             )
         source = self.choices([{"Vrvirksomhed": document}, {"Vrvirksomhed": None}, None], [30, 1, 1])[0]
-        return {"_index": "companies", "_type": "_doc", "_id": str(self.randint(1, 60)), "_score": 1.0, "_source": source}
+        return {
+            "_index": "companies", "_type": "_doc", "_id": str(self.randint(1, 60)), "_score": 1.0, "_source": source
+        }
 
     def raw_company_hit(self):
         """A company hit in which fields may be undeclared or of the wrong type."""
@@ -154,7 +162,9 @@ class Maker(random.Random):
                 {"deltagerRelation": 7, "attributter": ""},
                 {"cvrNummer": "101"},
                 {"kildeVersion": self.choice([1, "1", 1.5]), "kildeversion": {"a.b": [[1], None]}},
-                {"virksomhedMetadata": {"nyesteBeliggenhedsadresse": {"kommune": "ukendt"}, "sammensatStatus": "NORMAL"}},
+                {
+                    "virksomhedMetadata": {"nyesteBeliggenhedsadresse": {"kommune": "ukendt"}, "sammensatStatus": "NORMAL"}
+                },
             ]
             document.update(self.choice(odd_fields) if self.random() < 0.4 else {})
         elif self.random() < 0.5:
@@ -205,7 +215,8 @@ class Maker(random.Random):
                 [
                     f"<x:instant>{dates[0]}</x:instant>",
                     f"<x:startDate>{dates[0]}</x:startDate><x:endDate>{dates[1]}</x:endDate>",
-                    f"<x:endDate>{dates[0]}</x:endDate><x:endDate>{dates[1]}</x:endDate><x:instant>{dates[2]}</x:instant>",
+                    f"<x:endDate>{dates[0]}</x:endDate><x:endDate>{dates[1]}</x:endDate>"
+                    f"<x:instant>{dates[2]}</x:instant>",
                 ]
             )
             members = '<x:segment><t:explicitMember dimension="d">g</t:explicitMember></x:segment>' * self.randint(0, 2)
@@ -222,7 +233,8 @@ class Maker(random.Random):
 
         encoding = self.choice(["UTF-8", "UTF-8", "ISO-8859-1", "UTF-16"])
         spaces = 'xmlns:x="http://www.xbrl.org/2003/instance" xmlns:t="urn:t" xmlns:s="urn:s"'
-        content = f'<?xml version="1.0" encoding="{encoding}"?><x:xbrl {spaces}>{"".join(parts)}</x:xbrl>'.encode(encoding)
+        text = f'<?xml version="1.0" encoding="{encoding}"?><x:xbrl {spaces}>{"".join(parts)}</x:xbrl>'
+        content = text.encode(encoding)
         return self.choices([content, content[:-9], b"", None, b"\xff\x00"], [30, 1, 1, 1, 1])[0]
 
     def request_log(self, make_hit):
@@ -236,7 +248,9 @@ class Maker(random.Random):
                 page = {"_scroll_id": "cursor", "hits": {"total": total, "hits": hits}}
                 faulty = [{**page, "_scroll_id": None}, {**page, "hits": {"hits": "none"}}, {"error": "gone"}]
                 body = self.as_text(self.choice(faulty + [page] * 3)) if self.random() < 0.15 else json.dumps(page)
-                attempts = [[200], [200, 500], [None, 200], [None, None, 200], [None] * 3 + [200], [503, 200], [204], []]
+                attempts = [
+                    [200], [200, 500], [None, 200], [None, None, 200], [None] * 3 + [200], [503, 200], [204], []
+                ]
                 for status in self.choices(attempts, [40, 3, 3, 2, 1, 1, 1, 2])[0]:
                     rows.append((len(rows), scroll_no, page_no, START, status, body))
         return rows
@@ -254,7 +268,9 @@ def build(folder: Path, seed: int = 7) -> None:
     """Write all landing tables, each as three files in shuffled order."""
     maker = Maker(seed)
     updates = [(no, START + timedelta(days=no), maker.as_text(maker.raw_company_hit())) for no in range(110)]
-    files = [(url, 101, START, maker.choices([200, 299, 404, None], [30, 2, 1, 1])[0], maker.report()) for url in URLS[4:]]
+    files = [
+        (url, 101, START, maker.choices([200, 299, 404, None], [30, 2, 1, 1])[0], maker.report()) for url in URLS[4:]
+    ]
     fetched = [datetime(2021, 1, 1, 23, 30, second, tzinfo=UTC) for second in (0, 1)]
     tables = {
         "company_hits": [{"hit_no": no, "fetched_at": START, **maker.company_hit()} for no in range(170)],

@@ -85,7 +85,9 @@ def test_an_earlier_spell_is_in_force_again_when_a_later_one_ends(spark):
 def test_only_one_whole_object_is_readable(spark):
     # The corrupted texts are made up for the test.
     unreadable = [None, "", " ", "7", "null", '"x"', '[{"a":1}]', '{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1}{"a":2}']
-    unreadable += ['{"a":1},{"a":2}', '{"a":1},7', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"z":{"y":tru},"a":1}', '{"a":1,}']
+    unreadable += [
+        '{"a":1},{"a":2}', '{"a":1},7', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"z":{"y":tru},"a":1}', '{"a":1,}'
+    ]
     unreadable += ['{"a":1}],"x":[1', '{"a":1}],"closed":true}', '{"b":"tab\there"}']
     cases = dict.fromkeys(unreadable, (False, None, None)) | {
         "{}": (True, None, None),

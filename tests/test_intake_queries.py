@@ -127,15 +127,20 @@ def test_incremental_refresh(spark, folder, register):
     def rows(hits):
         return sum((Counter(panel_rows(hit)) for hit in hits), Counter())
 
-    before, gone, new = rows(stored.values()), rows(stored[key] for key in applied if key in stored), rows(applied.values())
-    expected = [(name, before[name], gone[name], new[name], before[name] - gone[name] + new[name]) for name in panel_rows({})]
+    before, new = rows(stored.values()), rows(applied.values())
+    gone = rows(stored[key] for key in applied if key in stored)
+    expected = [
+        (name, before[name], gone[name], new[name], before[name] - gone[name] + new[name]) for name in panel_rows({})
+    ]
     assert_rows(intake.panel_incremental_refresh(spark, folder), expected)
 
 
 def test_main_and_wide_tables_hold_every_leaf(spark, folder, register):
     leaves = [flat_hit(hit) for hit in register.hits]
     scalars = [{name: leaf for name, leaf in hit.items() if not isinstance(leaf, list)} for hit in leaves]
-    assert as_multiset(flat(row.asDict()) for row in panel.company_main(spark, folder).collect()) == as_multiset(scalars)
+    assert as_multiset(
+        flat(row.asDict()) for row in panel.company_main(spark, folder).collect()
+    ) == as_multiset(scalars)
 
     lists = {name for hit in leaves for name, leaf in hit.items() if isinstance(leaf, list)}
     for query in (panel.company_wide, panel.company_wide_job):
@@ -161,7 +166,9 @@ def test_decoded_and_flattened_hits(spark, folder, register):
     assert_rows(unwrapped, [(no, h.get("_id"), get(h, "_source.sagsNummer")) for no, h in register.filings.items()])
 
     views = [flat(get(document(hit), "virksomhedMetadata")) | {"hit_no": hit["hit_no"]} for hit in register.hits]
-    assert as_multiset(flat(row.asDict()) for row in steps.flatten_structs(spark, folder).collect()) == as_multiset(views)
+    assert as_multiset(
+        flat(row.asDict()) for row in steps.flatten_structs(spark, folder).collect()
+    ) == as_multiset(views)
     names = {no: text and json.loads(text) for no, text in steps.array_to_json(spark, folder).collect()}
     assert names == {hit["hit_no"]: document(hit).get("navne") for hit in register.hits}
 

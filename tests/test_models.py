@@ -56,7 +56,9 @@ def test_bankruptcy_inputs_ignore_the_future(spark):
     thriving = {"livsforloeb": [spell("2010-01-01")], "virksomhedsstatus": [spell("2010-01-01", status="NORMAL")]}
     failing = {
         "livsforloeb": [spell("2010-01-01", "2022-01-01")],
-        "virksomhedsstatus": [spell("2010-01-01", "2021-02-01", status="NORMAL"), spell("2021-02-02", status="UNDER KONKURS")],
+        "virksomhedsstatus": [
+            spell("2010-01-01", "2021-02-01", status="NORMAL"), spell("2021-02-02", status="UNDER KONKURS")
+        ],
         "aarsbeskaeftigelse": [{"aar": 2021, "antalAnsatte": 0}],
         "virksomhedMetadata": {"sammensatStatus": "UNDER KONKURS"},
     }
@@ -74,7 +76,9 @@ def test_industry_rows(spark, folder, register):
         code = get(company, "virksomhedMetadata.nyesteHovedbranche.branchekode")
         if texts:
             purposes[key] = texts[-1].lower()
-            expected.append((key, "fill", None) if code in (None, "980000") else (key, "train" if key % 5 else "test", code[:2]))
+            expected.append(
+                (key, "fill", None) if code in (None, "980000") else (key, "train" if key % 5 else "test", code[:2])
+            )
     result = queries.industry_from_purpose(spark, folder)
     assert_rows(result.drop("predicted_division"), expected)
 
@@ -145,7 +149,9 @@ def test_models_cope_with_nothing_to_learn_from(spark, figures, hits):
     late = figures.where("Year = 2024")
     assert_rows(bankruptcy.predict(late, hits, test_year=2022).rows.select("risk").distinct(), [(0.5,)])
     assert_rows(revenue.impute(late, test_from=2024).rows.select("predicted_revenue").distinct(), [(None,)])
-    unknown = company_hits(spark, {"cvrNummer": 1, "attributter": [{"type": "FORMÅL", "vaerdier": [{"vaerdi": "Handel"}]}]})
+    unknown = company_hits(
+        spark, {"cvrNummer": 1, "attributter": [{"type": "FORMÅL", "vaerdier": [{"vaerdi": "Handel"}]}]}
+    )
     assert_rows(industry.predict(unknown).rows, [(1, "fill", None, None)])
     assert peers.peer_groups(late.limit(0)).isEmpty()
     alike = late.withColumns({tag: F.lit(0.1) for tag in peers.TAGS})

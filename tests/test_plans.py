@@ -40,7 +40,10 @@ def test_a_panel_table_reads_only_its_list_and_never_shuffles(spark, odd_folder,
         (companies.capital_changes, {"attributter"}),
         (companies.officer_tenures, {"deltagerRelation"}),
         (companies.employment_reconciliation, {"kvartalsbeskaeftigelse", "maanedsbeskaeftigelse"}),
-        (companies.company_state_timeline, {"virksomhedsstatus", "virksomhedsform", "hovedbranche", "beliggenhedsadresse"}),
+        (
+            companies.company_state_timeline,
+            {"virksomhedsstatus", "virksomhedsform", "hovedbranche", "beliggenhedsadresse"},
+        ),
     ],
 )
 def test_per_company_work_shuffles_once_after_a_map_side_reduction(spark, odd_folder, plan_of, query, lists):
@@ -55,7 +58,9 @@ def test_saved_documents_are_read_column_by_column(spark, odd_folder, plan_of):
     assert not lists_read(plan_of(intake.company_current_upsert(spark, odd_folder)))
 
 
-@pytest.mark.parametrize("query", [filings.filing_document_links, statements.balance_checks, statements.statement_conflicts])
+@pytest.mark.parametrize(
+    "query", [filings.filing_document_links, statements.balance_checks, statements.statement_conflicts]
+)
 def test_json_is_decoded_once(spark, odd_folder, plan_of, query):
     assert plan_of(query(spark, odd_folder)).count("StructField(_source,") == 1
 

@@ -101,7 +101,9 @@ def test_company_job_names_and_replaces_its_tables(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not the job's")
     for _ in range(2):
         company_panel.save_companies(hits, str(tmp_path), year=2020)
-    assert {path.name for path in tmp_path.iterdir()} == {"notes.txt", *(f"virksomhed_2020_{t}.parquet" for t in PANEL_TABLES)}
+    assert {path.name for path in tmp_path.iterdir()} == {
+        "notes.txt", *(f"virksomhed_2020_{t}.parquet" for t in PANEL_TABLES)
+    }
     assert spark.read.parquet(f"{tmp_path}/virksomhed_2020_main.parquet").count() == 1
     assert spark.read.parquet(f"{tmp_path}/virksomhed_2020_navne.parquet").columns == panel_table(hits, "navne").columns
 
@@ -113,9 +115,19 @@ def test_company_job_names_and_replaces_its_tables(spark, tmp_path):
             company_panel.save_companies(hits, str(tmp_path), **wrong)
 
 
+def test_a_job_never_replaces_what_it_did_not_write(spark, tmp_path):
+    (tmp_path / "virksomhed_wide.parquet").write_text("somebody's own file")
+    with pytest.raises(FileExistsError):
+        company_panel.save_companies(company_hits(spark), str(tmp_path), mode="wide")
+    assert (tmp_path / "virksomhed_wide.parquet").is_file()
+
+
 def test_yearly_panels_resume(spark, tmp_path, stop_after):
     def hits(*names):
-        dated = [{"sidstOpdateret": f"{year}-05-05T10:00:00Z", "navne": [{"navn": n} for n in names]} for year in (2020, 2021)]
+        dated = [
+            {"sidstOpdateret": f"{year}-05-05T10:00:00Z", "navne": [{"navn": n} for n in names]}
+            for year in (2020, 2021)
+        ]
         return company_hits(spark, *dated)
 
     company_panel.backfill_panels(hits("kept"), str(tmp_path), years=[2020])
@@ -132,7 +144,8 @@ def test_yearly_panels_resume(spark, tmp_path, stop_after):
 
 
 def test_yearly_filings_resume(spark, tmp_path):
-    hits, output = filing_hits(spark, filing("2021-06-30", "a", starts="2019-07-01"), filing("2022-12-31", "b")), str(tmp_path)
+    hits = filing_hits(spark, filing("2021-06-30", "a", starts="2019-07-01"), filing("2022-12-31", "b"))
+    output = str(tmp_path)
     assert filing_index.read_filing_years(spark, output).isEmpty()
     assert filing_index.backfill_filings(hits, output, years=[2019, 2020]) == [2019, 2020]
     untouched = data_files(tmp_path, "*_2019.parquet")
@@ -141,21 +154,25 @@ def test_yearly_filings_resume(spark, tmp_path):
     assert filing_index.backfill_filings(hits, output) == [2021, 2022]
     assert filing_index.backfill_filings(hits, output, years=[2022], resume=False) == [2022]
     assert data_files(tmp_path, "*_2019.parquet") == untouched
-    assert_rows(filing_index.read_filing_years(spark, output).select("year", "hit_no"), [(2019, 0), (2021, 0), (2022, 1)])
+    assert_rows(
+        filing_index.read_filing_years(spark, output).select("year", "hit_no"), [(2019, 0), (2021, 0), (2022, 1)]
+    )
 
 
 def test_a_failed_statement_year_spares_the_others_and_is_redone(spark, tmp_path):
     years, output = (2020, 2021), str(tmp_path)
-    links = [filing(f"{year}-12-31", f"r{year}") for year in years] + [filing("2020-12-31", url) for url in ("gone", "bad")]
+    links = [
+        filing(f"{year}-12-31", f"r{year}") for year in years
+    ] + [filing("2020-12-31", url) for url in ("gone", "bad")]
     flat = filing_index.save_filings(filing_hits(spark, *links), output)
     contents = {f"r{year}": report("1", f"{year}-12-31", Assets=str(year)) for year in years}
     archive = ReportArchive(report_files(spark, bad="<xbrl", **contents))
 
     class FailsFor2021:
-        def answers(self, urls):
+        def answers(self, urls, exact):
             if not urls.where("url = 'r2021'").isEmpty():
                 raise Stop
-            return archive.answers(urls)
+            return archive.answers(urls, exact)
 
     first = statements.save_years(flat, FailsFor2021(), output, 2019, 2021)
     assert (sorted(first.written), list(first.failed)) == ([2019, 2020], [2021])
@@ -212,7 +229,8 @@ def test_merges_are_atomic_and_repeatable(spark, odd_folder, odd_duck, tmp_path,
         current.merge(updates)
     latest = {name: company.latest(name) for name in ("name", "status", "municipality_code")}
     assert_as_in_sql(current.companies().withColumns(latest), odd_duck, "company_current_upsert")
-    refused = odd_duck.sql(sql.statements()["company_json_ingest"]).filter("verdict != 'ok'").select("update_no, verdict")
+    receipts = odd_duck.sql(sql.statements()["company_json_ingest"])
+    refused = receipts.filter("verdict != 'ok'").select("update_no, verdict")
     assert_rows(current.set_aside().select("update_no", "verdict"), refused.fetchall())
 
     panel = CurrentPanel(spark, str(tmp_path))
@@ -237,7 +255,9 @@ def test_amendments_in_runs_read_each_report_once(spark, odd_folder, odd_registe
     class Watched(ReportArchive):
         def answers(self, urls):
             answers = super().answers(urls)
-            usable_answers.extend(url for (url,) in rows_of(answers.select("url").distinct()) if url in odd_register.reports)
+            usable_answers.extend(
+                url for (url,) in rows_of(answers.select("url").distinct()) if url in odd_register.reports
+            )
             return answers
 
     runs = [("2", files.where("hash(url) > 0")), ("[01]", files), ("0", files)]
@@ -301,7 +321,9 @@ def test_panel_stream(interrupted_stream, odd_register):
         expected = [(no,) for no, hit in odd_register.updates.items() for _ in range(panel_rows(hit)[name])]
         assert_rows(job.table(name).select("update_no"), expected)
     unreadable = {(row["update_no"], row["hit"]) for row in odd_register.table("company_updates")}
-    assert_rows(job.quarantine().select("update_no", "hit"), [row for row in unreadable if row[0] not in odd_register.updates])
+    assert_rows(
+        job.quarantine().select("update_no", "hit"), [row for row in unreadable if row[0] not in odd_register.updates]
+    )
 
 
 def test_statements_stream(interrupted_stream, odd_register):

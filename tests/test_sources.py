@@ -54,7 +54,9 @@ def test_the_client_reads_what_the_recording_holds_and_releases_its_cursor(odd_r
         ]
         assert brute_force.replay(requests, kind.attempts).pages == read.pages
         if read.pages:
-            assert (transport.sent[-1].method, json.loads(transport.sent[-1].body)) == ("DELETE", {"scroll_id": ["cursor"]})
+            assert (
+                transport.sent[-1].method, json.loads(transport.sent[-1].body)
+            ) == ("DELETE", {"scroll_id": ["cursor"]})
 
 
 def test_requests():
@@ -85,13 +87,19 @@ def test_only_web_addresses_are_requested(tmp_path):
 
 
 def published(download):
-    return [json.loads(line) for file in Path(download.json_folder).rglob("part-*") for line in file.read_bytes().splitlines()]
+    return [
+        json.loads(line)
+        for file in Path(download.json_folder).rglob("part-*")
+        for line in file.read_bytes().splitlines()
+    ]
 
 
 def test_a_restart_repeats_only_the_incomplete_reads(spark, tmp_path, caplog):
     def run(reads=3, **behaviour):
         index = transports.Index(**behaviour)
-        return download_companies(spark, ENDPOINT, str(tmp_path), CREDENTIALS, page_size=2, reads=reads, transport=index)
+        return download_companies(
+            spark, ENDPOINT, str(tmp_path), CREDENTIALS, page_size=2, reads=reads, transport=index
+        )
 
     first = run(version="first", failing={1})
     assert_rows(first.incomplete_reads().select("scroll_no", "outcome", "hits_read"), [(1, "http_error", 2)])

@@ -16,7 +16,9 @@ from tests.compare import assert_rows
 
 
 def all_facts(register):
-    return [(url, position, fact) for url, report in register.reports.items() for position, fact in enumerate(report.facts)]
+    return [
+        (url, position, fact) for url, report in register.reports.items() for position, fact in enumerate(report.facts)
+    ]
 
 
 def quotient(dividend, divisor):
@@ -103,7 +105,9 @@ def amended_statements(register):
     for (identifier, year), reports in supplied.items():
         url = max(reports, key=lambda url: dated[year, url])
         values = reports[url]
-        expected.append((identifier, year, url, len(reports), len(values), *map(values.get, ("ProfitLoss", "Equity", "Assets"))))
+        expected.append(
+            (identifier, year, url, len(reports), len(values), *map(values.get, ("ProfitLoss", "Equity", "Assets")))
+        )
     return expected
 
 
@@ -133,7 +137,9 @@ def test_conflicts(spark, folder, register):
 
 
 def test_balance_checks(spark, folder, register):
-    sums = {"balance": ("Assets", "Equity", "Liabilities"), "asset_sum": ("Assets", "CurrentAssets", "NoncurrentAssets")}
+    sums = {
+        "balance": ("Assets", "Equity", "Liabilities"), "asset_sum": ("Assets", "CurrentAssets", "NoncurrentAssets")
+    }
     expected = []
     for key, figures in register.figures.items():
         for rule, tags in sums.items():
@@ -151,7 +157,8 @@ def test_restatements(spark, folder, register):
     expected = []
     for (year, identifier, tag), pairs in register.candidates(years_back=1).items():
         reported, restated = register.figures.get((identifier, year), {}).get(tag), number(pairs[0][1])
-        if tag in ("Revenue", "ProfitLoss", "Assets", "Equity") and None not in (reported, restated) and reported != restated:
+        differs = None not in (reported, restated) and reported != restated
+        if differs and tag in ("Revenue", "ProfitLoss", "Assets", "Equity"):
             expected.append((identifier, year, tag, reported, restated, restated - reported))
     assert_rows(queries.restated_comparatives(spark, folder), expected)
 

@@ -1,6 +1,7 @@
 """The shapes of the flat tables, on small cases worked out by hand."""
 
 import json
+import re
 
 import pytest
 from hypothesis import given
@@ -37,7 +38,9 @@ def test_fields_that_flatten_to_one_name_are_refused(spark):
 
 
 def test_participant_rows(spark):
-    role = {"type": "ROLE", "vaerditype": "string", "vaerdier": [spell("2005-01-01", vaerdi="chair"), {"vaerdi": "member"}]}
+    role = {
+        "type": "ROLE", "vaerditype": "string", "vaerdier": [spell("2005-01-01", vaerdi="chair"), {"vaerdi": "member"}]
+    }
     names = [{"navn": "first"}, {"navn": "second"}]
     bodies = [
         spell("2001-01-01", hovedtype="A", organisationsNavn=names, medlemsData=[{"attributter": [role]}]),
@@ -130,8 +133,11 @@ def test_url_columns(spark):
 
 
 def test_every_form_of_the_filing_table_has_all_links(spark, odd_folder):
-    links = rows_of(filing_queries.filing_document_links(spark, odd_folder).select("hit_no", "document_key", "url").dropna())
-    for query in (steps.filings_flat, steps.filing_document_columns, steps.write_table_parquet, steps.scan_filings_parquet):
+    links = rows_of(
+        filing_queries.filing_document_links(spark, odd_folder).select("hit_no", "document_key", "url").dropna()
+    )
+    forms = (steps.filings_flat, steps.filing_document_columns, steps.write_table_parquet, steps.scan_filings_parquet)
+    for query in forms:
         table = query(spark, odd_folder)
         present = {hit_no for (hit_no,) in rows_of(table.select("hit_no"))}
         cells = filings.as_wide(table).gathered("urls").select("hit_no", F.explode("urls")).distinct()
@@ -160,7 +166,9 @@ def test_wide_statement(spark):
         second=report("1", "2020-12-31", Assets="too late", Cash="6"),
         comparatives=report("1", "2020-12-31", Equity="last year's"),
     )
-    hits = filing_hits(spark, filing("2020-06-30", "first"), filing("2020-12-31", "second"), filing("2021-12-31", "comparatives"))
+    hits = filing_hits(
+        spark, filing("2020-06-30", "first"), filing("2020-12-31", "second"), filing("2021-12-31", "comparatives")
+    )
     cells = statements.statement_cells(filings.first_links(filings.linked_reports(hits)), xbrl.read_reports(files))
     table = statements.with_tag_columns(statements.statement_maps(cells))
     renamed = {tag: tag + wide.suffix(tag) for tag in ("ASSETS", "Year", "assets")}
@@ -181,7 +189,7 @@ def test_encodings_and_entities(spark):
         japanese=declared("Shift_JIS", "社").encode("shift_jis"),
         mislabelled=declared("UTF-8").encode("latin-1"),
         unknown=declared("no-such-encoding"),
-        outside='<!DOCTYPE x [<!ENTITY e SYSTEM "file:///etc/hostname">]>' + report("1", "2020-12-31", EntityName="&e;"),
+        outside='<!DOCTYPE x [<!ENTITY e SYSTEM "file:///etc/hosts">]>' + report("1", "2020-12-31", EntityName="&e;"),
     )
     assert_rows(xbrl.long_facts(files).select("url", "value"), [("bom", "Ø"), ("windows", "Ø"), ("japanese", "社")])
     rejected = xbrl.rejects(files).join(files, ["url", "content"]).select("url", "reason")
@@ -196,5 +204,8 @@ def test_inferred_columns(spark):
     flat = flatten_inferred(spark.createDataFrame([(json.dumps(document),) for document in documents], "hit string"))
     kinds = ["string", "boolean", "bigint", "bigint", "string", "bigint", "string", "double", "string"]
     assert [kind for _, kind in flat.dtypes] == kinds
-    assert [name[:3] for name in flat.columns if not name.startswith("n_")] == ["_id", "N", "a_b", "a_b", "k", "k_c", "l", "x"]
-    assert_rows(flat, [("1", None, 1, 2, None, 5, "[1,null]", 1.0, "1"), ("2", True, None, None, "junk", None, None, 2.5, "1")])
+    unsuffixed = [re.sub(r"_\w{6}$", "", name) for name in flat.columns]
+    assert unsuffixed == ["_id", "N", "a_b", "a_b", "k", "k_c", "l", "n", "x"]
+    assert_rows(
+        flat, [("1", None, 1, 2, None, 5, "[1,null]", 1.0, "1"), ("2", True, None, None, "junk", None, None, 2.5, "1")]
+    )

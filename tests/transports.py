@@ -23,7 +23,10 @@ class Index:
         if request.method == "DELETE":
             return Answer(200)
         message = json.loads(request.body)
-        read, start, size = json.loads(message["scroll_id"]) if "scroll_id" in message else (message["slice"]["id"], 0, message["size"])
+        if "scroll_id" in message:
+            read, start, size = json.loads(message["scroll_id"])
+        else:
+            read, start, size = message["slice"]["id"], 0, message["size"]
         if start and read in self.failing:
             return Answer(500)
         hits = [hit(read, number, self.version) for number in range(start, min(start + size, HITS_PER_READ))]
