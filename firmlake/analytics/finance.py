@@ -10,6 +10,7 @@ from firmlake.functions import company
 from firmlake.functions.spells import first_start
 from firmlake.functions.values import ratio, year_end
 from firmlake.operators.companies import current_companies
+from firmlake.operators.joins import Lookup
 from firmlake.operators.ordered import running_total
 from firmlake.operators.statements import KEY
 from firmlake.storage.scratch import checkpoint
@@ -54,7 +55,7 @@ def ratios(figures: DataFrame) -> DataFrame:
     # One row per four-digit year.
     in_year = F.broadcast(known.groupBy("Year").agg(F.count("*").alias("in_year")))
     percentiles = at_most.join(in_year, "Year").selectExpr(*level, "at_most / in_year AS return_percentile")
-    return rows.join(percentiles, level, "left").select(*rows.columns, "return_percentile")
+    return Lookup(checkpoint(percentiles), level).onto(rows, "left").select(*rows.columns, "return_percentile")
 
 
 def research_dataset(figures: DataFrame, hits: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from firmlake.functions import company
 from firmlake.operators.companies import current_companies
-from firmlake.operators.relational import computed_once, tiled_join
+from firmlake.operators.joins import Lookup, tiled_join
+from firmlake.operators.relational import computed_once
 from firmlake.operators.similarity import similar_sets
 from firmlake.storage.scratch import stage
 
@@ -29,19 +30,19 @@ def similar_names(hits: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     # Spark has no Unicode normalisation of its own.
     normalised = F.pandas_udf(_letters_and_digits, "string")
-    trigrams = "sort_array(array_distinct(transform(sequence(1, length(text) - 2), i -> substr(text, i, 3))))"
+    trigrams = "sort_array(array_distinct(regexp_extract_all(text, '(?=(...)).', 1)))"
     members = stage(
         current_companies(hits, name=company.latest("name"))
         .select("cvrNummer", computed_once(normalised("name")).alias("text"))
         .where("length(text) >= 3")
-        .selectExpr("cvrNummer", f"{trigrams} AS tokens")
+        .selectExpr("cvrNummer", f"array_join({trigrams}, ' ') AS trigrams")
     )
-    sets = stage(members.groupBy("tokens").agg(F.min("cvrNummer").alias("set_id"), F.count("*").alias("companies")))
+    sets = stage(members.groupBy("trigrams").agg(F.min("cvrNummer").alias("set_id"), F.count("*").alias("companies")))
     identical = sets.where("companies > 1").selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
-    matches = similar_sets(sets, threshold).unionByName(identical)
+    matches = similar_sets(sets.select("set_id", F.split("trigrams", " ").alias("tokens")), threshold)
 
-    membership = stage(members.join(sets, "tokens").select("set_id", "cvrNummer"))
-    halves = stage(matches.join(membership.toDF("set_a", "a"), "set_a"))
+    membership = stage(Lookup(sets, ["trigrams"]).onto(members).select("set_id", "cvrNummer"))
+    halves = stage(tiled_join(stage(matches.union(identical)), membership.toDF("set_a", "a"), ["set_a"]))
     return (
         tiled_join(halves, membership.toDF("set_b", "b"), ["set_b"])
         .where("set_a != set_b OR a < b")

@@ -12,6 +12,7 @@ from firmlake.functions.spells import holding
 from firmlake.functions.values import number
 from firmlake.graph import components, forest, rings, walks
 from firmlake.operators.companies import current_companies
+from firmlake.operators.joins import Lookup
 from firmlake.storage.scratch import stage
 
 
@@ -30,7 +31,7 @@ class Ownership:
     def _between_companies(self) -> DataFrame:
         """The stakes that a company of the register, ``src``, holds in another, ``dst``."""
         stakes = self._stakes.selectExpr("business_key AS src", "cvrNummer AS dst", "share", "kind").where("src != dst")
-        return stakes.join(self._companies.toDF("src"), "src", "left_semi")
+        return Lookup(self._companies.toDF("src"), ["src"]).onto(stakes, "left_semi")
 
     def groups(self) -> DataFrame:
         """Every company with the group that stakes of any size, in either direction, connect it to."""

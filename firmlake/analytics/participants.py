@@ -15,7 +15,7 @@ from firmlake.functions.values import year_end
 from firmlake.graph.walks import page_rank
 from firmlake.operators.companies import current_companies
 from firmlake.operators.intervals import merge_spells
-from firmlake.operators.relational import tiled_join
+from firmlake.operators.joins import tiled_join
 from firmlake.storage.scratch import stage
 
 # 2**14 registers give a standard error of 0.8%.

@@ -16,7 +16,7 @@ from firmlake.plans import company_panel, download, filing_index, statements
 from firmlake.plans.amendments import AmendedStatements
 from firmlake.plans.current import CurrentCompanies, CurrentPanel
 from firmlake.plans.ingest import IngestedUpdates
-from firmlake.plans.naming import FORMATS
+from firmlake.plans.naming import COMPANIES, FILINGS, FORMATS
 from firmlake.plans.refresh import describe_register, refresh_register
 from firmlake.plans.reports import FetchedReports
 from firmlake.queries.catalog import all_queries
@@ -138,11 +138,13 @@ def _statements(spark: SparkSession, args: Namespace) -> bool:
     return not statements.save_years(filings, _reports(spark, args), args.output, first, last, not args.redo).failed
 
 
-def _refresh(spark: SparkSession, args: Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Run the downloads, the panel, the filing index and the statements."""
     endpoints = (args.company_endpoint, args.filing_endpoint)
     tables = refresh_register(spark, *endpoints, _reports(spark, args), args.output, _credentials())
     describe_register(tables).show(len(tables), truncate=False)
+    downloads = [download.Download.at(spark, args.output, name) for name in (COMPANIES, FILINGS)]
+    return all(done.incomplete_reads().isEmpty() for done in downloads)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pandas as pd
@@ -18,8 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.relational import broadcast_if_small
-from firmlake.storage.scratch import stage
+from firmlake.operators.joins import Lookup
+from firmlake.storage.scratch import checkpoint, stage
+
+# Bounds a task's memory: five million edges, with Arrow batches of the default size.
+_BATCHES_AT_ONCE = 500
 
 
 def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -34,20 +37,21 @@ def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return lowest
 
 
-def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    """Each node of a task's edges with its ``root`` there, and whether the task is ``home`` to the node's own edges."""
-    edges = list(batches)
-    if not edges:
-        return
-    table = pa.Table.from_batches(edges)
-    ends = np.concatenate([table["src"].to_numpy(), table["dst"].to_numpy()])
-    places, nodes = pd.factorize(ends)
+def _claims(edges: pa.Table, seed: int) -> pa.RecordBatch:
+    """Each node of these edges with its ``root`` among them, and whether they are ``home`` to its own edges."""
+    places, nodes = pd.factorize(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]))
     by_hash = np.argsort(pd.util.hash_array(nodes ^ seed))
     nodes, places = nodes[by_hash], np.argsort(by_hash)[places]
     sources, targets = np.split(places, 2)
     home = np.zeros(len(nodes), dtype=bool)
     home[sources] = True
-    yield pa.record_batch({"node": nodes, "root": nodes[_lowest_connected(len(nodes), sources, targets)], "home": home})
+    roots = nodes[_lowest_connected(len(nodes), sources, targets)]
+    return pa.record_batch({"node": nodes, "root": roots, "home": home})
+
+
+def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        yield _claims(pa.Table.from_batches(some), seed)
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -55,7 +59,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
     levels = []
     for seed in count():
         both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
-        claims = stage(both_ways.mapInArrow(partial(_contract, seed=seed), "node bigint, root bigint, home boolean"))
+        by_node = both_ways.sortWithinPartitions("src")
+        claims = stage(by_node.mapInArrow(partial(_contract, seed=seed), "node bigint, root bigint, home boolean"))
         chosen = claims.where("home").groupBy("node").agg(F.min("root").alias("label"))
         levels.append(chosen)
         disputed = claims.join(chosen, "node").where("root != label")
@@ -65,8 +70,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     labels = levels.pop()
     for level in reversed(levels):
-        merged_into = broadcast_if_small(labels.selectExpr("node AS label", "label AS merged_into"))
-        labels = level.join(merged_into, "label", "left").selectExpr("node", "nvl(merged_into, label) AS label")
+        merges = Lookup(checkpoint(labels.selectExpr("node AS label", "label AS merged_into")), ["label"])
+        labels = merges.onto(level, "left").selectExpr("node", "nvl(merged_into, label) AS label")
     return labels
 
 
@@ -74,4 +79,4 @@ def named_groups(labels: DataFrame) -> DataFrame:
     """Replace each node's arbitrary ``label`` by its group's lowest node, ``group_id``, and add ``group_size``."""
     labels = stage(labels)
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return labels.join(broadcast_if_small(groups), "label").drop("label")
+    return Lookup(checkpoint(groups), ["label"]).onto(labels).drop("label")

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from firmlake.operators.joins import Lookup
 from firmlake.storage.scratch import stage
 
 _JUMPS_PER_PASS = 3
 
 
-def _jump(pointers: DataFrame, known: DataFrame) -> DataFrame:
-    """Move every pointer that hasn't ``arrived`` on to where its target points in ``known``."""
-    onward = known.selectExpr("node AS top", "top AS next_top", "depth AS next_depth", "arrived AS next_arrived")
-    return pointers.join(onward, "top", "left").selectExpr(
+def _jump(pointers: DataFrame, onward: Lookup) -> DataFrame:
+    """Move every pointer on to where its target points. One whose target has no parent has ``arrived``."""
+    return onward.onto(pointers, "left").selectExpr(
         "node",
-        "nvl(next_top, top) AS top",
-        "depth + nvl(next_depth, 0) AS depth",
-        "nvl(next_arrived, true) AS arrived",
+        "nvl(next.top, top) AS top",
+        "depth + nvl(next.depth, 0) AS depth",
+        "nvl(next.arrived, true) AS arrived",
     )
 
 
@@ -29,9 +29,10 @@ def tops(parents: DataFrame) -> DataFrame:
     state = stage(parents.selectExpr("node", "parent AS top", "1L AS depth", "false AS arrived"))
     under_way, before = state.count(), None
     while under_way and under_way != before:
+        onward = Lookup(state.selectExpr("node AS top", "(top, depth, arrived) AS next"), ["top"])
         moving = state.where("NOT arrived")
         for _ in range(_JUMPS_PER_PASS):
-            moving = _jump(moving, state)
+            moving = _jump(moving, onward)
         state = stage(state.where("arrived").unionByName(moving).hint("rebalance"))
         under_way, before = state.where("NOT arrived").count(), under_way
     return state.selectExpr("node", "if(arrived, top, NULL) AS top", "if(arrived, int(depth), NULL) AS depth")

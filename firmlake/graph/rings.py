@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.graph.components import component_labels, named_groups
-from firmlake.operators.relational import broadcast_if_small, union_all
-from firmlake.storage.scratch import stage
+from firmlake.operators.joins import Lookup, having_keys
+from firmlake.operators.relational import union_all
+from firmlake.storage.scratch import checkpoint, stage
 
 TASK_EDGES = 250_000
 
@@ -59,7 +60,7 @@ def _lowest_reachable(edges: DataFrame, seed: int) -> DataFrame:
     )
     while True:
         asking = arcs.unionByName(state.selectExpr("side", "choice AS informant", "node"))
-        offers = asking.join(state.selectExpr("side", "node AS informant", "choice"), ["side", "informant"])
+        offers = Lookup(state.selectExpr("side", "node AS informant", "choice"), ["side", "informant"]).onto(asking)
         own = state.selectExpr("side", "node", "choice", "choice AS before")
         state = stage(
             union_all([own, offers.drop("informant")])
@@ -80,9 +81,8 @@ def _cut_apart(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """
     reach = _lowest_reachable(edges, seed)
     undecided = reach.where("above != below")
-    inside = edges.join(undecided.withColumnRenamed("node", "src"), "src").join(
-        undecided.withColumnRenamed("node", "dst"), ["dst", "above", "below"], "left_semi"
-    )
+    from_undecided = Lookup(undecided.withColumnRenamed("node", "src"), ["src"]).onto(edges)
+    inside = Lookup(undecided.withColumnRenamed("node", "dst"), ["dst", "above", "below"]).onto(from_undecided)
     return reach.where("above = below").selectExpr("node", "above AS label"), inside.select("src", "dst")
 
 
@@ -92,16 +92,18 @@ def rings(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     found = []
     for seed in count():
         edges = stage(edges.select("src", "dst"))
-        entered, left = edges.selectExpr("dst AS src").distinct(), edges.selectExpr("src AS dst").distinct()
-        passable = stage(edges.join(stage(entered), "src", "left_semi").join(stage(left), "dst", "left_semi"))
+        entered = having_keys(edges, edges.selectExpr("dst AS src"), ["src"])
+        passable = stage(having_keys(entered, edges.selectExpr("src AS dst"), ["dst"]))
 
-        grouped = stage(passable.join(stage(component_labels(passable)).withColumnRenamed("node", "src"), "src"))
-        large = broadcast_if_small(grouped.groupBy("label").count().where(F.col("count") > task_edges).select("label"))
+        labels = Lookup(checkpoint(component_labels(passable)).withColumnRenamed("node", "src"), ["src"])
+        grouped = stage(labels.onto(passable))
+        sizes = grouped.groupBy("label").count()
+        large = Lookup(checkpoint(sizes.where(F.col("count") > task_edges).select("label")), ["label"])
         buckets = max(tasks, grouped.count() // task_edges)
-        small = grouped.join(large, "label", "left_anti").withColumn("bucket", F.pmod(F.xxhash64("label"), buckets))
+        small = large.onto(grouped, "left_anti").withColumn("bucket", F.pmod(F.xxhash64("label"), buckets))
         found.append(small.groupBy("bucket").applyInArrow(_search_bucket, "node bigint, label bigint"))
-        if large.isEmpty():
+        if large.is_empty:
             return named_groups(union_all(found)).where("group_size > 1")
 
-        members, edges = _cut_apart(stage(grouped.join(large, "label").select("src", "dst")), seed)
+        members, edges = _cut_apart(stage(large.onto(grouped).select("src", "dst")), seed)
         found.append(members)

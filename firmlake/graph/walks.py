@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.joins import Lookup
 from firmlake.operators.relational import union_all
 from firmlake.storage.scratch import stage
 
-PART_EDGES = 100_000
+PART_EDGES = 20_000
 
 _STEPS_PER_STAGE = 5
 
@@ -25,13 +26,10 @@ def _dealt(edges: DataFrame, part_edges: int) -> tuple[DataFrame, DataFrame]:
     """The out-``degree`` of each ``node`` that has one, and the edges with their ``part`` and ``dst_degree``."""
     edges = stage(edges)
     degrees = stage(edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")))
-    dealt = (
-        edges.join(degrees.withColumnRenamed("node", "src"), "src")
-        .withColumn("part", F.pmod(F.xxhash64("dst"), _parts("degree", part_edges)))
-        .drop("degree")
-        .join(degrees.selectExpr("node AS dst", "degree AS dst_degree"), "dst", "left")
-    )
-    return degrees, stage(dealt)
+    sources = Lookup(degrees.toDF("src", "degree"), ["src"])
+    targets = Lookup(degrees.toDF("dst", "dst_degree"), ["dst"])
+    dealt = sources.onto(edges).withColumn("part", F.pmod(F.xxhash64("dst"), _parts("degree", part_edges)))
+    return degrees, stage(targets.onto(dealt.drop("degree"), "left"))
 
 
 def _follow(arrivals: DataFrame, dealt: DataFrame, part_edges: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmlake.analytics.finance import with_company
 from firmlake.functions import company
 from firmlake.functions.values import ratio, year_end
-from firmlake.operators.relational import broadcast_if_small
+from firmlake.operators.joins import Lookup
 from firmlake.operators.statements import KEY
 from firmlake.storage.scratch import checkpoint
 
@@ -71,7 +71,7 @@ def score_statements(figures: DataFrame, hits: DataFrame) -> DataFrame:
     near = norms("Year", "division", "signal").where(F.col("peers") >= _MIN_PEERS)
     overall = norms("signal").selectExpr("signal", "median AS overall_median", "spread AS overall_spread")
     return (
-        values.join(broadcast_if_small(near), ["Year", "division", "signal"], "left")
+        Lookup(checkpoint(near), ["Year", "division", "signal"]).onto(values, "left")
         # One row per signal.
         .join(F.broadcast(overall), "signal")
         .withColumn("peer_median", F.coalesce("median", "overall_median"))

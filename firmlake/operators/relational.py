@@ -1,4 +1,4 @@
-"""Reductions, unions and joins that hold up when one key has a third of all rows."""
+"""Small building blocks: the latest row per key, unions, and the few values that become names."""
 
 from __future__ import annotations
 
@@ -6,16 +6,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from firmlake.functions.nested import quoted
-from firmlake.storage.scratch import checkpoint
-
-BROADCAST_BYTES = 64 << 20
-TILE_ROWS = 2_000
-
-_BYTES_PER_FIELD = 16
-_FILTER_WORDS = 1 << 21
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -56,76 +48,3 @@ def distinct_values(frame: DataFrame, at_most: int) -> list[Row]:
 def distinct_years(frame: DataFrame, year: Column | str) -> list[int]:
     """The four-digit years that occur, in order."""
     return [row[0] for row in distinct_values(frame.select(year).toDF("year").dropna(), at_most=9_999)]
-
-
-def _is_small(frame: DataFrame) -> bool:
-    """Whether a frame of plain columns, measured row by row, is small enough to broadcast."""
-    if not all(isinstance(field.dataType, AtomicType) for field in frame.schema):
-        raise TypeError("Only plain columns can be measured.")
-    varying = [field.name for field in frame.schema if isinstance(field.dataType, (StringType, BinaryType))]
-    terms = [str(_BYTES_PER_FIELD * len(frame.columns))] + [f"nvl(octet_length({quoted(n)}), 0)" for n in varying]
-    return frame.selectExpr(f"nvl(sum({' + '.join(terms)}), 0)").first()[0] <= BROADCAST_BYTES
-
-
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute the lookup side of a join, measure it, and mark it for broadcast only if it is small.
-
-    A large side is joined by a shuffle. Having been computed, it enters that shuffle directly, which is the shape
-    in which adaptive execution can split the other side's hot keys.
-    """
-    computed = checkpoint(frame)
-    return F.broadcast(computed) if _is_small(computed) else computed.hint("merge")
-
-
-def probably_having_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of ``frame`` whose key occurs in ``wanted``, and a few others, without ever shuffling ``frame``.
-
-    This is a Bloom filter kept as a table: a key sets four bits in one of a fixed number of words. Its size is bounded
-    however many keys there are. Under 1% of other rows get through at ten million keys, and more beyond that.
-    """
-    digest = f"xxhash64({', '.join(map(quoted, keys))})"
-    word = f"pmod({digest} >> 24, {_FILTER_WORDS})"
-    bits = " | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12, 18))
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return frame.join(F.broadcast(words), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0"), "left_semi")
-
-
-def having_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``frame`` whose key occurs in ``wanted``. If the keys are many, only likely rows are shuffled."""
-    distinct = checkpoint(wanted.select(*keys).distinct())
-    if _is_small(distinct):
-        return frame.join(F.broadcast(distinct), list(keys), "left_semi")
-    return probably_having_keys(frame, distinct, keys).join(distinct.hint("merge"), list(keys), "left_semi")
-
-
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """An inner join for keys that can be frequent on both sides. It reads each side twice, so compute them first.
-
-    The matches of a frequent key are cut into tiles of about ``tile_rows`` by ``tile_rows``, and the tiles are dealt
-    out over the cluster. No match is lost or repeated.
-    """
-    keys = list(keys)
-    sides = left.selectExpr(*keys, "1 AS _left", "0 AS _right").union(right.selectExpr(*keys, "0", "1"))
-    grids = broadcast_if_small(
-        sides.groupBy(*keys)
-        .agg(F.ceil(F.sum("_left") / tile_rows).alias("_rows"), F.ceil(F.sum("_right") / tile_rows).alias("_columns"))
-        .where("_rows * _columns > 1")
-    )
-    if grids.isEmpty():
-        return left.join(right, keys)
-
-    spark = left.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tile = [*keys, "_row", "_column"]
-
-    def dealt(side: DataFrame, along: str, across: str) -> DataFrame:
-        return (
-            side.join(grids, keys, "left")
-            .fillna(1, ["_rows", "_columns"])
-            .withColumn(along, F.pmod(F.xxhash64(*side.columns), F.col(f"{along}s")))
-            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)))
-            .drop("_rows", "_columns")
-            .repartition(tasks, *tile)
-        )
-
-    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row").hint("merge"), tile).drop(*tile[-2:])

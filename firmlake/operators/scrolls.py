@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
 from firmlake.functions import json_text
-from firmlake.operators.relational import broadcast_if_small, computed_once
+from firmlake.operators.joins import Lookup
+from firmlake.operators.relational import computed_once
 from firmlake.schemas import TEXT, record
-from firmlake.storage.scratch import stage
+from firmlake.storage.scratch import checkpoint, stage
 
 COMPLETE = "complete"
 HIT_ORDER = ("scroll_no", "page_no", "hit_pos")
@@ -106,20 +107,26 @@ class Audit:
 
     log: DataFrame
     answers: DataFrame
-    reads: DataFrame
+    by_read: Lookup
+
+    @property
+    def reads(self) -> DataFrame:
+        """One row per read."""
+        return self.by_read.table
 
     def with_distinct_ids(self) -> DataFrame:
         """``reads`` with the number of ``distinct_ids``; fewer ids than hits means that the server repeated itself."""
-        pages = self.answers.join(self.reads, "scroll_no")
+        pages = self.by_read.onto(self.answers)
         ids = pages.selectExpr("*", f"explode_outer(if({_IS_READ}, ids, NULL)) AS id")
         return ids.groupBy(self.reads.columns).agg(F.count_distinct("id").alias("distinct_ids"))
 
     def hits(self) -> DataFrame:
         """Every hit read, as one line of JSON, with its place and whether its read was ``complete``."""
-        pages = self.answers.join(self.reads, "scroll_no").where(_IS_READ)
+        pages = self.by_read.onto(self.answers).where(_IS_READ)
         requests = pages.select("request_no", (F.col("outcome") == COMPLETE).alias("complete"))
         return (
-            self.log.join(broadcast_if_small(requests), "request_no")
+            Lookup(checkpoint(requests), ["request_no"])
+            .onto(self.log)
             .select("*", F.posexplode(_hit_texts()).alias("hit_pos", "hit"))
             .selectExpr(*HIT_ORDER, "requested_at AS fetched_at", "nvl(hit, 'null') AS hit", "complete")
         )
@@ -131,7 +138,8 @@ def audit(log: DataFrame, attempts: int) -> Audit:
     is_good_start = (F.col("page_no") == 0) & (F.coalesce("stop", F.lit(COMPLETE)) == COMPLETE)
     is_short = (F.col("outcome") == COMPLETE) & (F.col("reported_total") != F.col("hits_read"))
     reads = (
-        answers.join(broadcast_if_small(_stops(answers)), "scroll_no")
+        Lookup(checkpoint(_stops(answers)), ["scroll_no"])
+        .onto(answers)
         .groupBy("scroll_no", "outcome", "pages_read")
         .agg(
             F.expr(f"sum(if({_IS_READ}, hit_count, 0)) AS hits_read"),
@@ -139,4 +147,4 @@ def audit(log: DataFrame, attempts: int) -> Audit:
         )
         .withColumn("outcome", F.when(is_short, "count_mismatch").otherwise(F.col("outcome")))
     )
-    return Audit(log, answers, broadcast_if_small(reads))
+    return Audit(log, answers, Lookup(checkpoint(reads), ["scroll_no"]))

@@ -17,8 +17,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.relational import broadcast_if_small, tiled_join, union_all
-from firmlake.storage.scratch import stage
+from firmlake.operators.joins import Lookup, tiled_join
+from firmlake.operators.relational import union_all
+from firmlake.storage.scratch import checkpoint, stage
 
 FILE_SETS = 1_000
 
@@ -26,7 +27,7 @@ FILE_SETS = 1_000
 def _rare_first(sets: DataFrame) -> DataFrame:
     """Each set with its ``tokens`` in order, its ``size``, and an ``outline`` in which each token flips one bit."""
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
-    counted = tokens.join(broadcast_if_small(tokens.groupBy("token").count()), "token")
+    counted = Lookup(checkpoint(tokens.groupBy("token").count()), ["token"]).onto(tokens)
     return counted.groupBy("set_id").agg(
         F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
         F.count("*").alias("size"),
@@ -49,11 +50,11 @@ def _filed(sets: DataFrame, threshold: Fraction, file_sets: int) -> DataFrame:
     crowded, settled = ordered.selectExpr("*", "-1 AS pos", "0L AS file"), []
     for depth in range(surely_shared):
         filed = stage(_subdivide(crowded, depth, threshold))
-        full = broadcast_if_small(filed.groupBy("file").count().where(F.col("count") > file_sets).select("file"))
-        if depth == surely_shared - 1 or full.isEmpty():
+        full = Lookup(checkpoint(filed.groupBy("file").count().where(F.col("count") > file_sets)), ["file"])
+        if depth == surely_shared - 1 or full.is_empty:
             break
-        settled.append(filed.join(full, "file", "left_anti"))
-        crowded = filed.join(full, "file", "left_semi").join(ordered.select("set_id", "tokens"), "set_id")
+        settled.append(full.onto(filed, "left_anti"))
+        crowded = full.onto(filed, "left_semi").join(ordered.select("set_id", "tokens"), "set_id")
     return union_all([*settled, filed])
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from firmlake.functions.values import instant
 from firmlake.operators import statements, xbrl
 from firmlake.operators.filings import PUBLISHED, linked_reports
-from firmlake.operators.relational import having_keys, latest_per_key
+from firmlake.operators.joins import having_keys
+from firmlake.operators.relational import latest_per_key
 from firmlake.plans.incremental import unseen_rows, with_saved_rows
 from firmlake.sources.reports import ReportSource
 from firmlake.storage.commits import Keyed, TableSet

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from firmlake.operators.relational import broadcast_if_small, having_keys
+from firmlake.operators.joins import Lookup, having_keys
 from firmlake.storage.commits import TableSet
+from firmlake.storage.scratch import checkpoint
 
 
 def saved_rows(tables: TableSet, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,4 +28,4 @@ def unseen_rows(tables: TableSet, table: str, batch: DataFrame, keys: Sequence[s
     if not tables.commits:
         return batch
     seen = saved_rows(tables, table, batch.select(*keys), keys)
-    return batch.join(broadcast_if_small(seen.distinct()), list(keys), "left_anti").select(*batch.columns)
+    return Lookup(checkpoint(seen.distinct()), keys).onto(batch, "left_anti").select(*batch.columns)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from firmlake.operators.relational import having_keys, probably_having_keys
+from firmlake.operators.joins import having_keys, probably_having_keys
 from firmlake.schemas import REPORT_FILES_TABLE, narrowed
 from firmlake.sources import http
 from firmlake.storage.scratch import stage
@@ -48,10 +48,14 @@ class ReportArchive:
 
 @dataclass(frozen=True)
 class ReportServer:
-    """The web. A task fetches about ``batch_size`` URLs, ``connections`` at a time; a failure becomes a row."""
+    """The web. A task fetches about ``batch_size`` URLs, ``connections`` at a time; a failure becomes a row.
+
+    To spare the server a whole cluster's requests, there are at most ``max_tasks`` tasks, which then take more each.
+    """
 
     batch_size: int = BATCH_SIZE
     connections: int = 8
+    max_tasks: int = 128
     transport: http.Transport = http.send
 
     def answers(self, urls: DataFrame, exact: bool = True) -> DataFrame:
@@ -66,5 +70,5 @@ class ReportServer:
 
         # Short rows hide long waits, so the tasks are sized by the number of URLs and not by bytes.
         wanted = stage(urls.select("url").distinct())
-        tasks = max(1, math.ceil(wanted.count() / self.batch_size))
+        tasks = max(1, min(self.max_tasks, math.ceil(wanted.count() / self.batch_size)))
         return stage(wanted.repartition(tasks, "url").mapInArrow(fetch, _ANSWER))

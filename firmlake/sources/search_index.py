@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from firmlake.operators.relational import broadcast_if_small
+from firmlake.operators.joins import Lookup
 from firmlake.schemas import REQUEST_LOG_TABLE
 from firmlake.sources import http
-from firmlake.storage.scratch import stage
+from firmlake.storage.scratch import checkpoint, stage
 
 PAGE_SIZE = 3_000
 READS = 16
@@ -57,7 +57,7 @@ class SearchIndex(Protocol):
 def _unfinished(rows: DataFrame, finished: DataFrame | None) -> DataFrame:
     if finished is None:
         return rows
-    return rows.join(broadcast_if_small(finished.select("scroll_no")), "scroll_no", "left_anti")
+    return Lookup(checkpoint(finished.select("scroll_no")), ["scroll_no"]).onto(rows, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,8 @@ from firmlake.functions.values import instant, utc_date
 from firmlake.operators import statements, xbrl
 from firmlake.operators.filings import first_links, linked_reports
 from firmlake.operators.hits import filing_schema, readable_hits
-from firmlake.operators.relational import having_keys, union_all
+from firmlake.operators.joins import having_keys
+from firmlake.operators.relational import union_all
 from firmlake.plans.incremental import saved_rows, unseen_rows, with_saved_rows
 from firmlake.storage.commits import Keyed
 from firmlake.storage.scratch import stage

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from firmlake.operators import joins
 from firmlake.session import build_session
 from firmlake.sources.landing import TABLES
 from tests import odd_rows
@@ -35,6 +36,9 @@ def spark():
     """A session in a zone far from UTC, on which no result may depend."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.files.minPartitionNum": "2",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": JAVA_OPTIONS,
@@ -62,7 +66,20 @@ def configure(spark):
 @pytest.fixture
 def many_tasks(configure):
     """Keep small data in several tasks and shuffle joins, as large data would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(
+        {
+            "spark.sql.files.minPartitionNum": "8",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+
+
+@pytest.fixture
+def salted_joins(monkeypatch):
+    """Treat every lookup as too large to broadcast, and every key with a few rows as hot."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "PART_ROWS", 5)
 
 
 @pytest.fixture(scope="session")

@@ -162,9 +162,7 @@ class Maker(random.Random):
                 {"deltagerRelation": 7, "attributter": ""},
                 {"cvrNummer": "101"},
                 {"kildeVersion": self.choice([1, "1", 1.5]), "kildeversion": {"a.b": [[1], None]}},
-                {
-                    "virksomhedMetadata": {"nyesteBeliggenhedsadresse": {"kommune": "ukendt"}, "sammensatStatus": "NORMAL"}
-                },
+                {"virksomhedMetadata": {"nyesteBeliggenhedsadresse": {"kommune": "?"}, "sammensatStatus": "NORMAL"}},
             ]
             document.update(self.choice(odd_fields) if self.random() < 0.4 else {})
         elif self.random() < 0.5:

@@ -177,7 +177,7 @@ def test_quantiles_are_within_their_rank_error(spark, folder, register):
             assert estimate in sorted(figures[year, tag])[max(first - 1, 0) : last]
 
 
-@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.usefixtures("many_tasks", "salted_joins")
 def test_ratios(spark, folder, register):
     returns = defaultdict(list)
     for (_, year), figures in register.figures.items():
