@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +14,9 @@ from firmlake.operators.similarity import similar_sets
 from firmlake.storage.scratch import stage
 
 
-def _letters_and_digits(names: pd.Series) -> pd.Series:
-    def reduced(name: str) -> str:
-        return "".join(c for c in unicodedata.normalize("NFC", name).lower() if c.isalpha() or c.isdecimal())
-
-    return names.map(reduced, na_action="ignore")
+def _composed_lower_case(names: pd.Series) -> pd.Series:
+    """Spark has no Unicode normalisation of its own."""
+    return names.str.normalize("NFC").str.lower()
 
 
 def similar_names(hits: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -28,12 +24,12 @@ def similar_names(hits: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     The search runs over distinct sets of trigrams, so a name that many companies share is compared only once.
     """
-    # Spark has no Unicode normalisation of its own.
-    normalised = F.pandas_udf(_letters_and_digits, "string")
+    text = F.regexp_replace(F.pandas_udf(_composed_lower_case, "string")("name"), r"[^\p{L}\p{Nd}]+", "")
     trigrams = "sort_array(array_distinct(regexp_extract_all(text, '(?=(...)).', 1)))"
     members = stage(
         current_companies(hits, name=company.latest("name"))
-        .select("cvrNummer", computed_once(normalised("name")).alias("text"))
+        .where("name IS NOT NULL")
+        .select("cvrNummer", computed_once(text).alias("text"))
         .where("length(text) >= 3")
         .selectExpr("cvrNummer", f"array_join({trigrams}, ' ') AS trigrams")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import Lookup, tiled_join
-from firmlake.operators.relational import union_all
+from firmlake.operators.relational import computed_once, union_all
 from firmlake.storage.scratch import checkpoint, stage
 
 FILE_SETS = 1_000
@@ -76,7 +76,8 @@ def similar_sets(sets: DataFrame, threshold: float, file_sets: int = FILE_SETS)
         candidates.distinct()
         .join(sets.selectExpr("set_id AS set_a", "tokens AS a"), "set_a")
         .join(sets.selectExpr("set_id AS set_b", "tokens AS b"), "set_b")
-        .selectExpr("set_a", "set_b", "bigint(size(array_intersect(a, b))) AS shared", "size(a) + size(b) AS both")
+        .withColumn("shared", computed_once(F.size(F.array_intersect("a", "b")).cast("bigint")))
+        .withColumn("both", F.size("a") + F.size("b"))
         .where(f"shared * {whole + part} >= both * {part}L")
         .selectExpr("set_a", "set_b", "shared / (both - shared) AS similarity")
     )

@@ -1,4 +1,4 @@
-"""Getting the data in: downloads, raw JSON, dumps, and updates to saved tables."""
+"""Getting the data in: downloads, raw JSON, and updates to saved tables."""
 
 from __future__ import annotations
 
@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from firmlake.concurrency import for_each
 from firmlake.functions import company
 from firmlake.functions.nested import item_count
-from firmlake.functions.values import utc_date
 from firmlake.operators import scrolls
 from firmlake.operators.companies import distinct_updates
-from firmlake.operators.hits import company_schema, decode_hits, filing_schema, readable_texts
+from firmlake.operators.hits import company_schema, decode_hits, filing_schema
 from firmlake.operators.json_profile import value_types
 from firmlake.operators.relational import union_all
 from firmlake.operators.scrolls import HIT_ORDER
@@ -19,7 +18,6 @@ from firmlake.plans.current import CurrentCompanies, CurrentPanel
 from firmlake.plans.download import download_companies, download_filings
 from firmlake.plans.ingest import IngestedUpdates
 from firmlake.plans.refresh import describe_register, refresh_register
-from firmlake.sources import dumps
 from firmlake.sources.landing import read_for_parsing, read_table
 from firmlake.sources.reports import ReportArchive
 from firmlake.sources.search_index import COMPANY_INDEX, FILING_INDEX
@@ -80,30 +78,6 @@ def company_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingested.receipts()
 
 
-def company_dump_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Dump the updates by month, as indented arrays in odd months and JSON Lines in even ones, and read both back."""
-    output = new_folder(spark, "dumps")
-    received_on = utc_date("received_at")
-    updates = read_table(spark, folder, "company_updates")
-    forms = {"lines": (0, dumps.write_json_lines), "arrays": (1, dumps.write_json_arrays)}
-
-    def dump(form: str) -> None:
-        parity, write = forms[form]
-        hits = readable_texts(distinct_updates(updates.where(F.month(received_on) % 2 == parity)))
-        write(hits.withColumn("dump_month", received_on.cast("string").substr(1, 7)), f"{output}/{form}", "dump_month")
-
-    for_each(spark, forms, dump)
-    schema = company_schema("cvrNummer", "sidstOpdateret", company.LATEST_VIEW["name"], "navne")
-    return dumps.read_dumps(spark, output, schema).select(
-        F.regexp_extract("file", r"dump_month=([^/]+)/[^/]+$", 1).alias("dump_month"),
-        "_id",
-        company.field("cvrNummer"),
-        company.field("sidstOpdateret"),
-        company.latest("name").alias("latest_name"),
-        item_count(company.field("navne")).alias("name_count"),
-    )
-
-
 def hit_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON path and type in the company updates and filing hits, to compare with the declared schemas."""
     sources = {

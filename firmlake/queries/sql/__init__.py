@@ -9,12 +9,16 @@ from __future__ import annotations
 from importlib import resources
 
 
+def with_vocabulary(query: str) -> str:
+    """One self-contained statement from a query that uses the shared relations."""
+    vocabulary = resources.files(__name__).joinpath("_vocabulary.sql").read_text(encoding="utf-8")
+    return f"{vocabulary}SELECT * FROM (\n{query})"
+
+
 def statements() -> dict[str, str]:
-    """One self-contained SQL statement for each query that has one, by the query's name."""
-    texts = {
-        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
-        for entry in resources.files(__name__).iterdir()
-        if entry.name.endswith(".sql")
+    """The statement of each query that has one, by the query's name."""
+    return {
+        entry.name.removesuffix(".sql"): with_vocabulary(entry.read_text(encoding="utf-8"))
+        for entry in sorted(resources.files(__name__).iterdir(), key=lambda entry: entry.name)
+        if entry.name.endswith(".sql") and not entry.name.startswith("_")
     }
-    vocabulary = texts.pop("_vocabulary")
-    return {name: f"{vocabulary}SELECT * FROM (\n{texts[name]})" for name in sorted(texts)}

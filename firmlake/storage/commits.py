@@ -90,8 +90,11 @@ class TableSet:
         if not self.commits:
             raise FileNotFoundError(f"Nothing has been committed in {self.folder}.")
         reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
-        first = self._last_full if table in self._keyed else 0
-        return reader.parquet(f"{self.folder}/{table}").where(f"{COMMIT} BETWEEN {first} AND {self.commits - 1}")
+        path = f"{self.folder}/{table}"
+        if table not in self._keyed:
+            return reader.parquet(path).where(F.col(COMMIT) < self.commits)
+        parts = [f"{path}/{COMMIT}={number}" for number in range(self._last_full, self.commits)]
+        return reader.option("basePath", path).parquet(*parts)
 
     def drop_replaced(self, table: str, history: DataFrame) -> DataFrame:
         """The rows of ``history`` that no later commit has replaced, by the keys of ``table``."""

@@ -68,7 +68,10 @@ class StatusChanges(StreamedTables):
     """Each change of status between a company's versions, which are ordered by update time and not by arrival."""
 
     NAME = "status_changes"
-    KEYED = {"versions": Keyed(("cvrNummer",)), "changes": Keyed(("cvrNummer",), named_by="versions")}
+    KEYED = {
+        "versions": Keyed(("cvrNummer", "updated_at")),
+        "changes": Keyed(("cvrNummer", "changed_at"), named_by="versions"),
+    }
 
     def write(self, batch: DataFrame) -> None:
         """Work out the batch's companies afresh: a late version can add, alter or withdraw a change."""

@@ -337,6 +337,20 @@ class Register:
             for key, values in self.statements.items()
         }
 
+    def amended_statements(self):
+        """Identifier, year, the last report's URL, the number of reports, and that report's values by tag."""
+        dated = {}
+        for hit_no, hit in self.filings.items():
+            published = instant(get(hit, "_source.offentliggoerelsesTidspunkt")) or datetime.min
+            dated.setdefault(report_link(hit), (published, hit_no))
+        supplied = defaultdict(lambda: defaultdict(dict))
+        for (report_year, identifier, tag), pairs in self.candidates().items():
+            for url, value in pairs:
+                supplied[identifier, report_year][url].setdefault(tag, value)
+        for (identifier, report_year), reports in supplied.items():
+            _, url = max((dated[report_year, url], url) for url in reports)
+            yield identifier, report_year, url, len(reports), reports[url]
+
     @cached_property
     def by_identifier(self):
         return {str(key): company for key, company in self.companies.items()}

@@ -1,10 +1,13 @@
 """The command line, from recorded answers to statements."""
 
+import json
+
 import pytest
 
 from firmlake import cli
 from firmlake.operators.statements import cells_of_wide
 from tests.compare import assert_rows
+from tests.documents import filing
 
 
 @pytest.mark.parametrize(
@@ -40,3 +43,23 @@ def test_commands_feed_each_other(spark, odd_folder, odd_register, tmp_path):
     assert run(f"query panel_status {odd_folder}") == 0
     assert run(f"translate {tmp_path}/panel_status.parquet") == 0
     assert not spark.read.parquet(f"{tmp_path}/panel_status_english.parquet").where("status = 'active'").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("line", "table"),
+    {
+        "companies {dump} --dump --mode wide --infer": "virksomhed_wide.parquet",
+        "companies-by-year {dump} --dump --years 2020": "virksomhed_yearly_main.parquet/update_year=2020",
+        "filings-by-year {dump} --dump; stack-filings": "financial_statements_stacked.parquet",
+        "ingest {landing}/company_updates.parquet": "ingested_updates/hits",
+        "update {dump} {landing}/company_updates.parquet --dump": "current_companies/companies/commit_no=1",
+        "amend {landing}/filing_hits.parquet --archive {landing}/report_files.parquet": "amended_statements/statements",
+        "stream weekly_filing_counts {landing}": "weekly_filing_counts/weeks",
+    }.items(),
+)
+def test_command_saves_its_table(spark, data_dir, tmp_path, line, table):
+    source = filing("2020-12-31", "a.xml", Vrvirksomhed={"cvrNummer": 1, "sidstOpdateret": "2020-05-05T10:00:00Z"})
+    (tmp_path / "dump.json").write_text(json.dumps([{"_id": "1", "_source": source}], indent=4))
+    for command in line.format(dump=tmp_path / "dump.json", landing=data_dir / "sf0.001").split(";"):
+        assert cli.main([*command.split(), "--output", str(tmp_path)], spark) == 0
+    assert spark.read.parquet(str(tmp_path / table)).count() > 0

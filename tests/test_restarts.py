@@ -26,7 +26,6 @@ from firmlake.streaming.filings import LiveStatements, WeeklyFilingCounts, filin
 from tests.brute_force import panel_rows
 from tests.compare import assert_rows, rows_of
 from tests.documents import company_hits, filing, filing_hits, frame, report, report_files
-from tests.test_statement_queries import amended_statements
 
 
 class Stop(Exception):
@@ -264,8 +263,8 @@ def test_amendments_in_runs_read_each_report_once(spark, odd_folder, odd_registe
     for parts, archived in runs:
         amended = AmendedStatements(spark, str(tmp_path))
         amended.merge(spark.read.parquet(f"{odd_folder}/filing_hits.parquet/part-{parts}.parquet"), Watched(archived))
-    result = amended.statements().selectExpr("identifier", "Year", "url", "report_count", "size(values_by_tag)")
-    assert_rows(result, [row[:5] for row in amended_statements(odd_register)])
+    result = amended.statements().select("identifier", "Year", "url", "report_count", "values_by_tag")
+    assert_rows(result, odd_register.amended_statements())
     assert len(usable_answers) == len(set(usable_answers))
 
 

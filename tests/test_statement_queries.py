@@ -82,37 +82,16 @@ def test_steps_towards_the_wide_table(spark, odd_folder, odd_register):
     assert_rows(cells_of_wide(steps.union_fact_batches(spark, odd_folder)), odd_register.cells)
 
 
-def streamed_statements(register):
-    tags = ("Revenue", "ProfitLoss", "Assets", "Equity")
-    return [(*key, *map(values.get, tags), len(values)) for key, values in register.statements.items()]
-
-
 def test_streamed_statements(spark, folder, register):
-    assert_rows(streams.stream_statements(spark, folder), streamed_statements(register))
-
-
-def amended_statements(register):
-    dated = {}
-    for hit_no, hit in register.filings.items():
-        published = instant(get(hit, "_source.offentliggoerelsesTidspunkt")) or datetime.min
-        dated.setdefault(brute.report_link(hit), (published, hit_no))
-    supplied = defaultdict(lambda: defaultdict(dict))
-    for (year, identifier, tag), pairs in register.candidates().items():
-        for url, value in pairs:
-            supplied[identifier, year][url].setdefault(tag, value)
-
-    expected = []
-    for (identifier, year), reports in supplied.items():
-        url = max(reports, key=lambda url: dated[year, url])
-        values = reports[url]
-        expected.append(
-            (identifier, year, url, len(reports), len(values), *map(values.get, ("ProfitLoss", "Equity", "Assets")))
-        )
-    return expected
+    tags = ("Revenue", "ProfitLoss", "Assets", "Equity")
+    expected = [(*key, *map(values.get, tags), len(values)) for key, values in register.statements.items()]
+    assert_rows(streams.stream_statements(spark, folder), expected)
 
 
 def test_amendments(spark, folder, register):
-    assert_rows(queries.statements_amendment_upsert(spark, folder), amended_statements(register))
+    tags = ("ProfitLoss", "Equity", "Assets")
+    expected = [(*choice, len(values), *map(values.get, tags)) for *choice, values in register.amended_statements()]
+    assert_rows(queries.statements_amendment_upsert(spark, folder), expected)
 
 
 def test_tag_coverage(spark, folder, register):
