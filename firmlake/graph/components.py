@@ -25,7 +25,7 @@ from firmlake.storage.scratch import checkpoint, stage
 _BATCHES_AT_ONCE = 500
 
 
-def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``size`` positions, the lowest position that the pairs connect it with."""
     lowest = np.arange(size)
     while len(left):
@@ -45,7 +45,7 @@ def _claims(edges: pa.Table, seed: int) -> pa.RecordBatch:
     sources, targets = np.split(places, 2)
     home = np.zeros(len(nodes), dtype=bool)
     home[sources] = True
-    roots = nodes[_lowest_connected(len(nodes), sources, targets)]
+    roots = nodes[lowest_connected(len(nodes), sources, targets)]
     return pa.record_batch({"node": nodes, "root": roots, "home": home})
 
 

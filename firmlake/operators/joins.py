@@ -35,7 +35,7 @@ def _footprint(frame: DataFrame) -> int:
 
 
 class Lookup:
-    """A table with one row per key, to join onto rows among which a key may be very frequent.
+    """A table with one or a few rows per key, to join onto rows among which a key may be very frequent.
 
     The table is measured at once and read again for each join, so it should be checkpointed or staged. If it is small,
     it is broadcast. Otherwise the rows' frequent keys are salted, and the table's row is copied to every salt.
