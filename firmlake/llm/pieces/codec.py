@@ -18,19 +18,32 @@ from firmlake.llm.arrays import items, list_array, offsets, slices
 from firmlake.llm.columns import Kernel, text_function
 from firmlake.llm.pieces.viterbi import Viterbi
 from firmlake.llm.pieces.vocabulary import SPACE_MARK, Vocabulary
-from firmlake.llm.words import WordCache
+from firmlake.llm.words import WordCache, Words
 
-_WORD = re.compile(" *[^ ]+| +")
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 _IDS_AT_ONCE = 1 << 18
 
 
+def _words_with_spaces(texts: list[bytes]) -> Words:
+    """The texts cut before every run of spaces, which no piece reaches across."""
+    joined, borders = b"".join(texts), offsets(np.array([len(text) for text in texts]))
+    is_space = np.frombuffer(joined, np.uint8) == ord(" ")
+    is_cut = np.zeros(len(joined) + 1, dtype=bool)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    encoded = words.dictionary_encode()
+    return Words(np.diff(cuts.searchsorted(borders)), encoded.indices.to_numpy(), encoded.dictionary)
+
+
 def _start_encoding(model: bytes, vocabulary: Vocabulary) -> Kernel:
     normalise = SentencePieceProcessor(model_proto=model).normalize
     words = WordCache(Viterbi(vocabulary).encode)
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoded = words.encode([_WORD.findall(normalise(text).replace(SPACE_MARK, " ")) for text in items(texts)])
+        normalised = [normalise(text).replace(SPACE_MARK, " ").encode() for text in items(texts)]
+        encoded = words.encode(_words_with_spaces(normalised))
         ids = np.frombuffer(b"".join(encoded), np.int32)
         return list_array(ids, np.array([len(packed) // ids.itemsize for packed in encoded]))
 

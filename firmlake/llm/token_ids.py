@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from itertools import batched, pairwise
+import re
+from array import array
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +13,12 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from firmlake.llm.arrays import items
-from firmlake.llm.words import WordCache
+from firmlake.llm.words import WordCache, split_words
 
 _PROBE_WORDS = ("The", "it's", "'s", "12", "3.5", "...", "(x)", "é", "\u0301a", "ΟΔΟΣ", "字", "the")
-_WORDS_AT_ONCE = 200
-_SEPARATOR = "~"
+_LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]*)([.,;:!?]*)")
+_CACHED_PARTS = 100_000
 
 
 def vocabulary_path(name: str) -> Path:
@@ -28,7 +30,8 @@ class TokenEncoder:
     """Encodes whole texts without special tokens, from the text of a tokenizer's JSON file.
 
     If the tokenizer drops white space, a text's ids are those of its words end to end, and each distinct word goes
-    through the library only once.
+    through the library only once. Most of that time is spent before the tokenizer's model, so words of Latin letters
+    and closing punctuation go straight to the model. Each shortcut is taken only if it agrees on a set of probes.
     """
 
     def __init__(self, definition: str):
@@ -36,7 +39,12 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._words = WordCache(self._encode_words) if self._drops_white_space() else None
+        words, tokenize = WordCache(lambda new: list(map(self._encode_word, new))), self._tokenizer.model.tokenize
+        self._words = words if self._drops_white_space() else None
+        self._by_model = lru_cache(_CACHED_PARTS)(lambda part: self._packed([token.id for token in tokenize(part)]))
+        self._spellings = self._spell_letters()
+        if not self._plain_words_agree():
+            self._spellings = {}
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -45,20 +53,33 @@ class TokenEncoder:
         apart = [token for word in _PROBE_WORDS for token in self._ids(word)]
         return all(self._ids(gap + gap.join(_PROBE_WORDS) + gap) == apart for gap in (*" \t\n\v\f\r", " \n\n "))
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        """One call for many words costs much less than one for each, so they go in together, with separators."""
-        separator = self._ids(_SEPARATOR)
-        for some in batched(words, _WORDS_AT_ONCE):
-            ids = np.array(self._ids(f" {_SEPARATOR} ".encode().join(some).decode()), self.dtype)
-            cuts = np.flatnonzero(ids == separator[0]).tolist() if len(separator) == 1 else []
-            if len(cuts) == len(some) - 1:
-                packed, size = ids.tobytes(), self.dtype.itemsize
-                yield from (packed[(cut + 1) * size : end * size] for cut, end in pairwise([-1, *cuts, len(ids)]))
-            else:
-                yield from (np.array(self._ids(word.decode()), self.dtype).tobytes() for word in some)
+    def _spell_letters(self) -> dict[int, str]:
+        """How the tokenizer's model sees each Latin letter in the middle of a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spellings = {}
+        for letter in _LATIN_LETTERS if normalizer and splitter else ():
+            (spelled, _), *more = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+            if not more:
+                spellings[ord(letter)] = spelled[1:-1]
+        return spellings
+
+    def _plain_words_agree(self) -> bool:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = (*_PROBE_WORDS, *(f"{letter}n{letter}{end}" for letter in _LATIN_LETTERS for end in ("", ".", "!?,")))
+        agree = all(self._encode_word(word) == self._packed(self._ids(word)) for word in probes)
+        return agree and not any(map(_PLAIN_WORD.fullmatch, added))
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        plain = self._spellings and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return self._packed(self._ids(word))
+        return self._by_model(plain[1].translate(self._spellings)) + self._by_model(plain[2])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as numbers of ``dtype``."""
         if self._words is None:
-            return [np.array(self._ids(text), self.dtype).tobytes() for text in items(texts)]
-        return self._words.encode([text.split() for text in items(texts.cast(pa.binary()))])
+            return [self._packed(self._ids(text)) for text in items(texts)]
+        return self._words.encode(split_words(texts))

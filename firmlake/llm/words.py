@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from firmlake.llm.arrays import GOLDEN_RATIO, items, mix, offsets, ranges
+from firmlake.llm.arrays import GOLDEN_RATIO, items, list_array, mix, offsets, ranges
 
 CACHED_WORDS = 600_000
 
@@ -56,16 +55,21 @@ def window_hashes(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[n
 class WordCache:
     """Encodes texts word by word, and each distinct word only once. It starts afresh when it is full."""
 
-    def __init__(self, encode: Callable[[list], Iterable[bytes]], capacity: int = CACHED_WORDS):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = CACHED_WORDS):
         self._encode = encode
         self._capacity = capacity
-        self._known: dict[Hashable, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[Sequence[Hashable]]) -> list[bytes]:
-        """For each list of words, their encodings end to end."""
+    def encode(self, words: Words) -> list[bytes]:
+        """For each text, the encodings of its words end to end."""
         if len(self._known) > self._capacity:
             self._known.clear()
-        new = list(set(chain.from_iterable(texts)).difference(self._known))
-        if new:
-            self._known.update(zip(new, self._encode(new), strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in texts]
+        distinct = items(words.distinct)
+        encoded = pa.array(map(self._known.get, distinct), pa.binary())
+        if encoded.null_count:
+            missing = encoded.is_null()
+            new = distinct[items(missing)].tolist()
+            encodings = self._encode(new)
+            self._known.update(zip(new, encodings, strict=True))
+            encoded = pc.replace_with_mask(encoded, missing, pa.array(encodings, pa.binary()))
+        return items(pc.binary_join(list_array(encoded.take(words.codes), words.counts), b"")).tolist()

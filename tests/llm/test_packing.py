@@ -16,7 +16,7 @@ from firmlake.llm import queries
 from firmlake.llm.hilbert import hilbert_keys
 from firmlake.llm.packing import Packing
 from firmlake.llm.token_ids import TokenEncoder, vocabulary_path
-from firmlake.llm.words import WordCache
+from firmlake.llm.words import WordCache, split_words
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 TRICKY = [" ", "\n", "~", "'s", "Σ", "\u0301", "\u00a0", "\x1c", "<|endoftext|>", "İ", "12", "word", "."]
@@ -55,8 +55,8 @@ def test_the_encoder_equals_the_library(name):
 
 
 def test_a_full_word_cache_starts_afresh():
-    cache = WordCache(lambda words: [word.upper() for word in words], capacity=2)
-    assert [cache.encode([[b"a", b"b", b"c", b"a"], []]) for _ in range(2)] == [[b"ABCA", b""]] * 2
+    cache = WordCache(lambda words: [word.upper().encode() for word in words], capacity=2)
+    assert [cache.encode(split_words(pa.array(["a b c a", ""]))) for _ in range(2)] == [[b"ABCA", b""]] * 2
 
 
 def test_sequences_unpack_to_the_documents(spark, vocabulary):
