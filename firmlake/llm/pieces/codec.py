@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from firmlake.llm.arrays import items, list_array, offsets, slices
+from firmlake.llm.arrays import items, list_array, offsets, slices, struct_array
 from firmlake.llm.columns import Kernel, text_function
 from firmlake.llm.pieces.viterbi import Viterbi
 from firmlake.llm.pieces.vocabulary import SPACE_MARK, Vocabulary
@@ -71,6 +71,36 @@ def _text(spelled: bytes) -> str:
         return _ESCAPED_BYTE.sub("\ufffd", spelled.decode(errors="surrogateescape"))
 
 
+def _speller(model: bytes) -> Kernel:
+    processor = SentencePieceProcessor(model_proto=model)
+    spellings, unknown = _spellings(processor), processor.unk_id()
+    # The normaliser may put a space mark before the text. Control pieces spell nothing, so they don't open one.
+    adds_mark = processor.normalize("a").startswith(SPACE_MARK)
+    pieces = processor.id_to_piece(list(range(len(spellings))))
+    added = np.array([adds_mark and piece.startswith(SPACE_MARK) for piece in pieces], dtype=int)
+    is_visible = pc.binary_length(spellings).to_numpy() > 0
+
+    def spell(lists: pa.ListArray) -> pa.Array:
+        numbers = lists.flatten().fill_null(unknown).to_numpy()
+        known = np.where((numbers >= 0) & (numbers < len(spellings)), numbers, unknown)
+        counts, visible = lists.value_lengths().to_numpy(), np.flatnonzero(is_visible[known])
+        openers = np.append(known[visible], unknown)[visible.searchsorted(offsets(counts)[:-1])]
+        joined = items(pc.binary_join(list_array(spellings.take(known), counts), b""))
+        return pa.array([_text(spelled[skip:]) for spelled, skip in zip(joined, added[openers])], pa.string())
+
+    return spell
+
+
+def _start_checking(start_encoding: Callable[[], Kernel], spell: Kernel) -> Kernel:
+    encode = start_encoding()
+
+    def check(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return struct_array(ids=ids, round_trip=pc.equal(spell(ids), texts))
+
+    return check
+
+
 class PieceCodec:
     """Encodes and decodes as the SentencePiece library does with this unigram or BPE model.
 
@@ -85,27 +115,19 @@ class PieceCodec:
         """The ids of the whole text, however long it or its words are. A null or empty text has none."""
         return text_function(partial(_start_encoding, self._model, Vocabulary(self._model)), "array<int>")(text)
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and ``round_trip``, which is whether they decode to exactly the text."""
+        start = partial(_start_encoding, self._model, Vocabulary(self._model))
+        checking = partial(_start_checking, start, _speller(self._model))
+        return text_function(checking, "ids array<int>, round_trip boolean")(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of the ids, which for encoded text is the normalised original with any ``▁`` as a space.
 
         Null or no ids give the empty text. A null id, or one outside the vocabulary, reads as the unknown piece, and
         bytes that aren't UTF-8 as U+FFFD.
         """
-        processor = SentencePieceProcessor(model_proto=self._model)
-        spellings, unknown = _spellings(processor), processor.unk_id()
-        # The normaliser may put a space mark before the text. Control pieces spell nothing, so they don't open one.
-        adds_mark = processor.normalize("a").startswith(SPACE_MARK)
-        pieces = processor.id_to_piece(list(range(len(spellings))))
-        added = np.array([adds_mark and piece.startswith(SPACE_MARK) for piece in pieces], dtype=int)
-        is_visible = pc.binary_length(spellings).to_numpy() > 0
-
-        def spell(lists: pa.ListArray) -> pa.Array:
-            numbers = lists.flatten().fill_null(unknown).to_numpy()
-            known = np.where((numbers >= 0) & (numbers < len(spellings)), numbers, unknown)
-            counts, visible = lists.value_lengths().to_numpy(), np.flatnonzero(is_visible[known])
-            openers = np.append(known[visible], unknown)[visible.searchsorted(offsets(counts)[:-1])]
-            joined = items(pc.binary_join(list_array(spellings.take(known), counts), b""))
-            return pa.array([_text(spelled[skip:]) for spelled, skip in zip(joined, added[openers])], pa.string())
+        spell = _speller(self._model)
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.llm import toxicity
-from firmlake.llm.columns import or_empty
 from firmlake.llm.line_frequency import remove_frequent_lines
 from firmlake.llm.packing import Packing
 from firmlake.llm.pieces.codec import PieceCodec
@@ -97,6 +96,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
     codec = PieceCodec(vocabulary_path(PIECE_MODEL))
-    encoded = load_table(spark, folder, "documents").select("doc_id", "text", codec.encode("text").alias("ids"))
-    round_trip = (codec.decode("ids") == or_empty("text")).alias("round_trip")
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", round_trip)
+    encoded = load_table(spark, folder, "documents").select("doc_id", codec.encode_checked("text").alias("encoding"))
+    return encoded.selectExpr("doc_id", "bigint(size(encoding.ids)) AS n_tokens", "encoding.*")
