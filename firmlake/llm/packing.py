@@ -36,6 +36,8 @@ _BIN_BITS = 10
 _TIE_BITS = 63 - DIMENSIONS * CELL_BITS
 # The logistic curve with this slope is close to the normal distribution function.
 _NORMAL_SLOPE = 1.702
+# A word is looked up once per slice, so larger slices repeat less work.
+_SLICE_BYTES = 3 << 20
 
 _PIECE_NUMBERS = ("start", "length", "doc_tokens", "sequence_id", "offset", "curve_key")
 _PIECES = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(_PIECE_NUMBERS, pa.int64()), "ids": pa.binary()})
@@ -122,7 +124,7 @@ class Packing:
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         dtype = TokenEncoder(definition).dtype
         start = partial(_start_encoding, definition, np.array([end_id], dtype).tobytes())
-        encode = text_function(start, "curve_key bigint, ids binary")
+        encode = text_function(start, "curve_key bigint, ids binary", _SLICE_BYTES)
         encoded = stage(
             docs.select(F.col("doc_id").cast("bigint"), encode("text").alias("tokens")).selectExpr(
                 f"(tokens.curve_key << {_TIE_BITS}) | pmod(xxhash64(doc_id), {1 << _TIE_BITS}) AS place",

@@ -39,11 +39,11 @@ def _words_with_spaces(texts: list[bytes]) -> Words:
 
 def _start_encoding(model: bytes, vocabulary: Vocabulary) -> Kernel:
     normalise = SentencePieceProcessor(model_proto=model).normalize
-    words = WordCache(Viterbi(vocabulary).encode)
+    cache = WordCache(Viterbi(vocabulary).encode)
 
     def encode(texts: pa.Array) -> pa.Array:
-        normalised = [normalise(text).replace(SPACE_MARK, " ").encode() for text in items(texts)]
-        encoded = words.encode(_words_with_spaces(normalised))
+        words = _words_with_spaces([normalise(text).replace(SPACE_MARK, " ").encode() for text in items(texts)])
+        encoded = words.joined(cache.encode(words.distinct))
         ids = np.frombuffer(b"".join(encoded), np.int32)
         return list_array(ids, np.array([len(packed) // ids.itemsize for packed in encoded]))
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from firmlake.llm.arrays import items
@@ -17,8 +18,9 @@ from firmlake.llm.words import WordCache, split_words
 
 _PROBE_WORDS = ("The", "it's", "'s", "12", "3.5", "...", "(x)", "é", "\u0301a", "ΟΔΟΣ", "字", "the")
 _LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]*)([.,;:!?]*)")
-_CACHED_PARTS = 100_000
+# An apostrophe may belong to the letters before it.
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_PART = re.compile(f"[{_LATIN_LETTERS}]*+|[{re.escape(_MARKS)}]++")
 
 
 def vocabulary_path(name: str) -> Path:
@@ -39,12 +41,11 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        words, tokenize = WordCache(lambda new: list(map(self._encode_word, new))), self._tokenizer.model.tokenize
-        self._words = words if self._drops_white_space() else None
-        self._by_model = lru_cache(_CACHED_PARTS)(lambda part: self._packed([token.id for token in tokenize(part)]))
-        self._spellings = self._spell_letters()
+        self._by_word = self._drops_white_space()
+        self._tokenize = self._tokenizer.model.tokenize
+        self._use_spellings(self._spell_letters())
         if not self._plain_words_agree():
-            self._spellings = {}
+            self._use_spellings({})
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -63,23 +64,36 @@ class TokenEncoder:
                 spellings[ord(letter)] = spelled[1:-1]
         return spellings
 
-    def _plain_words_agree(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = (*_PROBE_WORDS, *(f"{letter}n{letter}{end}" for letter in _LATIN_LETTERS for end in ("", ".", "!?,")))
-        agree = all(self._encode_word(word) == self._packed(self._ids(word)) for word in probes)
-        return agree and not any(map(_PLAIN_WORD.fullmatch, added))
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return array(self.dtype.char, ids).tobytes()
+    def _use_spellings(self, spellings: dict[int, str]) -> None:
+        self._spellings = spellings
+        self._ignores_case = string.ascii_uppercase.translate(spellings) == string.ascii_lowercase.translate(spellings)
+        self._cache = WordCache(lambda parts: [array(self.dtype.char, self._part_ids(p)).tobytes() for p in parts])
 
-    def _encode_word(self, word: str) -> bytes:
-        plain = self._spellings and _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            return self._packed(self._ids(word))
-        return self._by_model(plain[1].translate(self._spellings)) + self._by_model(plain[2])
+    def _plain_words_agree(self) -> bool:
+        added = [f"a{token.content}" for token in self._tokenizer.get_added_tokens_decoder().values()]
+        plain = [f"{letter}n{letter}{end}" for letter in _LATIN_LETTERS for end in ("", ".")]
+        probe = " ".join([*_PROBE_WORDS, *added, *plain, f"a{_MARKS}"])
+        return np.frombuffer(self.encode(pa.array([probe]))[0], self.dtype).tolist() == self._ids(probe)
+
+    def _part_ids(self, part: str) -> list[int]:
+        if self._spellings and _PLAIN_PART.fullmatch(part):
+            return [token.id for token in self._tokenize(part.translate(self._spellings))]
+        return self._ids(part)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A plain word's letters and its punctuation are encoded apart, so its many forms share that work."""
+        if not self._spellings:
+            return self._cache.encode(words)
+        letters = pc.ascii_rtrim(words, _MARKS)
+        is_plain = pc.match_substring_regex(letters, f"^[{_LATIN_LETTERS}]*$")
+        heads = pc.if_else(is_plain, pc.ascii_lower(letters) if self._ignores_case else letters, words)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), "")
+        parts = heads.dictionary_encode(), tails.dictionary_encode()
+        return pc.binary_join_element_wise(*(self._cache.encode(p.dictionary).take(p.indices) for p in parts), b"")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as numbers of ``dtype``."""
-        if self._words is None:
-            return [self._packed(self._ids(text)) for text in items(texts)]
-        return self._words.encode(split_words(texts))
+        if not self._by_word:
+            return [np.array(self._ids(text), self.dtype).tobytes() for text in items(texts)]
+        words = split_words(texts)
+        return words.joined(self._encode_words(words.distinct))

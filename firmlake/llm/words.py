@@ -23,6 +23,10 @@ class Words:
     codes: np.ndarray
     distinct: pa.Array
 
+    def joined(self, encodings: pa.Array) -> list[bytes]:
+        """Each text as the ``encodings`` of its words end to end, given one for each distinct word."""
+        return items(pc.binary_join(list_array(encodings.take(self.codes), self.counts), b"")).tolist()
+
 
 def split_words(texts: pa.Array) -> Words:
     """A word is a run of anything but ASCII white space."""
@@ -53,18 +57,18 @@ def window_hashes(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[n
 
 
 class WordCache:
-    """Encodes texts word by word, and each distinct word only once. It starts afresh when it is full."""
+    """Remembers encodings, so that a task encodes each word only once. It starts afresh when it is full."""
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = CACHED_WORDS):
         self._encode = encode
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
 
-    def encode(self, words: Words) -> list[bytes]:
-        """For each text, the encodings of its words end to end."""
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The encoding of each of these distinct words."""
         if len(self._known) > self._capacity:
             self._known.clear()
-        distinct = items(words.distinct)
+        distinct = items(words)
         encoded = pa.array(map(self._known.get, distinct), pa.binary())
         if encoded.null_count:
             missing = encoded.is_null()
@@ -72,4 +76,4 @@ class WordCache:
             encodings = self._encode(new)
             self._known.update(zip(new, encodings, strict=True))
             encoded = pc.replace_with_mask(encoded, missing, pa.array(encodings, pa.binary()))
-        return items(pc.binary_join(list_array(encoded.take(words.codes), words.counts), b"")).tolist()
+        return encoded

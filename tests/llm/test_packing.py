@@ -19,7 +19,7 @@ from firmlake.llm.token_ids import TokenEncoder, vocabulary_path
 from firmlake.llm.words import WordCache, split_words
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-TRICKY = [" ", "\n", "~", "'s", "Σ", "\u0301", "\u00a0", "\x1c", "<|endoftext|>", "İ", "12", "word", "."]
+TRICKY = [" ", "\n", "~", "'s", "Σ", "\u0301", "\u00a0", "\x1c", "<|endoftext|>", "İ", "12", "Word", "É", ".", "#"]
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +56,8 @@ def test_the_encoder_equals_the_library(name):
 
 def test_a_full_word_cache_starts_afresh():
     cache = WordCache(lambda words: [word.upper().encode() for word in words], capacity=2)
-    assert [cache.encode(split_words(pa.array(["a b c a", ""]))) for _ in range(2)] == [[b"ABCA", b""]] * 2
+    words = split_words(pa.array(["a b c a", ""]))
+    assert [words.joined(cache.encode(words.distinct)) for _ in range(2)] == [[b"ABCA", b""]] * 2
 
 
 def test_sequences_unpack_to_the_documents(spark, vocabulary):
