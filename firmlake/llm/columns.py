@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,6 +19,7 @@ Kernel = Callable[..., pa.Array]
 SLICE_BYTES = 1 << 20
 _BYTES_PER_ROW = 64
 _ROWS_AT_ONCE = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 
 
 def or_empty(text: Column | str) -> Column:
@@ -30,6 +32,19 @@ def text_digest(text: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(or_empty(text), 256)), 1, 16)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send text in small batches. A task holds each one several times over."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and would otherwise keep the peak of every allocator that they have used."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(start: Callable[[], Kernel], result: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """A function of a text column, and of any further columns, that runs in Python on Arrow arrays.
 
@@ -38,13 +53,18 @@ def text_function(start: Callable[[], Kernel], result: str, slice_bytes: int = S
     """
 
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = None
+        kernel, seen = None, 0
         for batch in batches:
             kernel = kernel or start()
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(pc.binary_length(columns[0]).to_numpy() + _BYTES_PER_ROW, slice_bytes):
                 yield kernel(*(column[rows] for column in columns))
+                seen += columns[0][rows].nbytes
+        del kernel
+        if seen > SLICE_BYTES:
+            _release_memory()
 
+    _prefer_small_batches(SparkSession.active())
     # Kernels are deterministic. Saying otherwise keeps the optimizer from running them again for each filter.
     function = F.arrow_udf(on_texts, result).asNondeterministic()
     return lambda text, *others: function(F.make_valid_utf8(or_empty(text)), *others)
@@ -64,6 +84,7 @@ def map_rows(frame: DataFrame, process: Callable[[Iterator[tuple]], Iterable[tup
         for rows in batched(process(_tuples(batches)), _ROWS_AT_ONCE):
             yield pa.record_batch([pa.array(*column) for column in zip(zip(*rows), schema.types)], schema=schema)
 
+    _prefer_small_batches(frame.sparkSession)
     return frame.mapInArrow(on_batches, from_arrow_schema(schema))
 
 
