@@ -9,6 +9,7 @@ strategies for the structured perceptron", 2010). Scoring reads each text whole
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.arrays import list_array, mix, owners, runs
-from firmlake.llm.columns import Kernel, text_function
+from firmlake.llm.arrays import list_array, mix, offsets, owners, runs
+from firmlake.llm.columns import text_function
 from firmlake.llm.factorization import Machine, SparseRows
 from firmlake.llm.words import split_words, string_hashes
-from firmlake.storage.scratch import stage, temporary_stages
+from firmlake.storage.scratch import checkpoint, stage, temporary_stages
 
 # A word's first letters are terms too, so that what is learned for it carries over to its other forms.
 STEM_LENGTHS = (4, 5, 6)
@@ -76,20 +77,21 @@ class ToxicityModel:
     relevance: np.ndarray
     machine: Machine
 
-    def features(self, terms: np.ndarray, counts: np.ndarray) -> SparseRows:
+    def features(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> SparseRows:
         """A term's value is its relevance plus an equal share of its text, so no length can drown a telling term."""
         features = self.terms.get_indexer(terms)
         texts, features = owners(counts)[features >= 0], features[features >= 0]
-        values = self.relevance[features] + (np.maximum(counts, 1) ** -0.5).astype(np.float32)[texts]
+        values = self.relevance[features] + (np.maximum(sizes, 1) ** -0.5).astype(np.float32)[texts]
         return SparseRows(np.bincount(texts, minlength=len(counts)), features, values)
 
     def score(self, text: Column | str) -> Column:
         """The probability that the text is toxic. A text that is null, empty or all unknown gets the bias alone."""
 
-        def start() -> Kernel:
-            return lambda texts: pa.array(self.machine.predict(self.features(*_hashed_terms(texts))))
+        def scores(texts: pa.Array) -> pa.Array:
+            terms, counts = _hashed_terms(texts)
+            return pa.array(self.machine.predict(self.features(terms, counts, sizes=counts)))
 
-        return text_function(start, "double")(text)
+        return text_function(lambda: scores, "double")(text)
 
 
 def _examples(labelled: DataFrame, text: str, label: str, bound: int) -> DataFrame:
@@ -98,8 +100,8 @@ def _examples(labelled: DataFrame, text: str, label: str, bound: int) -> DataFra
     keyed = rows.where("label IS NOT NULL").withColumn("key", F.xxhash64("text", "label"))
     highest = keyed.select("key").distinct().orderBy("key").limit(bound).agg(F.max("key")).first()[0]
     terms = text_function(lambda: lambda texts: list_array(*_hashed_terms(texts)), "array<int>")
-    chosen = keyed.where(F.col("key") <= F.lit(highest))
-    return chosen.select("key", "label", terms("text").alias("terms")).dropDuplicates(["key"])
+    chosen = keyed.where(F.col("key") <= F.lit(highest)).dropDuplicates(["key"])
+    return chosen.select("key", "label", terms("text").alias("terms"))
 
 
 def _log_odds_at_least(hits: Column, total: Column, errors: float) -> Column:
@@ -118,20 +120,33 @@ def _vocabulary(examples: DataFrame, usual_log_odds: float, training: Training)
     return rated.orderBy(F.desc("relevance"), F.desc("texts"), "term").limit(training.max_terms).toArrow()
 
 
+def _shards(examples: DataFrame, vocabulary: pd.Index, count: int) -> DataFrame:
+    """The examples in ``count`` partitions, with just the terms that the model knows and the ``size`` of all."""
+
+    @F.arrow_udf("array<int>")
+    def known(lists: pa.Array) -> pa.Array:
+        terms = lists.flatten().to_numpy()
+        is_known = vocabulary.get_indexer(terms) >= 0
+        return list_array(terms[is_known], np.diff(offsets(is_known)[offsets(lists.value_lengths().to_numpy())]))
+
+    reduced = examples.select("key", "label", F.size("terms").alias("size"), known("terms").alias("terms"))
+    return checkpoint(reduced.repartitionById(count, F.pmod("key", F.lit(count)).cast("int")))
+
+
 def _after_round(model: ToxicityModel, shards: DataFrame, training: Training, seed: int) -> ToxicityModel:
-    def train(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("key")
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        shard = pa.Table.from_batches(received).sort_by("key")
         terms = shard["terms"].combine_chunks()
-        rows = model.features(terms.flatten().to_numpy(), terms.value_lengths().to_numpy())
-        labels = shard["label"].to_numpy()
+        rows = model.features(terms.flatten().to_numpy(), terms.value_lengths().to_numpy(), shard["size"].to_numpy())
         machine = model.machine.trained(
-            rows, labels, training.steps, training.batch, training.rate, training.decay, seed
+            rows, shard["label"].to_numpy(), training.steps, training.batch, training.rate, training.decay, seed
         )
-        result = {"key": shard["key"][:1], "bias": [machine.bias], "parameters": [machine.parameters.tobytes()]}
-        return pa.table(result)
+        key = shard["key"][0].as_py()
+        yield pa.record_batch({"key": [key], "bias": [machine.bias], "parameters": [machine.parameters.tobytes()]})
 
-    trained = shards.groupBy("shard").applyInArrow(train, "key bigint, bias double, parameters binary")
-    copies = sorted(trained.collect())
+    copies = sorted(shards.mapInArrow(train, "key bigint, bias double, parameters binary").collect())
     parameters = np.mean([np.frombuffer(copy.parameters, dtype=np.float32) for copy in copies], axis=0)
     bias = float(np.mean([copy.bias for copy in copies]))
     return replace(model, machine=Machine(bias, parameters.reshape(model.machine.parameters.shape)))
@@ -160,8 +175,7 @@ def fit(
         if not sizes.texts:
             return model
 
-        count = math.ceil(sizes.texts / training.shard_examples)
-        shards = examples.withColumn("shard", F.pmod("key", F.lit(count)).cast("int")).repartitionById(count, "shard")
+        shards = _shards(examples, model.terms, math.ceil(sizes.texts / training.shard_examples))
         for number in range(training.rounds):
             model = _after_round(model, shards, training, training.seed + number)
         return model
