@@ -23,6 +23,10 @@ from firmlake.storage.scratch import checkpoint, stage
 
 # Bounds a task's memory: five million edges, with Arrow batches of the default size.
 _BATCHES_AT_ONCE = 500
+# Once no more than this many edges are left, one task finishes them. More passes would be nearly empty.
+LAST_PASS_EDGES = 500_000
+
+_CLAIMS = "node bigint, root bigint, home boolean"
 
 
 def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -54,21 +58,30 @@ def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Recor
         yield _claims(pa.Table.from_batches(some), seed)
 
 
+def _contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if everything := list(batches):
+        yield _claims(pa.Table.from_batches(everything), seed=0)
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for both ends of every edge. Two nodes have equal labels just if they are connected."""
+    """``node`` and ``label`` for both ends of every edge. Two nodes have equal labels just if they are connected.
+
+    The edges are read twice, so they should be checkpointed or staged.
+    """
     levels = []
     for seed in count():
+        if edges.count() <= LAST_PASS_EDGES:
+            last = edges.select("src", "dst").repartition(1).mapInArrow(_contract_all, _CLAIMS)
+            labels = stage(last.selectExpr("node", "root AS label"))
+            break
         both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
         by_node = both_ways.sortWithinPartitions("src")
-        claims = stage(by_node.mapInArrow(partial(_contract, seed=seed), "node bigint, root bigint, home boolean"))
+        claims = stage(by_node.mapInArrow(partial(_contract, seed=seed), _CLAIMS))
         chosen = claims.where("home").groupBy("node").agg(F.min("root").alias("label"))
         levels.append(chosen)
         disputed = claims.join(chosen, "node").where("root != label")
         edges = stage(disputed.selectExpr("least(root, label) AS src", "greatest(root, label) AS dst").distinct())
-        if edges.isEmpty():
-            break
 
-    labels = levels.pop()
     for level in reversed(levels):
         merges = Lookup(checkpoint(labels.selectExpr("node AS label", "label AS merged_into")), ["label"])
         labels = merges.onto(level, "left").selectExpr("node", "nvl(merged_into, label) AS label")
