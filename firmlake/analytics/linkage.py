@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions import company
 from firmlake.operators.companies import current_companies
-from firmlake.operators.joins import Lookup, tiled_join
+from firmlake.operators.joins import Lookup, tiled_join, tiled_pairs
 from firmlake.operators.relational import computed_once
 from firmlake.operators.similarity import similar_sets
 from firmlake.storage.scratch import stage
@@ -33,14 +33,11 @@ def similar_names(hits: DataFrame, threshold: float = 0.8) -> DataFrame:
         .where("length(text) >= 3")
         .selectExpr("cvrNummer", f"array_join({trigrams}, ' ') AS trigrams")
     )
-    sets = stage(members.groupBy("trigrams").agg(F.min("cvrNummer").alias("set_id"), F.count("*").alias("companies")))
-    identical = sets.where("companies > 1").selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
-    matches = similar_sets(sets.select("set_id", F.split("trigrams", " ").alias("tokens")), threshold)
+    sets = stage(members.groupBy("trigrams").agg(F.min("cvrNummer").alias("set_id")))
+    matches = stage(similar_sets(sets.select("set_id", F.split("trigrams", " ").alias("tokens")), threshold))
 
     membership = stage(Lookup(sets, ["trigrams"]).onto(members).select("set_id", "cvrNummer"))
-    halves = stage(tiled_join(stage(matches.union(identical)), membership.toDF("set_a", "a"), ["set_a"]))
-    return (
-        tiled_join(halves, membership.toDF("set_b", "b"), ["set_b"])
-        .where("set_a != set_b OR a < b")
-        .selectExpr("least(a, b) AS company_a", "greatest(a, b) AS company_b", "similarity")
-    )
+    halves = stage(tiled_join(matches, membership.toDF("set_a", "a"), ["set_a"]))
+    alike = tiled_join(halves, membership.toDF("set_b", "b"), ["set_b"])
+    identical = tiled_pairs(membership, ["set_id"], "cvrNummer").selectExpr("lower", "higher", "1D")
+    return alike.selectExpr("least(a, b) AS company_a", "greatest(a, b) AS company_b", "similarity").union(identical)

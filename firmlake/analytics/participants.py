@@ -15,7 +15,7 @@ from firmlake.functions.values import year_end
 from firmlake.graph.walks import page_rank
 from firmlake.operators.companies import current_companies
 from firmlake.operators.intervals import merge_spells
-from firmlake.operators.joins import tiled_join
+from firmlake.operators.joins import tiled_join, tiled_pairs
 from firmlake.storage.scratch import stage
 
 # 2**14 registers give a standard error of 0.8%.
@@ -41,15 +41,13 @@ def seats(hits: DataFrame, as_of: date) -> DataFrame:
 
 def board_interlocks(hits: DataFrame, as_of: date) -> DataFrame:
     """The pairs of companies that share officers. Every pair formed is part of the result."""
-    held = stage(seats(hits, as_of))
-    left, right = (held.selectExpr("officer", f"cvrNummer AS company_{s}", f"officers AS officers_{s}") for s in "ab")
+    held = stage(seats(hits, as_of)).selectExpr("officer", "(cvrNummer, officers) AS board")
     return (
-        tiled_join(left, right, ["officer"])
-        .where("company_a < company_b")
-        .groupBy("company_a", "company_b")
+        tiled_pairs(held, ["officer"], "board")
+        .groupBy(F.col("lower.cvrNummer").alias("company_a"), F.col("higher.cvrNummer").alias("company_b"))
         .agg(
             F.expr("int(count(*)) AS shared_officers"),
-            F.expr("count(*) / (max(officers_a + officers_b) - count(*)) AS overlap"),
+            F.expr("count(*) / (max(lower.officers + higher.officers) - count(*)) AS overlap"),
         )
     )
 

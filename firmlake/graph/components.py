@@ -66,7 +66,7 @@ def _contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def component_labels(edges: DataFrame) -> DataFrame:
     """``node`` and ``label`` for both ends of every edge. Two nodes have equal labels just if they are connected.
 
-    The edges are read twice, so they should be checkpointed or staged.
+    The edges are read several times, so they should be checkpointed or staged.
     """
     levels = []
     for seed in count():
@@ -74,8 +74,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
             last = edges.select("src", "dst").repartition(1).mapInArrow(_contract_all, _CLAIMS)
             labels = stage(last.selectExpr("node", "root AS label"))
             break
-        both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
-        by_node = both_ways.sortWithinPartitions("src")
+        both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+        by_node = both_ways.repartitionByRange("src", "dst").sortWithinPartitions("src")
         claims = stage(by_node.mapInArrow(partial(_contract, seed=seed), _CLAIMS))
         chosen = claims.where("home").groupBy("node").agg(F.min("root").alias("label"))
         levels.append(chosen)

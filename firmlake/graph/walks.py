@@ -1,15 +1,19 @@
 """Send weights along the edges of a graph, step by step.
 
 A node with very many outgoing edges would make the join behind each step lopsided. Its edges are therefore dealt into
-parts of bounded size, and whatever arrives at the node is copied to each part.
+parts of bounded size, and whatever arrives at the node is copied to each part. While walks from many origins are under
+way, which could all meet at one node, the arrivals are dealt out too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.joins import Lookup
+from firmlake.operators.joins import TILE_ROWS, Lookup, tiled_join
 from firmlake.operators.relational import union_all
 from firmlake.storage.scratch import stage
 
@@ -39,6 +43,11 @@ def _follow(arrivals: DataFrame, dealt: DataFrame, part_edges: int) -> DataFrame
     return copies.join(dealt, ["src", "part"])
 
 
+def _follow_in_tiles(arrivals: DataFrame, dealt: DataFrame, tile_rows: int) -> DataFrame:
+    """``_follow`` for staged arrivals, of which one node may have any number."""
+    return tiled_join(arrivals.withColumnRenamed("node", "src"), dealt, ["src"], tile_rows)
+
+
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85, part_edges: int = PART_EDGES) -> DataFrame:
     """``node``, ``degree`` and PageRank ``score`` after a fixed number of steps over distinct undirected edges."""
     degrees, dealt = _dealt(edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)"), part_edges)
@@ -54,7 +63,7 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85, part_edg
     return scores
 
 
-def _advance(frontier: DataFrame, dealt: DataFrame, steps: int, part_edges: int) -> DataFrame:
+def _advance(frontier: DataFrame, steps: int, follow: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Extend the frontier's walks by 1 to ``steps`` edges, in one plan without branches.
 
     Per ``origin`` and ``node``, the result has the ``total`` weight of all those walks and the fewest ``steps`` taken.
@@ -65,12 +74,14 @@ def _advance(frontier: DataFrame, dealt: DataFrame, steps: int, part_edges: int)
     reached = frontier.selectExpr("origin", "node", "degree", "weight AS total", "weight", "0 AS steps")
     late_starters = reached.withColumn("weight", F.lit(None))
     for step in range(steps):
-        walkers = _follow(reached.union(late_starters) if step else reached, dealt, part_edges)
+        walkers = follow(reached.union(late_starters) if step else reached)
         reached = walkers.groupBy(*receiver).agg(*received, F.expr("min(steps) + 1 AS steps"))
     return reached
 
 
-def walk_totals(starts: DataFrame, edges: DataFrame, longest: int, part_edges: int = PART_EDGES) -> DataFrame:
+def walk_totals(
+    starts: DataFrame, edges: DataFrame, longest: int, part_edges: int = PART_EDGES, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Sum the weights of all walks of up to ``longest`` steps, where a walk weighs the product of its steps.
 
     ``starts`` holds the first steps, as ``origin``, ``node`` and ``weight``; the further ones are ``edges`` with a
@@ -84,10 +95,15 @@ def walk_totals(starts: DataFrame, edges: DataFrame, longest: int, part_edges: i
     length = 1
     while length < longest:
         frontier = frontier.where("weight IS NOT NULL AND degree IS NOT NULL")
-        if frontier.isEmpty():
+        origins = frontier.select("origin").distinct().count()
+        if not origins:
             break
-        steps = min(length + 1, _STEPS_PER_STAGE, longest - length)
-        frontier = stage(_advance(frontier, dealt, steps, part_edges))
+        if origins > tile_rows:
+            steps, follow = 1, partial(_follow_in_tiles, dealt=dealt, tile_rows=tile_rows)
+        else:
+            steps = min(length + 1, _STEPS_PER_STAGE, longest - length)
+            follow = partial(_follow, dealt=dealt, part_edges=part_edges)
+        frontier = stage(_advance(frontier, steps, follow))
         parts.append(frontier.selectExpr("origin", "node", "total", "0D AS direct", f"steps + {length} AS shortest"))
         length += steps
     totals = [F.sum("total").alias("total"), F.sum("direct").alias("direct"), F.min("shortest").alias("shortest")]

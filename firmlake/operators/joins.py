@@ -17,7 +17,7 @@ PART_ROWS = 50_000
 TILE_ROWS = 2_000
 
 _BYTES_PER_FIELD = 16
-_FILTER_WORDS = 1 << 21
+_FILTER_WORDS, _KEYS_PER_WORD = 1 << 21, 4
 # A key that is not among this many most frequent ones has too small a share of the rows to matter.
 _HOT_KEYS = 10_000
 
@@ -67,23 +67,63 @@ class Lookup:
         return many.join(one.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
 
-def probably_having_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of ``frame`` whose key occurs in ``wanted``, and a few others, without ever shuffling ``frame``.
+class KeyFilter:
+    """Tells the rows that may have a key of ``wanted`` from those that surely don't, without shuffling them.
 
-    This is a Bloom filter kept as a table: a key sets four bits in one of a fixed number of words. Its size is bounded
-    however many keys there are. Under 1% of other rows get through at ten million keys, and more beyond that.
+    This is a Bloom filter kept as a table: a key sets four bits in one of at most two million ``words``, so the
+    broadcast is bounded. Under 1% of other keys count as likely at four keys a word, and more beyond that.
     """
-    digest = f"xxhash64({', '.join(map(quoted, keys))})"
-    word = f"pmod({digest} >> 24, {_FILTER_WORDS})"
-    bits = " | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12, 18))
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return frame.join(F.broadcast(words), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str], words: int | None = None):
+        digest = f"xxhash64({', '.join(map(quoted, keys))})"
+        word = f"pmod({digest} >> 24, {min(words or _FILTER_WORDS, _FILTER_WORDS)})"
+        bits = " | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12, 18))
+        filled = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        self._words = F.broadcast(checkpoint(filled))
+        self._has_bits = F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
+
+    def likely(self, frame: DataFrame) -> DataFrame:
+        """Every row with a wanted key, and some others."""
+        return frame.join(self._words, self._has_bits, "left_semi")
+
+    def others(self, frame: DataFrame) -> DataFrame:
+        """The rows that ``likely`` leaves out."""
+        return frame.join(self._words, self._has_bits, "left_anti")
 
 
 def having_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``frame`` whose key occurs in ``wanted``. If the keys are many, only likely rows are shuffled."""
     lookup = Lookup(checkpoint(wanted.select(*keys).distinct()), keys)
-    return lookup.onto(frame if lookup.is_small else probably_having_keys(frame, lookup.table, keys), "left_semi")
+    return lookup.onto(frame if lookup.is_small else KeyFilter(lookup.table, keys).likely(frame), "left_semi")
+
+
+def probably_having_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of ``frame`` whose key occurs in ``wanted``, and under 1% of the others. It reads ``wanted`` twice.
+
+    The filter is sized by the number of keys. Rows are shuffled only if those are more than the largest filter holds.
+    """
+    words = wanted.count() // _KEYS_PER_WORD + 1
+    return KeyFilter(wanted, keys, words).likely(frame) if words <= _FILTER_WORDS else having_keys(frame, wanted, keys)
+
+
+def split_off_repeated(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are alone with their key, and the rest. Only the keys are shuffled, but each part scans ``frame``."""
+    repeated = KeyFilter(frame.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1"), keys)
+    return repeated.others(frame), repeated.likely(frame)
+
+
+def without_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for large rows that are rarely repeated. Those that aren't stay out of the shuffle."""
+    alone, rest = split_off_repeated(frame, keys)
+    return alone.unionByName(rest.dropDuplicates(list(keys)))
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # A tile's input is small next to its output, so adaptive execution must not merge the tasks by size.
+    spark = left.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tile = [*keys, "_row", "_column"]
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -99,11 +139,6 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     if grids.is_empty:
         return left.join(right, keys)
 
-    # A tile's input is small next to its output, so adaptive execution must not merge the tasks by size.
-    spark = left.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tile = [*keys, "_row", "_column"]
-
     def dealt(side: DataFrame, along: str, across: str) -> DataFrame:
         return (
             grids.onto(side, "left")
@@ -111,7 +146,21 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
             .withColumn(along, F.pmod(F.xxhash64(*side.columns), F.col(f"{along}s")))
             .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)))
             .drop("_rows", "_columns")
-            .repartition(tasks, *tile)
         )
 
-    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row").hint("merge"), tile).drop(*tile[-2:])
+    return _join_tiles(dealt(left, "_row", "_column"), dealt(right, "_column", "_row"), keys).drop("_row", "_column")
+
+
+def tiled_pairs(rows: DataFrame, keys: Sequence[str], member: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Every two of a key's distinct ``member`` values once, as the ``lower`` and the ``higher``.
+
+    The work is tiled as in ``tiled_join``, but only the tiles on and above the diagonal are made.
+    """
+    cuts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_blocks")).where("_blocks > 1")
+    sized = Lookup(checkpoint(cuts), keys).onto(rows, "left").fillna(1, ["_blocks"])
+    dealt = sized.withColumn("_block", F.pmod(F.xxhash64(member), F.col("_blocks")))
+    later, earlier = "explode(sequence(_block, _blocks - 1))", "explode(sequence(0, _block))"
+    left = dealt.selectExpr(*keys, f"{member} AS _left", "_block AS _row", f"{later} AS _column")
+    right = dealt.selectExpr(*keys, f"{member} AS _right", f"{earlier} AS _row", "_block AS _column")
+    pairs = _join_tiles(left, right, keys).where("_row < _column OR _left < _right")
+    return pairs.selectExpr(*keys, "least(_left, _right) AS lower", "greatest(_left, _right) AS higher")
