@@ -18,18 +18,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine the data is small and the tasks are short, so allocating their buffers is much of the work.
-LOCAL_SETTINGS = {
-    "spark.buffer.pageSize": "2m",
-    "spark.sql.parquet.columnarReaderBatchSize": "1024",
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("firmlake").config(map=SETTINGS)
     if master:
-        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+        builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

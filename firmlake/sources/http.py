@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
+CONNECT_TIMEOUT = 30
+
 
 @dataclass(frozen=True)
 class Credentials:
@@ -26,7 +28,7 @@ class Credentials:
 
 @dataclass(frozen=True)
 class Request:
-    """One request. ``timeout`` is how many seconds of silence to put up with."""
+    """One request. ``timeout`` is how many seconds of silence to put up with once there is a connection."""
 
     method: str
     url: str
@@ -50,6 +52,31 @@ def is_web_address(address: str) -> bool:
     return urlsplit(address).scheme in ("http", "https")
 
 
+class _QuickToGiveUp:
+    """A connection that waits long for an answer, but not for a server that can't be reached."""
+
+    def connect(self) -> None:
+        patience, self.timeout = self.timeout, min(self.timeout, CONNECT_TIMEOUT)
+        super().connect()
+        self.sock.settimeout(patience)
+
+
+class _PlainConnection(_QuickToGiveUp, http.client.HTTPConnection):
+    pass
+
+
+class _SecureConnection(_QuickToGiveUp, http.client.HTTPSConnection):
+    pass
+
+
+class _Handler(urllib.request.HTTPHandler, urllib.request.HTTPSHandler):
+    def http_open(self, request: urllib.request.Request) -> http.client.HTTPResponse:
+        return self.do_open(_PlainConnection, request)
+
+    def https_open(self, request: urllib.request.Request) -> http.client.HTTPResponse:
+        return self.do_open(_SecureConnection, request, context=self._context)
+
+
 def send(request: Request) -> Answer:
     """The default transport. Addresses come from the data, so anything but HTTP, such as a local file, is refused."""
     try:
@@ -58,7 +85,7 @@ def send(request: Request) -> Answer:
         prepared = urllib.request.Request(request.url, request.body, method=request.method)
         for name, value in request.headers.items():
             prepared.add_unredirected_header(name, value)
-        with urllib.request.urlopen(prepared, timeout=request.timeout) as response:
+        with urllib.request.build_opener(_Handler).open(prepared, timeout=request.timeout) as response:
             return Answer(response.status, response.read())
     except urllib.error.HTTPError as refusal:
         return Answer(refusal.code)

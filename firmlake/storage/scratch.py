@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,7 +20,10 @@ _temporary: ContextVar[list[str] | None] = ContextVar("temporary_stages", defaul
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without that setting."""
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without that setting.
+
+    It then gets a new temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
@@ -26,6 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="firmlake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -37,6 +37,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.files.minPartitionNum": "2",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.parquet.columnarReaderBatchSize": "1024",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -84,6 +86,8 @@ def salted_joins(monkeypatch):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
