@@ -16,11 +16,18 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
-def for_each(spark: SparkSession, keys: Iterable[Key], job: Callable[[Key], Result]) -> dict[Key, Result]:
+def for_each(
+    spark: SparkSession, keys: Iterable[Key], job: Callable[[Key], Result], at_once: int = JOBS_AT_ONCE
+) -> dict[Key, Result]:
     """Run ``job`` for every key, in the caller's job group, and return the results in key order.
 
     A failure is raised once the other jobs have ended, so nothing keeps writing behind the caller's back.
     """
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = {key: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), key) for key in keys}
     return {key: future.result() for key, future in running.items()}
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs as ``for_each`` does, and return their results in the order given."""
+    return list(for_each(spark, jobs, lambda job: job()).values())

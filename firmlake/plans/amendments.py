@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from firmlake.functions.values import instant
 from firmlake.operators import statements, xbrl
 from firmlake.operators.filings import PUBLISHED, linked_reports
-from firmlake.operators.joins import having_keys
 from firmlake.operators.relational import latest_per_key
-from firmlake.plans.incremental import unseen_rows, with_saved_rows
+from firmlake.plans.incremental import rows_with_keys, unseen_rows, with_saved_rows
 from firmlake.sources.reports import ReportSource
-from firmlake.storage.commits import Keyed, TableSet
+from firmlake.storage.commits import Indexed, Keyed, TableSet
 from firmlake.storage.scratch import stage, temporary_stages
 
 _LINK = ("url", "Year")
-_TABLES = {"links": Keyed(_LINK), "reports": Keyed(("url",)), "statements": Keyed(statements.KEY)}
+_TABLES = {
+    "links": Keyed(_LINK),
+    "reports": Keyed(("url",)),
+    "statements_by_url": Indexed(("url",)),
+    "supplies": Indexed(statements.KEY),
+    "statements": Keyed(statements.KEY),
+}
 _WORTH_ANOTHER_TRY = ("missing", "fetch_failed", "empty")
 
 
@@ -41,15 +46,16 @@ class AmendedStatements:
         hits = linked_reports(filings).withColumns({"Year": F.col("report_year"), "published_at": instant(PUBLISHED)})
         with temporary_stages(tables.spark), tables.commit():
             linked = stage(_first_links(hits))
-            tables.write("links", _first_links(with_saved_rows(tables, "links", linked, _LINK)))
-            loaded = self._load_reports(linked, source)
+            links = tables.write("links", _first_links(with_saved_rows(tables, "links", linked, _LINK)))
+            supplies = self._load_reports(linked, source)
+            tables.write("statements_by_url", supplies.select("url", *statements.KEY))
 
-            pending = tables.as_of(tables.commits + 1)
-            supplies = pending.read("supplies")
             if tables.commits:
-                news = having_keys(supplies, linked.select("url").union(loaded.select("url")), ["url"])
-                supplies = having_keys(supplies, news, statements.KEY)
-            candidates = supplies.join(pending.read("links"), list(_LINK))
+                pending, urls = tables.as_of(tables.commits + 1), linked.select("url").union(supplies.select("url"))
+                touched = stage(rows_with_keys(pending, "statements_by_url", urls, ["url"]))
+                supplies = stage(rows_with_keys(pending, "supplies", touched, statements.KEY))
+                links = rows_with_keys(pending, "links", supplies, _LINK)
+            candidates = supplies.join(links, list(_LINK))
             winners = latest_per_key(candidates, statements.KEY, ["published_at", "rank"], report_count=F.count("*"))
             tables.write("statements", winners)
 

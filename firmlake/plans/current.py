@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.concurrency import for_each
-from firmlake.operators.companies import VERSION, stored_versions, unusable_updates, winning_updates
+from firmlake.operators.companies import VERSION, stored_versions, unusable_updates, update_versions, winning_updates
 from firmlake.operators.counts import with_empty_tables
 from firmlake.operators.panel import PANEL_TABLES, company_numbers, number_column, panel_table
 from firmlake.plans.incremental import unseen_rows
-from firmlake.storage.commits import COMMIT, Keyed, TableSet
+from firmlake.storage.commits import WRITTEN_IN, Indexed, Keyed, TableSet
 from firmlake.storage.scratch import stage, temporary_stages
 
 _BY_COMPANY = Keyed(("cvrNummer",))
@@ -24,7 +24,8 @@ class CurrentCompanies:
     """One whole document per company."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._tables = TableSet(spark, f"{output}/current_companies", {"companies": _BY_COMPANY})
+        declared = {"companies": _BY_COMPANY, "set_aside": Indexed(("update_no",))}
+        self._tables = TableSet(spark, f"{output}/current_companies", declared)
 
     def load(self, hits: DataFrame) -> None:
         """Start from the bulk download. Once that is done, this does nothing."""
@@ -38,7 +39,7 @@ class CurrentCompanies:
         tables = self._tables
         refused = unusable_updates(updates)
         rows = {
-            "companies": winning_updates(updates, self.companies()),
+            "companies": winning_updates(updates, tables.read("companies", near=update_versions(updates))),
             "set_aside": unseen_rows(tables, "set_aside", refused, ["update_no"]) if tables.commits > 1 else refused,
         }
         with tables.commit():
@@ -67,7 +68,7 @@ class CurrentPanel:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the updates that are not older than the stored version."""
-        self._replace(winning_updates(updates, self._tables.read("versions")))
+        self._replace(winning_updates(updates, self._tables.read("versions", near=update_versions(updates))))
 
     def _replace(self, companies: DataFrame) -> None:
         tables = self._tables
@@ -91,7 +92,7 @@ class CurrentPanel:
         changed = after.read("versions").exceptAll(before.read("versions")).selectExpr("cvrNummer", "true AS changed")
 
         def rows_of(state: TableSet, is_after: bool) -> DataFrame:
-            numbers = company_numbers(for_each(state.spark, PANEL_TABLES, state.history), carry=[COMMIT])
+            numbers = company_numbers(for_each(state.spark, PANEL_TABLES, state.history), carry=[WRITTEN_IN])
             return state.drop_replaced("versions", numbers).withColumn("is_after", F.lit(is_after))
 
         counts = (

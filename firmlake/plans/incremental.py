@@ -1,4 +1,4 @@
-"""Compare a batch with saved tables. Only the saved rows that share a key with the batch are shuffled."""
+"""Compare a batch with saved tables. Only the batch's buckets are read, and only rows with its keys shuffled."""
 
 from __future__ import annotations
 
@@ -11,11 +11,16 @@ from firmlake.storage.commits import TableSet
 from firmlake.storage.scratch import checkpoint
 
 
+def rows_with_keys(tables: TableSet, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The saved rows that have one of the batch's ``keys``, the first of which must be the table's own first."""
+    return having_keys(tables.read(table, near=batch), batch, keys)
+
+
 def saved_rows(tables: TableSet, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The saved rows that have one of the batch's keys, in the batch's columns. Before the first commit, none."""
     if not tables.commits:
         return batch.limit(0)
-    return having_keys(tables.read(table), batch, keys).select(*batch.columns)
+    return rows_with_keys(tables, table, batch, keys).select(*batch.columns)
 
 
 def with_saved_rows(tables: TableSet, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

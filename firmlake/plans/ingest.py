@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from firmlake.concurrency import for_each
 from firmlake.functions import company
 from firmlake.operators.companies import OK, inspect_updates, unusable_updates
+from firmlake.operators.joins import without_copies
 from firmlake.plans.incremental import unseen_rows
 from firmlake.schemas import COMPANY_HITS_TABLE
-from firmlake.storage.commits import TableSet
+from firmlake.storage.commits import Indexed, TableSet
 
 _MEASURES = ("history_items", "mistyped_lists")
 
@@ -28,21 +29,22 @@ class IngestedUpdates:
     """Two tables that between them hold every ``update_no`` exactly once, however often it is delivered."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._tables = TableSet(spark, f"{output}/ingested_updates")
+        self._tables = TableSet(spark, f"{output}/ingested_updates", {"seen": Indexed(("update_no",))})
 
     def ingest(self, updates: DataFrame) -> None:
         """Add the updates that haven't been seen before."""
         tables = self._tables
-        as_hits = updates.withColumnsRenamed({"update_no": "hit_no", "received_at": "fetched_at"})
-        candidates = unseen_rows(tables, "hits", as_hits, ["hit_no"]).dropDuplicates(["hit_no"])
-        refused = unseen_rows(tables, "quarantine", unusable_updates(updates).drop("verdict"), ["update_no"])
-        accepted = inspect_updates(candidates).where(F.col("verdict") == OK)
+        unseen = unseen_rows(tables, "seen", updates, ["update_no"])
+        as_hits = unseen.withColumnsRenamed({"update_no": "hit_no", "received_at": "fetched_at"})
+        accepted = inspect_updates(without_copies(as_hits, ["hit_no"])).where(F.col("verdict") == OK)
+        refused = unusable_updates(unseen).drop("verdict")
         rows = {
             "hits": accepted.select(*COMPANY_HITS_TABLE.names, *_MEASURES),
             "quarantine": inspect_updates(refused).select(*updates.columns, "verdict", *_findings()),
         }
         with tables.commit():
-            for_each(tables.spark, rows, lambda table: tables.write(table, rows[table]))
+            landed, set_aside = for_each(tables.spark, rows, lambda table: tables.write(table, rows[table])).values()
+            tables.write("seen", set_aside.select("update_no").union(landed.select("hit_no")))
 
     def hits(self) -> DataFrame:
         """The good updates, shaped like the bulk download, with ``update_no`` as their ``hit_no``."""

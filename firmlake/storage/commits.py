@@ -3,114 +3,206 @@
 A commit writes only what is new, to ``{table}/commit_no=N``, and then leaves the marker ``_commits/N``. Readers ignore
 anything beyond the last marker, so a stop leaves all tables as they were, and the next attempt writes commit N again.
 There must be only one writer at a time.
+
+A table in which rows are looked up is dealt into buckets by key, one for each core of the cluster that first writes it.
+The marker lists the commits that hold a part of each bucket, so a batch reads and compacts only its own buckets.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from copy import copy
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.functions.nested import quoted
+from firmlake.schemas import INT
 from firmlake.storage import files
 from firmlake.storage.parquet import write_parquet
 
 COMMIT = "commit_no"
+# The commit that first wrote a row. Compaction moves the row to a later folder, but doesn't change this column.
+WRITTEN_IN = "written_in"
+# A commit that would give a bucket more parts than this takes the bucket's smaller parts into its own.
+MAX_PARTS = 16
+
+_BUCKET = "bucket"
 
-# Every so many commits the keyed tables are written out in full, which bounds the work of reading them and lets a
-# retention policy drop their older commits. Readers rely on the number: it must not change for an existing folder.
-FULL_EVERY = 32
+Parts = Mapping[str, list[int]]
 
 
 @dataclass(frozen=True)
-class Keyed:
-    """Declares a table in which a commit replaces all earlier rows of the keys it names.
+class Indexed:
+    """Declares a table that only grows, and in which rows are looked up by the first of ``columns``."""
+
+    columns: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class Keyed(Indexed):
+    """Declares an indexed table in which a commit replaces all earlier rows of the keys it names.
 
     A commit names the keys it has rows for. For a table that can lose a key's last row, ``named_by`` is another
     table of the same commit that has a row for every replaced key.
     """
 
-    columns: tuple[str, ...]
     named_by: str | None = None
 
 
 class TableSet:
-    """The tables in ``folder``. Those declared in ``keyed`` take replacements; all others only grow."""
+    """The tables in ``folder``. Those that aren't ``declared`` only grow, and are only read whole."""
 
-    def __init__(self, spark: SparkSession, folder: str, keyed: Mapping[str, Keyed] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, declared: Mapping[str, Indexed] | None = None):
         self.spark = spark
         self.folder = folder
-        self._keyed = keyed or {}
-        self._schemas: dict[str, StructType] = {}
+        self._declared = declared or {}
+        self._written: dict[str, dict] = {}
         markers = files.sizes(spark, f"{folder}/_commits")
-        self.commits = 1 + max((int(name) for name in markers if name.isdecimal()), default=-1)
+        self._load(1 + max((int(name) for name in markers if name.isdecimal()), default=-1))
+
+    def _load(self, commits: int) -> None:
+        marker = json.loads(files.read_marker(self.spark, f"{self.folder}/_commits/{commits - 1}")) if commits else {}
+        self.commits = commits
+        self._buckets: int = marker.get("buckets", self.spark.sparkContext.defaultParallelism)
+        self._saved: dict[str, dict] = marker.get("tables", {})
 
     @contextmanager
     def commit(self) -> Iterator[None]:
-        """Make the block's writes visible together. The block must write each keyed table."""
+        """Make the block's writes visible together."""
+        self._written = {}
         yield
-        files.write_marker(self.spark, f"{self.folder}/_commits/{self.commits}")
+        saved = self._saved | self._written
+        marker = json.dumps({"buckets": self._buckets, "tables": saved})
+        files.publish_marker(self.spark, f"{self.folder}/_commits/{self.commits}", marker)
+        self._saved = saved
         self.commits += 1
 
     def as_of(self, commits: int) -> TableSet:
         """A view of the tables after that many commits. One more than ``self.commits`` takes in the open commit."""
         view = copy(self)
-        view.commits = commits
+        if commits > self.commits:
+            view.commits, view._saved = commits, self._saved | self._written
+        else:
+            view._load(commits)
         return view
 
     def open_path(self, table: str) -> str:
         """Where the open commit puts its part of ``table``."""
         return f"{self.folder}/{table}/{COMMIT}={self.commits}"
 
-    def write(self, table: str, rows: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
+    def write(
+        self, table: str, rows: DataFrame, replaced: DataFrame | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         """Add ``rows`` to the open commit and return them as written.
 
-        A table whose keys are named by another one needs that table's new rows as ``replaced``.
+        A table whose keys are named by another one needs that table's new rows as ``replaced``. A table that isn't
+        declared can be split into subfolders by the column ``partition_by``.
         """
-        written = write_parquet(rows, self.open_path(table))
-        self._schemas[table] = written.schema
-        keyed = self._keyed.get(table)
-        if keyed and self.commits and self.commits % FULL_EVERY == 0:
-            named = self._named_keys(keyed, replaced if keyed.named_by else written)
-            carried_over = self.read(table).join(named, list(keyed.columns), "left_anti")
-            carried_over.select(written.columns).write.mode("append").parquet(self.open_path(table))
+        path, parts = self.open_path(table), {}
+        if table in self._declared:
+            dealt = self._dealt(table, rows.withColumn(WRITTEN_IN, F.lit(self.commits)))
+            written = write_parquet(dealt, path, _BUCKET).drop(WRITTEN_IN, _BUCKET)
+            parts = self._compact(table, written if replaced is None else replaced)
+        else:
+            written = write_parquet(rows, path, partition_by)
+        self._written[table] = {"schema": written.schema.jsonValue(), "parts": parts}
         return written
 
-    def read(self, table: str) -> DataFrame:
-        """The table as the last commit left it."""
-        return self.drop_replaced(table, self.history(table)).drop(COMMIT)
+    def read(self, table: str, near: DataFrame | None = None) -> DataFrame:
+        """The table as the last commit left it.
+
+        Given rows with a declared table's first key column as ``near``, it reads only their buckets and key range.
+        """
+        if table not in self._declared:
+            rows = self.spark.read.schema(self._schema(table).add(COMMIT, INT)).parquet(f"{self.folder}/{table}")
+            return rows.where(F.col(COMMIT) < self.commits).drop(COMMIT)
+        parts, key = self._parts(table), self._declared[table].columns[0]
+        if near is None:
+            return self._current(table, parts).drop(WRITTEN_IN)
+        buckets, lowest, highest = near.agg(F.collect_set(self._bucket(key)), F.min(key), F.max(key)).first()
+        rows = self._current(table, {bucket: parts[bucket] for bucket in map(str, buckets) if bucket in parts})
+        return rows.where(F.col(key).between(F.lit(lowest), F.lit(highest))).drop(WRITTEN_IN)
 
     def history(self, table: str) -> DataFrame:
-        """The committed rows that ``read`` starts from, replaced ones included, each with its commit number."""
-        if not self.commits:
-            raise FileNotFoundError(f"Nothing has been committed in {self.folder}.")
-        reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
-        path = f"{self.folder}/{table}"
-        if table not in self._keyed:
-            return reader.parquet(path).where(F.col(COMMIT) < self.commits)
-        parts = [f"{path}/{COMMIT}={number}" for number in range(self._last_full, self.commits)]
-        return reader.option("basePath", path).parquet(*parts)
-
-    def drop_replaced(self, table: str, history: DataFrame) -> DataFrame:
-        """The rows of ``history`` that no later commit has replaced, by the keys of ``table``."""
-        keyed = self._keyed.get(table)
-        if keyed is None or self._last_full == self.commits - 1:
+        """The rows of a declared table that ``read`` starts from, replaced ones included, each with ``WRITTEN_IN``."""
+        return self._rows(table, self._parts(table))
+
+    def drop_replaced(self, table: str, history: DataFrame, since: Mapping[str, int] | None = None) -> DataFrame:
+        """The rows of ``history`` that no later commit has replaced, by the keys of ``table``.
+
+        ``since`` names the buckets that the rows are from, each with a commit up to which none of them was replaced.
+        """
+        keyed = self._declared[table]
+        if not isinstance(keyed, Keyed):
+            return history
+        naming = keyed.named_by or table
+        parts = self._parts(naming)
+        since = dict.fromkeys(parts, 0) if since is None else since
+        later = {bucket: [commit for commit in parts.get(bucket, ()) if commit > since[bucket]] for bucket in since}
+        if not any(later.values()):
             return history
-        later = self.history(keyed.named_by or table).where(F.col(COMMIT) > self._last_full)
-        newest = self._named_keys(keyed, later, COMMIT).groupBy(*keyed.columns).agg(F.max(COMMIT).alias("_newest"))
+        named = self._named_keys(keyed, self._rows(naming, later), WRITTEN_IN)
+        newest = named.groupBy(*keyed.columns).agg(F.max(WRITTEN_IN).alias("_newest"))
         # An anti join would do, but Spark doesn't prune nested columns through one.
         joined = history.join(newest, list(keyed.columns), "left")
-        return joined.where(f"{COMMIT} >= nvl(_newest, 0)").selectExpr(*map(quoted, history.columns))
+        return joined.where(f"{WRITTEN_IN} >= nvl(_newest, 0)").selectExpr(*map(quoted, history.columns))
+
+    def _compact(self, table: str, replaced: DataFrame) -> Parts:
+        """Merge the small parts of crowded buckets into the part just written, and return all the table's parts."""
+        path, parts, declared = self.open_path(table), dict(self._parts(table)), self._declared[table]
+        touched = [name.partition("=")[2] for name in files.sizes(self.spark, path) if name.startswith(_BUCKET)]
+        crowded = [bucket for bucket in touched if len(parts.get(bucket, ())) >= MAX_PARTS]
+        merged = {bucket: self._small_parts(table, bucket) for bucket in crowded}
+        if merged:
+            rows = self._current(table, merged)
+            if isinstance(declared, Keyed):
+                still_valid = rows.join(self._named_keys(declared, replaced), list(declared.columns), "left_anti")
+                rows = still_valid.selectExpr(*map(quoted, rows.columns))
+            self._dealt(table, rows).write.mode("append").parquet(path, partitionBy=_BUCKET)
+        for bucket in touched:
+            kept = [commit for commit in parts.get(bucket, ()) if commit not in merged.get(bucket, ())]
+            parts[bucket] = [*kept, self.commits]
+        return parts
+
+    def _small_parts(self, table: str, bucket: str) -> list[int]:
+        """A bucket's parts, but for old ones that outweigh all after them. A bulk load thus stays where it is."""
+        commits = self._parts(table)[bucket]
+        sizes = [sum(files.sizes(self.spark, self._path(table, commit, bucket)).values()) for commit in commits]
+        kept = 0
+        while kept < MAX_PARTS // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        return commits[kept:]
+
+    def _current(self, table: str, parts: Parts) -> DataFrame:
+        return self.drop_replaced(table, self._rows(table, parts), {bucket: min(parts[bucket]) for bucket in parts})
+
+    def _rows(self, table: str, parts: Parts) -> DataFrame:
+        paths = [self._path(table, commit, bucket) for bucket in parts for commit in parts[bucket]]
+        return self.spark.read.schema(self._schema(table).add(WRITTEN_IN, INT)).parquet(*paths)
+
+    def _dealt(self, table: str, rows: DataFrame) -> DataFrame:
+        key = self._declared[table].columns[0]
+        return rows.withColumn(_BUCKET, self._bucket(key)).hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, key)
+
+    def _bucket(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(self._buckets))
 
     def _named_keys(self, keyed: Keyed, naming_rows: DataFrame, *carry: str) -> DataFrame:
-        names = self._keyed[keyed.named_by].columns if keyed.named_by else keyed.columns
+        names = self._declared[keyed.named_by].columns if keyed.named_by else keyed.columns
         return naming_rows.select(*names, *carry).toDF(*keyed.columns, *carry)
 
-    @property
-    def _last_full(self) -> int:
-        return (self.commits - 1) // FULL_EVERY * FULL_EVERY
+    def _path(self, table: str, commit: int, bucket: str) -> str:
+        return f"{self.folder}/{table}/{COMMIT}={commit}/{_BUCKET}={bucket}"
+
+    def _parts(self, table: str) -> Parts:
+        return self._saved.get(table, {}).get("parts", {})
+
+    def _schema(self, table: str) -> StructType:
+        if table not in self._saved:
+            raise FileNotFoundError(f"No table {table} has been committed in {self.folder}.")
+        return StructType.fromJson(self._saved[table]["schema"])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +15,11 @@ def locate(spark: SparkSession, path: str):
     return located.getFileSystem(context._jsc.hadoopConfiguration()), located
 
 
+def locate_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The same for Python tasks, which reach shared disks, HDFS, S3 and GCS through PyArrow."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, located = locate(spark, path)
@@ -34,3 +42,21 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
+
+
+def publish_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file that appears whole or not at all."""
+    write_marker(spark, f"{path}.unfinished", text)
+    system, located = locate(spark, path)
+    if not system.rename(located.suffix(".unfinished"), located):
+        raise OSError(f"{path} could not be written.")
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, located = locate(spark, path)
+    stream = system.open(located)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()

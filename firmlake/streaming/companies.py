@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.concurrency import for_each
+from firmlake.concurrency import for_each, together
 from firmlake.operators.companies import distinct_updates, update_versions
 from firmlake.operators.hits import decode_hits
 from firmlake.operators.ordered import previous_values
@@ -13,35 +13,46 @@ from firmlake.operators.panel import PANEL_TABLES, panel_table
 from firmlake.operators.relational import latest_per_key
 from firmlake.plans.incremental import unseen_rows, with_saved_rows
 from firmlake.schemas import COMPANY_HIT
-from firmlake.storage.commits import Keyed
+from firmlake.storage.commits import Indexed, Keyed
 from firmlake.storage.scratch import stage
 from firmlake.streaming.sink import StreamedTables
 
+_BY_COMPANY, _BY_NUMBER = Keyed(("cvrNummer",)), Indexed(("update_no",))
+
 
 class NewestRecords(StreamedTables):
     """Each company's newest update. An old version that arrives late is counted, but overwrites nothing."""
 
     NAME = "newest_records"
-    KEYED = {"companies": Keyed(("cvrNummer",))}
+    DECLARED = {"companies": _BY_COMPANY, "hits": _BY_COMPANY, "seen": _BY_NUMBER}
 
     def write(self, batch: DataFrame) -> None:
-        """Upsert the companies of the updates that haven't been seen before."""
+        """Upsert the companies of the updates that haven't been seen before. No saved document is read for that."""
         unseen = distinct_updates(unseen_rows(self.tables, "seen", batch, ["update_no"]))
         fresh = stage(update_versions(unseen, "name", "status").selectExpr("*", "1L AS update_count"))
-        rivals = with_saved_rows(self.tables, "companies", fresh, ["cvrNummer"])
+        rivals = with_saved_rows(self.tables, "companies", fresh.drop("hit"), ["cvrNummer"])
         newest = latest_per_key(rivals, ["cvrNummer"], ["updated_at", "update_no"], update_count=F.sum("update_count"))
-        self.tables.write("companies", newest)
-        self.tables.write("seen", fresh.select("update_no"))
+        winners = self.tables.write("companies", newest).select("update_no")
+        together(
+            batch.sparkSession,
+            lambda: self.tables.write("hits", fresh.join(winners, "update_no").select("cvrNummer", "update_no", "hit")),
+            lambda: self.tables.write("seen", fresh.select("update_no")),
+        )
 
     def companies(self) -> DataFrame:
-        """Per company the winning ``hit``, its number, time, name and status, and the ``update_count``."""
+        """Per company the winning update's number, time, name and status, and the ``update_count``."""
         return self.tables.read("companies")
 
+    def hits(self) -> DataFrame:
+        """Per company the winning update's number and its JSON text, ``hit``."""
+        return self.tables.read("hits")
+
 
 class AppendedPanel(StreamedTables):
     """The 22 panel tables with the rows of every readable update, once per ``update_no``."""
 
     NAME = "appended_panel"
+    DECLARED = {"seen": _BY_NUMBER}
 
     def write(self, batch: DataFrame) -> None:
         """Decode the new updates once, and append to all tables side by side."""
@@ -68,7 +79,7 @@ class StatusChanges(StreamedTables):
     """Each change of status between a company's versions, which are ordered by update time and not by arrival."""
 
     NAME = "status_changes"
-    KEYED = {
+    DECLARED = {
         "versions": Keyed(("cvrNummer", "updated_at")),
         "changes": Keyed(("cvrNummer", "changed_at"), named_by="versions"),
     }

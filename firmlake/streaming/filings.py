@@ -10,10 +10,9 @@ from firmlake.functions.values import instant, utc_date
 from firmlake.operators import statements, xbrl
 from firmlake.operators.filings import first_links, linked_reports
 from firmlake.operators.hits import filing_schema, readable_hits
-from firmlake.operators.joins import having_keys
 from firmlake.operators.relational import union_all
-from firmlake.plans.incremental import saved_rows, unseen_rows, with_saved_rows
-from firmlake.storage.commits import Keyed
+from firmlake.plans.incremental import rows_with_keys, saved_rows, unseen_rows, with_saved_rows
+from firmlake.storage.commits import Indexed, Keyed
 from firmlake.storage.scratch import stage
 from firmlake.streaming.sink import StreamedTables
 
@@ -26,7 +25,7 @@ class WeeklyFilingCounts(StreamedTables):
     """Deliveries, distinct filings and distinct amendments per week of publication, from Monday in UTC."""
 
     NAME = "weekly_filing_counts"
-    KEYED = {"filings": Keyed(_FILING_IN_WEEK), "weeks": Keyed(("week_start",))}
+    DECLARED = {"filings": Keyed(_FILING_IN_WEEK), "weeks": Keyed(("week_start",))}
 
     def write(self, batch: DataFrame) -> None:
         """Add the batch's deliveries, and those of its filings and amendments that haven't been counted yet."""
@@ -73,16 +72,17 @@ class LiveStatements(StreamedTables):
     """
 
     NAME = "live_statements"
-    KEYED = {"cells": Keyed(statements.KEY), "statements": Keyed(statements.KEY)}
+    DECLARED = {
+        "links": Indexed(("url",)),
+        "report_cells": Indexed(("url",)),
+        "cells": Keyed(statements.KEY),
+        "statements": Keyed(statements.KEY),
+    }
 
     def write(self, batch: DataFrame) -> None:
         """Keep the new links and reports, and rewrite the statements that their matches touch."""
         tables = self.tables
         files = unseen_rows(tables, "report_cells", batch.where("url IS NOT NULL"), ["url"])
-        cores = tables.spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < cores:
-            # A few small files would otherwise be parsed on a few cores.
-            files = files.repartition(cores)
         arrivals = {
             "links": first_links(linked_reports(batch.where("hit IS NOT NULL").select("hit_no", "hit"))),
             "report_cells": statements.report_cells(xbrl.read_reports(files)),
@@ -91,8 +91,8 @@ class LiveStatements(StreamedTables):
 
         offers = self._matches(links, cells)
         if tables.commits:
-            earlier_links = having_keys(tables.read("links"), cells, ["url"])
-            earlier_cells = having_keys(tables.read("report_cells"), links, ["url"])
+            earlier_links = rows_with_keys(tables, "links", cells, ["url"])
+            earlier_cells = rows_with_keys(tables, "report_cells", links, ["url"])
             late_offers = [self._matches(earlier_links, cells), self._matches(links, earlier_cells)]
             offers = stage(union_all([offers, *late_offers]))
 

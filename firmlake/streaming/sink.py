@@ -9,7 +9,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from firmlake.storage.commits import Keyed, TableSet
+from firmlake.storage.commits import Indexed, TableSet
 from firmlake.storage.scratch import temporary_stages
 
 
@@ -17,10 +17,10 @@ class StreamedTables(ABC):
     """Tables in ``{output}/{NAME}``, with the stream's checkpoint beside them. Starting again resumes."""
 
     NAME: ClassVar[str]
-    KEYED: ClassVar[Mapping[str, Keyed]] = {}
+    DECLARED: ClassVar[Mapping[str, Indexed]] = {}
 
     def __init__(self, spark: SparkSession, output: str):
-        self.tables = TableSet(spark, f"{output}/{self.NAME}", self.KEYED)
+        self.tables = TableSet(spark, f"{output}/{self.NAME}", self.DECLARED)
 
     @abstractmethod
     def write(self, batch: DataFrame) -> None:

@@ -20,7 +20,7 @@ from firmlake.queries import sql
 from firmlake.sources.landing import read_table, stream_table
 from firmlake.sources.reports import ReportArchive
 from firmlake.storage import commits, scratch
-from firmlake.storage.commits import Keyed, TableSet
+from firmlake.storage.commits import Indexed, Keyed, TableSet
 from firmlake.streaming.companies import AppendedPanel, NewestRecords, StatusChanges
 from firmlake.streaming.filings import LiveStatements, WeeklyFilingCounts, filings_and_reports
 from tests.brute_force import panel_rows
@@ -49,8 +49,8 @@ def stop_after(monkeypatch):
 
 
 @pytest.fixture(autouse=True)
-def frequent_full_commits(monkeypatch):
-    monkeypatch.setattr(commits, "FULL_EVERY", 2)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr(commits, "MAX_PARTS", 2)
 
 
 def data_files(folder, pattern="*"):
@@ -62,9 +62,7 @@ def assert_as_in_sql(result, duck, name):
     assert_rows(result.select(expected.columns), expected.fetchall())
 
 
-def test_commits_replace_delete_and_survive_a_stop(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "FULL_EVERY", 3)
-
+def test_commits_replace_delete_and_survive_a_stop(spark, tmp_path):
     def reopened():
         return TableSet(spark, str(tmp_path), {"keys": Keyed(("key",)), "rows": Keyed(("key",), named_by="keys")})
 
@@ -73,7 +71,7 @@ def test_commits_replace_delete_and_survive_a_stop(spark, tmp_path, monkeypatch)
         tables.write("rows", named.select("key", F.explode("values")), tables.write("keys", named.select("key")))
 
     state = {}
-    for change in ({1: [1, 2], 2: [3], 4: [9]}, {1: [], 3: [4]}, {3: [5, 5]}, {2: [6]}, {2: [], 1: [7]}):
+    for change in ({1: [1, 2], 2: [3], 4: [9]}, {1: [], 3: [4]}, {3: [5, 5]}, {2: [6]}, {2: [], 1: [7], 3: [5, 5]}):
         tables = reopened()
         with pytest.raises(Stop), tables.commit():
             write(tables, {4: [0]})
@@ -86,6 +84,25 @@ def test_commits_replace_delete_and_survive_a_stop(spark, tmp_path, monkeypatch)
     assert_rows(reopened().read("rows"), [(1, 7), (3, 5), (3, 5), (4, 9)])
 
 
+def test_a_small_batch_reads_and_compacts_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_PARTS", 4)
+    tables = TableSet(spark, str(tmp_path), {"state": Keyed(("id",)), "log": Indexed(("id",))})
+    one = spark.range(7, 8, numPartitions=1)
+    for commit_no in range(10):
+        rows = (one if commit_no else spark.range(20_000)).withColumn("version", F.lit(commit_no))
+        with tables.commit():
+            tables.write("state", rows)
+            tables.write("log", rows)
+
+    assert len({file.parent.name for file in data_files(tmp_path, "*/commit_no=[1-9]")}) == 1
+    for table in ("state", "log"):
+        read = tables.read(table, near=one).inputFiles()
+        assert len(read) <= 4
+        assert any("commit_no=0" in file for file in read)
+    assert_rows(tables.read("state").groupBy("version").count(), [(0, 19_999), (9, 1)])
+    assert_rows(tables.read("log", near=one), [(7, commit_no) for commit_no in range(10)])
+
+
 def test_stages_lie_in_the_shared_folder_and_temporary_ones_are_removed(spark):
     kept = scratch.stage(spark.range(1))
     with scratch.temporary_stages(spark):
@@ -135,7 +152,9 @@ def test_yearly_panels_resume(spark, tmp_path, stop_after):
     with pytest.raises(Stop):
         company_panel.backfill_panels(hits("half-written"), str(tmp_path))
 
+    written_before_the_stop = data_files(tmp_path, "*_main.parquet")
     tables = company_panel.backfill_panels(hits(), str(tmp_path))
+    assert data_files(tmp_path, "*_main.parquet") == written_before_the_stop
     assert data_files(tmp_path, "*/update_year=2020") == finished
     assert_rows(tables["navne"].select("update_year", "navn"), [(2020, "kept")])
     assert_rows(tables["main"].select("update_year"), [(2020,), (2021,)])
@@ -300,6 +319,7 @@ def test_newest_records_stream(interrupted_stream, odd_duck):
     job = interrupted_stream(NewestRecords, ["company_updates"], stop_at="companies")
     job.deliver(None, batch_no=2)
     assert_as_in_sql(job.companies(), odd_duck, "stream_company_current")
+    assert_rows(job.hits().select("update_no"), rows_of(job.companies().select("update_no")))
     with pytest.raises(RuntimeError, match="batch 0"):
         job.deliver(None, batch_no=0)
 
