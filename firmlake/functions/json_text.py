@@ -11,8 +11,9 @@ import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
+from firmlake.functions.nested import let
 from firmlake.schemas import FLAG, TEXT, record
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -26,24 +27,55 @@ def from_strict_json(text: Column | str, schema: DataType | str) -> Column:
     return F.from_json(text, schema, STRICT)
 
 
-def attempt(text: Column, schema: StructType) -> Column:
-    """Decode the text. Give the result to ``is_readable`` and ``decoded``."""
+def _attempt(text: Column, schema: StructType) -> Column:
     framed = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
     frame = record(**{_MARKER: ArrayType(StructType([*schema, StructField(_MARKER, FLAG)]))}, flaw=TEXT)
     return F.from_json(framed, frame, {**STRICT, "columnNameOfCorruptRecord": "flaw"})
 
 
-def is_flawed(attempted: Column) -> Column:
-    """Whether the decoder met bad syntax or a value of the wrong type."""
-    return attempted["flaw"].isNotNull()
-
-
-def decoded(attempted: Column) -> Column:
-    """The decoded object, from which to take the schema's fields. It means something only if the text is readable."""
-    return F.get(attempted[_MARKER], 0)
-
-
-def is_readable(text: Column, attempted: Column) -> Column:
-    """Whether the text is one well-formed JSON object. Only flawed texts are scanned again, for syntax alone."""
-    is_one_object = decoded(attempted).isNotNull() & F.get(attempted[_MARKER], 1)[_MARKER].isNotNull()
-    return is_one_object & ~(is_flawed(attempted) & is_flawed(attempt(text, StructType())))
+def _has_lists(kind: DataType) -> bool:
+    """Whether the type is or contains a list of objects."""
+    if isinstance(kind, ArrayType):
+        return isinstance(kind.elementType, (StructType, MapType))
+    return isinstance(kind, StructType) and any(_has_lists(field.dataType) for field in kind)
+
+
+def _item_by_item(value: Column, kind: DataType, source: Column, path: str = "$") -> Column:
+    """``value`` with its lists read again from the variant ``source``. Spark drops a list for one item of junk."""
+    if not _has_lists(kind):
+        return value
+    if isinstance(kind, StructType):
+        mended = value
+        for field in kind:
+            if _has_lists(field.dataType):
+                member = _item_by_item(value[field.name], field.dataType, source, f"{path}.{field.name}")
+                mended = mended.withField(field.name, member)
+        return mended
+
+    def decode(item: Column) -> Column:
+        text, element = F.to_json(item), kind.elementType
+        return F.when(text.startswith("{"), _item_by_item(from_strict_json(text, element), element, item))
+
+    items = F.transform(F.try_variant_get(source, path, "array<variant>"), decode)
+    return F.coalesce(items, value) if _has_lists(kind.elementType) else F.coalesce(value, items)
+
+
+def strict_object(text: Column, schema: StructType) -> Column:
+    """A struct of ``readable``, ``flawed`` and the decoded ``fields``, which are null unless the text is readable.
+
+    A text is readable if it is one well-formed JSON object, and flawed if it has bad syntax or a value of the wrong
+    type. Such a value, be it a field or a list's item, reads as null. Only flawed texts are scanned more than once.
+    """
+
+    def judged(attempted: Column) -> Column:
+        first, second = (F.get(attempted[_MARKER], place) for place in range(2))
+        flawed = attempted["flaw"].isNotNull()
+        has_bad_syntax = flawed & _attempt(text, StructType())["flaw"].isNotNull()
+        readable = first.isNotNull() & second[_MARKER].isNotNull() & ~has_bad_syntax
+        fields = first
+        if _has_lists(schema):
+            mended = let(F.try_parse_json(text), lambda source: _item_by_item(first, schema, source))
+            fields = F.when(flawed, mended).otherwise(first)
+        return F.struct(readable.alias("readable"), flawed.alias("flawed"), F.when(readable, fields).alias("fields"))
+
+    return let(_attempt(text, schema), judged)

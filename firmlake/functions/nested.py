@@ -45,7 +45,7 @@ def array_to_json(items: Column | str) -> Column:
     return F.to_json(items, {"ignoreNullFields": "false"})
 
 
-def _once(value: Column | str, body: ItemFunction) -> Column:
+def let(value: Column | str, body: ItemFunction) -> Column:
     """``body(value)`` with ``value`` computed once, where a lambda would compute it again for every item."""
     return first_item(F.transform(F.array(value), body))
 
@@ -58,7 +58,7 @@ def _run_edges(items: Column | str, field: str, neighbour: int) -> Column:
 
         return F.filter(ordered, is_edge)
 
-    return _once(items, edges)
+    return let(items, edges)
 
 
 def first_of_runs(items: Column | str, field: str) -> Column:
@@ -79,4 +79,4 @@ def successions(items: Column | str) -> Column:
             ordered, lambda item, position: F.struct(F.get(ordered, position - 1).alias("before"), item.alias("after"))
         )
 
-    return _once(items, pairs)
+    return let(items, pairs)

@@ -29,13 +29,9 @@ def decode_hits(raw: DataFrame, schema: StructType) -> DataFrame:
     A hit is readable if it is one well-formed JSON object; the fields of any other are null. A readable hit is flawed
     if some value doesn't fit its type. Such a value reads as null and doesn't harm its siblings.
     """
-    text, attempt = F.col("hit"), F.col("attempt")
-    return (
-        raw.withColumn("attempt", computed_once(json_text.attempt(text, schema)))
-        .withColumns({"readable": json_text.is_readable(text, attempt), "flawed": json_text.is_flawed(attempt)})
-        .withColumn("attempt", F.when(F.col("readable"), json_text.decoded(attempt)))
-        .selectExpr(*raw.columns, "readable", "flawed", *(f"attempt.{quoted(name)}" for name in schema.names))
-    )
+    decoded = raw.withColumn("decoded", computed_once(json_text.strict_object(F.col("hit"), schema)))
+    fields = (f"decoded.fields.{quoted(name)}" for name in schema.names)
+    return decoded.selectExpr(*map(quoted, raw.columns), "decoded.readable", "decoded.flawed", *fields)
 
 
 def readable_hits(raw: DataFrame, schema: StructType) -> DataFrame:

@@ -6,56 +6,79 @@ the log is checked page by page in parallel, so one very long read doesn't end u
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
-from firmlake.functions import json_text
+from firmlake.functions.json_items import encodable, load_with_items
 from firmlake.operators.joins import Lookup
-from firmlake.operators.relational import computed_once
-from firmlake.schemas import TEXT, record
+from firmlake.schemas import LONG, REQUEST_LOG_TABLE, TEXT, record
 from firmlake.storage.scratch import checkpoint, stage
 
 COMPLETE = "complete"
 HIT_ORDER = ("scroll_no", "page_no", "hit_pos")
 
 _IS_READ = "page_no >= 0 AND page_no < pages_read"
-_PAGE_OUTLINE = record(_scroll_id=TEXT, hits=record(total=VariantType(), hits=ArrayType(record(_id=TEXT))))
-_PAGE_HITS = record(hits=record(hits=ArrayType(TEXT)))
+_CONTENT = record(total=LONG, ids=ArrayType(TEXT), hits=ArrayType(TEXT))
+_REQUEST = [field for field in REQUEST_LOG_TABLE if field.name != "body"]
 
+PAGES_TABLE = StructType([*_REQUEST, *_CONTENT])
 
-def _hit_texts() -> Column:
-    return json_text.from_strict_json("body", _PAGE_HITS)["hits"]["hits"]
 
+def _hit_id(hit: object) -> str | None:
+    found = hit.get("_id") if isinstance(hit, dict) else None
+    if found is None:
+        return None
+    return encodable(found) if isinstance(found, str) else json.dumps(found)
 
-def _outlines(log: DataFrame) -> DataFrame:
-    """Each request without its body: the hits' ``ids``, the reported ``total``, and why it would ``stop`` a read."""
-    body, attempt = F.col("body"), F.col("attempt")
-    page = json_text.decoded(attempt)
-    # A list with an item that is no object doesn't fit the outline. Only such a page is decoded a second time.
-    ids = F.coalesce(
-        page["hits"]["hits"]["_id"],
-        F.transform(_hit_texts(), lambda hit: F.get_json_object(hit, "$._id")),
-    )
-    total = F.coalesce(F.try_variant_get(page["hits"]["total"], "$.value", "variant"), page["hits"]["total"])
+
+def _reported_total(total: object) -> int | None:
+    value = total.get("value") if isinstance(total, dict) else total
+    return int(value) if type(value) in (int, float) and abs(value) < 1 << 63 and value.is_integer() else None
+
+
+def _content(body: str | None) -> tuple | None:
+    try:
+        page = load_with_items(body or "", ("hits", "hits"))
+        cursor, items = page["_scroll_id"], page["hits"]["hits"]
+    except (ValueError, TypeError, KeyError):
+        return None
+    if cursor is None or not isinstance(items, list):
+        return None
+    total = _reported_total(page["hits"].get("total"))
+    return total, [_hit_id(item.value) for item in items], [item.text for item in items]
+
+
+def parse_pages(log: DataFrame) -> DataFrame:
+    """Replace each request's body by the reported ``total``, the ``ids`` and the ``hits``, exactly as they were sent.
+
+    All three are null unless the body is a JSON object with a cursor and a list of hits.
+    """
+    content_type = to_arrow_type(_CONTENT)
+
+    @F.arrow_udf(_CONTENT)
+    def content(bodies: pa.Array) -> pa.Array:
+        return pa.array((_content(body.as_py()) for body in bodies), content_type)
+
+    # Marking the function keeps the optimizer from running it once for each of its fields.
+    parsed = log.withColumn("content", content.asNondeterministic()(F.make_valid_utf8("body")))
+    return parsed.select(*(field.name for field in _REQUEST), "content.*")
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """Each request without the text of its hits, and with why it would ``stop`` a read."""
     stop = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") != 200, "http_error")
-        .when(~F.col("has_cursor") | F.col("ids").isNull(), "bad_body")
+        .when(F.col("ids").isNull(), "bad_body")
         .when(F.size("ids") == 0, COMPLETE)
     )
-    return (
-        log.withColumn("attempt", computed_once(json_text.attempt(body, _PAGE_OUTLINE)))
-        .select(
-            *("scroll_no", "page_no", "request_no", "http_status"),
-            (json_text.is_readable(body, attempt) & page["_scroll_id"].isNotNull()).alias("has_cursor"),
-            ids.alias("ids"),
-            F.to_json(total).try_cast("bigint").alias("total"),
-        )
-        .withColumns({"stop": stop, "hit_count": F.array_size("ids")})
-    )
+    return pages.drop("hits").withColumns({"stop": stop, "hit_count": F.array_size("ids")})
 
 
 def _answers(outlines: DataFrame, attempts: int) -> DataFrame:
@@ -105,7 +128,7 @@ class Audit:
     'count_mismatch', 'missing_page', 'no_answer', 'http_error' or 'bad_body'.
     """
 
-    log: DataFrame
+    pages: DataFrame
     answers: DataFrame
     by_read: Lookup
 
@@ -120,21 +143,30 @@ class Audit:
         ids = pages.selectExpr("*", f"explode_outer(if({_IS_READ}, ids, NULL)) AS id")
         return ids.groupBy(self.reads.columns).agg(F.count_distinct("id").alias("distinct_ids"))
 
-    def hits(self) -> DataFrame:
-        """Every hit read, as one line of JSON, with its place and whether its read was ``complete``."""
+    def counted_requests(self) -> DataFrame:
+        """The requests whose hits were read, and whether their read was ``complete``."""
         pages = self.by_read.onto(self.answers).where(_IS_READ)
-        requests = pages.select("request_no", (F.col("outcome") == COMPLETE).alias("complete"))
-        return (
-            Lookup(checkpoint(requests), ["request_no"])
-            .onto(self.log)
-            .select("*", F.posexplode(_hit_texts()).alias("hit_pos", "hit"))
-            .selectExpr(*HIT_ORDER, "requested_at AS fetched_at", "nvl(hit, 'null') AS hit", "complete")
-        )
+        return pages.select("scroll_no", "request_no", (F.col("outcome") == COMPLETE).alias("complete"))
+
+    def hits(self) -> DataFrame:
+        """``hits_of`` the counted requests. This reads the pages again, so they should have been saved."""
+        return hits_of(self.pages, checkpoint(self.counted_requests()))
+
+
+def hits_of(pages: DataFrame, counted: DataFrame) -> DataFrame:
+    """Every hit of the ``counted`` requests as JSON text, with its place and whether its read was ``complete``."""
+    return (
+        Lookup(counted, counted.drop("complete").columns)
+        .onto(pages)
+        .select("*", F.posexplode("hits").alias("hit_pos", "hit"))
+        .where("hit IS NOT NULL")
+        .selectExpr(*HIT_ORDER, "requested_at AS fetched_at", "hit", "complete")
+    )
 
 
-def audit(log: DataFrame, attempts: int) -> Audit:
-    """Check a request log in which a page after the first may be asked for up to ``attempts`` times."""
-    answers = stage(_answers(_outlines(log), attempts))
+def audit(pages: DataFrame, attempts: int) -> Audit:
+    """Check parsed pages, of which one after the first may have been asked for up to ``attempts`` times."""
+    answers = stage(_answers(_outlines(pages), attempts))
     is_good_start = (F.col("page_no") == 0) & (F.coalesce("stop", F.lit(COMPLETE)) == COMPLETE)
     is_short = (F.col("outcome") == COMPLETE) & (F.col("reported_total") != F.col("hits_read"))
     reads = (
@@ -147,4 +179,4 @@ def audit(log: DataFrame, attempts: int) -> Audit:
         )
         .withColumn("outcome", F.when(is_short, "count_mismatch").otherwise(F.col("outcome")))
     )
-    return Audit(log, answers, Lookup(checkpoint(reads), ["scroll_no"]))
+    return Audit(pages, answers, Lookup(checkpoint(reads), ["scroll_no"]))

@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from firmlake.concurrency import together
 from firmlake.operators import scrolls
-from firmlake.operators.companies import updated_in_year
-from firmlake.operators.filings import touching_year
-from firmlake.operators.hits import company_schema, decode_hits, filing_schema
 from firmlake.plans.naming import COMPANIES, FILINGS, with_year
+from firmlake.schemas import INT
 from firmlake.sources import http
 from firmlake.sources.dumps import write_json_lines
 from firmlake.sources.search_index import COMPANY_INDEX, FILING_INDEX, PAGE_SIZE, READS, ScrollClient, open_index
 from firmlake.storage import files
-from firmlake.storage.commits import Keyed, TableSet
-from firmlake.storage.scratch import temporary_stages
+from firmlake.storage.commits import COMMIT, Keyed, TableSet
+from firmlake.storage.scratch import checkpoint, temporary_stages
 
 log = logging.getLogger(__name__)
 
-_TABLES = {"reads": Keyed(("scroll_no",)), "hits": Keyed(("scroll_no",), named_by="reads")}
-_JSON = "json"
+_TABLES = {"reads": Keyed(("scroll_no",)), "counted": Keyed(("scroll_no",), named_by="reads")}
+_PAGES, _JSON = "pages", "json"
 
 
 class Download:
@@ -47,17 +46,30 @@ class Download:
         """The hits of complete reads, as JSON Lines. The folder has a ``_SUCCESS`` file once all reads are complete."""
         return f"{self.tables.folder}/{_JSON}"
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether every read has delivered all its hits."""
+        return files.exists(self.tables.spark, f"{self.json_folder}/_SUCCESS")
+
     def reads(self) -> DataFrame:
         """The outcome of each read's last attempt."""
         return self.tables.read("reads")
 
+    def complete_reads(self) -> DataFrame:
+        """The reads that have delivered all their hits."""
+        return self.reads().where(F.col("outcome") == scrolls.COMPLETE)
+
     def incomplete_reads(self) -> DataFrame:
         """The reads that another run would repeat."""
         return self.reads().where(F.col("outcome") != scrolls.COMPLETE)
 
+    def _pages(self) -> DataFrame:
+        reader = self.tables.spark.read.schema(StructType([*scrolls.PAGES_TABLE, StructField(COMMIT, INT)]))
+        return reader.parquet(f"{self.tables.folder}/{_PAGES}").withColumnRenamed(COMMIT, "run_no")
+
     def hits_read(self) -> DataFrame:
         """Every hit of each read's last attempt, with its place and whether the read is ``complete``."""
-        return self.tables.read("hits")
+        return scrolls.hits_of(self._pages(), self.tables.read("counted"))
 
     def hits(self) -> DataFrame:
         """The hits of complete reads, with their place."""
@@ -65,10 +77,10 @@ class Download:
 
     def numbered_hits(self) -> DataFrame:
         """The hits of complete reads as input for the table jobs, with a ``hit_no`` that follows their place."""
-        hits = self.hits()
-        pages, positions = hits.selectExpr("nvl(max(page_no), 0) + 1", "nvl(max(hit_pos), 0) + 1").first()
+        bounds = "nvl(max(page_no), 0) + 1L", "nvl(max(array_size(ids)), 0)"
+        pages, positions = self._pages().selectExpr(*bounds).first()
         hit_no = (F.col("scroll_no") * pages + F.col("page_no")) * positions + F.col("hit_pos")
-        return hits.select(hit_no.alias("hit_no"), "fetched_at", "hit")
+        return self.hits().withColumn("hit_no", hit_no)
 
 
 def download_companies(
@@ -86,12 +98,8 @@ def download_companies(
     ``endpoint`` is the index's search URL, or the path of a recorded request log. A restart repeats only the
     unfinished reads, and must ask for the same number of ``reads``. For a fresh copy, take a new output folder.
     """
-
-    def in_year(hits: DataFrame) -> DataFrame:
-        return updated_in_year(decode_hits(hits, company_schema("sidstOpdateret")), year)
-
     client = ScrollClient(COMPANY_INDEX, endpoint, credentials, page_size, year, reads, transport)
-    return _download(Download.at(spark, output, with_year(COMPANIES, year)), client, in_year)
+    return _download(Download.at(spark, output, with_year(COMPANIES, year)), client)
 
 
 def download_filings(
@@ -105,31 +113,33 @@ def download_filings(
     transport: http.Transport = http.send,
 ) -> Download:
     """Download all filings, or those whose accounting period starts or ends in ``year``; see ``download_companies``."""
+    client = ScrollClient(FILING_INDEX, endpoint, credentials, page_size, year, reads, transport)
+    return _download(Download.at(spark, output, with_year(FILINGS, year)), client)
 
-    def in_year(hits: DataFrame) -> DataFrame:
-        return touching_year(decode_hits(hits, filing_schema("regnskab")), year)
 
-    client = ScrollClient(FILING_INDEX, endpoint, credentials, page_size, year, reads, transport)
-    return _download(Download.at(spark, output, with_year(FILINGS, year)), client, in_year)
+def _require_same_slices(download: Download, reads: int) -> None:
+    spark, folder = download.tables.spark, f"{download.tables.folder}/_slices"
+    if files.sizes(spark, folder).keys() - {str(reads)}:
+        raise ValueError("This download was started with another number of reads; its slices would not line up.")
+    files.write_marker(spark, f"{folder}/{reads}")
 
 
-def _download(download: Download, client: ScrollClient, in_year: Callable[[DataFrame], DataFrame]) -> Download:
+def _download(download: Download, client: ScrollClient) -> Download:
     tables, spark = download.tables, download.tables.spark
-    finished = None
-    if download.exists:
-        finished = download.reads().where(F.col("outcome") == scrolls.COMPLETE)
-        if http.is_web_address(client.endpoint) and download.reads().count() != client.reads:
-            raise ValueError("This download was started with another number of reads; its slices would not line up.")
+    if http.is_web_address(client.endpoint):
+        _require_same_slices(download, client.reads)
+    finished = download.complete_reads() if download.exists else None
 
     with temporary_stages(spark), tables.commit():
-        audit = scrolls.audit(open_index(spark, client).request_log(finished), client.kind.attempts)
-        hits = audit.hits()
-        if client.year is not None:
-            # A recording holds whatever was asked for when it was made.
-            hits = in_year(hits).select(*hits.columns)
-        saved = tables.write("hits", hits, replaced=audit.reads)
-        write_json_lines(saved.where("complete"), tables.open_path(_JSON))
-        tables.write("reads", audit.reads)
+        pages = open_index(spark, client).save_pages(finished, tables.open_path(_PAGES))
+        audit = scrolls.audit(pages, client.kind.attempts)
+        counted = checkpoint(audit.counted_requests())
+        together(
+            spark,
+            lambda: write_json_lines(scrolls.hits_of(pages, counted.where("complete")), tables.open_path(_JSON)),
+            lambda: tables.write("counted", counted.withColumn("run_no", F.lit(tables.commits)), replaced=audit.reads),
+            lambda: tables.write("reads", audit.reads),
+        )
 
     outcomes = dict(download.incomplete_reads().groupBy("outcome").count().collect())
     if outcomes:

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmlake.functions.json_text import from_strict_json
+from firmlake.functions.json_items import indented, load_with_items
 from firmlake.operators.hits import decode_hits
+from firmlake.operators.joins import Lookup
+from firmlake.operators.relational import union_all
+from firmlake.storage.files import locate_in_task
 from firmlake.storage.parquet import writer
 
-_FILE = "_metadata.file_path AS file"
-# JSON text can't hold a bare line break, so in an indented array this marks the end of an item and nothing else.
-_ITEM_END = "\n    }"
+# A file's form is one of these two, or the indent of its array.
+_LINES, _WHOLE = "lines", "whole"
+_PEEK_BYTES = 4096
+_OPENING = re.compile(rb"(?:\xef\xbb\xbf)?\s*\[(?:\r?\n([ \t]+)\{\r?\n\1[ \t])?")
+_CLOSING = re.compile(r"\n\]\s*\Z")
+_PLACE = "_metadata.file_path AS file", "_metadata.file_block_start AS block"
+# Hit numbers leave room for this many hits in each byte of a file, which even a compressed one doesn't reach.
+_HITS_PER_BYTE = 1024
 
 
 def write_json_lines(hits: DataFrame, path: str, folder_by: str | None = None) -> None:
@@ -34,11 +43,9 @@ def _as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         by_folder = defaultdict(list)
         for folder, text in zip(batch["folder"].to_pylist(), batch["hit"].to_pylist()):
-            by_folder[folder].append(json.dumps([json.loads(text)], ensure_ascii=False, indent=4)[2:-2])
+            by_folder[folder].append(indented(text, depth=1))
         for folder, items in by_folder.items():
-            # Half a surrogate pair has no UTF-8 form, and goes back to being an escape.
-            text = ("[\n" + ",\n".join(items) + "\n]").encode(errors="backslashreplace")
-            yield pa.record_batch({"folder": [folder], "hit": pa.array([text], pa.string())})
+            yield pa.record_batch({"folder": [folder], "hit": ["[\n" + ",\n".join(items) + "\n]"]})
 
 
 def write_json_arrays(hits: DataFrame, path: str, folder_by: str | None = None) -> None:
@@ -49,53 +56,90 @@ def write_json_arrays(hits: DataFrame, path: str, folder_by: str | None = None)
     writer(rows, path).option("maxRecordsPerFile", 1).partitionBy([folder_by] if folder_by else []).text(path)
 
 
-def _files_by_form(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files at or below ``path``, by how they begin: as 'lines', as an 'indented' array or as another 'array'."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    forms = (
-        lines.selectExpr("value", _FILE, "_metadata.file_block_start = 0 AS at_start")
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(
-            F.expr("min(line) FILTER (WHERE at_start AND trim(value) != '') AS first_filled"),
-            F.expr("min(line) FILTER (WHERE at_start AND startswith(ltrim(value), '[')) AS first_bracket"),
-            F.expr("min(line) FILTER (WHERE at_start AND value = '    {') AS first_item"),
-            F.expr("bool_or(value = ']') AS is_closed"),
-        )
-        .selectExpr(
-            "file",
-            """CASE WHEN first_bracket IS NULL OR first_bracket > first_filled THEN 'lines'
-                    WHEN first_item = first_bracket + 1 AND is_closed THEN 'indented' ELSE 'array' END AS form""",
-        )
-    )
-    # One entry per file: no more than the listing that Spark already holds.
-    by_form = defaultdict(list)
-    for file, form in forms.collect():
-        by_form[form].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
-    return by_form
-
-
-def _fail(problem: str) -> Column:
-    return F.raise_error(F.concat(F.lit(f"{problem} in "), "file"))
+def _form(uri: str) -> str:
+    """Tell a file's form from its first and last few bytes."""
+    system, path = locate_in_task(uri)
+    with system.open_input_stream(path) as stream:
+        opening = _OPENING.match(stream.read(_PEEK_BYTES))
+    if not opening:
+        return _LINES
+    with system.open_input_file(path) as file:
+        file.seek(max(0, file.size() - _PEEK_BYTES))
+        is_closed = _CLOSING.search(file.read().decode("latin-1"))
+    return opening[1].decode() if opening[1] and is_closed else _WHOLE
+
+
+def _listing(spark: SparkSession, path: str) -> pa.Table:
+    """``file``, ``length`` and ``form`` of the files at or below ``path``, by name. Spark holds as much already."""
+
+    @F.arrow_udf("string")
+    def form(uris: pa.Array) -> pa.Array:
+        return pa.array(map(_form, uris.to_pylist()), pa.string())
+
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    named = found.selectExpr("_metadata.file_path AS file", "length")
+    return named.withColumn("form", form("file")).toArrow().sort_by("file")
+
+
+def _array_items(batches: Iterator[pa.RecordBatch], in_pieces: bool) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, hits = [], []
+        for row, text in enumerate(batch["hit"].to_pylist()):
+            text = text.removeprefix("﻿")
+            if in_pieces:
+                text = re.sub(r"\A\s*[\[,]?", "[", text) + ("" if _CLOSING.search(text) else "}]")
+            try:
+                items = load_with_items(text)
+            except ValueError as error:
+                raise ValueError(f"A broken JSON array in {batch['file'][row]}") from error
+            rows += [row] * len(items)
+            hits += [item.text for item in items]
+        places = batch.drop_columns("hit").take(pa.array(rows, pa.int64()))
+        yield places.append_column("hit", pa.array(hits, pa.string()))
+
+
+def _read_form(spark: SparkSession, uris: list[str], form: str) -> DataFrame:
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    if form == _LINES:
+        return spark.read.text(paths).selectExpr(*_PLACE, "value AS hit").where("trim(hit) != ''")
+    # JSON text can't hold a bare line break, so in an indented array this marks the end of an item and nothing else.
+    options = {"wholetext": True} if form == _WHOLE else {"lineSep": f"\n{form}}}"}
+    texts = spark.read.text(paths, **options).selectExpr(*_PLACE, "value AS hit")
+    return texts.mapInArrow(partial(_array_items, in_pieces=form != _WHOLE), texts.schema)
+
+
+def _count_within_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    seen = Counter()
+    for blocks in batches:
+        places = []
+        for block in blocks.to_pylist():
+            places.append(seen[block])
+            seen[block] += 1
+        yield pa.array(places, pa.int64())
 
 
 def read_dump_texts(spark: SparkSession, path: str) -> DataFrame:
-    """The JSON text ``hit`` of every hit in the dump files at or below ``path``, and the ``file`` it came from.
+    """The JSON text ``hit`` of every hit in the dump files at or below ``path``, with its ``file`` and a ``hit_no``.
 
-    A file's content tells its form, whatever its name. An array that is indented by four spaces is cut where its items
-    end, so even a single huge one is read by many tasks. Any other array is read whole. A broken array is an error.
+    The numbers rise by file name and then by place in the file, however Spark deals the files to tasks. A file's
+    content tells its form, whatever its name. An indented array is cut where its items end, so even a single huge one
+    is read by many tasks. One that is compressed or not indented is read whole. A broken array is an error.
     """
-    files = _files_by_form(spark, path)
-    lines = spark.read.text(files["lines"]).selectExpr(_FILE, "value AS hit").where("trim(hit) != ''")
-    reopened = F.concat(F.regexp_replace("value", r"^\s*[\[,]?", "["), F.lit("}]")).alias("value")
-    pieces = spark.read.text(files["indented"], lineSep=_ITEM_END).select(F.expr(_FILE), reopened)
-    arrays = pieces.union(spark.read.text(files["array"], wholetext=True).selectExpr(_FILE, "value"))
-    items = F.coalesce(from_strict_json("value", "array<string>"), _fail("A broken JSON array"))
-    return lines.union(arrays.select("file", F.explode(items)))
+    listing = _listing(spark, path)
+    by_form = defaultdict(list, {_LINES: []})
+    for uri, form in zip(listing["file"].to_pylist(), listing["form"].to_pylist()):
+        by_form[form].append(uri)
+    hits = union_all(_read_form(spark, uris, form) for form, uris in by_form.items())
+
+    place = F.arrow_udf(_count_within_blocks, "bigint").asNondeterministic()(F.xxhash64("file", "block"))
+    starts = pa.array(accumulate(listing["length"].to_pylist(), initial=0), pa.int64())[: len(listing)]
+    files = Lookup(spark.createDataFrame(pa.table({"file": listing["file"], "start": starts})), ["file"])
+    placed = files.onto(hits.withColumn("place", place))
+    return placed.selectExpr("file", f"(start + block) * {_HITS_PER_BYTE} + place AS hit_no", "hit")
 
 
 def read_dumps(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """``read_dump_texts`` decoded under ``schema``. An unreadable hit is an error, since a dump should have none."""
-    decoded = decode_hits(read_dump_texts(spark, path), schema)
-    must_be_readable = F.when(F.col("readable"), True).otherwise(_fail("An unreadable hit"))
-    return decoded.where(must_be_readable).select("file", *schema.names)
+    decoded = decode_hits(read_dump_texts(spark, path).drop("hit_no"), schema)
+    failure = F.raise_error(F.concat(F.lit("An unreadable hit in "), "file"))
+    return decoded.where(F.when(F.col("readable"), True).otherwise(failure)).select("file", *schema.names)

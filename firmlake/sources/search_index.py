@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -12,13 +12,19 @@ from typing import Protocol
 from urllib.parse import urljoin
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from firmlake.concurrency import for_each
+from firmlake.functions.values import instant, lenient_year, utc_date
+from firmlake.operators import scrolls
 from firmlake.operators.joins import Lookup
 from firmlake.schemas import REQUEST_LOG_TABLE
 from firmlake.sources import http
-from firmlake.storage.scratch import checkpoint, stage
+from firmlake.storage import files
+from firmlake.storage.parquet import write_parquet
+from firmlake.storage.scratch import checkpoint
 
 PAGE_SIZE = 3_000
 READS = 16
@@ -34,6 +40,7 @@ class IndexKind:
     keep_alive: str
     attempts: int
     year_fields: tuple[str, ...]
+    year_of: Callable[[Column], Column]
 
     def query(self, year: int | None) -> dict:
         """The search for everything, or for the documents with one of the date fields in the year."""
@@ -42,33 +49,23 @@ class IndexKind:
         within = {"gte": f"{year:04}-01-01", "lt": f"{year + 1:04}-01-01"}
         return {"bool": {"should": [{"range": {name: within}} for name in self.year_fields]}}
 
+    def finds(self, hit: Column, year: int) -> Column:
+        """Whether the search for the year finds the hit with this JSON text."""
+        dates = (F.get_json_object(hit, f"$._source.{name}") for name in self.year_fields)
+        return F.array_contains(F.array(*map(self.year_of, dates)), year)
 
-COMPANY_INDEX = IndexKind("5m", 3, ("Vrvirksomhed.sidstOpdateret",))
-FILING_INDEX = IndexKind("1m", 1, ("regnskab.regnskabsperiode.startDato", "regnskab.regnskabsperiode.slutDato"))
+
+COMPANY_INDEX = IndexKind("5m", 3, ("Vrvirksomhed.sidstOpdateret",), lambda text: F.year(utc_date(instant(text))))
+FILING_INDEX = IndexKind(
+    "1m", 1, ("regnskab.regnskabsperiode.startDato", "regnskab.regnskabsperiode.slutDato"), lenient_year
+)
 
 
 class SearchIndex(Protocol):
     """A source of cursor reads."""
 
-    def request_log(self, finished: DataFrame | None) -> DataFrame:
-        """The requests and answers of every read whose ``scroll_no`` is not among the ``finished``."""
-
-
-def _unfinished(rows: DataFrame, finished: DataFrame | None) -> DataFrame:
-    if finished is None:
-        return rows
-    return Lookup(checkpoint(finished.select("scroll_no")), ["scroll_no"]).onto(rows, "left_anti")
-
-
-@dataclass(frozen=True)
-class RecordedIndex:
-    """A saved request log that stands in for the server. Its cursors ended with the recording."""
-
-    log: DataFrame
-
-    def request_log(self, finished: DataFrame | None) -> DataFrame:
-        """The recorded requests of the unfinished reads."""
-        return _unfinished(self.log, finished)
+    def save_pages(self, finished: DataFrame | None, folder: str) -> DataFrame:
+        """Save and return the parsed pages of every read whose ``scroll_no`` is not among the ``finished``."""
 
 
 @dataclass(frozen=True)
@@ -126,30 +123,67 @@ def _glance(answer: http.Answer) -> tuple[object, bool]:
     return cursor, False
 
 
+def _parsed(log: DataFrame, client: ScrollClient) -> DataFrame:
+    """The parsed pages, with null for each hit outside the year. A recording holds whatever was once asked for."""
+    pages = scrolls.parse_pages(log)
+    if client.year is None:
+        return pages
+    return pages.withColumn("hits", F.transform("hits", lambda hit: F.when(client.kind.finds(hit, client.year), hit)))
+
+
+@dataclass(frozen=True)
+class RecordedIndex:
+    """A saved request log that stands in for the server. Its cursors ended with the recording."""
+
+    spark: SparkSession
+    client: ScrollClient
+
+    def save_pages(self, finished: DataFrame | None, folder: str) -> DataFrame:
+        """Save the recorded pages of the unfinished reads."""
+        log = self.spark.read.schema(REQUEST_LOG_TABLE).parquet(self.client.endpoint)
+        if finished is not None:
+            log = Lookup(checkpoint(finished.select("scroll_no")), ["scroll_no"]).onto(log, "left_anti")
+        return write_parquet(_parsed(log, self.client), f"{folder}/read=recorded")
+
+
 @dataclass(frozen=True)
 class LiveIndex:
-    """A server, read with one cursor per task. A task that is lost starts its read again with a new cursor."""
+    """A server, read with one cursor per job. A task that is lost starts its read again with a new cursor."""
 
     spark: SparkSession
     client: ScrollClient
 
-    def request_log(self, finished: DataFrame | None) -> DataFrame:
-        """Run the unfinished reads. The log is staged, so nothing done with it later asks the server again."""
+    def save_pages(self, finished: DataFrame | None, folder: str) -> DataFrame:
+        """Run the unfinished reads, and save each as it ends. Complete reads of a run that was stopped are kept."""
+        spark, client = self.spark, self.client
+        due = set(range(client.reads)) - (set() if finished is None else _numbers(finished))
+        paths = {scroll_no: f"{folder}/read={scroll_no}" for scroll_no in due}
+        if ended := [path for path in paths.values() if files.exists(spark, f"{path}/_SUCCESS")]:
+            reads = scrolls.audit(self._load(ended), client.kind.attempts).reads
+            due -= _numbers(reads.where(F.col("outcome") == scrolls.COMPLETE))
+        for_each(spark, sorted(due), lambda scroll_no: self._save_read(scroll_no, paths[scroll_no]), client.reads)
+        return self._load(paths.values())
+
+    def _load(self, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(scrolls.PAGES_TABLE).parquet(*paths)
+
+    def _save_read(self, scroll_no: int, path: str) -> None:
         client, schema = self.client, to_arrow_schema(REQUEST_LOG_TABLE)
 
-        def run_reads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for scroll_no in (number for batch in batches for number in batch["scroll_no"].to_pylist()):
-                for request_no, (page_no, answer) in enumerate(client.pages(scroll_no), start=scroll_no << 32):
-                    body = None if answer.content is None else answer.content.decode(errors="replace")
-                    row = (request_no, scroll_no, page_no, datetime.now(UTC), answer.status, body)
-                    yield pa.record_batch([[value] for value in row], schema=schema)
+        def run_read(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for request_no, (page_no, answer) in enumerate(client.pages(scroll_no), start=scroll_no << 32):
+                body = None if answer.content is None else answer.content.decode(errors="replace")
+                row = (request_no, scroll_no, page_no, datetime.now(UTC), answer.status, body)
+                yield pa.record_batch([[value] for value in row], schema=schema)
+
+        log = self.spark.range(1, numPartitions=1).mapInArrow(run_read, REQUEST_LOG_TABLE)
+        write_parquet(_parsed(log, client), path)
+
 
-        reads = self.spark.range(0, client.reads, numPartitions=client.reads).toDF("scroll_no")
-        return stage(_unfinished(reads, finished).mapInArrow(run_reads, REQUEST_LOG_TABLE))
+def _numbers(reads: DataFrame) -> set[int]:
+    return {row.scroll_no for row in reads.select("scroll_no").collect()}
 
 
 def open_index(spark: SparkSession, client: ScrollClient) -> SearchIndex:
     """The live index if the client's endpoint is a web address, or else the request log saved at that path."""
-    if http.is_web_address(client.endpoint):
-        return LiveIndex(spark, client)
-    return RecordedIndex(spark.read.schema(REQUEST_LOG_TABLE).parquet(client.endpoint))
+    return (LiveIndex if http.is_web_address(client.endpoint) else RecordedIndex)(spark, client)
