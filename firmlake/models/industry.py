@@ -11,14 +11,12 @@ from firmlake.functions import company
 from firmlake.functions.nested import last_item
 from firmlake.models.fit import Fit
 from firmlake.operators.companies import current_companies
-from firmlake.operators.relational import distinct_values
 from firmlake.storage.scratch import checkpoint
 
 UNSPECIFIED_INDUSTRY = "980000"
 
-# The model has one weight per word bucket and division, so these two bound its size.
+# The model has one weight per word bucket and division, and a division is a code's first two digits.
 _WORD_BUCKETS = 1 << 15
-_MAX_DIVISIONS = 1_000
 
 
 def predict(hits: DataFrame) -> Fit:
@@ -36,7 +34,7 @@ def predict(hits: DataFrame) -> Fit:
     rows = checkpoint(bags.selectExpr("cvrNummer", split, "division", "features"))
 
     train = rows.where("split = 'train'")
-    known = [row.division for row in distinct_values(train.select("division"), _MAX_DIVISIONS)]
+    known = sorted(row.division for row in train.select("division").distinct().collect())
     if known:
         divisions = F.lit(known)
         model = NaiveBayes().fit(train.withColumn("label", F.array_position(divisions, F.col("division")) - 1))

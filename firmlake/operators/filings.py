@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +44,9 @@ def with_link_map(hits: DataFrame, carry: Sequence[str] = ("hit_no",)) -> DataFr
     return flatten_structs(linked.withColumn(LINKS, documents.url_by_key(F.col("dokumenter"))).drop("dokumenter"))
 
 
-def with_url_columns(filings: DataFrame, keys: Iterable[str] | None = None) -> DataFrame:
-    """Turn the link map into one URL column per key. Without ``keys``, a first pass finds those that occur."""
-    keys = wide.keys_in(filings, LINKS) if keys is None else keys
-    return wide.spread_map(filings, LINKS, wide.column_names(keys, taken=filings.columns, standard=_STANDARD_KEYS))
+def with_url_columns(filings: DataFrame, layout: wide.Layout | None = None) -> DataFrame:
+    """Turn the link map into one URL column per key. Without a ``layout``, a first pass finds the keys that occur."""
+    return wide.spread_map(filings, LINKS, layout or wide.layout_of(filings, LINKS), _STANDARD_KEYS)
 
 
 def as_wide(table: DataFrame) -> wide.WideTable:

@@ -5,22 +5,27 @@ from __future__ import annotations
 import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from firmlake.functions.json_items import encodable
 from firmlake.functions.json_text import from_strict_json
 from firmlake.functions.nested import quoted
 from firmlake.operators import wide
 from firmlake.operators.flatten import leaves
 from firmlake.operators.hits import readable_texts
-from firmlake.operators.relational import computed_once, distinct_values
+from firmlake.operators.relational import computed_once
 from firmlake.schemas import DOUBLE, FLAG, LONG, TEXT
 
 Path = tuple[str, ...]
 
+# Holds the JSON text in a table whose hits have more fields than it may have columns.
+WHOLE_HIT = "_whole_hit"
+
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -32,11 +37,6 @@ _JSON_TYPES = {
 }
 
 
-def _encodable(text: str) -> str:
-    """JSON escapes can spell half a surrogate pair, which UTF-8 can't."""
-    return text.encode(errors="replace").decode()
-
-
 def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values, hits = Counter(), Counter()
@@ -55,7 +55,7 @@ def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if values:
             yield pa.RecordBatch.from_pylist(
                 [
-                    {"path": _encodable(path), "json_type": kind, "value_count": count, "hit_count": hits[path, kind]}
+                    {"path": encodable(path), "json_type": kind, "value_count": count, "hit_count": hits[path, kind]}
                     for (path, kind), count in values.items()
                 ]
             )
@@ -75,7 +75,7 @@ def value_types(raw: DataFrame) -> DataFrame:
 
 def _list_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = set()
+        found = Counter()
         for text in batch["hit"]:
             pending = [((), json.loads(text.as_py()))]
             while pending:
@@ -84,32 +84,56 @@ def _list_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     kind = type(value)
                     if kind is dict:
                         pending.append(((*parent, key), value))
-                    found.add((parent, key, "whole" if kind is int and abs(value) < 1 << 63 else _JSON_TYPES[kind]))
+                    found[(*parent, key), "whole" if kind is int and abs(value) < 1 << 63 else _JSON_TYPES[kind]] += 1
         if found:
             yield pa.RecordBatch.from_pylist(
-                [{"path": [_encodable(key) for key in (*parent, key)], "kind": kind} for parent, key, kind in found]
+                [{"path": [*map(encodable, path)], "kind": kind, "hits": hits} for (path, kind), hits in found.items()]
             )
 
 
-def infer_fields(texts: DataFrame) -> dict[Path, DataType]:
-    """The type of each field, outside lists, that holds something other than an object in some readable hit.
+@dataclass(frozen=True)
+class Fields:
+    """The fields that hits have outside lists, with the ``kinds`` of value in each, and whether there are more."""
 
-    Lists and fields of mixed types are read as JSON text, which loses nothing. Fields beside ``_source`` count only if
-    they belong to the envelope.
-    """
-    found = texts.select("hit").mapInArrow(_list_fields, "path array<string>, kind string")
-    kinds: dict[Path, set[str]] = defaultdict(set)
-    for row in distinct_values(found.where("startswith(path[0], '_')"), wide.MAX_COLUMNS):
-        kinds[tuple(row.path)] |= {row.kind} - {"null"}
+    kinds: Mapping[Path, set[str]]
+    has_rest: bool
+
+    def types(self) -> dict[Path, DataType]:
+        """The type of each field that isn't always an object. Lists and mixed types are read as JSON text."""
+
+        def column_type(seen: set[str]) -> DataType:
+            if seen == {"boolean"}:
+                return FLAG
+            if seen == {"whole"}:
+                return LONG
+            return DOUBLE if seen and seen <= {"whole", "number"} else TEXT
+
+        return {path: column_type(seen) for path, seen in self.kinds.items() if seen != {"object"}}
+
+    def undeclared(self, schema: StructType) -> dict[Path, DataType]:
+        """The ``types`` of the fields that are neither one of the schema's nor inside one of its leaves."""
+        declared = {path for path, _ in leaves(schema)}
+        known = {start for path in declared for start in _starts(path)}
+        types = self.types()
+        return {path: types[path] for path in types if path not in known and declared.isdisjoint(_starts(path))}
 
-    def column_type(seen: set[str]) -> DataType:
-        if seen == {"boolean"}:
-            return FLAG
-        if seen == {"whole"}:
-            return LONG
-        return DOUBLE if seen and seen <= {"whole", "number"} else TEXT
+    def keeping_the_rest(self, raw: DataFrame) -> DataFrame:
+        """The rows, with their text as ``WHOLE_HIT`` if some field would otherwise be lost."""
+        return raw.withColumn(WHOLE_HIT, F.col("hit")) if self.has_rest else raw
 
-    return {path: column_type(seen) for path, seen in kinds.items() if seen != {"object"}}
+
+def _starts(path: Path) -> list[Path]:
+    return [path[: depth + 1] for depth in range(len(path))]
+
+
+def infer_fields(raw: DataFrame) -> Fields:
+    """The fields of the readable hits' documents and envelopes: the most frequent, as many as a table may have."""
+    found = readable_texts(raw.select("hit")).mapInArrow(_list_fields, "path array<string>, kind string, hits bigint")
+    by_path = found.where("startswith(path[0], '_')").groupBy("path")
+    counted = by_path.agg(F.collect_set("kind").alias("kinds"), F.sum("hits").alias("hits"))
+    rows = counted.orderBy(F.desc("hits"), "path").limit(wide.MAX_COLUMNS + 1).collect()
+    kinds = {tuple(row.path): set(row.kinds) - {"null"} for row in sorted(rows[: wide.MAX_COLUMNS])}
+    return Fields(kinds, has_rest=len(rows) > len(kinds))
 
 
 def nest(fields: Mapping[Path, DataType]) -> StructType:
@@ -138,21 +162,16 @@ def _decode_numbered(schema: StructType) -> tuple[Column, dict[Path, str]]:
     return from_strict_json("hit", schema).cast(numbered), places
 
 
-def flatten_inferred(raw: DataFrame) -> DataFrame:
-    """One row per readable hit: the other columns of ``raw``, the envelope, and every field that any document has.
-
-    A field that is an object in some hits and something else in others gets both its members' columns and one of its
-    own, which holds the odd values.
-    """
-    rows = readable_texts(raw)
-    carried = [name for name in raw.columns if name != "hit"]
-    pending, cells, layer = infer_fields(rows), {}, 0
+def _flattened(raw: DataFrame, fields: Fields, types: Mapping[Path, DataType]) -> DataFrame:
+    """Replace ``hit`` by a column for each path of ``types``."""
+    rows, pending, cells, layer = fields.keeping_the_rest(raw), dict(types), {}, 0
+    carried = [name for name in rows.columns if name != "hit"]
     while pending:
         decoded, places = _decode_numbered(nest(pending))
         rows = rows.withColumn(f"_layer{layer}", computed_once(decoded))
         for path, place in places.items():
             cell = f"_layer{layer}.{place}"
-            hides_objects = pending.pop(path) == TEXT and layer > 0
+            hides_objects = pending.pop(path) == TEXT and "object" in fields.kinds.get(path, ())
             cells[path] = f"if(startswith({cell}, '{{'), NULL, {cell})" if hides_objects else cell
         layer += 1
 
@@ -165,3 +184,25 @@ def flatten_inferred(raw: DataFrame) -> DataFrame:
         taken.add(name.lower())
         columns.append(f"{cells[path]} AS {quoted(name)}")
     return rows.selectExpr(*map(quoted, carried), *columns)
+
+
+def flatten_inferred(raw: DataFrame) -> DataFrame:
+    """One row per readable hit: the other columns of ``raw``, the envelope, and every field that any document has.
+
+    A field that is an object in some hits and something else in others gets both its members' columns and one of its
+    own, which holds the odd values.
+    """
+    fields = infer_fields(raw)
+    return _flattened(readable_texts(raw), fields, fields.types())
+
+
+def flatten_plain(raw: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``flatten_inferred`` for every row, without the fields that hold a list in any hit.
+
+    Types follow the values, so even a mistyped one is kept. Fields of ``schema`` that no hit fills get empty columns.
+    """
+    fields = infer_fields(raw)
+    filled = {path: kinds for path, kinds in fields.kinds.items() if kinds}
+    empty = {path: kind for path, kind in leaves(schema) if path not in filled and not isinstance(kind, ArrayType)}
+    found = {path: kind for path, kind in fields.types().items() if path in filled and "array" not in filled[path]}
+    return _flattened(raw, fields, empty | found)

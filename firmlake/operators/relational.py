@@ -1,10 +1,10 @@
-"""Small building blocks: the latest row per key, unions, and the few values that become names."""
+"""Small building blocks: the latest row per key, unions, and the years that a table covers."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.nested import quoted
@@ -37,14 +37,6 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def distinct_values(frame: DataFrame, at_most: int) -> list[Row]:
-    """The sorted distinct rows, for values that become column or table names. More than ``at_most`` is an error."""
-    rows = frame.distinct().orderBy(*frame.columns).limit(at_most + 1).collect()
-    if len(rows) > at_most:
-        raise ValueError(f"More than {at_most} distinct values of {', '.join(frame.columns)}; use the long form.")
-    return rows
-
-
 def distinct_years(frame: DataFrame, year: Column | str) -> list[int]:
     """The four-digit years that occur, in order."""
-    return [row[0] for row in distinct_values(frame.select(year).toDF("year").dropna(), at_most=9_999)]
+    return sorted(row.year for row in frame.select(year).toDF("year").dropna().distinct().collect())

@@ -7,9 +7,9 @@ ignored, so a group or segment figure can win over the company's total, and one
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.values import lenient_year, number
@@ -36,18 +36,20 @@ USUAL_TAGS = (
 )
 
 
-def dated_contexts(reports: DataFrame) -> DataFrame:
-    """The report's other columns with ``identifier``, ``Year`` and ``facts``, for each context that has a value.
+def context_years(declaration: Column) -> Column:
+    """The years in which a context is dated: that of its end date and that of its instant."""
+    years = F.array(lenient_year(declaration["end_date"]), lenient_year(declaration["instant"]))
+    return F.array_distinct(F.array_compact(years))
+
 
-    A context is dated in the year of its end date and in the year of its instant.
-    """
+def dated_contexts(reports: DataFrame) -> DataFrame:
+    """The report's other columns with ``identifier``, ``Year`` and ``facts``, for each context that has a value."""
     carried = [name for name in reports.columns if name != "contexts"]
-    years = F.array_distinct(F.array(lenient_year("declaration.end_date"), lenient_year("declaration.instant")))
+    years = context_years(F.col("declaration"))
     return (
         reports.select(*carried, F.inline("contexts"))
         .where("has_value AND declaration.identifier IS NOT NULL")
         .select(*carried, "declaration.identifier", F.explode(years).alias("Year"), "facts")
-        .where("Year IS NOT NULL")
     )
 
 
@@ -94,10 +96,14 @@ def report_maps(reports: DataFrame) -> DataFrame:
     return report_cells(reports).groupBy("url", *KEY).agg(_cell_map())
 
 
-def with_tag_columns(statements: DataFrame, tags: Iterable[str] | None = None) -> DataFrame:
-    """The wide table: ``identifier``, the tags sorted by name, ``Year``. Without ``tags``, a first pass finds them."""
-    tags = wide.keys_in(statements, CELLS) if tags is None else tags
-    return wide.spread_map(statements, CELLS, wide.column_names(tags, taken=KEY, standard=USUAL_TAGS))
+def with_tag_columns(statements: DataFrame, layout: wide.Layout | None = None) -> DataFrame:
+    """The wide table: ``identifier``, the tags sorted by name, ``Year``. A first pass finds a missing ``layout``."""
+    return wide.spread_map(statements, CELLS, layout or wide.layout_of(statements, CELLS), USUAL_TAGS)
+
+
+def no_statements(spark: SparkSession) -> DataFrame:
+    """A wide table without rows, and so without tags."""
+    return spark.range(0).selectExpr("string(NULL) AS identifier", "int(NULL) AS Year")
 
 
 def as_wide(table: DataFrame) -> wide.WideTable:

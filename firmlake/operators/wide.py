@@ -2,40 +2,68 @@
 
 This stands in for ``pivot``, which for text values runs one aggregate per column over every row. Both directions go
 through JSON, whose decoder finds a field by hashing. Looking each key up in a map would scan the map once per column.
+
+No table gets more than ``MAX_COLUMNS`` such columns. If there are more keys, the most frequent ones get the columns, and
+the others keep their values in the map column ``REST``.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructField, StructType
 
 from firmlake.functions.nested import quoted
-from firmlake.operators.relational import computed_once, distinct_values
+from firmlake.operators.relational import computed_once
 from firmlake.schemas import TEXT
 
 MAX_COLUMNS = 50_000
+REST = "rare_values"
 
-_MAX_COLUMNS_OF_ALL_YEARS = 1_000_000
 _SUFFIXED = re.compile(r"(.*?)(_[0-9a-f]{6})\2*", re.DOTALL)
 
 
-def keys_in(frame: DataFrame, source: str) -> list[str]:
-    """The keys that occur in the map column ``source``."""
-    return [row.key for row in distinct_values(frame.select(F.explode(F.map_keys(source)).alias("key")), MAX_COLUMNS)]
+@dataclass(frozen=True)
+class Layout:
+    """The ``keys`` that get a column, and whether there are others."""
+
+    keys: tuple[str, ...] = ()
+    has_rest: bool = False
+
+    @classmethod
+    def of(cls, ranked: Sequence[str], has_rest: bool = False) -> Layout:
+        """The layout for keys that are given most frequent first."""
+        return cls(tuple(ranked[:MAX_COLUMNS]), has_rest or len(ranked) > MAX_COLUMNS)
+
 
+def layout_of(frame: DataFrame, source: str) -> Layout:
+    """The layout for the map column ``source``."""
+    counted = frame.select(F.explode(F.map_keys(source)).alias("key")).groupBy("key").count()
+    return Layout.of([row.key for row in counted.orderBy(F.desc("count"), "key").limit(MAX_COLUMNS + 1).collect()])
 
-def keys_by_year(frame: DataFrame, year: str, source: str) -> dict[int, list[str]]:
-    """For each year that has a row, the keys that occur in its maps. One job serves all years."""
+
+def layouts_by_year(frame: DataFrame, year: str, source: str) -> dict[int, Layout]:
+    """The layout of each year that has a row. One job serves all years, and returns little but the column names."""
     pairs = frame.select(F.col(year).alias("year"), F.explode_outer(F.map_keys(source)).alias("key"))
+    place = F.row_number().over(Window.partitionBy("year").orderBy(F.isnull("key"), F.desc("count"), "key"))
+    ranked = pairs.where("year IS NOT NULL").groupBy("year", "key").count().withColumn("place", place)
     keys: dict[int, list[str]] = {}
-    for row in distinct_values(pairs.where("year IS NOT NULL"), _MAX_COLUMNS_OF_ALL_YEARS):
+    for row in sorted(ranked.where(F.col("place") <= MAX_COLUMNS + 1).select("year", "place", "key").collect()):
         keys.setdefault(row.year, []).extend([] if row.key is None else [row.key])
-    return keys
+    return {year: Layout.of(own) for year, own in keys.items()}
+
+
+def common_layout(layouts: Iterable[Layout]) -> Layout:
+    """The layout for several tables stacked. The keys that most of them have come first."""
+    layouts = list(layouts)
+    uses = Counter(key for layout in layouts for key in layout.keys)
+    return Layout.of(sorted(uses, key=lambda key: (-uses[key], key)), any(layout.has_rest for layout in layouts))
 
 
 def suffix(key: str) -> str:
@@ -73,37 +101,41 @@ def _text_fields(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, TEXT) for name in names])
 
 
-def spread_map(frame: DataFrame, source: str, names: Mapping[str, str]) -> DataFrame:
-    """Put one column per key of ``names`` in the place of the map column ``source``."""
-    if not names:
-        return frame.drop(source)
-    cells = _reshaped(F.col(source), _text_fields(names)).cast(_text_fields(names.values()))
-    return frame.select(*(F.inline(F.array(cells)) if name == source else quoted(name) for name in frame.columns))
+def spread_map(frame: DataFrame, source: str, layout: Layout, standard: Iterable[str] = ()) -> DataFrame:
+    """Put the layout's columns in the place of the map column ``source``. ``standard`` keys keep their plain names."""
+    names = column_names(layout.keys, {*frame.columns, REST} - {source}, standard)
+    spread = []
+    if names:
+        cells = _reshaped(F.col(source), _text_fields(names)).cast(_text_fields(names.values()))
+        spread.append(F.inline(F.array(cells)))
+    if layout.has_rest:
+        spread.append(F.map_filter(source, lambda key, value: ~key.isin(list(names)) & value.isNotNull()).alias(REST))
+    at, others = frame.columns.index(source), list(map(quoted, frame.columns))
+    return frame.select(*others[:at], *spread, *others[at + 1 :])
 
 
 class WideTable:
     """A table in which the columns whose name passes ``is_cell`` were made from map keys."""
 
     def __init__(self, frame: DataFrame, is_cell: Callable[[str], bool]):
+        names = [name for name in frame.columns if name != REST]
         self._frame = frame
-        self._cells = {key_of(name): quoted(name) for name in frame.columns if is_cell(name)}
-        self.other_columns = [quoted(name) for name in frame.columns if not is_cell(name)]
-
-    @property
-    def keys(self) -> list[str]:
-        """The keys that have a column."""
-        return list(self._cells)
+        self._cells = {key_of(name): quoted(name) for name in names if is_cell(name)}
+        self.other_columns = [quoted(name) for name in names if not is_cell(name)]
+        self.layout = Layout(tuple(self._cells), REST in frame.columns)
+        self._rest = REST if self.layout.has_rest else "CAST(map() AS map<string, string>)"
 
     def cells(self, keys: Iterable[str]) -> list[str]:
-        """SQL expressions for the cells of ``keys``, named by key; null for a key that has no column."""
-        return [f"{self._cells.get(key, 'string(NULL)')} AS {quoted(key)}" for key in keys]
+        """SQL expressions for the cells of ``keys``, named by key; null for a key that the table doesn't have."""
+        return [f"{self._cells.get(key, f'{self._rest}[{key!r}]')} AS {quoted(key)}" for key in keys]
 
     def cell_count(self, name: str) -> str:
         """An SQL expression for the number of a row's cells that are not null."""
-        return f"size(array_compact(array({', '.join(self._cells.values())}))) AS {name}"
+        return f"size(array_compact(array({', '.join(self._cells.values())}))) + size({self._rest}) AS {name}"
 
     def gathered(self, target: str) -> DataFrame:
         """Undo ``spread_map``: put the cells that are not null into the map column ``target``."""
         cells = F.expr(f"struct({', '.join(self._cells.values())})").cast(_text_fields(self._cells))
-        filled = computed_once(_reshaped(cells, MapType(TEXT, TEXT)))
-        return self._frame.select(*self.other_columns, filled.alias(target))
+        filled = _reshaped(cells, MapType(TEXT, TEXT))
+        whole = F.map_concat(filled, REST) if self.layout.has_rest else filled
+        return self._frame.select(*self.other_columns, computed_once(whole).alias(target))

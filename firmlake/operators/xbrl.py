@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from firmlake.functions.values import clean_tag, day, number
+from firmlake.operators.joins import without_copies
 from firmlake.schemas import FLAG, INT, TEXT, record
 
 # Element names in the namespace of XBRL instance documents.
@@ -176,18 +177,20 @@ def rejects(files: DataFrame) -> DataFrame:
     return rejected.selectExpr("*", "bigint(nvl(length(content), 0)) AS byte_count")
 
 
-def _context_rows(reports: DataFrame) -> DataFrame:
-    return reports.select("url", F.inline("contexts")).select("*", "declaration.*")
+def _context_rows(files: DataFrame, tags: Collection[str] | None = None, detailed: bool = False) -> DataFrame:
+    """The contexts of the usable reports. Only files with a repeated URL are shuffled, and no fact is."""
+    distinct = without_copies(files.select("url", "http_status", "content"), ["url"])
+    return parse_reports(distinct, tags, detailed).select("url", F.inline("contexts")).select("*", "declaration.*")
 
 
 def contexts(files: DataFrame) -> DataFrame:
     """The entity and period of every declared context, as text."""
-    declared = _context_rows(read_reports(files, tags=())).where("declaration IS NOT NULL")
+    declared = _context_rows(files, tags=()).where("declaration IS NOT NULL")
     return declared.select("url", "contextRef", "identifier", "start_date", "end_date", "instant")
 
 
 def _detailed_facts(files: DataFrame) -> DataFrame:
-    return _context_rows(read_reports(files, detailed=True)).select("*", F.inline("facts"))
+    return _context_rows(files, detailed=True).select("*", F.inline("facts"))
 
 
 def long_facts(files: DataFrame) -> DataFrame:

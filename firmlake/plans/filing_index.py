@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from firmlake.concurrency import for_each
 from firmlake.operators import filings, wide
 from firmlake.operators.flatten import leaves
-from firmlake.operators.hits import decode_hits, filing_schema, readable_texts
+from firmlake.operators.hits import decode_hits, filing_schema
 from firmlake.operators.json_profile import infer_fields, nest
 from firmlake.operators.relational import union_all
 from firmlake.plans.naming import FILINGS, FORMATS, require_choice, with_year
@@ -24,12 +23,12 @@ from firmlake.storage.scratch import stage, temporary_stages
 log = logging.getLogger(__name__)
 
 
-def _schema(raw: DataFrame, infer: bool) -> StructType:
-    """The declared schema, extended on request by whatever else the documents hold."""
+def decode_filings(raw: DataFrame, infer: bool) -> DataFrame:
+    """Decode under the declared schema, extended on request by whatever else the documents hold."""
     if not infer:
-        return FILING_HIT
-    declared, found = dict(leaves(FILING_HIT)), infer_fields(readable_texts(raw))
-    return nest(declared | {path: kind for path, kind in found.items() if path not in declared})
+        return decode_hits(raw, FILING_HIT)
+    fields = infer_fields(raw)
+    return decode_hits(fields.keeping_the_rest(raw), nest(dict(leaves(FILING_HIT)) | fields.undeclared(FILING_HIT)))
 
 
 def _set_aside(rows: DataFrame, output: str, name: str, what: str) -> None:
@@ -45,7 +44,7 @@ def _set_aside_unreadable(decoded: DataFrame, output: str, name: str) -> None:
 
 def _decoded(raw: DataFrame, infer: bool) -> DataFrame:
     """The decoded hits, keeping the text of the unreadable ones only."""
-    return decode_hits(raw, _schema(raw, infer)).withColumn("hit", F.when(~F.col("readable"), F.col("hit")))
+    return decode_filings(raw, infer).withColumn("hit", F.when(~F.col("readable"), F.col("hit")))
 
 
 def save_filings(
@@ -55,11 +54,13 @@ def save_filings(
     file_format: str = "parquet",
     infer: bool = False,
     base: str = FILINGS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Save all filings, or those whose period starts or ends in ``year``, as ``{base}[_{year}]``. A rerun replaces it.
 
     ``raw`` has ``hit_no`` and the JSON text ``hit``. Unreadable hits go to ``{base}[_{year}]_unreadable``. With
     ``infer``, undeclared fields get columns too. Format 'json' saves the untransformed hits instead of the flat table.
+    ``carry`` names further columns of ``raw`` that the flat table keeps.
     """
     require_choice("format", file_format, FORMATS)
     spark, name = raw.sparkSession, with_year(base, year)
@@ -74,7 +75,7 @@ def save_filings(
         decoded = decoded.where(~F.col("readable") | F.array_contains(filings.period_years(), year))
     with temporary_stages(spark):
         # The columns are known only after a pass over all hits. Staging that pass saves decoding them again.
-        flat = stage(filings.with_link_map(decoded, carry=["hit_no", "hit", "readable"]))
+        flat = stage(filings.with_link_map(decoded, carry=["hit_no", *carry, "hit", "readable"]))
         _set_aside_unreadable(flat, output, name)
         return save_table(filings.with_url_columns(flat.where("readable").drop("hit", "readable")), output, name)
 
@@ -101,13 +102,13 @@ def backfill_filings(
     with temporary_stages(spark):
         flat = stage(filings.with_link_map(due, carry=["hit_no", "hit", "readable", "year"]), partition_by="year")
         _set_aside_unreadable(flat.where("year IS NULL"), output, base)
-        keys = wide.keys_by_year(flat, "year", filings.LINKS)
+        layouts = wide.layouts_by_year(flat, "year", filings.LINKS)
 
         def save_year(year: int) -> None:
             rows = flat.where(F.col("year") == year).drop("hit", "readable", "year")
-            save_table(filings.with_url_columns(rows, keys.get(year, ())), output, with_year(base, year))
+            save_table(filings.with_url_columns(rows, layouts.get(year, wide.Layout())), output, with_year(base, year))
 
-        return list(for_each(spark, keys if named is None else named, save_year))
+        return list(for_each(spark, layouts if named is None else named, save_year))
 
 
 def read_filing_years(spark: SparkSession, output: str, base: str = FILINGS) -> DataFrame:
@@ -115,13 +116,12 @@ def read_filing_years(spark: SparkSession, output: str, base: str = FILINGS) ->
     years = saved_years(spark, output, base)
     if not years:
         no_hits = decode_hits(spark.createDataFrame([], FILING_HITS_TABLE), FILING_HIT)
-        return filings.with_url_columns(filings.with_link_map(no_hits), ()).selectExpr("*", "int(NULL) AS year")
+        return filings.with_link_map(no_hits).drop(filings.LINKS).selectExpr("*", "int(NULL) AS year")
 
     tables = for_each(spark, years, lambda year: filings.as_wide(load_table(spark, output, with_year(base, year))))
-    keys = {key for table in tables.values() for key in table.keys}
     # Matched by document key: keys that differ only in case may have been named differently from year to year.
     stacked = union_all(table.gathered(filings.LINKS).withColumn("year", F.lit(year)) for year, table in tables.items())
-    return filings.with_url_columns(stacked, keys)
+    return filings.with_url_columns(stacked, wide.common_layout(table.layout for table in tables.values()))
 
 
 def stack_filing_years(spark: SparkSession, output: str, base: str = FILINGS) -> DataFrame:

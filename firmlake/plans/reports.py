@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.operators import xbrl
+from firmlake.operators.relational import distinct_years
 from firmlake.sources.reports import ReportArchive, ReportSource
 from firmlake.storage.commits import Keyed, TableSet
 from firmlake.storage.parquet import save_table
@@ -16,8 +17,20 @@ from firmlake.storage.scratch import stage, temporary_stages
 
 log = logging.getLogger(__name__)
 
-FETCHED = "fetched"
-URLS_PER_COMMIT = 50_000_000
+FETCHED, MISSING = "fetched", "missing"
+
+
+@dataclass(frozen=True)
+class _ArchiveByYear(ReportArchive):
+    """Fetched ``files`` in a folder per report year. The ``outcomes`` tell each URL's folder, or how it failed."""
+
+    outcomes: DataFrame
+
+    def answers(self, urls: DataFrame, exact: bool = True) -> DataFrame:
+        known = stage(self.outcomes.join(urls.select("url"), "url", "left_semi"))
+        files = self.files.where(F.col("report_year").isin(distinct_years(known, "report_year")))
+        failures = known.where(~F.col("outcome").isin(FETCHED, MISSING)).select("url", "http_status")
+        return ReportArchive(files).answers(urls, exact).unionByName(failures, allowMissingColumns=True)
 
 
 class FetchedReports:
@@ -31,20 +44,23 @@ class FetchedReports:
         """Whether anything has been saved in the output folder."""
         return self._tables.commits > 0
 
-    def fetch(self, urls: DataFrame, source: ReportSource, urls_per_commit: int = URLS_PER_COMMIT) -> None:
+    def fetch(self, links: DataFrame, source: ReportSource) -> None:
         """Request every ``url`` that hasn't been saved yet, earlier failures included.
 
-        The work is committed in portions, so a stop loses at most one portion's requests.
+        A report is filed under the first ``report_year`` that links it. Answers from the web are committed in portions,
+        so a stop loses at most one portion's requests.
         """
         tables = self._tables
-        wanted = urls.select("url").distinct()
+        wanted = links.groupBy("url").agg(F.coalesce(F.min("report_year"), F.lit(0)).alias("report_year"))
         if tables.commits:
             wanted = wanted.join(self.outcomes().where(F.col("outcome") == FETCHED), "url", "left_anti")
         with temporary_stages(tables.spark):
             wanted = stage(wanted)
-            portions = max(1, math.ceil(wanted.count() / urls_per_commit))
-            for portion in range(portions):
-                self._fetch_portion(wanted.where(F.pmod(F.xxhash64("url"), portions) == portion), source)
+            portions = source.portions(wanted.count())
+            # Salted by the run, or what an earlier run left over would all fall into the last portions.
+            portion = F.pmod(F.xxhash64("url", F.lit(tables.commits)), portions)
+            for number in range(portions):
+                self._fetch_portion(wanted.where(portion == number), source)
 
         failures = dict(self.failures().groupBy("outcome").count().collect())
         if failures:
@@ -58,16 +74,15 @@ class FetchedReports:
             .otherwise(FETCHED)
         )
         with temporary_stages(self._tables.spark), self._tables.commit():
-            answers = self._tables.write(
-                "answers",
-                source.answers(urls)
+            answers = (
+                source.with_answers(urls)
                 .withColumn("outcome", outcome)
                 .withColumn("content", F.when(F.col("outcome") == FETCHED, F.col("content")))
-                .dropDuplicates(["url"])
-                .withColumns({"byte_count": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}),
+                .withColumns({"byte_count": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)})
             )
-            outcomes = urls.join(answers.drop("content"), "url", "left").fillna("missing", ["outcome"])
-            self._tables.write("outcomes", outcomes.select("url", "outcome", "http_status", "byte_count", "sha256"))
+            saved = self._tables.write("answers", answers, partition_by="report_year")
+            described = saved.select("url", "outcome", "http_status", "byte_count", "sha256")
+            self._tables.write("outcomes", urls.join(described, "url", "left").fillna(MISSING, ["outcome"]))
 
     def outcomes(self) -> DataFrame:
         """Per URL: 'fetched' with its size and checksum, or 'missing', 'no_answer', 'http_error' or 'empty'."""
@@ -78,8 +93,8 @@ class FetchedReports:
         return self.outcomes().where(F.col("outcome") != FETCHED)
 
     def archive(self) -> ReportArchive:
-        """The fetched reports, as a source for the statement jobs."""
-        return ReportArchive(self._tables.read("answers").where(F.col("outcome") == FETCHED))
+        """The fetched reports, as a source for the statement jobs. A job reads only the years that it needs."""
+        return _ArchiveByYear(self._tables.read("answers").where(F.col("outcome") == FETCHED), self.outcomes())
 
 
 def save_facts(files: DataFrame, output: str) -> DataFrame:

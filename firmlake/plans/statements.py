@@ -9,10 +9,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.concurrency import for_each
-from firmlake.operators import statements, wide, xbrl
+from firmlake.concurrency import for_each, together
+from firmlake.operators import statements, wide
 from firmlake.operators.filings import annual_reports, first_links
 from firmlake.operators.relational import distinct_years, union_all
+from firmlake.operators.supplies import UNANSWERED, Supplies
 from firmlake.plans.naming import STATEMENTS, with_year
 from firmlake.sources.reports import ReportSource
 from firmlake.storage.parquet import load_table, replace_partitions, save_table, saved_years, table_path
@@ -23,12 +24,22 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class YearsReport:
-    """What became of each year of a run."""
+    """What became of each year of a run. A year is ``unanswered`` if the server was down for all its reports."""
 
     written: dict[int, DataFrame] = field(default_factory=dict)
     skipped: list[int] = field(default_factory=list)
+    unanswered: list[int] = field(default_factory=list)
     failed: dict[int, Exception] = field(default_factory=dict)
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether no year is left for another run."""
+        return not self.failed and not self.unanswered
+
+    def tables(self, spark: SparkSession) -> list[DataFrame]:
+        """The written tables, or one without rows if there are none."""
+        return list(self.written.values()) or [statements.no_statements(spark)]
+
     def raise_failures(self) -> YearsReport:
         """Fail if any year did, for a caller that needs them all."""
         if self.failed:
@@ -44,8 +55,9 @@ def year_range(first: int, last: int | None = None) -> range:
 
 
 def save_year(filings: DataFrame, reports: ReportSource, output: str, year: int, base: str = STATEMENTS) -> DataFrame:
-    """Save and return one year's wide table, replacing an earlier one."""
-    return save_years(filings, reports, output, year, resume=False, base=base).raise_failures().written[year]
+    """Save and return one year's wide table, replacing an earlier one. An outage saves nothing and gives no rows."""
+    report = save_years(filings, reports, output, year, resume=False, base=base)
+    return report.raise_failures().tables(filings.sparkSession)[0]
 
 
 def save_years(
@@ -57,15 +69,22 @@ def save_years(
     resume: bool = True,
     order: Column | None = None,
     base: str = STATEMENTS,
+    retry: bool = False,
 ) -> YearsReport:
     """Save ``{base}_{year}`` for a range of years, from a flat filing table and the reports it links.
 
     A year in the range that has no statement gets an empty table. Without a range, every year that has a statement is
     saved. A year that fails is reported, and the others go on. With ``resume``, years whose table is whole are skipped.
     Missing and unusable reports are listed, with the reason, in ``{base}_skipped``.
+
+    A year whose requests all end in timeouts or server errors is not saved, so the next run takes it up again. With
+    ``retry``, so does a run with the saved years in which only some requests ended that way.
     """
     years = None if first_year is None else year_range(first_year, last_year)
     finished = saved_years(filings.sparkSession, output, base) if resume else []
+    if retry and finished:
+        unanswered = load_table(filings.sparkSession, output, f"{base}_skipped").where(F.col("reason") == UNANSWERED)
+        finished = sorted(set(finished) - set(distinct_years(unanswered, "report_year")))
     report = YearsReport(skipped=[year for year in finished if years is None or year in years])
     with temporary_stages(filings.sparkSession):
         links = first_links(annual_reports(filings, years, order)).where(~F.col("report_year").isin(finished))
@@ -90,9 +109,15 @@ class _Run:
         """Read all the years' reports in one pass. If that fails, find the years at fault by taking each alone."""
         if not years:
             return
+        spark, links = self.links.sparkSession, self.links.where(F.col("report_year").isin(*years))
         try:
-            maps = self._statement_maps(years)
-            tags = wide.keys_by_year(maps, "Year", statements.CELLS)
+            supplies = Supplies(links, self.reports.answers(links, exact=False))
+            maps, layouts, outages = together(
+                spark,
+                supplies.statements,
+                lambda: wide.layouts_by_year(supplies.by_report(), "Year", statements.CELLS),
+                lambda: self._list_skipped(supplies.outcomes(), years),
+            )
         except Exception as error:
             if len(years) == 1:
                 self._fail(years[0], error)
@@ -104,36 +129,34 @@ class _Run:
 
         def save_table_of(year: int) -> None:
             try:
-                table = statements.with_tag_columns(maps.where(F.col("Year") == year), tags.get(year, ()))
+                table = statements.with_tag_columns(maps.where(F.col("Year") == year), layouts.get(year, wide.Layout()))
                 self.report.written[year] = save_table(table, self.output, with_year(self.base, year))
             except Exception as error:
                 self._fail(year, error)
 
-        for_each(maps.sparkSession, years if self.keep_empty else tags, save_table_of)
+        self.report.unanswered += outages
+        for_each(spark, sorted(set(years) - set(outages)) if self.keep_empty else layouts, save_table_of)
 
     def _fail(self, year: int, error: Exception) -> None:
         log.error("The statements of %d failed.", year, exc_info=error)
         self.report.failed[year] = error
 
-    def _statement_maps(self, years: Sequence[int]) -> DataFrame:
-        links = self.links.where(F.col("report_year").isin(*years))
-        files = self.reports.answers(links, exact=False)
-        parsed = stage(xbrl.parse_reports(files).select("url", "reason", "contexts"))
-        self._list_skipped(links, parsed, years)
-        cells = statements.statement_cells(links, xbrl.usable_reports(parsed))
-        return stage(statements.statement_maps(cells), partition_by="Year")
-
-    def _list_skipped(self, links: DataFrame, parsed: DataFrame, years: Sequence[int]) -> None:
-        skipped = stage(xbrl.with_reason(links.select("url", "report_year"), parsed).where("reason IS NOT NULL"))
+    def _list_skipped(self, outcomes: DataFrame, years: Sequence[int]) -> list[int]:
+        """Save the reports that can't be used, and return the years in which no request was answered."""
         path = table_path(self.output, f"{self.base}_skipped")
-        replace_partitions(skipped, path, "report_year", years)
-        if count := skipped.count():
+        replace_partitions(outcomes.where("reason IS NOT NULL").distinct(), path, "report_year", years)
+        is_outage = F.bool_and(F.col("reason").eqNullSafe(UNANSWERED)).alias("is_outage")
+        by_year = outcomes.groupBy("report_year").agg(F.count("reason").alias("skipped"), is_outage).collect()
+        if count := sum(row.skipped for row in by_year):
             log.warning("%d reports are missing or unusable; see %s.", count, path)
+        if outages := sorted(row.report_year for row in by_year if row.is_outage):
+            log.warning("No request for a report of %s was answered. These years are left for another run.", outages)
+        return outages
 
 
 def save_all_years_together(links: DataFrame, files: DataFrame, output: str, base: str = STATEMENTS) -> DataFrame:
     """Save all years' statements as the one wide table ``{base}``, and return its cells in long form."""
-    maps = stage(statements.statement_maps(statements.statement_cells(links, xbrl.read_reports(files))))
+    maps = Supplies(stage(links), files).statements()
     save_table(statements.with_tag_columns(maps), output, base)
     return statements.cells_of_maps(maps)
 
@@ -147,6 +170,6 @@ def read_years(spark: SparkSession, output: str, base: str = STATEMENTS) -> dict
 def stack_years(tables: Iterable[DataFrame]) -> DataFrame:
     """Yearly wide tables as one, matched by tag, with null where a year lacks one."""
     yearly = [statements.as_wide(table) for table in tables]
-    tags = {tag for table in yearly for tag in table.keys}
+    layout = wide.common_layout(table.layout for table in yearly)
     maps = union_all(table.gathered(statements.CELLS) for table in yearly)
-    return statements.with_tag_columns(maps.select("identifier", statements.CELLS, "Year"), tags)
+    return statements.with_tag_columns(maps.select("identifier", statements.CELLS, "Year"), layout)

@@ -9,7 +9,7 @@ from firmlake.operators import filings
 from firmlake.operators.hits import filing_schema, readable_hits
 from firmlake.plans import filing_index
 from firmlake.queries.defaults import STUDY_YEARS
-from firmlake.sources.landing import read_for_parsing, read_table
+from firmlake.sources.landing import read_table
 from firmlake.storage.scratch import new_folder
 
 _COMMON_DOCUMENTS = (
@@ -24,7 +24,7 @@ _COMMON_DOCUMENTS = (
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_for_parsing(spark, folder, "filing_hits")
+    return read_table(spark, folder, "filing_hits")
 
 
 def filing_index_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,18 +15,18 @@ from firmlake.plans.amendments import AmendedStatements
 from firmlake.plans.filing_index import save_filings
 from firmlake.plans.statements import save_all_years_together, save_year, save_years
 from firmlake.queries.defaults import REPORT_YEAR, STATEMENT_YEARS
-from firmlake.sources.landing import read_for_parsing, read_table
+from firmlake.sources.landing import read_table
 from firmlake.sources.reports import ReportArchive
 from firmlake.storage.parquet import save_table
 from firmlake.storage.scratch import new_folder
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_for_parsing(spark, folder, "report_files")
+    return read_table(spark, folder, "report_files")
 
 
 def _filings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_for_parsing(spark, folder, "filing_hits")
+    return read_table(spark, folder, "filing_hits")
 
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def report_fetch_job(spark: SparkSession, folder: str) -> DataFrame:
     fetched = reports.FetchedReports(spark, new_folder(spark, "reports"))
     archive = ReportArchive(read_table(spark, folder, "report_files"))
     fetched.fetch(filings.linked_reports(_filings(spark, folder)), archive)
-    return fetched.outcomes()
+    return fetched.outcomes().drop("report_year")
 
 
 def xbrl_contexts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,11 +77,11 @@ def statements_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def statements_year_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the wide statement tables of 2017 to 2024, and return all their cells."""
+    """Save the wide statement tables of 2017 to 2024, and return all their cells. A failed year is logged."""
     output = new_folder(spark, "statements")
     flat = save_filings(_filings(spark, folder), output)
     report = save_years(flat, ReportArchive(_files(spark, folder)), output, STATEMENT_YEARS[0], STATEMENT_YEARS[-1])
-    return union_all(statements.cells_of_wide(table) for table in report.raise_failures().written.values())
+    return union_all(statements.cells_of_wide(table) for table in report.tables(spark))
 
 
 def statements_amendment_upsert(spark: SparkSession, folder: str) -> DataFrame:

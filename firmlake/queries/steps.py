@@ -9,18 +9,19 @@ from firmlake.functions import company, documents, nested, values
 from firmlake.operators import filings, flatten, panel, scrolls, statements, xbrl
 from firmlake.operators.companies import distinct_updates
 from firmlake.operators.hits import decode_hits, filing_schema, readable_hits
+from firmlake.operators.supplies import Supplies
 from firmlake.plans import company_panel, filing_index
 from firmlake.plans.statements import save_years, stack_years
 from firmlake.queries.defaults import REPORT_YEAR, STATEMENT_YEARS
 from firmlake.schemas import COMPANY_HIT, FILING_HIT
-from firmlake.sources.landing import read_for_parsing, read_table
+from firmlake.sources.landing import read_table
 from firmlake.sources.reports import ReportArchive
 from firmlake.sources.search_index import COMPANY_INDEX, FILING_INDEX
 from firmlake.storage.scratch import new_folder, stage
 
 
 def _raw_filings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_for_parsing(spark, folder, "filing_hits")
+    return read_table(spark, folder, "filing_hits")
 
 
 def _updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +29,7 @@ def _updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_for_parsing(spark, folder, "report_files")
+    return read_table(spark, folder, "report_files")
 
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,13 +48,15 @@ def scan_hits_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_company_index(spark: SparkSession, folder: str) -> DataFrame:
     """The hits of the company index's complete reads, as rows of the main table."""
-    hits = scrolls.audit(read_table(spark, folder, "company_pages"), COMPANY_INDEX.attempts).hits()
+    pages = stage(scrolls.parse_pages(read_table(spark, folder, "company_pages")))
+    hits = scrolls.audit(pages, COMPANY_INDEX.attempts).hits()
     return panel.main_table(decode_hits(hits.where("complete"), COMPANY_HIT), carry=scrolls.HIT_ORDER)
 
 
 def scan_filing_index(spark: SparkSession, folder: str) -> DataFrame:
     """The hits of the filing index's complete reads, flat and without their documents."""
-    hits = scrolls.audit(read_table(spark, folder, "filing_pages"), FILING_INDEX.attempts).hits()
+    pages = stage(scrolls.parse_pages(read_table(spark, folder, "filing_pages")))
+    hits = scrolls.audit(pages, FILING_INDEX.attempts).hits()
     decoded = decode_hits(hits.where("complete"), FILING_HIT)
     return flatten.flatten_structs(flatten.unwrap_hits(decoded, scrolls.HIT_ORDER), lists="drop")
 
@@ -207,7 +210,7 @@ def first_fact_per_tag(spark: SparkSession, folder: str) -> DataFrame:
 
 def statements_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The statements of all report years, with a column for every tag."""
-    return statements.with_tag_columns(stage(statements.statement_maps(first_fact_per_tag(spark, folder))))
+    return statements.with_tag_columns(Supplies(stage(_links(spark, folder)), _files(spark, folder)).statements())
 
 
 def union_fact_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,4 +218,4 @@ def union_fact_batches(spark: SparkSession, folder: str) -> DataFrame:
     output = new_folder(spark, "statements")
     flat = filings.report_columns(_raw_filings(spark, folder))
     report = save_years(flat, ReportArchive(_files(spark, folder)), output, STATEMENT_YEARS[0], STATEMENT_YEARS[-1])
-    return stack_years(report.raise_failures().written.values())
+    return stack_years(report.tables(spark))

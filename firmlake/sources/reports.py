@@ -6,14 +6,13 @@ import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from firmlake.operators.joins import having_keys, probably_having_keys
+from firmlake.operators.joins import Lookup, having_keys, probably_having_keys, without_copies
 from firmlake.schemas import REPORT_FILES_TABLE, narrowed
 from firmlake.sources import http
 from firmlake.storage.scratch import stage
@@ -23,6 +22,7 @@ BATCH_SIZE = 1_000
 _ANSWER = narrowed(REPORT_FILES_TABLE, "url", "http_status", "content")
 _TIMEOUT = 60
 _ANSWERS_IN_MEMORY = 64
+_MAX_PORTIONS = 16
 
 
 class ReportSource(Protocol):
@@ -34,6 +34,12 @@ class ReportSource(Protocol):
         A caller that joins on the URL later anyway can do without ``exact``, and may then get a few other URLs too.
         """
 
+    def with_answers(self, rows: DataFrame) -> DataFrame:
+        """Add ``http_status`` and ``content`` to staged rows with distinct ``url`` values. Unknown ones drop out."""
+
+    def portions(self, urls: int) -> int:
+        """In how many portions to save the answers to so many URLs, so that a stop wastes few requests."""
+
 
 @dataclass(frozen=True)
 class ReportArchive:
@@ -42,9 +48,20 @@ class ReportArchive:
     files: DataFrame
 
     def answers(self, urls: DataFrame, exact: bool = True) -> DataFrame:
-        """The archived rows of the URLs. Without ``exact``, no file is shuffled however many are wanted."""
+        """The archived rows of the URLs. Without ``exact``, no file is shuffled for up to eight million URLs."""
         return (having_keys if exact else probably_having_keys)(self.files.select(*_ANSWER.names), urls, ["url"])
 
+    def with_answers(self, rows: DataFrame) -> DataFrame:
+        """Each row with one copy of its archived answer. The files are shuffled only if the rows are too many."""
+        wanted = Lookup(rows, ["url"])
+        if wanted.is_small:
+            return wanted.onto(without_copies(self.files.select(*_ANSWER.names), ["url"]))
+        return self.answers(rows, exact=False).dropDuplicates(["url"]).join(rows, "url")
+
+    def portions(self, urls: int) -> int:
+        """One: reading again costs no request, and each portion would scan the archive."""
+        return 1
+
 
 @dataclass(frozen=True)
 class ReportServer:
@@ -59,16 +76,28 @@ class ReportServer:
     transport: http.Transport = http.send
 
     def answers(self, urls: DataFrame, exact: bool = True) -> DataFrame:
-        """Fetch just these URLs. The answers are staged, so nothing done with them later fetches again."""
-        transport, connections, schema = self.transport, self.connections, to_arrow_schema(_ANSWER)
+        """Fetch just these URLs, each once."""
+        return self.with_answers(stage(urls.select("url").distinct()))
+
+    def with_answers(self, rows: DataFrame) -> DataFrame:
+        """Fetch each row's URL. The answers are staged, so nothing done with them later fetches again."""
+        transport, connections = self.transport, self.connections
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(connections) as pool:
-                for some in batched((url for batch in batches for url in batch["url"].to_pylist()), _ANSWERS_IN_MEMORY):
-                    statuses, contents = zip(*pool.map(lambda url: transport(http.Request("GET", url, _TIMEOUT)), some))
-                    yield pa.record_batch([list(some), list(statuses), list(contents)], schema=schema)
+                for batch in batches:
+                    for start in range(0, len(batch), _ANSWERS_IN_MEMORY):
+                        some = batch.slice(start, _ANSWERS_IN_MEMORY)
+                        requests = [http.Request("GET", url, _TIMEOUT) for url in some["url"].to_pylist()]
+                        statuses, contents = zip(*pool.map(transport, requests))
+                        some = some.append_column("http_status", pa.array(statuses, pa.int32()))
+                        yield some.append_column("content", pa.array(contents, pa.binary()))
 
         # Short rows hide long waits, so the tasks are sized by the number of URLs and not by bytes.
-        wanted = stage(urls.select("url").distinct())
-        tasks = max(1, min(self.max_tasks, math.ceil(wanted.count() / self.batch_size)))
-        return stage(wanted.repartition(tasks, "url").mapInArrow(fetch, _ANSWER))
+        tasks = max(1, min(self.max_tasks, math.ceil(rows.count() / self.batch_size)))
+        schema = StructType([*rows.schema, _ANSWER["http_status"], _ANSWER["content"]])
+        return stage(rows.repartition(tasks, "url").mapInArrow(fetch, schema))
+
+    def portions(self, urls: int) -> int:
+        """Sixteen, unless that would leave connections idle."""
+        return max(1, min(_MAX_PORTIONS, urls // self.connections))

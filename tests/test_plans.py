@@ -5,6 +5,7 @@ import re
 import pytest
 
 from firmlake.operators.panel import HISTORY_LISTS, PANEL_TABLES, panel_table
+from firmlake.operators.supplies import Supplies, linked_maps
 from firmlake.queries import companies, filings, intake, statements
 from firmlake.sources.landing import read_table
 
@@ -70,3 +71,16 @@ def test_json_is_decoded_once(spark, odd_folder, plan_of, query):
 def test_reports_are_parsed_once_where_they_are_read(spark, odd_folder, plan_of, query):
     _, below_parser = plan_of(query(spark, odd_folder)).split("MapInArrow")
     assert "Exchange" not in below_parser.partition("FileScan")[0]
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_statements_shuffle_their_values_once_and_no_files(spark, odd_folder, plan_of):
+    files = read_table(spark, odd_folder, "report_files")
+    links = files.selectExpr("url", "2022 AS report_year", "url AS rank")
+    above_parser, below_parser = plan_of(linked_maps(links, files)).split("MapInArrow")
+    assert above_parser.count("Exchange hashpartitioning") == 2  # One for the links and one for the maps.
+    assert "Exchange hashpartitioning" not in below_parser + plan_of(Supplies(links, files).statements())
+
+
+def test_facts_are_never_shuffled(spark, odd_folder, plan_of):
+    assert "Exchange" not in plan_of(statements.xbrl_numeric_facts(spark, odd_folder)).partition("MapInArrow")[0]

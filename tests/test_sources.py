@@ -1,12 +1,19 @@
 """The live sources against transports that answer from memory, and dumps on disk."""
 
+import io
 import json
+import socket
 from dataclasses import dataclass, field
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
+from firmlake.functions.json_items import indented, load_with_items
 from firmlake.operators.filings import linked_reports
 from firmlake.plans.download import download_companies, download_filings
 from firmlake.plans.reports import FetchedReports
@@ -16,7 +23,7 @@ from firmlake.sources.reports import ReportServer
 from firmlake.sources.search_index import COMPANY_INDEX, FILING_INDEX, ScrollClient
 from tests import brute_force, transports
 from tests.compare import assert_rows, rows_of
-from tests.documents import filing, filing_hits, frame
+from tests.documents import filing, filing_hits, frame, table
 
 cloudpickle.register_pickle_by_value(transports)
 
@@ -86,6 +93,16 @@ def test_only_web_addresses_are_requested(tmp_path):
         assert http.send(http.Request("GET", url, 1)) == http.Answer()
 
 
+def test_connecting_has_its_own_timeout(monkeypatch):
+    connection = Mock(**{"makefile.return_value": io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nok")})
+    connect = Mock(return_value=connection)
+    monkeypatch.setattr(socket, "create_connection", connect)
+    assert http.send(http.Request("GET", "http://register.example/", 300)) == http.Answer(200, b"ok")
+    assert connect.call_args.args[1] == 30
+    connection.settimeout.assert_called_once_with(300)
+    assert cloudpickle.loads(cloudpickle.dumps(http.send))(http.Request("GET", "no address", 1)) == http.Answer()
+
+
 def published(download):
     return [
         json.loads(line)
@@ -119,6 +136,47 @@ def test_a_restart_repeats_only_the_incomplete_reads(spark, tmp_path, caplog):
     assert CREDENTIALS.header()["Authorization"].encode() not in written
 
 
+def test_reads_that_ended_before_a_stop_are_not_requested_again(spark, tmp_path):
+    def run(**behaviour):
+        index = transports.Index(**behaviour)
+        return download_filings(spark, ENDPOINT, str(tmp_path), page_size=3, reads=4, transport=index)
+
+    with pytest.raises(Exception, match="stopped"):
+        run(version="first", failing={2}, stopping={3})
+    versions = ["first", "first", "second", "second"]
+    expected = [transports.hit(read, no, version) for read, version in enumerate(versions) for no in range(5)]
+    assert sorted(published(run(version="second")), key=lambda hit: hit["_id"]) == expected
+
+
+def test_numbers_and_escapes_stay_as_they_were_written(spark, tmp_path):
+    hit = r'{"_id":"æ","_source":{"amounts":[12345678901234567890.123456,25000000.50,1e400,-0.0],"none":{}}}'
+    bodies = [f'{{"hits": {{"hits": [ {hits} ], "total": 1}}, "_scroll_id": "c"}}' for hits in (hit, "")]
+    log = [dict(request_no=no, scroll_no=0, page_no=no, http_status=200, body=body) for no, body in enumerate(bodies)]
+    table(spark, "company_pages", log).write.parquet(f"{tmp_path}/recording")
+    download = download_companies(spark, f"{tmp_path}/recording", str(tmp_path))
+    assert_rows(download.hits().select("hit"), [(hit,)])
+    assert_rows(dumps.read_dump_texts(spark, download.json_folder).select("hit"), [(hit,)])
+    dumps.write_json_arrays(download.hits(), f"{tmp_path}/arrays")
+    assert "".join(dumps.read_dump_texts(spark, f"{tmp_path}/arrays").first().hit.split()) == hit
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.text(r'ab"\[]{},: '),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["a", "}", ""]), inner),
+    max_leaves=8,
+)
+
+
+@given(st.lists(JSON_VALUES, max_size=3))
+def test_items_are_cut_out_and_laid_out_like_the_standard_library_does(values):
+    text = json.dumps({"before": values, "hits": values})
+    assert load_with_items(text, ["hits"]) == {"before": values, "hits": [(v, json.dumps(v)) for v in values]}
+    assert indented(text) == json.dumps(json.loads(text), indent=4)
+    for broken in (text[:-1], text + "]", text.replace('"hits"', "1"), text.replace('"hits": [', '"hits": [NaN')):
+        with pytest.raises(ValueError):
+            load_with_items(broken, ["hits"])
+
+
 def test_a_year_of_a_recording_is_published_untransformed(spark, odd_folder, odd_register, tmp_path):
     def in_2022(hit):
         period = brute_force.get(hit, "_source.regnskab.regnskabsperiode") or {}
@@ -134,7 +192,7 @@ def test_saved_reports_are_not_fetched_again(spark, tmp_path):
     urls = linked_reports(filing_hits(spark, *(filing("2020-12-31", url) for url in ("a", "a", "b", "c", "d"))))
     first = {"a": http.Answer(200, b"\xff\x00"), "b": http.Answer(503, b"busy"), "c": http.Answer(200, b"")}
     fetched = FetchedReports(spark, str(tmp_path))
-    fetched.fetch(urls, ReportServer(batch_size=2, transport=transports.Files(first)), urls_per_commit=3)
+    fetched.fetch(urls, ReportServer(batch_size=2, transport=transports.Files(first)))
     assert_rows(fetched.failures().select("url", "outcome"), [("b", "http_error"), ("c", "empty"), ("d", "no_answer")])
 
     restarted = FetchedReports(spark, str(tmp_path))
@@ -143,6 +201,40 @@ def test_saved_reports_are_not_fetched_again(spark, tmp_path):
     assert_rows(restarted.archive().files.select("url", "content"), [("a", b"\xff\x00"), ("b", b"new"), ("c", b"new")])
 
 
+def test_a_stopped_fetch_keeps_its_earlier_portions(spark, tmp_path):
+    links = spark.range(24).selectExpr("string(id) AS url", "2020 AS report_year")
+    answers = {str(number): http.Answer(200, b"report") for number in range(24)}
+    last = {row.url for row in links.where("pmod(xxhash64(url, 0), 3) = 2").collect()}
+    with pytest.raises(Exception, match="stopped"):
+        FetchedReports(spark, str(tmp_path)).fetch(links, ReportServer(transport=transports.Files(answers, last)))
+    assert_rows(FetchedReports(spark, str(tmp_path)).archive().files.select("url"), zip(answers.keys() - last))
+
+
+def test_a_year_reads_only_its_part_of_the_fetched_reports(spark, tmp_path):
+    links = spark.sql("VALUES ('old', 2019), ('both', 2020), ('both', 2021), ('new', 2021), ('down', 2021)")
+    links, fetched = links.toDF("url", "report_year"), FetchedReports(spark, str(tmp_path))
+    answers = dict.fromkeys(["old", "both", "new"], http.Answer(200, b"report")) | {"down": http.Answer(503)}
+    fetched.fetch(links, ReportServer(transport=transports.Files(answers)))
+    # This year's files are deliberately corrupted, so that reading them would fail.
+    for file in tmp_path.glob("**/report_year=2019/part-*"):
+        file.write_text("unreadable")
+    found = fetched.archive().answers(links.where("report_year = 2021"), exact=False)
+    assert_rows(found, [("both", 200, b"report"), ("new", 200, b"report"), ("down", 503, None)])
+
+
+@pytest.mark.parametrize(("indent", "line_end"), [(2, "\n"), ("\t", "\r\n")])
+def test_an_indented_array_is_split_and_its_hits_numbered_in_order(spark, configure, tmp_path, indent, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
+    hits = [{"_id": str(number), "_source": {"items": [{"n": number}, {}]}} for number in range(80)]
+    (tmp_path / "a.json").write_text(json.dumps(hits[:3]))
+    (tmp_path / "b.json").write_text(json.dumps([*hits[3:70], {}], indent=indent), newline=line_end)
+    (tmp_path / "c.json").write_text("\n".join(map(json.dumps, hits[70:])))
+    rows = dumps.read_dump_texts(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    by_number = sorted({row.hit_no: row.hit for row in rows}.items())
+    assert [json.loads(hit) for _, hit in by_number] == [*hits[:70], {}, *hits[70:]]
+    assert len({row.task for row in rows if row.file.endswith("b.json")}) > 3
+
+
 def test_dumps_of_both_forms_come_back(spark, configure, tmp_path):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     ids = ["Blå Ø", "line\nbreak", " 😀", "[", '"']

@@ -1,6 +1,7 @@
 """Transports that answer from memory inside Spark's tasks. They open no connection."""
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from firmlake.sources.http import Answer, Request
@@ -14,10 +15,12 @@ def hit(read: int, number: int, version: str) -> dict:
 
 @dataclass
 class Index:
-    """A search index whose ``failing`` reads break after their first page."""
+    """A search index whose ``failing`` reads break after their first page, and ``stopping`` ones end the job."""
 
     version: str
     failing: set = field(default_factory=set)
+    stopping: set = field(default_factory=set)
+    make_hit: Callable[[int, int, str], dict] = hit
 
     def __call__(self, request: Request) -> Answer:
         if request.method == "DELETE":
@@ -29,16 +32,21 @@ class Index:
             read, start, size = message["slice"]["id"], 0, message["size"]
         if start and read in self.failing:
             return Answer(500)
-        hits = [hit(read, number, self.version) for number in range(start, min(start + size, HITS_PER_READ))]
+        if start and read in self.stopping:
+            raise InterruptedError("The job was stopped.")
+        hits = [self.make_hit(read, number, self.version) for number in range(start, min(start + size, HITS_PER_READ))]
         page = {"_scroll_id": json.dumps([read, start + size, size]), "hits": {"total": HITS_PER_READ, "hits": hits}}
         return Answer(200, json.dumps(page).encode())
 
 
 @dataclass
 class Files:
-    """A file server that doesn't answer for any other URL."""
+    """A file server that doesn't answer for any other URL. A request for a ``stopping`` one ends the job."""
 
     answers: dict
+    stopping: set = field(default_factory=set)
 
     def __call__(self, request: Request) -> Answer:
+        if request.url in self.stopping:
+            raise InterruptedError("The job was stopped.")
         return self.answers.get(request.url, Answer())
