@@ -7,17 +7,18 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.operators.filings import annual_reports
 from firmlake.operators.translate import in_english
-from firmlake.plans import company_panel, download, filing_index, statements
+from firmlake.plans import company_panel, download, export, filing_index, statements
 from firmlake.plans.amendments import AmendedStatements
 from firmlake.plans.current import CurrentCompanies, CurrentPanel
 from firmlake.plans.ingest import IngestedUpdates
-from firmlake.plans.naming import COMPANIES, FILINGS, FORMATS
-from firmlake.plans.refresh import describe_register, refresh_register
+from firmlake.plans.naming import FORMATS
+from firmlake.plans.refresh import describe_register, is_refreshed, refresh_register
 from firmlake.plans.reports import FetchedReports
 from firmlake.queries.catalog import all_queries
 from firmlake.session import build_session
@@ -63,6 +64,7 @@ _OPTIONS = {
     "--format": {"choices": FORMATS, "default": "parquet"},
     "--infer": {"action": "store_true", "help": "keep fields that the declared schema doesn't have"},
     "--redo": {"action": "store_true", "help": "write finished years again"},
+    "--retry": {"action": "store_true", "help": "write the years again in which some request went unanswered"},
     "--panel": {"action": "store_true", "help": "keep the 22 panel tables, not whole documents"},
     "--page-size": {"type": int, "default": PAGE_SIZE},
     "--reads": {"type": int, "default": READS, "help": "cursors to read side by side"},
@@ -79,7 +81,7 @@ def _credentials() -> Credentials | None:
 
 def _hits(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     if args.dump:
-        return read_dump_texts(spark, args.hits).selectExpr("monotonically_increasing_id() AS hit_no", "hit")
+        return read_dump_texts(spark, args.hits).select("hit_no", "hit")
     downloaded = download.Download(spark, args.hits)
     return downloaded.numbered_hits() if downloaded.exists else read_path(spark, args.hits, table)
 
@@ -95,7 +97,14 @@ def _download(spark: SparkSession, args: Namespace) -> bool:
     """Download an index and keep its hits untransformed."""
     job = _DOWNLOADS[args.index]
     done = job(spark, args.endpoint, args.output, _credentials(), args.page_size, args.year, args.reads)
-    return done.incomplete_reads().isEmpty()
+    return done.is_complete
+
+
+def _export(spark: SparkSession, args: Namespace) -> bool:
+    """Download an index and save its tables, with every field that the documents have."""
+    job = partial(export.export_companies, mode=args.mode) if args.index == "companies" else export.export_filings
+    options = {"year": args.year, "page_size": args.page_size, "file_format": args.format, "reads": args.reads}
+    return job(spark, args.endpoint, args.output, _credentials(), **options).download.is_complete
 
 
 def _companies(spark: SparkSession, args: Namespace) -> None:
@@ -134,17 +143,17 @@ def _fetch_reports(spark: SparkSession, args: Namespace) -> None:
 def _statements(spark: SparkSession, args: Namespace) -> bool:
     """Save one wide statement table per year."""
     first, last = (args.years[0], args.years[-1]) if args.years else (None, None)
-    filings = spark.read.parquet(args.filings)
-    return not statements.save_years(filings, _reports(spark, args), args.output, first, last, not args.redo).failed
+    filings, reports = spark.read.parquet(args.filings), _reports(spark, args)
+    return statements.save_years(filings, reports, args.output, first, last, not args.redo, retry=args.retry).is_whole
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Run the downloads, the panel, the filing index and the statements."""
     endpoints = (args.company_endpoint, args.filing_endpoint)
-    tables = refresh_register(spark, *endpoints, _reports(spark, args), args.output, _credentials())
+    options = {"year": args.year, "page_size": args.page_size, "reads": args.reads, "infer": args.infer}
+    tables = refresh_register(spark, *endpoints, _reports(spark, args), args.output, _credentials(), **options)
     describe_register(tables).show(len(tables), truncate=False)
-    downloads = [download.Download.at(spark, args.output, name) for name in (COMPANIES, FILINGS)]
-    return all(done.incomplete_reads().isEmpty() for done in downloads)
+    return is_refreshed(spark, args.output, args.year)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -185,14 +194,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "download": (_download, "index endpoint --year --page-size --reads"),
+    "export": (_export, "index endpoint --year --page-size --reads --mode --format"),
     "companies": (_companies, "hits --dump --year --mode --format --infer"),
     "companies-by-year": (_companies_by_year, "hits --dump --years --redo"),
     "filings": (_filings, "hits --dump --year --format --infer"),
     "filings-by-year": (_filings_by_year, "hits --dump --years --redo --infer"),
     "stack-filings": (_stack_filings, ""),
     "fetch-reports": (_fetch_reports, "filings --years --archive --batch-size"),
-    "statements": (_statements, "filings --years --redo --archive --batch-size"),
-    "refresh": (_refresh, "company_endpoint filing_endpoint --archive --batch-size"),
+    "statements": (_statements, "filings --years --redo --retry --archive --batch-size"),
+    "refresh": (_refresh, "company_endpoint filing_endpoint --year --page-size --reads --infer --archive --batch-size"),
     "ingest": (_ingest, "updates"),
     "update": (_update, "hits updates --dump --panel"),
     "amend": (_amend, "run --archive --batch-size"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.nested import quoted
+from firmlake.operators.relational import union_all
+
 
 def table_counts(rows: DataFrame, distinct: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Per ``by`` and ``table_name``: ``row_count``, and as ``name`` the distinct non-null values of ``distinct``."""
@@ -23,3 +26,16 @@ def with_empty_tables(counts: DataFrame, tables: Sequence[str], by: Sequence[str
         .withColumn("table_name", F.explode(F.lit(list(tables))))
         .selectExpr(*by, "table_name", *(f"nvl(by_table[table_name].{name}, 0) AS {name}" for name in measures))
     )
+
+
+def filled_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name``, ``column_name``, ``row_count`` and ``filled_count`` for each column that has a value."""
+
+    def counted(name: str, table: DataFrame) -> DataFrame:
+        counts = F.expr(f"array({', '.join(f'count({quoted(column)})' for column in table.columns)})")
+        by_column = F.map_from_arrays(F.lit(table.columns), counts).alias("by_column")
+        return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), by_column)
+
+    cells = F.explode("by_column").alias("column_name", "filled_count")
+    columns = union_all(counted(*named) for named in tables.items()).select("*", cells)
+    return columns.where("filled_count > 0").select("table_name", "column_name", "row_count", "filled_count")

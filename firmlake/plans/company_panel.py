@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +14,11 @@ from firmlake.operators.companies import as_decoded, is_text, updated_in_year
 from firmlake.operators.counts import table_counts, with_empty_tables
 from firmlake.operators.flatten import envelope
 from firmlake.operators.hits import company_schema, decode_hits
-from firmlake.operators.json_profile import flatten_inferred
-from firmlake.operators.panel import PANEL_TABLES, company_numbers, panel_table, wide_table
+from firmlake.operators.json_profile import flatten_inferred, flatten_plain
+from firmlake.operators.panel import MAIN, PANEL_TABLES, company_numbers, panel_table, wide_table
 from firmlake.operators.relational import distinct_years
 from firmlake.plans.naming import COMPANIES, FORMATS, require_choice, with_year
+from firmlake.schemas import COMPANY_HIT
 from firmlake.sources.dumps import write_json_lines
 from firmlake.storage.parquet import replace_partitions, save_table, table_path
 from firmlake.storage.progress import Progress
@@ -42,19 +42,21 @@ def save_companies(
     """Save all hits, or those last updated in ``year``, and return the saved tables by name. A rerun replaces them.
 
     ``hits`` is decoded, or has JSON text in a column ``hit``. Mode 'panel' writes ``{base}[_{year}]_{table}`` for the
-    main table and each history list, empty ones too. Mode 'wide' writes ``{base}[_{year}]_wide``, where ``infer``
-    keeps the undeclared fields of JSON text. Format 'json' saves the untransformed hits instead, in either mode.
+    main table and each history list, empty ones too. Mode 'wide' writes ``{base}[_{year}]_wide``. With ``infer``, the
+    main or wide table keeps the undeclared fields of JSON text. Format 'json' saves the untransformed hits instead.
     """
     require_choice("mode", mode, MODES)
     require_choice("format", file_format, FORMATS)
     name = with_year(base, year)
-    if infer and not (is_text(hits) and mode == "wide"):
-        raise ValueError("Columns can be inferred only for the wide table, and only from JSON text.")
+    if infer and not is_text(hits):
+        raise ValueError("Columns can be inferred only from JSON text.")
 
     if file_format == "json":
         path = f"{output}/{name}_raw.json"
         write_json_lines(_texts(hits, year), path)
         return {"raw": hits.sparkSession.read.text(path).toDF("hit")}
+    if infer and mode == "panel":
+        return save_panel_of_texts(_texts(hits, year), output, name, infer)
     if infer:
         return {"wide": save_table(flatten_inferred(_texts(hits, year)), output, f"{name}_wide")}
 
@@ -73,41 +75,55 @@ def _texts(hits: DataFrame, year: int | None) -> DataFrame:
     return updated_in_year(hits, year).select(F.to_json(whole_hit, {"ignoreNullFields": "false"}).alias("hit"))
 
 
-def save_panel(hits: DataFrame, output: str, base: str = COMPANIES) -> dict[str, DataFrame]:
-    """Write the 22 tables side by side. Over Parquet hits, their scans together read each column about once."""
-    return for_each(
-        hits.sparkSession, PANEL_TABLES, lambda table: save_table(panel_table(hits, table), output, f"{base}_{table}")
-    )
+def save_panel(
+    hits: DataFrame, output: str, base: str = COMPANIES, main: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Write the 22 tables side by side, with ``main`` in place of the declared main table if it is given.
+
+    Over Parquet hits, their scans together read each column about once.
+    """
+
+    def save(table: str) -> DataFrame:
+        rows = main if table == MAIN and main is not None else panel_table(hits, table)
+        return save_table(rows, output, f"{base}_{table}")
+
+    return for_each(hits.sparkSession, PANEL_TABLES, save)
+
+
+def save_panel_of_texts(texts: DataFrame, output: str, base: str, infer: bool) -> dict[str, DataFrame]:
+    """``save_panel`` for every row of the JSON column ``hit``. With ``infer``, no plain field is left out."""
+    main = flatten_plain(texts, COMPANY_HIT) if infer else None
+    with temporary_stages(texts.sparkSession):
+        return save_panel(stage(decode_hits(texts, COMPANY_HIT).select(*COMPANY_HIT.names)), output, base, main)
 
 
 def backfill_panels(
-    hits: DataFrame,
-    output: str,
-    years: Iterable[int] | None = None,
-    resume: bool = True,
-    years_per_pass: int = 16,
-    base: str = COMPANIES,
+    hits: DataFrame, output: str, years: Iterable[int] | None = None, resume: bool = True, base: str = COMPANIES
 ) -> dict[str, DataFrame]:
     """Save one panel per year of last update, for ``years`` or for all that occur. Other years are left untouched.
 
-    A year's table is the folder ``{base}_yearly_{table}.parquet/update_year={year}``. Several years are written in one
-    pass over the hits, and count as finished when all 22 tables are. With ``resume``, finished years are
-    skipped. Returns the tables, holding every finished year.
+    A year's table is the folder ``{base}_yearly_{table}.parquet/update_year={year}``. Each table is written for all
+    years in one pass and then marked. With ``resume``, what is marked is skipped, so a stop costs only the tables that
+    were being written. Returns the tables, holding every year for which all 22 are finished.
     """
     spark = hits.sparkSession
     dated = (stage(as_decoded(hits)) if is_text(hits) else hits).withColumn(YEAR, update_year())
-    progress = Progress(spark, output, f"{base}_yearly")
-    skipped = progress.finished() if resume else set()
-    wanted = distinct_years(dated, YEAR) if years is None else sorted(set(years))
+    wanted = set(map(str, distinct_years(dated, YEAR) if years is None else years))
     tables = for_each(spark, PANEL_TABLES, lambda table: panel_table(dated, table, carry=[YEAR]))
     paths = {table: table_path(output, f"{base}_yearly_{table}") for table in PANEL_TABLES}
-
-    for some in batched([year for year in wanted if str(year) not in skipped], years_per_pass):
-        with progress.doing(*map(str, some)):
-            for_each(spark, PANEL_TABLES, lambda table: replace_partitions(tables[table], paths[table], YEAR, some))
-        log.info("Saved the company panels of %s.", some)
-
-    finished = [int(year) for year in progress.finished()]
+    progress = {table: Progress(spark, output, f"{base}_yearly_{table}") for table in PANEL_TABLES}
+    if not resume:
+        for_each(spark, PANEL_TABLES, lambda table: progress[table].forget(*wanted))
+
+    def fill(table: str) -> set[str]:
+        done = progress[table].finished()
+        if due := wanted - done:
+            replace_partitions(tables[table], paths[table], YEAR, sorted(map(int, due)))
+            progress[table].mark(*due)
+        return done | due
+
+    finished = sorted(map(int, set.intersection(*for_each(spark, PANEL_TABLES, fill).values())))
+    log.info("The company panels of %s are saved.", finished)
     if not finished:
         return {table: rows.limit(0) for table, rows in tables.items()}
     saved = for_each(spark, PANEL_TABLES, lambda table: spark.read.schema(tables[table].schema).parquet(paths[table]))

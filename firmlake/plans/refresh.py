@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.concurrency import for_each
+from firmlake.concurrency import for_each, together
 from firmlake.operators import filings
 from firmlake.operators.counts import table_counts, with_empty_tables
-from firmlake.operators.hits import decode_hits
 from firmlake.operators.panel import PANEL_TABLES, number_column
 from firmlake.operators.relational import union_all
 from firmlake.operators.scrolls import HIT_ORDER
 from firmlake.plans import statements
-from firmlake.plans.company_panel import save_panel
+from firmlake.plans.company_panel import save_panel_of_texts
 from firmlake.plans.download import Download, download_companies, download_filings
+from firmlake.plans.filing_index import decode_filings
 from firmlake.plans.naming import COMPANIES, FILINGS, STATEMENTS, with_year
-from firmlake.schemas import COMPANY_HIT, FILING_HIT
 from firmlake.sources import http
 from firmlake.sources.reports import ReportSource
+from firmlake.sources.search_index import PAGE_SIZE, READS
 from firmlake.storage.parquet import load_table, save_table
 from firmlake.storage.progress import Progress
 from firmlake.storage.scratch import stage, temporary_stages
 
+_WHOLE = "whole"
+
+
+def _progress(spark: SparkSession, output: str, year: int | None) -> Progress:
+    return Progress(spark, output, with_year("refresh", year))
+
+
+def is_refreshed(spark: SparkSession, output: str, year: int | None = None) -> bool:
+    """Whether a refresh has ended with every read complete and no year of statements left over."""
+    return _WHOLE in _progress(spark, output, year).finished()
+
 
 def refresh_register(
     spark: SparkSession,
@@ -34,48 +45,59 @@ def refresh_register(
     output: str,
     credentials: http.Credentials | None = None,
     transport: http.Transport = http.send,
+    year: int | None = None,
+    page_size: int = PAGE_SIZE,
+    reads: int = READS,
+    infer: bool = False,
 ) -> dict[str, DataFrame]:
-    """Build one copy of the register in ``output`` and return its tables by name.
+    """Build one copy of the register, or of one ``year`` of it, in ``output``, and return its tables by name.
 
     Companies and filings don't depend on each other and run side by side. The raw hits are kept, so later stages never
-    download again, and incomplete reads are reported and left out. A restart resumes at the first unfinished stage.
+    download again, and incomplete reads are reported and left out. A restart asks the server for those reads again,
+    and resumes at the first unfinished stage. A stage is marked with the number of complete reads that it was built
+    from, so it is done again if there are more of them. With ``infer``, undeclared fields are kept.
     """
-
-    def company_download() -> None:
-        download_companies(spark, company_endpoint, output, credentials, transport=transport)
-
-    def filing_download() -> None:
-        download_filings(spark, filing_endpoint, output, credentials, transport=transport)
-
-    def company_panel() -> None:
-        hits = decode_hits(Download.at(spark, output, COMPANIES).hits(), COMPANY_HIT)
-        save_panel(stage(hits.select(*COMPANY_HIT.names)), output)
-
-    def filing_index() -> None:
-        hits = decode_hits(Download.at(spark, output, FILINGS).hits(), FILING_HIT)
-        save_table(filings.with_url_columns(stage(filings.with_link_map(hits, carry=HIT_ORDER))), output, FILINGS)
-
-    def yearly_statements() -> None:
-        flat = load_table(spark, output, FILINGS)
-        statements.save_years(flat, reports, output, order=F.struct(*HIT_ORDER)).raise_failures()
-
-    branches = {
-        "companies": [company_download, company_panel],
-        "filings": [filing_download, filing_index, yearly_statements],
-    }
-    progress = Progress(spark, output, "refresh")
+    companies_name, filings_name = with_year(COMPANIES, year), with_year(FILINGS, year)
+    progress = _progress(spark, output, year)
     finished = progress.finished()
 
-    def run_branch(branch: str) -> None:
-        for step in branches[branch]:
-            if step.__name__ not in finished:
-                with progress.doing(step.__name__), temporary_stages(spark):
-                    step()
-
-    for_each(spark, branches, run_branch)
-    names = {table: f"{COMPANIES}_{table}" for table in PANEL_TABLES} | {FILINGS: FILINGS}
+    def downloaded(job: Callable[..., Download], endpoint: str, name: str) -> tuple[Download, int]:
+        download = Download.at(spark, output, name)
+        # A recording would only fail in the same places again.
+        if not download.exists or (http.is_web_address(endpoint) and not download.is_complete):
+            download = job(spark, endpoint, output, credentials, page_size, year, reads, transport)
+        return download, download.complete_reads().count()
+
+    def refresh_companies() -> bool:
+        download, complete = downloaded(download_companies, company_endpoint, companies_name)
+        if (step := f"company_panel-{complete}") not in finished:
+            save_panel_of_texts(download.hits().select("hit"), output, companies_name, infer)
+            progress.mark(step)
+        return download.is_complete
+
+    def refresh_filings() -> bool:
+        download, complete = downloaded(download_filings, filing_endpoint, filings_name)
+        if (step := f"filing_index-{complete}") not in finished:
+            with temporary_stages(spark):
+                linked = stage(filings.with_link_map(decode_filings(download.hits(), infer), carry=HIT_ORDER))
+                save_table(filings.with_url_columns(linked), output, filings_name)
+            progress.mark(step)
+        # Years that were saved from fewer filings may lack statements.
+        resume = not any(earlier.startswith("filing_index-") for earlier in finished - {step})
+        if (step := f"yearly_statements-{complete}") not in finished:
+            flat = load_table(spark, output, filings_name)
+            report = statements.save_years(flat, reports, output, year, resume=resume, order=F.struct(*HIT_ORDER))
+            if not report.raise_failures().is_whole:
+                return False
+            progress.mark(step)
+        return download.is_complete
+
+    if all(together(spark, refresh_companies, refresh_filings)):
+        progress.mark(_WHOLE)
+    names = {table: f"{companies_name}_{table}" for table in PANEL_TABLES} | {FILINGS: filings_name}
     tables = for_each(spark, names, lambda table: load_table(spark, output, names[table]))
-    return tables | {with_year(STATEMENTS, year): table for year, table in statements.read_years(spark, output).items()}
+    yearly = statements.read_years(spark, output)
+    return tables | {with_year(STATEMENTS, saved): yearly[saved] for saved in yearly if year in (None, saved)}
 
 
 def describe_register(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,3 +8,5 @@ SNAPSHOT_DAY = date(2020, 6, 30)
 UPDATE_YEAR = 2024
 REPORT_YEAR = 2023
 STATEMENT_YEARS = range(2017, 2025)
+COMPANY_EXPORT_YEAR = 2025
+FILING_EXPORT_YEAR = 2020

@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from firmlake.concurrency import for_each
 from firmlake.functions import company
 from firmlake.functions.nested import item_count
-from firmlake.operators import scrolls
+from firmlake.operators import filings, scrolls
 from firmlake.operators.companies import distinct_updates
+from firmlake.operators.counts import filled_columns
 from firmlake.operators.hits import company_schema, decode_hits, filing_schema
 from firmlake.operators.json_profile import value_types
 from firmlake.operators.relational import union_all
 from firmlake.operators.scrolls import HIT_ORDER
 from firmlake.plans.current import CurrentCompanies, CurrentPanel
 from firmlake.plans.download import download_companies, download_filings
+from firmlake.plans.export import export_companies, export_filings
 from firmlake.plans.ingest import IngestedUpdates
+from firmlake.plans.naming import FILINGS
 from firmlake.plans.refresh import describe_register, refresh_register
-from firmlake.sources.landing import read_for_parsing, read_table
+from firmlake.queries.defaults import COMPANY_EXPORT_YEAR, FILING_EXPORT_YEAR
+from firmlake.sources.landing import read_table
 from firmlake.sources.reports import ReportArchive
 from firmlake.sources.search_index import COMPANY_INDEX, FILING_INDEX
 from firmlake.storage.parquet import table_path
@@ -46,12 +50,31 @@ def filing_download_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def company_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Download and save the companies last updated in 2025, and show how well each saved column is filled."""
+    endpoint, output = table_path(folder, "company_pages"), new_folder(spark, "export")
+    return filled_columns(export_companies(spark, endpoint, output, year=COMPANY_EXPORT_YEAR).tables)
+
+
+def filing_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Download and save the filings whose period starts or ends in 2020, and return them with their report URLs."""
+    endpoint, output = table_path(folder, "filing_pages"), new_folder(spark, "export")
+    table = export_filings(spark, endpoint, output, year=FILING_EXPORT_YEAR).tables[FILINGS]
+    urls = filings.as_wide(table)
+    reports = ["AARSRAPPORT_xml", "AARSRAPPORT_pdf", "AARSRAPPORT_html", "AARSRAPPORT_tiff", "HALVAARSRAPPORT_pdf"]
+    return table.selectExpr(
+        *(*HIT_ORDER, "_index", "_type", "_id", "_score", "cvrNummer", "sagsNummer", filings.PUBLISHED, "omgoerelse"),
+        *(filings.PERIOD_START, filings.PERIOD_END, *urls.cells(reports), urls.cell_count("link_count")),
+    )
+
+
 def download_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How each recorded cursor read of the two indexes ended, and what it had delivered by then."""
     kinds = {"company": COMPANY_INDEX, "filing": FILING_INDEX}
 
     def audited(endpoint: str) -> DataFrame:
-        audit = scrolls.audit(read_table(spark, folder, f"{endpoint}_pages"), kinds[endpoint].attempts)
+        pages = scrolls.parse_pages(read_table(spark, folder, f"{endpoint}_pages"))
+        audit = scrolls.audit(pages, kinds[endpoint].attempts)
         return audit.with_distinct_ids().withColumn("endpoint", F.lit(endpoint))
 
     return union_all(for_each(spark, kinds, audited).values()).select(
@@ -65,7 +88,7 @@ def register_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         company_endpoint=table_path(folder, "company_pages"),
         filing_endpoint=table_path(folder, "filing_pages"),
-        reports=ReportArchive(read_for_parsing(spark, folder, "report_files")),
+        reports=ReportArchive(read_table(spark, folder, "report_files")),
         output=new_folder(spark, "register"),
     )
     return describe_register(tables)
@@ -82,7 +105,7 @@ def hit_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON path and type in the company updates and filing hits, to compare with the declared schemas."""
     sources = {
         "company_updates": distinct_updates(read_table(spark, folder, "company_updates")),
-        "filing_hits": read_for_parsing(spark, folder, "filing_hits"),
+        "filing_hits": read_table(spark, folder, "filing_hits"),
     }
     return union_all(value_types(raw).select(F.lit(name).alias("source"), "*") for name, raw in sources.items())
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake import schemas
-from firmlake.storage import files
 from firmlake.storage.parquet import table_path
 
 TABLES = {
@@ -17,10 +16,6 @@ TABLES = {
     "filing_pages": schemas.REQUEST_LOG_TABLE,
 }
 
-# Spark gives a task at least the first amount of a file. Compressed JSON and XML keep one busy with the second.
-_SMALLEST_SPLIT = 4 << 20
-_WORTH_A_TASK = 512 << 10
-
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table anywhere that has the schema of one of ``TABLES``."""
@@ -32,18 +27,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_path(spark, table_path(folder, name), name)
 
 
-def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of raw JSON or XML. If it is too small for Spark to split, its rows are dealt over the idle cores."""
-    table = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    paths = table.inputFiles()
-    if len(paths) >= cores:
-        return table
-    size = sum(sum(files.sizes(spark, path).values()) for path in paths)
-    tasks = min(cores, size // _WORTH_A_TASK)
-    return table.repartition(tasks) if tasks > max(len(paths), size // _SMALLEST_SPLIT + 1) else table
-
-
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One of ``TABLES`` as a stream that picks up new files as they arrive."""
     reader = spark.readStream.schema(TABLES[name])

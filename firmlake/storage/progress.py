@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 from firmlake.storage import files
@@ -21,11 +18,12 @@ class Progress:
         """The steps whose output is whole."""
         return {step for step, size in files.sizes(self._spark, self._folder).items() if size}
 
-    @contextmanager
-    def doing(self, *steps: str) -> Iterator[None]:
-        """Count ``steps`` as unfinished from here on, and as finished if the block ends without an error."""
-        for step in self.finished().intersection(steps):
-            files.write_marker(self._spark, f"{self._folder}/{step}")
-        yield
+    def mark(self, *steps: str) -> None:
+        """Count ``steps`` as finished."""
         for step in steps:
             files.write_marker(self._spark, f"{self._folder}/{step}", "finished\n")
+
+    def forget(self, *steps: str) -> None:
+        """Count ``steps`` as unfinished."""
+        for step in self.finished().intersection(steps):
+            files.write_marker(self._spark, f"{self._folder}/{step}")

@@ -77,6 +77,34 @@ def test_filing_download(spark, folder, register):
     assert_rows(scanned, [row[:5] for row in expected if row[-1]])
 
 
+def test_company_export(spark, folder, register, monkeypatch):
+    hits = register.downloaded("company")
+    year = max(version(hit).year for hit in hits)
+    monkeypatch.setattr(intake, "COMPANY_EXPORT_YEAR", year)
+    kept = [hit for hit in hits if version(hit).year == year]
+    leaves = [leaf for hit in kept for leaf in flat_hit(hit).items()]
+    lists = {name for name, leaf in leaves if isinstance(leaf, list)}
+
+    rows = intake.company_export_job(spark, folder).collect()
+    filled = {row.column_name: row.filled_count for row in rows if row.table_name == "main"}
+    assert filled == Counter(name for name, _ in leaves if name not in lists)
+    sizes = {name: count for name, count, _ in panel_counts(by_number(kept)) if count}
+    assert {row.table_name: row.row_count for row in rows} == sizes
+
+
+def test_filing_export(spark, folder, register):
+    def years(hit):
+        return [brute.year(get(hit, f"_source.regnskab.regnskabsperiode.{end}")) for end in ("startDato", "slutDato")]
+
+    expected = [
+        (*place, hit.get("_id"), get(hit, "_source.cvrNummer", int))
+        for place, hit, complete in hits_read(register, "filing")
+        if complete and 2020 in years(hit)
+    ]
+    exported = intake.filing_export_job(spark, folder)
+    assert_rows(exported.select("scroll_no", "page_no", "hit_pos", "_id", "cvrNummer"), expected)
+
+
 def test_register_refresh(spark, folder, register):
     filings = register.downloaded("filing")
     filers = {get(hit, "_source.cvrNummer", int) for hit in filings} - {None}
