@@ -11,7 +11,6 @@ from contextlib import contextmanager
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.storage import files
@@ -36,14 +35,10 @@ def list_archives(spark: SparkSession, folder: str, extension: str) -> DataFrame
     return reader.load(folder).selectExpr("_metadata.file_path AS path")
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 @contextmanager
 def reading(uri: str) -> Iterator[BinaryIO]:
     """The file's content, unpacked if it is gzipped, whether as a whole or record by record."""
-    system, path = _resolve(uri)
+    system, path = files.locate_in_task(uri)
     with io.BufferedReader(system.open_input_stream(path, compression=None), _CHUNK) as stream:
         yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2).startswith(_GZIP_MAGIC) else stream
 
@@ -51,7 +46,7 @@ def reading(uri: str) -> Iterator[BinaryIO]:
 @contextmanager
 def writing(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is whole, so a task that is lost or run twice does no harm."""
-    system, path = _resolve(uri)
+    system, path = files.locate_in_task(uri)
     unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
     with system.open_output_stream(unfinished, compression=None, buffer_size=_CHUNK) as stream:
         yield stream
