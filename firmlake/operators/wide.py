@@ -3,8 +3,8 @@
 This stands in for ``pivot``, which for text values runs one aggregate per column over every row. Both directions go
 through JSON, whose decoder finds a field by hashing. Looking each key up in a map would scan the map once per column.
 
-No table gets more than ``MAX_COLUMNS`` such columns. If there are more keys, the most frequent ones get the columns, and
-the others keep their values in the map column ``REST``.
+No table gets more than ``MAX_COLUMNS`` such columns. If there are more keys, the most frequent ones get the columns,
+and the others keep their values in the map column ``REST``.
 """
 
 from __future__ import annotations

@@ -85,7 +85,7 @@ def _array_items(batches: Iterator[pa.RecordBatch], in_pieces: bool) -> Iterator
     for batch in batches:
         rows, hits = [], []
         for row, text in enumerate(batch["hit"].to_pylist()):
-            text = text.removeprefix("﻿")
+            text = text.removeprefix("\ufeff")
             if in_pieces:
                 text = re.sub(r"\A\s*[\[,]?", "[", text) + ("" if _CLOSING.search(text) else "}]")
             try:
