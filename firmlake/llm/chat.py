@@ -1,6 +1,7 @@
 """Rebuild conversations from logs of chat events, and render them for training with a loss mask.
 
-Everything here is DataFrame operations; no Python runs on the executors. A rendered turn is
+A log is partitioned by conversation, sorted by sequence, folded into messages and rendered, and its text crosses one
+shuffle on the way. Everything here is DataFrame operations; no Python runs on the executors. A rendered turn is
 ``<|im_start|>role\\ntext<|im_end|>\\n``.
 """
 
@@ -13,16 +14,20 @@ from pyspark.sql import functions as F
 
 from firmlake.llm.columns import or_empty
 from firmlake.operators.joins import Lookup
+from firmlake.operators.relational import computed_once
 from firmlake.storage.scratch import stage
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TURNS_PER_PART = 1024
+# A part of a conversation with more bytes of events than this sheds its superseded ones before they are gathered.
+CROWDED_BYTES = 4 << 20
 
 START, DELTA, EDIT, REGENERATE, DELETE = "start", "delta", "edit", "regenerate", "delete"
 
 _RESETS = (REGENERATE, EDIT, DELETE)
 # The order in which events with the same sequence number take effect.
 _KINDS = (START, REGENERATE, DELTA, EDIT, DELETE)
+_BYTES_PER_EVENT = 64
 
 
 def escape(text: Column) -> Column:
@@ -35,6 +40,77 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part).alias("part")
+
+
+def _is_of(event: Column, *kinds: str) -> Column:
+    return event["rank"].isin([_KINDS.index(kind) + 1 for kind in kinds])
+
+
+def _place(event: Column) -> Column:
+    return F.struct(event["seq"].alias("seq"), event["rank"].alias("rank"), F.xxhash64(event["text"]).alias("tie"))
+
+
+def _without_superseded(log: DataFrame) -> DataFrame:
+    """Each message's events from its last reset on, and the last one that names a role. They fold to the same."""
+    event = F.col("event")
+    placed = log.withColumns({"message": F.struct("key", "event.turn"), "at": _place(event)})
+    latest = placed.groupBy("message").agg(
+        F.max(F.when(_is_of(event, *_RESETS), F.col("at"))).alias("since"),
+        F.max(F.when(event["role"].isNotNull(), F.col("at"))).alias("named"),
+    )
+    marked = Lookup(stage(latest.where("since IS NOT NULL")), ["message"]).onto(placed, "left")
+    return marked.where("since IS NULL OR at >= since OR at = named").select(*log.columns)
+
+
+def _thinned(log: DataFrame) -> DataFrame:
+    """The log without the superseded events of its crowded parts. Only sizes are shuffled to find those parts."""
+    sizes = log.groupBy("key").agg(F.sum(F.octet_length("event.text") + _BYTES_PER_EVENT).alias("bytes"))
+    crowded = Lookup(stage(sizes.where(F.col("bytes") > CROWDED_BYTES).select("key")), ["key"])
+    if crowded.is_empty:
+        return log
+    return crowded.onto(log, "left_anti").unionByName(_without_superseded(crowded.onto(log, "left_semi")))
+
+
+def _by_turn(events: Column) -> Column:
+    """Cut a list of events that is sorted by turn into one list for each turn."""
+
+    def opening(event: Column, index: Column) -> Column:
+        return F.when((index == 0) | ~event["turn"].eqNullSafe(F.get(events, index - 1)["turn"]), index)
+
+    starts = F.array_compact(F.transform(events, opening))
+    ends = F.array_append(F.array_remove(starts, 0), F.size(events))
+    return F.zip_with(starts, ends, lambda start, end: F.slice(events, start + 1, end - start))
+
+
+def _fold(events: Column) -> Column:
+    """The message that one turn's sorted events leave, or null if they leave it deleted."""
+    since = F.array_max(F.transform(events, lambda event, index: F.when(_is_of(event, *_RESETS), index).otherwise(0)))
+    role = or_empty(F.try_element_at(F.array_compact(events["role"]), F.lit(-1)))
+    text = F.array_join(F.slice(events["text"], since + 1, F.size(events)), "")
+    message = F.struct(events[0]["turn"].alias("turn"), role.alias("role"), text.alias("text"))
+    return F.when(~_is_of(events[since], DELETE), message)
+
+
+def _folded_parts(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """``conv_id``, ``part`` and the list of its final ``messages``, for each part that has any."""
+
+    def sortable(event: Column) -> Column:
+        rest = (event[name].alias(name) for name in ("rank", "role", "text"))
+        return F.struct(event["turn"].alias("turn"), _place(event).alias("at"), *rest)
+
+    rank = F.array_position(F.lit(list(_KINDS)), F.col("kind")).alias("rank")
+    log = events.where(F.col("kind").isin(*_KINDS)).select(
+        F.struct("conv_id", _part(turns_per_part)).alias("key"),
+        F.struct("turn", "seq", rank, "role", or_empty("text").alias("text")).alias("event"),
+    )
+    in_order = F.sort_array(F.transform(F.collect_set("event"), sortable))
+    messages = computed_once(F.array_compact(F.transform(_by_turn(F.col("events")), _fold)))
+    gathered = _thinned(log).groupBy("key").agg(in_order.alias("events"))
+    return gathered.select("key.*", messages.alias("messages")).where("size(messages) > 0")
+
+
 def final_messages(events: DataFrame) -> DataFrame:
     """Fold a log into one row of ``conv_id``, ``turn``, ``role`` and ``text`` per message.
 
@@ -46,31 +122,10 @@ def final_messages(events: DataFrame) -> DataFrame:
     edit, delete, and then in a fixed order of their texts. A null ``seq`` comes first, a null or unknown kind is
     ignored, a null text or role is empty, and null is a conversation or turn like any other. Other columns are dropped.
 
-    Superseded text is left out before the events are gathered, so a task holds no more of a message than its final
-    text, however often it was edited and however long its conversation is.
+    Events are gathered ``TURNS_PER_PART`` turns at a time, repeated ones once per task. Beside the text that counts, a
+    part holds at most ``CROWDED_BYTES`` of superseded events or one for each message, however often it was edited.
     """
-    rank = F.array_position(F.lit(list(_KINDS)), F.col("kind"))
-    log = events.where(F.col("kind").isin(*_KINDS)).select(
-        F.struct("conv_id", "turn").alias("message"),
-        F.struct("seq", rank.alias("rank"), F.xxhash64(or_empty("text")).alias("tie")).alias("at"),
-        "kind",
-        "role",
-        or_empty("text").alias("text"),
-    )
-    resets = log.where(F.col("kind").isin(*_RESETS)).groupBy("message")
-    last_resets = resets.agg(F.max("at").alias("since"), (F.max_by("kind", "at") == DELETE).alias("deleted"))
-
-    in_force = F.col("since").isNull() | (F.col("at") >= F.col("since"))
-    fragments = F.sort_array(F.collect_set(F.when(in_force, F.struct("at", "text"))))
-    last_role = F.max(F.when(F.col("role").isNotNull(), F.struct("at", "role")))["role"]
-    return (
-        Lookup(stage(last_resets), ["message"])
-        .onto(log, "left")
-        .where("deleted IS NOT TRUE")
-        .groupBy("message")
-        .agg(or_empty(last_role).alias("role"), F.array_join(fragments["text"], "").alias("text"))
-        .select("message.*", "role", "text")
-    )
+    return _folded_parts(events, TURNS_PER_PART).select("conv_id", F.inline("messages"))
 
 
 def _loss_spans(turns: Column, learn_turn_end: bool) -> Column:
@@ -85,6 +140,24 @@ def _loss_spans(turns: Column, learn_turn_end: bool) -> Column:
     return F.aggregate(turns, nothing, advance)["spans"]
 
 
+def _rendered(parts: DataFrame, learned_roles: Sequence[str], learn_turn_end: bool) -> DataFrame:
+    def as_turn(message: Column) -> Column:
+        return F.struct(
+            F.concat(F.lit(TURN_START), F.url_encode(message["role"]), F.lit("\n")).alias("head"),
+            escape(message["text"]).alias("body"),
+            message["role"].isin(*learned_roles).alias("learned"),
+        )
+
+    texts = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(f"{TURN_END}\n")))
+    return parts.withColumn("turns", F.transform("messages", as_turn)).select(
+        "conv_id",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join(texts, "").alias("text"),
+        _loss_spans(F.col("turns"), learn_turn_end).alias("loss_spans"),
+    )
+
+
 def render(
     messages: DataFrame,
     learned_roles: Sequence[str] = ("assistant",),
@@ -100,22 +173,19 @@ def render(
     Part ``n`` has the turns from ``n * turns_per_part`` on, and a conversation's parts end to end are its whole text.
     Nearly all have one part; an endless one is spread over tasks. A null turn comes last, in a null part.
     """
-    role = or_empty("role")
-    turn = F.struct(
-        "turn",
-        F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n")).alias("head"),
-        escape(or_empty("text")).alias("body"),
-        role.isin(*learned_roles).alias("learned"),
-    )
-    parts = messages.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
-    rendered = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(f"{TURN_END}\n")))
-    return parts.agg(F.sort_array(F.collect_list(turn)).alias("turns")).select(
-        "conv_id",
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.array_join(rendered, "").alias("text"),
-        _loss_spans(F.col("turns"), learn_turn_end).alias("loss_spans"),
-    )
+    message = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    in_order = F.sort_array(F.collect_list(message)).alias("messages")
+    return _rendered(messages.groupBy("conv_id", _part(turns_per_part)).agg(in_order), learned_roles, learn_turn_end)
+
+
+def render_log(
+    events: DataFrame,
+    learned_roles: Sequence[str] = ("assistant",),
+    learn_turn_end: bool = False,
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """The rows of ``render(final_messages(events))``, rendered where they are folded, which saves a shuffle."""
+    return _rendered(_folded_parts(events, turns_per_part), learned_roles, learn_turn_end)
 
 
 def parse(text: Column | str) -> Column:

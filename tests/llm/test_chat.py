@@ -3,6 +3,8 @@
 import re
 from random import Random
 
+import pytest
+
 from firmlake.llm import chat
 from tests.llm.corpus import frame, plan_of
 
@@ -29,7 +31,9 @@ def replay(events):
     return {(*key, roles[key], text) for key, text in texts.items() if text is not None}
 
 
-def test_the_fold_equals_a_replay_whatever_the_delivery_order(spark, salted_joins):
+@pytest.mark.parametrize("crowded_bytes", [chat.CROWDED_BYTES, 30_000, 0])
+def test_the_fold_equals_a_replay_whatever_the_delivery_order(spark, salted_joins, monkeypatch, crowded_bytes):
+    monkeypatch.setattr(chat, "CROWDED_BYTES", crowded_bytes)
     random = Random(1)
     kinds = ["delta"] * 6 + ["start", "edit", "regenerate", "delete", "typing", None]
     events = [
@@ -48,6 +52,25 @@ def test_the_fold_equals_a_replay_whatever_the_delivery_order(spark, salted_join
     rows = chat.final_messages(log).collect()
     assert len(rows) == len(replay(events))
     assert set(map(tuple, rows)) == replay(events)
+    expected = chat.render(frame(spark, replay(events), MESSAGES), turns_per_part=2).collect()
+    assert sorted(chat.render_log(log, turns_per_part=2).collect(), key=str) == sorted(expected, key=str)
+
+
+def test_a_log_is_rendered_with_one_shuffle(spark):
+    events = [(1, 0, 0, "start", "user", "a"), (2, 0, 0, "start", "user", "b"), (2, 0, 1, "delete", None, None)]
+    rendered = chat.render_log(frame(spark, events, EVENTS))
+    assert plan_of(rendered).count("Exchange") == 1
+    assert not re.search("Python|Arrow|Pandas", plan_of(rendered))
+    assert [row.text for row in rendered.collect()] == ["<|im_start|>user\na<|im_end|>\n"]
+
+
+def test_endless_edits_and_a_long_stream(spark):
+    edits = spark.range(200_000).selectExpr("1", "0", "id", "'edit'", "'user'", "repeat('draft ', 200) || id")
+    deltas = spark.range(100_000).selectExpr("1", "1", "id", "'delta'", "'assistant'", "string(id)")
+    log = edits.union(deltas).toDF("conv_id", "turn", "seq", "kind", "role", "text")
+    edited, streamed = sorted(chat.final_messages(log).collect())
+    assert (edited.role, edited.text) == ("user", "draft " * 200 + "199999")
+    assert streamed.text == "".join(map(str, range(100_000)))
 
 
 def test_events_with_equal_or_null_sequence_numbers(spark):
@@ -79,3 +102,4 @@ def test_rendering_round_trips_and_cuts_long_conversations_into_parts(spark):
 
 def test_no_events(spark):
     assert chat.render(chat.final_messages(frame(spark, [], EVENTS))).collect() == []
+    assert chat.render_log(frame(spark, [], EVENTS)).collect() == []
