@@ -9,7 +9,6 @@ from __future__ import annotations
 import gzip
 import re
 import string
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -71,12 +70,14 @@ def _header(line: bytes, version: int) -> re.Match | None:
 def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
     """The file's records, one in memory at a time. Files of either version may have been joined end to end.
 
-    After a line that is no header, reading goes on at the next one that is. A record whose date doesn't exist gets that
-    of the record before it.
+    After a line that is no header, or a gzip member that can't be unpacked, reading goes on at the next header. Offsets
+    leave out what is lost with such a member. A record whose date doesn't exist gets that of the record before it.
     """
     version, date, offset, is_lost = 1, EPOCH, 0, False
-    try:
-        while line := stream.readline(_LONGEST_LINE):
+    while True:
+        try:
+            if not (line := stream.readline(_LONGEST_LINE)):
+                return
             if header := _header(line, version):
                 length, date, is_lost = int(header["length"]), _timestamp(header["date"], date), False
                 block = read_block(stream, length)
@@ -90,5 +91,7 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
                 is_lost = True
                 yield Damage(offset, f"no header line of version {version}")
             offset += len(line)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield Damage(offset, "the rest of the file can't be unpacked")
+        except gzip.BadGzipFile:
+            if not is_lost:
+                yield Damage(offset, "a gzip member can't be unpacked")
+            is_lost = True

@@ -6,6 +6,7 @@ import gzip
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
@@ -16,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from firmlake.storage import files
 
 _CHUNK = 1 << 20
-_GZIP_MAGIC = b"\x1f\x8b"
+# Packed bytes can grow a thousandfold, so few are unpacked at a time.
+_PACKED_CHUNK = 8 << 10
+_GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b\x08", 16 + zlib.MAX_WBITS
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 
 
@@ -35,12 +38,68 @@ def list_archives(spark: SparkSession, folder: str, extension: str) -> DataFrame
     return reader.load(folder).selectExpr("_metadata.file_path AS path")
 
 
+def _member(packed: BinaryIO) -> Iterator[bytes]:
+    """Unpack one gzip member. Its end is held back until the checksum holds, so a garbled record never looks whole."""
+    unpacker, held = zlib.decompressobj(_GZIP_WINDOW), b""
+    while not unpacker.eof and (chunk := packed.read(_PACKED_CHUNK)):
+        ready, held = held, unpacker.decompress(chunk)
+        yield ready
+    yield held
+    if not unpacker.eof:
+        raise EOFError
+    packed.seek(-len(unpacker.unused_data), io.SEEK_CUR)
+
+
+def _seek_member(packed: BinaryIO, start: int) -> None:
+    """Go to the first place from ``start`` on where a gzip member may begin, or else to the end."""
+    while True:
+        packed.seek(start)
+        chunk = packed.read(_PACKED_CHUNK)
+        if _GZIP_MAGIC in chunk:
+            packed.seek(start + chunk.index(_GZIP_MAGIC))
+            return
+        if len(chunk) < _PACKED_CHUNK:
+            return
+        start += len(chunk) - len(_GZIP_MAGIC)
+
+
+def _members(packed: BinaryIO) -> Iterator[bytes | None]:
+    """The content of all gzip members in pieces, with None where one breaks off. Zeros between them are padding."""
+    while first := packed.read(1):
+        if first != b"\0":
+            start = packed.seek(-1, io.SEEK_CUR)
+            try:
+                yield from filter(None, _member(packed))
+            except (EOFError, zlib.error):
+                yield None
+                _seek_member(packed, start + 1)
+
+
+class _Unpacked(io.RawIOBase):
+    def __init__(self, packed: BinaryIO):
+        self._pieces, self._unread = _members(packed), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if count := self._unread.readinto(buffer):
+            return count
+        if (piece := next(self._pieces, b"")) is None:
+            raise gzip.BadGzipFile("A gzip member can't be unpacked.")
+        self._unread = io.BytesIO(piece)
+        return self._unread.readinto(buffer)
+
+
 @contextmanager
 def reading(uri: str) -> Iterator[BinaryIO]:
-    """The file's content, unpacked if it is gzipped, whether as a whole or record by record."""
+    """The file's content, unpacked if it is gzipped, whether as a whole or record by record.
+
+    A damaged gzip member raises ``BadGzipFile``. A caller that reads on gets the members after it.
+    """
     system, path = files.locate_in_task(uri)
-    with io.BufferedReader(system.open_input_stream(path, compression=None), _CHUNK) as stream:
-        yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2).startswith(_GZIP_MAGIC) else stream
+    with io.BufferedReader(system.open_input_file(path), _CHUNK) as stream:
+        yield io.BufferedReader(_Unpacked(stream)) if stream.peek().startswith(_GZIP_MAGIC) else stream
 
 
 @contextmanager

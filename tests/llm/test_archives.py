@@ -3,11 +3,14 @@
 import base64
 import gzip
 import hashlib
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from firmlake.llm.archives.arc import Damage, read_arc
 from firmlake.llm.archives.convert import convert_archives
+from firmlake.llm.archives.streams import reading
 from firmlake.llm.archives.warc import read_warc
 
 OK = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
@@ -101,5 +104,19 @@ def test_damage_is_reported_and_costs_only_the_damaged_records(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("size", [40, 8_100, 100_000])
+def test_a_garbled_gzip_member_costs_only_its_own_record(tmp_path, size):
+    random = Random(size)
+    blocks = [OK + random.randbytes(size).hex().encode() for _ in range(4)]
+    first, second, *rest = (gzip.compress(record(2, "http://e.example/", block)) for block in blocks)
+    for place in (0, len(second) - 5, *random.sample(range(10, len(second) - 9), 30)):
+        flipped = second[:place] + bytes([second[place] ^ 0xFF]) + second[place + 1 :]
+        file = tmp_path / f"{place}.arc.gz"
+        file.write_bytes(b"".join([gzip.compress(description(2)), first, flipped, *rest, bytes(20)]))
+        with reading(file.as_uri()) as stream:
+            read = [None if isinstance(found, Damage) else found.block for found in read_arc(stream)]
+        assert read[1:] == [blocks[0], None, *blocks[2:]]
+
+
 def test_no_archives(spark, tmp_path):
     assert convert(spark, tmp_path, {}) == ([], [])
