@@ -1,5 +1,9 @@
 """Each stage's decisions take effect. The insult and the address are made up for the test."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event
+
 import corpus_pipeline
 from firmlake.storage.scratch import stage
 from tests.llm.corpus import ODD_TEXTS, frame, prose
@@ -37,6 +41,36 @@ def test_every_stage_does_its_part_and_keeps_the_clean_documents(spark, tmp_path
         assert row[4:] == (len(row.text), "a", "b", "c")
 
 
+@contextmanager
+def losing_shuffles(spark):
+    """Make Spark forget each new shuffle's output once, as it does when an executor is lost. Yields their numbers."""
+    context, ended, lost = spark.sparkContext._jsc.sc(), Event(), set()
+    tracker, earlier = context.env().mapOutputTracker(), context.newShuffleId()
+
+    def lose():
+        while not ended.wait(0.005):
+            for shuffle in set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split())) - lost:
+                if shuffle > earlier and tracker.getNumAvailableOutputs(shuffle):
+                    tracker.unregisterAllMapAndMergeOutput(shuffle)
+                    lost.add(shuffle)
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield lost
+        finally:
+            ended.set()
+    losing.result()
+
+
+def test_lost_shuffle_output_changes_no_result(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    with losing_shuffles(spark) as lost:
+        disturbed = corpus_pipeline.run(spark, folder).collect()
+    assert len(lost) > 20
+    assert sorted(disturbed) == sorted(corpus_pipeline.run(spark, folder).collect()) != []
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
