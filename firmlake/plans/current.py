@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.concurrency import for_each
+from firmlake.concurrency import for_each, together
 from firmlake.operators.companies import VERSION, stored_versions, unusable_updates, update_versions, winning_updates
 from firmlake.operators.counts import with_empty_tables
 from firmlake.operators.panel import PANEL_TABLES, company_numbers, number_column, panel_table
@@ -37,13 +37,17 @@ class CurrentCompanies:
     def merge(self, updates: DataFrame) -> None:
         """Apply the updates that are newer than the stored version, and set aside those that name no company."""
         tables = self._tables
-        refused = unusable_updates(updates)
-        rows = {
-            "companies": winning_updates(updates, tables.read("companies", near=update_versions(updates))),
-            "set_aside": unseen_rows(tables, "set_aside", refused, ["update_no"]) if tables.commits > 1 else refused,
-        }
+
+        def apply() -> None:
+            tables.write("companies", winning_updates(updates, tables.read("companies", near=update_versions(updates))))
+
+        def set_aside() -> None:
+            refused = unusable_updates(updates)
+            new = unseen_rows(tables, "set_aside", refused, ["update_no"]) if tables.commits > 1 else refused
+            tables.write("set_aside", new)
+
         with tables.commit():
-            for_each(tables.spark, rows, lambda table: tables.write(table, rows[table]))
+            together(tables.spark, apply, set_aside)
 
     def companies(self) -> DataFrame:
         """Each company's hit, its ``updated_at``, and its ``source_no`` and ``action``: where it came from."""

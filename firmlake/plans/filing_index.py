@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.concurrency import for_each
+from firmlake.concurrency import for_each, together
 from firmlake.operators import filings, wide
 from firmlake.operators.flatten import leaves
 from firmlake.operators.hits import decode_hits, filing_schema
@@ -76,8 +76,13 @@ def save_filings(
     with temporary_stages(spark):
         # The columns are known only after a pass over all hits. Staging that pass saves decoding them again.
         flat = stage(filings.with_link_map(decoded, carry=["hit_no", *carry, "hit", "readable"]))
-        _set_aside_unreadable(flat, output, name)
-        return save_table(filings.with_url_columns(flat.where("readable").drop("hit", "readable")), output, name)
+        readable = flat.where("readable").drop("hit", "readable")
+        saved, _ = together(
+            spark,
+            lambda: save_table(filings.with_url_columns(readable), output, name),
+            lambda: _set_aside_unreadable(flat, output, name),
+        )
+        return saved
 
 
 def backfill_filings(

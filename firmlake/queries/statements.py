@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.analytics import accounts, finance
+from firmlake.concurrency import for_each
 from firmlake.operators import filings, statements, xbrl
 from firmlake.operators.relational import union_all
 from firmlake.plans import reports
@@ -81,7 +82,7 @@ def statements_year_range(spark: SparkSession, folder: str) -> DataFrame:
     output = new_folder(spark, "statements")
     flat = save_filings(_filings(spark, folder), output)
     report = save_years(flat, ReportArchive(_files(spark, folder)), output, STATEMENT_YEARS[0], STATEMENT_YEARS[-1])
-    return union_all(statements.cells_of_wide(table) for table in report.tables(spark))
+    return union_all(for_each(spark, report.tables(spark), statements.cells_of_wide).values())
 
 
 def statements_amendment_upsert(spark: SparkSession, folder: str) -> DataFrame:
