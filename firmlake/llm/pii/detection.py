@@ -14,10 +14,20 @@ import regex
 
 from firmlake.llm.arrays import items
 from firmlake.llm.pii.checksums import iban_digits, luhn_digit
-from firmlake.llm.pii.names import FAMILY, GIVEN, HAN_FAMILY_NAMES, HAN_TITLES, LISTED, TITLES
+from firmlake.llm.pii.names import (
+    FAMILY,
+    GIVEN,
+    HAN_FAMILY_NAMES,
+    HAN_TITLES,
+    LISTED,
+    STREET_AFTER,
+    STREET_BEFORE,
+    STREET_ENDINGS,
+    TITLES,
+)
 
 EMAIL, PHONE, CARD, IBAN, NATIONAL_ID = "email", "phone", "card", "iban", "national_id"
-IPV4, HEX_ADDRESS, SECRET = "ipv4", "hex_address", "secret"
+IPV4, HEX_ADDRESS, STREET_ADDRESS, SECRET = "ipv4", "hex_address", "street_address", "secret"
 
 # Characters that only lay out a value. Mentions that differ in nothing else are of the same entity.
 LAYOUT = {PHONE: " ().-", CARD: " -", IBAN: " ", HEX_ADDRESS: ":-"}
@@ -108,6 +118,15 @@ _HEX_ADDRESS = (
 )
 _IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 _AMERICAN_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}"
+_PHONE_LABEL = r"(?i:t[eé]l|tlf|(?:t[eé]l[eé])?phone|telefon|teléfono|mobile?|fax)\.?:? {0,2}"
+_HOUSE, _PLACE = "[0-9]{1,4}[A-Za-z]?", r"\p{Lu}\p{Ll}{1,30}(?: \p{Lu}\p{Ll}{1,30})?"
+_STREET_AFTER, _STREET_BEFORE, _STREET_ENDING = map("|".join, (STREET_AFTER, STREET_BEFORE, STREET_ENDINGS))
+_ROMANCE_STREET = rf"(?:{_STREET_BEFORE}) (?:(?:de|del|des|du|la) ){{0,2}}{_PLACE}"
+_STREET_HINT = f" (?:{_STREET_AFTER}|{_STREET_BEFORE})|(?:{_STREET_ENDING}) [0-9]"
+_STREET_ADDRESS = (
+    rf"{_HOUSE} (?:{_PLACE} (?:{_STREET_AFTER})|{_ROMANCE_STREET})\b"
+    rf"|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_STREET_ENDING}) {_HOUSE}"
+)
 
 # What a detector has claimed is blanked out with NUL characters for those after it.
 _DETECTORS = (
@@ -131,6 +150,10 @@ _DETECTORS = (
     _Detector(PHONE, _AMERICAN_PHONE, _number(_AMERICAN_PHONE, r"(?:\+?1[ .-]?)?")),
     _Detector(PHONE, r"\+1", _number(r"[0-9]{3} ?[0-9]{3} ?[0-9]{4}", r"\+1 ?")),
     _Detector(PHONE, r"\+[2-9]", _number(r"\+[2-9](?:[ ().-]{0,2}[0-9]){7,13}")),
+    # Without a country code or the American layout, only a label tells a phone number from any other.
+    _Detector(PHONE, rf"{_PHONE_LABEL}\(?[0-9]", _number(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,13}", _PHONE_LABEL)),
+    _Detector(STREET_ADDRESS, _STREET_HINT, _number(_STREET_ADDRESS)),
+    _Detector(STREET_ADDRESS, rf"\b(?:{_STREET_BEFORE}) ", _number(f"{_ROMANCE_STREET},? {_HOUSE}")),
     _People(),
 )
 

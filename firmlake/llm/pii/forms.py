@@ -3,13 +3,36 @@
 from __future__ import annotations
 
 import hmac
+import re
 import string
 import unicodedata
 from random import Random
 
 from firmlake.llm.pii.checksums import iban_digits, luhn_digit
-from firmlake.llm.pii.detection import CARD, EMAIL, HEX_ADDRESS, IBAN, IPV4, LAYOUT, NATIONAL_ID, PHONE, SECRET
-from firmlake.llm.pii.names import FAMILY, FEMALE, GENDERED_ENDINGS, GIVEN, INVENTED_ENDINGS, LISTED, MALE
+from firmlake.llm.pii.detection import (
+    CARD,
+    EMAIL,
+    HEX_ADDRESS,
+    IBAN,
+    IPV4,
+    LAYOUT,
+    NATIONAL_ID,
+    PHONE,
+    SECRET,
+    STREET_ADDRESS,
+)
+from firmlake.llm.pii.names import (
+    FAMILY,
+    FEMALE,
+    GENDERED_ENDINGS,
+    GIVEN,
+    INVENTED_ENDINGS,
+    LISTED,
+    MALE,
+    STREET_AFTER,
+    STREET_BEFORE,
+    STREET_ENDINGS,
+)
 
 # A short form has few values, and they may all be taken. After this many collisions it gets more room.
 STRICT_ATTEMPTS = 5
@@ -21,6 +44,7 @@ _LETTERS = {
     "GREEK": ("αεηιουω", "βγδζθκλμνξπρτφχ"),
 }
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_STREET_WORD = re.compile(rf"(\b(?:{'|'.join(STREET_AFTER + STREET_BEFORE).lower()})|{'|'.join(STREET_ENDINGS)})\b")
 
 
 def _script(letter: str) -> str:
@@ -64,9 +88,18 @@ def _email(value: str, random: Random, extra: int) -> str:
 def _phone(value: str, random: Random, extra: int) -> str:
     if value.startswith("+"):
         return value[:3] + _scrambled(value[3:], random, extra)
+    if value.startswith("0"):
+        return value[:2] + _scrambled(value[2:], random, extra)
     return f"{random.randint(200, 999)}{random.randint(200, 999)}{_scrambled(value[6:], random, extra)}"
 
 
+def _street_address(value: str, random: Random, extra: int) -> str:
+    """Another name and house number around the same word for a street."""
+    before, word, after = _STREET_WORD.split(value, maxsplit=1)
+    address = _scrambled(before, random) + word + _scrambled(after, random, extra)
+    return re.sub(r"\b0", random.choice("123456789"), address)
+
+
 def _card(value: str, random: Random, extra: int) -> str:
     digits = value[0] + _scrambled(value[1:-1], random, extra)
     return digits + luhn_digit(digits)
@@ -119,6 +152,7 @@ _FORMS = {
     NATIONAL_ID: _national_id,
     IPV4: _ipv4,
     HEX_ADDRESS: _code,
+    STREET_ADDRESS: _street_address,
     SECRET: _code,
 }
 

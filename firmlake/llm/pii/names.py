@@ -1,4 +1,4 @@
-"""What marks a person's name, and the given names that are known with their gender."""
+"""What marks the name of a person or a street, and the given names that are known with their gender."""
 
 FEMALE, MALE, GIVEN, FAMILY = "female_name", "male_name", "given_name", "family_name"
 
@@ -35,6 +35,11 @@ INVENTED_ENDINGS = {
     "GREEK": {FEMALE: "α", MALE: "ος"},
 }
 
+# Words for a street, by where they stand: after its name, before it, or joined to its end.
+STREET_AFTER = ("Avenue", "Boulevard", "Drive", "Lane", "Road", "Street")
+STREET_BEFORE = ("Avenida", "Calle", "Paseo", "avenue", "boulevard", "rue")
+STREET_ENDINGS = ("allee", "gade", "gasse", "platz", "strasse", "straße", "vej", "weg")
+
 # Each listed name, in lower case, with its kind and all the names of the same gender and script.
 LISTED = {
     name: (kind, tuple(names.lower().split()))

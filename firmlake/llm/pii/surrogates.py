@@ -1,8 +1,8 @@
 """Replace every detected entity in a corpus by its own keyed surrogate.
 
 A surrogate follows from the key, the entity and an attempt number, so any task can work it out. Spark checks the first
-draws of all the corpus's entities against each other and against the real values, and only the few entities that must
-draw again are joined back to the texts.
+draws of all the corpus's entities against each other and against the real values, and only the few exceptions are
+joined back to the texts: entities that must draw again, and names whose gender only another text tells.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from firmlake.llm.arrays import struct_array
 from firmlake.llm.columns import boxed, map_rows, text_digest, text_function, unboxed
 from firmlake.llm.pii.detection import Mention, find_mentions, spliced
 from firmlake.llm.pii.forms import draw, entity_id, laid_out
-from firmlake.llm.pii.names import LISTED
+from firmlake.llm.pii.names import FEMALE, GIVEN, LISTED, MALE
 from firmlake.operators.joins import Lookup
 from firmlake.operators.relational import union_all
 from firmlake.storage.scratch import checkpoint, stage, temporary_stages
@@ -58,35 +58,47 @@ def _later_attempts(first: DataFrame, key: bytes) -> DataFrame:
         redrawn.append(drawn.select("entity", F.lit(attempt).alias("attempt")))
 
 
-def _attempts_by_text(rows: DataFrame, key: bytes) -> DataFrame:
-    """``digest`` and ``attempts``, a JSON object by entity, for the texts in which an entity needed more than one."""
+def _exceptions(first: DataFrame, key: bytes) -> DataFrame:
+    """Each ``entity`` that doesn't keep its first draw, with the ``gender`` or the ``attempt`` to draw with instead."""
+    told = first.where(F.col("kind").isin(FEMALE, MALE)).groupBy("value")
+    genders = told.agg(F.min("kind").alias("gender"), F.min("entity").alias("same"), F.count("*").alias("genders"))
+    unsure = first.where(F.col("kind") == GIVEN)
+    aliases = stage(unsure.join(genders.where("genders = 1"), "value").select("entity", "gender", "same"))
+    attempts = stage(_later_attempts(first.join(aliases, "entity", "left_anti"), key))
+    inherited = aliases.join(attempts.withColumnRenamed("entity", "same"), "same", "left").drop("same")
+    return inherited.unionByName(attempts, allowMissingColumns=True)
+
+
+def _exceptions_by_text(rows: DataFrame, key: bytes) -> DataFrame:
+    """``digest`` and ``exceptions``, a JSON object by entity, for the texts that have any."""
     fields = ", ".join(f"{name}: string" for name in _DRAWS.names)
     first_draws = text_function(lambda: partial(_first_draws, key), f"array<struct<{fields}>>")
     # The stages hold real values, so they must not outlast this step.
     with temporary_stages(rows.sparkSession):
         found = rows.select("text", first_draws("text").alias("draws")).where("draws IS NOT NULL")
         mentioned = stage(found.withColumn("digest", text_digest("text")).select("digest", F.inline("draws")))
-        attempts = _later_attempts(stage(mentioned.drop("digest").distinct()), key)
-        affected = Lookup(stage(attempts), ["entity"]).onto(mentioned).groupBy("digest")
-        by_entity = F.map_from_entries(F.collect_set(F.struct("entity", "attempt")))
-        return checkpoint(affected.agg(F.to_json(by_entity).alias("attempts")))
+        exceptions = _exceptions(stage(mentioned.drop("digest").distinct()), key)
+        affected = Lookup(stage(exceptions), ["entity"]).onto(mentioned).groupBy("digest")
+        by_entity = F.map_from_entries(F.collect_set(F.struct("entity", F.struct("gender", "attempt"))))
+        return checkpoint(affected.agg(F.to_json(by_entity).alias("exceptions")))
 
 
-def _rewritten(key: bytes, text: str, mentions: list[Mention], attempts: dict[str, int]) -> tuple[str, list[tuple]]:
+def _rewritten(key: bytes, text: str, mentions: list[Mention], exceptions: dict[str, dict]) -> tuple[str, list[tuple]]:
     replacements, spans, growth = [], [], 0
     for start, end, kind, value in mentions:
-        surrogate = draw(key, kind, value, attempts.get(entity_id(key, kind, value), 0))
+        exception = exceptions.get(entity_id(key, kind, value), {})
+        surrogate = draw(key, exception.get("gender") or kind, value, exception.get("attempt") or 0)
         replacements.append(laid_out(kind, surrogate, text[start:end]))
         spans.append((kind, start + growth, start + growth + len(replacements[-1])))
         growth += len(replacements[-1]) - (end - start)
     return spliced(text, zip(mentions, replacements)), spans
 
 
-def _rewrite(key: bytes, texts: pa.Array, attempts: pa.Array) -> pa.Array:
+def _rewrite(key: bytes, texts: pa.Array, exceptions: pa.Array) -> pa.Array:
     rewritten, spans = [None] * len(texts), [()] * len(texts)
     for row, mentions in find_mentions(texts).items():
-        own_attempts = json.loads(attempts[row].as_py() or "{}")
-        rewritten[row], spans[row] = _rewritten(key, texts[row].as_py(), mentions, own_attempts)
+        own_exceptions = json.loads(exceptions[row].as_py() or "{}")
+        rewritten[row], spans[row] = _rewritten(key, texts[row].as_py(), mentions, own_exceptions)
     return struct_array(text=pa.array(rewritten, pa.string()), spans=pa.array(spans, pa.list_(_SPAN)))
 
 
@@ -95,7 +107,8 @@ def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
 
     Throughout the corpus an entity has one surrogate however it is written, no two entities share one, and none gets
     another's real value, except that listed given names swap among themselves. Names keep their gender, script and
-    case, and numbers their layout and a valid check digit. The same corpus and ``key`` give the same result.
+    case, and numbers their layout and a valid check digit. A given name after a neutral title has the gender that other
+    texts tell, if they agree. The same corpus and ``key`` give the same result.
 
     A text without entities stays as it is, null and empty included. Texts of any length are searched whole, and
     repeated rows get equal texts.
@@ -103,11 +116,11 @@ def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
     if not key:
         raise ValueError("Surrogates need a key.")
     rows = boxed(docs, text=F.col(text), digest=text_digest(text))
-    with_attempts = Lookup(_attempts_by_text(rows, key), ["digest"]).onto(rows, "left")
+    with_exceptions = Lookup(_exceptions_by_text(rows, key), ["digest"]).onto(rows, "left")
     schema = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
     rewrite = text_function(lambda: partial(_rewrite, key), schema)
     return unboxed(
-        with_attempts.withColumn("result", rewrite("text", "attempts")),
+        with_exceptions.withColumn("result", rewrite("text", "exceptions")),
         **{text: F.coalesce("result.text", "text")},
         n_replaced=F.size("result.spans"),
         spans=F.col("result.spans"),

@@ -22,6 +22,13 @@ ENTITIES = [
     ("phone", "+1 ", "(017) 555-7713"),
     ("phone", "", "415-555-0132"),
     ("phone", "", "+45 12 34 56 78"),
+    ("phone", "Tel.: ", "(030) 1234567"),
+    ("phone", "tlf. ", "12 34 56 78"),
+    ("street_address", "", "221B Madeup Street"),
+    ("street_address", "", "Musterstraße 12"),
+    ("street_address", "", "Prøvevej 7"),
+    ("street_address", "", "10 rue Jean Exemple"),
+    ("street_address", "", "Calle Falsa, 123"),
     ("card", "", "4111111111111111"),
     ("card", "", "5500-0000-0000-0004"),
     ("iban", "", "GB82 WEST 1234 5698 7654 32"),
@@ -67,9 +74,10 @@ def test_entities_side_by_side_are_all_found():
 def test_lookalikes_are_left_alone():
     assert found("Order 4111111111111112 of 2024-05-06 at 12:30:45, versions 1.2.3.4.5 and 300.1.1.1") == []
     assert found("Anna is @home and knows the secret: patience.") == []
+    assert found("Wall Street paid the hotel 12345678 for 12 Road Trips, and they rue May.") == []
 
 
-@pytest.mark.parametrize("unit", ["a@", "1.", "password=", "Dr. ", "a.", "token:", "+4 ", "sk-", "Anna ", "://a:"])
+@pytest.mark.parametrize("unit", ["a@", "1.", "password=", "Dr. ", "a.", "token:", "+4 ", "sk-", "Anna ", "://a:", "1 A"])
 def test_hostile_texts_take_linear_time(unit):
     started = time.perf_counter()
     found("@ 1.1.1.1 " + unit * 30_000)
@@ -89,6 +97,13 @@ def test_names_keep_gender_script_case_and_coreference(spark):
     assert re.fullmatch("[A-Z][a-z]+a", unlisted[0])
 
 
+def test_a_person_has_one_name_whatever_their_title(spark):
+    texts = ["Ms Xanthe Oak", "Dr. Xanthe Oak", "Ms Robin Elm", "Mr Robin Ash", "Dr. Robin Fir"]
+    told, untold, *namesakes = replaced(spark, texts)
+    assert untold == told
+    assert len({given for given, _ in namesakes}) == 3
+
+
 def test_one_entity_has_one_surrogate_in_every_layout(spark):
     texts = ["(415) 555-0132", "+1 415.555.0132", "+14155550132", "JO@EXAMPLE.COM", "jo@example.com"]
     *phones, (loud,), (quiet,) = replaced(spark, texts)
