@@ -178,8 +178,9 @@ def fetch_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each report year's URLs that have a fetched file, with the file's checksum."""
-    fetched = read_table(spark, folder, "report_files").where("http_status BETWEEN 200 AND 299 AND length(content) > 0")
-    return _links(spark, folder).join(fetched.selectExpr("url", "sha2(content, 256) AS sha256").distinct(), "url")
+    answered = ReportArchive(read_table(spark, folder, "report_files")).with_answers(stage(_links(spark, folder)))
+    fetched = answered.where("http_status BETWEEN 200 AND 299 AND length(content) > 0")
+    return fetched.selectExpr("url", "report_year", "rank", "sha2(content, 256) AS sha256")
 
 
 def drop_bad_documents(spark: SparkSession, folder: str) -> DataFrame:
