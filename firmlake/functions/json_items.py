@@ -8,10 +8,13 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TextIO
 
 _SPACE = re.compile(r"[ \t\r\n]*")
 _TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|\[\s*\]|\{\s*\}|[^\s\[\]{},:"]+|\S')
+_CHUNK = 1 << 20
+# A number, a constant or an escape that is cut off ends or fails within this many characters of the cut.
+_MARGIN = 16
 
 
 class Item(NamedTuple):
@@ -69,6 +72,50 @@ class _Reader:
         return members
 
 
+class _StreamReader(_Reader):
+    """Keeps only a window of its source, which grows until it holds the next item."""
+
+    def __init__(self, source: TextIO, chunk: int):
+        super().__init__("")
+        self._source, self._chunk = source, chunk
+
+    def _extend(self, start: int) -> bool:
+        """Go back to ``start`` with more text after it. If there is no more, change nothing."""
+        if more := self._source.read(max(self._chunk, len(self._text) - start)):
+            self._text, self._at = self._text[start:] + more, 0
+        return bool(more)
+
+    def peek(self) -> str:
+        while not (mark := super().peek()) and self._extend(self._at):
+            continue
+        return mark
+
+    def _item(self) -> Item:
+        self.peek()
+        while True:
+            start, edge = self._at, len(self._text) - _MARGIN
+            try:
+                item = super()._item()
+            except json.JSONDecodeError as error:
+                may_be_cut = error.pos >= edge or error.msg.startswith("Unterminated string")
+                if not (may_be_cut and self._extend(start)):
+                    raise
+            else:
+                if self._at < edge or not self._extend(start):
+                    return item
+
+    def texts(self) -> Iterator[str]:
+        for _ in self._entries("[", "]"):
+            yield self._item().text
+        if self.peek():
+            raise ValueError("The text goes on after its list.")
+
+
+def stream_items(source: TextIO, chunk: int = _CHUNK) -> Iterator[str]:
+    """The text of each item of a JSON list of any length, read in chunks. Bad syntax raises ``ValueError``."""
+    return _StreamReader(source, chunk).texts()
+
+
 def load_with_items(text: str, path: Sequence[str] = ()) -> object:
     """Decode one JSON value, in which a list at ``path`` holds ``Item``s. Bad syntax raises ``ValueError``."""
     reader = _Reader(text)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import partial
-from itertools import accumulate
+from itertools import accumulate, batched
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmlake.functions.json_items import indented, load_with_items
+from firmlake.functions.json_items import indented, load_with_items, stream_items
 from firmlake.operators.hits import decode_hits
 from firmlake.operators.joins import Lookup
 from firmlake.operators.relational import union_all
@@ -22,7 +22,8 @@ from firmlake.storage.files import locate_in_task
 from firmlake.storage.parquet import writer
 
 # A file's form is one of these two, or the indent of its array.
-_LINES, _WHOLE = "lines", "whole"
+_LINES, _STREAMED = "lines", "streamed"
+_HITS_AT_ONCE = 256
 _PEEK_BYTES = 4096
 _OPENING = re.compile(rb"(?:\xef\xbb\xbf)?\s*\[(?:\r?\n([ \t]+)\{\r?\n\1[ \t])?")
 _CLOSING = re.compile(r"\n\]\s*\Z")
@@ -66,7 +67,7 @@ def _form(uri: str) -> str:
     with system.open_input_file(path) as file:
         file.seek(max(0, file.size() - _PEEK_BYTES))
         is_closed = _CLOSING.search(file.read().decode("latin-1"))
-    return opening[1].decode() if opening[1] and is_closed else _WHOLE
+    return opening[1].decode() if opening[1] and is_closed else _STREAMED
 
 
 def _listing(spark: SparkSession, path: str) -> pa.Table:
@@ -81,13 +82,11 @@ def _listing(spark: SparkSession, path: str) -> pa.Table:
     return named.withColumn("form", form("file")).toArrow().sort_by("file")
 
 
-def _array_items(batches: Iterator[pa.RecordBatch], in_pieces: bool) -> Iterator[pa.RecordBatch]:
+def _array_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, hits = [], []
         for row, text in enumerate(batch["hit"].to_pylist()):
-            text = text.removeprefix("\ufeff")
-            if in_pieces:
-                text = re.sub(r"\A\s*[\[,]?", "[", text) + ("" if _CLOSING.search(text) else "}]")
+            text = re.sub(r"\A\ufeff?\s*[\[,]?", "[", text) + ("" if _CLOSING.search(text) else "}]")
             try:
                 items = load_with_items(text)
             except ValueError as error:
@@ -98,14 +97,27 @@ def _array_items(batches: Iterator[pa.RecordBatch], in_pieces: bool) -> Iterator
         yield places.append_column("hit", pa.array(hits, pa.string()))
 
 
+def _streamed_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
+        system, path = locate_in_task(uri)
+        with io.TextIOWrapper(system.open_input_stream(path), encoding="utf-8-sig", newline="") as source:
+            try:
+                for hits in batched(stream_items(source), _HITS_AT_ONCE):
+                    yield pa.record_batch({"file": [uri] * len(hits), "block": [0] * len(hits), "hit": hits})
+            except (ValueError, RecursionError) as error:
+                raise ValueError(f"A broken JSON array in {uri}") from error
+
+
 def _read_form(spark: SparkSession, uris: list[str], form: str) -> DataFrame:
     paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
     if form == _LINES:
         return spark.read.text(paths).selectExpr(*_PLACE, "value AS hit").where("trim(hit) != ''")
+    if form == _STREAMED:
+        named = spark.read.format("binaryFile").load(paths).selectExpr("_metadata.file_path AS file")
+        return named.mapInArrow(_streamed_items, "file string, block bigint, hit string")
     # JSON text can't hold a bare line break, so in an indented array this marks the end of an item and nothing else.
-    options = {"wholetext": True} if form == _WHOLE else {"lineSep": f"\n{form}}}"}
-    texts = spark.read.text(paths, **options).selectExpr(*_PLACE, "value AS hit")
-    return texts.mapInArrow(partial(_array_items, in_pieces=form != _WHOLE), texts.schema)
+    texts = spark.read.text(paths, lineSep=f"\n{form}}}").selectExpr(*_PLACE, "value AS hit")
+    return texts.mapInArrow(_array_items, texts.schema)
 
 
 def _count_within_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -123,7 +135,8 @@ def read_dump_texts(spark: SparkSession, path: str) -> DataFrame:
 
     The numbers rise by file name and then by place in the file, however Spark deals the files to tasks. A file's
     content tells its form, whatever its name. An indented array is cut where its items end, so even a single huge one
-    is read by many tasks. One that is compressed or not indented is read whole. A broken array is an error.
+    is read by many tasks. One that is compressed or not indented can't be cut, so one task streams it, a few hits at a
+    time. A broken array is an error.
     """
     listing = _listing(spark, path)
     by_form = defaultdict(list, {_LINES: []})

@@ -1,6 +1,7 @@
 """The live sources against transports that answer from memory, and dumps on disk."""
 
 import io
+import gzip
 import json
 import socket
 from dataclasses import dataclass, field
@@ -254,6 +255,12 @@ def test_dumps_of_both_forms_come_back(spark, configure, tmp_path):
         assert sorted(rows_of(dumps.read_dumps(spark, f"{folder}/{form}", schema).select("_id"))) == sorted(zip(ids))
 
 
+def test_a_compressed_array_is_streamed_in_order(spark, tmp_path):
+    hits = [f'{{"_id": "{number}", "sum": 2.50, "name": "{"Blå " * 150}"}}' for number in range(4000)]
+    (tmp_path / "all.json.gz").write_bytes(gzip.compress(f"[{','.join(hits)}]".encode("utf-8-sig")))
+    assert [row.hit for row in dumps.read_dump_texts(spark, str(tmp_path)).orderBy("hit_no").collect()] == hits
+
+
 def test_a_cut_off_dump_is_an_error(spark, tmp_path):
     # The corrupted files are made up for the test.
     for name, text in {"array": '[\n  {"_id": "1"},\n  {"_id": ["2"]', "lines": '{"_id": "1"}\n{"_id": '}.items():
