@@ -55,6 +55,14 @@ def items(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts that aren't null, end to end and without a copy, and how many each text has."""
+    wide = texts.cast(pa.large_binary())
+    _, edges, content = wide.buffers()
+    edges = np.frombuffer(edges, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(content or b"", np.uint8)[edges[0] : edges[-1]], np.diff(edges)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the SplitMix64 generator's output function."""
     values = values + GOLDEN_RATIO

@@ -27,6 +27,18 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str) -> Column:
+    """The text as Python can take it: null is empty, and U+FFFD stands in place of bytes that aren't UTF-8."""
+    return F.make_valid_utf8(or_empty(text))
+
+
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in portions that have about ``SLICE_BYTES`` of whole texts in their column ``text``."""
+    for batch in batches:
+        for rows in slices(pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_ROW, SLICE_BYTES):
+            yield batch[rows]
+
+
 def text_digest(text: Column | str) -> Column:
     """Sixteen bytes that identify a text."""
     return F.substring(F.unhex(F.sha2(or_empty(text), 256)), 1, 16)
@@ -67,7 +79,7 @@ def text_function(start: Callable[[], Kernel], result: str, slice_bytes: int = S
     _prefer_small_batches(SparkSession.active())
     # Kernels are deterministic. Saying otherwise keeps the optimizer from running them again for each filter.
     function = F.arrow_udf(on_texts, result).asNondeterministic()
-    return lambda text, *others: function(F.make_valid_utf8(or_empty(text)), *others)
+    return lambda text, *others: function(valid_text(text), *others)
 
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

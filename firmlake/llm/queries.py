@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.llm import toxicity
+from firmlake.llm.languages.counting import context_trees
+from firmlake.llm.languages.model import LanguageModel, with_language
 from firmlake.llm.line_frequency import remove_frequent_lines
 from firmlake.llm.packing import Packing
 from firmlake.llm.pieces.codec import PieceCodec
 from firmlake.llm.pii.surrogates import replace_entities
+from firmlake.llm.resampling import resample
 from firmlake.llm.similarity.join import similarity_classes
 from firmlake.llm.text_stats import MEASURES
 from firmlake.llm.token_ids import vocabulary_path
@@ -29,9 +32,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 KEY_SETTING = "spark.firmlake.surrogates.secret"
 
 
-def is_held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document is in the fifth whose labels are kept for testing. One without an id is."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
+def is_held_out(doc_id: str = "doc_id", fold: int = 0, folds: int = 5) -> Column:
+    """Whether a document is in the one of ``folds`` whose labels are kept for testing. One without an id is."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(True))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
@@ -98,3 +101,16 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     codec = PieceCodec(vocabulary_path(PIECE_MODEL))
     encoded = load_table(spark, folder, "documents").select("doc_id", codec.encode_checked("text").alias("encoding"))
     return encoded.selectExpr("doc_id", "bigint(size(encoding.ids)) AS n_tokens", "encoding.*")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is in the quarter that is drawn."""
+    ranked = resample(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by context trees that have not seen the held-out third."""
+    docs, held_out = load_table(spark, folder, "documents"), is_held_out(fold=1, folds=3)
+    guessed = with_language(docs.select("doc_id", "text"), LanguageModel(context_trees(docs.where(~held_out))))
+    return guessed.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
