@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions import documents
-from firmlake.functions.nested import last_item
+from firmlake.functions.nested import last_item, quoted
 from firmlake.functions.values import is_junk_date, lenient_year, strict_year
 from firmlake.operators import wide
 from firmlake.operators.flatten import flatten_structs, unwrap_hits
@@ -25,6 +25,8 @@ REPORT_URL = "AARSRAPPORT_xml"
 # Flat filing tables exist with either name for the end of the accounting period.
 _PERIOD_END_NAMES = (PERIOD_END, "regnskabsperiode_slutDato")
 _STANDARD_KEYS = [f"{documents.ANNUAL_REPORT}_{short_format}" for short_format in documents.FORMATS.values()]
+# Marks, in a column's metadata, an undeclared field that happens to be named like a URL column.
+_NO_LINK = "is_no_link"
 
 
 def period_years() -> Column:
@@ -44,14 +46,34 @@ def with_link_map(hits: DataFrame, carry: Sequence[str] = ("hit_no",)) -> DataFr
     return flatten_structs(linked.withColumn(LINKS, documents.url_by_key(F.col("dokumenter"))).drop("dokumenter"))
 
 
-def with_url_columns(filings: DataFrame, layout: wide.Layout | None = None) -> DataFrame:
-    """Turn the link map into one URL column per key. Without a ``layout``, a first pass finds the keys that occur."""
-    return wide.spread_map(filings, LINKS, layout or wide.layout_of(filings, LINKS), _STANDARD_KEYS)
+def _is_link_name(name: str) -> bool:
+    kind, _, short_format = wide.key_of(name).rpartition("_")
+    return bool(kind) and short_format in documents.FORMATS.values()
+
+
+def with_url_columns(filings: DataFrame, layout: wide.Layout | None = None, plain: Sequence[str] = ()) -> DataFrame:
+    """Turn the link map into one URL column per key. Without a ``layout``, a first pass finds the keys that occur.
+
+    The keys in ``plain`` keep their own names even if another key differs from them only in case.
+    """
+    for name in filter(_is_link_name, filings.columns):
+        filings = filings.withColumn(name, F.col(quoted(name)).alias(name, metadata={_NO_LINK: True}))
+    return wide.spread_map(filings, LINKS, layout or wide.layout_of(filings, LINKS), [*_STANDARD_KEYS, *plain])
 
 
 def as_wide(table: DataFrame) -> wide.WideTable:
     """A flat filing table, with access to its URL cells by document key."""
-    return wide.WideTable(table, lambda name: wide.key_of(name).rpartition("_")[2] in documents.FORMATS.values())
+    return wide.WideTable(table, lambda field: _is_link_name(field.name) and _NO_LINK not in field.metadata)
+
+
+def link_rows(filings: DataFrame) -> DataFrame:
+    """The rows once for each ``document_key`` and ``document_url`` of their link map, or once if it is empty."""
+    return filings.select("*", F.explode_outer(LINKS).alias("document_key", "document_url")).drop(LINKS)
+
+
+def last_deliveries(filings: DataFrame) -> DataFrame:
+    """Of the flat rows that have an ``_id``, the one with the highest ``hit_no`` for each."""
+    return latest_per_key(filings.where("_id IS NOT NULL"), ["_id"], ["hit_no"]).select(*map(quoted, filings.columns))
 
 
 def document_links(hits: DataFrame) -> DataFrame:
@@ -94,7 +116,7 @@ def annual_reports(
     The report year is the one in which the period ends. A row with junk for that date is left out, or with ``strict``
     fails the query. ``rank`` is ``order``: by default ``hit_no``, or the URL in a table without delivery numbers.
     """
-    url = F.col(REPORT_URL) if REPORT_URL in filings.columns else F.lit(None).cast("string")
+    url = F.expr(as_wide(filings).cell(REPORT_URL))
     if order is None:
         order = F.col("hit_no") if "hit_no" in filings.columns else url
     year = (strict_year if strict else lenient_year)(_period_end(filings))

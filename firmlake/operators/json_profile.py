@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,13 +17,13 @@ from firmlake.functions.json_text import from_strict_json
 from firmlake.functions.nested import quoted
 from firmlake.operators import wide
 from firmlake.operators.flatten import leaves
-from firmlake.operators.hits import readable_texts
+from firmlake.operators.hits import decode_hits, readable_texts
 from firmlake.operators.relational import computed_once
 from firmlake.schemas import DOUBLE, FLAG, LONG, TEXT
 
 Path = tuple[str, ...]
 
-# Holds the JSON text in a table whose hits have more fields than it may have columns.
+# Holds the JSON text in a table whose hits have more fields than the caller wants columns.
 WHOLE_HIT = "_whole_hit"
 
 _JSON_TYPES = {
@@ -73,33 +73,57 @@ def value_types(raw: DataFrame) -> DataFrame:
     return partial.groupBy("path", "json_type").agg(*(F.sum(name).alias(name) for name in ("value_count", "hit_count")))
 
 
+def _members(text: str) -> Iterator[tuple[Path, object]]:
+    """Path and value of everything in a JSON object that lies outside lists."""
+    pending = [((), json.loads(text))]
+    while pending:
+        parent, members = pending.pop()
+        for key, value in members.items():
+            if type(value) is dict:
+                pending.append(((*parent, key), value))
+            yield (*parent, key), value
+
+
 def _list_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = Counter()
-        for text in batch["hit"]:
-            pending = [((), json.loads(text.as_py()))]
-            while pending:
-                parent, members = pending.pop()
-                for key, value in members.items():
-                    kind = type(value)
-                    if kind is dict:
-                        pending.append(((*parent, key), value))
-                    found[(*parent, key), "whole" if kind is int and abs(value) < 1 << 63 else _JSON_TYPES[kind]] += 1
+        found = Counter(
+            (path, "whole" if type(value) is int and abs(value) < 1 << 63 else _JSON_TYPES[type(value)])
+            for text in batch["hit"]
+            for path, value in _members(text.as_py())
+        )
         if found:
             yield pa.RecordBatch.from_pylist(
                 [{"path": [*map(encodable, path)], "kind": kind, "hits": hits} for (path, kind), hits in found.items()]
             )
 
 
+def _list_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row_no, text in zip(batch["row_no"].to_pylist(), batch["hit"]):
+            rows = [
+                {"row_no": row_no, "path": [*map(encodable, path)], "value": json.dumps(value)}
+                for path, value in _members(text.as_py())
+                if type(value) is not dict
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+
+def field_rows(raw: DataFrame) -> DataFrame:
+    """The readable hits in long form: a ``row_no`` for the hit, each field's ``path``, and its ``value`` as JSON."""
+    numbered = readable_texts(raw.select("hit")).withColumn("row_no", F.monotonically_increasing_id())
+    return numbered.mapInArrow(_list_values, "row_no bigint, path array<string>, value string")
+
+
 @dataclass(frozen=True)
 class Fields:
-    """The fields that hits have outside lists, with the ``kinds`` of value in each, and whether there are more."""
+    """The ``kinds`` of value in each field outside lists that isn't always an object, and whether there are more."""
 
     kinds: Mapping[Path, set[str]]
     has_rest: bool
 
     def types(self) -> dict[Path, DataType]:
-        """The type of each field that isn't always an object. Lists and mixed types are read as JSON text."""
+        """The type of each field. Lists and mixed types are read as JSON text."""
 
         def column_type(seen: set[str]) -> DataType:
             if seen == {"boolean"}:
@@ -108,7 +132,7 @@ class Fields:
                 return LONG
             return DOUBLE if seen and seen <= {"whole", "number"} else TEXT
 
-        return {path: column_type(seen) for path, seen in self.kinds.items() if seen != {"object"}}
+        return {path: column_type(seen) for path, seen in self.kinds.items()}
 
     def undeclared(self, schema: StructType) -> dict[Path, DataType]:
         """The ``types`` of the fields that are neither one of the schema's nor inside one of its leaves."""
@@ -117,23 +141,21 @@ class Fields:
         types = self.types()
         return {path: types[path] for path in types if path not in known and declared.isdisjoint(_starts(path))}
 
-    def keeping_the_rest(self, raw: DataFrame) -> DataFrame:
-        """The rows, with their text as ``WHOLE_HIT`` if some field would otherwise be lost."""
-        return raw.withColumn(WHOLE_HIT, F.col("hit")) if self.has_rest else raw
-
 
 def _starts(path: Path) -> list[Path]:
     return [path[: depth + 1] for depth in range(len(path))]
 
 
-def infer_fields(raw: DataFrame) -> Fields:
-    """The fields of the readable hits' documents and envelopes: the most frequent, as many as a table may have."""
+def infer_fields(raw: DataFrame, max_columns: int | None = None) -> Fields:
+    """The fields of the readable hits' documents and envelopes: all, or the ``max_columns`` most frequent."""
     found = readable_texts(raw.select("hit")).mapInArrow(_list_fields, "path array<string>, kind string, hits bigint")
     by_path = found.where("startswith(path[0], '_')").groupBy("path")
-    counted = by_path.agg(F.collect_set("kind").alias("kinds"), F.sum("hits").alias("hits"))
-    rows = counted.orderBy(F.desc("hits"), "path").limit(wide.MAX_COLUMNS + 1).collect()
-    kinds = {tuple(row.path): set(row.kinds) - {"null"} for row in sorted(rows[: wide.MAX_COLUMNS])}
-    return Fields(kinds, has_rest=len(rows) > len(kinds))
+    kinds = F.array_remove(F.collect_set("kind"), "null").alias("kinds")
+    counted = by_path.agg(kinds, F.sum("hits").alias("hits")).where("kinds != array('object')")
+    rows = counted.orderBy(F.desc("hits"), "path").limit(wide.keys_to_fetch(raw.sparkSession, max_columns)).collect()
+    chosen = sorted(rows[:max_columns])
+    wide.require_width(raw.sparkSession, len(chosen))
+    return Fields({tuple(row.path): set(row.kinds) for row in chosen}, has_rest=len(rows) > len(chosen))
 
 
 def nest(fields: Mapping[Path, DataType]) -> StructType:
@@ -162,10 +184,14 @@ def _decode_numbered(schema: StructType) -> tuple[Column, dict[Path, str]]:
     return from_strict_json("hit", schema).cast(numbered), places
 
 
-def _flattened(raw: DataFrame, fields: Fields, types: Mapping[Path, DataType]) -> DataFrame:
-    """Replace ``hit`` by a column for each path of ``types``."""
-    rows, pending, cells, layer = fields.keeping_the_rest(raw), dict(types), {}, 0
-    carried = [name for name in rows.columns if name != "hit"]
+def _with_cells(
+    raw: DataFrame, fields: Fields, types: Mapping[Path, DataType], taken: Iterable[str]
+) -> tuple[DataFrame, list[str]]:
+    """The rows decoded, and SQL that makes of them a column for each path of ``types``, with a name that isn't taken.
+
+    The text is the last of those columns if some field would otherwise be lost.
+    """
+    rows, pending, cells, layer = raw, dict(types), {}, 0
     while pending:
         decoded, places = _decode_numbered(nest(pending))
         rows = rows.withColumn(f"_layer{layer}", computed_once(decoded))
@@ -175,7 +201,7 @@ def _flattened(raw: DataFrame, fields: Fields, types: Mapping[Path, DataType]) -
             cells[path] = f"if(startswith({cell}, '{{'), NULL, {cell})" if hides_objects else cell
         layer += 1
 
-    taken = {name.lower() for name in carried}
+    taken = {name.lower() for name in (*taken, WHOLE_HIT)}
     columns = []
     for path in sorted(cells, key=lambda path: (path[0] == "_source", path)):
         name = "_".join(path).removeprefix("_source_")
@@ -183,26 +209,49 @@ def _flattened(raw: DataFrame, fields: Fields, types: Mapping[Path, DataType]) -
             name += wide.suffix(json.dumps(path))
         taken.add(name.lower())
         columns.append(f"{cells[path]} AS {quoted(name)}")
+    return rows, [*columns, f"hit AS {WHOLE_HIT}"] if fields.has_rest else columns
+
+
+def _flattened(raw: DataFrame, fields: Fields, types: Mapping[Path, DataType]) -> DataFrame:
+    """Replace ``hit`` by a column for each path of ``types``."""
+    carried = [name for name in raw.columns if name != "hit"]
+    rows, columns = _with_cells(raw, fields, types, carried)
     return rows.selectExpr(*map(quoted, carried), *columns)
 
 
-def flatten_inferred(raw: DataFrame) -> DataFrame:
+def flatten_inferred(raw: DataFrame, max_columns: int | None = None) -> DataFrame:
     """One row per readable hit: the other columns of ``raw``, the envelope, and every field that any document has.
 
     A field that is an object in some hits and something else in others gets both its members' columns and one of its
-    own, which holds the odd values.
+    own, which holds the odd values. If ``max_columns`` leaves fields out, the text is kept as ``WHOLE_HIT``.
     """
-    fields = infer_fields(raw)
+    fields = infer_fields(raw, max_columns)
     return _flattened(readable_texts(raw), fields, fields.types())
 
 
-def flatten_plain(raw: DataFrame, schema: StructType) -> DataFrame:
+def flatten_plain(raw: DataFrame, schema: StructType, max_columns: int | None = None) -> DataFrame:
     """Like ``flatten_inferred`` for every row, without the fields that hold a list in any hit.
 
-    Types follow the values, so even a mistyped one is kept. Fields of ``schema`` that no hit fills get empty columns.
+    Types follow the values, so even a mistyped one is kept. The fields of ``schema`` always get a column.
     """
-    fields = infer_fields(raw)
+    fields = infer_fields(raw, max_columns)
     filled = {path: kinds for path, kinds in fields.kinds.items() if kinds}
-    empty = {path: kind for path, kind in leaves(schema) if path not in filled and not isinstance(kind, ArrayType)}
+    seen = {start for path in fields.kinds for start in _starts(path)[:-1]} | set(filled)
+    empty = {path: kind for path, kind in leaves(schema) if path not in seen and not isinstance(kind, ArrayType)}
     found = {path: kind for path, kind in fields.types().items() if path in filled and "array" not in filled[path]}
-    return _flattened(raw, fields, empty | found)
+    # A declared field that holds no plain value may still hold an empty object.
+    return _flattened(raw, Fields(dict.fromkeys(empty, {"object"}) | filled, fields.has_rest), empty | found)
+
+
+def decode_extended(raw: DataFrame, schema: StructType, fields: Fields, taken: Iterable[str] = ()) -> DataFrame:
+    """``decode_hits``, with each undeclared one of ``fields`` as a further plain member of ``_source``.
+
+    It is named by its path, and gets a suffix if that name is ``taken`` or would clash once the hit is flattened.
+    """
+    declared = {"_".join(start).removeprefix("_source_") for path, _ in leaves(schema) for start in _starts(path)}
+    decoded = decode_hits(raw, schema)
+    rows, columns = _with_cells(decoded, fields, fields.undeclared(schema), {*taken, *declared, *decoded.columns})
+    if not columns:
+        return decoded
+    extended = rows.withColumn("_source", F.expr(f"struct(_source.*, {', '.join(columns)})"))
+    return extended.select(*map(quoted, decoded.columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
+def union_inferred(frames: Iterable[DataFrame]) -> DataFrame:
+    """``union_all`` for tables whose types were inferred apart. A column that differs in type becomes text.
+
+    Spark would rather cast the text to the other type, and fail on the first value that doesn't fit.
+    """
+    frames, kinds = list(frames), defaultdict(set)
+    for frame in frames:
+        for name, kind in frame.dtypes:
+            kinds[name.lower()].add("number" if kind in ("int", "bigint", "double") else kind)
+
+    def aligned(frame: DataFrame) -> DataFrame:
+        mixed = [name for name in frame.columns if len(kinds[name.lower()]) > 1]
+        return frame.withColumns({name: F.col(quoted(name)).cast("string") for name in mixed}) if mixed else frame
+
+    return union_all(map(aligned, frames))
+
+
 def computed_once(value: Column) -> Column:
     """A costly column that the optimizer won't copy into the filters that use it. At most one per ``select``."""
     return F.explode(F.array(value))

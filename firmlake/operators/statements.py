@@ -108,7 +108,7 @@ def no_statements(spark: SparkSession) -> DataFrame:
 
 def as_wide(table: DataFrame) -> wide.WideTable:
     """A wide statement table, with access to its cells by tag."""
-    return wide.WideTable(table, lambda name: name not in KEY)
+    return wide.WideTable(table, lambda field: field.name not in KEY)
 
 
 def cells_of_maps(statements: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def cells_of_maps(statements: DataFrame) -> DataFrame:
 
 def cells_of_wide(table: DataFrame) -> DataFrame:
     """A wide table back in long form, with the tags as the reports spell them."""
-    return cells_of_maps(as_wide(table).gathered(CELLS))
+    return as_wide(table).in_rows("tag", "value").select("Year", "identifier", "tag", "value")
 
 
 def tag_values(links: DataFrame, files: DataFrame, tags: Sequence[str]) -> DataFrame:

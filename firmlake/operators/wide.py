@@ -3,32 +3,59 @@
 This stands in for ``pivot``, which for text values runs one aggregate per column over every row. Both directions go
 through JSON, whose decoder finds a field by hashing. Looking each key up in a map would scan the map once per column.
 
-No table gets more than ``MAX_COLUMNS`` such columns. If there are more keys, the most frequent ones get the columns,
-and the others keep their values in the map column ``REST``.
+Every key gets a column, unless the caller asks for ``max_columns``. Then the most frequent keys get those, and the
+others keep their values in the map column ``REST``. A table that Spark could not hold is refused, never reshaped.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructField, StructType
 
 from firmlake.functions.nested import quoted
-from firmlake.operators.relational import computed_once
+from firmlake.operators.relational import computed_once, distinct_years, union_all
 from firmlake.schemas import TEXT
 
-MAX_COLUMNS = 50_000
 REST = "rare_values"
+# Planning and writing take memory for every column. A cluster with large heaps can raise this through the setting.
+WIDEST, WIDEST_SETTING = 100_000, "spark.firmlake.widestTable"
+# Spark's Parquet reader reserves a whole batch of rows for each column, so cells are read in groups of columns.
+COLUMNS_AT_ONCE = 5_000
 
 _SUFFIXED = re.compile(r"(.*?)(_[0-9a-f]{6})\2*", re.DOTALL)
 
 
+class TooWide(ValueError):
+    """A table would have more columns than the session allows."""
+
+
+def _widest(spark: SparkSession) -> int:
+    return int(spark.conf.get(WIDEST_SETTING, None) or WIDEST)
+
+
+def require_width(spark: SparkSession, columns: int) -> None:
+    """Refuse a table before planning it takes the application's memory."""
+    if columns > _widest(spark):
+        raise TooWide(
+            f"The table would have over {_widest(spark):,} columns. "
+            f"Ask for fewer with max_columns, or give Spark more memory and raise {WIDEST_SETTING}."
+        )
+
+
+def keys_to_fetch(spark: SparkSession, max_columns: int | None) -> int:
+    """One more than can get a column, which is enough to tell whether there are others."""
+    if max_columns is not None and max_columns < 0:
+        raise ValueError(f"A table can't have {max_columns} columns.")
+    return 1 + (_widest(spark) if max_columns is None else min(max_columns, _widest(spark)))
+
+
 @dataclass(frozen=True)
 class Layout:
     """The ``keys`` that get a column, and whether there are others."""
@@ -37,33 +64,38 @@ class Layout:
     has_rest: bool = False
 
     @classmethod
-    def of(cls, ranked: Sequence[str], has_rest: bool = False) -> Layout:
+    def of(cls, ranked: Sequence[str], max_columns: int | None) -> Layout:
         """The layout for keys that are given most frequent first."""
-        return cls(tuple(ranked[:MAX_COLUMNS]), has_rest or len(ranked) > MAX_COLUMNS)
+        chosen = tuple(ranked[:max_columns])
+        return cls(chosen, has_rest=len(chosen) < len(ranked))
 
 
-def layout_of(frame: DataFrame, source: str) -> Layout:
+def layout_of(frame: DataFrame, source: str, max_columns: int | None = None) -> Layout:
     """The layout for the map column ``source``."""
     counted = frame.select(F.explode(F.map_keys(source)).alias("key")).groupBy("key").count()
-    return Layout.of([row.key for row in counted.orderBy(F.desc("count"), "key").limit(MAX_COLUMNS + 1).collect()])
+    ranked = counted.orderBy(F.desc("count"), "key").limit(keys_to_fetch(frame.sparkSession, max_columns))
+    return Layout.of([row.key for row in ranked.collect()], max_columns)
 
 
-def layouts_by_year(frame: DataFrame, year: str, source: str) -> dict[int, Layout]:
-    """The layout of each year that has a row. One job serves all years, and returns little but the column names."""
+def layouts_by_year(frame: DataFrame, year: str, source: str, max_columns: int | None = None) -> dict[int, Layout]:
+    """The layout of each year that has a row. One job serves all years, unless their keys are too many together."""
     pairs = frame.select(F.col(year).alias("year"), F.explode_outer(F.map_keys(source)).alias("key"))
-    place = F.row_number().over(Window.partitionBy("year").orderBy(F.isnull("key"), F.desc("count"), "key"))
-    ranked = pairs.where("year IS NOT NULL").groupBy("year", "key").count().withColumn("place", place)
+    counted, most = pairs.where("year IS NOT NULL").groupBy("year", "key").count(), _widest(frame.sparkSession)
+    ranked = counted.orderBy("year", F.desc("count"), "key").limit(most + 1).collect()
+    if len(ranked) > most:
+        years = distinct_years(frame, year)
+        return {own: layout_of(frame.where(F.col(year) == own), source, max_columns) for own in years}
     keys: dict[int, list[str]] = {}
-    for row in sorted(ranked.where(F.col("place") <= MAX_COLUMNS + 1).select("year", "place", "key").collect()):
+    for row in ranked:
         keys.setdefault(row.year, []).extend([] if row.key is None else [row.key])
-    return {year: Layout.of(own) for year, own in keys.items()}
+    return {year: Layout.of(own, max_columns) for year, own in keys.items()}
 
 
-def common_layout(layouts: Iterable[Layout]) -> Layout:
-    """The layout for several tables stacked. The keys that most of them have come first."""
-    layouts = list(layouts)
-    uses = Counter(key for layout in layouts for key in layout.keys)
-    return Layout.of(sorted(uses, key=lambda key: (-uses[key], key)), any(layout.has_rest for layout in layouts))
+def common_layout(stacked: DataFrame, source: str, parts: Iterable[Layout], max_columns: int | None = None) -> Layout:
+    """The layout for tables with the layouts ``parts``, ``stacked``. Their rows are read only if those don't tell."""
+    parts = list(parts)
+    common = Layout.of(sorted({key for part in parts for key in part.keys}), max_columns)
+    return layout_of(stacked, source, max_columns) if any(layout.has_rest for layout in (common, *parts)) else common
 
 
 def suffix(key: str) -> str:
@@ -103,6 +135,7 @@ def _text_fields(names: Iterable[str]) -> StructType:
 
 def spread_map(frame: DataFrame, source: str, layout: Layout, standard: Iterable[str] = ()) -> DataFrame:
     """Put the layout's columns in the place of the map column ``source``. ``standard`` keys keep their plain names."""
+    require_width(frame.sparkSession, len(layout.keys))
     names = column_names(layout.keys, {*frame.columns, REST} - {source}, standard)
     spread = []
     if names:
@@ -115,27 +148,42 @@ def spread_map(frame: DataFrame, source: str, layout: Layout, standard: Iterable
 
 
 class WideTable:
-    """A table in which the columns whose name passes ``is_cell`` were made from map keys."""
+    """A table in which the columns that pass ``is_cell`` were made from map keys."""
 
-    def __init__(self, frame: DataFrame, is_cell: Callable[[str], bool]):
-        names = [name for name in frame.columns if name != REST]
+    def __init__(self, frame: DataFrame, is_cell: Callable[[StructField], bool]):
+        fields = [field for field in frame.schema if field.name != REST]
         self._frame = frame
-        self._cells = {key_of(name): quoted(name) for name in names if is_cell(name)}
-        self.other_columns = [quoted(name) for name in names if not is_cell(name)]
-        self.layout = Layout(tuple(self._cells), REST in frame.columns)
+        self._cells = {key_of(field.name): quoted(field.name) for field in fields if is_cell(field)}
+        self.other_columns = [quoted(field.name) for field in fields if not is_cell(field)]
+        self.layout = Layout(tuple(self._cells), len(fields) < len(frame.schema))
+        self.plain_keys = [key for key, name in self._cells.items() if name == quoted(key)]
         self._rest = REST if self.layout.has_rest else "CAST(map() AS map<string, string>)"
 
+    def cell(self, key: str) -> str:
+        """An SQL expression for the cell of ``key``, wherever the layout has put it; null if the table lacks it."""
+        return self._cells.get(key) or f"{self._rest}[string(X'{key.encode().hex()}')]"
+
     def cells(self, keys: Iterable[str]) -> list[str]:
-        """SQL expressions for the cells of ``keys``, named by key; null for a key that the table doesn't have."""
-        return [f"{self._cells.get(key, f'{self._rest}[{key!r}]')} AS {quoted(key)}" for key in keys]
+        """``cell`` for each of ``keys``, named by the key."""
+        return [f"{self.cell(key)} AS {quoted(key)}" for key in keys]
 
     def cell_count(self, name: str) -> str:
         """An SQL expression for the number of a row's cells that are not null."""
         return f"size(array_compact(array({', '.join(self._cells.values())}))) + size({self._rest}) AS {name}"
 
+    def _filled(self, keys: Sequence[str]) -> Column:
+        cells = F.expr(f"struct({', '.join(self._cells[key] for key in keys)})").cast(_text_fields(keys))
+        return _reshaped(cells, MapType(TEXT, TEXT))
+
     def gathered(self, target: str) -> DataFrame:
         """Undo ``spread_map``: put the cells that are not null into the map column ``target``."""
-        cells = F.expr(f"struct({', '.join(self._cells.values())})").cast(_text_fields(self._cells))
-        filled = _reshaped(cells, MapType(TEXT, TEXT))
+        filled = self._filled(self.layout.keys)
         whole = F.map_concat(filled, REST) if self.layout.has_rest else filled
         return self._frame.select(*self.other_columns, computed_once(whole).alias(target))
+
+    def in_rows(self, key: str, value: str) -> DataFrame:
+        """The other columns with ``key`` and ``value``, once for each cell that is not null."""
+        groups = [self._filled(keys) for keys in batched(self.layout.keys, COLUMNS_AT_ONCE)]
+        if self.layout.has_rest or not groups:
+            groups.append(F.expr(self._rest))
+        return union_all(self._frame.select(*self.other_columns, F.explode(part).alias(key, value)) for part in groups)

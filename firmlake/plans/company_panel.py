@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.concurrency import for_each
@@ -14,13 +14,14 @@ from firmlake.operators.companies import as_decoded, is_text, updated_in_year
 from firmlake.operators.counts import table_counts, with_empty_tables
 from firmlake.operators.flatten import envelope
 from firmlake.operators.hits import company_schema, decode_hits
-from firmlake.operators.json_profile import flatten_inferred, flatten_plain
+from firmlake.operators.json_profile import field_rows, flatten_inferred, flatten_plain
 from firmlake.operators.panel import MAIN, PANEL_TABLES, company_numbers, panel_table, wide_table
 from firmlake.operators.relational import distinct_years
+from firmlake.plans.long_form import long_if_too_wide
 from firmlake.plans.naming import COMPANIES, FORMATS, require_choice, with_year
 from firmlake.schemas import COMPANY_HIT
 from firmlake.sources.dumps import write_json_lines
-from firmlake.storage.parquet import replace_partitions, save_table, table_path
+from firmlake.storage.parquet import load_table, replace_partitions, save_table, table_path
 from firmlake.storage.progress import Progress
 from firmlake.storage.scratch import stage, temporary_stages
 
@@ -38,12 +39,14 @@ def save_companies(
     file_format: str = "parquet",
     infer: bool = False,
     base: str = COMPANIES,
+    max_columns: int | None = None,
 ) -> dict[str, DataFrame]:
     """Save all hits, or those last updated in ``year``, and return the saved tables by name. A rerun replaces them.
 
     ``hits`` is decoded, or has JSON text in a column ``hit``. Mode 'panel' writes ``{base}[_{year}]_{table}`` for the
     main table and each history list, empty ones too. Mode 'wide' writes ``{base}[_{year}]_wide``. With ``infer``, the
-    main or wide table keeps the undeclared fields of JSON text. Format 'json' saves the untransformed hits instead.
+    main or wide table has a column for every field of JSON text, declared or not, unless ``max_columns`` asks for
+    fewer. Format 'json' saves the untransformed hits instead.
     """
     require_choice("mode", mode, MODES)
     require_choice("format", file_format, FORMATS)
@@ -52,13 +55,15 @@ def save_companies(
         raise ValueError("Columns can be inferred only from JSON text.")
 
     if file_format == "json":
-        path = f"{output}/{name}_raw.json"
+        path = company_paths(output, year, mode, file_format, base)["raw"]
         write_json_lines(_texts(hits, year), path)
         return {"raw": hits.sparkSession.read.text(path).toDF("hit")}
     if infer and mode == "panel":
-        return save_panel_of_texts(_texts(hits, year), output, name, infer)
+        return save_panel_of_texts(_texts(hits, year), output, name, infer, max_columns)
     if infer:
-        return {"wide": save_table(flatten_inferred(_texts(hits, year)), output, f"{name}_wide")}
+        texts = _texts(hits, year)
+        with long_if_too_wide(lambda: field_rows(texts), output, f"{name}_wide"):
+            return {"wide": save_table(flatten_inferred(texts, max_columns), output, f"{name}_wide")}
 
     chosen = updated_in_year(as_decoded(hits), year)
     if mode == "wide":
@@ -67,6 +72,16 @@ def save_companies(
         return save_panel(stage(chosen) if is_text(hits) else chosen, output, name)
 
 
+def company_paths(
+    output: str, year: int | None = None, mode: str = "panel", file_format: str = "parquet", base: str = COMPANIES
+) -> dict[str, str]:
+    """Where ``save_companies`` puts each of its tables."""
+    name = with_year(base, year)
+    if file_format == "json":
+        return {"raw": f"{output}/{name}_raw.json"}
+    return {table: table_path(output, f"{name}_{table}") for table in (PANEL_TABLES if mode == "panel" else ["wide"])}
+
+
 def _texts(hits: DataFrame, year: int | None) -> DataFrame:
     if is_text(hits):
         readable = decode_hits(hits, company_schema("sidstOpdateret")).where("readable")
@@ -90,9 +105,17 @@ def save_panel(
     return for_each(hits.sparkSession, PANEL_TABLES, save)
 
 
-def save_panel_of_texts(texts: DataFrame, output: str, base: str, infer: bool) -> dict[str, DataFrame]:
+def load_panel(spark: SparkSession, folder: str, base: str = COMPANIES) -> dict[str, DataFrame]:
+    """The 22 tables of a saved panel."""
+    return for_each(spark, PANEL_TABLES, lambda table: load_table(spark, folder, f"{base}_{table}"))
+
+
+def save_panel_of_texts(
+    texts: DataFrame, output: str, base: str, infer: bool, max_columns: int | None = None
+) -> dict[str, DataFrame]:
     """``save_panel`` for every row of the JSON column ``hit``. With ``infer``, no plain field is left out."""
-    main = flatten_plain(texts, COMPANY_HIT) if infer else None
+    with long_if_too_wide(lambda: field_rows(texts), output, f"{base}_{MAIN}"):
+        main = flatten_plain(texts, COMPANY_HIT, max_columns) if infer else None
     with temporary_stages(texts.sparkSession):
         return save_panel(stage(decode_hits(texts, COMPANY_HIT).select(*COMPANY_HIT.names)), output, base, main)
 

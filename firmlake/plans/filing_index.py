@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from firmlake.concurrency import for_each, together
 from firmlake.operators import filings, wide
-from firmlake.operators.flatten import leaves
 from firmlake.operators.hits import decode_hits, filing_schema
-from firmlake.operators.json_profile import infer_fields, nest
-from firmlake.operators.relational import union_all
+from firmlake.operators.json_profile import decode_extended, field_rows, infer_fields
+from firmlake.operators.relational import union_inferred
+from firmlake.plans.long_form import long_if_too_wide
 from firmlake.plans.naming import FILINGS, FORMATS, require_choice, with_year
 from firmlake.schemas import FILING_HIT, FILING_HITS_TABLE
 from firmlake.sources.dumps import write_json_lines
@@ -22,13 +22,19 @@ from firmlake.storage.scratch import stage, temporary_stages
 
 log = logging.getLogger(__name__)
 
+# Columns that the jobs add to a flat table. An undeclared field of such a name gets a suffix.
+_ADDED_COLUMNS = (
+    *(filings.LINKS, wide.REST, "document_key", "document_url"),
+    *("year", "copies", "first_year", "last_year"),
+)
 
-def decode_filings(raw: DataFrame, infer: bool) -> DataFrame:
-    """Decode under the declared schema, extended on request by whatever else the documents hold."""
+
+def decode_filings(raw: DataFrame, infer: bool, year: int | None = None, max_columns: int | None = None) -> DataFrame:
+    """Decode under the declared schema, extended on request by whatever else the documents, or the year's, hold."""
     if not infer:
         return decode_hits(raw, FILING_HIT)
-    fields = infer_fields(raw)
-    return decode_hits(fields.keeping_the_rest(raw), nest(dict(leaves(FILING_HIT)) | fields.undeclared(FILING_HIT)))
+    among = raw if year is None else filings.touching_year(decode_hits(raw, filing_schema("regnskab")), year)
+    return decode_extended(raw, FILING_HIT, infer_fields(among, max_columns), _ADDED_COLUMNS)
 
 
 def _set_aside(rows: DataFrame, output: str, name: str, what: str) -> None:
@@ -42,9 +48,20 @@ def _set_aside_unreadable(decoded: DataFrame, output: str, name: str) -> None:
     _set_aside(unreadable, output, f"{name}_unreadable", "filing hits are unreadable")
 
 
-def _decoded(raw: DataFrame, infer: bool) -> DataFrame:
+def _decoded(raw: DataFrame, infer: bool, year: int | None, max_columns: int | None) -> DataFrame:
     """The decoded hits, keeping the text of the unreadable ones only."""
-    return decode_filings(raw, infer).withColumn("hit", F.when(~F.col("readable"), F.col("hit")))
+    return decode_filings(raw, infer, year, max_columns).withColumn("hit", F.when(~F.col("readable"), F.col("hit")))
+
+
+def save_flat(rows: DataFrame, layout: wide.Layout, output: str, name: str) -> DataFrame:
+    """Save flat rows with the layout's URL columns in place of their link map."""
+    with long_if_too_wide(lambda: filings.link_rows(rows), output, name):
+        return save_table(filings.with_url_columns(rows, layout), output, name)
+
+
+def filings_path(output: str, year: int | None = None, file_format: str = "parquet", base: str = FILINGS) -> str:
+    """Where ``save_filings`` puts its table."""
+    return f"{output}/{with_year(base, year)}.{file_format}"
 
 
 def save_filings(
@@ -55,31 +72,39 @@ def save_filings(
     infer: bool = False,
     base: str = FILINGS,
     carry: Sequence[str] = (),
+    max_columns: int | None = None,
+    once: bool = False,
 ) -> DataFrame:
     """Save all filings, or those whose period starts or ends in ``year``, as ``{base}[_{year}]``. A rerun replaces it.
 
-    ``raw`` has ``hit_no`` and the JSON text ``hit``. Unreadable hits go to ``{base}[_{year}]_unreadable``. With
-    ``infer``, undeclared fields get columns too. Format 'json' saves the untransformed hits instead of the flat table.
-    ``carry`` names further columns of ``raw`` that the flat table keeps.
+    ``raw`` has ``hit_no`` and the JSON text ``hit``. Unreadable hits go to ``{base}[_{year}]_unreadable``. Format
+    'json' saves the untransformed hits instead of the flat table.
+
+    The flat table has a column for every URL key and, with ``infer``, for every undeclared field; ``max_columns`` asks
+    for at most so many of either. ``carry`` names further columns of ``raw`` to keep. With ``once``, only the last
+    delivery of each ``_id`` is saved.
     """
     require_choice("format", file_format, FORMATS)
     spark, name = raw.sparkSession, with_year(base, year)
     if file_format == "json":
-        decoded = decode_hits(raw, filing_schema("regnskab"))
+        decoded, path = decode_hits(raw, filing_schema("regnskab")), filings_path(output, year, file_format, base)
         _set_aside_unreadable(decoded, output, name)
-        write_json_lines(filings.touching_year(decoded.where("readable"), year), f"{output}/{name}.json")
-        return spark.read.text(f"{output}/{name}.json").toDF("hit")
+        write_json_lines(filings.touching_year(decoded.where("readable"), year), path)
+        return spark.read.text(path).toDF("hit")
 
-    decoded = _decoded(raw, infer)
+    with long_if_too_wide(lambda: field_rows(raw), output, name):
+        decoded = _decoded(raw, infer, year, max_columns)
     if year is not None:
         decoded = decoded.where(~F.col("readable") | F.array_contains(filings.period_years(), year))
     with temporary_stages(spark):
         # The columns are known only after a pass over all hits. Staging that pass saves decoding them again.
         flat = stage(filings.with_link_map(decoded, carry=["hit_no", *carry, "hit", "readable"]))
-        readable = flat.where("readable").drop("hit", "readable")
+        rows = flat.where("readable").drop("hit", "readable")
+        if once:
+            rows = stage(filings.last_deliveries(rows))
         saved, _ = together(
             spark,
-            lambda: save_table(filings.with_url_columns(readable), output, name),
+            lambda: save_flat(rows, wide.layout_of(rows, filings.LINKS, max_columns), output, name),
             lambda: _set_aside_unreadable(flat, output, name),
         )
         return saved
@@ -92,6 +117,7 @@ def backfill_filings(
     resume: bool = True,
     infer: bool = False,
     base: str = FILINGS,
+    max_columns: int | None = None,
 ) -> list[int]:
     """Save ``{base}_{year}`` for ``years`` or for all that occur, each with its own URL columns, decoding hits once.
 
@@ -101,37 +127,50 @@ def backfill_filings(
     skipped = saved_years(spark, output, base) if resume else []
     named = None if years is None else sorted(set(years) - set(skipped))
     is_due = ~F.col("year").isin(skipped) if named is None else F.col("year").isin(named)
-    by_year = _decoded(raw, infer).withColumn("year", F.explode_outer(filings.period_years()))
+    with long_if_too_wide(lambda: field_rows(raw), output, base):
+        by_year = _decoded(raw, infer, None, max_columns).withColumn("year", F.explode_outer(filings.period_years()))
     due = by_year.where(~F.col("readable") | (F.col("year").isNotNull() & is_due))
 
     with temporary_stages(spark):
         flat = stage(filings.with_link_map(due, carry=["hit_no", "hit", "readable", "year"]), partition_by="year")
         _set_aside_unreadable(flat.where("year IS NULL"), output, base)
-        layouts = wide.layouts_by_year(flat, "year", filings.LINKS)
+        layouts = wide.layouts_by_year(flat, "year", filings.LINKS, max_columns)
 
         def save_year(year: int) -> None:
             rows = flat.where(F.col("year") == year).drop("hit", "readable", "year")
-            save_table(filings.with_url_columns(rows, layouts.get(year, wide.Layout())), output, with_year(base, year))
+            save_flat(rows, layouts.get(year, wide.Layout()), output, with_year(base, year))
 
         return list(for_each(spark, layouts if named is None else named, save_year))
 
 
-def read_filing_years(spark: SparkSession, output: str, base: str = FILINGS) -> DataFrame:
-    """All whole yearly tables as one, with their ``year`` and the union of their columns."""
+def _stacked_years(
+    spark: SparkSession, output: str, base: str, max_columns: int | None
+) -> tuple[DataFrame, wide.Layout]:
+    """The rows of all whole yearly tables with their link map and ``year``, and a layout for them all."""
     years = saved_years(spark, output, base)
     if not years:
         no_hits = decode_hits(spark.createDataFrame([], FILING_HITS_TABLE), FILING_HIT)
-        return filings.with_link_map(no_hits).drop(filings.LINKS).selectExpr("*", "int(NULL) AS year")
+        return filings.with_link_map(no_hits).selectExpr("*", "int(NULL) AS year"), wide.Layout()
 
     tables = for_each(spark, years, lambda year: filings.as_wide(load_table(spark, output, with_year(base, year))))
     # Matched by document key: keys that differ only in case may have been named differently from year to year.
-    stacked = union_all(table.gathered(filings.LINKS).withColumn("year", F.lit(year)) for year, table in tables.items())
-    return filings.with_url_columns(stacked, wide.common_layout(table.layout for table in tables.values()))
+    rows = union_inferred(own.gathered(filings.LINKS).withColumn("year", F.lit(year)) for year, own in tables.items())
+    return rows, wide.common_layout(rows, filings.LINKS, (table.layout for table in tables.values()), max_columns)
+
 
+def read_filing_years(
+    spark: SparkSession, output: str, base: str = FILINGS, max_columns: int | None = None
+) -> DataFrame:
+    """All whole yearly tables as one, with their ``year`` and a column for every URL key, whatever their layouts."""
+    return filings.with_url_columns(*_stacked_years(spark, output, base, max_columns))
 
-def stack_filing_years(spark: SparkSession, output: str, base: str = FILINGS) -> DataFrame:
+
+def stack_filing_years(
+    spark: SparkSession, output: str, base: str = FILINGS, max_columns: int | None = None
+) -> DataFrame:
     """Save the yearly tables as ``{base}_stacked``, with each filing once although it may be in two years."""
-    return save_table(filings.each_filing_once(read_filing_years(spark, output, base)), output, f"{base}_stacked")
+    rows, layout = _stacked_years(spark, output, base, max_columns)
+    return save_flat(filings.each_filing_once(rows), layout, output, f"{base}_stacked")
 
 
 def list_annual_reports(raw: DataFrame, output: str) -> DataFrame:

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.concurrency import for_each, together
-from firmlake.operators import filings
+from firmlake.operators import filings, wide
 from firmlake.operators.counts import table_counts, with_empty_tables
+from firmlake.operators.json_profile import field_rows
 from firmlake.operators.panel import PANEL_TABLES, number_column
 from firmlake.operators.relational import union_all
 from firmlake.operators.scrolls import HIT_ORDER
 from firmlake.plans import statements
 from firmlake.plans.company_panel import save_panel_of_texts
 from firmlake.plans.download import Download, download_companies, download_filings
-from firmlake.plans.filing_index import decode_filings
+from firmlake.plans.filing_index import decode_filings, save_flat
+from firmlake.plans.long_form import long_if_too_wide
 from firmlake.plans.naming import COMPANIES, FILINGS, STATEMENTS, with_year
 from firmlake.sources import http
 from firmlake.sources.reports import ReportSource
@@ -49,13 +51,15 @@ def refresh_register(
     page_size: int = PAGE_SIZE,
     reads: int = READS,
     infer: bool = False,
+    max_columns: int | None = None,
 ) -> dict[str, DataFrame]:
     """Build one copy of the register, or of one ``year`` of it, in ``output``, and return its tables by name.
 
     Companies and filings don't depend on each other and run side by side. The raw hits are kept, so later stages never
     download again, and incomplete reads are reported and left out. A restart asks the server for those reads again,
     and resumes at the first unfinished stage. A stage is marked with the number of complete reads that it was built
-    from, so it is done again if there are more of them. With ``infer``, undeclared fields are kept.
+    from, so it is done again if there are more of them. With ``infer``, undeclared fields are kept. Every field, URL
+    key and tag gets a column, unless ``max_columns`` asks for fewer.
     """
     companies_name, filings_name = with_year(COMPANIES, year), with_year(FILINGS, year)
     progress = _progress(spark, output, year)
@@ -71,22 +75,24 @@ def refresh_register(
     def refresh_companies() -> bool:
         download, complete = downloaded(download_companies, company_endpoint, companies_name)
         if (step := f"company_panel-{complete}") not in finished:
-            save_panel_of_texts(download.hits().select("hit"), output, companies_name, infer)
+            save_panel_of_texts(download.hits().select("hit"), output, companies_name, infer, max_columns)
             progress.mark(step)
         return download.is_complete
 
     def refresh_filings() -> bool:
         download, complete = downloaded(download_filings, filing_endpoint, filings_name)
         if (step := f"filing_index-{complete}") not in finished:
+            with long_if_too_wide(lambda: field_rows(download.hits()), output, filings_name):
+                decoded = decode_filings(download.hits(), infer, max_columns=max_columns)
             with temporary_stages(spark):
-                linked = stage(filings.with_link_map(decode_filings(download.hits(), infer), carry=HIT_ORDER))
-                save_table(filings.with_url_columns(linked), output, filings_name)
+                linked = stage(filings.with_link_map(decoded, carry=HIT_ORDER))
+                save_flat(linked, wide.layout_of(linked, filings.LINKS, max_columns), output, filings_name)
             progress.mark(step)
         # Years that were saved from fewer filings may lack statements.
         resume = not any(earlier.startswith("filing_index-") for earlier in finished - {step})
         if (step := f"yearly_statements-{complete}") not in finished:
-            flat = load_table(spark, output, filings_name)
-            report = statements.save_years(flat, reports, output, year, resume=resume, order=F.struct(*HIT_ORDER))
+            options = {"resume": resume, "order": F.struct(*HIT_ORDER), "max_columns": max_columns}
+            report = statements.save_years(load_table(spark, output, filings_name), reports, output, year, **options)
             if not report.raise_failures().is_whole:
                 return False
             progress.mark(step)

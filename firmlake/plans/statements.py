@@ -14,6 +14,7 @@ from firmlake.operators import statements, wide
 from firmlake.operators.filings import annual_reports, first_links
 from firmlake.operators.relational import distinct_years, union_all
 from firmlake.operators.supplies import UNANSWERED, Supplies
+from firmlake.plans.long_form import long_if_too_wide
 from firmlake.plans.naming import STATEMENTS, with_year
 from firmlake.sources.reports import ReportSource
 from firmlake.storage.parquet import load_table, replace_partitions, save_table, saved_years, table_path
@@ -54,9 +55,16 @@ def year_range(first: int, last: int | None = None) -> range:
     return range(first, (first if last is None else last) + 1)
 
 
-def save_year(filings: DataFrame, reports: ReportSource, output: str, year: int, base: str = STATEMENTS) -> DataFrame:
+def save_year(
+    filings: DataFrame,
+    reports: ReportSource,
+    output: str,
+    year: int,
+    base: str = STATEMENTS,
+    max_columns: int | None = None,
+) -> DataFrame:
     """Save and return one year's wide table, replacing an earlier one. An outage saves nothing and gives no rows."""
-    report = save_years(filings, reports, output, year, resume=False, base=base)
+    report = save_years(filings, reports, output, year, resume=False, base=base, max_columns=max_columns)
     return report.raise_failures().tables(filings.sparkSession)[0]
 
 
@@ -70,6 +78,7 @@ def save_years(
     order: Column | None = None,
     base: str = STATEMENTS,
     retry: bool = False,
+    max_columns: int | None = None,
 ) -> YearsReport:
     """Save ``{base}_{year}`` for a range of years, from a flat filing table and the reports it links.
 
@@ -77,6 +86,9 @@ def save_years(
     saved. A year that fails is reported, and the others go on. With ``resume``, years whose table is whole are skipped.
     Missing and unusable reports are listed, with the reason, in ``{base}_skipped``.
 
+    Every tag gets a column, unless ``max_columns`` asks for fewer. A year with more tags than Spark can hold fails,
+    and its values are saved as ``{base}_{year}_long``.
+
     A year whose requests all end in timeouts or server errors is not saved, so the next run takes it up again. With
     ``retry``, so does a run with the saved years in which only some requests ended that way.
     """
@@ -88,7 +100,7 @@ def save_years(
     report = YearsReport(skipped=[year for year in finished if years is None or year in years])
     with temporary_stages(filings.sparkSession):
         links = first_links(annual_reports(filings, years, order)).where(~F.col("report_year").isin(finished))
-        run = _Run(stage(links), reports, output, base, report, keep_empty=years is not None)
+        run = _Run(stage(links), reports, output, base, report, max_columns, keep_empty=years is not None)
         run.save(run.linked_years() if years is None else [year for year in years if year not in finished])
     return report
 
@@ -100,6 +112,7 @@ class _Run:
     output: str
     base: str
     report: YearsReport
+    max_columns: int | None
     keep_empty: bool
 
     def linked_years(self) -> list[int]:
@@ -115,7 +128,7 @@ class _Run:
             maps, layouts, outages = together(
                 spark,
                 supplies.statements,
-                lambda: wide.layouts_by_year(supplies.by_report(), "Year", statements.CELLS),
+                lambda: wide.layouts_by_year(supplies.by_report(), "Year", statements.CELLS, self.max_columns),
                 lambda: self._list_skipped(supplies.outcomes(), years),
             )
         except Exception as error:
@@ -129,8 +142,8 @@ class _Run:
 
         def save_table_of(year: int) -> None:
             try:
-                table = statements.with_tag_columns(maps.where(F.col("Year") == year), layouts.get(year, wide.Layout()))
-                self.report.written[year] = save_table(table, self.output, with_year(self.base, year))
+                rows, layout = maps.where(F.col("Year") == year), layouts.get(year, wide.Layout())
+                self.report.written[year] = _save_wide(rows, layout, self.output, with_year(self.base, year))
             except Exception as error:
                 self._fail(year, error)
 
@@ -154,10 +167,17 @@ class _Run:
         return outages
 
 
-def save_all_years_together(links: DataFrame, files: DataFrame, output: str, base: str = STATEMENTS) -> DataFrame:
+def _save_wide(maps: DataFrame, layout: wide.Layout, output: str, name: str) -> DataFrame:
+    with long_if_too_wide(lambda: statements.cells_of_maps(maps), output, name):
+        return save_table(statements.with_tag_columns(maps, layout), output, name)
+
+
+def save_all_years_together(
+    links: DataFrame, files: DataFrame, output: str, base: str = STATEMENTS, max_columns: int | None = None
+) -> DataFrame:
     """Save all years' statements as the one wide table ``{base}``, and return its cells in long form."""
     maps = Supplies(stage(links), files).statements()
-    save_table(statements.with_tag_columns(maps), output, base)
+    _save_wide(maps, wide.layout_of(maps, statements.CELLS, max_columns), output, base)
     return statements.cells_of_maps(maps)
 
 
@@ -167,9 +187,21 @@ def read_years(spark: SparkSession, output: str, base: str = STATEMENTS) -> dict
     return for_each(spark, years, lambda year: load_table(spark, output, with_year(base, year)))
 
 
-def stack_years(tables: Iterable[DataFrame]) -> DataFrame:
-    """Yearly wide tables as one, matched by tag, with null where a year lacks one."""
+def _stacked_maps(tables: Iterable[DataFrame], max_columns: int | None) -> tuple[DataFrame, wide.Layout]:
     yearly = [statements.as_wide(table) for table in tables]
-    layout = wide.common_layout(table.layout for table in yearly)
     maps = union_all(table.gathered(statements.CELLS) for table in yearly)
-    return statements.with_tag_columns(maps.select("identifier", statements.CELLS, "Year"), layout)
+    layout = wide.common_layout(maps, statements.CELLS, (table.layout for table in yearly), max_columns)
+    return maps.select("identifier", statements.CELLS, "Year"), layout
+
+
+def stack_years(tables: Iterable[DataFrame], max_columns: int | None = None) -> DataFrame:
+    """Yearly wide tables of any layout as one, matched by tag, with null where a year lacks one."""
+    return statements.with_tag_columns(*_stacked_maps(tables, max_columns))
+
+
+def save_stacked_years(
+    spark: SparkSession, output: str, base: str = STATEMENTS, max_columns: int | None = None
+) -> DataFrame:
+    """Save the folder's whole yearly tables as the one table ``{base}_stacked``."""
+    tables = list(read_years(spark, output, base).values()) or [statements.no_statements(spark)]
+    return _save_wide(*_stacked_maps(tables, max_columns), output, f"{base}_stacked")

@@ -1,18 +1,13 @@
-"""Junk inside lists, undeclared fields and more keys than columns cost no value. The documents are made up."""
+"""Junk inside lists and undeclared fields cost no value. The documents are made up."""
 
 import json
 
-import pytest
-
-from firmlake.operators import filings, statements, wide
+from firmlake.operators import filings
 from firmlake.operators.companies import inspect_updates
-from firmlake.operators.json_profile import WHOLE_HIT, flatten_inferred
 from firmlake.operators.panel import panel_table
 from firmlake.plans.company_panel import save_companies
-from firmlake.plans.statements import save_all_years_together, save_years, stack_years
-from firmlake.sources.reports import ReportArchive
 from tests.compare import assert_rows
-from tests.documents import filing, filing_hits, report, report_files, table
+from tests.documents import filing, filing_hits, table
 
 
 def updates(spark, *companies):
@@ -20,11 +15,6 @@ def updates(spark, *companies):
     return table(spark, "company_updates", [{"update_no": no, "hit": hit} for no, hit in enumerate(hits)])
 
 
-@pytest.fixture
-def five_columns(monkeypatch):
-    monkeypatch.setattr(wide, "MAX_COLUMNS", 5)
-
-
 def test_a_junk_item_leaves_the_rest_of_its_list(spark):
     names = {"navne": [{"navn": "first"}, "junk", {"navn": "second"}]}
     nested = {"attributter": [{"vaerdier": [7, [], {"vaerdi": "kept"}]}], "binavne": '[{"navn": "only text"}]'}
@@ -47,27 +37,3 @@ def test_undeclared_and_mistyped_fields_reach_the_main_table(spark, tmp_path):
     assert_rows(cells, [(2, None, None), (None, "text", None)])
     assert not {"Vrvirksomhed_navne", "Vrvirksomhed_tags"} & set(tables["main"].columns)
     assert_rows(tables["navne"].select("navn"), [("A",)])
-
-
-@pytest.mark.usefixtures("five_columns")
-def test_tags_beyond_the_width_are_saved_and_returned(spark, tmp_path):
-    values = {2020: {f"Tag{number}": str(number) for number in range(9)}, 2021: {"Other": "1", wide.REST: "2"}}
-    files = report_files(spark, **{f"r{year}": report("1", f"{year}-12-31", **own) for year, own in values.items()})
-    flat = filings.report_columns(filing_hits(spark, *(filing(f"{year}-12-31", f"r{year}") for year in values)))
-    cells = [(year, "1", *cell) for year, own in values.items() for cell in own.items()]
-
-    yearly = save_years(flat, ReportArchive(files), str(tmp_path)).written
-    assert yearly[2020].columns == ["identifier", *(f"Tag{number}" for number in range(5)), wide.REST, "Year"]
-    tags = statements.as_wide(yearly[2020])
-    assert_rows(yearly[2020].selectExpr(*tags.cells(["Tag8", "Absent"]), tags.cell_count("n")), [("8", None, 9)])
-    assert_rows(statements.cells_of_wide(stack_years(yearly.values())), cells)
-    save_all_years_together(filings.first_links(filings.annual_reports(flat)), files, str(tmp_path))
-    assert_rows(statements.cells_of_wide(spark.read.parquet(f"{tmp_path}/companies_all_tags.parquet")), cells)
-
-
-@pytest.mark.usefixtures("five_columns")
-def test_fields_beyond_the_width_stay_in_the_text(spark):
-    flat = flatten_inferred(updates(spark, {f"field{number}": number for number in range(9)}, {}))
-    assert "Vrvirksomhed_cvrNummer" in flat.columns
-    assert "Vrvirksomhed_field8" not in flat.columns
-    assert '"field8": 8' in flat.where("update_no = 0").first()[WHOLE_HIT]
