@@ -1,56 +1,82 @@
 """Download an index, or one year of it, and save its tables in one call. Undeclared fields are kept.
 
-An export with an incomplete read saves what the other reads delivered, but isn't recorded as finished, and a rerun asks
-only for what is missing. A rerun of a finished export downloads afresh and replaces that year's tables.
+An export with an incomplete read isn't recorded as finished, and a rerun asks only for what is missing. Such an export
+never replaces a whole table. Where there is none, it saves what the complete reads delivered, marked as partial. A
+rerun of a finished export downloads afresh, and replaces that year's tables once the new download is complete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import count
+import logging
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.concurrency import for_each
 from firmlake.operators.scrolls import HIT_ORDER
-from firmlake.plans.company_panel import MODES, save_companies
+from firmlake.plans.company_panel import MODES, company_paths, save_companies
 from firmlake.plans.download import Download, download_companies, download_filings
-from firmlake.plans.filing_index import save_filings
+from firmlake.plans.editions import Editions
+from firmlake.plans.filing_index import filings_path, save_filings
 from firmlake.plans.naming import COMPANIES, FILINGS, FORMATS, require_choice, with_year
 from firmlake.sources import http
 from firmlake.sources.search_index import PAGE_SIZE, READS
-from firmlake.storage.progress import Progress
+from firmlake.storage.parquet import is_whole_at, mark_partial
+from firmlake.storage.scratch import new_folder
 
-_FINISHED = "finished"
+log = logging.getLogger(__name__)
 
 
 class Export(NamedTuple):
-    """The saved ``tables`` by name, and the ``download`` that they were made from."""
+    """The ``tables`` as they now stand, by name, this run's ``download``, and whether it ``is_saved`` in them."""
 
     tables: dict[str, DataFrame]
     download: Download
+    is_saved: bool
 
 
-def _progress(spark: SparkSession, output: str, name: str) -> Progress:
-    return Progress(spark, output, f"{name}_export")
+def _editions(spark: SparkSession, output: str, base: str, year: int | None) -> Editions:
+    return Editions(spark, output, f"{with_year(base, year)}_export")
 
 
 def is_exported(spark: SparkSession, output: str, base: str, year: int | None = None) -> bool:
     """Whether the last export of ``{base}[_{year}]`` ran to its end with every read complete."""
-    return _FINISHED in _progress(spark, output, with_year(base, year)).finished()
+    return _editions(spark, output, base, year).is_finished
+
+
+def _whole_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    def read(name: str) -> DataFrame:
+        path = paths[name]
+        return spark.read.text(path).toDF("hit") if path.endswith(".json") else spark.read.parquet(path)
+
+    return for_each(spark, [name for name, path in paths.items() if is_whole_at(spark, path)], read)
 
 
 def _export(
-    progress: Progress, download_to: Callable[[str], Download], save: Callable[[Download], dict[str, DataFrame]]
+    editions: Editions,
+    output: str,
+    paths: Mapping[str, str],
+    download_to: Callable[[str], Download],
+    save: Callable[[Download, str], dict[str, DataFrame]],
 ) -> Export:
-    used = progress.finished()
-    edition = next(name for name in map(str, count(1)) if name not in used)
-    progress.forget(_FINISHED)
-    download = download_to(f"downloads/{edition}")
-    tables = save(download)
+    edition = editions.begin()
+    download = download_to(f"{output}/downloads/{edition}")
+    spark = download.tables.spark
     if download.is_complete:
-        progress.mark(_FINISHED, edition)
-    return Export(tables, download)
+        tables = save(download, output)
+        editions.finish(edition)
+        return Export(tables, download, is_saved=True)
+    if whole := _whole_tables(spark, paths):
+        log.warning("The download is incomplete, so the tables in %s stay as they were.", output)
+        return Export(whole, download, is_saved=False)
+    if download.complete_reads().isEmpty():
+        log.warning("No read is complete, so no table is saved in %s.", output)
+        return Export(save(download, new_folder(spark, "empty-export")), download, is_saved=False)
+    tables = save(download, output)
+    for path in paths.values():
+        mark_partial(spark, path)
+    return Export(tables, download, is_saved=True)
 
 
 def export_companies(
@@ -64,16 +90,18 @@ def export_companies(
     file_format: str = "parquet",
     reads: int = READS,
     transport: http.Transport = http.send,
+    max_columns: int | None = None,
 ) -> Export:
     """``download_companies`` and then ``save_companies``."""
     require_choice("mode", mode, MODES)
     require_choice("format", file_format, FORMATS)
     search = credentials, page_size, year, reads, transport
-    return _export(
-        _progress(spark, output, with_year(COMPANIES, year)),
-        lambda folder: download_companies(spark, endpoint, f"{output}/{folder}", *search),
-        lambda download: save_companies(download.hits(), output, year, mode, file_format, infer=True),
-    )
+
+    def save(download: Download, folder: str) -> dict[str, DataFrame]:
+        return save_companies(download.hits(), folder, year, mode, file_format, infer=True, max_columns=max_columns)
+
+    editions, paths = _editions(spark, output, COMPANIES, year), company_paths(output, year, mode, file_format)
+    return _export(editions, output, paths, lambda folder: download_companies(spark, endpoint, folder, *search), save)
 
 
 def export_filings(
@@ -86,13 +114,15 @@ def export_filings(
     file_format: str = "parquet",
     reads: int = READS,
     transport: http.Transport = http.send,
+    max_columns: int | None = None,
 ) -> Export:
     """``download_filings`` and then ``save_filings``. The flat table also has each hit's place in the download."""
     require_choice("format", file_format, FORMATS)
     search = credentials, page_size, year, reads, transport
 
-    def save(download: Download) -> dict[str, DataFrame]:
-        return {FILINGS: save_filings(download.numbered_hits(), output, year, file_format, infer=True, carry=HIT_ORDER)}
+    def save(download: Download, folder: str) -> dict[str, DataFrame]:
+        options = {"infer": True, "carry": HIT_ORDER, "max_columns": max_columns}
+        return {FILINGS: save_filings(download.numbered_hits(), folder, year, file_format, **options)}
 
-    progress = _progress(spark, output, with_year(FILINGS, year))
-    return _export(progress, lambda folder: download_filings(spark, endpoint, f"{output}/{folder}", *search), save)
+    editions, paths = _editions(spark, output, FILINGS, year), {FILINGS: filings_path(output, year, file_format)}
+    return _export(editions, output, paths, lambda folder: download_filings(spark, endpoint, folder, *search), save)

@@ -34,6 +34,14 @@ def sizes(spark: SparkSession, path: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(located)}
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder. Nothing may be at ``target`` yet."""
+    (system, located), (_, destination) = locate(spark, path), locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(located, destination):
+        raise OSError(f"{path} could not be moved to {target}.")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file."""
     system, located = locate(spark, path)

@@ -12,6 +12,7 @@ from firmlake.functions.nested import quoted
 from firmlake.storage import files
 
 _WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
+_PARTIAL = "_PARTIAL"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -64,14 +65,51 @@ def replace_partitions(frame: DataFrame, path: str, column: str, values: Sequenc
             writer(frame.drop(column).limit(0), folder).parquet(folder)
 
 
+def _incoming_path(folder: str, name: str) -> str:
+    return table_path(f"{folder}/_incoming", name)
+
+
+def _is_in_mid_swap(spark: SparkSession, folder: str, name: str) -> bool:
+    return not files.exists(spark, table_path(folder, name)) and is_whole_at(spark, _incoming_path(folder, name))
+
+
+def finish_swap(spark: SparkSession, folder: str, name: str) -> None:
+    """Put the new table in its place if a ``swap_table`` has moved the old one away."""
+    if _is_in_mid_swap(spark, folder, name):
+        files.move(spark, _incoming_path(folder, name), table_path(folder, name))
+
+
+def swap_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace a saved table by ``frame``, which may read it. After a stop, ``load_table`` gives the old or the new one.
+
+    The new table is written beside the old one, which is then moved to ``_replaced`` and stays there.
+    """
+    spark, replaced = frame.sparkSession, f"{folder}/_replaced/{name}"
+    write_parquet(frame, _incoming_path(folder, name))
+    number = 1 + max((int(entry) for entry in files.sizes(spark, replaced) if entry.isdecimal()), default=0)
+    files.move(spark, table_path(folder, name), f"{replaced}/{number}")
+    finish_swap(spark, folder, name)
+    return spark.read.schema(frame.schema).parquet(table_path(folder, name))
+
+
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a saved table."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet((_incoming_path if _is_in_mid_swap(spark, folder, name) else table_path)(folder, name))
+
+
+def mark_partial(spark: SparkSession, path: str) -> None:
+    """Record that the table at ``path`` was made from incomplete input. The mark goes when the table is replaced."""
+    files.write_marker(spark, f"{path}/{_PARTIAL}", "Made from an incomplete download.\n")
+
+
+def is_whole_at(spark: SparkSession, path: str) -> bool:
+    """Whether the last write to ``path`` ran to its end, and had all its input."""
+    return files.exists(spark, f"{path}/_SUCCESS") and not files.exists(spark, f"{path}/{_PARTIAL}")
 
 
 def is_whole(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether the table's last write ran to its end."""
-    return files.exists(spark, f"{table_path(folder, name)}/_SUCCESS")
+    """``is_whole_at`` for a named table."""
+    return is_whole_at(spark, table_path(folder, name))
 
 
 def saved_years(spark: SparkSession, folder: str, base: str) -> list[int]:

@@ -2,14 +2,17 @@
 
 import sys
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from firmlake.plans import export, refresh, statements
 from firmlake.plans.filing_index import save_filings
-from firmlake.plans.naming import FILINGS
+from firmlake.plans.naming import COMPANIES, FILINGS
 from firmlake.queries.statements import statements_year_range
+from firmlake.sources.http import Answer
 from firmlake.sources.reports import ReportArchive
+from firmlake.storage.parquet import saved_years
 from tests import transports
 from tests.compare import assert_rows
 from tests.documents import filing, filing_hits, report, report_files
@@ -29,6 +32,10 @@ def index(version="first", **behaviour):
     return transports.Index(version, make_hit=company_and_filing, **behaviour)
 
 
+def refusing(request):
+    return Answer(503)
+
+
 def test_a_year_without_any_answer_is_filled_by_a_rerun(spark, tmp_path):
     output, years = str(tmp_path), {"a": 2020, "b": 2021, "c": 2021}
     flat = save_filings(filing_hits(spark, *(filing(f"{year}-12-31", url) for url, year in years.items())), output)
@@ -80,7 +87,44 @@ def test_an_export_finishes_its_download_and_then_starts_afresh(spark, tmp_path)
         return dict(done.tables[FILINGS].groupBy("sagsNummer").agg(F.count("Vrvirksomhed_cvrNummer")).collect())
 
     assert versions(index(failing={1})) == {"first": 5}
+    assert saved_years(spark, str(tmp_path), FILINGS) == []
     assert not export.is_exported(spark, str(tmp_path), FILINGS, 2020)
     assert versions(index("second")) == {"first": 5, "second": 5}
     assert export.is_exported(spark, str(tmp_path), FILINGS, 2020)
     assert versions(index("third")) == {"third": 10}
+    assert saved_years(spark, str(tmp_path), FILINGS) == [2020]
+
+
+@pytest.mark.parametrize(
+    ("job", "base", "options"),
+    [
+        (export.export_filings, FILINGS, {}),
+        (export.export_filings, FILINGS, {"file_format": "json"}),
+        (export.export_companies, COMPANIES, {}),
+    ],
+)
+def test_an_incomplete_export_never_replaces_a_finished_one(spark, tmp_path, job, base, options):
+    def run(server):
+        done = job(spark, ENDPOINT, str(tmp_path), page_size=3, reads=2, transport=server, **options)
+        rows = next(iter(done.tables.values())).collect()
+        assert done.is_saved == export.is_exported(spark, str(tmp_path), base)
+        return len(rows), sum("first" in str(row) for row in rows), done.download.incomplete_reads().count()
+
+    assert run(index()) == (10, 10, 0)
+    saved = set(tmp_path.glob(f"{base}*/*"))
+    assert run(refusing) == (10, 10, 2)
+    assert run(index("second", failing={1})) == (10, 10, 1)
+    assert set(tmp_path.glob(f"{base}*/*")) == saved
+    assert run(index("second")) == (10, 0, 0)
+
+
+def test_a_refused_export_saves_nothing_and_spares_another_jobs_table(spark, tmp_path):
+    def rows(server):
+        done = export.export_filings(spark, ENDPOINT, str(tmp_path), page_size=3, reads=2, transport=server)
+        assert not done.is_saved
+        return done.tables[FILINGS].count()
+
+    assert rows(refusing) == 0
+    assert not list(tmp_path.glob(f"{FILINGS}*"))
+    save_filings(filing_hits(spark, filing("2020-12-31", "own")), str(tmp_path))
+    assert rows(index(failing={1})) == 1
