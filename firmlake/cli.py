@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.operators.filings import annual_reports
 from firmlake.operators.translate import in_english
+from firmlake.operators.wide import TooWide
 from firmlake.plans import company_panel, download, export, filing_index, statements
 from firmlake.plans.amendments import AmendedStatements
 from firmlake.plans.current import CurrentCompanies, CurrentPanel
@@ -63,6 +64,7 @@ _OPTIONS = {
     "--mode": {"choices": company_panel.MODES, "default": "panel"},
     "--format": {"choices": FORMATS, "default": "parquet"},
     "--infer": {"action": "store_true", "help": "keep fields that the declared schema doesn't have"},
+    "--max-columns": {"type": int, "help": "give columns to only so many tags, links or fields (default: to all)"},
     "--redo": {"action": "store_true", "help": "write finished years again"},
     "--retry": {"action": "store_true", "help": "write the years again in which some request went unanswered"},
     "--panel": {"action": "store_true", "help": "keep the 22 panel tables, not whole documents"},
@@ -93,6 +95,10 @@ def _reports(spark: SparkSession, args: Namespace) -> ReportSource:
     return fetched.archive() if fetched.exists else ReportArchive(read_path(spark, args.archive, "report_files"))
 
 
+def _columns(args: Namespace) -> dict[str, object]:
+    return {"infer": args.infer, "max_columns": args.max_columns}
+
+
 def _download(spark: SparkSession, args: Namespace) -> bool:
     """Download an index and keep its hits untransformed."""
     job = _DOWNLOADS[args.index]
@@ -104,13 +110,14 @@ def _export(spark: SparkSession, args: Namespace) -> bool:
     """Download an index and save its tables, with every field that the documents have."""
     job = partial(export.export_companies, mode=args.mode) if args.index == "companies" else export.export_filings
     options = {"year": args.year, "page_size": args.page_size, "file_format": args.format, "reads": args.reads}
-    return job(spark, args.endpoint, args.output, _credentials(), **options).download.is_complete
+    done = job(spark, args.endpoint, args.output, _credentials(), max_columns=args.max_columns, **options)
+    return done.download.is_complete
 
 
 def _companies(spark: SparkSession, args: Namespace) -> None:
     """Save company hits as a panel, as a wide table or as JSON."""
     hits = _hits(spark, args, "company_hits")
-    company_panel.save_companies(hits, args.output, args.year, args.mode, args.format, args.infer)
+    company_panel.save_companies(hits, args.output, args.year, args.mode, args.format, **_columns(args))
 
 
 def _companies_by_year(spark: SparkSession, args: Namespace) -> None:
@@ -120,18 +127,18 @@ def _companies_by_year(spark: SparkSession, args: Namespace) -> None:
 
 def _filings(spark: SparkSession, args: Namespace) -> None:
     """Save filing hits as a flat table or as JSON."""
-    filing_index.save_filings(_hits(spark, args, "filing_hits"), args.output, args.year, args.format, args.infer)
+    filing_index.save_filings(_hits(spark, args, "filing_hits"), args.output, args.year, args.format, **_columns(args))
 
 
 def _filings_by_year(spark: SparkSession, args: Namespace) -> None:
     """Save one flat filing table per year."""
     hits = _hits(spark, args, "filing_hits")
-    filing_index.backfill_filings(hits, args.output, args.years, not args.redo, args.infer)
+    filing_index.backfill_filings(hits, args.output, args.years, not args.redo, **_columns(args))
 
 
 def _stack_filings(spark: SparkSession, args: Namespace) -> None:
     """Stack the output folder's yearly filing tables, with each filing once."""
-    filing_index.stack_filing_years(spark, args.output)
+    filing_index.stack_filing_years(spark, args.output, max_columns=args.max_columns)
 
 
 def _fetch_reports(spark: SparkSession, args: Namespace) -> None:
@@ -144,13 +151,19 @@ def _statements(spark: SparkSession, args: Namespace) -> bool:
     """Save one wide statement table per year."""
     first, last = (args.years[0], args.years[-1]) if args.years else (None, None)
     filings, reports = spark.read.parquet(args.filings), _reports(spark, args)
-    return statements.save_years(filings, reports, args.output, first, last, not args.redo, retry=args.retry).is_whole
+    options = {"resume": not args.redo, "retry": args.retry, "max_columns": args.max_columns}
+    return statements.save_years(filings, reports, args.output, first, last, **options).is_whole
+
+
+def _stack_statements(spark: SparkSession, args: Namespace) -> None:
+    """Stack the output folder's yearly statement tables, with the tags of all years."""
+    statements.save_stacked_years(spark, args.output, max_columns=args.max_columns)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Run the downloads, the panel, the filing index and the statements."""
     endpoints = (args.company_endpoint, args.filing_endpoint)
-    options = {"year": args.year, "page_size": args.page_size, "reads": args.reads, "infer": args.infer}
+    options = {"year": args.year, "page_size": args.page_size, "reads": args.reads, **_columns(args)}
     tables = refresh_register(spark, *endpoints, _reports(spark, args), args.output, _credentials(), **options)
     describe_register(tables).show(len(tables), truncate=False)
     return is_refreshed(spark, args.output, args.year)
@@ -194,15 +207,19 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "download": (_download, "index endpoint --year --page-size --reads"),
-    "export": (_export, "index endpoint --year --page-size --reads --mode --format"),
-    "companies": (_companies, "hits --dump --year --mode --format --infer"),
+    "export": (_export, "index endpoint --year --page-size --reads --mode --format --max-columns"),
+    "companies": (_companies, "hits --dump --year --mode --format --infer --max-columns"),
     "companies-by-year": (_companies_by_year, "hits --dump --years --redo"),
-    "filings": (_filings, "hits --dump --year --format --infer"),
-    "filings-by-year": (_filings_by_year, "hits --dump --years --redo --infer"),
-    "stack-filings": (_stack_filings, ""),
+    "filings": (_filings, "hits --dump --year --format --infer --max-columns"),
+    "filings-by-year": (_filings_by_year, "hits --dump --years --redo --infer --max-columns"),
+    "stack-filings": (_stack_filings, "--max-columns"),
     "fetch-reports": (_fetch_reports, "filings --years --archive --batch-size"),
-    "statements": (_statements, "filings --years --redo --retry --archive --batch-size"),
-    "refresh": (_refresh, "company_endpoint filing_endpoint --year --page-size --reads --infer --archive --batch-size"),
+    "statements": (_statements, "filings --years --redo --retry --archive --batch-size --max-columns"),
+    "stack-statements": (_stack_statements, "--max-columns"),
+    "refresh": (
+        _refresh,
+        "company_endpoint filing_endpoint --year --page-size --reads --infer --archive --batch-size --max-columns",
+    ),
     "ingest": (_ingest, "updates"),
     "update": (_update, "hits updates --dump --panel"),
     "amend": (_amend, "run --archive --batch-size"),
@@ -236,4 +253,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("firmlake").setLevel(logging.INFO)
-    return int(args.command(spark or build_session(), args) is False)
+    try:
+        return int(args.command(spark or build_session(), args) is False)
+    except TooWide as error:
+        logging.getLogger(__name__).error("%s", error)
+        return 1
