@@ -3,6 +3,7 @@
 A year's statements come from that year's annual reports, and from those of their facts that are dated in the year. Of
 several values for a tag, the first wins: by the report's rank, then in document order. Dimensions and namespaces are
 ignored, so a group or segment figure can win over the company's total, and one statement can mix several reports.
+A statement of *company totals* takes the first value without dimensions instead, and is null where there is none.
 """
 
 from __future__ import annotations
@@ -43,13 +44,13 @@ def context_years(declaration: Column) -> Column:
 
 
 def dated_contexts(reports: DataFrame) -> DataFrame:
-    """The report's other columns with ``identifier``, ``Year`` and ``facts``, for each context that has a value."""
+    """The report's columns with ``identifier``, ``has_dimensions``, ``Year`` and ``facts`` of each valued context."""
     carried = [name for name in reports.columns if name != "contexts"]
-    years = context_years(F.col("declaration"))
+    years = F.explode(context_years(F.col("declaration")))
     return (
         reports.select(*carried, F.inline("contexts"))
         .where("has_value AND declaration.identifier IS NOT NULL")
-        .select(*carried, "declaration.identifier", F.explode(years).alias("Year"), "facts")
+        .select(*carried, "declaration.identifier", "declaration.has_dimensions", years.alias("Year"), "facts")
     )
 
 
@@ -121,14 +122,14 @@ def cells_of_wide(table: DataFrame) -> DataFrame:
     return as_wide(table).in_rows("tag", "value").select("Year", "identifier", "tag", "value")
 
 
-def tag_values(links: DataFrame, files: DataFrame, tags: Sequence[str]) -> DataFrame:
-    """One row per statement, with the text of ``tags``. Other tags' facts never leave the parser."""
-    contexts = own_year_contexts(links, xbrl.read_reports(files, tags))
-    facts = contexts.select(*KEY, "rank", F.inline_outer("facts"))
-    valued_tag = F.when(F.col("value").isNotNull(), F.col("tag"))
+def tag_values(links: DataFrame, files: DataFrame, tags: Sequence[str], totals: bool = False) -> DataFrame:
+    """One row per statement, with the text of ``tags`` or of their ``totals``. Other tags never leave the parser."""
+    contexts = own_year_contexts(links, xbrl.read_reports(files, tags, mark_dimensions=totals))
+    facts = contexts.select(*KEY, "rank", "has_dimensions", F.inline_outer("facts"))
+    valued_tag = F.when(F.expr("value IS NOT NULL AND has_dimensions IS NOT TRUE"), F.col("tag"))
     return facts.groupBy(*KEY).agg(*(first_value(valued_tag == tag).alias(tag) for tag in tags))
 
 
-def figures(links: DataFrame, files: DataFrame, tags: Sequence[str]) -> DataFrame:
+def figures(links: DataFrame, files: DataFrame, tags: Sequence[str], totals: bool = False) -> DataFrame:
     """``tag_values`` as numbers. Units are ignored."""
-    return tag_values(links, files, tags).select(*KEY, *(number(tag).alias(tag) for tag in tags))
+    return tag_values(links, files, tags, totals).select(*KEY, *(number(tag).alias(tag) for tag in tags))

@@ -30,41 +30,76 @@ def _fields(value: Column, *names: str) -> Column:
 
 
 def _dated(contexts: Column) -> Column:
-    """``identifier``, ``years`` and ``facts`` of the contexts that have an identifier and a value."""
+    """``identifier``, ``has_dimensions``, ``years`` and ``facts`` of the contexts with an identifier and a value."""
 
     def outline(context: Column) -> Column:
         declaration = context["declaration"]
-        years = context_years(declaration).alias("years")
-        return F.struct(declaration["identifier"].alias("identifier"), years, context["facts"].alias("facts"))
+        named = (declaration[name].alias(name) for name in ("identifier", "has_dimensions"))
+        return F.struct(*named, context_years(declaration).alias("years"), context["facts"].alias("facts"))
 
     filled = F.filter(contexts, lambda context: context["has_value"] & context["declaration"]["identifier"].isNotNull())
     return F.transform(filled, outline)
 
 
-def _first_values(contexts: Column) -> Column:
-    """Each ``identifier`` of the contexts, with a map of each tag's first value in document order."""
+class FirstValues:
+    """The rule of the ordinary statement: a cell is the first value for its tag."""
 
-    def of(identifier: Column) -> Column:
-        facts = F.flatten(F.filter(contexts, lambda context: context["identifier"] == identifier)["facts"])
-        valued = F.filter(facts, lambda fact: fact["value"].isNotNull())
+    needs_dimensions = False
+
+    def in_report(self, contexts: Column) -> Column:
+        """The map from tag to cell, for one identifier's contexts in one report."""
+        valued = F.filter(F.flatten(contexts["facts"]), lambda fact: fact["value"].isNotNull())
         by_tag = F.sort_array(F.transform(valued, lambda fact: _fields(fact, "tag", "fact_pos", "value")))
-        cells = F.transform(first_of_runs(by_tag, "tag"), lambda fact: _fields(fact, "tag", "value"))
-        return F.struct(identifier.alias("identifier"), F.map_from_entries(cells).alias(CELLS))
+        return F.map_from_entries(F.transform(first_of_runs(by_tag, "tag"), lambda fact: _fields(fact, "tag", "value")))
+
+    def across_reports(self, cell: Column, rank: Column) -> Column:
+        """The aggregate that makes one cell of those of several reports."""
+        return F.min_by(cell, rank)
+
+    def texts(self, cells: Column) -> Column:
+        """The map from tag to the text that the wide table shows."""
+        return cells
+
+
+class CompanyTotals(FirstValues):
+    """A cell holds the ``total``, the first value without dimensions, beside the ``first`` of all values."""
+
+    needs_dimensions = True
+
+    def in_report(self, contexts: Column) -> Column:
+        totals = super().in_report(F.filter(contexts, lambda context: ~context["has_dimensions"]))
+        firsts = super().in_report(contexts)
+        return F.map_zip_with(firsts, totals, lambda _, first, own: F.struct(first.alias("first"), own.alias("total")))
+
+    def across_reports(self, cell: Column, rank: Column) -> Column:
+        total = F.min_by(cell["total"], F.when(cell["total"].isNotNull(), rank))
+        return F.struct(F.min_by(cell["first"], rank).alias("first"), total.alias("total"))
+
+    def texts(self, cells: Column) -> Column:
+        return F.transform_values(cells, lambda _, cell: cell["total"])
+
+
+def _by_identifier(contexts: Column, rule: FirstValues) -> Column:
+    """Each ``identifier`` of the contexts, with its map of cells."""
+
+    def of(identifier: Column) -> Column:
+        own = F.filter(contexts, lambda context: context["identifier"] == identifier)
+        return F.struct(identifier.alias("identifier"), rule.in_report(own).alias(CELLS))
 
     return F.transform(F.array_distinct(contexts["identifier"]), of)
 
 
-def linked_maps(links: DataFrame, files: DataFrame) -> DataFrame:
+def linked_maps(links: DataFrame, files: DataFrame, rule: FirstValues = FirstValues()) -> DataFrame:
     """Each link with its report's outcome, and once more with each map that the report has for the link's year."""
     slots = links.withColumn("Year", F.explode(F.array(F.lit(_OUTCOME), "report_year")))
     reason = F.when(F.expr(_MAY_PASS), UNANSWERED).otherwise(F.col("reason"))
     years = F.array_union(F.array(F.lit(_OUTCOME)), F.coalesce(F.flatten("dated.years"), F.array()))
     by_year = (
-        xbrl.parse_reports(files.select("url", "http_status", "content"))
+        xbrl.parse_reports(files.select("url", "http_status", "content"), mark_dimensions=rule.needs_dimensions)
         .select("url", reason.alias("reason"), computed_once(_dated(F.col("contexts"))).alias("dated"))
         .withColumn("Year", F.explode(years))
     )
-    maps = _first_values(F.filter("dated", lambda context: F.array_contains(context["years"], F.col("Year"))))
+    maps = _by_identifier(F.filter("dated", lambda context: F.array_contains(context["years"], F.col("Year"))), rule)
     wanted = KeyFilter(slots, _SLOT).likely(by_year)
     reduced = wanted.select(*_SLOT, "reason", F.lit(True).alias("has_file"), F.inline_outer(maps))
     return (
@@ -77,8 +112,9 @@ def linked_maps(links: DataFrame, files: DataFrame) -> DataFrame:
 class Supplies:
     """What the reports among ``files`` supply to the years that link them. The ``links`` should be staged."""
 
-    def __init__(self, links: DataFrame, files: DataFrame):
-        self._rows = stage(linked_maps(links, files), partition_by="Year")
+    def __init__(self, links: DataFrame, files: DataFrame, rule: FirstValues = FirstValues()):
+        self._rule = rule
+        self._rows = stage(linked_maps(links, files, rule), partition_by="Year")
 
     def outcomes(self) -> DataFrame:
         """Each link's ``url`` and ``report_year``, perhaps repeated, with the ``reason`` if its report can't be used.
@@ -95,5 +131,6 @@ class Supplies:
         """One map per statement. A filter on ``Year`` reads only that year's files."""
         alone, shared = split_off_repeated(self.by_report(), KEY)
         offers = shared.select(*KEY, "rank", F.explode(CELLS).alias("tag", "value"))
-        cells = offers.groupBy(*KEY, "tag").agg(F.min_by("value", "rank").alias("value"))
+        merged = self._rule.across_reports(F.col("value"), F.col("rank"))
+        cells = offers.groupBy(*KEY, "tag").agg(merged.alias("value"))
         return alone.drop("rank").unionByName(stage(statement_maps(cells), partition_by="Year"))

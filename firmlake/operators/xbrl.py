@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -33,6 +34,8 @@ _END_DATE = _INSTANCE + "endDate"
 _INSTANT = _INSTANCE + "instant"
 _UNIT = _INSTANCE + "unit"
 _MEASURE = _INSTANCE + "measure"
+# Local names of the elements that tie a context to a group, a segment or another part of the whole.
+_MEMBERS = ("explicitMember", "typedMember")
 
 # Handing results over in small portions keeps Python's memory low and lets the JVM work alongside the parser.
 _REPORTS_AT_ONCE = 256
@@ -40,7 +43,17 @@ _DECLARED_ENCODING = re.compile(rb"<\?xml[^>]*?encoding\s*=\s*[\"']([\w.-]+)")
 
 _FACT = record(fact_pos=INT, tag=TEXT, value=TEXT)
 _FACT_DETAILS = record(qualified_name=TEXT, unitRef=TEXT, decimals=TEXT, measure=TEXT)
-_DECLARATION = record(identifier=TEXT, start_date=TEXT, end_date=TEXT, instant=TEXT, dimensions=TEXT)
+_DECLARATION = record(
+    identifier=TEXT, start_date=TEXT, end_date=TEXT, instant=TEXT, dimensions=TEXT, has_dimensions=FLAG
+)
+
+
+class _Wanted(NamedTuple):
+    """What the parser is to extract."""
+
+    tags: frozenset[str] | None
+    details: bool
+    has_dimensions: bool
 
 
 class _Unusable(Exception):
@@ -66,7 +79,7 @@ def _dimensions(context: ElementTree.Element) -> str:
     return ";".join(f"{member.get('dimension', '')}={member.text or ''}" for member in members)
 
 
-def _declaration(context: ElementTree.Element, detailed: bool) -> tuple:
+def _declaration(context: ElementTree.Element, wanted: _Wanted) -> tuple:
     entity, period = context.find(_ENTITY), context.find(_PERIOD)
     if entity is None or period is None:
         raise _Unusable("bad_context")
@@ -76,13 +89,14 @@ def _declaration(context: ElementTree.Element, detailed: bool) -> tuple:
         period.findtext(_START_DATE, ""),
         period.findtext(_END_DATE, ""),
         period.findtext(_INSTANT, ""),
-        _dimensions(context) if detailed else None,
+        _dimensions(context) if wanted.details else None,
+        any(part.tag.rpartition("}")[2] in _MEMBERS for part in context.iter()) if wanted.has_dimensions else None,
     )
 
 
-def _facts_by_context(content: bytes, tags: Collection[str] | None, detailed: bool) -> list[tuple]:
-    root = _root(content)
-    declared = {context.get("id"): _declaration(context, detailed) for context in root.findall(_CONTEXT)}
+def _facts_by_context(content: bytes, wanted: _Wanted) -> list[tuple]:
+    root, tags, detailed = _root(content), wanted.tags, wanted.details
+    declared = {context.get("id"): _declaration(context, wanted) for context in root.findall(_CONTEXT)}
     measures = {unit.get("id"): unit.findtext(_MEASURE) for unit in root.findall(_UNIT)} if detailed else {}
 
     facts, filled, position = defaultdict(list), set(), 0
@@ -90,7 +104,7 @@ def _facts_by_context(content: bytes, tags: Collection[str] | None, detailed: bo
         ref = element.get("contextRef")
         if ref is None:
             continue
-        tag, value = element.tag.rpartition("}")[2], element.text
+        tag, value, in_context = element.tag.rpartition("}")[2], element.text, facts[ref]
         if value is not None:
             filled.add(ref)
         if tags is None or tag in tags:
@@ -98,21 +112,20 @@ def _facts_by_context(content: bytes, tags: Collection[str] | None, detailed: bo
             if detailed:
                 unit = element.get("unitRef", "")
                 fact += (element.tag, unit, element.get("decimals", ""), measures.get(unit))
-            facts[ref].append(fact)
+            in_context.append(fact)
         position += 1
     if not position:
         raise _Unusable("no_facts")
-    return [(ref, declared.get(ref), ref in filled, facts.get(ref, ())) for ref in declared | facts if ref is not None]
+    refs = [ref for ref in declared | facts if ref is not None]
+    return [(ref, declared.get(ref), ref in facts, ref in filled, facts.get(ref, ())) for ref in refs]
 
 
-def _parse_batch(
-    batch: pa.RecordBatch, tags: Collection[str] | None, detailed: bool, contexts_type: pa.DataType
-) -> pa.RecordBatch:
+def _parse_batch(batch: pa.RecordBatch, wanted: _Wanted, contexts_type: pa.DataType) -> pa.RecordBatch:
     contents, reasons, contexts = batch["content"].to_pylist(), batch["reason"].to_pylist(), [None] * len(batch)
     for row, content in enumerate(contents):
         if reasons[row] is None:
             try:
-                contexts[row], contents[row] = _facts_by_context(content, tags, detailed), None
+                contexts[row], contents[row] = _facts_by_context(content, wanted), None
             except _Unusable as problem:
                 reasons[row] = str(problem)
     results = {
@@ -123,23 +136,26 @@ def _parse_batch(
     return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | results)
 
 
-def parse_reports(files: DataFrame, tags: Collection[str] | None = None, detailed: bool = False) -> DataFrame:
+def parse_reports(
+    files: DataFrame, tags: Collection[str] | None = None, detailed: bool = False, mark_dimensions: bool = False
+) -> DataFrame:
     """Parse a table of ``url``, ``http_status`` and ``content``, adding ``reason`` and ``contexts``.
 
     ``reason`` is null for a usable report. Otherwise it is 'fetch_failed', 'empty', 'malformed', 'bad_context' (a
     context lacks its entity or period) or 'no_facts', and only then is the content kept.
 
     ``contexts`` has an item for each context id that is declared or used: ``contextRef``, its last ``declaration``
-    (null if there is none), whether any of its facts ``has_value``, and its ``facts``. Spark can't push a projection
-    into Python, so name the ``tags`` if only some are needed; namespaces, units and dimensions are
-    read only if ``detailed``.
+    (null if there is none), whether it ``has_facts`` and any of them ``has_value``, and its ``facts``. Spark can't push
+    a projection into Python, so name the ``tags`` if only some are needed. Namespaces, units and dimensions are read
+    only if ``detailed``, and a declaration tells whether it ``has_dimensions`` only with ``mark_dimensions``.
 
     Copies of a URL that lie close together are parsed once. ``usable_reports`` and ``rejects`` drop the rest.
     """
     fact = StructType(_FACT.fields + (_FACT_DETAILS.fields if detailed else []))
-    contexts_type = ArrayType(record(contextRef=TEXT, declaration=_DECLARATION, has_value=FLAG, facts=ArrayType(fact)))
+    context = record(contextRef=TEXT, declaration=_DECLARATION, has_facts=FLAG, has_value=FLAG, facts=ArrayType(fact))
+    contexts_type = ArrayType(context)
     arrow_type = to_arrow_type(contexts_type)
-    wanted = None if tags is None else frozenset(tags)
+    wanted = _Wanted(None if tags is None else frozenset(tags), detailed, mark_dimensions)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +163,7 @@ def parse_reports(files: DataFrame, tags: Collection[str] | None = None, detaile
             if len(first_rows) < len(batch):
                 batch = batch.take(first_rows)
             for start in range(0, len(batch), _REPORTS_AT_ONCE):
-                yield _parse_batch(batch.slice(start, _REPORTS_AT_ONCE), wanted, detailed, arrow_type)
+                yield _parse_batch(batch.slice(start, _REPORTS_AT_ONCE), wanted, arrow_type)
 
     answered = F.col("http_status").between(200, 299).eqNullSafe(True)
     is_empty = F.coalesce(F.length("content"), F.lit(0)) == 0
@@ -166,9 +182,13 @@ def with_reason(urls: DataFrame, parsed: DataFrame) -> DataFrame:
     return urls.join(outcomes, "url", "left").selectExpr(*urls.columns, "if(has_file, reason, 'missing') AS reason")
 
 
-def read_reports(files: DataFrame, tags: Collection[str] | None = None, detailed: bool = False) -> DataFrame:
-    """Parse the files and keep the usable reports."""
-    return usable_reports(parse_reports(files.select("url", "http_status", "content"), tags, detailed))
+def read_reports(files: DataFrame, tags: Collection[str] | None = None, mark_dimensions: bool = False) -> DataFrame:
+    """Parse the files and keep the usable reports. Whole reports are large, so their copies go before the parsing."""
+    files = files.select("url", "http_status", "content")
+    if tags is not None:
+        return usable_reports(parse_reports(files, tags, mark_dimensions=mark_dimensions))
+    parsed = parse_reports(without_copies(files, ["url"]), mark_dimensions=mark_dimensions)
+    return parsed.where("reason IS NULL").select("url", "contexts")
 
 
 def rejects(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 COMPANIES = "virksomhed"
 FILINGS = "financial_statements"
 STATEMENTS = "companies_all_tags"
+TOTALS = "company_totals"
 
 FORMATS = ("parquet", "json")
 

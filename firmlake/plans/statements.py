@@ -13,11 +13,12 @@ from firmlake.concurrency import for_each, together
 from firmlake.operators import statements, wide
 from firmlake.operators.filings import annual_reports, first_links
 from firmlake.operators.relational import distinct_years, union_all
-from firmlake.operators.supplies import UNANSWERED, Supplies
+from firmlake.operators.supplies import UNANSWERED, CompanyTotals, FirstValues, Supplies
 from firmlake.plans.long_form import long_if_too_wide
-from firmlake.plans.naming import STATEMENTS, with_year
+from firmlake.plans.naming import STATEMENTS, TOTALS, with_year
 from firmlake.sources.reports import ReportSource
-from firmlake.storage.parquet import load_table, replace_partitions, save_table, saved_years, table_path
+from firmlake.storage import files
+from firmlake.storage.parquet import load_table, replace_partitions, save_table, saved_years, table_path, write_parquet
 from firmlake.storage.scratch import stage, temporary_stages
 
 log = logging.getLogger(__name__)
@@ -76,9 +77,10 @@ def save_years(
     last_year: int | None = None,
     resume: bool = True,
     order: Column | None = None,
-    base: str = STATEMENTS,
+    base: str | None = None,
     retry: bool = False,
     max_columns: int | None = None,
+    totals: bool = False,
 ) -> YearsReport:
     """Save ``{base}_{year}`` for a range of years, from a flat filing table and the reports it links.
 
@@ -86,12 +88,17 @@ def save_years(
     saved. A year that fails is reported, and the others go on. With ``resume``, years whose table is whole are skipped.
     Missing and unusable reports are listed, with the reason, in ``{base}_skipped``.
 
+    With ``totals``, a cell is the first value without dimensions, so that no group or segment figure stands in for the
+    company's own; parts are never added up. The default ``base`` is then ``TOTALS``, and ``read_total_cells`` shows
+    where that made a difference.
+
     Every tag gets a column, unless ``max_columns`` asks for fewer. A year with more tags than Spark can hold fails,
     and its values are saved as ``{base}_{year}_long``.
 
     A year whose requests all end in timeouts or server errors is not saved, so the next run takes it up again. With
     ``retry``, so does a run with the saved years in which only some requests ended that way.
     """
+    base = base or (TOTALS if totals else STATEMENTS)
     years = None if first_year is None else year_range(first_year, last_year)
     finished = saved_years(filings.sparkSession, output, base) if resume else []
     if retry and finished:
@@ -100,7 +107,7 @@ def save_years(
     report = YearsReport(skipped=[year for year in finished if years is None or year in years])
     with temporary_stages(filings.sparkSession):
         links = first_links(annual_reports(filings, years, order)).where(~F.col("report_year").isin(finished))
-        run = _Run(stage(links), reports, output, base, report, max_columns, keep_empty=years is not None)
+        run = _Run(stage(links), reports, output, base, report, max_columns, totals, keep_empty=years is not None)
         run.save(run.linked_years() if years is None else [year for year in years if year not in finished])
     return report
 
@@ -113,6 +120,7 @@ class _Run:
     base: str
     report: YearsReport
     max_columns: int | None
+    totals: bool
     keep_empty: bool
 
     def linked_years(self) -> list[int]:
@@ -123,8 +131,9 @@ class _Run:
         if not years:
             return
         spark, links = self.links.sparkSession, self.links.where(F.col("report_year").isin(*years))
+        rule = CompanyTotals() if self.totals else FirstValues()
         try:
-            supplies = Supplies(links, self.reports.answers(links, exact=False))
+            supplies = Supplies(links, self.reports.answers(links, exact=False), rule)
             maps, layouts, outages = together(
                 spark,
                 supplies.statements,
@@ -143,7 +152,10 @@ class _Run:
         def save_table_of(year: int) -> None:
             try:
                 rows, layout = maps.where(F.col("Year") == year), layouts.get(year, wide.Layout())
-                self.report.written[year] = _save_wide(rows, layout, self.output, with_year(self.base, year))
+                if self.totals:
+                    _save_total_cells(rows, self.output, self.base, year)
+                texts = rows.withColumn(statements.CELLS, rule.texts(F.col(statements.CELLS)))
+                self.report.written[year] = _save_wide(texts, layout, self.output, with_year(self.base, year))
             except Exception as error:
                 self._fail(year, error)
 
@@ -172,11 +184,30 @@ def _save_wide(maps: DataFrame, layout: wide.Layout, output: str, name: str) ->
         return save_table(statements.with_tag_columns(maps, layout), output, name)
 
 
+def _save_total_cells(maps: DataFrame, output: str, base: str, year: int) -> None:
+    cells = statements.cells_of_maps(maps).select("identifier", "tag", "value.total", "value.first")
+    write_parquet(cells, f"{table_path(output, f'{base}_cells')}/Year={year}")
+
+
+def read_total_cells(spark: SparkSession, output: str, base: str = TOTALS) -> DataFrame:
+    """The saved company totals in long form, with ``Year``, ``identifier``, ``tag`` and ``value``.
+
+    ``value`` is null if all the tag's facts have dimensions. It is ``corrected`` if it isn't the ``first_value``, which
+    the ordinary statement holds.
+    """
+    path = table_path(output, f"{base}_cells")
+    reader = spark.read.schema("identifier string, tag string, total string, first string, Year int")
+    cells = reader.parquet(path) if files.exists(spark, path) else reader.parquet()
+    values = "total AS value", "total IS DISTINCT FROM first AS corrected", "first AS first_value"
+    finished = cells.where(F.col("Year").isin(saved_years(spark, output, base)))
+    return finished.selectExpr("Year", "identifier", "tag", *values)
+
+
 def save_all_years_together(
-    links: DataFrame, files: DataFrame, output: str, base: str = STATEMENTS, max_columns: int | None = None
+    links: DataFrame, reports: DataFrame, output: str, base: str = STATEMENTS, max_columns: int | None = None
 ) -> DataFrame:
     """Save all years' statements as the one wide table ``{base}``, and return its cells in long form."""
-    maps = Supplies(stage(links), files).statements()
+    maps = Supplies(stage(links), reports).statements()
     _save_wide(maps, wide.layout_of(maps, statements.CELLS, max_columns), output, base)
     return statements.cells_of_maps(maps)
 
