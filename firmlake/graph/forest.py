@@ -36,3 +36,32 @@ def tops(parents: DataFrame) -> DataFrame:
         state = stage(state.where("arrived").unionByName(moving).hint("rebalance"))
         under_way, before = state.where("NOT arrived").count(), under_way
     return state.selectExpr("node", "if(arrived, top, NULL) AS top", "if(arrived, int(depth), NULL) AS depth")
+
+
+def _jump_in_periods(pointers: DataFrame, onward: Lookup) -> DataFrame:
+    """``_jump`` for pointers that hold in a period. One is cut wherever its target's own pointer changes."""
+    overlapping = onward.onto(pointers, "left").where("next IS NULL OR next.starts <= ends AND starts <= next.ends")
+    return overlapping.selectExpr(
+        "node",
+        "greatest(starts, next.starts) AS starts",
+        "least(ends, next.ends) AS ends",
+        "nvl(next.top, top) AS top",
+        "nvl(next.arrived, true) AS arrived",
+    )
+
+
+def tops_in_periods(parents: DataFrame) -> DataFrame:
+    """``tops`` over time, at a cost that follows the number of changes and not the length of the periods.
+
+    A row gives a ``node`` its ``parent``, or null, from ``starts`` through ``ends``, which are whole numbers. Each
+    listed node's periods must cover the same span without gap or overlap. The result has the ``top`` of each period.
+    """
+    state = stage(parents.selectExpr("node", "starts", "ends", "nvl(parent, node) AS top", "parent IS NULL AS arrived"))
+    open_time, before = "sum(ends - starts + 1) FILTER (WHERE NOT arrived)", None
+    while (under_way := state.selectExpr(open_time).first()[0]) not in (None, before):
+        onward = Lookup(state.selectExpr("node AS top", "(top, starts, ends, arrived) AS next"), ["top"])
+        moving = state.where("NOT arrived")
+        for _ in range(_JUMPS_PER_PASS):
+            moving = _jump_in_periods(moving, onward)
+        state, before = stage(state.where("arrived").unionByName(moving).hint("rebalance")), under_way
+    return state.selectExpr("node", "starts", "ends", "if(arrived, top, NULL) AS top")
