@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from firmlake.functions.nested import array_to_json, quoted
 
@@ -45,3 +46,20 @@ def flatten_structs(frame: DataFrame, lists: Lists = "keep") -> DataFrame:
         return flat
     list_names = ["_".join(path) for path, kind in kept if isinstance(kind, ArrayType)]
     return flat.withColumns({name: array_to_json(quoted(name)) for name in list_names})
+
+
+def cells_as_text(fields: Iterable[StructField]) -> Column:
+    """A flat row's cells as a list of texts, so that one plan can work on tables with different columns.
+
+    Equal values give equal texts, for which adding 0 takes the sign off a negative zero, and a cast gives them back.
+    """
+    cells = (f"{quoted(field.name)}{' + 0' if isinstance(field.dataType, DoubleType) else ''}" for field in fields)
+    return F.expr(f"array({', '.join(f'string({cell})' for cell in cells)})")
+
+
+def cells_from_text(cells: str, fields: Iterable[StructField]) -> list[str]:
+    """SQL expressions that undo ``cells_as_text``."""
+    return [
+        f"CAST({cells}[{at}] AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        for at, field in enumerate(fields)
+    ]

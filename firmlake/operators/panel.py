@@ -147,7 +147,7 @@ def stacked_histories(hits: DataFrame, names: Sequence[str]) -> DataFrame:
 def company_numbers(tables: Mapping[str, DataFrame], carry: Sequence[str] = ()) -> DataFrame:
     """``table_name``, ``cvrNummer`` and ``carry`` of every row of the panel tables, for counting them in one job."""
     return union_all(
-        table.selectExpr(f"'{name}' AS table_name", f"{number_column(name)} AS cvrNummer", *carry)
+        table.selectExpr(f"'{name}' AS table_name", f"try_cast({number_column(name)} AS bigint) AS cvrNummer", *carry)
         for name, table in tables.items()
     )
 
