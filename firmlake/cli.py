@@ -7,20 +7,26 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.concurrency import for_each
 from firmlake.operators.filings import annual_reports
 from firmlake.operators.translate import in_english
 from firmlake.operators.wide import TooWide
 from firmlake.plans import company_panel, download, export, filing_index, statements
 from firmlake.plans.amendments import AmendedStatements
 from firmlake.plans.current import CurrentCompanies, CurrentPanel
+from firmlake.plans.english_panel import publish_in_english
+from firmlake.plans.filing_refresh import refresh_filings
 from firmlake.plans.ingest import IngestedUpdates
-from firmlake.plans.naming import FORMATS
+from firmlake.plans.naming import COMPANIES, FORMATS
 from firmlake.plans.refresh import describe_register, is_refreshed, refresh_register
 from firmlake.plans.reports import FetchedReports
+from firmlake.plans.version_archive import VersionArchive
+from firmlake.plans.yearly_panels import merge_yearly_panels
 from firmlake.queries.catalog import all_queries
 from firmlake.session import build_session
 from firmlake.sources.dumps import read_dump_texts
@@ -58,6 +64,11 @@ _OPTIONS = {
     "filings": {"help": "a saved flat filing table"},
     "table": {"help": "a saved panel table"},
     "landing": {"help": "the folder with the landing tables"},
+    "folder": {"help": "the folder that an earlier command saved its tables in"},
+    "instant": {"type": datetime.fromisoformat, "help": "a time with its zone, such as 2024-06-30T00:00Z"},
+    "--base": {"default": COMPANIES, "help": "how the panel's table names start (default: %(default)s)"},
+    "--totals": {"action": "store_true", "help": "use only facts without dimensions: no group or segment figures"},
+    "--once": {"action": "store_true", "help": "keep only the last delivery of each filing"},
     "--dump": {"action": "store_true", "help": "the hits are JSON dumps: arrays or JSON Lines"},
     "--year": {"type": int, "help": "only this year"},
     "--years": {"type": int, "nargs": "+", "metavar": "YEAR", "help": "one year, or a first and a last (default: all)"},
@@ -125,9 +136,33 @@ def _companies_by_year(spark: SparkSession, args: Namespace) -> None:
     company_panel.backfill_panels(_hits(spark, args, "company_hits"), args.output, args.years, not args.redo)
 
 
+def _merge_years(spark: SparkSession, args: Namespace) -> None:
+    """Merge the yearly company panels, taking each company from its newest year."""
+    merge_yearly_panels(spark, args.folder, args.output)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Fold all versions of the companies into history tables that say when each row was known."""
+    updates = read_path(spark, args.updates, "company_updates")
+    VersionArchive(spark, args.output).build(_hits(spark, args, "company_hits"), updates)
+
+
+def _known_at(spark: SparkSession, args: Namespace) -> None:
+    """Save an archive's history tables as they were known at an instant."""
+    tables = VersionArchive(spark, args.folder).known_at(args.instant)
+    for_each(spark, tables, lambda name: save_table(tables[name], args.output, f"{COMPANIES}_known_{name}"))
+
+
 def _filings(spark: SparkSession, args: Namespace) -> None:
     """Save filing hits as a flat table or as JSON."""
-    filing_index.save_filings(_hits(spark, args, "filing_hits"), args.output, args.year, args.format, **_columns(args))
+    hits = _hits(spark, args, "filing_hits")
+    filing_index.save_filings(hits, args.output, args.year, args.format, once=args.once, **_columns(args))
+
+
+def _refresh_filings(spark: SparkSession, args: Namespace) -> bool:
+    """Bring the output folder's filing table up to date from a new download."""
+    options = {"page_size": args.page_size, "reads": args.reads, **_columns(args)}
+    return refresh_filings(spark, args.endpoint, args.output, _credentials(), **options).download.is_complete
 
 
 def _filings_by_year(spark: SparkSession, args: Namespace) -> None:
@@ -151,7 +186,7 @@ def _statements(spark: SparkSession, args: Namespace) -> bool:
     """Save one wide statement table per year."""
     first, last = (args.years[0], args.years[-1]) if args.years else (None, None)
     filings, reports = spark.read.parquet(args.filings), _reports(spark, args)
-    options = {"resume": not args.redo, "retry": args.retry, "max_columns": args.max_columns}
+    options = {"resume": not args.redo, "retry": args.retry, "max_columns": args.max_columns, "totals": args.totals}
     return statements.save_years(filings, reports, args.output, first, last, **options).is_whole
 
 
@@ -200,6 +235,11 @@ def _translate(spark: SparkSession, args: Namespace) -> None:
     save_table(in_english(spark.read.parquet(args.table)), args.output, f"{name}_english")
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Save a whole panel in English, with a codebook."""
+    publish_in_english(spark, args.folder, args.output, args.base)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query and save its result."""
     save_table(all_queries()[args.name](spark, args.landing), args.output, args.name)
@@ -210,11 +250,15 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "export": (_export, "index endpoint --year --page-size --reads --mode --format --max-columns"),
     "companies": (_companies, "hits --dump --year --mode --format --infer --max-columns"),
     "companies-by-year": (_companies_by_year, "hits --dump --years --redo"),
-    "filings": (_filings, "hits --dump --year --format --infer --max-columns"),
+    "merge-years": (_merge_years, "folder"),
+    "archive": (_archive, "hits updates --dump"),
+    "known-at": (_known_at, "folder instant"),
+    "filings": (_filings, "hits --dump --year --format --once --infer --max-columns"),
+    "refresh-filings": (_refresh_filings, "endpoint --page-size --reads --infer --max-columns"),
     "filings-by-year": (_filings_by_year, "hits --dump --years --redo --infer --max-columns"),
     "stack-filings": (_stack_filings, "--max-columns"),
     "fetch-reports": (_fetch_reports, "filings --years --archive --batch-size"),
-    "statements": (_statements, "filings --years --redo --retry --archive --batch-size --max-columns"),
+    "statements": (_statements, "filings --years --totals --redo --retry --archive --batch-size --max-columns"),
     "stack-statements": (_stack_statements, "--max-columns"),
     "refresh": (
         _refresh,
@@ -225,6 +269,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "amend": (_amend, "run --archive --batch-size"),
     "stream": (_stream, "job landing --every --files-per-batch"),
     "translate": (_translate, "table"),
+    "publish": (_publish, "folder --base"),
     "query": (_query, "name landing"),
 }
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.analytics import changes, demography, employment, linkage, participants, quality, states
+from firmlake.analytics import changes, control, demography, employment, linkage, participants, quality, states
 from firmlake.analytics.ownership import Ownership
 from firmlake.queries.defaults import SNAPSHOT_DAY, STUDY_END, STUDY_YEARS
 from firmlake.sources.landing import read_table
@@ -161,3 +161,8 @@ def ultimate_parents(spark: SparkSession, folder: str) -> DataFrame:
 def beneficial_owners(spark: SparkSession, folder: str) -> DataFrame:
     """The persons who owned over a quarter of a company at the end of 2024, directly or through other companies."""
     return Ownership(_hits(spark, folder), STUDY_END).beneficial_owners()
+
+
+def control_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day on which majority ownership of a company passed to another owner, with its staff before and after."""
+    return control.control_changes(_hits(spark, folder))

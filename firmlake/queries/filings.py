@@ -8,8 +8,10 @@ from firmlake.analytics import compliance
 from firmlake.operators import filings
 from firmlake.operators.hits import filing_schema, readable_hits
 from firmlake.plans import filing_index
+from firmlake.plans.filing_refresh import refresh_filings
 from firmlake.queries.defaults import STUDY_YEARS
 from firmlake.sources.landing import read_table
+from firmlake.storage.parquet import table_path
 from firmlake.storage.scratch import new_folder
 
 _COMMON_DOCUMENTS = (
@@ -34,6 +36,20 @@ def filing_index_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.selectExpr(*urls.other_columns, *urls.cells(_COMMON_DOCUMENTS), urls.cell_count("link_count"))
 
 
+def filing_index_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Save each filing once, refresh that table from the recorded answers, and say what happened to every filing."""
+    output = new_folder(spark, "filings")
+    filing_index.save_filings(_raw(spark, folder), output, once=True)
+    table, changes, _ = refresh_filings(spark, table_path(folder, "filing_pages"), output)
+    urls = filings.as_wide(table)
+    shown = table.selectExpr(
+        *("_id", "cvrNummer", filings.PUBLISHED, filings.PERIOD_START, filings.PERIOD_END),
+        *(*urls.cells(["AARSRAPPORT_xml", "AARSRAPPORT_pdf"]), urls.cell_count("link_count")),
+    )
+    outcomes = shown.join(changes, "_id", "left").fillna({"action": "kept", "report_changed": False})
+    return outcomes.select("_id", "action", *shown.columns[1:], "report_changed")
+
+
 def filing_index_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Save a flat table for each year in which an accounting period starts or ends, and list their rows."""
     output = new_folder(spark, "yearly-filings")

@@ -9,6 +9,9 @@ from firmlake.operators.json_profile import flatten_inferred
 from firmlake.operators.panel import main_table, panel_table, stacked_histories, wide_table
 from firmlake.operators.translate import in_english
 from firmlake.plans.company_panel import YEAR, backfill_panels, describe_panel, save_companies
+from firmlake.plans.english_panel import publish_in_english
+from firmlake.plans.version_archive import VersionArchive
+from firmlake.plans.yearly_panels import merge_yearly_panels
 from firmlake.queries.defaults import UPDATE_YEAR
 from firmlake.sources.landing import read_table
 from firmlake.storage.scratch import new_folder
@@ -28,6 +31,27 @@ def company_panel_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return describe_panel(backfill_panels(_hits(spark, folder), new_folder(spark, "yearly-panels")), by=[YEAR])
 
 
+def company_years_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the yearly panels, merge them by each company's newest year, and count what became of the rows."""
+    output = new_folder(spark, "yearly-panels")
+    backfill_panels(_hits(spark, folder), output)
+    return merge_yearly_panels(spark, output, output).summary
+
+
+def english_panel_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the panel, publish it in English, and return the codebook."""
+    output = new_folder(spark, "panel")
+    save_companies(_hits(spark, folder), output)
+    return publish_in_english(spark, output, output).codebook
+
+
+def panel_version_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Save history tables that say when each row was known, and count what every version opened and closed."""
+    archive = VersionArchive(spark, new_folder(spark, "archive"))
+    archive.build(_hits(spark, folder), read_table(spark, folder, "company_updates"))
+    return archive.revisions()
+
+
 def company_wide_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save all hits as one wide table, and return it."""
     return save_companies(_hits(spark, folder), new_folder(spark, "wide"), mode="wide")["wide"]

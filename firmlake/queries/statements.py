@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.analytics import accounts, finance
+from firmlake.analytics import accounts, control, finance, productivity, references
 from firmlake.concurrency import for_each
 from firmlake.operators import filings, statements, xbrl
 from firmlake.operators.relational import union_all
 from firmlake.plans import reports
 from firmlake.plans.amendments import AmendedStatements
 from firmlake.plans.filing_index import save_filings
-from firmlake.plans.statements import save_all_years_together, save_year, save_years
+from firmlake.plans.statements import read_total_cells, save_all_years_together, save_year, save_years
 from firmlake.queries.defaults import REPORT_YEAR, STATEMENT_YEARS
 from firmlake.sources.landing import read_table
 from firmlake.sources.reports import ReportArchive
@@ -85,6 +85,14 @@ def statements_year_range(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(for_each(spark, report.tables(spark), statements.cells_of_wide).values())
 
 
+def statements_company_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Save every year's statements of facts without dimensions, and show which cells that corrects."""
+    output = new_folder(spark, "totals")
+    flat = filings.report_columns(_filings(spark, folder))
+    save_years(flat, ReportArchive(_files(spark, folder)), output, totals=True).raise_failures()
+    return read_total_cells(spark, output).drop("first_value")
+
+
 def statements_amendment_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the filings into statements in which an amended report replaces the earlier one whole."""
     amended = AmendedStatements(spark, new_folder(spark, "amended"))
@@ -140,3 +148,22 @@ def industry_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Market concentration by industry division and year."""
     figures = read_figures(spark, folder, ["GrossProfitLoss"])
     return finance.concentration(figures, read_table(spark, folder, "company_hits"))
+
+
+def group_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staff and company totals, summed over each ultimate parent's companies as they were owned that year."""
+    tags = list(finance.RESEARCH_FIGURES)
+    totals = statements.figures(_links(spark, folder), _files(spark, folder), tags, totals=True)
+    return control.group_accounts(totals, read_table(spark, folder, "company_hits"))
+
+
+def company_productivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each industry division's production function, and every statement's productivity against its peers."""
+    figures = read_figures(spark, folder, productivity.TAGS)
+    return productivity.productivity(figures, read_table(spark, folder, "company_hits"))
+
+
+def dataset_link_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The references among companies, filings and reports that lead to no company, or to another's report."""
+    hits = read_table(spark, folder, "company_hits")
+    return references.broken_references(hits, _filings(spark, folder), _files(spark, folder))

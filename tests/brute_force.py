@@ -93,6 +93,13 @@ def division(company, on):
     return "unknown" if code is None else code[:2]
 
 
+def staff(company):
+    """The head count of each year's standing entry."""
+    entries = [entry for entry in items(company, "aarsbeskaeftigelse") if entry]
+    oldest_first = sorted(entries, key=lambda entry: instant(entry["sidstOpdateret"]) or datetime.min)
+    return {entry["aar"]: entry["antalAnsatte"] for entry in oldest_first}
+
+
 def roles(company, on):
     """Participant, organisation type, attribute type and value of each role that holds on the day."""
     return [
@@ -127,15 +134,19 @@ def panel_counts(keyed_hits) -> list[tuple]:
     ]
 
 
-def report_link(hit):
-    """Report year and annual report URL of a filing hit, or None."""
+def report_url(hit):
     urls = [
         entry.get("dokumentUrl", "")
         for entry in items(hit, "_source.dokumenter")
         if (get(entry, "dokumentType"), get(entry, "dokumentMimeType")) == ("AARSRAPPORT", "application/xml")
     ]
-    report_year = year(get(hit, "_source.regnskab.regnskabsperiode.slutDato"))
-    return (report_year, urls[-1]) if report_year and urls and urls[-1] is not None else None
+    return urls[-1] if urls else None
+
+
+def report_link(hit):
+    """Report year and annual report URL of a filing hit, or None."""
+    report_year, url = year(get(hit, "_source.regnskab.regnskabsperiode.slutDato")), report_url(hit)
+    return (report_year, url) if report_year and url is not None else None
 
 
 class Context(NamedTuple):
@@ -303,7 +314,7 @@ class Register:
         whole = [read for read in self.reads(endpoint).values() if read.outcome == "complete"]
         return [hit for read in whole for page in read.pages for hit in page]
 
-    def candidates(self, filing_hits=None, years_back=0):
+    def candidates(self, filing_hits=None, years_back=0, with_dimensions=True):
         """For each year, identifier and tag, the pairs of URL and value in order of precedence."""
         links = dict.fromkeys(
             filter(None, map(report_link, self.filings.values() if filing_hits is None else filing_hits))
@@ -313,7 +324,8 @@ class Register:
             for fact in self.reports[url].facts if url in self.reports else ():
                 context, wanted = fact.context, report_year - years_back
                 dated_in = (year(context.end_date), year(context.instant))
-                if None not in (fact.value, context.identifier) and wanted in dated_in:
+                counts = with_dimensions or not context.dimensions
+                if counts and None not in (fact.value, context.identifier) and wanted in dated_in:
                     found[wanted, context.identifier, fact.tag].append((url, fact.value))
         return found
 
@@ -321,6 +333,14 @@ class Register:
     def cells(self):
         return [(*cell, values[0][1]) for cell, values in self.candidates().items()]
 
+    @cached_property
+    def totals(self):
+        return {cell: values[0][1] for cell, values in self.candidates(with_dimensions=False).items()}
+
+    @cached_property
+    def current_filings(self):
+        return {hit["_id"]: hit for hit in self.filings.values() if hit.get("_id") is not None}
+
     @cached_property
     def statements(self):
         """The values by tag for each identifier and year."""
