@@ -2,6 +2,9 @@
 
 A merge writes only the companies that changed. It becomes visible all at once or not at all, and its result doesn't
 depend on the order, batching or repetition of the updates.
+
+Documents are shuffled once, to find each company's newest. The ``buckets`` are fixed by the first load, and line up
+with that shuffle if their number divides the session's shuffle partitions or is a multiple of them.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from firmlake.operators.companies import VERSION, stored_versions, unusable_upda
 from firmlake.operators.counts import with_empty_tables
 from firmlake.operators.panel import PANEL_TABLES, company_numbers, number_column, panel_table
 from firmlake.plans.incremental import unseen_rows
-from firmlake.storage.commits import WRITTEN_IN, Indexed, Keyed, TableSet
+from firmlake.storage.commits import WRITTEN_IN, Indexed, Keyed, TableSet, lined_up_buckets
 from firmlake.storage.scratch import stage, temporary_stages
 
 _BY_COMPANY = Keyed(("cvrNummer",))
@@ -23,23 +26,24 @@ _BY_COMPANY = Keyed(("cvrNummer",))
 class CurrentCompanies:
     """One whole document per company."""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
         declared = {"companies": _BY_COMPANY, "set_aside": Indexed(("update_no",))}
-        self._tables = TableSet(spark, f"{output}/current_companies", declared)
+        self._tables = TableSet(spark, f"{output}/current_companies", declared, buckets or lined_up_buckets(spark))
 
     def load(self, hits: DataFrame) -> None:
         """Start from the bulk download. Once that is done, this does nothing."""
         tables = self._tables
         if not tables.commits:
             with tables.commit():
-                tables.write("companies", stored_versions(hits))
+                tables.write("companies", stored_versions(hits), is_shuffled=True)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the updates that are newer than the stored version, and set aside those that name no company."""
         tables = self._tables
 
         def apply() -> None:
-            tables.write("companies", winning_updates(updates, tables.read("companies", near=update_versions(updates))))
+            winners = winning_updates(updates, tables.read("companies", near=update_versions(updates)))
+            tables.write("companies", winners, is_shuffled=True)
 
         def set_aside() -> None:
             refused = unusable_updates(updates)
@@ -61,9 +65,10 @@ class CurrentCompanies:
 class CurrentPanel:
     """The 22 panel tables of the current hits. An update replaces all of its company's rows in every table."""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
         keyed = {table: Keyed((number_column(table),), named_by="versions") for table in PANEL_TABLES}
-        self._tables = TableSet(spark, f"{output}/current_panel", {"versions": _BY_COMPANY, **keyed})
+        declared = {"versions": _BY_COMPANY, **keyed}
+        self._tables = TableSet(spark, f"{output}/current_panel", declared, buckets or lined_up_buckets(spark))
 
     def load(self, hits: DataFrame) -> None:
         """Start from the bulk download. Once that is done, this does nothing."""
@@ -81,7 +86,7 @@ class CurrentPanel:
 
             def write(table: str) -> None:
                 rows = companies.select(*VERSION) if table == "versions" else panel_table(companies, table)
-                tables.write(table, rows, replaced=companies)
+                tables.write(table, rows, replaced=companies, is_shuffled=True)
 
             for_each(tables.spark, [*PANEL_TABLES, "versions"], write)
 

@@ -4,7 +4,7 @@ A commit writes only what is new, to ``{table}/commit_no=N``, and then leaves th
 anything beyond the last marker, so a stop leaves all tables as they were, and the next attempt writes commit N again.
 There must be only one writer at a time.
 
-A table in which rows are looked up is dealt into buckets by key, one for each core of the cluster that first writes it.
+A table in which rows are looked up is dealt into buckets by key, by default one for each core of the first writer.
 The marker lists the commits that hold a part of each bucket, so a batch reads and compacts only its own buckets.
 """
 
@@ -32,6 +32,7 @@ WRITTEN_IN = "written_in"
 MAX_PARTS = 16
 
 _BUCKET = "bucket"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 Parts = Mapping[str, list[int]]
 
@@ -54,13 +55,31 @@ class Keyed(Indexed):
     named_by: str | None = None
 
 
+def lined_up_buckets(spark: SparkSession) -> int:
+    """The fewest buckets that divide the session's shuffle partitions and give work to as many cores as those do."""
+    partitions = int(spark.conf.get(_PARTITIONS))
+    least = min(spark.sparkContext.defaultParallelism, partitions)
+    return next(buckets for buckets in range(least, partitions + 1) if partitions % buckets == 0)
+
+
 class TableSet:
-    """The tables in ``folder``. Those that aren't ``declared`` only grow, and are only read whole."""
+    """The tables in ``folder``. Those that aren't ``declared`` only grow, and are only read whole.
+
+    A new set that is given its number of ``buckets`` hashes keys as Spark's shuffle does, so a key must always have one
+    type. Rows that were just shuffled by key then need no second shuffle to reach their buckets.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, declared: Mapping[str, Indexed] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        declared: Mapping[str, Indexed] | None = None,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self._declared = declared or {}
+        self._buckets, self._like_shuffle = buckets or spark.sparkContext.defaultParallelism, buckets is not None
         self._written: dict[str, dict] = {}
         markers = files.sizes(spark, f"{folder}/_commits")
         self._load(1 + max((int(name) for name in markers if name.isdecimal()), default=-1))
@@ -68,7 +87,8 @@ class TableSet:
     def _load(self, commits: int) -> None:
         marker = json.loads(files.read_marker(self.spark, f"{self.folder}/_commits/{commits - 1}")) if commits else {}
         self.commits = commits
-        self._buckets: int = marker.get("buckets", self.spark.sparkContext.defaultParallelism)
+        if marker:
+            self._buckets, self._like_shuffle = marker["buckets"], marker.get("like_shuffle", False)
         self._saved: dict[str, dict] = marker.get("tables", {})
 
     @contextmanager
@@ -77,7 +97,7 @@ class TableSet:
         self._written = {}
         yield
         saved = self._saved | self._written
-        marker = json.dumps({"buckets": self._buckets, "tables": saved})
+        marker = json.dumps({"buckets": self._buckets, "like_shuffle": self._like_shuffle, "tables": saved})
         files.publish_marker(self.spark, f"{self.folder}/_commits/{self.commits}", marker)
         self._saved = saved
         self.commits += 1
@@ -96,16 +116,22 @@ class TableSet:
         return f"{self.folder}/{table}/{COMMIT}={self.commits}"
 
     def write(
-        self, table: str, rows: DataFrame, replaced: DataFrame | None = None, partition_by: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        replaced: DataFrame | None = None,
+        partition_by: str | None = None,
+        is_shuffled: bool = False,
     ) -> DataFrame:
         """Add ``rows`` to the open commit and return them as written.
 
         A table whose keys are named by another one needs that table's new rows as ``replaced``. A table that isn't
-        declared can be split into subfolders by the column ``partition_by``.
+        declared can be split into subfolders by the column ``partition_by``. ``is_shuffled`` says that the rows lie as
+        a shuffle by their key left them.
         """
         path, parts = self.open_path(table), {}
         if table in self._declared:
-            dealt = self._dealt(table, rows.withColumn(WRITTEN_IN, F.lit(self.commits)))
+            dealt = self._dealt(table, rows.withColumn(WRITTEN_IN, F.lit(self.commits)), is_shuffled)
             written = write_parquet(dealt, path, _BUCKET).drop(WRITTEN_IN, _BUCKET)
             parts = self._compact(table, written if replaced is None else replaced)
         else:
@@ -185,12 +211,16 @@ class TableSet:
         paths = [self._path(table, commit, bucket) for bucket in parts for commit in parts[bucket]]
         return self.spark.read.schema(self._schema(table).add(WRITTEN_IN, INT)).parquet(*paths)
 
-    def _dealt(self, table: str, rows: DataFrame) -> DataFrame:
-        key = self._declared[table].columns[0]
-        return rows.withColumn(_BUCKET, self._bucket(key)).hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, key)
+    def _dealt(self, table: str, rows: DataFrame, is_shuffled: bool = False) -> DataFrame:
+        key, partitions = self._declared[table].columns[0], int(self.spark.conf.get(_PARTITIONS))
+        lines_up = self._like_shuffle and 0 in (partitions % self._buckets, self._buckets % partitions)
+        dealt = rows.withColumn(_BUCKET, self._bucket(key))
+        gathered = dealt if is_shuffled and lines_up else dealt.hint("rebalance", _BUCKET)
+        return gathered.sortWithinPartitions(_BUCKET, key)
 
     def _bucket(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(self._buckets))
+        hashed = F.hash(key) if self._like_shuffle else F.xxhash64(F.col(key).cast("string"))
+        return F.pmod(hashed, F.lit(self._buckets))
 
     def _named_keys(self, keyed: Keyed, naming_rows: DataFrame, *carry: str) -> DataFrame:
         names = self._declared[keyed.named_by].columns if keyed.named_by else keyed.columns

@@ -6,8 +6,10 @@ import pytest
 
 from firmlake.operators.panel import HISTORY_LISTS, PANEL_TABLES, panel_table
 from firmlake.operators.supplies import Supplies, linked_maps
+from firmlake.plans.current import CurrentCompanies, CurrentPanel
 from firmlake.queries import companies, filings, intake, statements
 from firmlake.sources.landing import read_table
+from firmlake.storage import commits
 
 
 @pytest.fixture
@@ -84,3 +86,24 @@ def test_statements_shuffle_their_values_once_and_no_files(spark, odd_folder, pl
 
 def test_facts_are_never_shuffled(spark, odd_folder, plan_of):
     assert "Exchange" not in plan_of(statements.xbrl_numeric_facts(spark, odd_folder)).partition("MapInArrow")[0]
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize(("job", "shuffles"), [(CurrentCompanies, 1), (CurrentPanel, 0)])
+def test_documents_reach_their_buckets_without_a_second_shuffle(
+    spark, odd_folder, tmp_path, monkeypatch, job, shuffles
+):
+    plans, write = {}, commits.write_parquet
+
+    def recording(rows, path, *options):
+        plans[path] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(rows, path, *options)
+
+    monkeypatch.setattr(commits, "write_parquet", recording)
+    current = job(spark, str(tmp_path), buckets=4)
+    current.load(read_table(spark, odd_folder, "company_hits"))
+    # The panel's one shuffle comes before its 23 writes.
+    assert {plan.count("Exchange") for plan in plans.values()} == {shuffles}
+    current.merge(read_table(spark, odd_folder, "company_updates"))
+    assert not [path for path, plan in plans.items() if "REBALANCE" in plan and "set_aside" not in path]
+    assert max(len(list(bucket.glob("*.parquet"))) for bucket in tmp_path.glob("*/*/*/bucket=*")) <= 2
