@@ -62,7 +62,10 @@ class Ownership:
         )
 
     def beneficial_owners(self, above: float = 0.25, longest_chain: int = 20) -> DataFrame:
-        """The persons whose shares in a company, summed over all chains of stakes, are ``above`` a limit."""
+        """The persons whose shares in a company, summed over all chains of stakes, are ``above`` a limit.
+
+        Persons who can't get there are ruled out first, so a fund's many small owners never meet its many holdings.
+        """
         is_person = F.col("kind").eqNullSafe(company.PERSON)
         direct = (
             self._stakes.where(is_person)
@@ -71,7 +74,7 @@ class Ownership:
         )
         through = self._between_companies().where(~is_person).groupBy("src", "dst").agg(F.max("share").alias("factor"))
         return (
-            walks.walk_totals(direct, through, longest_chain)
+            walks.walk_totals(walks.promising_starts(direct, through, longest_chain, above), through, longest_chain)
             .where(F.round("total", 9) > above)
             .select("node", "origin", "total", "direct", "shortest")
             .toDF("cvrNummer", "person", "total_share", "direct_share", "shortest_chain")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import TILE_ROWS, Lookup, tiled_join
@@ -20,6 +20,8 @@ from firmlake.storage.scratch import stage
 PART_EDGES = 20_000
 
 _STEPS_PER_STAGE = 5
+# Following this many origins in vain costs no more than a few further steps to rule them out.
+_FEW_ORIGINS = 32
 
 
 def _parts(degree: str, part_edges: int) -> Column:
@@ -79,6 +81,28 @@ def _advance(frontier: DataFrame, steps: int, follow: Callable[[DataFrame], Data
     return reached
 
 
+def promising_starts(starts: DataFrame, edges: DataFrame, longest: int, least: float) -> DataFrame:
+    """The ``starts`` for ``walk_totals``, without origins that can't reach a total of ``least`` at any node.
+
+    Call the summed factors into a node its inflow. All walks of one length between two nodes weigh together no more
+    than the largest product of inflows along one of them, for divided by those inflows their weights are the chances
+    of a walk backwards. That product is one number per node and step, however many origins and nodes lie either side.
+    """
+    inflows = stage(edges.withColumn("inflow", F.sum("factor").over(Window.partitionBy("dst"))))
+    onward, bounds = inflows.withColumn("peak", F.lit(1.0)), starts.withColumn("bound", F.col("weight"))
+    for length in range(2, longest + 1):
+        peaks = stage(onward.groupBy(F.col("src").alias("node")).agg(F.expr("max(inflow * peak) AS peak")))
+        stepped = bounds.join(peaks, "node", "left").withColumn("bound", F.expr("bound + weight * nvl(peak, 0)"))
+        bounds = stage(stepped.withColumn("goes_on", F.col("peak").isNotNull() & F.lit(length < longest)).drop("peak"))
+        verdicts = F.sum("bound").alias("bound"), F.bool_or("goes_on").alias("goes_on")
+        origins = bounds.groupBy("origin").agg(*verdicts).withColumn("may_reach", F.col("bound") >= least)
+        if origins.where("goes_on AND NOT may_reach").count() <= _FEW_ORIGINS:
+            kept = Lookup(stage(origins.where("goes_on OR may_reach").select("origin")), ["origin"])
+            return kept.onto(bounds, "left_semi").select(*starts.columns)
+        onward = inflows.join(peaks.withColumnRenamed("node", "dst"), "dst")
+    return starts
+
+
 def walk_totals(
     starts: DataFrame, edges: DataFrame, longest: int, part_edges: int = PART_EDGES, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
