@@ -6,7 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# A Python task holds a batch of texts several times over, so those should be small.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(3 << 20)
+
 SETTINGS = {
+    _BATCH_SETTING: _BATCH_BYTES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +33,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the batch size of ``SETTINGS``, unless it has chosen one."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def is_local(master: str) -> bool:
     """Whether the master runs everything in one process on this machine."""
     return master.partition("[")[0] == "local"
