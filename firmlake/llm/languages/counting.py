@@ -82,7 +82,8 @@ def context_trees(
     )
     # Exclusion scales all that can follow an escape by one factor, so that factor can be charged to the escape.
     shorter = counts.selectExpr("lang", "gram AS shorter", "uses AS shorter_uses", "mass AS shorter_mass")
-    factor = "if(context = 0, 1 / greatest(256 - count(*), 1), max(shorter_mass) / (max(shorter_mass) - sum(shorter_uses)))"
+    excluding = "max(shorter_mass) / (max(shorter_mass) - sum(shorter_uses))"
+    factor = f"if(context = 0, 1 / greatest(256 - count(*), 1), {excluding})"
     escapes = (
         counts.withColumn("shorter", F.expr(last_bytes_sql("gram", f"{length} - 1")))
         .join(shorter, ["lang", "shorter"], "left")
