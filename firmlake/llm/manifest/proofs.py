@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.nested import quoted
 from firmlake.llm.manifest.tree import LEAVES, MAX_HEIGHT, NODES, SUMMARY, framed, leaf_hash
 from firmlake.operators.joins import Lookup
+from firmlake.operators.ordered import row_numbers
 from firmlake.storage.parquet import load_table
 from firmlake.storage.scratch import stage
 
@@ -44,8 +45,19 @@ def _climb(starts: DataFrame, nodes: DataFrame) -> DataFrame:
     path = F.sort_array(F.collect_list(F.struct("height", "siblings", "node", "folded")))
     climbed = steps.repartition("claim").groupBy("claim").agg(path.alias("path"))
     siblings = F.aggregate(F.array_compact("path.siblings"), F.lit(b""), lambda proof, more: F.concat(proof, more))
-    top = F.element_at("path", -1)
-    return climbed.select("claim", *(top[name].alias(name) for name in ("node", "height", "folded")), siblings.alias("siblings"))
+    ends = climbed.select("claim", F.element_at("path", -1).alias("top"), siblings.alias("siblings"))
+    return ends.select("claim", "top.node", "top.height", "top.folded", "siblings")
+
+
+def _starts(claims: DataFrame) -> DataFrame:
+    """Where each claim begins its climb. Equal leaves are neighbours, and the claims on them take one each in turn."""
+    known = claims.where("leaf IS NOT NULL").selectExpr("claim", "leaf.node", "leaf.copies", "0 AS height", "folded")
+    repeated = known.where("copies > 1")
+    if repeated.isEmpty():
+        return known
+    in_turn = row_numbers(repeated, ["node"], ["claim"], "turn")
+    spread = in_turn.withColumn("node", F.expr(f"node + (turn - 1) % copies * {MAX_HEIGHT}")).drop("turn")
+    return known.where("copies = 1").unionByName(spread)
 
 
 class Manifest:
@@ -58,13 +70,14 @@ class Manifest:
 
     def _claims(self, rows: DataFrame) -> DataFrame:
         """Each row's own hash, and the leaf that it claims to be."""
-        leaves = self.leaves.select("hash", framed("key").alias("name"), F.struct("node", "hash", "subroot").alias("leaf"))
+        name = framed("key").alias("name")
+        leaf = F.struct(F.min("node").alias("node"), F.count("*").alias("copies"), "hash", "subroot")
+        by_hash = stage(self.leaves.groupBy("hash", "subroot", name).agg(leaf.alias("equal")).drop("subroot"))
+        by_name = stage(by_hash.groupBy("name").agg(F.min("equal").alias("first")))
         claims = rows.select(F.col(quoted(self._key)).alias("key"), leaf_hash(self._fields).alias("hash"))
-        claims = stage(claims.select("*", framed("key").alias("name"), F.monotonically_increasing_id().alias("claim")))
-        for match in ("hash", "name"):
-            first = stage(leaves.groupBy(match).agg(F.min("leaf").alias(f"by_{match}")))
-            claims = Lookup(first, [match]).onto(claims, "left")
-        return stage(claims.selectExpr("claim", "key", "hash AS folded", "nvl(by_hash, by_name) AS leaf"))
+        claims = stage(claims.select("*", name, F.monotonically_increasing_id().alias("claim")))
+        claims = Lookup(by_name, ["name"]).onto(Lookup(by_hash.drop("name"), ["hash"]).onto(claims, "left"), "left")
+        return stage(claims.selectExpr("claim", "key", "hash AS folded", "nvl(equal, first) AS leaf"))
 
     def verify(self, rows: DataFrame) -> DataFrame:
         """For each row its key, ``leaf``, ``subroot``, ``root``, ``proof``, ``folded_root`` and ``verified``.
@@ -73,15 +86,18 @@ class Manifest:
         leaf's siblings from the bottom up and from left to right. ``folded_root`` is what they make of the row's own
         hash, and the row is ``verified`` if that is the root. Hashes are lower-case hex text.
 
-        A null key matches a null key. A row with an unknown key has null hashes and is not verified. Repeated rows are
-        each answered, no rows give no rows, and columns that the manifest doesn't cover are not read.
+        A null key matches a null key. A row with an unknown key has null hashes and is not verified. Repeated rows get
+        a leaf each, no rows give no rows, and columns that the manifest doesn't cover are not read.
         """
         claims = self._claims(rows)
-        starts = claims.where("leaf IS NOT NULL").selectExpr("claim", "leaf.node", "0 AS height", "folded")
         linked, in_crown = self.nodes.where("parent IS NOT NULL"), F.col("leaves") > self.size // CROWN_WIDTH
-        lower = stage(_climb(starts, linked.where(~in_crown).hint("merge")))
+        lower = stage(_climb(_starts(claims), linked.where(~in_crown).hint("merge")))
         upper = _climb(lower, F.broadcast(linked.where(in_crown)))
-        answered = claims.select("claim", "key", "leaf").join(lower.selectExpr("claim", "siblings AS first_siblings").hint("merge"), "claim", "left").join(upper, "claim", "left")
+        answered = (
+            claims.select("claim", "key", "leaf")
+            .join(lower.selectExpr("claim", "siblings AS first_siblings").hint("merge"), "claim", "left")
+            .join(upper, "claim", "left")
+        )
         root = F.lit(self.root).cast("string")
         return answered.select(
             F.col("key").alias(self._key),
