@@ -7,6 +7,7 @@ A record is a header line and as many bytes as the line's last field declares. T
 from __future__ import annotations
 
 import gzip
+import io
 import re
 import string
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ from datetime import datetime
 from typing import BinaryIO
 from urllib.parse import quote
 
-from firmlake.llm.archives.streams import read_block
+from firmlake.llm.archives.streams import Rereader
 
 EPOCH = "1970-01-01T00:00:00Z"
 
@@ -27,7 +28,7 @@ _HEADERS = {
     2: re.compile(_START + rb" (?:\d{1,3}|-) (?P<checksum>\S+) (?P<location>\S+) (?:\d+|-) (?P<file>\S+)" + _END),
 }
 _DESCRIPTION = b"filedesc:"
-_LONGEST_LINE = 1 << 20
+_AFTER_NUMBER = re.compile(rb"\n(?<=\d\n)")
 
 
 @dataclass(frozen=True)
@@ -67,30 +68,63 @@ def _header(line: bytes, version: int) -> re.Match | None:
     return _HEADERS[version].fullmatch(line)
 
 
+def _ends_as_another_record(block: bytes, version: int) -> bool:
+    """Whether a header line in the block declares exactly the rest of it."""
+    for line_end in _AFTER_NUMBER.finditer(block):
+        end = line_end.end()
+        if block.endswith(b" %d\n" % (len(block) - end), 0, end):
+            return bool(_header(block[block.rfind(b"\n", 0, end - 1) + 1 : end], version))
+    return False
+
+
+def _has_wrong_length(block: bytes, length: int, reader: Rereader, version: int) -> bool:
+    """Whether the block just read ends inside its record or runs into the next.
+
+    A payload may quote a header line, so one in the block counts against it only if it declares the rest of the
+    block, if a gzip member starts with it, or if the block isn't followed by a line break and then a record or the end.
+    """
+    if _ends_as_another_record(block, version):
+        return True
+    content = io.BytesIO(block)
+    for start in reader.member_starts(len(block)):
+        content.seek(start)
+        if _header(content.readline(), version):
+            return True
+    ahead = reader.lines_ahead() or [b"\n"]
+    is_followed = ahead[-1].isspace() or _header(ahead[-1], version)
+    if len(block) == length and is_followed and (ahead[0].isspace() or block[-1:] in b"\n"):
+        return False
+    return not ahead[0].isspace() or any(_header(line, version) for line in io.BytesIO(block + ahead[0]))
+
+
 def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
     """The file's records, one in memory at a time. Files of either version may have been joined end to end.
 
-    After a line that is no header, or a gzip member that can't be unpacked, reading goes on at the next header. Offsets
-    leave out what is lost with such a member. A record whose date doesn't exist gets that of the record before it.
+    After a line that is no header, a record whose declared length is wrong, or a gzip member that can't be unpacked,
+    reading goes on at the next header. An overstated length takes memory for as much of the file as it claims. Offsets
+    leave out what is lost with a gzip member. A record whose date doesn't exist gets that of the record before it.
     """
-    version, date, offset, is_lost = 1, EPOCH, 0, False
+    reader, version, date, is_lost = Rereader(stream), 1, EPOCH, False
     while True:
+        offset = reader.offset
         try:
-            if not (line := stream.readline(_LONGEST_LINE)):
+            if not (line := reader.line()):
                 return
             if header := _header(line, version):
-                length, date, is_lost = int(header["length"]), _timestamp(header["date"], date), False
-                block = read_block(stream, length)
+                length, date = int(header["length"]), _timestamp(header["date"], date)
+                block = reader.block(length)
                 is_description = line.startswith(_DESCRIPTION) and block[:2] in (b"1 ", b"2 ")
                 version = int(block[:1]) if is_description else version
+                if is_lost := _has_wrong_length(block, length, reader, version):
+                    reader.take_back(block)
+                    yield Damage(offset, "the declared length is wrong")
+                    continue
                 url = quote(header["url"], safe=string.punctuation)
                 ip, content_type = header["ip"].decode(), " ".join(header["content_type"].decode("latin-1").split())
                 yield ArcRecord(offset, url, ip, date, content_type, block, is_description, len(block) < length)
-                offset += len(block)
             elif not line.isspace() and not is_lost:
                 is_lost = True
                 yield Damage(offset, f"no header line of version {version}")
-            offset += len(line)
         except gzip.BadGzipFile:
             if not is_lost:
                 yield Damage(offset, "a gzip member can't be unpacked")

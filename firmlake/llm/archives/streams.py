@@ -7,6 +7,7 @@ import io
 import re
 import uuid
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
@@ -64,12 +65,13 @@ def _seek_member(packed: BinaryIO, start: int) -> None:
 
 
 def _members(packed: BinaryIO) -> Iterator[bytes | None]:
-    """The content of all gzip members in pieces, with None where one breaks off. Zeros between them are padding."""
+    """All gzip members in pieces: an empty one where a member ends, None where it breaks off. Zeros are padding."""
     while first := packed.read(1):
         if first != b"\0":
             start = packed.seek(-1, io.SEEK_CUR)
             try:
                 yield from filter(None, _member(packed))
+                yield b""
             except (EOFError, zlib.error):
                 yield None
                 _seek_member(packed, start + 1)
@@ -77,18 +79,88 @@ def _members(packed: BinaryIO) -> Iterator[bytes | None]:
 
 class _Unpacked(io.RawIOBase):
     def __init__(self, packed: BinaryIO):
-        self._pieces, self._unread = _members(packed), io.BytesIO()
+        self._pieces, self._unread, self._delivered = _members(packed), io.BytesIO(), 0
+        self.member_ends: list[int] = []
 
     def readable(self) -> bool:
         return True
 
+    def tell(self) -> int:
+        return self._delivered
+
     def readinto(self, buffer: memoryview) -> int:
-        if count := self._unread.readinto(buffer):
-            return count
-        if (piece := next(self._pieces, b"")) is None:
-            raise gzip.BadGzipFile("A gzip member can't be unpacked.")
-        self._unread = io.BytesIO(piece)
-        return self._unread.readinto(buffer)
+        count = self._unread.readinto(buffer) or self._next_piece().readinto(buffer)
+        self._delivered += count
+        return count
+
+    def _next_piece(self) -> io.BytesIO:
+        for piece in self._pieces:
+            if piece is None:
+                raise gzip.BadGzipFile("A gzip member can't be unpacked.")
+            if piece:
+                self._unread = io.BytesIO(piece)
+                break
+            self.member_ends.append(self._delivered)
+        return self._unread
+
+
+class Rereader:
+    """Reads a stream that can't seek, and takes back what was read too far. ``offset`` counts what has been read."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._returned, self.offset = stream, io.BytesIO(), 0
+        self._error: gzip.BadGzipFile | None = None
+
+    def _onward(self) -> BinaryIO:
+        error, self._error = self._error, None
+        if error:
+            raise error
+        return self._stream
+
+    def _waiting(self) -> int:
+        return len(self._returned.getvalue()) - self._returned.tell()
+
+    def line(self) -> bytes:
+        """The next line, or ``_CHUNK`` bytes of a longer one."""
+        line = self._returned.readline(_CHUNK)
+        if not line.endswith(b"\n"):
+            line += self._onward().readline(_CHUNK - len(line))
+        self.offset += len(line)
+        return line
+
+    def block(self, length: int) -> bytes:
+        """Up to ``length`` bytes."""
+        block = self._returned.read(length)
+        if len(block) < length:
+            block += read_block(self._onward(), length - len(block))
+        self.offset += len(block)
+        return block
+
+    def take_back(self, content: bytes) -> None:
+        """Undo the reading of ``content``, which was read last."""
+        self.offset -= len(content)
+        if self._waiting() and self._returned.tell() >= len(content):
+            self._returned.seek(-len(content), io.SEEK_CUR)
+        else:
+            self._returned = io.BytesIO(content + self._returned.read())
+
+    def lines_ahead(self) -> list[bytes]:
+        """Any blank lines and the first other one, which stay unread. A damaged gzip member ends them for now."""
+        lines = []
+        try:
+            while (not lines or lines[-1].isspace()) and (line := self.line()):
+                lines.append(line)
+        except gzip.BadGzipFile as error:
+            self._error = error
+        self.take_back(b"".join(lines))
+        return lines
+
+    def member_starts(self, length: int) -> list[int]:
+        """Where gzip members start inside the last ``length`` bytes read."""
+        if not isinstance(getattr(self._stream, "raw", None), _Unpacked):
+            return []
+        ends, start = self._stream.raw.member_ends, self._stream.tell() - self._waiting() - length
+        return [end - start for end in ends[bisect_right(ends, start) : bisect_left(ends, start + length)]]
 
 
 @contextmanager

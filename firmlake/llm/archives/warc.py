@@ -74,5 +74,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     Besides the main header fields it has the ``http_headers``, the ``payload``, and ``intact``: whether the block has
     the SHA-1 digest that the record states, null if it states none. A revisit's payload is empty; it is that of the
     record that it ``refers_to``.
+
+    Large payloads are handed on one by one. A file with a damaged record or gzip member fails the query, and a folder
+    without archives gives no rows.
     """
     return map_rows(list_archives(spark, folder, "warc"), _read_files, _RECORDS)

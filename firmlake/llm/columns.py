@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,7 +18,7 @@ Kernel = Callable[..., pa.Array]
 SLICE_BYTES = 1 << 20
 _BYTES_PER_ROW = 64
 _ROWS_AT_ONCE = 256
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+_BYTES_AT_ONCE = 4 << 20
 
 
 def or_empty(text: Column | str) -> Column:
@@ -44,12 +43,6 @@ def text_digest(text: Column | str) -> Column:
     return F.substring(F.unhex(F.sha2(or_empty(text), 256)), 1, 16)
 
 
-def _prefer_small_batches(spark: SparkSession) -> None:
-    """Unless the session has chosen a size, send text in small batches. A task holds each one several times over."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def _release_memory() -> None:
     """Python workers outlive their tasks, and would otherwise keep the peak of every allocator that they have used."""
     gc.collect()
@@ -76,7 +69,6 @@ def text_function(start: Callable[[], Kernel], result: str, slice_bytes: int = S
         if seen > SLICE_BYTES:
             _release_memory()
 
-    _prefer_small_batches(SparkSession.active())
     # Kernels are deterministic. Saying otherwise keeps the optimizer from running them again for each filter.
     function = F.arrow_udf(on_texts, result).asNondeterministic()
     return lambda text, *others: function(valid_text(text), *others)
@@ -89,14 +81,28 @@ def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() if column.null_count else items(column).tolist() for column in columns))
 
 
+def _portions(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[list[tuple]]:
+    """The rows in lists that end at ``_ROWS_AT_ONCE``, or once their texts and binaries reach ``_BYTES_AT_ONCE``."""
+    unbounded = [place for place, kind in enumerate(schema.types) if kind in (pa.string(), pa.binary())]
+    portion, size = [], 0
+    for row in rows:
+        portion.append(row)
+        for place in unbounded:
+            size += len(row[place] or "")
+        if len(portion) == _ROWS_AT_ONCE or size >= _BYTES_AT_ONCE:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def map_rows(frame: DataFrame, process: Callable[[Iterator[tuple]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
     """Stream each partition through ``process`` as tuples. They travel in Arrow batches, and lists come as arrays."""
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(process(_tuples(batches)), _ROWS_AT_ONCE):
+        for rows in _portions(process(_tuples(batches)), schema):
             yield pa.record_batch([pa.array(*column) for column in zip(zip(*rows), schema.types)], schema=schema)
 
-    _prefer_small_batches(frame.sparkSession)
     return frame.mapInArrow(on_batches, from_arrow_schema(schema))
 
 

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+from itertools import accumulate
 from random import Random
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from firmlake.llm.archives.arc import Damage, read_arc
 from firmlake.llm.archives.convert import convert_archives
 from firmlake.llm.archives.streams import reading
-from firmlake.llm.archives.warc import read_warc
+from firmlake.llm.archives.warc import read_warc, record_bytes
 
 OK = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 FORGED = b"\nhttp://forged.example/ 192.0.2.9 20000101000000 text/html 3\nabc\r\n\r\nWARC/1.1\r\n\xff\x00"
@@ -118,5 +119,37 @@ def test_a_garbled_gzip_member_costs_only_its_own_record(tmp_path, size):
         assert read[1:] == [blocks[0], None, *blocks[2:]]
 
 
+@pytest.mark.parametrize("packing", ["plain", "whole", "by record"])
+@pytest.mark.parametrize("error", [-20, -1, 2, 10, 70, 1_000, 10**15])
+def test_a_wrong_length_costs_only_its_own_record(tmp_path, packing, error):
+    blocks = [OK + b"page %02d" % number for number in range(100)]
+    records = [description(1), *(record(1, "http://f.example/", block) for block in blocks)]
+    for wrong in (2, 50):
+        records[wrong] = records[wrong].replace(b" %d\n" % len(blocks[0]), b" %d\n" % (len(blocks[0]) + error))
+    content = b"".join(map(gzip.compress, records) if packing == "by record" else records)
+    file = tmp_path / "wrong.arc"
+    file.write_bytes(gzip.compress(content) if packing == "whole" else content)
+    with reading(file.as_uri()) as stream:
+        read = list(read_arc(stream))
+    expected = [blocks[0], None, *blocks[2:49], None, *blocks[50:]]
+    assert [None if isinstance(found, Damage) else found.block for found in read[1:]] == expected
+    assert [found.offset for found in read[1:]] == list(accumulate(map(len, records[:-1])))
+
+
+def test_a_length_that_takes_in_the_next_gzip_member_is_counted_as_damage(spark, tmp_path):
+    first, second = (record(1, f"http://g.example/{number}", OK + b"%d" % number) for number in (1, 2))
+    swallowing = first.replace(b" %d\n" % (len(OK) + 1), b" %d\n" % (len(OK) + 2 + len(second)))
+    (manifest,), rows = convert(spark, tmp_path, {"g.arc.gz": gzip.compress(swallowing) + gzip.compress(second)})
+    assert (manifest.damaged, manifest.first_damage) == (1, "at byte 0: the declared length is wrong")
+    assert [row.payload for row in rows] == [b"2"]
+
+
+def test_more_large_records_than_one_arrow_batch_holds(spark, tmp_path):
+    member = gzip.compress(record_bytes({"WARC-Type": "resource"}, bytes(9 << 20)))
+    (tmp_path / "large.warc.gz").write_bytes(member * 256)
+    read = read_warc(spark, str(tmp_path)).selectExpr("count_if(intact)", "sum(length(payload))")
+    assert read.first() == (256, 256 * 9 << 20)
+
+
 def test_no_archives(spark, tmp_path):
     assert convert(spark, tmp_path, {}) == ([], [])
