@@ -1,4 +1,4 @@
-"""Ready-made runs over a corpus folder, which holds the Parquet tables ``documents``, ``labels`` and ``pages``."""
+"""Ready-made runs over a folder with the Parquet tables ``documents``, ``labels``, ``pages``, ``benchmark``."""
 
 from __future__ import annotations
 
@@ -18,8 +18,9 @@ from firmlake.llm.resampling import resample
 from firmlake.llm.similarity.join import similarity_classes
 from firmlake.llm.text_stats import MEASURES
 from firmlake.llm.token_ids import vocabulary_path
-from firmlake.llm.url_rules import ALLOW, BLOCK, judge_urls, mine_rules, rule_list
+from firmlake.llm.url_rules import ALLOW, BLOCK, advertises, judge_urls, mine_rules, rule_list
 from firmlake.operators.joins import Lookup
+from firmlake.session import prefer_small_batches
 from firmlake.storage.parquet import load_table
 from firmlake.storage.scratch import checkpoint
 
@@ -32,6 +33,12 @@ PIECE_MODEL = "piece_bpe_32k.model"
 KEY_SETTING = "spark.firmlake.surrogates.secret"
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents. A session that has not chosen an Arrow batch size is given one that suits texts."""
+    prefer_small_batches(spark)
+    return load_table(spark, folder, "documents")
+
+
 def is_held_out(doc_id: str = "doc_id", fold: int = 0, folds: int = 5) -> Column:
     """Whether a document is in the one of ``folds`` whose labels are kept for testing. One without an id is."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(True))
@@ -59,39 +66,42 @@ def piece_index(docs: DataFrame) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's URL, judged by ``URL_RULES`` and else by rules mined from the labels.
+    """Every page's URL, judged by ``URL_RULES`` and else by rules mined from what the pages show.
 
-    A page is unwanted if the document of the same number is labelled toxic or of low quality.
+    A page that ``advertises`` is an unwanted example. The held-out fifth of the pages is judged but not learned from.
     """
-    pages = load_table(spark, folder, "pages").select("page_id", "url")
-    labels = load_table(spark, folder, "labels").selectExpr("doc_id AS page_id", "toxic = 1 OR quality = 0 AS unwanted")
-    return judge_urls(pages, rule_list(spark, URL_RULES), mine_rules(pages.join(labels.distinct(), "page_id")))
+    pages, held_out = load_table(spark, folder, "pages"), is_held_out("page_id")
+    mined = mine_rules(pages.where(~held_out).select("url", advertises("html").alias("unwanted")))
+    judged = judge_urls(pages.select("page_id", "url"), rule_list(spark, URL_RULES), mined)
+    return judged.select(
+        *("page_id", "host", "path", "rule", "verdict", "url", "mined_rule", "confidence"), held_out.alias("held_out")
+    )
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates in place of its personal data and secrets."""
-    return replace_entities(load_table(spark, folder, "documents").select("doc_id", "text"), surrogate_key(spark))
+    return replace_entities(read_documents(spark, folder).select("doc_id", "text"), surrogate_key(spark))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of every document lies in sequences of 2,048."""
-    return piece_index(load_table(spark, folder, "documents"))
+    return piece_index(read_documents(spark, folder))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class and its number of links, at a similarity of 0.8 on shingles of five words."""
-    return similarity_classes(load_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+    return similarity_classes(read_documents(spark, folder)).select("doc_id", "class_id", "n_links")
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measures, how much boilerplate of its source it has, and whether it is kept."""
-    judged = remove_frequent_lines(load_table(spark, folder, "documents"), host="source")
+    judged = remove_frequent_lines(read_documents(spark, folder), host="source")
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines", "n_removed_words", "depleted")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the held-out labels."""
-    docs = load_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     scored = toxicity.with_toxicity(docs, toxicity_model(docs, load_table(spark, folder, "labels")))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
@@ -99,18 +109,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
     codec = PieceCodec(vocabulary_path(PIECE_MODEL))
-    encoded = load_table(spark, folder, "documents").select("doc_id", codec.encode_checked("text").alias("encoding"))
+    encoded = read_documents(spark, folder).select("doc_id", codec.encode_checked("text").alias("encoding"))
     return encoded.selectExpr("doc_id", "bigint(size(encoding.ids)) AS n_tokens", "encoding.*")
 
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and its rank if it is in the quarter that is drawn."""
-    ranked = resample(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+    ranked = resample(read_documents(spark, folder), load_table(spark, folder, "benchmark"))
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by context trees that have not seen the held-out third."""
-    docs, held_out = load_table(spark, folder, "documents"), is_held_out(fold=1, folds=3)
+    docs, held_out = read_documents(spark, folder), is_held_out(fold=1, folds=3)
     guessed = with_language(docs.select("doc_id", "text"), LanguageModel(context_trees(docs.where(~held_out))))
     return guessed.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -5,6 +5,7 @@ Everything here is DataFrame operations and MLlib; no Python runs on the executo
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.ml.fpm import FPGrowth
@@ -22,6 +23,13 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Every token has a colon, so this item can stand for the label in a basket.
 _LABEL = "unwanted"
 
+# Words that advertise gambling, pills and pornography.
+SPAM_WORDS = (
+    *("bets", "betting", "casino", "casinos", "jackpot", "poker", "roulette"),
+    *("cialis", "pills", "viagra"),
+    *("escorts", "porn", "xxx"),
+)
+
 
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case. Empty if there is none."""
@@ -56,79 +64,98 @@ def _split_rule(rule: str) -> tuple[str, str]:
     return host, slash + rest
 
 
-def _baskets(examples: DataFrame, least: float, size: int) -> DataFrame:
-    """Each example's label and frequent tokens; of more than ``size`` tokens, those most often unwanted."""
-    tokens = examples.select("url", "unwanted", F.explode_outer(url_tokens("url")).alias("token"))
-    counts = tokens.groupBy("token").agg(F.count_if("unwanted").alias("hits"), F.count("*").alias("urls"))
-    frequent = counts.where(F.col("hits") >= least).selectExpr("token", "hits / urls AS share")
-    ranked = F.collect_list(F.when(F.col("share").isNotNull(), F.struct("share", "token")))
-    best = F.slice(F.sort_array(ranked, asc=False), 1, size)["token"]
-    return (
-        Lookup(checkpoint(frequent), ["token"])
-        .onto(tokens, "left")
-        .groupBy("url", "unwanted")
-        .agg(F.when(F.col("unwanted"), F.array_append(best, _LABEL)).otherwise(best).alias("items"))
-        .select("items")
-    )
+def advertises(html: Column | str, words: Iterable[str] = SPAM_WORDS) -> Column:
+    """Whether a page shows one of the words outside its tags; null without a page.
+
+    It is a noisy label that costs nothing. The rules mined from it also judge URLs that have not been fetched.
+    """
+    return F.regexp_like(html, F.lit(rf"(?i)(?<![a-z])(?:{'|'.join(map(re.escape, words))})(?![a-z]|[^<>]{{0,999}}>)"))
+
+
+def _terms(tokens: DataFrame, least: float) -> DataFrame:
+    """The frequent tokens, with those that occur in exactly the same examples as one ``term`` under its first."""
+    examples = F.struct(F.bit_xor(F.xxhash64("url", "unwanted")), F.bit_xor(F.xxhash64("unwanted", "url")))
+    counts = F.count_if("unwanted").alias("hits"), F.count("*").alias("urls"), examples.alias("examples")
+    frequent = tokens.groupBy("token").agg(*counts).where(F.col("hits") >= least)
+    term = F.array_join(F.sort_array(F.collect_list("token")), "|").alias("term")
+    return frequent.groupBy("hits", "urls", "examples").agg(term, F.min("token").alias("token")).drop("examples")
+
+
+def _combinations(tokens: DataFrame, terms: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """``tokens``, ``confidence`` and ``hits`` of the smallest frequent and confident sets of several terms."""
+    of_example = Lookup(terms.select("token", "term"), ["token"]).onto(tokens).groupBy("url", "unwanted")
+    several = of_example.agg(F.collect_list("term").alias("items")).where("size(items) > 1")
+    baskets = stage(several.selectExpr(f"if(unwanted, array_append(items, '{_LABEL}'), items) AS items"))
+    size = baskets.count()
+    if size < least:
+        return terms.selectExpr("term AS tokens", "0D AS confidence", "hits").limit(0)
+
+    # The small step down keeps rounding from asking for one more example than ``least``.
+    found = FPGrowth(minSupport=least / size * (1 - 1e-12), minConfidence=min_confidence).fit(baskets).associationRules
+    marking = found.where(F.array_contains("consequent", _LABEL)).where("size(antecedent) > 1")
+    rules = stage(marking.selectExpr("antecedent", "confidence", f"bigint(round(support * {size})) AS hits"))
+    # Nearly every rule that holds a smaller one holds one that is just a term shorter, which an equality join finds.
+    named = rules.withColumn("tokens", F.array_join("antecedent", " "))
+    shortened = "explode(transform(antecedent, term -> sort_array(array_remove(antecedent, term)))) AS part"
+    wider = named.selectExpr("tokens", shortened).join(rules.selectExpr("sort_array(antecedent) AS part"), "part")
+    left = stage(named.join(wider, "tokens", "left_anti").drop("antecedent"))
+    covered = _matches(left.select(F.col("tokens").alias("wider"), F.split("tokens", "[ |]").alias("present")), left)
+    return left.join(covered.where("wider != tokens").selectExpr("wider AS tokens"), "tokens", "left_anti")
 
 
 def mine_rules(
-    labelled: DataFrame,
-    min_support: float = 0.001,
-    min_urls: int = 10,
-    min_confidence: float = 0.8,
-    basket_tokens: int = 12,
+    labelled: DataFrame, min_support: float = 0.001, min_urls: int = 10, min_confidence: float = 0.8
 ) -> DataFrame:
     """The token combinations that mark unwanted URLs, from rows of ``url`` and the boolean ``unwanted``.
 
-    Returns ``tokens`` (separated by spaces, the rarest first), ``confidence`` and ``support``. A rule needs at least
-    ``min_urls`` unwanted examples, which must be ``min_support`` of all examples and ``min_confidence`` of those that
-    it matches. A rule that only adds tokens to another one is pruned.
+    Returns ``tokens``, ``confidence`` and ``support``. ``tokens`` has a rule's terms separated by spaces, the rarest
+    first. A term is a token, or several joined by ``|`` that no example tells apart; a URL needs one of each term. A
+    rule needs at least ``min_urls`` unwanted examples, which must be ``min_support`` of all examples and
+    ``min_confidence`` of those that it matches. A rule that only adds terms to another one is pruned.
 
-    Repeated examples count once and those with a null are left out; without examples there are no rules. A basket has
-    exponentially many subsets, so an example takes part with its ``basket_tokens`` most telling tokens.
+    Every token of every example counts. A basket has exponentially many subsets, so FP-growth gets only the terms that
+    can be part of a longer rule: not those that are a rule by themselves, nor those that every wanted example has.
+
+    Repeated examples count once and those with a null are left out; without examples there are no rules.
     """
-    examples = stage(labelled.select("url", F.col("unwanted").cast("boolean")).dropna().distinct())
-    total = examples.count()
-    least = max(min_urls, min_support * total)
-    if total < max(least, 1):
-        return examples.selectExpr("url AS tokens", "0D AS confidence", "0D AS support").limit(0)
+    examples = stage(labelled.select("url", F.col("unwanted").cast("boolean")).distinct()).dropna()
+    total, wanted = examples.selectExpr("count(*)", "count_if(NOT unwanted)").first()
+    least = max(min_urls, min_support * total, 1)
+    tokens = examples.withColumn("token", F.explode(url_tokens("url")))
+    terms = stage(_terms(tokens, least)).withColumn("confidence", F.col("hits") / F.col("urls"))
 
-    # The small step down keeps rounding from asking for one more example than ``least``.
-    growth = FPGrowth(minSupport=least / total * (1 - 1e-12), minConfidence=min_confidence)
-    found = growth.fit(checkpoint(_baskets(examples, least, basket_tokens))).associationRules
-    rules = stage(
-        found.where(F.array_contains("consequent", _LABEL)).select(
-            F.array_join("antecedent", " ").alias("tokens"), "confidence", "support"
-        )
-    )
-    covered = _matches(rules.select(F.col("tokens").alias("wider"), F.split("tokens", " ").alias("present")), rules)
-    return rules.join(covered.where("wider != tokens").selectExpr("wider AS tokens"), "tokens", "left_anti")
+    is_rule = F.col("confidence") >= min_confidence
+    longer = _combinations(tokens, terms.where(~is_rule).where(f"urls - hits < {wanted}"), least, min_confidence)
+    rules = terms.where(is_rule).selectExpr("term AS tokens", "confidence", "hits").unionByName(longer)
+    return rules.selectExpr("tokens", "confidence", f"hits / {max(total, 1)} AS support")
 
 
 def _matches(subjects: DataFrame, rules: DataFrame) -> DataFrame:
-    """A row for each subject and each rule whose tokens are all ``present`` in it.
+    """The subjects with each rule that has a token of every term ``present`` in them, perhaps more than once.
 
-    The inverted index lists a rule under its first token only, so a subject meets few rules and none of them twice.
+    The inverted index lists a rule under the tokens of its first term only, so a subject meets few rules.
     """
-    index = rules.select(F.substring_index("tokens", " ", 1).alias("token"), "tokens", "confidence")
-    candidates = Lookup(checkpoint(index), ["token"]).onto(subjects.withColumn("token", F.explode("present")))
-    return candidates.where(F.size(F.array_except(F.split("tokens", " "), "present")) == 0)
+    first_term = F.explode(F.split(F.substring_index("tokens", " ", 1), "[|]")).alias("token")
+    index = Lookup(checkpoint(rules.select(first_term, "tokens", "confidence")), ["token"])
+    is_met = F.forall(F.split("tokens", " "), lambda term: F.arrays_overlap(F.split(term, "[|]"), "present"))
+    return index.onto(subjects.withColumn("token", F.explode("present"))).where(is_met)
 
 
 def _fitting_entries(urls: DataFrame, listed: DataFrame) -> DataFrame:
-    """``url`` and ``entry`` for each entry of the list that fits the URL. The greatest entry decides."""
+    """``url`` and ``entry`` for each entry of the list that fits the URL. The greatest entry decides.
+
+    A path is cut to each length that its domain's entries have and looked up, so it never meets all of them.
+    """
     entries = checkpoint(listed.selectExpr("host AS domain", "nvl(path, '') AS prefix", "verdict").dropna())
-    deepest = entries.select(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    lengths = checkpoint(entries.select("domain", F.length("prefix").alias("cut")).distinct())
+    deepest = lengths.select(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -depth) for depth in range(1, deepest + 1))))
     parts = urls.select("url", url_host("url").alias("host"), url_path("url").alias("path"))
+    on_domains = Lookup(lengths, ["domain"]).onto(parts.withColumn("domain", F.explode(domains)))
+    starts = on_domains.selectExpr("url", "domain", "left(path, cut) AS prefix")
     rule = F.concat("domain", "prefix")
-    return (
-        Lookup(entries, ["domain"])
-        .onto(parts.withColumn("domain", F.explode(domains)))
-        .where(F.startswith("path", "prefix"))
-        .select("url", F.struct(F.length(rule).alias("length"), "verdict", rule.alias("rule")).alias("entry"))
-    )
+    entry = F.struct(F.length(rule).alias("length"), "verdict", rule.alias("rule"))
+    return Lookup(entries, ["domain", "prefix"]).onto(starts).select("url", entry.alias("entry"))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, url: str = "url") -> DataFrame:
@@ -139,7 +166,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, url: str =
     blocks. Other URLs are blocked if one of the ``mined`` rules matches, and ``mined_rule`` is the most confident.
 
     A URL that is null or has no ``://`` has an empty host and path, matches nothing and is allowed. URLs of any length
-    are matched on all their tokens, and a repeated URL only once.
+    are matched on all their tokens, and a repeated URL only once. A column named like a result is replaced, and no
+    rows give no rows.
     """
     urls = stage(pages.select(F.col(url).alias("url")).dropna().distinct())
     matched = _matches(urls.withColumn("present", url_tokens("url")), mined)

@@ -1,14 +1,16 @@
 """URL rules against a row-by-row version. The URLs are made up."""
 
 import re
+import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from firmlake.llm import queries
-from firmlake.llm.url_rules import judge_urls, mine_rules, rule_list
+from firmlake.llm.url_rules import SPAM_WORDS, advertises, judge_urls, mine_rules, rule_list
 from tests.llm.corpus import frame, plan_of
 
 LABELLED = "url string, unwanted boolean"
@@ -45,7 +47,34 @@ def listed(url):
 
 
 def tokens(url):
-    return {f"{name}:{word}" for name, part in zip(("host", "path"), parts(url)) for word in re.findall("[a-z]+", part)}
+    query = re.match(r"[^?#]*([^#]*)", (url or "").partition("://")[2])[1]
+    named = zip(("host", "path", "query"), (*parts(url), query))
+    return {f"{name}:{word}" for name, part in named for word in re.findall(r"[^\W\d_][^\W_]*", part.lower())}
+
+
+def brute_force_rules(rows):
+    """Confidence and support of the smallest confident sets, among all subsets of every example."""
+    seen, hits = Counter(), Counter()
+    for url, unwanted in set(rows):
+        own = tokens(url)
+        subsets = [frozenset(subset) for size in range(len(own)) for subset in combinations(own, size + 1)]
+        seen.update(subsets)
+        hits.update(subsets * unwanted)
+    strong = {subset for subset in hits if hits[subset] >= 10 and hits[subset] / seen[subset] >= 0.8}
+    smallest = []
+    for subset in sorted(strong, key=len):
+        if not any(other < subset for other in smallest):
+            smallest.append(subset)
+    return {rule: pytest.approx((hits[rule] / seen[rule], hits[rule] / len(set(rows)))) for rule in smallest}
+
+
+def spelled_out(rules):
+    """The mined rules once for each choice of tokens from their terms."""
+    return {
+        frozenset(choice): (row.confidence, row.support)
+        for row in rules.collect()
+        for choice in product(*(term.split("|") for term in row.tokens.split()))
+    }
 
 
 def examples(seed):
@@ -65,17 +94,22 @@ def mined(spark):
 
 
 def test_mined_rules_are_the_smallest_confident_combinations(mined):
-    rows = [*examples(1), ("https://once.com/", True)]
-    seen, hits = Counter(), Counter()
-    for url, unwanted in rows:
-        subsets = [frozenset(subset) for size in (1, 2, 3) for subset in combinations(tokens(url), size)]
-        seen.update(subsets)
-        hits.update(subsets * unwanted)
-    strong = {subset for subset in hits if hits[subset] >= 10 and hits[subset] / seen[subset] >= 0.8}
-    smallest = {subset for subset in strong if not any(other < subset for other in strong)}
-    assert smallest == {frozenset({"host:casino"}), frozenset({"host:free", "path:bets"})}
-    found = {frozenset(row.tokens.split()): (row.confidence, row.support) for row in mined.collect()}
-    assert found == {rule: pytest.approx((hits[rule] / seen[rule], hits[rule] / len(rows))) for rule in smallest}
+    expected = brute_force_rules([*examples(1), ("https://once.com/", True)])
+    assert set(expected) == {frozenset({"host:casino"}), frozenset({"host:free", "path:bets"})}
+    assert spelled_out(mined) == expected
+
+
+def test_every_token_of_a_long_url_is_mined(spark):
+    template = "/".join(f"part{number}" for number in range(11))
+    rows = [(f"http://a/{template}/last/casino/{n}", True) for n in range(40)]
+    rows += [(f"http://a/casino/{n}", False) for n in range(4)] + [(f"http://a/{n}", False) for n in range(200)]
+    rows += [(f"http://a/{path}/{n}", path == "x/y/z") for path in ("x/y/z", "x/y", "z") for n in range(20)]
+    expected = brute_force_rules(rows)
+    assert {frozenset({"path:casino"}), frozenset({"path:y", "path:z"})} <= set(expected)
+    rules = mine_rules(frame(spark, rows, LABELLED))
+    assert spelled_out(rules) == expected
+    judged = judge_urls(frame(spark, [("http://b/z/y",), ("http://b/x/y",)], "url string"), rule_list(spark, []), rules)
+    assert dict(judged.select("path", "verdict").collect()) == {"/z/y": "block", "/x/y": "allow"}
 
 
 @pytest.mark.parametrize("is_large", [False, True])
@@ -103,13 +137,31 @@ def test_equally_long_rules_block_and_no_labels_mine_nothing(spark):
 
 
 def test_a_long_shared_template_does_not_blow_up_the_mining(spark):
-    template = "/".join(f"part{number}" for number in range(60))
-    rows = [(f"http://a.com/{template}/{n}", True) for n in range(20)]
-    rows += [(f"http://a.com/{n}", False) for n in range(80)]
-    assert mine_rules(frame(spark, rows, LABELLED), basket_tokens=6).count() == 6
+    telling, harmless = ("/".join(f"{word}{number}" for number in range(60)) for word in ("spam", "shop"))
+    rows = [(f"http://a.com/{path}/{n}", True) for path in (telling, f"{harmless}/free") for n in range(20)]
+    rows += [(f"http://a.com/{path}/{n}", False) for path in (harmless, "free") for n in range(40)]
+    assert Counter(map(len, spelled_out(mine_rules(frame(spark, rows, LABELLED))))) == {1: 60, 2: 60}
+
 
+def test_only_words_that_a_page_shows_label_it(spark):
+    pages = {"<p>Best CASINO-bonus</p>": True, '<a href="/casino">alphabets</a>': False, "": False, None: None}
+    labelled = frame(spark, [(html,) for html in pages], "html string").select("html", advertises("html"))
+    assert dict(labelled.collect()) == pages
 
-def test_every_page_is_judged(spark, data_dir):
-    rows = queries.url_verdicts(spark, str(data_dir / "sf0.01")).collect()
-    assert len({row.page_id for row in rows}) == spark.read.parquet(str(data_dir / "sf0.01/pages.parquet")).count()
-    assert all((row.rule, row.verdict) == listed(row.url) for row in rows if listed(row.url)[0] or row.rule)
+
+def test_the_query_equals_a_brute_force_miner_and_blocks_pages_it_has_not_seen(spark, data_dir):
+    pages = pq.read_table(data_dir / "sf0.1/pages.parquet").to_pylist()
+    shown = {page["page_id"]: re.findall("[a-z]+", re.sub("<[^<>]*>", " ", page["html"]).lower()) for page in pages}
+    is_spam = {page_id: not set(SPAM_WORDS).isdisjoint(words) for page_id, words in shown.items()}
+    held_out = {page_id for page_id in shown if zlib.crc32(str(page_id).encode()) % 5 == 0}
+    rules = brute_force_rules([(p["url"], is_spam[p["page_id"]]) for p in pages if p["page_id"] not in held_out])
+
+    rows = queries.url_verdicts(spark, str(data_dir / "sf0.1")).collect()
+    assert sorted(row.page_id for row in rows) == sorted(shown)
+    for row in rows:
+        rule, verdict = listed(row.url)
+        is_mined = any(mined <= tokens(row.url) for mined in rules)
+        assert (row.rule, row.verdict) == (rule, verdict or ("block" if is_mined else "allow"))
+    blocked = [row.page_id for row in rows if row.page_id in held_out and not row.rule and row.verdict == "block"]
+    assert len(blocked) >= 10
+    assert all(is_spam[page_id] for page_id in blocked)
