@@ -6,7 +6,7 @@ score, so the model learns what two features mean together without a parameter f
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -61,17 +61,14 @@ class Machine:
         """Each example's probability of label 1."""
         return self._forward(rows)[0]
 
-    def _stepped(self, rows: SparseRows, labels: np.ndarray, rate: float, decay: float) -> Machine:
-        predicted, entries, sums = self._forward(rows)
+    def _step(self, rows: SparseRows, labels: np.ndarray, rate: float, scale: float) -> tuple[float, np.ndarray]:
+        """The change to the bias and to each entry's parameters, if the parameters count ``scale`` times."""
+        predicted, entries, sums = self._forward(replace(rows, values=rows.values * np.float32(scale)))
         slopes = (np.repeat(sums, rows.counts, axis=1) - entries) * rows.values
         slopes[0] = rows.values
         # Dividing by the squared slope moves every example's score alike, so long texts can't swamp short ones.
         steps = rate * (labels - predicted) / np.maximum(rows.sums((slopes**2).sum(axis=0)), 1)
-        slopes *= np.repeat(steps.astype(np.float32), rows.counts)
-        parameters = self.parameters * np.float32(1 - decay)
-        for row, changes in zip(parameters, slopes):
-            np.add.at(row, rows.features, changes)
-        return Machine(self.bias + steps.mean(), parameters)
+        return steps.mean(), slopes * np.repeat(steps.astype(np.float32), rows.counts)
 
     def trained(
         self, rows: SparseRows, labels: np.ndarray, steps: int, batch: int, rate: float, decay: float, seed: int
@@ -79,9 +76,14 @@ class Machine:
         """The machine after ``steps`` gradient steps, each of which also shrinks it by ``decay``.
 
         A step takes ``batch`` random examples of each label, so that the rarer label is learned as well as the other.
+        The shrinking is kept as one factor until the end, so a step costs only as much as its own features.
         """
-        machine, random = self, np.random.default_rng(seed)
+        bias, parameters, scale, random = self.bias, self.parameters.copy(), 1.0, np.random.default_rng(seed)
         by_label = [random.choice(np.flatnonzero(labels == label), (steps, batch)) for label in np.unique(labels)]
         for chosen in np.hstack(by_label):
-            machine = machine._stepped(rows.take(chosen), labels[chosen], rate, decay)
-        return machine
+            examples = rows.take(chosen)
+            shift, changes = Machine(bias, parameters)._step(examples, labels[chosen], rate, scale)
+            bias, scale = bias + shift, scale * (1 - decay)
+            for row, own in zip(parameters, changes / np.float32(scale)):
+                np.add.at(row, examples.features, own)
+        return Machine(bias, parameters * np.float32(scale))

@@ -19,15 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.arrays import list_array, mix, offsets, owners, runs
+from firmlake.llm.arrays import list_array, mix, owners, runs
 from firmlake.llm.columns import text_function
 from firmlake.llm.factorization import Machine, SparseRows
 from firmlake.llm.words import split_words, string_hashes
-from firmlake.storage.scratch import checkpoint, stage, temporary_stages
+from firmlake.storage.scratch import checkpoint
 
 # A word's first letters are terms too, so that what is learned for it carries over to its other forms.
 STEM_LENGTHS = (4, 5, 6)
 
+# Relevance is kept by slot. Slots are far finer than buckets, so it hardly rubs off on other terms, and still bounded.
+_SLOT_SHIFT = 8
 _NOT_A_WORD = r"[^\pL\pM\pN ]+"
 
 
@@ -36,13 +38,13 @@ class Training:
     """How the model is fitted.
 
     ``max_examples`` bounds the distinct labelled texts that are learned from; those with the lowest hashes are taken.
-    The model has ``max_terms`` terms with ``factors`` factors each. A term's link to the label counts only as far as it
-    holds at ``caution`` standard errors. Each of the ``rounds`` takes ``steps`` steps on every shard of
-    ``shard_examples`` examples.
+    Every term is hashed to one of ``buckets``, which have ``factors`` factors each. A term's link to the label counts
+    only as far as it holds at ``caution`` standard errors. Each of the ``rounds`` takes ``steps`` steps on every shard
+    of ``shard_examples`` examples.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 1 << 15
+    buckets: int = 1 << 17
     factors: int = 8
     caution: float = 3.0
     rounds: int = 3
@@ -71,37 +73,38 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed ``terms`` that the model knows, how strongly each is tied to the label, and their ``machine``."""
+    """A ``machine`` over the buckets of all terms, and the ``relevance`` of the ``slots`` tied to label 1."""
 
-    terms: pd.Index
+    slots: pd.Index
     relevance: np.ndarray
     machine: Machine
 
-    def features(self, terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> SparseRows:
-        """A term's value is its relevance plus an equal share of its text, so no length can drown a telling term."""
-        features = self.terms.get_indexer(terms)
-        texts, features = owners(counts)[features >= 0], features[features >= 0]
-        values = self.relevance[features] + (np.maximum(sizes, 1) ** -0.5).astype(np.float32)[texts]
-        return SparseRows(np.bincount(texts, minlength=len(counts)), features, values)
+    def features(self, terms: np.ndarray, counts: np.ndarray) -> SparseRows:
+        """A term's value is an equal share of its text plus any relevance, so no length can drown a telling term."""
+        values = np.repeat((np.maximum(counts, 1) ** -0.5).astype(np.float32), counts)
+        places = self.slots.get_indexer(terms >> _SLOT_SHIFT)
+        values[places >= 0] += self.relevance[places[places >= 0]]
+        return SparseRows(counts, terms.astype(np.intp) % self.machine.parameters.shape[1], values)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the text is toxic. A text that is null, empty or all unknown gets the bias alone."""
+        """The probability that the text is toxic. A text that is null or has no word gets the bias alone."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            terms, counts = _hashed_terms(texts)
-            return pa.array(self.machine.predict(self.features(terms, counts, sizes=counts)))
+            return pa.array(self.machine.predict(self.features(*_hashed_terms(texts))))
 
         return text_function(lambda: scores, "double")(text)
 
 
-def _examples(labelled: DataFrame, text: str, label: str, bound: int) -> DataFrame:
-    """``key``, ``label`` and ``terms`` of the distinct examples with the ``bound`` lowest keys."""
+def _shards(labelled: DataFrame, text: str, label: str, training: Training) -> DataFrame:
+    """``key``, ``label`` and ``terms`` of the distinct examples with the lowest keys, in a partition for each shard."""
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("boolean").alias("label"))
     keyed = rows.where("label IS NOT NULL").withColumn("key", F.xxhash64("text", "label"))
-    highest = keyed.select("key").distinct().orderBy("key").limit(bound).agg(F.max("key")).first()[0]
+    lowest = keyed.select("key").distinct().orderBy("key").limit(training.max_examples)
+    highest, size = lowest.agg(F.max("key"), F.count("*")).first()
     terms = text_function(lambda: lambda texts: list_array(*_hashed_terms(texts)), "array<int>")
     chosen = keyed.where(F.col("key") <= F.lit(highest)).dropDuplicates(["key"])
-    return chosen.select("key", "label", terms("text").alias("terms"))
+    examples, count = chosen.select("key", "label", terms("text").alias("terms")), -(-size // training.shard_examples)
+    return checkpoint(examples.repartitionById(count or 1, F.pmod("key", F.lit(count or 1)).cast("int")))
 
 
 def _log_odds_at_least(hits: Column, total: Column, errors: float) -> Column:
@@ -111,26 +114,13 @@ def _log_odds_at_least(hits: Column, total: Column, errors: float) -> Column:
     return F.when(hits > 0, F.log(share / (1 - share)))
 
 
-def _vocabulary(examples: DataFrame, usual_log_odds: float, training: Training) -> pa.Table:
-    """The ``term`` and ``relevance`` of the terms most tied to label 1, and then of the most frequent ones."""
+def _relevant_slots(examples: DataFrame, usual_log_odds: float, caution: float) -> pa.Table:
+    """``slot`` and ``relevance`` of all terms that are surely more often toxic than usual."""
     counts = examples.select("label", F.explode("terms").alias("term")).groupBy("term")
     counted = counts.agg(F.count("*").alias("texts"), F.count_if("label").alias("toxic")).where("texts > 1")
-    excess = _log_odds_at_least(F.col("toxic"), F.col("texts"), training.caution) - usual_log_odds
-    rated = counted.withColumn("relevance", F.greatest(excess, F.lit(0.0)).cast("float"))
-    return rated.orderBy(F.desc("relevance"), F.desc("texts"), "term").limit(training.max_terms).toArrow()
-
-
-def _shards(examples: DataFrame, vocabulary: pd.Index, count: int) -> DataFrame:
-    """The examples in ``count`` partitions, with just the terms that the model knows and the ``size`` of all."""
-
-    @F.arrow_udf("array<int>")
-    def known(lists: pa.Array) -> pa.Array:
-        terms = lists.flatten().to_numpy()
-        is_known = vocabulary.get_indexer(terms) >= 0
-        return list_array(terms[is_known], np.diff(offsets(is_known)[offsets(lists.value_lengths().to_numpy())]))
-
-    reduced = examples.select("key", "label", F.size("terms").alias("size"), known("terms").alias("terms"))
-    return checkpoint(reduced.repartitionById(count, F.pmod("key", F.lit(count)).cast("int")))
+    excess = _log_odds_at_least(F.col("toxic"), F.col("texts"), caution) - usual_log_odds
+    slots = counted.where(excess > 0).groupBy(F.shiftright("term", _SLOT_SHIFT).alias("slot"))
+    return slots.agg(F.max(excess).cast("float").alias("relevance")).toArrow()
 
 
 def _after_round(model: ToxicityModel, shards: DataFrame, training: Training, seed: int) -> ToxicityModel:
@@ -139,16 +129,16 @@ def _after_round(model: ToxicityModel, shards: DataFrame, training: Training, se
             return
         shard = pa.Table.from_batches(received).sort_by("key")
         terms = shard["terms"].combine_chunks()
-        rows = model.features(terms.flatten().to_numpy(), terms.value_lengths().to_numpy(), shard["size"].to_numpy())
+        rows = model.features(terms.flatten().to_numpy(), terms.value_lengths().to_numpy())
         machine = model.machine.trained(
             rows, shard["label"].to_numpy(), training.steps, training.batch, training.rate, training.decay, seed
         )
         key = shard["key"][0].as_py()
         yield pa.record_batch({"key": [key], "bias": [machine.bias], "parameters": [machine.parameters.tobytes()]})
 
-    copies = sorted(shards.mapInArrow(train, "key bigint, bias double, parameters binary").collect())
-    parameters = np.mean([np.frombuffer(copy.parameters, dtype=np.float32) for copy in copies], axis=0)
-    bias = float(np.mean([copy.bias for copy in copies]))
+    copies = shards.mapInArrow(train, "key bigint, bias double, parameters binary").toArrow().sort_by("key")
+    parameters = sum(np.frombuffer(copy.as_buffer(), np.float32) for copy in copies["parameters"]) / len(copies)
+    bias = float(copies["bias"].to_numpy().mean())
     return replace(model, machine=Machine(bias, parameters.reshape(model.machine.parameters.shape)))
 
 
@@ -160,28 +150,27 @@ def fit(
     Rows without a label are left out, a null text is empty, and repeated examples count once. Without toxic examples,
     or without any, the model finds nothing toxic.
     """
-    with temporary_stages(labelled.sparkSession):
-        examples = stage(_examples(labelled, text, label, training.max_examples))
-        sizes = examples.selectExpr(
-            "count(*) AS texts",
-            "count_if(label) AS toxic",
-            "nvl(sum(size(terms)) FILTER (WHERE label), 0) AS toxic_terms",
-            "nvl(sum(size(terms)) FILTER (WHERE NOT label), 0) AS clean_terms",
-        ).first()
-        vocabulary = _vocabulary(examples, math.log((sizes.toxic_terms + 1) / (sizes.clean_terms + 1)), training)
-        bias = math.log((sizes.toxic + 0.5) / (sizes.texts - sizes.toxic + 1))
-        machine = Machine.untrained(len(vocabulary), training.factors, bias, training.seed)
-        model = ToxicityModel(pd.Index(vocabulary["term"].to_numpy()), vocabulary["relevance"].to_numpy(), machine)
-        if not sizes.texts:
-            return model
-
-        shards = _shards(examples, model.terms, math.ceil(sizes.texts / training.shard_examples))
-        for number in range(training.rounds):
-            model = _after_round(model, shards, training, training.seed + number)
-        return model
+    shards = _shards(labelled, text, label, training)
+    sizes = shards.selectExpr(
+        "count(*) AS texts",
+        "count_if(label) AS toxic",
+        "nvl(sum(size(terms)) FILTER (WHERE label), 0) AS toxic_terms",
+        "nvl(sum(size(terms)) FILTER (WHERE NOT label), 0) AS clean_terms",
+    ).first()
+    relevant = _relevant_slots(shards, math.log((sizes.toxic_terms + 1) / (sizes.clean_terms + 1)), training.caution)
+    bias = math.log((sizes.toxic + 0.5) / (sizes.texts - sizes.toxic + 1))
+    machine = Machine.untrained(training.buckets, training.factors, bias, training.seed)
+    model = ToxicityModel(pd.Index(relevant["slot"].to_numpy()), relevant["relevance"].to_numpy(), machine)
+    for number in range(training.rounds if sizes.texts else 0):
+        model = _after_round(model, shards, training, training.seed + number)
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
-    """Add the ``score``, and ``predicted``, which is 1 from ``threshold`` on and else 0."""
+    """Add the ``score``, and ``predicted``, which is 1 from ``threshold`` on and else 0.
+
+    Columns of those names are replaced. Every term of a text counts, however long it is, and null is the empty text.
+    Repeated rows get equal scores, and no rows give no rows.
+    """
     scored = docs.withColumn("score", model.score(text))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -1,15 +1,19 @@
 """The toxicity model's arithmetic and its accuracy on rows it hasn't seen. The insults are made up for the test."""
 
+import re
 from itertools import combinations
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from firmlake.llm import queries
+from firmlake.llm.arrays import mix
 from firmlake.llm.factorization import Machine, SparseRows
-from firmlake.llm.toxicity import Training, fit, with_toxicity
+from firmlake.llm.toxicity import ToxicityModel, Training, fit, with_toxicity
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, frame, prose
 
 LABELLED = "text string, toxic int"
@@ -29,6 +33,25 @@ def test_the_score_is_the_sum_over_all_pairs():
     assert predicted == pytest.approx(1 / (1 + np.exp([1, -log_odds, 1])), rel=1e-5)
 
 
+def test_every_term_of_a_text_reaches_its_score(spark):
+    def hashed(term, is_stem):
+        digest = np.array([xxhash.xxh3_64_intdigest(term.encode())], np.uint64)
+        return int((mix(digest) if is_stem else digest).astype(np.int32)[0])
+
+    parameters = np.random.default_rng(2).normal(0, 0.3, (3, 1_000)).astype(np.float32)
+    slots = pd.Index(np.array([hashed("rude", False) >> 8], np.int32))
+    model = ToxicityModel(slots, np.array([2], np.float32), Machine(-0.5, parameters))
+    texts = [None, "Rude, RUDE; rudeness!", f"{prose(1, 60)} rude ærø"]
+    for row in with_toxicity(documents(spark, enumerate(texts)), model).collect():
+        words = set(re.findall(r"\w+", (row.text or "").lower()))
+        stems = {word[:length] for word in words for length in (4, 5, 6) if len(word) >= length}
+        terms = [*((word, False) for word in words), *((stem, True) for stem in stems)]
+        values = {term: len(terms) ** -0.5 + 2 * (term == ("rude", False)) for term in terms}
+        columns = [parameters[:, hashed(*term) % 1_000].astype(float) * value for term, value in values.items()]
+        log_odds = -0.5 + sum(column[0] for column in columns) + sum(a[1:] @ b[1:] for a, b in combinations(columns, 2))
+        assert row.score == pytest.approx(1 / (1 + np.exp(-log_odds)), rel=1e-4)
+
+
 def test_pairs_are_learned_that_term_weights_cannot_express(spark):
     def rows(seeds):
         """Each phrase is toxic about one subject and harmless about the other."""
