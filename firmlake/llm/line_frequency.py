@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import string
 import unicodedata
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress
@@ -15,7 +16,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import items, struct_array
@@ -35,19 +36,29 @@ _BLANK = 0
 class Limits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line is boilerplate on a host if more than ``max_documents`` of its documents have it, or at least
-    ``min_documents`` that are more than ``max_share`` of them. A document needs ``min_words`` words, at most
-    ``max_repeat_percent`` of them in repeated windows. Without its boilerplate it must still have ``min_words``, and
-    ``min_left_percent`` of what it had.
+    A line is boilerplate on a host if more than ``max_documents`` of its documents have it, and more than
+    ``min_share`` of them, or at least ``min_documents`` that are more than ``max_share`` of them. A document needs
+    ``min_words`` words, at most ``max_repeat_percent`` of them in repeated windows. Without its boilerplate it must
+    still have ``min_words``, and ``min_left_percent`` of what it had.
     """
 
     max_documents: int = 25
+    min_share: float = 1e-5
     min_documents: int = 5
     max_share: float = 0.1
     min_words: int = 10
     max_repeat_percent: int = 20
     min_left_percent: int = 20
 
+    def is_frequent(self, documents: Column, of: Column) -> Column:
+        """Whether a line in so many ``documents`` is boilerplate on a host that has ``of`` documents."""
+        often = (documents > self.max_documents) & (documents > self.min_share * of)
+        return often | ((documents >= self.min_documents) & (documents > self.max_share * of))
+
+    def is_depleted(self, words: Column, left: Column) -> Column:
+        """Whether a document of so many ``words`` has lost too many if that number is ``left``."""
+        return (left < words) & ((left < self.min_words) | (100 * left < self.min_left_percent * words))
+
 
 def _line_hashes(lines: list[str], host: int) -> np.ndarray:
     """Each line's hash on this host. Case, Unicode form, white space and ASCII punctuation make no difference."""
@@ -57,8 +68,15 @@ def _line_hashes(lines: list[str], host: int) -> np.ndarray:
 
 
 def _distinct_lines(texts: pa.Array, hosts: pa.Array) -> pa.Array:
-    hashes = (_line_hashes(text.split("\n"), host) for text, host in zip(items(texts), hosts.to_pylist()))
-    return pa.array([sorted(set(lines.tolist()) - {_BLANK}) for lines in hashes], pa.list_(pa.int64()))
+    """The hashes of each text's ``lines`` in order, and how many of its ``words`` are in each."""
+    hashes, words = [], []
+    for text, host in zip(items(texts), hosts.to_pylist()):
+        lines, sizes = text.split("\n"), Counter()
+        for line, digest in zip(lines, _line_hashes(lines, host).tolist()):
+            sizes[digest] += len(line.encode().split())
+        hashes.append(sorted(sizes.keys() - {_BLANK}))
+        words.append([sizes[digest] for digest in hashes[-1]])
+    return struct_array(lines=pa.array(hashes, pa.list_(pa.int64())), words=pa.array(words, pa.list_(pa.int32())))
 
 
 def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -85,19 +103,28 @@ def _clean(everywhere: np.ndarray, texts: pa.Array, hosts: pa.Array, attached: p
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    lines = text_function(lambda: _distinct_lines, "array<bigint>")("text", "host")
-    return rows.select("host", "digest", lines.alias("lines"))
+    lines = text_function(lambda: _distinct_lines, "lines array<bigint>, words array<int>")("text", "host")
+    return rows.select("host", "digest", lines.alias("hashed")).select("host", "digest", "hashed.*")
 
 
 def _frequent_lines(hashed: DataFrame, limits: Limits) -> DataFrame:
-    """The ``line`` hashes above the limits. Documents with the same set of lines count as one."""
-    documents = hashed.select("host", "lines").distinct()
+    """The ``line`` hashes above the limits, where copies and near copies count as one document.
+
+    Copies have the same set of lines. Near copies are told in a second count: they are the documents that the lines
+    above the limits would deplete. A menu stands beside many different texts, but a popular article beside none.
+    """
+    documents = stage(hashed.groupBy("host", "lines").agg(F.max("words").alias("words")))
     hosts = Lookup(checkpoint(documents.groupBy("host").agg(F.count("*").alias("of"))), ["host"])
     counted = documents.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
-    count = F.col("count")
-    often, widely = count > limits.max_documents, count >= limits.min_documents
-    with_totals = hosts.onto(counted.where(often | widely))
-    return with_totals.where(often | (count > limits.max_share * F.col("of"))).select("line")
+    repeated = hosts.onto(counted.where(F.col("count") >= min(limits.min_documents, limits.max_documents + 1)))
+    suspects = stage(repeated.where(limits.is_frequent(F.col("count"), F.col("of"))).select("line", "of"))
+
+    sized = documents.selectExpr("*", "xxhash64(lines) AS document", "reduce(words, 0L, (a, b) -> a + b) AS total")
+    entries = sized.selectExpr("document", "total", "inline(arrays_zip(lines, words)) AS (line, words)")
+    left = F.col("total") - F.sum("words").over(Window.partitionBy("document"))
+    marked = Lookup(suspects, ["line"]).onto(entries).withColumn("is_copy", limits.is_depleted(F.col("total"), left))
+    recounted = marked.groupBy("line", "of").agg(F.expr("count_if(NOT is_copy) + int(bool_or(is_copy)) AS count"))
+    return recounted.where(limits.is_frequent(F.col("count"), F.col("of"))).select("line")
 
 
 def _with_own_lines(rows: DataFrame, hashed: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -111,9 +138,8 @@ def _with_own_lines(rows: DataFrame, hashed: DataFrame, frequent: DataFrame) ->
 
 def _verdicts(result: Column, limits: Limits) -> dict[str, Column]:
     words = result["n_words"]
-    left = words - result["n_removed_words"]
     base_failed = (words < limits.min_words) | (100 * result["n_repeat_words"] > limits.max_repeat_percent * words)
-    depleted = (left < words) & ((left < limits.min_words) | (100 * left < limits.min_left_percent * words))
+    depleted = limits.is_depleted(words, words - result["n_removed_words"])
     return {"base_failed": base_failed, "depleted": depleted, "kept": ~base_failed & ~depleted}
 
 
@@ -125,9 +151,10 @@ def remove_frequent_lines(
     Adds the original text's ``MEASURES``, ``n_removed_lines``, ``n_removed_words``, ``base_failed`` (too short or too
     repetitive as it came), ``depleted`` (too little is left) and ``kept`` (neither).
 
-    Copies and repeated rows count as one document, so being copied doesn't cost a text its lines. Null is a host like
-    any other. A null text stays null and, like an empty one, has no words and is rejected. Lines of only white space
-    and punctuation always stay. Texts of any length are read whole.
+    Copies, near copies and repeated rows count as one document, so being copied doesn't cost a text its lines. Null is
+    a host like any other. A null text stays null and, like an empty one, has no words and is rejected. Lines of only
+    white space and punctuation always stay. Texts of any length are read whole. A column named like a result is
+    replaced, and no rows give no rows.
     """
     rows = boxed(docs, text=F.col(text), host=F.xxhash64(host), digest=text_digest(text))
     hashed = stage(_hashed(rows))

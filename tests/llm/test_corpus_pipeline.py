@@ -41,6 +41,16 @@ def test_every_stage_does_its_part_and_keeps_the_clean_documents(spark, tmp_path
         assert row[4:] == (len(row.text), "a", "b", "c")
 
 
+def test_each_popular_article_is_left_once_and_whole(spark, tmp_path):
+    articles = {26: f"{prose(1, 90)}\n{prose(2, 90)}", 1_000: f"{prose(3, 90)}\n{prose(4, 90)}"}
+    texts = [f"{article}\nViews: {view}" for copies, article in articles.items() for view in range(copies)]
+    others = [prose(seed, 40) for seed in range(100, 130)]
+    rows = [(number, f"Home About Contact\n{text}", None, "web", None) for number, text in enumerate(texts + others)]
+    cleaned = stage(corpus_pipeline.clean(spark, frame(spark, rows, DOCUMENTS), str(tmp_path)))
+    left = [row.text for row in corpus_pipeline.deduplicate(spark, cleaned, str(tmp_path)).collect()]
+    assert sorted(left) == sorted([*others, *(f"{article}\nViews: 0" for article in articles.values())])
+
+
 @contextmanager
 def losing_shuffles(spark):
     """Make Spark forget each new shuffle's output once, as it does when an executor is lost. Yields their numbers."""

@@ -30,11 +30,27 @@ def normalised(line):
     return unicodedata.normalize("NFKC", line).casefold().translate(ignored)
 
 
-def expected_rows(rows):
-    distinct = {(host, frozenset(map(normalised, (text or "").split("\n"))) - {""}) for _, text, host in rows}
+def frequent_lines(rows):
+    def above_limits(counts):
+        return {key for key, count in counts.items() if count > 25 or count >= 5 and count > 0.1 * sizes[key[0]]}
+
+    distinct = {}
+    for _, text, host in rows:
+        words = Counter()
+        for line in filter(normalised, (text or "").split("\n")):
+            words[host, normalised(line)] += len(words_of(line))
+        distinct[host, frozenset(words)] = words
     sizes = Counter(host for host, _ in distinct)
-    counts = Counter((host, line) for host, lines in distinct for line in lines)
-    frequent = {key for key, count in counts.items() if count > 25 or count >= 5 and count > 0.1 * sizes[key[0]]}
+    suspects = above_limits(Counter(line for words in distinct.values() for line in words))
+    beside_own_text, in_near_copies = Counter(), set()
+    for words in distinct.values():
+        left = sum(count for line, count in words.items() if line not in suspects)
+        (beside_own_text if left >= 10 and 5 * left >= words.total() else in_near_copies).update(suspects & set(words))
+    return above_limits(beside_own_text + Counter(in_near_copies))
+
+
+def expected_rows(rows):
+    frequent = frequent_lines(rows)
     for doc_id, text, host in rows:
         left = text and "\n".join(line for line in text.split("\n") if (host, normalised(line)) not in frequent)
         before, after = measures(text), len(words_of(left))
@@ -71,6 +87,15 @@ def test_equals_the_row_by_row_version(spark, monkeypatch, request, is_large):
     assert [row.text for row in rows if row.depleted] == ["three own words"]
 
 
+def test_a_popular_article_keeps_its_lines_and_a_huge_host_has_a_higher_limit(spark):
+    rows = [(n, f"{MENU}\n{prose(1, 50)}\n{prose(2, 50)}\nSeen {n} times") for n in range(26)]
+    rows += [(n, f"{MENU}\n{prose(n, 40)}") for n in range(100, 125)] + [(n, prose(n, 12)) for n in range(200, 700)]
+    judged = remove_frequent_lines(documents(spark, rows), "source").collect()
+    assert {row.text for row in judged if row.kept} == {text.removeprefix(f"{MENU}\n") for _, text in rows}
+    lenient = remove_frequent_lines(documents(spark, rows), "source", line_frequency.Limits(min_share=0.1))
+    assert lenient.where("n_removed_lines > 0").isEmpty()
+
+
 def test_no_documents(spark):
     assert remove_frequent_lines(documents(spark, []), "source").collect() == []
 
