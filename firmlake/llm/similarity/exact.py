@@ -3,11 +3,14 @@
 A group is compared in tiles of bounded size, each pair in exactly one. A group that needs several tiles is first
 measured against its consensus, the shingles that most of its sets have. Sets close to it, the core, are all linked by
 the triangle inequality, and sets with too many shingles of their own are linked to nothing. Neither needs comparing
-among themselves, so a huge group of near copies, or of pages on one template, costs linear work.
+among themselves. Sets that differ only in equally many shingles of their own are twins: they are equally similar to
+every other set, so one of them is compared for all. A huge group of near copies, or of pages on one template, thus
+costs linear work.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -29,6 +32,8 @@ from firmlake.storage.scratch import stage
 # The shingles on one side of a tile. A set counts as no smaller than the second number, which bounds the sets too.
 BLOCK_SHINGLES = 1 << 19
 _LEAST_WEIGHT = 512
+# To even out the tasks, a side may be cut down to this many shingles.
+_LEAST_BLOCK = 16 * _LEAST_WEIGHT
 
 _COLUMNS_AT_ONCE = 2048
 _FOUND = pa.schema(dict.fromkeys(("node", "root", "links"), pa.int64()))
@@ -77,21 +82,26 @@ def _check_tiles(threshold: Fraction, members: Iterator[tuple]) -> Iterator[tupl
         yield from found[links > 0].tolist()
 
 
-def _blocks(where: Column, block_shingles: int) -> Column:
-    return F.ceil(F.sum(F.when(where, F.greatest("size", F.lit(_LEAST_WEIGHT))).otherwise(0)) / block_shingles)
+def _weight(where: Column) -> Column:
+    return F.sum(F.when(where, F.greatest("size", F.lit(_LEAST_WEIGHT))).otherwise(0))
 
 
 def _sorted_out(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """``node``, ``in_core`` and ``is_apart`` for the members of large groups, which have ``sets`` members."""
-    entries = members.select("label", "sets", "node", F.explode("shingles").alias("shingle"))
+    """The members of large groups, which have ``sets`` members, measured against those groups.
+
+    Each has ``in_core``, ``is_apart``, a name that it shares with its ``twins``, and whether it ``links_twins``.
+    """
+    entries = members.select("label", "sets", "node", "copies", F.explode("shingles").alias("shingle"))
     counted = entries.groupBy("label", "sets", "shingle").count().where("count > 1")
     shared = stage(counted.selectExpr("label", "shingle", "2 * count > sets AS agreed"))
     consensus = stage(shared.groupBy("label").agg(F.count_if("agreed").alias("consensus")))
+    content = [F.bit_xor(F.when(F.isnotnull("agreed"), F.xxhash64("shingle", F.lit(half)))) for half in (0, 1)]
+    counts = F.count("*").alias("size"), F.count("agreed").alias("shared"), F.count_if("agreed").alias("near")
     measured = (
         Lookup(shared, ["label", "shingle"])
         .onto(entries, "left")
-        .groupBy("label", "node")
-        .agg(F.count("*").alias("size"), F.count("agreed").alias("shared"), F.count_if("agreed").alias("near"))
+        .groupBy("label", "node", "copies")
+        .agg(*counts, F.concat_ws(" ", "label", F.count("*"), *content).alias("twins"))
     )
 
     def reaches(part: str, whole: str, share: Fraction) -> Column:
@@ -99,7 +109,9 @@ def _sorted_out(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     in_core = reaches("near", "size + nvl(consensus, 0) - near", (1 + threshold) / 2).alias("in_core")
     is_apart = (~reaches("shared", "size", threshold)).alias("is_apart")
-    return Lookup(consensus, ["label"]).onto(measured, "left").select("node", in_core, is_apart)
+    links_twins = reaches("shared", "2 * size - shared", threshold).alias("links_twins")
+    with_consensus = Lookup(consensus, ["label"]).onto(measured, "left")
+    return with_consensus.select("node", "copies", "twins", in_core, is_apart, links_twins)
 
 
 def _in_tiles(members: DataFrame) -> DataFrame:
@@ -112,6 +124,34 @@ def _in_tiles(members: DataFrame) -> DataFrame:
     return tiles.repartition(task_count(tiles), *tiles.columns[:3]).sortWithinPartitions(*tiles.columns[:4])
 
 
+def _compared(members: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """``exact_links`` for members that are known to be ``in_core`` or not. No tile is over a task's share of work."""
+    in_core = F.col("in_core")
+    groups = stage(
+        members.groupBy("label").agg(
+            _weight(in_core).alias("core"),
+            _weight(~in_core).alias("others"),
+            F.min(F.when(in_core, F.col("node"))).alias("root"),
+            F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+        )
+    )
+    work = groups.selectExpr("nvl(sum(others * (others / 2 + core)), 0)").first()[0]
+    side = min(block_shingles, max(_LEAST_BLOCK, math.sqrt(work / task_count(members))))
+    cuts = {"core_blocks": F.ceil(F.col("core") / side), "other_blocks": F.ceil(F.col("others") / side)}
+    laid_out = Lookup(groups.withColumns(cuts), ["label"]).onto(members)
+    in_cores = laid_out.where(in_core).selectExpr("node", "root", "core_copies - copies AS links").where("links > 0")
+    return map_rows(_in_tiles(laid_out), partial(_check_tiles, threshold), _FOUND).union(in_cores)
+
+
+def _for_all_twins(found: DataFrame, sorted_out: DataFrame, leaders: DataFrame) -> DataFrame:
+    """What ``found`` lacks: each leader's links for its other twins, and the twins' links with each other."""
+    totals = found.groupBy(F.col("node").alias("leader")).agg(F.sum("links").alias("outward"))
+    outward = leaders.join(totals, "leader", "left")
+    twins = Lookup(stage(outward.select("twins", "leader", "all_copies", "outward")), ["twins"]).onto(sorted_out)
+    links = "if(node = leader, 0, nvl(outward, 0)) + if(links_twins, all_copies - copies, 0) AS links"
+    return twins.selectExpr("node", "leader AS root", links).where("links > 0")
+
+
 def exact_links(members: DataFrame, threshold: float, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """The links within groups, from staged rows of ``label``, ``node``, ``copies``, ``size`` and ``shingles``.
 
@@ -119,22 +159,16 @@ def exact_links(members: DataFrame, threshold: float, block_shingles: int = BLOC
     are similar to it, and the pairs of node and root connect the same nodes as those similarities do.
     """
     exact = Fraction(threshold).limit_denominator(10**6)
-    blocks = _blocks(F.lit(True), block_shingles)
-    groups = members.groupBy("label").agg(F.count("*").alias("sets"), blocks.alias("blocks"))
-    large = Lookup(stage(groups.where("blocks > 1").drop("blocks")), ["label"])
+    groups = members.groupBy("label").agg(F.count("*").alias("sets"), _weight(F.lit(True)).alias("weight"))
+    large = Lookup(stage(groups.where(F.col("weight") > block_shingles).drop("weight")), ["label"])
     if large.is_empty:
-        sorted_out = members.withColumn("in_core", F.lit(False))
-    else:
-        marked = Lookup(stage(_sorted_out(large.onto(members), exact)), ["node"]).onto(members, "left")
-        sorted_out = marked.fillna(False, ["in_core", "is_apart"]).where("NOT is_apart")
-
-    in_core = F.col("in_core")
-    layouts = sorted_out.groupBy("label").agg(
-        _blocks(in_core, block_shingles).alias("core_blocks"),
-        _blocks(~in_core, block_shingles).alias("other_blocks"),
-        F.min(F.when(in_core, F.col("node"))).alias("root"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-    )
-    laid_out = Lookup(stage(layouts), ["label"]).onto(sorted_out)
-    within_cores = laid_out.where(in_core).selectExpr("node", "root", "core_copies - copies AS links")
-    return map_rows(_in_tiles(laid_out), partial(_check_tiles, exact), _FOUND).union(within_cores)
+        return _compared(members.withColumn("in_core", F.lit(False)), exact, block_shingles)
+
+    sorted_out = stage(_sorted_out(large.onto(members), exact).where("NOT is_apart"))
+    of_twins = F.min("node").alias("leader"), F.sum("copies").alias("all_copies")
+    leaders = stage(sorted_out.groupBy("twins", "in_core").agg(*of_twins))
+    standing_in = Lookup(leaders.selectExpr("leader AS node", "all_copies AS copies", "in_core"), ["node"])
+    in_small_groups = large.onto(members, "left_anti").withColumn("in_core", F.lit(False))
+    compared = in_small_groups.unionByName(standing_in.onto(members.drop("copies")))
+    found = stage(_compared(compared, exact, block_shingles))
+    return found.union(_for_all_twins(found, sorted_out, leaders))

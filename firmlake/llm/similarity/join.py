@@ -66,7 +66,8 @@ def similarity_classes(
     found; closer ones are found more surely. Words are split at ASCII white space and compared as they are.
 
     Copies and repeated rows are linked to each other. A text shorter than a shingle is linked only to those with the
-    same words, and null is the empty text. A null id never names a class, unless the class has no other.
+    same words, and null is the empty text. A null id never names a class, unless the class has no other. A column
+    named like a result is replaced, and no rows give no rows.
     """
     rows = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"), digest=text_digest("text"))
     with temporary_stages(docs.sparkSession):

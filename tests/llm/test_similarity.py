@@ -46,6 +46,7 @@ def corpus():
     texts += [prose(2, 44), prose(2, 54), prose(3, 43), prose(3, 54)]  # Similarities of exactly 0.8, and 0.78.
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 400, 8)]
     texts += [edited(prose(4, 200), seed, seed % 5) for seed in range(150)]
+    texts += [prose(8, 40).replace(word, f"own{n}") for n in range(3) for word in prose(8, 40).split()[::3]]
     texts += [f"{prose(5, 100)} {prose(seed, 18 + seed % 15)}" for seed in range(200, 260)]
     texts += [prose(6, 30_000), edited(prose(6, 30_000), 0, 200), *[prose(7, 30)] * 50]
     return [*enumerate(texts), (6, "two"), (7, "two"), (None, prose(7, 30)), (None, "alone")]
@@ -79,6 +80,25 @@ def test_a_tight_group_and_a_template_need_no_tiles(spark, monkeypatch, salted_j
     assert tiled[0].isEmpty()
 
 
+@pytest.mark.parametrize("copies", [1_500, 6_000])
+def test_near_copies_outside_the_core_are_compared_once_for_all_twins(spark, monkeypatch, copies):
+    # A text of 95 words has 91 shingles. Each copy changes one word, or in the last variant two.
+    gaps = [set(range(max(word - 4, 0), min(word + 1, 91))) for word in range(95)] + [{*range(5), *range(50, 56)}]
+    kept = [set(range(91)) - gap for gap in gaps]
+    sets = [[*kept[node % 96], *(-100 * node - 1 - lost for lost in gaps[node % 96])] for node in range(copies)]
+    members = frame(spark, enumerate(sets), "node bigint, shingles array<bigint>")
+    members = members.withColumns({"label": F.lit(1), "copies": F.lit(1), "size": F.lit(91)})
+    tiled, deal = [], exact._in_tiles
+    monkeypatch.setattr(exact, "_in_tiles", lambda rows: tiled.append(deal(rows)) or tiled[0])
+    links = dict(exact.exact_links(members, 0.8).groupBy("node").sum("links").collect())
+
+    sizes = Counter(node % 96 for node in range(copies))
+    similar = [[other for other in range(96) if 9 * len(own & kept[other]) >= 4 * 182] for own in kept]
+    expected = [sum(sizes[other] - (other == variant) for other in similar[variant]) for variant in range(96)]
+    assert links == {node: expected[node % 96] for node in range(copies) if expected[node % 96]}
+    assert tiled[0].count() < 500
+
+
 def test_pairs_at_the_threshold_are_found_with_the_target_recall(spark):
     rows = [(2 * seed + longer, prose(seed, 44 + 10 * longer)) for seed in range(1000) for longer in (0, 1)]
     search = Search.for_recall(0.8, 0.9)
