@@ -13,3 +13,13 @@ def iban_digits(country: str, account: str) -> str:
     """The two digits between an IBAN's country and its account."""
     number = "".join(str(int(character, 36)) for character in f"{account}{country}00")
     return f"{98 - int(number) % 97:02}"
+
+
+def is_card_number(digits: str) -> bool:
+    """Whether the digits are enough for a card number, and their check digit is right."""
+    return len(digits) >= 13 and luhn_digit(digits[:-1]) == digits[-1]
+
+
+def is_iban(value: str) -> bool:
+    """Whether the letters and digits are enough for an IBAN, and their check digits are right."""
+    return len(value) >= 15 and iban_digits(value[:2], value[4:]) == value[2:4]

@@ -13,13 +13,14 @@ import pyarrow.compute as pc
 import regex
 
 from firmlake.llm.arrays import items
-from firmlake.llm.pii.checksums import iban_digits, luhn_digit
+from firmlake.llm.pii.checksums import is_card_number, is_iban
 from firmlake.llm.pii.names import (
     FAMILY,
     GIVEN,
     HAN_FAMILY_NAMES,
     HAN_TITLES,
     LISTED,
+    PLACE_WORDS,
     STREET_AFTER,
     STREET_BEFORE,
     STREET_ENDINGS,
@@ -31,6 +32,8 @@ IPV4, HEX_ADDRESS, STREET_ADDRESS, SECRET = "ipv4", "hex_address", "street_addre
 
 # Characters that only lay out a value. Mentions that differ in nothing else are of the same entity.
 LAYOUT = {PHONE: " ().-", CARD: " -", IBAN: " ", HEX_ADDRESS: ":-"}
+# What may stand between two parts of a person's name.
+NAME_LINK = r"(?:-| (?:\p{Lu}\. |(?:van|von|de|der|del|la) ){0,2}(?:[OD]['’])?)"
 
 
 class Mention(NamedTuple):
@@ -52,18 +55,32 @@ def entity_value(kind: str, written: str) -> str:
 
 @dataclass(frozen=True)
 class _Detector:
-    """Finds the group ``value`` of ``pattern``, but only in texts that have ``hint``, which is cheap to look for."""
+    """Finds the group ``value`` of ``pattern``, but only in texts that have ``hint``, which is cheap to look for.
+
+    A number that is written ``in_groups`` may seem to go on into the next word, so it is also tried without its last.
+    """
 
     kind: str
     hint: str
     pattern: str
     is_valid: Callable[[str], bool] = bool
+    in_groups: bool = False
 
-    def __call__(self, text: str) -> Iterator[Mention]:
-        for match in regex.finditer(self.pattern, text):
-            value = entity_value(self.kind, match["value"])
+    def _mention(self, match: regex.Match) -> Mention | None:
+        written, start = match["value"], match.start("value")
+        gaps = [place for place, mark in enumerate(written) if mark in " -"] if self.in_groups else []
+        for length in (len(written), *reversed(gaps)):
+            value = entity_value(self.kind, written[:length])
             if self.is_valid(value) and any(map(str.isalnum, value)):
-                yield Mention(*match.span("value"), self.kind, value)
+                return Mention(start, start + length, self.kind, value)
+        return None
+
+    def __call__(self, text: str) -> Iterator[Mention]:
+        search, done = regex.compile(self.pattern).search, 0
+        while match := search(text, done):
+            if mention := self._mention(match):
+                yield mention
+            done = mention.end if mention else match.start() + 1
 
 
 class _People:
@@ -73,9 +90,10 @@ class _People:
     _TITLE = "|".join(_TITLE_KINDS)
     _GIVEN = "|".join(name.title() for name, (kind, _) in LISTED.items() if kind != FAMILY)
     _PART = r"(?P<part>\p{Lu}\p{Ll}++(?:\p{Lu}\p{Ll}++)?)"
-    _LINK = r"(?:-| (?:\p{Lu}\. |(?:van|von|de|der|del|la) ){0,2}(?:[OD]['’])?)"
+    _LINK = NAME_LINK
+    _NO_PLACE = rf"(?<!\b(?:{'|'.join(PLACE_WORDS)})\.?[ -])"
     _TITLED = rf"\b(?:(?P<title>{_TITLE})\.? ){{1,3}}+(?:\p{{Lu}}\. ){{0,3}}{_PART}(?:{_LINK}{_PART}){{0,2}}"
-    _NAME = rf"(?:{_TITLED}|\b(?P<part>{_GIVEN})(?:{_LINK}{_PART}){{1,2}})\b"
+    _NAME = rf"(?:{_TITLED}|\b(?=\p{{Lu}}){_NO_PLACE}(?P<part>{_GIVEN})(?:{_LINK}{_PART}){{1,2}})\b"
     _HAN_NAME = rf"[{HAN_FAMILY_NAMES}](?={'|'.join(HAN_TITLES)})"
 
     hint = rf"(?:{_TITLE})\.? |(?:{_GIVEN})[ -]|{'|'.join(HAN_TITLES)}"
@@ -103,13 +121,19 @@ def _number(pattern: str, prefix: str = "") -> str:
     return rf"(?<![A-Za-z0-9_]|[0-9][.-]){prefix}(?P<value>{pattern})(?![A-Za-z0-9_]|[.-][0-9])"
 
 
+def _checked(pattern: str) -> str:
+    """A pattern that is no part of a word or a decimal fraction. Check digits tell it from what else adjoins it."""
+    return rf"(?<![A-Za-z0-9_]|[0-9]\.)(?P<value>{pattern})(?![A-Za-z0-9_]|\.[0-9])"
+
+
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEX = "[0-9A-Fa-f]"
 _SECRET_NAME = r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key)["']?[ \t]*"""
-_SECRET_VALUE = r"""[^\0\s"'&]*[\p{L}\p{N}]"""
+# An ampersand ends a secret only where it starts the next parameter of a URL.
+_SECRET_VALUE = r"""(?:[^\0\s"'&]|&(?![\w.-]{1,64}+=))*[\p{L}\p{N}]"""
 _TOKEN_PREFIX = "(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_live_|sk-|Bearer )"
 _TOKEN = r"(?=[a-z_-]{0,64}+[A-Z0-9])[\w-]{16,}+(?:\.[\w-]++)*+"
-_CARD = r"[2-6][0-9]{12,18}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}"
+_CARD = r"[2-6][0-9]{12,18}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3})?|3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5}"
 _IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
 _NATIONAL_ID = r"[0-9]{3}-[0-9]{2}-[0-9]{4}|(?:0[1-9]|[12][0-9]|3[01])(?:0[1-9]|1[0-2])[0-9]{2}-[0-9]{4}"
 _HEX_ADDRESS = (
@@ -142,8 +166,8 @@ _DETECTORS = (
         rf"{_SECRET_NAME}(?:=[ \t]*|:[ \t]*(?=[^\s0-9]{{0,256}}+[0-9]))(?P<value>{_SECRET_VALUE})",
         lambda value: len(value) >= 6,
     ),
-    _Detector(IBAN, _IBAN, _number(_IBAN), lambda value: iban_digits(value[:2], value[4:]) == value[2:4]),
-    _Detector(CARD, _CARD, _number(_CARD), lambda value: luhn_digit(value[:-1]) == value[-1]),
+    _Detector(IBAN, _IBAN, _checked(_IBAN), is_iban, in_groups=True),
+    _Detector(CARD, _CARD, _checked(_CARD), is_card_number, in_groups=True),
     _Detector(NATIONAL_ID, _NATIONAL_ID, _number(_NATIONAL_ID)),
     _Detector(HEX_ADDRESS, _HEX_ADDRESS, _number(_HEX_ADDRESS), lambda value: not value.isalpha()),
     _Detector(IPV4, _IPV4, _number(_IPV4)),

@@ -21,6 +21,9 @@ TITLES = {
     GIVEN: ("Dr", "Prof"),
 }
 
+# Words after which a given name is part of the name of a place.
+PLACE_WORDS = ("Fort", "Lake", "Mount", "Port", "Saint", "San", "Sankt", "Santa", "São", "St")
+
 # Common Chinese family names, and the forms of address that follow one.
 HAN_FAMILY_NAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗"
 HAN_TITLES = ("先生", "女士", "小姐", "太太")

@@ -2,7 +2,7 @@
 
 A surrogate follows from the key, the entity and an attempt number, so any task can work it out. Spark checks the first
 draws of all the corpus's entities against each other and against the real values, and only the few exceptions are
-joined back to the texts: entities that must draw again, and names whose gender only another text tells.
+joined back to the texts: entities that must draw again, and names or genders that only another text tells.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import partial
 from itertools import count
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,21 +22,35 @@ from firmlake.llm.columns import boxed, map_rows, text_digest, text_function, un
 from firmlake.llm.pii.detection import Mention, find_mentions, spliced
 from firmlake.llm.pii.forms import draw, entity_id, laid_out
 from firmlake.llm.pii.names import FEMALE, GIVEN, LISTED, MALE
+from firmlake.llm.pii.people import PAIR_HINT, PAIRS, Evidence, Pair, find_pairs, name_parts, with_names
 from firmlake.operators.joins import Lookup
 from firmlake.operators.relational import union_all
 from firmlake.storage.scratch import checkpoint, stage, temporary_stages
 
 _DRAWS = pa.schema(dict.fromkeys(("entity", "kind", "value", "surrogate"), pa.string()))
+_NAMED = pa.schema({"digest": pa.binary(), "word": pa.string()} | dict(zip(_DRAWS.names, _DRAWS.types)))
+# A text is told which of its words are names under this kind, so that the telling holds no real value.
+_WORD = "word"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 
-def _first_draws(key: bytes, texts: pa.Array) -> pa.Array:
-    """Each text's distinct entities. Listed names only swap among themselves, so they can't collide."""
-    draws = [None] * len(texts)
-    for row, mentions in find_mentions(texts).items():
-        entities = {(mention.kind, mention.value) for mention in mentions if mention.value not in LISTED}
+def _first_look(key: bytes, texts: pa.Array) -> pa.Array:
+    """The first ``draws`` of each text's distinct entities, and the ``pairs`` of words that may be names.
+
+    Listed names only swap among themselves, so they can't collide and need no draw.
+    """
+    mentions, draws, pairs = find_mentions(texts), [None] * len(texts), [None] * len(texts)
+    for row, found in mentions.items():
+        entities = {(mention.kind, mention.value) for mention in found if mention.value not in LISTED}
         draws[row] = [(entity_id(key, *entity), *entity, draw(key, *entity, 0)) for entity in entities]
-    return pa.array(draws, pa.list_(pa.struct(_DRAWS)))
+    for row in {*mentions, *pc.indices_nonzero(pc.match_substring_regex(texts, PAIR_HINT)).to_pylist()}:
+        pairs[row] = [*map(tuple, find_pairs(texts[row].as_py(), mentions.get(row, [])))] or None
+    return struct_array(draws=pa.array(draws, pa.list_(pa.struct(_DRAWS))), pairs=pa.array(pairs, PAIRS))
+
+
+def _draw_names(key: bytes, parts: Iterator[tuple]) -> Iterator[tuple]:
+    for digest, kind, value in parts:
+        yield digest, entity_id(key, _WORD, value), entity_id(key, kind, value), kind, value, draw(key, kind, value, 0)
 
 
 def _draw_again(key: bytes, attempt: int, entities: Iterator[tuple]) -> Iterator[tuple]:
@@ -69,25 +84,33 @@ def _exceptions(first: DataFrame, key: bytes) -> DataFrame:
     return inherited.unionByName(attempts, allowMissingColumns=True)
 
 
-def _exceptions_by_text(rows: DataFrame, key: bytes) -> DataFrame:
-    """``digest`` and ``exceptions``, a JSON object by entity, for the texts that have any."""
-    fields = ", ".join(f"{name}: string" for name in _DRAWS.names)
-    first_draws = text_function(lambda: partial(_first_draws, key), f"array<struct<{fields}>>")
+def _exceptions_by_text(rows: DataFrame, key: bytes, evidence: Evidence) -> DataFrame:
+    """``digest`` and ``exceptions``, a JSON object by entity or word, for the texts that have any."""
+    draws, pairs = (", ".join(f"{name}: string" for name in names) for names in (_DRAWS.names, Pair._fields))
+    schema = f"draws array<struct<{draws}>>, pairs array<struct<{pairs}>>"
+    looked_at = rows.select("text", text_function(lambda: partial(_first_look, key), schema)("text").alias("found"))
     # The stages hold real values, so they must not outlast this step.
     with temporary_stages(rows.sparkSession):
-        found = rows.select("text", first_draws("text").alias("draws")).where("draws IS NOT NULL")
-        mentioned = stage(found.withColumn("digest", text_digest("text")).select("digest", F.inline("draws")))
-        exceptions = _exceptions(stage(mentioned.drop("digest").distinct()), key)
-        affected = Lookup(stage(exceptions), ["entity"]).onto(mentioned).groupBy("digest")
-        by_entity = F.map_from_entries(F.collect_set(F.struct("entity", F.struct("gender", "attempt"))))
+        has_any = looked_at.where("found.draws IS NOT NULL OR found.pairs IS NOT NULL")
+        found = stage(has_any.select(text_digest("text").alias("digest"), "found.*"))
+        parts = name_parts(found.select("digest", F.inline("pairs")), evidence)
+        named = stage(map_rows(parts, partial(_draw_names, key), _NAMED))
+        unlisted = named.where(~F.col("value").isin(*LISTED)).drop("word")
+        mentioned = found.select("digest", F.inline("draws")).union(unlisted)
+        exceptions = Lookup(stage(_exceptions(stage(mentioned.drop("digest").distinct()), key)), ["entity"])
+        redrawn = exceptions.onto(mentioned).selectExpr("digest", "entity", "gender AS kind", "attempt")
+        affected = redrawn.union(named.selectExpr("digest", "word", "kind", "NULL")).groupBy("digest")
+        by_entity = F.map_from_entries(F.collect_set(F.struct("entity", F.struct("kind", "attempt"))))
         return checkpoint(affected.agg(F.to_json(by_entity).alias("exceptions")))
 
 
 def _rewritten(key: bytes, text: str, mentions: list[Mention], exceptions: dict[str, dict]) -> tuple[str, list[tuple]]:
+    if exceptions:
+        mentions = with_names(text, mentions, lambda word: exceptions.get(entity_id(key, _WORD, word), {}).get("kind"))
     replacements, spans, growth = [], [], 0
     for start, end, kind, value in mentions:
         exception = exceptions.get(entity_id(key, kind, value), {})
-        surrogate = draw(key, exception.get("gender") or kind, value, exception.get("attempt") or 0)
+        surrogate = draw(key, exception.get("kind") or kind, value, exception.get("attempt") or 0)
         replacements.append(laid_out(kind, surrogate, text[start:end]))
         spans.append((kind, start + growth, start + growth + len(replacements[-1])))
         growth += len(replacements[-1]) - (end - start)
@@ -96,13 +119,14 @@ def _rewritten(key: bytes, text: str, mentions: list[Mention], exceptions: dict[
 
 def _rewrite(key: bytes, texts: pa.Array, exceptions: pa.Array) -> pa.Array:
     rewritten, spans = [None] * len(texts), [()] * len(texts)
-    for row, mentions in find_mentions(texts).items():
+    mentions = find_mentions(texts)
+    for row in {*mentions, *pc.indices_nonzero(exceptions.is_valid()).to_pylist()}:
         own_exceptions = json.loads(exceptions[row].as_py() or "{}")
-        rewritten[row], spans[row] = _rewritten(key, texts[row].as_py(), mentions, own_exceptions)
+        rewritten[row], spans[row] = _rewritten(key, texts[row].as_py(), mentions.get(row, []), own_exceptions)
     return struct_array(text=pa.array(rewritten, pa.string()), spans=pa.array(spans, pa.list_(_SPAN)))
 
 
-def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
+def replace_entities(docs: DataFrame, key: bytes, text: str = "text", evidence: Evidence = Evidence()) -> DataFrame:
     """Rewrite the text with surrogates. Adds ``n_replaced`` and the ``spans``: kind, start and end in the new text.
 
     Throughout the corpus an entity has one surrogate however it is written, no two entities share one, and none gets
@@ -110,13 +134,16 @@ def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
     case, and numbers their layout and a valid check digit. A given name after a neutral title has the gender that other
     texts tell, if they agree. The same corpus and ``key`` give the same result.
 
+    A full name that any text confirms, or for which the corpus has ``evidence``, is replaced in every text that has it,
+    and so are its parts there.
+
     A text without entities stays as it is, null and empty included. Texts of any length are searched whole, and
-    repeated rows get equal texts.
+    repeated rows get equal texts. A column named like a result is replaced, and no rows give no rows.
     """
     if not key:
         raise ValueError("Surrogates need a key.")
     rows = boxed(docs, text=F.col(text), digest=text_digest(text))
-    with_exceptions = Lookup(_exceptions_by_text(rows, key), ["digest"]).onto(rows, "left")
+    with_exceptions = Lookup(_exceptions_by_text(rows, key, evidence), ["digest"]).onto(rows, "left")
     schema = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
     rewrite = text_function(lambda: partial(_rewrite, key), schema)
     return unboxed(

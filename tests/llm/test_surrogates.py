@@ -4,6 +4,7 @@ import re
 import time
 import unicodedata
 from collections import Counter
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -12,6 +13,7 @@ from firmlake.llm import queries
 from firmlake.llm.pii.detection import entity_value, find_mentions
 from firmlake.llm.pii.forms import draw, laid_out
 from firmlake.llm.pii.names import LISTED
+from firmlake.llm.pii.people import find_pairs
 from firmlake.llm.pii.surrogates import replace_entities
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, prose
 
@@ -71,16 +73,36 @@ def test_entities_side_by_side_are_all_found():
     assert found(text) == [*((kind, written) for kind, _, written in ENTITIES), ("secret", "made up words")]
 
 
+@pytest.mark.parametrize(
+    ("before", "kind", "written", "after"),
+    [
+        ("IBAN ", "iban", "BE68 5390 0754 7034", " BIC GKCCBEBB"),
+        ("", "iban", "ES91 2100 0418 4502 0005 1332", " EUR"),
+        ("", "card", "4111 1111 1111 1111", "-12/27"),
+        ("in 2024 ", "card", "4111 1111 1111 1111", " 123"),
+        ("password=", "secret", "Tr0ub4dor&3xyz", "!"),
+        ("?password=", "secret", "Tr0ub4dor", "&page=2"),
+    ],
+)
+def test_what_adjoins_an_entity_does_not_hide_it(before, kind, written, after):
+    assert found(before + written + after) == [(kind, written)]
+    assert found(f"{before}{written} {before}{written}") == [(kind, written)] * 2
+
+
 def test_lookalikes_are_left_alone():
     assert found("Order 4111111111111112 of 2024-05-06 at 12:30:45, versions 1.2.3.4.5 and 300.1.1.1") == []
     assert found("Anna is @home and knows the secret: patience.") == []
+    assert found("From St. Paul Minnesota to San Antonio Texas") == []
     assert found("Wall Street paid the hotel 12345678 for 12 Road Trips, and they rue May.") == []
 
 
-@pytest.mark.parametrize("unit", ["a@", "1.", "password=", "Dr. ", "a.", "token:", "+4 ", "sk-", "Anna ", "://a:", "1 A"])
+@pytest.mark.parametrize(
+    "unit", ["a@", "1.", "password=", "Dr. ", "a.", "token:", "+4 ", "sk-", "Anna ", "://a:", "1 A", "4111 ", "AB12 "]
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.perf_counter()
-    found("@ 1.1.1.1 " + unit * 30_000)
+    text = "@ 1.1.1.1 " + unit * 30_000
+    find_pairs(text, find_mentions(pa.array([text])).get(0, []))
     assert time.perf_counter() - started < 10
 
 
@@ -104,6 +126,34 @@ def test_a_person_has_one_name_whatever_their_title(spark):
     assert len({given for given, _ in namesakes}) == 3
 
 
+def test_a_name_found_in_one_text_is_replaced_in_all(spark, salted_joins):
+    texts = ["Maria Keller", "by Keller, Maria", "MARIA KELLER", "KELLER Maria", "Ms Xanthe Oak", "Xanthe Oak, or Oak"]
+    (maria, keller), *others, (xanthe, oak), untitled, cellar = replaced(spark, [*texts, "Der Keller ist aus Oak"])
+    assert others == [[keller, maria], [maria.upper(), keller.upper()], [keller.upper(), maria]]
+    assert (untitled, cellar) == ([xanthe, oak, oak], [])
+
+
+def test_the_corpus_teaches_names_that_never_have_a_title(spark):
+    def word():
+        return "".join(random.choice("bdgklnprst") + random.choice("aeiou") for _ in range(4)).title()
+
+    random = Random(1)
+    given = [word() for _ in range(60)]
+    people = [f"{random.choice(given)} {word()}" for _ in range(300)]
+    places = [f"{word()} {word()}" for _ in range(400)]
+    of_people = ["then {} said so", "and {} told us", "the minister {} resigned", "we like {} very much"]
+    of_places = ["then {} flooded", "a train to {} and back", "the town {} grew", "we like {} very much"]
+    texts = [f"ask Dr. {name}" for name in people[:120]]
+    texts += [". ".join(random.sample(of_people, 2)).format(name, name) for name in people]
+    texts += [". ".join(random.sample(of_places, 2)).format(name, name) for name in places]
+    spans = replaced(spark, texts)
+    missed = [text for text, own in zip(texts[240:420], spans[240:420]) if len(own) != 4]
+    # Only those can be missed whose one telling neighbour is "said".
+    assert all("said so" in text and "very much" in text for text in missed)
+    assert len(missed) < 0.2 * 180
+    assert not any(spans[420:])
+
+
 def test_one_entity_has_one_surrogate_in_every_layout(spark):
     texts = ["(415) 555-0132", "+1 415.555.0132", "+14155550132", "JO@EXAMPLE.COM", "jo@example.com"]
     *phones, (loud,), (quiet,) = replaced(spark, texts)
@@ -139,3 +189,16 @@ def test_the_query_changes_just_the_documents_with_entities(spark, data_dir):
     for row in rows:
         assert not any(value in row.text for value in re.findall(private, texts[row.doc_id]))
         assert row.text == texts[row.doc_id] or re.search(rf"(?i){private}|\d{{16}}", texts[row.doc_id])
+
+
+def test_the_query_equals_replacing_one_text_after_another(spark, data_dir):
+    texts = dict(spark.read.parquet(str(data_dir / "sf0.01/documents.parquet")).select("doc_id", "text").collect())
+    mentions = {doc_id: find_mentions(pa.array([text])).get(0, []) for doc_id, text in texts.items()}
+    entities = {mention[2:] for own in mentions.values() for mention in own}
+    surrogates = {entity: draw(b"public", *entity, 0) for entity in entities}
+    assert len(set(surrogates.values()) - {value for _, value in entities}) == len(entities)
+    for row in queries.surrogate_texts(spark, str(data_dir / "sf0.01")).collect():
+        text = texts[row.doc_id]
+        for start, end, kind, value in reversed(mentions[row.doc_id]):
+            text = text[:start] + laid_out(kind, surrogates[kind, value], text[start:end]) + text[end:]
+        assert row.text == text
