@@ -124,6 +124,7 @@ def final_messages(events: DataFrame) -> DataFrame:
 
     Events are gathered ``TURNS_PER_PART`` turns at a time, repeated ones once per task. Beside the text that counts, a
     part holds at most ``CROWDED_BYTES`` of superseded events or one for each message, however often it was edited.
+    No events give no rows.
     """
     return _folded_parts(events, TURNS_PER_PART).select("conv_id", F.inline("messages"))
 
@@ -171,7 +172,8 @@ def render(
     forge a marker.
 
     Part ``n`` has the turns from ``n * turns_per_part`` on, and a conversation's parts end to end are its whole text.
-    Nearly all have one part; an endless one is spread over tasks. A null turn comes last, in a null part.
+    Nearly all have one part; an endless one is spread over tasks. A null turn comes last, in a null part. Messages
+    with the same turn number all stay, in order of role and then text. No messages give no rows.
     """
     message = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     in_order = F.sort_array(F.collect_list(message)).alias("messages")

@@ -71,7 +71,7 @@ def fingerprint(text: Column | str, samples: int = SAMPLES, seed: int = 0) -> Co
     """The text's fingerprint, as eight hex digits per sample.
 
     Its terms are all its words, in lower case and however many. Equal texts have equal fingerprints. A text that is
-    null or has no words gets all zeros.
+    null or has no words gets all zeros. No row depends on another, so no rows give no rows.
     """
     kernel = partial(_fingerprints, samples=samples, seed=seed)
     return text_function(lambda: kernel, "string", _SLICE_BYTES)(text)

@@ -110,7 +110,8 @@ class Packing:
     another or has a null id. A null or empty text is ``end_id`` alone, and a long one goes on over as many sequences as
     it needs. Documents in one cell of the curve, such as copies, are ordered by a hash of their id, so even a huge
     group of them is spread over shards. Only the last sequence of a shard of about ``shard_sequences`` is short.
-    Sequences are numbered from 0 along the curve, the same way however the input is partitioned.
+    Sequences are numbered from 0 along the curve, the same way however the input is partitioned. No documents give no
+    sequences.
     """
 
     def __init__(

@@ -105,7 +105,7 @@ class PieceCodec:
     """Encodes and decodes as the SentencePiece library does with this unigram or BPE model.
 
     The library only reads the model and normalises texts; the pieces are chosen by ``Viterbi``. The model travels with
-    the tasks, so executors don't need the file.
+    the tasks, so executors don't need the file. Its functions work row by row, so no rows give no rows.
     """
 
     def __init__(self, model_file: str | Path):

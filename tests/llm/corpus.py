@@ -6,6 +6,7 @@ import re
 from random import Random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,17 @@ def assert_untouched(rows):
     assert all(row[name] == name for row in rows for name in CLASHING)
 
 
+def with_stale(docs, *names):
+    """The documents with columns named like an operator's results, which those must replace."""
+    return docs.withColumns(dict.fromkeys(names, F.lit("stale")))
+
+
+def assert_replaced(result, *names):
+    """The result has each of these columns once, and none is left as ``with_stale`` made it."""
+    assert [result.columns.count(name) for name in names] == [1] * len(names)
+    assert "string" not in {dict(result.dtypes)[name] for name in names}
+
+
 def prose(seed, length, vocabulary=50_000):
     """A text of random words."""
     random = Random(seed)

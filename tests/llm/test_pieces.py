@@ -38,7 +38,7 @@ def test_bpe_ids_and_texts_equal_the_librarys(spark, model_file):
     assert_untouched(rows)
     assert [row.ids for row in rows] == [library.encode(text or "") for text in texts]
     assert [row.decoded for row in rows] == [(text or "").replace("▁", " ") for text in texts]
-    assert result.limit(0).collect() == []
+    assert documents(spark, []).select(codec.decode(codec.encode("text"))).collect() == []
 
 
 def test_unigram_ids_equal_the_librarys(spark, model_file, tmp_path):
