@@ -6,6 +6,9 @@ return the columns that they were given, with ``n_chars`` following any change t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,36 +18,55 @@ from firmlake.llm.pii.surrogates import replace_entities
 from firmlake.llm.queries import piece_index, surrogate_key, toxicity_model
 from firmlake.llm.similarity.join import one_per_class
 from firmlake.llm.toxicity import with_toxicity
+from firmlake.session import prefer_small_batches
 from firmlake.storage.parquet import load_table, write_parquet
 from firmlake.storage.scratch import new_folder, stage, temporary_stages
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(function: Stage) -> Stage:
+    """A stage may run alone, in a session that has not chosen an Arrow batch size."""
+
+    @wraps(function)
+    def prepared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        prefer_small_batches(spark)
+        return function(spark, docs, sf_dir)
+
+    return prepared
+
 
 def _with_new_text(rows: DataFrame) -> DataFrame:
     return unboxed(rows, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
 
 
+@_in_small_batches
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate. Null, empty, short, repetitive and depleted documents go; copies stay."""
     judged = remove_frequent_lines(boxed(docs, text=F.col("text"), source=F.col("source")), host="source")
     return _with_new_text(judged.where("kept"))
 
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the documents that have labels, and drop all that the model finds toxic. Null counts as empty."""
     model = toxicity_model(docs, load_table(spark, sf_dir, "labels"))
     return unboxed(with_toxicity(boxed(docs, text=F.col("text")), model).where("predicted = 0"))
 
 
+@_in_small_batches
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of copies and near copies, and a repeated row once."""
     return one_per_class(docs)
 
 
+@_in_small_batches
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data and secrets. Every row stays, and so does a null text."""
     return _with_new_text(replace_entities(boxed(docs, text=F.col("text")), surrogate_key(spark)))
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens, and list the pieces. Null counts as empty."""
     return piece_index(docs)
