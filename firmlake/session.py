@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of packed XML or JSON takes longer to parse than a file takes to open, so it is worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # Jobs with 22 tables or many passes generate more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression takes longer than planning most of these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -97,11 +97,11 @@ def test_productivity(spark, folder, register):
         fitted = np.linalg.lstsq(inputs, outputs[:, 0])[0]
         can_tell = (inputs**2).mean(axis=0).min() >= 1e-9 and np.corrcoef(inputs.T)[0, 1] ** 2 <= 0.9999
         for key, (output, *used) in centred.items():
-            estimates = (*fitted, math.exp(output - fitted @ used)) if can_tell else (None,) * 3
-            expected[key] = pytest.approx((name, len(centred), *estimates), rel=1e-6)
+            estimates = (*fitted, math.exp(output - fitted @ used))
+            expected[*key, name, len(centred)] = pytest.approx(estimates) if can_tell else (None,) * 3
     rows = queries.company_productivity(spark, folder).collect()
     assert len(rows) == len(expected)
-    assert {row[:2]: row[2:] for row in rows} == expected
+    assert {row[:4]: row[4:] for row in rows} == expected
 
 
 def test_broken_references_by_hand(spark):
