@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import runs
-from firmlake.llm.columns import task_count, text_slices, valid_text
+from firmlake.llm.columns import text_slices, valid_text
 from firmlake.llm.languages.grams import LENGTH_SHIFT, MAX_ORDER, context_sql, last_bytes_sql, text_grams
 from firmlake.operators.joins import Lookup
 from firmlake.operators.ordered import running_total
@@ -35,8 +35,7 @@ def _examples(labelled: DataFrame, text: str, lang: str, budget: int | None) ->
         within = running_total(sizes, ["lang"], ["key"], "size", "filled").where(f"filled - size < {budget}")
         last_keys = Lookup(checkpoint(within.groupBy("lang").agg(F.max("key").alias("last_key"))), ["lang"])
         keyed = last_keys.onto(keyed).where("key <= last_key")
-    distinct = keyed.repartition(task_count(keyed), "key").dropDuplicates(["lang", "key"])
-    return distinct.sortWithinPartitions("lang").select("text", "lang")
+    return keyed.dropDuplicates(["lang", "key"]).sortWithinPartitions("lang").select("text", "lang")
 
 
 def _longest_grams(examples: DataFrame, order: int) -> DataFrame:
