@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.nested import quoted
 from firmlake.llm.manifest.tree import LEAVES, MAX_HEIGHT, NODES, SUMMARY, framed, leaf_hash
-from firmlake.operators.joins import Lookup
+from firmlake.operators.joins import Lookup, having_keys
 from firmlake.operators.ordered import row_numbers
 from firmlake.storage.parquet import load_table
 from firmlake.storage.scratch import stage
@@ -51,7 +51,7 @@ def _climb(starts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _starts(claims: DataFrame) -> DataFrame:
     """Where each claim begins its climb. Equal leaves are neighbours, and the claims on them take one each in turn."""
-    known = claims.where("leaf IS NOT NULL").selectExpr("claim", "leaf.node", "leaf.copies", "0 AS height", "folded")
+    known = claims.selectExpr("claim", "leaf.node", "leaf.copies", "0 AS height", "hash AS folded").dropna()
     repeated = known.where("copies > 1")
     if repeated.isEmpty():
         return known
@@ -72,12 +72,14 @@ class Manifest:
         """Each row's own hash, and the leaf that it claims to be."""
         name = framed("key").alias("name")
         leaf = F.struct(F.min("node").alias("node"), F.count("*").alias("copies"), "hash", "subroot")
-        by_hash = stage(self.leaves.groupBy("hash", "subroot", name).agg(leaf.alias("equal")).drop("subroot"))
-        by_name = stage(by_hash.groupBy("name").agg(F.min("equal").alias("first")))
+        leaves = stage(self.leaves.groupBy("hash", "subroot", name).agg(leaf.alias("leaf")).drop("subroot"))
         claims = rows.select(F.col(quoted(self._key)).alias("key"), leaf_hash(self._fields).alias("hash"))
         claims = stage(claims.select("*", name, F.monotonically_increasing_id().alias("claim")))
-        claims = Lookup(by_name, ["name"]).onto(Lookup(by_hash.drop("name"), ["hash"]).onto(claims, "left"), "left")
-        return stage(claims.selectExpr("claim", "key", "hash AS folded", "nvl(equal, first) AS leaf"))
+        matched = stage(Lookup(leaves.drop("name"), ["hash"]).onto(claims, "left"))
+
+        altered = matched.where("leaf IS NULL").drop("leaf")
+        firsts = stage(having_keys(leaves, altered, ["name"]).groupBy("name").agg(F.min("leaf").alias("leaf")))
+        return matched.where("leaf IS NOT NULL").unionByName(stage(Lookup(firsts, ["name"]).onto(altered, "left")))
 
     def verify(self, rows: DataFrame) -> DataFrame:
         """For each row its key, ``leaf``, ``subroot``, ``root``, ``proof``, ``folded_root`` and ``verified``.
