@@ -63,3 +63,21 @@ def test_command_saves_its_table(spark, data_dir, tmp_path, line, table):
     for command in line.format(dump=tmp_path / "dump.json", landing=data_dir / "sf0.001").split(";"):
         assert cli.main([*command.split(), "--output", str(tmp_path)], spark) == 0
     assert spark.read.parquet(str(tmp_path / table)).count() > 0
+
+
+def test_commands_on_saved_tables(spark, odd_folder, odd_register, tmp_path):
+    def rows_after(line, table, status=0):
+        assert cli.main([*line.split(), "--output", str(tmp_path)], spark) == status
+        return spark.read.parquet(f"{tmp_path}/{table}.parquet").count()
+
+    hits = f"{odd_folder}/company_hits.parquet"
+    assert rows_after(f"companies {hits} --year 2024", "virksomhed_2024_navne")
+    merged = rows_after(f"merge-years {tmp_path}", "virksomhed_merged_navne")
+    assert rows_after(f"publish {tmp_path} --base virksomhed_merged", "virksomhed_merged_english_navne") == merged > 0
+    assert rows_after(f"archive {hits} {odd_folder}/company_updates.parquet", "virksomhed_archive_navne")
+
+    saved = set(odd_register.current_filings)
+    refreshed = saved | {hit.get("_id") for hit in odd_register.downloaded("filing")} - {None}
+    assert rows_after(f"filings {odd_folder}/filing_hits.parquet --once", "financial_statements") == len(saved)
+    assert rows_after(f"refresh-filings {odd_folder}/filing_pages.parquet", "financial_statements", 1) == len(refreshed)
+    assert rows_after("stack-statements", "companies_all_tags_stacked") == 0
