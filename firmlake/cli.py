@@ -34,7 +34,7 @@ from firmlake.sources.http import Credentials
 from firmlake.sources.landing import read_path, stream_table
 from firmlake.sources.reports import BATCH_SIZE, ReportArchive, ReportServer, ReportSource
 from firmlake.sources.search_index import PAGE_SIZE, READS
-from firmlake.storage.parquet import save_table
+from firmlake.storage.parquet import read_parquet, save_table
 from firmlake.streaming.companies import AppendedPanel, NewestRecords, StatusChanges
 from firmlake.streaming.filings import LiveStatements, WeeklyFilingCounts, filings_and_reports
 
@@ -178,14 +178,14 @@ def _stack_filings(spark: SparkSession, args: Namespace) -> None:
 
 def _fetch_reports(spark: SparkSession, args: Namespace) -> None:
     """Fetch and archive the annual reports that a filing table links."""
-    links = annual_reports(spark.read.parquet(args.filings), args.years)
+    links = annual_reports(read_parquet(spark, args.filings), args.years)
     FetchedReports(spark, args.output).fetch(links, _reports(spark, args))
 
 
 def _statements(spark: SparkSession, args: Namespace) -> bool:
     """Save one wide statement table per year."""
     first, last = (args.years[0], args.years[-1]) if args.years else (None, None)
-    filings, reports = spark.read.parquet(args.filings), _reports(spark, args)
+    filings, reports = read_parquet(spark, args.filings), _reports(spark, args)
     options = {"resume": not args.redo, "retry": args.retry, "max_columns": args.max_columns, "totals": args.totals}
     return statements.save_years(filings, reports, args.output, first, last, **options).is_whole
 
@@ -232,7 +232,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _translate(spark: SparkSession, args: Namespace) -> None:
     """Save a panel table in English."""
     name = args.table.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
-    save_table(in_english(spark.read.parquet(args.table)), args.output, f"{name}_english")
+    save_table(in_english(read_parquet(spark, args.table)), args.output, f"{name}_english")
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from firmlake.functions.nested import quoted
 from firmlake.operators.relational import union_all
 
+# Planning an aggregation takes time in the square of the columns that it reads.
+COUNTS_AT_ONCE = 2_000
+
 
 def table_counts(rows: DataFrame, distinct: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Per ``by`` and ``table_name``: ``row_count``, and as ``name`` the distinct non-null values of ``distinct``."""
@@ -31,11 +35,12 @@ def with_empty_tables(counts: DataFrame, tables: Sequence[str], by: Sequence[str
 def filled_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name``, ``column_name``, ``row_count`` and ``filled_count`` for each column that has a value."""
 
-    def counted(name: str, table: DataFrame) -> DataFrame:
-        counts = F.expr(f"array({', '.join(f'count({quoted(column)})' for column in table.columns)})")
-        by_column = F.map_from_arrays(F.lit(table.columns), counts).alias("by_column")
-        return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), by_column)
+    def counted(name: str, columns: Sequence[str]) -> DataFrame:
+        counts = (f"string(X'{column.encode().hex()}'), count({quoted(column)})" for column in columns)
+        by_column = F.expr(f"map({', '.join(counts)}) AS by_column")
+        return tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), by_column)
 
     cells = F.explode("by_column").alias("column_name", "filled_count")
-    columns = union_all(counted(*named) for named in tables.items()).select("*", cells)
+    groups = [(name, group) for name, table in tables.items() for group in batched(table.columns, COUNTS_AT_ONCE)]
+    columns = union_all(counted(*group) for group in groups).select("*", cells)
     return columns.where("filled_count > 0").select("table_name", "column_name", "row_count", "filled_count")

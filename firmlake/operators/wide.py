@@ -22,11 +22,13 @@ from pyspark.sql.types import DataType, MapType, StructField, StructType
 from firmlake.functions.nested import quoted
 from firmlake.operators.relational import computed_once, distinct_years, union_all
 from firmlake.schemas import TEXT
+from firmlake.storage.scratch import stage
 
 REST = "rare_values"
 # Planning and writing take memory for every column. A cluster with large heaps can raise this through the setting.
 WIDEST, WIDEST_SETTING = 100_000, "spark.firmlake.widestTable"
-# Spark's Parquet reader reserves a whole batch of rows for each column, so cells are read in groups of columns.
+# Below a shuffle, planning a scan takes time in the square of its columns. Beyond this many, cells are read in groups
+# of columns, or by a job of their own that has no shuffle.
 COLUMNS_AT_ONCE = 5_000
 
 _SUFFIXED = re.compile(r"(.*?)(_[0-9a-f]{6})\2*", re.DOTALL)
@@ -171,6 +173,14 @@ class WideTable:
         """An SQL expression for the number of a row's cells that are not null."""
         return f"size(array_compact(array({', '.join(self._cells.values())}))) + size({self._rest}) AS {name}"
 
+    def _detached(self, narrow: DataFrame) -> DataFrame:
+        """Rows made from all the cells, such that a very wide scan is no part of the plans that use them."""
+        return stage(narrow) if len(self._cells) > COLUMNS_AT_ONCE else narrow
+
+    def summary(self, columns: Iterable[str], keys: Iterable[str], count: str) -> DataFrame:
+        """The ``columns``, the cells of ``keys``, and as ``count`` the number of all cells that are not null."""
+        return self._detached(self._frame.selectExpr(*columns, *self.cells(keys), self.cell_count(count)))
+
     def _filled(self, keys: Sequence[str]) -> Column:
         cells = F.expr(f"struct({', '.join(self._cells[key] for key in keys)})").cast(_text_fields(keys))
         return _reshaped(cells, MapType(TEXT, TEXT))
@@ -179,7 +189,7 @@ class WideTable:
         """Undo ``spread_map``: put the cells that are not null into the map column ``target``."""
         filled = self._filled(self.layout.keys)
         whole = F.map_concat(filled, REST) if self.layout.has_rest else filled
-        return self._frame.select(*self.other_columns, computed_once(whole).alias(target))
+        return self._detached(self._frame.select(*self.other_columns, computed_once(whole).alias(target)))
 
     def in_rows(self, key: str, value: str) -> DataFrame:
         """The other columns with ``key`` and ``value``, once for each cell that is not null."""

@@ -21,7 +21,7 @@ from firmlake.plans.long_form import long_if_too_wide
 from firmlake.plans.naming import COMPANIES, FORMATS, require_choice, with_year
 from firmlake.schemas import COMPANY_HIT
 from firmlake.sources.dumps import write_json_lines
-from firmlake.storage.parquet import load_table, replace_partitions, save_table, table_path
+from firmlake.storage.parquet import load_table, read_parquet, replace_partitions, save_table, table_path
 from firmlake.storage.progress import Progress
 from firmlake.storage.scratch import stage, temporary_stages
 
@@ -149,7 +149,7 @@ def backfill_panels(
     log.info("The company panels of %s are saved.", finished)
     if not finished:
         return {table: rows.limit(0) for table, rows in tables.items()}
-    saved = for_each(spark, PANEL_TABLES, lambda table: spark.read.schema(tables[table].schema).parquet(paths[table]))
+    saved = for_each(spark, PANEL_TABLES, lambda table: read_parquet(spark, paths[table], tables[table].schema))
     is_finished = F.col(YEAR).isin(finished)
     return {table: rows.where(is_finished) for table, rows in saved.items()}
 

@@ -22,7 +22,7 @@ from firmlake.plans.filing_index import filings_path, save_filings
 from firmlake.plans.naming import COMPANIES, FILINGS, FORMATS, require_choice, with_year
 from firmlake.sources import http
 from firmlake.sources.search_index import PAGE_SIZE, READS
-from firmlake.storage.parquet import is_whole_at, mark_partial
+from firmlake.storage.parquet import is_whole_at, mark_partial, read_parquet
 from firmlake.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def is_exported(spark: SparkSession, output: str, base: str, year: int | None =
 def _whole_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     def read(name: str) -> DataFrame:
         path = paths[name]
-        return spark.read.text(path).toDF("hit") if path.endswith(".json") else spark.read.parquet(path)
+        return spark.read.text(path).toDF("hit") if path.endswith(".json") else read_parquet(spark, path)
 
     return for_each(spark, [name for name, path in paths.items() if is_whole_at(spark, path)], read)
 

@@ -76,7 +76,7 @@ def merge_filings(
         fresh = stage(filings.last_deliveries(filings.with_link_map(decoded)))
         fresh_ids = Lookup(fresh.select("_id"), ["_id"])
         placed = stage(_placed(fresh, fresh_ids.onto(saved, "left_semi"), first_free))
-        kept = filings.as_wide(fresh_ids.onto(saved, "left_anti")).gathered(filings.LINKS)
+        kept = fresh_ids.onto(stored.gathered(filings.LINKS), "left_anti")
         rows = union_inferred([kept.select(*stored.other_columns, filings.LINKS), placed.drop("_earlier")])
 
         layouts = stored.layout, wide.layout_of(fresh, filings.LINKS, max_columns)

@@ -33,7 +33,7 @@ def filing_index_job(spark: SparkSession, folder: str) -> DataFrame:
     """Save the flat filing table, and return it with the common URL columns and the number of all its links."""
     table = filing_index.save_filings(_raw(spark, folder), new_folder(spark, "filings"))
     urls = filings.as_wide(table)
-    return table.selectExpr(*urls.other_columns, *urls.cells(_COMMON_DOCUMENTS), urls.cell_count("link_count"))
+    return urls.summary(urls.other_columns, _COMMON_DOCUMENTS, "link_count")
 
 
 def filing_index_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,11 +41,8 @@ def filing_index_refresh(spark: SparkSession, folder: str) -> DataFrame:
     output = new_folder(spark, "filings")
     filing_index.save_filings(_raw(spark, folder), output, once=True)
     table, changes, _ = refresh_filings(spark, table_path(folder, "filing_pages"), output)
-    urls = filings.as_wide(table)
-    shown = table.selectExpr(
-        *("_id", "cvrNummer", filings.PUBLISHED, filings.PERIOD_START, filings.PERIOD_END),
-        *(*urls.cells(["AARSRAPPORT_xml", "AARSRAPPORT_pdf"]), urls.cell_count("link_count")),
-    )
+    columns = "_id", "cvrNummer", filings.PUBLISHED, filings.PERIOD_START, filings.PERIOD_END
+    shown = filings.as_wide(table).summary(columns, ["AARSRAPPORT_xml", "AARSRAPPORT_pdf"], "link_count")
     outcomes = shown.join(changes, "_id", "left").fillna({"action": "kept", "report_changed": False})
     return outcomes.select("_id", "action", *shown.columns[1:], "report_changed")
 

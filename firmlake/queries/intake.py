@@ -60,12 +60,12 @@ def filing_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """Download and save the filings whose period starts or ends in 2020, and return them with their report URLs."""
     endpoint, output = table_path(folder, "filing_pages"), new_folder(spark, "export")
     table = export_filings(spark, endpoint, output, year=FILING_EXPORT_YEAR).tables[FILINGS]
-    urls = filings.as_wide(table)
     reports = ["AARSRAPPORT_xml", "AARSRAPPORT_pdf", "AARSRAPPORT_html", "AARSRAPPORT_tiff", "HALVAARSRAPPORT_pdf"]
-    return table.selectExpr(
+    columns = (
         *(*HIT_ORDER, "_index", "_type", "_id", "_score", "cvrNummer", "sagsNummer", filings.PUBLISHED, "omgoerelse"),
-        *(filings.PERIOD_START, filings.PERIOD_END, *urls.cells(reports), urls.cell_count("link_count")),
+        *(filings.PERIOD_START, filings.PERIOD_END),
     )
+    return filings.as_wide(table).summary(columns, reports, "link_count")
 
 
 def download_audit(spark: SparkSession, folder: str) -> DataFrame:

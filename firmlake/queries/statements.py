@@ -73,8 +73,8 @@ def statements_job(spark: SparkSession, folder: str) -> DataFrame:
     output = new_folder(spark, "statements")
     flat = save_filings(_filings(spark, folder), output)
     table = save_year(flat, ReportArchive(_files(spark, folder)), output, REPORT_YEAR)
-    tags = statements.as_wide(table)
-    return table.selectExpr("identifier", *tags.cells(statements.USUAL_TAGS), tags.cell_count("tag_count"), "Year")
+    shown = statements.as_wide(table).summary(statements.KEY, statements.USUAL_TAGS, "tag_count")
+    return shown.select("identifier", *statements.USUAL_TAGS, "tag_count", "Year")
 
 
 def statements_year_range(spark: SparkSession, folder: str) -> DataFrame:

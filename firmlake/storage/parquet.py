@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmlake.functions.nested import quoted
 from firmlake.storage import files
 
+# Spark's Parquet reader reserves about 20 bytes for every cell of a batch, filled or not.
+BATCH_CELLS = 1 << 22
+
+_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 _WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
 _PARTIAL = "_PARTIAL"
 
@@ -20,6 +26,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def _read_in_batches(spark: SparkSession, path: str, schema: StructType, rows: int) -> DataFrame:
+    """A scan takes its batch size from the session that opened it, so a sibling opens it and shares it as a view."""
+    sibling, view = spark.newSession(), f"table_{uuid.uuid4().hex}"
+    for key, value in (spark.conf.getAll | {_BATCH_ROWS: rows}).items():
+        if sibling.conf.isModifiable(key) or sibling.conf.get(key, None) is None:
+            sibling.conf.set(key, value)
+    sibling.read.schema(schema).parquet(path).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a table in batches of at most ``BATCH_CELLS``, however wide it is. The session's settings don't change."""
+    table = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    rows = max(BATCH_CELLS // len(schema or table.schema), 1)
+    return table if rows >= int(spark.conf.get(_BATCH_ROWS)) else _read_in_batches(spark, path, table.schema, rows)
+
+
 def writer(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the table at ``path`` and marks it as whole, whatever the cluster's defaults are.
 
@@ -38,7 +64,7 @@ def writer(frame: DataFrame, path: str) -> DataFrameWriter:
 def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` and return the written rows, with the same columns even if there are no rows."""
     writer(frame, path).parquet(path, partitionBy=partition_by)
-    written = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    written = read_parquet(frame.sparkSession, path, frame.schema)
     return written.selectExpr(*map(quoted, frame.columns)) if partition_by else written
 
 
@@ -89,12 +115,12 @@ def swap_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     number = 1 + max((int(entry) for entry in files.sizes(spark, replaced) if entry.isdecimal()), default=0)
     files.move(spark, table_path(folder, name), f"{replaced}/{number}")
     finish_swap(spark, folder, name)
-    return spark.read.schema(frame.schema).parquet(table_path(folder, name))
+    return read_parquet(spark, table_path(folder, name), frame.schema)
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a saved table."""
-    return spark.read.parquet((_incoming_path if _is_in_mid_swap(spark, folder, name) else table_path)(folder, name))
+    return read_parquet(spark, (_incoming_path if _is_in_mid_swap(spark, folder, name) else table_path)(folder, name))
 
 
 def mark_partial(spark: SparkSession, path: str) -> None:

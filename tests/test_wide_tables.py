@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmlake import cli
-from firmlake.operators import filings, statements, wide
+from firmlake.operators import counts, filings, statements, wide
 from firmlake.operators.json_profile import WHOLE_HIT, flatten_inferred
 from firmlake.plans import filing_index
 from firmlake.plans.company_panel import save_companies
+from firmlake.plans.filing_refresh import merge_filings
 from firmlake.plans.statements import save_all_years_together, save_stacked_years, save_year, save_years, stack_years
 from firmlake.sources.reports import ReportArchive
+from firmlake.storage import parquet
 from firmlake.storage.parquet import is_whole, load_table, save_table
 from tests.compare import assert_rows
 from tests.documents import filing, filing_hits, report, report_files
@@ -56,6 +58,49 @@ def test_every_tag_has_a_column_and_is_read_back_in_groups(spark, tmp_path, monk
     assert_rows(statements.cells_of_wide(table), [(2020, "1", *cell) for cell in values.items()])
 
 
+def test_a_batch_holds_a_bounded_number_of_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "BATCH_CELLS", 12)
+    rows, settings = spark.range(0, 100, 1, 1).selectExpr("id", "string(id) AS `a.b`", "-id AS c"), spark.conf.getAll
+    for table in save_table(rows, str(tmp_path), "numbers"), load_table(spark, str(tmp_path), "numbers"):
+        assert (table.sparkSession, table.columns, table.collect()) == (spark, rows.columns, rows.collect())
+        batches_to_rows = table._jdf.queryExecution().executedPlan().child()
+        assert batches_to_rows.longMetric("numInputBatches").value() == 100 * 3 // 12
+    assert spark.conf.getAll == settings
+    assert not [view for view in spark.catalog.listTables("global_temp") if view.namespace]
+
+
+def test_very_wide_years_are_read_apart_from_the_plans_that_use_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wide, "COLUMNS_AT_ONCE", 5)
+    monkeypatch.setattr(parquet, "BATCH_CELLS", 10_000)
+    (flat, files), output = filings_and_files(spark), str(tmp_path)
+    yearly = save_years(flat, ReportArchive(files), output).written
+    summary = statements.as_wide(yearly[2020]).summary(["Year"], ["Tag8", "Other"], "tags")
+    assert_rows(summary, [(2020, "8", None, 9)])
+    stacked = stack_years(yearly.values())
+    assert not [path for path in summary.inputFiles() + stacked.inputFiles() if "tags_2020" in path]
+    assert [path for path in stacked.inputFiles() if "tags_2021" in path]
+    assert_rows(statements.cells_of_wide(save_stacked_years(spark, output)), CELLS)
+
+
+def test_very_wide_filing_tables_are_stacked_and_refreshed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wide, "COLUMNS_AT_ONCE", 1)
+    monkeypatch.setattr(parquet, "BATCH_CELLS", 10_000)
+    hits, output = filing_hits(spark, {}, with_pdfs(filing("2020-12-31", "u"), "A", "B")), str(tmp_path)
+    filing_index.backfill_filings(hits, output)
+    assert_rows(filing_index.stack_filing_years(spark, output).select("_id", "B_pdf"), [("f1", "B")])
+    filing_index.save_filings(hits, output)
+    merged, _ = merge_filings(filing_hits(spark, with_pdfs({}, "C")), output)
+    assert_rows(filings.as_wide(merged).summary(["_id"], ["C_pdf"], "links"), [("f0", "C", 1), ("f1", None, 3)])
+
+
+def test_filled_columns_are_counted_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(counts, "COUNTS_AT_ONCE", 2)
+    table = spark.range(4).selectExpr("id", "nullif(id, 0) AS `it's.æ`", "int(NULL) AS empty", "1 AS d", "2 AS e")
+    filled = {"id": 4, "it's.æ": 3, "d": 4, "e": 4}
+    expected = [("main", column, 4, count) for column, count in filled.items()]
+    assert_rows(counts.filled_columns({"main": table, "none": table.limit(0)}), expected)
+
+
 def test_tags_beyond_the_width_asked_for_are_saved_and_returned(spark, tmp_path):
     (flat, files), output = filings_and_files(spark), str(tmp_path)
     yearly = save_years(flat, ReportArchive(files), output, max_columns=5).written
