@@ -1,32 +1,35 @@
 """Rebuild conversations from logs of chat events, and render them for training with a loss mask.
 
 A log is partitioned by conversation, sorted by sequence, folded into messages and rendered, and its text crosses one
-shuffle on the way. Everything here is DataFrame operations; no Python runs on the executors. A rendered turn is
-``<|im_start|>role\\ntext<|im_end|>\\n``.
+shuffle on the way. A conversation with too many bytes for that is folded in steps, over many tasks. Everything here is
+DataFrame operations; no Python runs on the executors. A rendered turn is ``<|im_start|>role\\ntext<|im_end|>\\n``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.llm.columns import or_empty
 from firmlake.operators.joins import Lookup
+from firmlake.operators.ordered import row_numbers
 from firmlake.operators.relational import computed_once
 from firmlake.storage.scratch import stage
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 TURNS_PER_PART = 1024
-# A part of a conversation with more bytes of events than this sheds its superseded ones before they are gathered.
+# A part of a conversation with more bytes of events than this is never gathered whole, nor rendered as one row.
 CROWDED_BYTES = 4 << 20
+EVENTS_PER_RUN = 4096
 
 START, DELTA, EDIT, REGENERATE, DELETE = "start", "delta", "edit", "regenerate", "delete"
 
 _RESETS = (REGENERATE, EDIT, DELETE)
 # The order in which events with the same sequence number take effect.
 _KINDS = (START, REGENERATE, DELTA, EDIT, DELETE)
+_RANKS = {kind: rank for rank, kind in enumerate(_KINDS, 1)}
 _BYTES_PER_EVENT = 64
 
 
@@ -40,12 +43,17 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def weight(message: Column) -> Column:
+    """The bytes that an event or message counts for against ``CROWDED_BYTES``."""
+    return F.octet_length(message["text"]) + F.octet_length(or_empty(message["role"])) + _BYTES_PER_EVENT
+
+
 def _part(turns_per_part: int) -> Column:
     return F.floor(F.col("turn") / turns_per_part).alias("part")
 
 
 def _is_of(event: Column, *kinds: str) -> Column:
-    return event["rank"].isin([_KINDS.index(kind) + 1 for kind in kinds])
+    return event["rank"].isin([_RANKS[kind] for kind in kinds])
 
 
 def _place(event: Column) -> Column:
@@ -64,13 +72,20 @@ def _without_superseded(log: DataFrame) -> DataFrame:
     return marked.where("since IS NULL OR at >= since OR at = named").select(*log.columns)
 
 
-def _thinned(log: DataFrame) -> DataFrame:
-    """The log without the superseded events of its crowded parts. Only sizes are shuffled to find those parts."""
-    sizes = log.groupBy("key").agg(F.sum(F.octet_length("event.text") + _BYTES_PER_EVENT).alias("bytes"))
-    crowded = Lookup(stage(sizes.where(F.col("bytes") > CROWDED_BYTES).select("key")), ["key"])
-    if crowded.is_empty:
-        return log
-    return crowded.onto(log, "left_anti").unionByName(_without_superseded(crowded.onto(log, "left_semi")))
+def _crowded(log: DataFrame) -> Lookup:
+    """The parts with more than ``CROWDED_BYTES``. Only sizes are shuffled to find them."""
+    sizes = log.groupBy("key").agg(F.sum(weight(F.col("event"))).alias("bytes"))
+    return Lookup(stage(sizes.where(F.col("bytes") > CROWDED_BYTES).select("key")), ["key"])
+
+
+def _in_order() -> Column:
+    """The aggregate that lists a group's distinct ``events`` by turn and place."""
+
+    def sortable(event: Column) -> Column:
+        rest = (event[name].alias(name) for name in ("rank", "role", "text"))
+        return F.struct(event["turn"].alias("turn"), _place(event).alias("at"), *rest)
+
+    return F.sort_array(F.transform(F.collect_set("event"), sortable)).alias("events")
 
 
 def _by_turn(events: Column) -> Column:
@@ -84,31 +99,60 @@ def _by_turn(events: Column) -> Column:
     return F.zip_with(starts, ends, lambda start, end: F.slice(events, start + 1, end - start))
 
 
+def _effect(events: Column) -> dict[str, Column]:
+    """``rank``, ``role`` and ``text`` of the one event that does what these sorted events of a turn do together."""
+    since = F.array_max(F.transform(events, lambda event, index: F.when(_is_of(event, *_RESETS), index).otherwise(0)))
+    return {
+        "rank": events[since]["rank"],
+        "role": F.try_element_at(F.array_compact(events["role"]), F.lit(-1)),
+        "text": F.array_join(F.slice(events["text"], since + 1, F.size(events)), ""),
+    }
+
+
 def _fold(events: Column) -> Column:
     """The message that one turn's sorted events leave, or null if they leave it deleted."""
-    since = F.array_max(F.transform(events, lambda event, index: F.when(_is_of(event, *_RESETS), index).otherwise(0)))
-    role = or_empty(F.try_element_at(F.array_compact(events["role"]), F.lit(-1)))
-    text = F.array_join(F.slice(events["text"], since + 1, F.size(events)), "")
-    message = F.struct(events[0]["turn"].alias("turn"), role.alias("role"), text.alias("text"))
-    return F.when(~_is_of(events[since], DELETE), message)
+    rank, role, text = _effect(events).values()
+    message = F.struct(events[0]["turn"].alias("turn"), or_empty(role).alias("role"), text.alias("text"))
+    return F.when(rank != _RANKS[DELETE], message)
 
 
-def _folded_parts(events: DataFrame, turns_per_part: int) -> DataFrame:
-    """``conv_id``, ``part`` and the list of its final ``messages``, for each part that has any."""
+def _folded_in_runs(log: DataFrame) -> DataFrame:
+    """``conv_id``, ``part`` and ``message``. The fold is associative, so runs of events are folded apart first."""
+    distinct = log.distinct().select("*", "event.turn", _place(F.col("event")).alias("at"), "event.role")
+    numbered = row_numbers(distinct, [], ["key", "turn", "at", "role"], "number")
+    runs = numbered.groupBy("key", "turn", F.expr(f"number DIV {EVENTS_PER_RUN} AS seq")).agg(_in_order())
+    effect = (value.alias(name) for name, value in _effect(F.col("events")).items())
+    merged = runs.select("key", "turn", F.struct("turn", "seq", *effect).alias("event"))
+    by_turn = merged.groupBy("key", "turn").agg(_in_order())
+    return by_turn.select("key.*", computed_once(_fold(F.col("events"))).alias("message")).dropna(subset="message")
 
-    def sortable(event: Column) -> Column:
-        rest = (event[name].alias(name) for name in ("rank", "role", "text"))
-        return F.struct(event["turn"].alias("turn"), _place(event).alias("at"), *rest)
 
+def _in_pieces(messages: DataFrame) -> DataFrame:
+    """Gather each part's ``message`` rows into lists, with a new ``piece`` whenever ``CROWDED_BYTES`` are passed."""
+    earlier = Window.partitionBy("conv_id", "part").orderBy("message").rowsBetween(Window.unboundedPreceding, -1)
+    piece = F.floor(F.coalesce(F.sum(weight(F.col("message"))).over(earlier), F.lit(0)) / (CROWDED_BYTES + 1))
+    pieces = messages.withColumn("piece", piece).groupBy("conv_id", "part", "piece")
+    return pieces.agg(F.sort_array(F.collect_list("message")).alias("messages"))
+
+
+def _folded_at_once(log: DataFrame) -> DataFrame:
+    messages = computed_once(F.array_compact(F.transform(_by_turn(F.col("events")), _fold))).alias("messages")
+    gathered = log.groupBy("key").agg(_in_order())
+    return gathered.select("key.*", F.expr("0L AS piece"), messages).where("size(messages) > 0")
+
+
+def _folded_parts(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """``conv_id``, ``part``, ``piece`` and the list of its final ``messages``, for each piece that has any."""
     rank = F.array_position(F.lit(list(_KINDS)), F.col("kind")).alias("rank")
     log = events.where(F.col("kind").isin(*_KINDS)).select(
         F.struct("conv_id", _part(turns_per_part)).alias("key"),
         F.struct("turn", "seq", rank, "role", or_empty("text").alias("text")).alias("event"),
     )
-    in_order = F.sort_array(F.transform(F.collect_set("event"), sortable))
-    messages = computed_once(F.array_compact(F.transform(_by_turn(F.col("events")), _fold)))
-    gathered = _thinned(log).groupBy("key").agg(in_order.alias("events"))
-    return gathered.select("key.*", messages.alias("messages")).where("size(messages) > 0")
+    crowded = _crowded(log)
+    if crowded.is_empty:
+        return _folded_at_once(log)
+    in_steps = _in_pieces(_folded_in_runs(_without_superseded(crowded.onto(log, "left_semi"))))
+    return _folded_at_once(crowded.onto(log, "left_anti")).unionByName(in_steps)
 
 
 def final_messages(events: DataFrame) -> DataFrame:
@@ -122,9 +166,9 @@ def final_messages(events: DataFrame) -> DataFrame:
     edit, delete, and then in a fixed order of their texts. A null ``seq`` comes first, a null or unknown kind is
     ignored, a null text or role is empty, and null is a conversation or turn like any other. Other columns are dropped.
 
-    Events are gathered ``TURNS_PER_PART`` turns at a time, repeated ones once per task. Beside the text that counts, a
-    part holds at most ``CROWDED_BYTES`` of superseded events or one for each message, however often it was edited.
-    No events give no rows.
+    Events are gathered ``TURNS_PER_PART`` turns at a time if those have at most ``CROWDED_BYTES``. Otherwise the
+    superseded ones are dropped and the rest folded ``EVENTS_PER_RUN`` at a time, so no row holds more than those bytes
+    and one message, however often that was edited and however finely it was streamed. No events give no rows.
     """
     return _folded_parts(events, TURNS_PER_PART).select("conv_id", F.inline("messages"))
 
@@ -153,6 +197,7 @@ def _rendered(parts: DataFrame, learned_roles: Sequence[str], learn_turn_end: bo
     return parts.withColumn("turns", F.transform("messages", as_turn)).select(
         "conv_id",
         "part",
+        "piece",
         F.size("turns").alias("n_turns"),
         F.array_join(texts, "").alias("text"),
         _loss_spans(F.col("turns"), learn_turn_end).alias("loss_spans"),
@@ -165,19 +210,20 @@ def render(
     learn_turn_end: bool = False,
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """The messages in the template: ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``.
+    """The messages in the template: ``conv_id``, ``part``, ``piece``, ``n_turns``, ``text`` and ``loss_spans``.
 
     A span has the ``start``, from 0, and the ``length``, in code points, of a text of one of the ``learned_roles``.
     With ``learn_turn_end`` it takes in the end marker too. Texts are escaped and roles URL-encoded, so neither can
     forge a marker.
 
-    Part ``n`` has the turns from ``n * turns_per_part`` on, and a conversation's parts end to end are its whole text.
-    Nearly all have one part; an endless one is spread over tasks. A null turn comes last, in a null part. Messages
-    with the same turn number all stay, in order of role and then text. No messages give no rows.
+    Part ``n`` has the turns from ``n * turns_per_part`` on. It is cut between turns into pieces, numbered upwards from
+    0, of at most ``CROWDED_BYTES`` and one message. A conversation's rows by part and piece are its whole text. Nearly
+    all have one row; an endless one is spread over tasks. A null turn comes last, in a null part. Messages with the
+    same turn number all stay, in order of role and then text. No messages give no rows.
     """
     message = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    in_order = F.sort_array(F.collect_list(message)).alias("messages")
-    return _rendered(messages.groupBy("conv_id", _part(turns_per_part)).agg(in_order), learned_roles, learn_turn_end)
+    pieces = _in_pieces(messages.select("conv_id", _part(turns_per_part), message.alias("message")))
+    return _rendered(pieces, learned_roles, learn_turn_end)
 
 
 def render_log(

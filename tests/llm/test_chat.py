@@ -34,6 +34,7 @@ def replay(events):
 @pytest.mark.parametrize("crowded_bytes", [chat.CROWDED_BYTES, 30_000, 0])
 def test_the_fold_equals_a_replay_whatever_the_delivery_order(spark, salted_joins, monkeypatch, crowded_bytes):
     monkeypatch.setattr(chat, "CROWDED_BYTES", crowded_bytes)
+    monkeypatch.setattr(chat, "EVENTS_PER_RUN", 3)
     random = Random(1)
     kinds = ["delta"] * 6 + ["start", "edit", "regenerate", "delete", "typing", None]
     events = [
@@ -73,6 +74,17 @@ def test_endless_edits_and_a_long_stream(spark):
     assert streamed.text == "".join(map(str, range(100_000)))
 
 
+def test_no_row_outgrows_the_bound_however_large_the_conversation(spark, monkeypatch):
+    monkeypatch.setattr(chat, "CROWDED_BYTES", 10_000)
+    deltas = spark.range(3_000).selectExpr("1", "id div 10", "id", "'delta'", "'assistant'", "lpad(id, 100, '.')")
+    log = deltas.toDF("conv_id", "turn", "seq", "kind", "role", "text")
+    rows = sorted(chat.render_log(log.union(log)).collect())
+    assert max(len(row.text) for row in rows) < 10_000 + 1_100
+    assert (rows[0].piece, sum(row.n_turns for row in rows)) == (0, 300)
+    learned = "".join(row.text[start : start + length] for row in rows for start, length in row.loss_spans)
+    assert learned == "".join(str(seq).rjust(100, ".") for seq in range(3_000))
+
+
 def test_events_with_equal_or_null_sequence_numbers(spark):
     events = [(1, 0, 5, "delta", None, "b"), (1, 0, 5, "regenerate", None, "a"), (1, 0, None, "edit", "user", "old")]
     assert [tuple(row) for row in chat.final_messages(frame(spark, events, EVENTS)).collect()] == [(1, 0, "user", "ab")]
