@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions import documents
-from firmlake.functions.nested import last_item, quoted
+from firmlake.functions.nested import last_item, let, quoted
 from firmlake.functions.values import is_junk_date, lenient_year, strict_year
 from firmlake.operators import wide
 from firmlake.operators.flatten import flatten_structs, unwrap_hits
@@ -42,8 +42,8 @@ def touching_year(hits: DataFrame, year: int | None) -> DataFrame:
 
 def with_link_map(hits: DataFrame, carry: Sequence[str] = ("hit_no",)) -> DataFrame:
     """One flat row per decoded hit, with the documents as a map from ``{type}_{format}`` to URL."""
-    linked = unwrap_hits(hits, carry).withColumn("dokumenter", documents.links("dokumenter"))
-    return flatten_structs(linked.withColumn(LINKS, documents.url_by_key(F.col("dokumenter"))).drop("dokumenter"))
+    urls = let(documents.links("dokumenter"), documents.url_by_key)
+    return flatten_structs(unwrap_hits(hits, carry).withColumn(LINKS, urls).drop("dokumenter"))
 
 
 def _is_link_name(name: str) -> bool:

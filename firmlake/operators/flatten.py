@@ -14,6 +14,9 @@ from firmlake.functions.nested import array_to_json, quoted
 
 Lists = Literal["keep", "drop", "json"]
 
+# Starts the name of a column that holds a further field of the document.
+BESIDE_SOURCE = "_source_"
+
 
 def envelope(hits: DataFrame) -> list[str]:
     """The columns that the search server puts around a document."""
@@ -21,8 +24,10 @@ def envelope(hits: DataFrame) -> list[str]:
 
 
 def unwrap_hits(hits: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The ``carry`` columns, the envelope, and the document's own fields."""
-    return hits.select(*carry, *envelope(hits), "_source.*")
+    """The ``carry`` columns, the envelope, and the document's own fields, those ``BESIDE_SOURCE`` last."""
+    beside = [name for name in hits.columns if name.startswith(BESIDE_SOURCE)]
+    further = (f"{quoted(name)} AS {quoted(name.removeprefix(BESIDE_SOURCE))}" for name in beside)
+    return hits.selectExpr(*map(quoted, (*carry, *envelope(hits))), "_source.*", *further)
 
 
 def leaves(schema: StructType, parent: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], DataType]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
@@ -16,7 +17,7 @@ from firmlake.functions.json_items import encodable
 from firmlake.functions.json_text import from_strict_json
 from firmlake.functions.nested import quoted
 from firmlake.operators import wide
-from firmlake.operators.flatten import leaves
+from firmlake.operators.flatten import BESIDE_SOURCE, leaves
 from firmlake.operators.hits import decode_hits, readable_texts
 from firmlake.operators.relational import computed_once
 from firmlake.schemas import DOUBLE, FLAG, LONG, TEXT
@@ -25,7 +26,12 @@ Path = tuple[str, ...]
 
 # Holds the JSON text in a table whose hits have more fields than the caller wants columns.
 WHOLE_HIT = "_whole_hit"
+# Selecting nested fields is fastest per row, but planning it takes time in the square of their number. More than this
+# many are lifted out through JSON text, which gives the same values.
+SELECTED_AT_ONCE = 500
 
+# A numbered leaf in compact JSON. A string value is matched whole, so nothing inside one can pass for a leaf.
+_LEAF_MEMBER = r'"_leaf\d+":(?:"(?:[^"\\]++|\\.)*+"|[^,}]+)'
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -170,36 +176,49 @@ def nest(fields: Mapping[Path, DataType]) -> StructType:
     return StructType(members)
 
 
-def _numbered(schema: DataType) -> DataType:
-    """The schema with fields named by position, since JSON keys that differ only in case can't be selected by name."""
-    if not isinstance(schema, StructType):
-        return schema
-    return StructType([StructField(f"f{at}", _numbered(field.dataType)) for at, field in enumerate(schema)])
+def _numbered(schema: StructType, numbers: Iterator[int]) -> StructType:
+    """The schema with fields named by number, since JSON keys that differ only in case can't be selected by name."""
 
+    def numbered(kind: DataType) -> StructField:
+        if isinstance(kind, StructType):
+            return StructField(f"_object{next(numbers)}", _numbered(kind, numbers))
+        return StructField(f"_leaf{next(numbers)}", kind)
 
-def _decode_numbered(schema: StructType) -> tuple[Column, dict[Path, str]]:
-    """The decoded hit, and where in it each leaf of ``schema`` is."""
-    numbered = _numbered(schema)
-    places = {path: ".".join(place) for (path, _), (place, _) in zip(leaves(schema), leaves(numbered))}
-    return from_strict_json("hit", schema).cast(numbered), places
+    return StructType([numbered(field.dataType) for field in schema])
+
+
+def _lifted(nested: Column, numbered: StructType) -> Column:
+    """A struct of all the leaves, at whatever depth they lay. It is one expression, however many they are."""
+    members = F.regexp_extract_all(F.to_json(nested, {"ignoreNullFields": "true"}), F.lit(_LEAF_MEMBER), 0)
+    flat = StructType([StructField(place[-1], kind) for place, kind in leaves(numbered)])
+    return F.from_json(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")), flat, {"mode": "FAILFAST"})
+
+
+def _with_leaves(rows: DataFrame, schema: StructType, numbers: Iterator[int]) -> tuple[DataFrame, dict[Path, str]]:
+    """The rows with their hit decoded, and SQL for each leaf of ``schema``."""
+    layer, numbered = f"_layer{next(numbers)}", _numbered(schema, numbers)
+    places = {path: place for (path, _), (place, _) in zip(leaves(schema), leaves(numbered))}
+    decoded = from_strict_json("hit", schema).cast(numbered)
+    if len(places) > SELECTED_AT_ONCE:
+        spread = F.inline(F.array(_lifted(decoded, numbered)))
+        return rows.select("*", spread), {path: place[-1] for path, place in places.items()}
+    cells = {path: ".".join((layer, *place)) for path, place in places.items()}
+    return rows.withColumn(layer, computed_once(decoded)), cells
 
 
 def _with_cells(
-    raw: DataFrame, fields: Fields, types: Mapping[Path, DataType], taken: Iterable[str]
+    raw: DataFrame, fields: Fields, types: Mapping[Path, DataType], taken: Iterable[str], prefix: str = ""
 ) -> tuple[DataFrame, list[str]]:
     """The rows decoded, and SQL that makes of them a column for each path of ``types``, with a name that isn't taken.
 
-    The text is the last of those columns if some field would otherwise be lost.
+    The text is the last of those columns if some field would otherwise be lost. All names get the ``prefix``.
     """
-    rows, pending, cells, layer = raw, dict(types), {}, 0
+    rows, pending, cells, numbers = raw, dict(types), {}, itertools.count()
     while pending:
-        decoded, places = _decode_numbered(nest(pending))
-        rows = rows.withColumn(f"_layer{layer}", computed_once(decoded))
-        for path, place in places.items():
-            cell = f"_layer{layer}.{place}"
+        rows, places = _with_leaves(rows, nest(pending), numbers)
+        for path, cell in places.items():
             hides_objects = pending.pop(path) == TEXT and "object" in fields.kinds.get(path, ())
             cells[path] = f"if(startswith({cell}, '{{'), NULL, {cell})" if hides_objects else cell
-        layer += 1
 
     taken = {name.lower() for name in (*taken, WHOLE_HIT)}
     columns = []
@@ -208,8 +227,8 @@ def _with_cells(
         while not name or name.lower() in taken:
             name += wide.suffix(json.dumps(path))
         taken.add(name.lower())
-        columns.append(f"{cells[path]} AS {quoted(name)}")
-    return rows, [*columns, f"hit AS {WHOLE_HIT}"] if fields.has_rest else columns
+        columns.append(f"{cells[path]} AS {quoted(prefix + name)}")
+    return rows, [*columns, f"hit AS {prefix}{WHOLE_HIT}"] if fields.has_rest else columns
 
 
 def _flattened(raw: DataFrame, fields: Fields, types: Mapping[Path, DataType]) -> DataFrame:
@@ -244,14 +263,12 @@ def flatten_plain(raw: DataFrame, schema: StructType, max_columns: int | None =
 
 
 def decode_extended(raw: DataFrame, schema: StructType, fields: Fields, taken: Iterable[str] = ()) -> DataFrame:
-    """``decode_hits``, with each undeclared one of ``fields`` as a further plain member of ``_source``.
+    """``decode_hits``, with each undeclared one of ``fields`` in a column that ``unwrap_hits`` adds to the document.
 
     It is named by its path, and gets a suffix if that name is ``taken`` or would clash once the hit is flattened.
     """
     declared = {"_".join(start).removeprefix("_source_") for path, _ in leaves(schema) for start in _starts(path)}
     decoded = decode_hits(raw, schema)
-    rows, columns = _with_cells(decoded, fields, fields.undeclared(schema), {*taken, *declared, *decoded.columns})
-    if not columns:
-        return decoded
-    extended = rows.withColumn("_source", F.expr(f"struct(_source.*, {', '.join(columns)})"))
-    return extended.select(*map(quoted, decoded.columns))
+    taken = {*taken, *declared, *decoded.columns}
+    rows, columns = _with_cells(decoded, fields, fields.undeclared(schema), taken, BESIDE_SOURCE)
+    return rows.selectExpr(*map(quoted, decoded.columns), *columns)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmlake import cli
-from firmlake.operators import counts, filings, statements, wide
+from firmlake.operators import counts, filings, json_profile, statements, wide
 from firmlake.operators.json_profile import WHOLE_HIT, flatten_inferred
 from firmlake.plans import filing_index
 from firmlake.plans.company_panel import save_companies
@@ -151,6 +151,29 @@ def test_every_undeclared_filing_field_has_a_column_of_its_own(spark, tmp_path):
     assert "elsewhere" not in flat.columns
 
 
+def test_lifted_fields_equal_selected_ones(spark, monkeypatch):
+    texts = {"forged": '\\",}"_leaf3":1,{', "empty": "", "odd": "æ😀\n\0\u2028\\", "long": '"\\' * 100_000}
+    numbers = {"low": -(2**63), "small": 1e-300, "zero": -0.0, "huge": 10**400, "flag": False, "none": None}
+    nested = {"a": {"b": {"c": 1}, "B": [{"_leaf1": "}"}]}, "mixed": {"inner": 5}}
+    hits = filing_hits(spark, texts | numbers | nested, {"mixed": "text", "a": {}}, {}).select("hit_no", "hit")
+
+    def tables():
+        made = flatten_inferred(hits), filings.with_link_map(filing_index.decode_filings(hits, infer=True))
+        return [(table.dtypes, table.orderBy("hit_no").collect()) for table in made]
+
+    selected = tables()
+    monkeypatch.setattr(json_profile, "SELECTED_AT_ONCE", 0)
+    assert tables() == selected
+    assert all(texts.items() <= rows[0].asDict().items() for _, rows in selected)
+
+
+def test_many_objects_need_no_expression_each(spark):
+    hits = filing_hits(spark, {f"object{number:03}": {"value": number} for number in range(600)})
+    flat = flatten_inferred(hits.select("hit"))
+    assert "_layer" not in flat._jdf.queryExecution().optimizedPlan().toString()
+    assert list(flat.first()) == ["f0", *range(600)]
+
+
 def test_yearly_filing_tables_stack_whatever_their_layouts_and_types(spark, tmp_path):
     output = str(tmp_path)
     older = filing_hits(spark, with_pdfs(filing("2020-12-31", "u", extra=1), "A", "B", "C", "D", "E", "F", "G"))
