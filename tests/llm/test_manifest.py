@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.llm.manifest import proofs, tree
+from firmlake.llm.manifest.audit import differences
 from firmlake.llm.manifest.proofs import Manifest
 from tests.compare import assert_rows
 from tests.llm import merkle
@@ -49,6 +50,18 @@ def test_proofs_and_folded_roots_equal_the_plain_tree(spark, tmp_path, monkeypat
             assert merkle.digest((row.before + row.hash + row.after).hex()) == nodes[row.parent].hash.hex()
 
 
+def test_lost_surplus_and_changed_rows_are_found(spark, tmp_path):
+    folder = str(tmp_path)
+    tree.write_manifest(rows_frame(spark, ROWS), folder)
+    assert differences(rows_frame(spark, ROWS[::-1]), folder).collect() == []
+    lost, thinned, doubled, forged, *rest = ROWS[:-1]
+    copy = [doubled, doubled, (*forged[:4], "forged"), *rest, (99, "web", "en", 1, "new")]
+    missing = [(key, 1, 0, "missing") for key in (lost[0], thinned[0], None)]
+    added = [(key, 0, 1, "added") for key in (doubled[0], 99)]
+    assert_rows(differences(rows_frame(spark, copy), folder), [*missing, *added, (forged[0], 1, 1, "changed")])
+    assert sum(row.n_missing for row in differences(rows_frame(spark, []), folder).collect()) == len(ROWS)
+
+
 def test_a_lone_row_is_its_own_root_and_a_rerun_replaces_the_manifest(spark, tmp_path):
     row = (3, None, None, None, None)
     manifest = manifest_of(spark, tmp_path, [row])
@@ -58,3 +71,4 @@ def test_a_lone_row_is_its_own_root_and_a_rerun_replaces_the_manifest(spark, tmp
     empty = manifest_of(spark, tmp_path, [])
     assert (empty.root, empty.size) == (None, 0)
     assert empty.verify(rows_frame(spark, [])).collect() == []
+    assert_rows(differences(rows_frame(spark, [row]), str(tmp_path)), [(3, 0, 1, "added")])
