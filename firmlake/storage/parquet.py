@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,8 +31,9 @@ def table_path(folder: str, name: str) -> str:
 def _read_in_batches(spark: SparkSession, path: str, schema: StructType, rows: int) -> DataFrame:
     """A scan takes its batch size from the session that opened it, so a sibling opens it and shares it as a view."""
     sibling, view = spark.newSession(), f"table_{uuid.uuid4().hex}"
-    for key, value in (spark.conf.getAll | {_BATCH_ROWS: rows}).items():
-        if sibling.conf.isModifiable(key) or sibling.conf.get(key, None) is None:
+    for key, value in (spark.conf.getAll | {_BATCH_ROWS: str(rows)}).items() - sibling.conf.getAll.items():
+        # Only settings that a running application can't change are refused, and those have no effect here either.
+        with suppress(AnalysisException):
             sibling.conf.set(key, value)
     sibling.read.schema(schema).parquet(path).createGlobalTempView(view)
     try:
