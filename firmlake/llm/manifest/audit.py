@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.nested import quoted
-from firmlake.llm.manifest.tree import LEAVES, SUMMARY, leaf_hash
+from firmlake.llm.manifest.tree import LEAVES, leaf_hash, read_summary
 from firmlake.storage.parquet import load_table
 
 MISSING, ADDED, CHANGED = "missing", "added", "changed"
@@ -24,9 +24,9 @@ def differences(rows: DataFrame, folder: str) -> DataFrame:
     Null is a key like any other, and either side may be empty. Values of any length count whole, and columns that the
     manifest doesn't cover are not read. Only keys, hashes and partial counts are shuffled.
     """
-    summary = load_table(rows.sparkSession, folder, SUMMARY).first()
+    summary = read_summary(rows.sparkSession, folder)
     listed = load_table(rows.sparkSession, folder, LEAVES).selectExpr("key", "hash", "-1 AS surplus")
-    presented = rows.select(quoted(summary["key"]), leaf_hash(summary["fields"]), F.lit(1))
+    presented = rows.select(quoted(summary["key"]), leaf_hash(rows, summary["fields"]), F.lit(1))
     unmatched = listed.union(presented).groupBy("key", "hash").agg(F.sum("surplus").alias("surplus"))
     counts = F.expr("sum(greatest(-surplus, 0)) AS n_missing"), F.expr("sum(greatest(surplus, 0)) AS n_added")
     difference = F.when(F.col("n_added") == 0, MISSING).when(F.col("n_missing") == 0, ADDED).otherwise(CHANGED)

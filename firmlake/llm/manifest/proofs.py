@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.nested import quoted
-from firmlake.llm.manifest.tree import LEAVES, MAX_HEIGHT, NODES, SUMMARY, framed, leaf_hash
+from firmlake.llm.manifest.tree import LEAVES, MAX_HEIGHT, NODES, framed, leaf_hash, read_summary
 from firmlake.operators.joins import Lookup, having_keys
 from firmlake.operators.ordered import row_numbers
 from firmlake.storage.parquet import load_table
@@ -64,16 +64,16 @@ class Manifest:
     """The manifest that ``write_manifest`` saved in ``folder``. ``root`` is hex text, or None if ``size`` is 0."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.root, self.size, self._key, self._fields = load_table(spark, folder, SUMMARY).first()
+        self.root, self.size, self._key, self._fields = read_summary(spark, folder)
         self.leaves = load_table(spark, folder, LEAVES)
         self.nodes = load_table(spark, folder, NODES)
 
     def _claims(self, rows: DataFrame) -> DataFrame:
         """Each row's own hash, and the leaf that it claims to be."""
-        name = framed("key").alias("name")
+        name = framed(self.leaves, "key").alias("name")
         leaf = F.struct(F.min("node").alias("node"), F.count("*").alias("copies"), "hash", "subroot")
         leaves = stage(self.leaves.groupBy("hash", "subroot", name).agg(leaf.alias("leaf")).drop("subroot"))
-        claims = rows.select(F.col(quoted(self._key)).alias("key"), leaf_hash(self._fields).alias("hash"))
+        claims = rows.select(F.col(quoted(self._key)).alias("key"), leaf_hash(rows, self._fields))
         claims = stage(claims.select("*", name, F.monotonically_increasing_id().alias("claim")))
         matched = stage(Lookup(leaves.drop("name"), ["hash"]).onto(claims, "left"))
 

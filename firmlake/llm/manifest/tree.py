@@ -12,15 +12,16 @@ from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, TimestampType
 
 from firmlake.functions.nested import quoted
 from firmlake.llm.columns import map_rows
 from firmlake.operators.joins import Lookup
 from firmlake.operators.ordered import row_numbers
 from firmlake.operators.relational import union_all
-from firmlake.storage.parquet import save_table
+from firmlake.storage.parquet import is_whole, load_table, save_table
 from firmlake.storage.scratch import stage, temporary_stages
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -36,6 +37,13 @@ _BUILT = pa.schema(
     {name: pa.int64() for name in ("tree", "position", "width", "node", "leaves", "parent")}
     | {name: pa.binary() for name in ("hash", "before", "after")}
 )
+# JSON that keeps nulls and microseconds, and doesn't depend on the session.
+_EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 class _Node(NamedTuple):
@@ -44,15 +52,24 @@ class _Node(NamedTuple):
     hash: bytes
 
 
-def framed(name: str) -> Column:
+def _as_text(rows: DataFrame, name: str) -> Column:
+    """A plain cast would spell an instant in the session's zone, and the lists ["a, b"] and ["a", "b"] alike."""
+    value = F.col(quoted(name))
+    kind = rows.select(value).schema[0].dataType
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        return F.to_json(value, _EXACT_JSON)
+    return (F.unix_micros(value) if isinstance(kind, TimestampType) else value).cast("string")
+
+
+def framed(rows: DataFrame, name: str) -> Column:
     """A value as text that can't run into its neighbour: ``-`` for null, or its UTF-8 byte count, ``:`` and itself."""
-    value = F.col(quoted(name)).cast("string")
+    value = _as_text(rows, name)
     return F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-"))
 
 
-def leaf_hash(fields: Sequence[str]) -> Column:
-    """The 32 bytes that stand for a row."""
-    return F.unhex(F.sha2(F.concat(*map(framed, fields)), 256))
+def leaf_hash(rows: DataFrame, fields: Sequence[str]) -> Column:
+    """The 32 bytes that stand for a row, as ``hash``."""
+    return F.unhex(F.sha2(F.concat(*(framed(rows, name) for name in fields)), 256)).alias("hash")
 
 
 def _levels_above(open_nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
@@ -109,14 +126,18 @@ def write_manifest(
 
     Null groups and keys sort first, and equal keys by hash. Null and empty values differ, values of any length count
     whole, and a repeated row is a leaf each time. Other columns are not read. Without rows there is no root.
+    Instants are hashed as microseconds since 1970, and lists, maps and structs as JSON.
+
+    An earlier manifest stands until the new tree is built. A stop while that is being saved leaves an unfinished
+    manifest, which readers refuse, and never the leaves of one tree under the root of another.
     """
     if fanout < 2:
         raise ValueError(f"A node needs at least two children, not {fanout}.")
     spark = rows.sparkSession
-    ordering = F.col(quoted(group)).alias("group"), F.col(quoted(key)).alias("key"), leaf_hash(fields).alias("hash")
+    ordering = F.col(quoted(group)).alias("group"), F.col(quoted(key)).alias("key"), leaf_hash(rows, fields)
     with temporary_stages(spark):
         hashed = stage(rows.select(*ordering, F.monotonically_increasing_id().alias("row_no")))
-        numbered = stage(row_numbers(hashed, [], hashed.columns, "leaf_no").withColumn("name", framed("group")))
+        numbered = stage(row_numbers(hashed, [], hashed.columns, "leaf_no").withColumn("name", framed(hashed, "group")))
         trees = stage(numbered.groupBy("name").agg(F.min("leaf_no").alias("tree"), F.count("*").alias("width")))
         n_trees, widest = trees.selectExpr("count(*)", "nvl(max(width), 0)").first()
         placed = Lookup(trees, ["name"]).onto(numbered)
@@ -126,8 +147,18 @@ def write_manifest(
         as_one_tree = {"tree": F.lit(0), "position": F.col("place") - 1, "width": F.lit(n_trees)}
         upper, root = _grow(row_numbers(subroots, [], ["tree"], "place").withColumns(as_one_tree), n_trees, fanout)
 
+        totals = root.selectExpr("lower(hex(max(hash))) AS root", "nvl(max(leaves), 0) AS leaves")
+        summary = totals.withColumns({"key": F.lit(key), "fields": F.lit(list(fields))})
         with_subroots = Lookup(subroots.selectExpr("tree", "hash AS subroot"), ["tree"]).onto(leaves)
+        save_table(summary.limit(0), output, SUMMARY)
         save_table(with_subroots.select("key", "group", "node", "hash", "subroot"), output, LEAVES)
         save_table(union_all(nodes.select(*_NODE_COLUMNS) for nodes in (lower, upper, root)), output, NODES)
-        summary = root.selectExpr("lower(hex(max(hash))) AS root", "nvl(max(leaves), 0) AS leaves")
-        save_table(summary.withColumns({"key": F.lit(key), "fields": F.lit(list(fields))}), output, SUMMARY)
+        save_table(summary, output, SUMMARY)
+
+
+def read_summary(spark: SparkSession, folder: str) -> Row:
+    """A finished manifest's ``root``, its number of ``leaves``, and the ``key`` and ``fields`` that it covers."""
+    summary = load_table(spark, folder, SUMMARY).first() if is_whole(spark, folder, SUMMARY) else None
+    if summary is None:
+        raise FileNotFoundError(f"There is no finished manifest in {folder}. Write it again.")
+    return summary

@@ -72,3 +72,34 @@ def test_a_lone_row_is_its_own_root_and_a_rerun_replaces_the_manifest(spark, tmp
     assert (empty.root, empty.size) == (None, 0)
     assert empty.verify(rows_frame(spark, [])).collect() == []
     assert_rows(differences(rows_frame(spark, [row]), str(tmp_path)), [(3, 0, 1, "added")])
+
+
+def test_a_manifest_that_was_replaced_halfway_is_refused(spark, tmp_path, monkeypatch):
+    folder, rows, save = str(tmp_path), rows_frame(spark, ROWS[:2]), tree.save_table
+
+    def stopping(table, output, name):
+        if name == tree.NODES:
+            raise InterruptedError
+        return save(table, output, name)
+
+    tree.write_manifest(rows.limit(1), folder)
+    monkeypatch.setattr(tree, "save_table", stopping)
+    with pytest.raises(InterruptedError):
+        tree.write_manifest(rows, folder)
+    with pytest.raises(FileNotFoundError, match="no finished manifest"):
+        Manifest(spark, folder)
+    with pytest.raises(FileNotFoundError, match="no finished manifest"):
+        differences(rows, folder)
+
+
+def test_hashes_tell_lists_apart_and_hold_in_another_time_zone(spark, tmp_path, configure):
+    instant = "timestamp_micros(1700000000000000)"
+    rows = spark.range(4).selectExpr("id", "'en' AS lang", f"{instant} AS at", f"array({instant}) AS seen")
+    rows = rows.withColumn("tags", F.expr("array('a', 'b', NULL)"))
+    tree.write_manifest(rows, str(tmp_path), fields=rows.columns, key="id")
+    configure({"spark.sql.session.timeZone": "America/Lima"})
+    forged = {
+        "tags": F.expr("CASE id WHEN 1 THEN array('a, b', NULL) WHEN 2 THEN array('a', 'b', 'null') ELSE tags END"),
+        "seen": F.expr("if(id = 3, array(at + INTERVAL 1 MICROSECOND), seen)"),
+    }
+    assert_rows(differences(rows.withColumns(forged), str(tmp_path)), [(key, 1, 1, "changed") for key in (1, 2, 3)])
