@@ -13,7 +13,6 @@ from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -39,6 +38,8 @@ _MEMBERS = ("explicitMember", "typedMember")
 
 # Handing results over in small portions keeps Python's memory low and lets the JVM work alongside the parser.
 _REPORTS_AT_ONCE = 256
+# A task remembers about this many URLs, and then starts afresh. Forgetting one only lets a further copy through.
+_URLS_REMEMBERED = 200_000
 _DECLARED_ENCODING = re.compile(rb"<\?xml[^>]*?encoding\s*=\s*[\"']([\w.-]+)")
 
 _FACT = record(fact_pos=INT, tag=TEXT, value=TEXT)
@@ -136,6 +137,18 @@ def _parse_batch(batch: pa.RecordBatch, wanted: _Wanted, contexts_type: pa.DataT
     return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | results)
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = set()
+    for batch in batches:
+        if len(seen) > _URLS_REMEMBERED:
+            seen.clear()
+        is_first = []
+        for url in batch["url"].to_pylist():
+            is_first.append(url not in seen)
+            seen.add(url)
+        yield batch if all(is_first) else batch.filter(pa.array(is_first))
+
+
 def parse_reports(
     files: DataFrame, tags: Collection[str] | None = None, detailed: bool = False, mark_dimensions: bool = False
 ) -> DataFrame:
@@ -149,7 +162,8 @@ def parse_reports(
     a projection into Python, so name the ``tags`` if only some are needed. Namespaces, units and dimensions are read
     only if ``detailed``, and a declaration tells whether it ``has_dimensions`` only with ``mark_dimensions``.
 
-    Copies of a URL that lie close together are parsed once. ``usable_reports`` and ``rejects`` drop the rest.
+    A task parses and hands on only its first copy of a URL, so a file that fills a third of the archive is no hot key
+    in a later shuffle. ``usable_reports`` and ``rejects`` drop the rest.
     """
     fact = StructType(_FACT.fields + (_FACT_DETAILS.fields if detailed else []))
     context = record(contextRef=TEXT, declaration=_DECLARATION, has_facts=FLAG, has_value=FLAG, facts=ArrayType(fact))
@@ -158,10 +172,7 @@ def parse_reports(
     wanted = _Wanted(None if tags is None else frozenset(tags), detailed, mark_dimensions)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first_rows = pc.index_in(pc.unique(batch["url"]), batch["url"])
-            if len(first_rows) < len(batch):
-                batch = batch.take(first_rows)
+        for batch in _first_copies(batches):
             for start in range(0, len(batch), _REPORTS_AT_ONCE):
                 yield _parse_batch(batch.slice(start, _REPORTS_AT_ONCE), wanted, arrow_type)
 

@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from firmlake.operators.panel import HISTORY_LISTS, PANEL_TABLES, panel_table
 from firmlake.operators.supplies import Supplies, linked_maps
+from firmlake.operators.xbrl import parse_reports
 from firmlake.plans.current import CurrentCompanies, CurrentPanel
 from firmlake.queries import companies, filings, intake, statements
 from firmlake.sources.landing import read_table
@@ -107,3 +109,10 @@ def test_documents_reach_their_buckets_without_a_second_shuffle(
     current.merge(read_table(spark, odd_folder, "company_updates"))
     assert not [path for path, plan in plans.items() if "REBALANCE" in plan and "set_aside" not in path]
     assert max(len(list(bucket.glob("*.parquet"))) for bucket in tmp_path.glob("*/*/*/bucket=*")) <= 2
+
+
+def test_a_task_hands_on_one_copy_of_a_report_however_small_its_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "100"})
+    urls = spark.range(0, 300, 1, 2).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS url")
+    parsed = parse_reports(urls.selectExpr("url", "200 AS http_status", "binary('<xbrl/>') AS content"))
+    assert Counter(row.url for row in parsed.collect()) == {"hot": 2} | {str(no): 1 for no in range(300) if no % 3}
