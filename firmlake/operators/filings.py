@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from firmlake.functions import documents
 from firmlake.functions.nested import last_item, let, quoted
 from firmlake.functions.values import is_junk_date, lenient_year, strict_year
-from firmlake.operators import wide
+from firmlake.operators import inferred, wide
 from firmlake.operators.flatten import flatten_structs, unwrap_hits
 from firmlake.operators.hits import filing_schema, readable_hits
 from firmlake.operators.ordered import row_numbers
@@ -25,7 +26,7 @@ REPORT_URL = "AARSRAPPORT_xml"
 # Flat filing tables exist with either name for the end of the accounting period.
 _PERIOD_END_NAMES = (PERIOD_END, "regnskabsperiode_slutDato")
 _STANDARD_KEYS = [f"{documents.ANNUAL_REPORT}_{short_format}" for short_format in documents.FORMATS.values()]
-# Marks, in a column's metadata, an undeclared field that happens to be named like a URL column.
+# Marks, in its metadata, a carried column that happens to be named like a URL column.
 _NO_LINK = "is_no_link"
 
 
@@ -51,19 +52,40 @@ def _is_link_name(name: str) -> bool:
     return bool(kind) and short_format in documents.FORMATS.values()
 
 
-def with_url_columns(filings: DataFrame, layout: wide.Layout | None = None, plain: Sequence[str] = ()) -> DataFrame:
+def _is_link(column: StructField) -> bool:
+    return _is_link_name(column.name) and _NO_LINK not in column.metadata and not inferred.is_inferred(column)
+
+
+def with_url_columns(
+    filings: DataFrame, layout: wide.Layout | None = None, fields: Sequence[StructField] = (), plain: Sequence[str] = ()
+) -> DataFrame:
     """Turn the link map into one URL column per key. Without a ``layout``, a first pass finds the keys that occur.
 
-    The keys in ``plain`` keep their own names even if another key differs from them only in case.
+    The keys in ``plain`` keep their own names even if another key differs from them only in case. The map of undeclared
+    fields becomes the columns ``fields``; one that is named like a link of this table gives way to it, with a suffix.
     """
-    for name in filter(_is_link_name, filings.columns):
-        filings = filings.withColumn(name, F.col(quoted(name)).alias(name, metadata={_NO_LINK: True}))
-    return wide.spread_map(filings, LINKS, layout or wide.layout_of(filings, LINKS), [*_STANDARD_KEYS, *plain])
+    wide.require_width(filings.sparkSession, len(fields))
+    layout, standard = layout or wide.layout_of(filings, LINKS), [*_STANDARD_KEYS, *plain]
+    taken = [*filings.columns, *_STANDARD_KEYS, *wide.spread_names(filings, LINKS, layout, standard).values()]
+    lookalikes = filter(_is_link_name, filings.columns)
+    beside = {name: [F.col(quoted(name)).alias(name, metadata={_NO_LINK: True})] for name in lookalikes}
+    beside[inferred.FIELDS] = inferred.spread(inferred.with_free_names(fields, taken))
+    return wide.spread_map(filings, LINKS, layout, standard, beside)
 
 
 def as_wide(table: DataFrame) -> wide.WideTable:
     """A flat filing table, with access to its URL cells by document key."""
-    return wide.WideTable(table, lambda field: _is_link_name(field.name) and _NO_LINK not in field.metadata)
+    return wide.WideTable(table, _is_link)
+
+
+def with_maps(table: DataFrame) -> DataFrame:
+    """Undo ``with_url_columns``: a flat filing table with its links in one map and any undeclared fields in another."""
+    links, fields = as_wide(table), inferred.columns_of(table)
+    if not fields:
+        return links.gathered(LINKS)
+    undeclared = {quoted(field.name) for field in fields}
+    declared = [name for name in links.other_columns if name not in undeclared]
+    return links.gathered(LINKS, [*declared, inferred.gathered(fields)])
 
 
 def link_rows(filings: DataFrame) -> DataFrame:

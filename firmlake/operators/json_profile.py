@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,13 +16,12 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 from firmlake.functions.json_items import encodable
 from firmlake.functions.json_text import from_strict_json
 from firmlake.functions.nested import quoted
-from firmlake.operators import wide
+from firmlake.operators import inferred, wide
 from firmlake.operators.flatten import BESIDE_SOURCE, leaves
 from firmlake.operators.hits import decode_hits, readable_texts
+from firmlake.operators.inferred import LONG_WHOLE, WHOLE, Path
 from firmlake.operators.relational import computed_once
-from firmlake.schemas import DOUBLE, FLAG, LONG, TEXT
-
-Path = tuple[str, ...]
+from firmlake.schemas import TEXT
 
 # Holds the JSON text in a table whose hits have more fields than the caller wants columns.
 WHOLE_HIT = "_whole_hit"
@@ -90,13 +89,15 @@ def _members(text: str) -> Iterator[tuple[Path, object]]:
             yield (*parent, key), value
 
 
+def _kind(value: object) -> str:
+    if type(value) is int and abs(value) < 1 << 63:
+        return WHOLE if float(value) == value else LONG_WHOLE
+    return _JSON_TYPES[type(value)]
+
+
 def _list_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = Counter(
-            (path, "whole" if type(value) is int and abs(value) < 1 << 63 else _JSON_TYPES[type(value)])
-            for text in batch["hit"]
-            for path, value in _members(text.as_py())
-        )
+        found = Counter((path, _kind(value)) for text in batch["hit"] for path, value in _members(text.as_py()))
         if found:
             yield pa.RecordBatch.from_pylist(
                 [{"path": [*map(encodable, path)], "kind": kind, "hits": hits} for (path, kind), hits in found.items()]
@@ -130,15 +131,25 @@ class Fields:
 
     def types(self) -> dict[Path, DataType]:
         """The type of each field. Lists and mixed types are read as JSON text."""
+        return {path: inferred.column_type(seen) for path, seen in self.kinds.items()}
 
-        def column_type(seen: set[str]) -> DataType:
-            if seen == {"boolean"}:
-                return FLAG
-            if seen == {"whole"}:
-                return LONG
-            return DOUBLE if seen and seen <= {"whole", "number"} else TEXT
+    def hiding_objects(self, types: Mapping[Path, DataType]) -> set[Path]:
+        """Those of ``types`` that would take an object for text, although its members have columns of their own."""
+        return {path for path, kind in types.items() if kind == TEXT and "object" in self.kinds[path]}
 
-        return {path: column_type(seen) for path, seen in self.kinds.items()}
+    def columns(
+        self, types: Mapping[Path, DataType], taken: Iterable[str], declared: Collection[Path] = ()
+    ) -> dict[Path, StructField]:
+        """A column for each of ``types``, the envelope first. ``declared`` fields get first pick of the free names."""
+
+        def column(path: Path) -> StructField:
+            kinds = self.kinds[path]
+            return inferred.column_for(path, () if kinds == {"object"} else kinds, types[path])
+
+        ordered = sorted(types, key=lambda path: (path[0] == "_source", path))
+        picking = sorted(ordered, key=lambda path: path not in declared)
+        named = dict(zip(picking, inferred.with_free_names(map(column, picking), (*taken, WHOLE_HIT))))
+        return {path: named[path] for path in ordered}
 
     def undeclared(self, schema: StructType) -> dict[Path, DataType]:
         """The ``types`` of the fields that are neither one of the schema's nor inside one of its leaves."""
@@ -206,36 +217,44 @@ def _with_leaves(rows: DataFrame, schema: StructType, numbers: Iterator[int]) ->
     return rows.withColumn(layer, computed_once(decoded)), cells
 
 
-def _with_cells(
-    raw: DataFrame, fields: Fields, types: Mapping[Path, DataType], taken: Iterable[str], prefix: str = ""
-) -> tuple[DataFrame, list[str]]:
-    """The rows decoded, and SQL that makes of them a column for each path of ``types``, with a name that isn't taken.
-
-    The text is the last of those columns if some field would otherwise be lost. All names get the ``prefix``.
-    """
-    rows, pending, cells, numbers = raw, dict(types), {}, itertools.count()
+def _layers(types: Mapping[Path, DataType]) -> Iterator[StructType]:
+    """Schemas that together have each path as a leaf. It takes several if a field is also an object with members."""
+    pending = dict(types)
     while pending:
-        rows, places = _with_leaves(rows, nest(pending), numbers)
-        for path, cell in places.items():
-            hides_objects = pending.pop(path) == TEXT and "object" in fields.kinds.get(path, ())
-            cells[path] = f"if(startswith({cell}, '{{'), NULL, {cell})" if hides_objects else cell
-
-    taken = {name.lower() for name in (*taken, WHOLE_HIT)}
-    columns = []
-    for path in sorted(cells, key=lambda path: (path[0] == "_source", path)):
-        name = "_".join(path).removeprefix("_source_")
-        while not name or name.lower() in taken:
-            name += wide.suffix(json.dumps(path))
-        taken.add(name.lower())
-        columns.append(f"{cells[path]} AS {quoted(prefix + name)}")
-    return rows, [*columns, f"hit AS {prefix}{WHOLE_HIT}"] if fields.has_rest else columns
-
-
-def _flattened(raw: DataFrame, fields: Fields, types: Mapping[Path, DataType]) -> DataFrame:
-    """Replace ``hit`` by a column for each path of ``types``."""
+        yield (schema := nest(pending))
+        for path, _ in leaves(schema):
+            del pending[path]
+
+
+def _flattened(
+    raw: DataFrame, fields: Fields, types: Mapping[Path, DataType], declared: Collection[Path] = ()
+) -> DataFrame:
+    """Replace ``hit`` by a column for each path of ``types``. The text comes last if some field would else be lost."""
+    rows, cells, numbers = raw, {}, itertools.count()
+    for schema in _layers(types):
+        rows, places = _with_leaves(rows, schema, numbers)
+        cells |= places
+    for path in fields.hiding_objects(types):
+        cells[path] = f"if(startswith({cells[path]}, '{{'), NULL, {cells[path]})"
+
     carried = [name for name in raw.columns if name != "hit"]
-    rows, columns = _with_cells(raw, fields, types, carried)
-    return rows.selectExpr(*map(quoted, carried), *columns)
+    columns = fields.columns(types, carried, declared)
+    values = F.expr(f"struct({', '.join(map(cells.get, columns))})")
+    rest = [F.col("hit").alias(WHOLE_HIT)] if fields.has_rest else []
+    return rows.select(*map(quoted, carried), *inferred.as_columns(values, list(columns.values())), *rest)
+
+
+def _field_map(fields: Fields, types: Mapping[Path, DataType]) -> Column:
+    """What ``hit`` has at the paths of ``types``, as the map ``inferred.FIELDS``."""
+
+    def of_layer(schema: StructType) -> Column:
+        numbered = _numbered(schema, itertools.count())
+        cells = _lifted(from_strict_json("hit", schema).cast(numbered), numbered)
+        return wide.as_map(cells, (inferred.map_key(path) for path, _ in leaves(schema)))
+
+    values = F.map_concat(*map(of_layer, _layers(types)))
+    mixed = sorted(map(inferred.map_key, fields.hiding_objects(types)))
+    return F.map_filter(values, lambda key, value: ~(key.isin(mixed) & value.startswith("{"))) if mixed else values
 
 
 def flatten_inferred(raw: DataFrame, max_columns: int | None = None) -> DataFrame:
@@ -259,16 +278,23 @@ def flatten_plain(raw: DataFrame, schema: StructType, max_columns: int | None =
     empty = {path: kind for path, kind in leaves(schema) if path not in seen and not isinstance(kind, ArrayType)}
     found = {path: kind for path, kind in fields.types().items() if path in filled and "array" not in filled[path]}
     # A declared field that holds no plain value may still hold an empty object.
-    return _flattened(raw, Fields(dict.fromkeys(empty, {"object"}) | filled, fields.has_rest), empty | found)
+    with_empty = Fields(dict.fromkeys(empty, {"object"}) | filled, fields.has_rest)
+    return _flattened(raw, with_empty, empty | found, {path for path, _ in leaves(schema)})
 
 
-def decode_extended(raw: DataFrame, schema: StructType, fields: Fields, taken: Iterable[str] = ()) -> DataFrame:
-    """``decode_hits``, with each undeclared one of ``fields`` in a column that ``unwrap_hits`` adds to the document.
+def decode_extended(
+    raw: DataFrame, schema: StructType, fields: Fields, taken: Iterable[str] = ()
+) -> tuple[DataFrame, list[StructField]]:
+    """``decode_hits`` with the undeclared ``fields`` in one map, and the columns over which to spread that map.
 
-    It is named by its path, and gets a suffix if that name is ``taken`` or would clash once the hit is flattened.
+    ``unwrap_hits`` adds it to the document as ``inferred.FIELDS``. A column is named by its path, and gets a suffix if
+    that name is ``taken`` or would clash once the hit is flattened.
     """
     declared = {"_".join(start).removeprefix("_source_") for path, _ in leaves(schema) for start in _starts(path)}
-    decoded = decode_hits(raw, schema)
-    taken = {*taken, *declared, *decoded.columns}
-    rows, columns = _with_cells(decoded, fields, fields.undeclared(schema), taken, BESIDE_SOURCE)
-    return rows.selectExpr(*map(quoted, decoded.columns), *columns)
+    decoded, types = decode_hits(raw, schema), fields.undeclared(schema)
+    columns = fields.columns(types, {*taken, *declared, *decoded.columns, inferred.FIELDS})
+    if types:
+        decoded = decoded.withColumn(BESIDE_SOURCE + inferred.FIELDS, _field_map(fields, types))
+    if fields.has_rest:
+        decoded = decoded.withColumn(BESIDE_SOURCE + WHOLE_HIT, F.col("hit"))
+    return decoded, list(columns.values())

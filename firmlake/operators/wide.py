@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -135,18 +135,41 @@ def _text_fields(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, TEXT) for name in names])
 
 
-def spread_map(frame: DataFrame, source: str, layout: Layout, standard: Iterable[str] = ()) -> DataFrame:
-    """Put the layout's columns in the place of the map column ``source``. ``standard`` keys keep their plain names."""
+def as_map(cells: Column, keys: Iterable[str]) -> Column:
+    """A map from ``keys`` to the struct's values in the same order, as text. Nulls are left out."""
+    return _reshaped(cells.cast(_text_fields(keys)), MapType(TEXT, TEXT))
+
+
+def as_struct(cells: Column, keys: Iterable[str]) -> Column:
+    """A struct of what a map of texts holds for each of ``keys``."""
+    return _reshaped(cells, _text_fields(keys))
+
+
+def spread_names(frame: DataFrame, source: str, layout: Layout, standard: Iterable[str] = ()) -> dict[str, str]:
+    """The name that ``spread_map`` gives to each key's column."""
+    return column_names(layout.keys, {*frame.columns, REST} - {source}, standard)
+
+
+def spread_map(
+    frame: DataFrame,
+    source: str,
+    layout: Layout,
+    standard: Iterable[str] = (),
+    beside: Mapping[str, Sequence[Column]] | None = None,
+) -> DataFrame:
+    """Put the layout's columns in the place of the map column ``source``. ``standard`` keys keep their plain names.
+
+    ``beside`` says what to put in the place of other columns, which saves a second projection of a wide table.
+    """
     require_width(frame.sparkSession, len(layout.keys))
-    names = column_names(layout.keys, {*frame.columns, REST} - {source}, standard)
+    names = spread_names(frame, source, layout, standard)
     spread = []
     if names:
-        cells = _reshaped(F.col(source), _text_fields(names)).cast(_text_fields(names.values()))
-        spread.append(F.inline(F.array(cells)))
+        spread.append(F.inline(F.array(as_struct(F.col(source), names).cast(_text_fields(names.values())))))
     if layout.has_rest:
         spread.append(F.map_filter(source, lambda key, value: ~key.isin(list(names)) & value.isNotNull()).alias(REST))
-    at, others = frame.columns.index(source), list(map(quoted, frame.columns))
-    return frame.select(*others[:at], *spread, *others[at + 1 :])
+    replaced = {**(beside or {}), source: spread}
+    return frame.select(*(column for name in frame.columns for column in replaced.get(name, [quoted(name)])))
 
 
 class WideTable:
@@ -175,21 +198,20 @@ class WideTable:
 
     def _detached(self, narrow: DataFrame) -> DataFrame:
         """Rows made from all the cells, such that a very wide scan is no part of the plans that use them."""
-        return stage(narrow) if len(self._cells) > COLUMNS_AT_ONCE else narrow
+        return stage(narrow) if len(self._frame.schema) > COLUMNS_AT_ONCE else narrow
 
     def summary(self, columns: Iterable[str], keys: Iterable[str], count: str) -> DataFrame:
         """The ``columns``, the cells of ``keys``, and as ``count`` the number of all cells that are not null."""
         return self._detached(self._frame.selectExpr(*columns, *self.cells(keys), self.cell_count(count)))
 
     def _filled(self, keys: Sequence[str]) -> Column:
-        cells = F.expr(f"struct({', '.join(self._cells[key] for key in keys)})").cast(_text_fields(keys))
-        return _reshaped(cells, MapType(TEXT, TEXT))
+        return as_map(F.expr(f"struct({', '.join(self._cells[key] for key in keys)})"), keys)
 
-    def gathered(self, target: str) -> DataFrame:
-        """Undo ``spread_map``: put the cells that are not null into the map column ``target``."""
+    def gathered(self, target: str, others: Sequence[Column | str] | None = None) -> DataFrame:
+        """Undo ``spread_map``: the other columns, or just ``others``, and the filled cells as the map ``target``."""
         filled = self._filled(self.layout.keys)
         whole = F.map_concat(filled, REST) if self.layout.has_rest else filled
-        return self._detached(self._frame.select(*self.other_columns, computed_once(whole).alias(target)))
+        return self._detached(self._frame.select(*(others or self.other_columns), computed_once(whole).alias(target)))
 
     def in_rows(self, key: str, value: str) -> DataFrame:
         """The other columns with ``key`` and ``value``, once for each cell that is not null."""

@@ -7,9 +7,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from firmlake.concurrency import for_each, together
-from firmlake.operators import filings, wide
+from firmlake.operators import filings, inferred, wide
 from firmlake.operators.hits import decode_hits, filing_schema
 from firmlake.operators.json_profile import decode_extended, field_rows, infer_fields
 from firmlake.operators.relational import union_inferred
@@ -29,10 +30,12 @@ _ADDED_COLUMNS = (
 )
 
 
-def decode_filings(raw: DataFrame, infer: bool, year: int | None = None, max_columns: int | None = None) -> DataFrame:
-    """Decode under the declared schema, extended on request by whatever else the documents, or the year's, hold."""
+def decode_filings(
+    raw: DataFrame, infer: bool, year: int | None = None, max_columns: int | None = None
+) -> tuple[DataFrame, list[StructField]]:
+    """The decoded hits and, on request, a column for each undeclared field that the documents, or the year's, hold."""
     if not infer:
-        return decode_hits(raw, FILING_HIT)
+        return decode_hits(raw, FILING_HIT), []
     among = raw if year is None else filings.touching_year(decode_hits(raw, filing_schema("regnskab")), year)
     return decode_extended(raw, FILING_HIT, infer_fields(among, max_columns), _ADDED_COLUMNS)
 
@@ -48,15 +51,18 @@ def _set_aside_unreadable(decoded: DataFrame, output: str, name: str) -> None:
     _set_aside(unreadable, output, f"{name}_unreadable", "filing hits are unreadable")
 
 
-def _decoded(raw: DataFrame, infer: bool, year: int | None, max_columns: int | None) -> DataFrame:
-    """The decoded hits, keeping the text of the unreadable ones only."""
-    return decode_filings(raw, infer, year, max_columns).withColumn("hit", F.when(~F.col("readable"), F.col("hit")))
+def _flat(decoded: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """The flat rows with ``readable``, keeping the text of the unreadable ones only."""
+    lightened = decoded.withColumn("hit", F.when(~F.col("readable"), F.col("hit")))
+    return filings.with_link_map(lightened, carry=["hit_no", *carry, "hit", "readable"])
 
 
-def save_flat(rows: DataFrame, layout: wide.Layout, output: str, name: str) -> DataFrame:
-    """Save flat rows with the layout's URL columns in place of their link map."""
+def save_flat(
+    rows: DataFrame, layout: wide.Layout, output: str, name: str, fields: Sequence[StructField] = ()
+) -> DataFrame:
+    """Save flat rows with the layout's URL columns and the undeclared ``fields`` in place of their two maps."""
     with long_if_too_wide(lambda: filings.link_rows(rows), output, name):
-        return save_table(filings.with_url_columns(rows, layout), output, name)
+        return save_table(filings.with_url_columns(rows, layout, fields), output, name)
 
 
 def filings_path(output: str, year: int | None = None, file_format: str = "parquet", base: str = FILINGS) -> str:
@@ -93,18 +99,18 @@ def save_filings(
         return spark.read.text(path).toDF("hit")
 
     with long_if_too_wide(lambda: field_rows(raw), output, name):
-        decoded = _decoded(raw, infer, year, max_columns)
+        decoded, fields = decode_filings(raw, infer, year, max_columns)
     if year is not None:
         decoded = decoded.where(~F.col("readable") | F.array_contains(filings.period_years(), year))
     with temporary_stages(spark):
         # The columns are known only after a pass over all hits. Staging that pass saves decoding them again.
-        flat = stage(filings.with_link_map(decoded, carry=["hit_no", *carry, "hit", "readable"]))
+        flat = stage(_flat(decoded, carry))
         rows = flat.where("readable").drop("hit", "readable")
         if once:
             rows = stage(filings.last_deliveries(rows))
         saved, _ = together(
             spark,
-            lambda: save_flat(rows, wide.layout_of(rows, filings.LINKS, max_columns), output, name),
+            lambda: save_flat(rows, wide.layout_of(rows, filings.LINKS, max_columns), output, name, fields),
             lambda: _set_aside_unreadable(flat, output, name),
         )
         return saved
@@ -128,34 +134,37 @@ def backfill_filings(
     named = None if years is None else sorted(set(years) - set(skipped))
     is_due = ~F.col("year").isin(skipped) if named is None else F.col("year").isin(named)
     with long_if_too_wide(lambda: field_rows(raw), output, base):
-        by_year = _decoded(raw, infer, None, max_columns).withColumn("year", F.explode_outer(filings.period_years()))
+        decoded, fields = decode_filings(raw, infer, None, max_columns)
+    by_year = decoded.withColumn("year", F.explode_outer(filings.period_years()))
     due = by_year.where(~F.col("readable") | (F.col("year").isNotNull() & is_due))
 
     with temporary_stages(spark):
-        flat = stage(filings.with_link_map(due, carry=["hit_no", "hit", "readable", "year"]), partition_by="year")
+        flat = stage(_flat(due, ["year"]), partition_by="year")
         _set_aside_unreadable(flat.where("year IS NULL"), output, base)
         layouts = wide.layouts_by_year(flat, "year", filings.LINKS, max_columns)
 
         def save_year(year: int) -> None:
             rows = flat.where(F.col("year") == year).drop("hit", "readable", "year")
-            save_flat(rows, layouts.get(year, wide.Layout()), output, with_year(base, year))
+            save_flat(rows, layouts.get(year, wide.Layout()), output, with_year(base, year), fields)
 
         return list(for_each(spark, layouts if named is None else named, save_year))
 
 
 def _stacked_years(
     spark: SparkSession, output: str, base: str, max_columns: int | None
-) -> tuple[DataFrame, wide.Layout]:
-    """The rows of all whole yearly tables with their link map and ``year``, and a layout for them all."""
+) -> tuple[DataFrame, wide.Layout, list[StructField]]:
+    """The rows of all whole yearly tables with their maps and ``year``, and the columns for their links and fields."""
     years = saved_years(spark, output, base)
     if not years:
         no_hits = decode_hits(spark.createDataFrame([], FILING_HITS_TABLE), FILING_HIT)
-        return filings.with_link_map(no_hits).selectExpr("*", "int(NULL) AS year"), wide.Layout()
+        return filings.with_link_map(no_hits).selectExpr("*", "int(NULL) AS year"), wide.Layout(), []
 
-    tables = for_each(spark, years, lambda year: filings.as_wide(load_table(spark, output, with_year(base, year))))
-    # Matched by document key: keys that differ only in case may have been named differently from year to year.
-    rows = union_inferred(own.gathered(filings.LINKS).withColumn("year", F.lit(year)) for year, own in tables.items())
-    return rows, wide.common_layout(rows, filings.LINKS, (table.layout for table in tables.values()), max_columns)
+    tables = for_each(spark, years, lambda year: load_table(spark, output, with_year(base, year)))
+    # Matched by document key and by path: those that clash may have been named differently from year to year.
+    yearly = for_each(spark, years, lambda year: filings.with_maps(tables[year]).withColumn("year", F.lit(year)))
+    rows, layouts = union_inferred(yearly.values()), (filings.as_wide(table).layout for table in tables.values())
+    fields = inferred.common_columns(map(inferred.columns_of, tables.values()))
+    return rows, wide.common_layout(rows, filings.LINKS, layouts, max_columns), fields
 
 
 def read_filing_years(
@@ -170,8 +179,8 @@ def stack_filing_years(
 ) -> DataFrame:
     """Save the yearly tables as ``{base}_stacked``, with each filing once although it may be in two years."""
     with temporary_stages(spark):
-        rows, layout = _stacked_years(spark, output, base, max_columns)
-        return save_flat(filings.each_filing_once(rows), layout, output, f"{base}_stacked")
+        rows, layout, fields = _stacked_years(spark, output, base, max_columns)
+        return save_flat(filings.each_filing_once(rows), layout, output, f"{base}_stacked", fields)
 
 
 def list_annual_reports(raw: DataFrame, output: str) -> DataFrame:

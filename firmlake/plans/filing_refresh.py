@@ -12,8 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.operators import filings, wide
+from firmlake.functions.nested import quoted
+from firmlake.operators import filings, inferred, wide
 from firmlake.operators.joins import Lookup
+from firmlake.operators.json_profile import field_rows
 from firmlake.operators.relational import union_inferred
 from firmlake.plans.download import Download, download_filings
 from firmlake.plans.editions import Editions
@@ -53,8 +55,7 @@ def is_up_to_date(spark: SparkSession, output: str, name: str = FILINGS) -> bool
 
 def _placed(fresh: DataFrame, replaced: DataFrame, first_free: int) -> DataFrame:
     """The fresh filings with their final ``hit_no``, and the ``_earlier`` number and report if they replace one."""
-    earlier = F.expr(f"max((hit_no, {filings.as_wide(replaced).cell(filings.REPORT_URL)} AS report)) AS _earlier")
-    matched = fresh.join(replaced.groupBy("_id").agg(earlier), "_id", "left")
+    matched = fresh.join(replaced.groupBy("_id").agg(F.expr("max((hit_no, report)) AS _earlier")), "_id", "left")
     return matched.withColumn("hit_no", F.coalesce("_earlier.hit_no", F.col("hit_no") + first_free))
 
 
@@ -66,23 +67,29 @@ def merge_filings(
     Each ``_id``'s last hit replaces the saved filing whole, so links that it lacks are gone; hits without an id are
     left out, and no filing or column is removed. A replaced filing keeps its ``hit_no`` and new ones are numbered after
     all others, so reports keep their rank and merging the same hits again leaves the same table.
+
+    An undeclared field goes to the saved column of the same path, whose type is widened only if the new values need it.
     """
     spark = raw.sparkSession
     finish_swap(spark, output, name)
     saved = load_table(spark, output, name)
     stored, first_free = filings.as_wide(saved), saved.selectExpr("nvl(max(hit_no) + 1, 0)").first()[0]
     with temporary_stages(spark):
-        decoded = decode_filings(raw, infer, max_columns=max_columns)
+        with long_if_too_wide(lambda: field_rows(raw), output, name):
+            decoded, fresh_fields = decode_filings(raw, infer, max_columns=max_columns)
         fresh = stage(filings.last_deliveries(filings.with_link_map(decoded)))
         fresh_ids = Lookup(fresh.select("_id"), ["_id"])
-        placed = stage(_placed(fresh, fresh_ids.onto(saved, "left_semi"), first_free))
-        kept = fresh_ids.onto(stored.gathered(filings.LINKS), "left_anti")
-        rows = union_inferred([kept.select(*stored.other_columns, filings.LINKS), placed.drop("_earlier")])
+        reports = saved.selectExpr("_id", "hit_no", f"{stored.cell(filings.REPORT_URL)} AS report")
+        placed = stage(_placed(fresh, fresh_ids.onto(reports, "left_semi"), first_free))
+        narrow = filings.with_maps(saved)
+        kept = fresh_ids.onto(narrow, "left_anti").select(*map(quoted, narrow.columns))
+        rows = union_inferred([kept, placed.drop("_earlier")])
 
+        fields = inferred.common_columns([inferred.columns_of(saved), fresh_fields])
         layouts = stored.layout, wide.layout_of(fresh, filings.LINKS, max_columns)
         layout = wide.common_layout(rows, filings.LINKS, layouts, max_columns)
         with long_if_too_wide(lambda: filings.link_rows(rows), output, name):
-            merged = filings.with_url_columns(rows, layout, stored.plain_keys)
+            merged = filings.with_url_columns(rows, layout, fields, stored.plain_keys)
         changes = placed.selectExpr(
             "_id",
             "if(_earlier IS NULL, 'inserted', 'replaced') AS action",

@@ -83,10 +83,10 @@ def refresh_register(
         download, complete = downloaded(download_filings, filing_endpoint, filings_name)
         if (step := f"filing_index-{complete}") not in finished:
             with long_if_too_wide(lambda: field_rows(download.hits()), output, filings_name):
-                decoded = decode_filings(download.hits(), infer, max_columns=max_columns)
+                decoded, fields = decode_filings(download.hits(), infer, max_columns=max_columns)
             with temporary_stages(spark):
                 linked = stage(filings.with_link_map(decoded, carry=HIT_ORDER))
-                save_flat(linked, wide.layout_of(linked, filings.LINKS, max_columns), output, filings_name)
+                save_flat(linked, wide.layout_of(linked, filings.LINKS, max_columns), output, filings_name, fields)
             progress.mark(step)
         # Years that were saved from fewer filings may lack statements.
         resume = not any(earlier.startswith("filing_index-") for earlier in finished - {step})

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from firmlake.concurrency import for_each
 from firmlake.operators.counts import with_empty_tables
+from firmlake.operators.inferred import aligned
 from firmlake.operators.joins import Lookup
 from firmlake.operators.panel import MAIN, MAIN_NUMBER, PANEL_TABLES, company_numbers, number_column, panel_table
 from firmlake.operators.relational import union_inferred
@@ -57,7 +58,8 @@ def read_yearly_panels(spark: SparkSession, folder: str, base: str = COMPANIES)
     single, backfilled = _finished_years(spark, folder, base)
 
     def stacked(table: str) -> DataFrame:
-        parts = [load_table(spark, folder, f"{base}_{year}_{table}").withColumn(YEAR, F.lit(year)) for year in single]
+        exported = aligned([load_table(spark, folder, f"{base}_{year}_{table}") for year in sorted(single)])
+        parts = [rows.withColumn(YEAR, F.lit(year)) for year, rows in zip(sorted(single), exported)]
         if backfilled:
             root = table_path(folder, f"{base}_yearly_{table}")
             parts.append(spark.read.option("basePath", root).parquet(*(f"{root}/{YEAR}={year}" for year in backfilled)))

@@ -131,7 +131,7 @@ def test_a_year_that_is_too_wide_fails_alone_and_keeps_its_values(spark, tmp_pat
 
 @pytest.mark.parametrize("max_columns", [None, 1])
 def test_statements_find_their_reports_under_any_layout(spark, tmp_path, max_columns):
-    # An undeclared field takes the plain name of the report's column, and a PDF is the most frequent link.
+    # An undeclared field is named like the report's column, and a PDF is the most frequent link.
     hits = filing_hits(spark, with_pdfs(filing("2020-12-31", "r2020", AARSRAPPORT_xml="no"), "A"), with_pdfs({}, "A"))
     filing_index.save_filings(hits, str(tmp_path), infer=max_columns is None, max_columns=max_columns)
     flat = load_table(spark, str(tmp_path), "financial_statements")
@@ -158,13 +158,16 @@ def test_lifted_fields_equal_selected_ones(spark, monkeypatch):
     hits = filing_hits(spark, texts | numbers | nested, {"mixed": "text", "a": {}}, {}).select("hit_no", "hit")
 
     def tables():
-        made = flatten_inferred(hits), filings.with_link_map(filing_index.decode_filings(hits, infer=True))
+        decoded, fields = filing_index.decode_filings(hits, infer=True)
+        made = flatten_inferred(hits), filings.with_url_columns(filings.with_link_map(decoded), wide.Layout(), fields)
         return [(table.dtypes, table.orderBy("hit_no").collect()) for table in made]
 
     selected = tables()
     monkeypatch.setattr(json_profile, "SELECTED_AT_ONCE", 0)
     assert tables() == selected
     assert all(texts.items() <= rows[0].asDict().items() for _, rows in selected)
+    (_, direct), (_, through_map) = selected
+    assert all(own.asDict().items() <= mapped.asDict().items() for own, mapped in zip(direct, through_map, strict=True))
 
 
 def test_many_objects_need_no_expression_each(spark):
