@@ -73,10 +73,13 @@ def _export(
     if download.complete_reads().isEmpty():
         log.warning("No read is complete, so no table is saved in %s.", output)
         return Export(save(download, new_folder(spark, "empty-export")), download, is_saved=False)
-    tables = save(download, output)
-    for path in paths.values():
-        mark_partial(spark, path)
-    return Export(tables, download, is_saved=True)
+    try:
+        return Export(save(download, output), download, is_saved=True)
+    finally:
+        # If one table fails, those that were written must not pass for whole either.
+        for path in paths.values():
+            if is_whole_at(spark, path):
+                mark_partial(spark, path)
 
 
 def export_companies(

@@ -6,7 +6,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from firmlake.plans import export, refresh, statements
+from firmlake.plans import export, filing_index, refresh, statements
 from firmlake.plans.filing_index import save_filings
 from firmlake.plans.naming import COMPANIES, FILINGS
 from firmlake.queries.statements import statements_year_range
@@ -128,3 +128,15 @@ def test_a_refused_export_saves_nothing_and_spares_another_jobs_table(spark, tmp
     assert not list(tmp_path.glob(f"{FILINGS}*"))
     save_filings(filing_hits(spark, filing("2020-12-31", "own")), str(tmp_path))
     assert rows(index(failing={1})) == 1
+
+
+def test_a_partial_export_that_fails_halfway_does_not_pass_for_whole(spark, tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise OSError("The disk is full.")
+
+    monkeypatch.setattr(filing_index, "_set_aside_unreadable", fail)
+    output, server = str(tmp_path), index(failing={1})
+    with pytest.raises(OSError, match="disk"):
+        export.export_filings(spark, ENDPOINT, output, year=2020, page_size=3, reads=2, transport=server)
+    assert spark.read.parquet(filing_index.filings_path(output, 2020)).count() == 5
+    assert saved_years(spark, output, FILINGS) == []
