@@ -7,15 +7,17 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from firmlake.functions.json_items import encodable
 from firmlake.functions.json_text import from_strict_json
-from firmlake.functions.nested import quoted
+from firmlake.functions.nested import let, quoted
 from firmlake.operators import inferred, wide
 from firmlake.operators.flatten import BESIDE_SOURCE, leaves
 from firmlake.operators.hits import decode_hits, readable_texts
@@ -226,6 +228,21 @@ def _layers(types: Mapping[Path, DataType]) -> Iterator[StructType]:
             del pending[path]
 
 
+def _objects_at(paths: Iterable[Path]) -> Column:
+    """By ``map_key``, whether ``hit`` has an object at each path. As text, it would pass for a string of JSON."""
+
+    def of_layer(schema: StructType) -> Column:
+        numbered = _numbered(schema, itertools.count())
+
+        def flags(decoded: Column) -> Column:
+            return F.array(*(reduce(getitem, place, decoded).isNotNull() for place, _ in leaves(numbered)))
+
+        keys = F.lit([inferred.map_key(path) for path, _ in leaves(schema)])
+        return F.map_from_arrays(keys, let(from_strict_json("hit", schema).cast(numbered), flags))
+
+    return F.map_concat(*map(of_layer, _layers(dict.fromkeys(sorted(paths), MapType(TEXT, TEXT)))))
+
+
 def _flattened(
     raw: DataFrame, fields: Fields, types: Mapping[Path, DataType], declared: Collection[Path] = ()
 ) -> DataFrame:
@@ -234,8 +251,10 @@ def _flattened(
     for schema in _layers(types):
         rows, places = _with_leaves(rows, schema, numbers)
         cells |= places
-    for path in fields.hiding_objects(types):
-        cells[path] = f"if(startswith({cells[path]}, '{{'), NULL, {cells[path]})"
+    if mixed := fields.hiding_objects(types):
+        rows = rows.select("*", computed_once(_objects_at(mixed)).alias("_objects"))
+    for path in mixed:
+        cells[path] = f"if(_objects[string(X'{inferred.map_key(path).encode().hex()}')], NULL, {cells[path]})"
 
     carried = [name for name in raw.columns if name != "hit"]
     columns = fields.columns(types, carried, declared)
@@ -252,9 +271,10 @@ def _field_map(fields: Fields, types: Mapping[Path, DataType]) -> Column:
         cells = _lifted(from_strict_json("hit", schema).cast(numbered), numbered)
         return wide.as_map(cells, (inferred.map_key(path) for path, _ in leaves(schema)))
 
-    values = F.map_concat(*map(of_layer, _layers(types)))
-    mixed = sorted(map(inferred.map_key, fields.hiding_objects(types)))
-    return F.map_filter(values, lambda key, value: ~(key.isin(mixed) & value.startswith("{"))) if mixed else values
+    values, mixed = F.map_concat(*map(of_layer, _layers(types))), fields.hiding_objects(types)
+    if not mixed:
+        return values
+    return let(_objects_at(mixed), lambda objects: F.map_filter(values, lambda key, _: ~objects[key].eqNullSafe(True)))
 
 
 def flatten_inferred(raw: DataFrame, max_columns: int | None = None) -> DataFrame:

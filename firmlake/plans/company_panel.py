@@ -63,7 +63,9 @@ def save_companies(
     if infer:
         texts = _texts(hits, year)
         with long_if_too_wide(lambda: field_rows(texts), output, f"{name}_wide"):
-            return {"wide": save_table(flatten_inferred(texts, max_columns), output, f"{name}_wide")}
+            flat = flatten_inferred(texts, max_columns)
+        # Without hits there is nothing to infer, and Parquet can't hold a table without columns.
+        return {"wide": save_table(flat if flat.columns else wide_table(as_decoded(texts)), output, f"{name}_wide")}
 
     chosen = updated_in_year(as_decoded(hits), year)
     if mode == "wide":

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from firmlake.operators import filings, inferred, wide
+from firmlake.operators.json_profile import flatten_inferred
 from firmlake.operators.panel import MAIN, MAIN_NUMBER
 from firmlake.plans.company_panel import save_companies
 from firmlake.plans.filing_index import save_filings, stack_filing_years
@@ -130,3 +131,17 @@ def test_yearly_main_tables_are_matched_by_field_and_declared_ones_keep_their_na
     nested, flat = (name for name in main.columns if name.startswith("Vrvirksomhed_a_b"))
     expected = [(2020, 1, "nested", None), (2021, 1, None, "flat")]
     assert_rows(main.select("update_year", MAIN_NUMBER, nested, flat), expected)
+
+
+def test_a_text_that_looks_like_an_object_is_kept_where_other_hits_have_objects(spark, tmp_path):
+    values = [{"b": {"c": 1}}, {"b": "{inner}"}, '{"b":{"c":1}}', {}, "", [{"b": 2}], None]
+    hits = filing_hits(spark, *({"a": value} for value in values))
+    expected = [(0, None, None, 1), (1, None, "{inner}", None), (2, values[2], None, None), (3, None, None, None)]
+    expected += [(4, "", None, None), (5, '[{"b":2}]', None, None), (6, None, None, None)]
+    for flat in flatten_inferred(hits), save_filings(hits, str(tmp_path), infer=True):
+        assert_rows(flat.select("hit_no", "a", "a_b", "a_b_c"), expected)
+
+
+def test_a_year_without_companies_gets_the_declared_wide_columns(spark, tmp_path):
+    saved = save_companies(updates(spark, {}), str(tmp_path), 2020, mode="wide", infer=True)
+    assert_rows(saved["wide"].select(MAIN_NUMBER), [])
