@@ -4,7 +4,11 @@ Each step follows a parent link, appends that level's siblings to the proof, and
 siblings are appended as a row of the recursion and joined up at the end: Spark shuffles every step's rows, so a list
 that grew inside them would send each sibling once more for every level above it.
 
-The query runs twice. Low nodes are many and have few leaves each, so they are joined by shuffle. Near the root, half of
+The query runs through the tree's foot, its trunk and its crown. Every row climbs the foot. Rows that have met in a node
+have the same siblings from there on, so the rest is climbed once for that node, and each row folds its own hash with
+those siblings after the last shuffle. What is shuffled for each row therefore doesn't grow with the tree's height.
+
+The nodes of the foot and trunk are many and have few leaves each, so they are joined by shuffle. In the crown, half of
 all leaves meet in one node, but such nodes are few, and are broadcast.
 """
 
@@ -22,13 +26,15 @@ from firmlake.storage.scratch import stage
 
 # A node is in the crown if over one leaf in this many lies below it, so no level has more crown nodes than this.
 CROWN_WIDTH = 1 << 14
+# The foot is at most three steps high. With so few leaves, all that lies below one of its nodes is in the foot as well.
+_IN_FOOT = f"leaves <= 4 AND node % {MAX_HEIGHT} < 3"
 
 # LIMIT ALL lifts Spark's guard against runaway recursion, which would stop at a million rows.
 CLIMB_SQL = f"""
-WITH RECURSIVE climb (claim, node, height, siblings, folded) MAX RECURSION LEVEL {MAX_HEIGHT + 1} AS (
-    SELECT claim, node, height, CAST(NULL AS binary), folded FROM {{starts}}
+WITH RECURSIVE climb (claim, node, height, step, folded) MAX RECURSION LEVEL {MAX_HEIGHT + 1} AS (
+    SELECT claim, node, height, CAST(NULL AS struct<before: binary, after: binary>), folded FROM {{starts}}
     UNION ALL
-    SELECT claim, parent, height + 1, before || after, unhex(sha2(lower(hex(before || folded || after)), 256))
+    SELECT claim, parent, height + 1, struct(before, after), unhex(sha2(lower(hex(before || folded || after)), 256))
     FROM climb JOIN {{nodes}} AS nodes ON climb.node = nodes.node
 )
 SELECT * FROM climb LIMIT ALL
@@ -40,13 +46,22 @@ def _hex(value: Column | str) -> Column:
 
 
 def _climb(starts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Where each claim ends if it ascends through ``nodes``, its hash there, and the ``siblings`` on its way."""
+    """Where each claim ends if it ascends through ``nodes``, its hash there, and the siblings at all its ``steps``."""
     steps = starts.sparkSession.sql(CLIMB_SQL, starts=starts, nodes=nodes)
-    path = F.sort_array(F.collect_list(F.struct("height", "siblings", "node", "folded")))
+    path = F.sort_array(F.collect_list(F.struct("height", "step", "node", "folded")))
     climbed = steps.repartition("claim").groupBy("claim").agg(path.alias("path"))
-    siblings = F.aggregate(F.array_compact("path.siblings"), F.lit(b""), lambda proof, more: F.concat(proof, more))
-    ends = climbed.select("claim", F.element_at("path", -1).alias("top"), siblings.alias("siblings"))
-    return ends.select("claim", "top.node", "top.height", "top.folded", "siblings")
+    ends = climbed.select("claim", F.element_at("path", -1).alias("top"), F.array_compact("path.step").alias("steps"))
+    return ends.select("claim", "top.node", "top.folded", "steps")
+
+
+def _onward(climbed: DataFrame) -> DataFrame:
+    """One start for each node that was reached. It is named after the node, and has no hash of its own to fold."""
+    reached = climbed.select("node").distinct()
+    return reached.selectExpr("node AS claim", "node", "0 AS height", "CAST(NULL AS binary) AS folded")
+
+
+def _fold(folded: Column, step: Column) -> Column:
+    return F.sha2(F.concat(_hex(step["before"]), folded, _hex(step["after"])), 256)
 
 
 def _starts(claims: DataFrame) -> DataFrame:
@@ -92,21 +107,28 @@ class Manifest:
         a leaf each, no rows give no rows, and columns that the manifest doesn't cover are not read.
         """
         claims = self._claims(rows)
-        linked, in_crown = self.nodes.where("parent IS NOT NULL"), F.col("leaves") > self.size // CROWN_WIDTH
-        lower = stage(_climb(_starts(claims), linked.where(~in_crown).hint("merge")))
-        upper = _climb(lower, F.broadcast(linked.where(in_crown)))
+        linked, in_foot = self.nodes.where("parent IS NOT NULL"), F.expr(_IN_FOOT)
+        higher, in_crown = linked.where(~in_foot), F.col("leaves") > self.size // CROWN_WIDTH
+        foot = stage(_climb(_starts(claims), linked.where(in_foot).hint("merge")))
+        trunk = stage(_climb(_onward(foot), higher.where(~in_crown).hint("merge")))
+        crown = stage(_climb(_onward(trunk), F.broadcast(higher.where(in_crown))))
+        shared = trunk.join(crown.selectExpr("claim AS node", "steps AS above").hint("merge"), "node")
         answered = (
             claims.select("claim", "key", "leaf")
-            .join(lower.selectExpr("claim", "siblings AS first_siblings").hint("merge"), "claim", "left")
-            .join(upper, "claim", "left")
+            .join(foot.hint("merge"), "claim", "left")
+            # Rows with unknown keys get a number that no node has, since nulls would all go to one task.
+            .withColumn("node", F.expr("nvl(node, -1 - claim)"))
+            .join(shared.selectExpr("claim AS node", "steps || above AS above").hint("merge"), "node", "left")
+            .withColumn("folded_root", F.aggregate("above", _hex("folded"), _fold))
         )
+        siblings = F.transform(F.concat("steps", "above"), lambda step: _hex(F.concat(step["before"], step["after"])))
         root = F.lit(self.root).cast("string")
         return answered.select(
             F.col("key").alias(self._key),
             _hex("leaf.hash").alias("leaf"),
             _hex("leaf.subroot").alias("subroot"),
             root.alias("root"),
-            F.regexp_extract_all(_hex(F.concat("first_siblings", "siblings")), F.lit(".{64}"), 0).alias("proof"),
-            _hex("folded").alias("folded_root"),
-            F.coalesce(_hex("folded") == root, F.lit(False)).alias("verified"),
+            F.regexp_extract_all(F.array_join(siblings, ""), F.lit(".{64}"), 0).alias("proof"),
+            "folded_root",
+            F.coalesce(F.col("folded_root") == root, F.lit(False)).alias("verified"),
         )

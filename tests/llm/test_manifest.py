@@ -50,6 +50,24 @@ def test_proofs_and_folded_roots_equal_the_plain_tree(spark, tmp_path, monkeypat
             assert merkle.digest((row.before + row.hash + row.after).hex()) == nodes[row.parent].hash.hex()
 
 
+def test_rows_that_meet_in_a_node_share_the_rest_of_their_climb(spark, tmp_path, monkeypatch):
+    sizes = [1, 3, 1, 5, 1, 1, 2, 257, 40]
+    languages = [f"l{group}" for group, size in enumerate(sizes) for _ in range(size)]
+    rows = [(3 * no + 3, "web", lang, no, "text") for no, lang in enumerate(languages)]
+    climb, steps = proofs._climb, []
+
+    def counting(starts, nodes):
+        climbed = climb(starts, nodes).localCheckpoint()
+        steps.append(climbed.sparkSession.sql(proofs.CLIMB_SQL, starts=starts, nodes=nodes).count())
+        return climbed
+
+    monkeypatch.setattr(proofs, "CROWN_WIDTH", 8)
+    monkeypatch.setattr(proofs, "_climb", counting)
+    checked = manifest_of(spark, tmp_path, rows).verify(rows_frame(spark, list(map(altered, rows))))
+    assert_rows(checked, merkle.proofs(rows, altered))
+    assert sum(steps) < 5 * len(rows)
+
+
 def test_lost_surplus_and_changed_rows_are_found(spark, tmp_path):
     folder = str(tmp_path)
     tree.write_manifest(rows_frame(spark, ROWS), folder)
