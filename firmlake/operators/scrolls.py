@@ -7,6 +7,7 @@ the log is checked page by page in parallel, so one very long read doesn't end u
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from firmlake.functions.json_items import encodable, load_with_items
+from firmlake.functions.portions import portions
 from firmlake.operators.joins import Lookup
 from firmlake.schemas import LONG, REQUEST_LOG_TABLE, TEXT, record
 from firmlake.storage.scratch import checkpoint, stage
@@ -54,17 +56,19 @@ def _content(body: str | None) -> tuple | None:
     return total, [_hit_id(item.value) for item in items], [item.text for item in items]
 
 
+def _contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    content_type = to_arrow_type(_CONTENT)
+    for bodies in batches:
+        for rows in portions(bodies):
+            yield pa.array((_content(body.as_py()) for body in bodies[rows]), content_type)
+
+
 def parse_pages(log: DataFrame) -> DataFrame:
     """Replace each request's body by the reported ``total``, the ``ids`` and the ``hits``, exactly as they were sent.
 
     All three are null unless the body is a JSON object with a cursor and a list of hits.
     """
-    content_type = to_arrow_type(_CONTENT)
-
-    @F.arrow_udf(_CONTENT)
-    def content(bodies: pa.Array) -> pa.Array:
-        return pa.array((_content(body.as_py()) for body in bodies), content_type)
-
+    content = F.arrow_udf(_contents, _CONTENT)
     # Marking the function keeps the optimizer from running it once for each of its fields.
     parsed = log.withColumn("content", content.asNondeterministic()(F.make_valid_utf8("body")))
     return parsed.select(*(field.name for field in _REQUEST), "content.*")
