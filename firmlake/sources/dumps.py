@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.functions.json_items import indented, load_with_items, stream_items
+from firmlake.functions.portions import in_portions
 from firmlake.operators.hits import decode_hits
 from firmlake.operators.joins import Lookup
 from firmlake.operators.relational import union_all
+from firmlake.session import prefer_small_batches
 from firmlake.storage.files import locate_in_task
 from firmlake.storage.parquet import writer
 
@@ -41,7 +43,7 @@ def write_json_lines(hits: DataFrame, path: str, folder_by: str | None = None) -
 
 
 def _as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_portions(batches, "hit"):
         by_folder = defaultdict(list)
         for folder, text in zip(batch["folder"].to_pylist(), batch["hit"].to_pylist()):
             by_folder[folder].append(indented(text, depth=1))
@@ -50,7 +52,8 @@ def _as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_json_arrays(hits: DataFrame, path: str, folder_by: str | None = None) -> None:
-    """Write the hits as indented arrays. A file holds at most one Arrow batch, which bounds the memory needed."""
+    """Write the hits as indented arrays. A file holds at most one portion of a batch, which bounds the memory."""
+    prefer_small_batches(hits.sparkSession)
     folder = F.col(folder_by).cast("string") if folder_by else F.lit("")
     arrays = hits.select(folder.alias("folder"), "hit").mapInArrow(_as_arrays, "folder string, hit string")
     rows = arrays.withColumnRenamed("folder", folder_by) if folder_by else arrays.drop("folder")
@@ -83,7 +86,7 @@ def _listing(spark: SparkSession, path: str) -> pa.Table:
 
 
 def _array_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_portions(batches, "hit"):
         rows, hits = [], []
         for row, text in enumerate(batch["hit"].to_pylist()):
             text = re.sub(r"\A\ufeff?\s*[\[,]?", "[", text) + ("" if _CLOSING.search(text) else "}]")
@@ -138,6 +141,7 @@ def read_dump_texts(spark: SparkSession, path: str) -> DataFrame:
     is read by many tasks. One that is compressed or not indented can't be cut, so one task streams it, a few hits at a
     time. A broken array is an error.
     """
+    prefer_small_batches(spark)
     listing = _listing(spark, path)
     by_form = defaultdict(list, {_LINES: []})
     for uri, form in zip(listing["file"].to_pylist(), listing["form"].to_pylist()):
