@@ -7,6 +7,7 @@ crowded file is subdivided by the token that may come next. Two similar sets alw
 
 Within a file, nearly all pairs are told apart by a 64-bit outline of each set, at the cost of a few instructions
 (Sandes, Teodoro and Melo, "Bitmap filter: speeding up exact set similarity joins with bitwise operations", 2020).
+Large sets may differ in more tokens than 64 bits can show. They have files of their own, and a wider outline as well.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ from firmlake.storage.scratch import checkpoint, stage
 
 FILE_SETS = 1_000
 
+# Outlines double in width at most this often. Pairs that they can't tell apart are left to the exact comparison.
+_DOUBLINGS = 6
+_WIDE_OUTLINE = """transform(sequence(0, words - 1), word -> aggregate(
+    filter(tokens, token -> pmod(hash(token) >> 6, words) = word),
+    0L, (bits, token) -> bits ^ shiftleft(1L, hash(token) & 63)))"""
+
 
 def _rare_first(sets: DataFrame) -> DataFrame:
     """Each set with its ``tokens`` in order, its ``size``, and an ``outline`` in which each token flips one bit."""
@@ -35,11 +42,33 @@ def _rare_first(sets: DataFrame) -> DataFrame:
     )
 
 
+def _by_width(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """File each set under the width of outline that it needs, and under those that a larger similar set may need.
+
+    Unlike sets differ in about half the bits, so an outline has four for each token that similar ones may have apart.
+    """
+    words_per_token = float(4 * 2 * (1 - threshold) / (1 + threshold) / 64)
+    own, widest = (
+        f"int(least({_DOUBLINGS}, greatest(0, ceil(log2(({size}) * {words_per_token}D)))))"
+        for size in ("size", f"size * {threshold.denominator} div {threshold.numerator}")
+    )
+    return (
+        ordered.selectExpr("*", f"explode(sequence({own}, {widest})) AS doublings")
+        .selectExpr("*", "shiftleft(1, doublings) AS words")
+        .selectExpr("*", f"if(words > 1, {_WIDE_OUTLINE}, NULL) AS wide", "-1 AS pos", "bigint(words) AS file")
+    )
+
+
 def _subdivide(filed: DataFrame, depth: int, threshold: Fraction) -> DataFrame:
-    """File each set under every token that can be the next it shares, having shared ``depth`` so far."""
+    """File each set under every token that can be the next it shares, having shared ``depth`` so far.
+
+    ``reach`` is the most tokens that it can then share: the earlier ones, this one and all that follow it.
+    """
     may_lack = f"int(size * {threshold.denominator - threshold.numerator} div {threshold.denominator})"
     return filed.selectExpr("*", f"explode(sequence(pos + 1, {may_lack} + {depth})) AS next_pos").selectExpr(
-        "set_id", "size", "outline", "next_pos AS pos", "xxhash64(file, tokens[next_pos]) AS file"
+        *("set_id", "size", "outline", "wide", "next_pos AS pos"),
+        f"size - next_pos + {depth} AS reach",
+        "xxhash64(file, tokens[next_pos]) AS file",
     )
 
 
@@ -47,7 +76,7 @@ def _filed(sets: DataFrame, threshold: Fraction, file_sets: int) -> DataFrame:
     # Two different sets have at least one token apart, which takes this many shared ones to outweigh.
     surely_shared = math.ceil(threshold / (1 - threshold))
     ordered = stage(_rare_first(sets.where(F.size("tokens") >= surely_shared)))
-    crowded, settled = ordered.selectExpr("*", "-1 AS pos", "0L AS file"), []
+    crowded, settled = _by_width(ordered, threshold), []
     for depth in range(surely_shared):
         filed = stage(_subdivide(crowded, depth, threshold))
         full = Lookup(checkpoint(filed.groupBy("file").count().where(F.col("count") > file_sets)), ["file"])
@@ -58,6 +87,26 @@ def _filed(sets: DataFrame, threshold: Fraction, file_sets: int) -> DataFrame:
     return union_all([*settled, filed])
 
 
+def _candidates(sets: DataFrame, threshold: Fraction, file_sets: int) -> DataFrame:
+    """Every similar pair once, and few others. The rest are ruled out in their file, before any pair is shuffled."""
+    part, whole = threshold.as_integer_ratio()
+    filed = _filed(sets, threshold, file_sets).withColumnRenamed("set_id", "set")
+    carried = "set", "size", "reach", "outline", "wide"
+    left, right = (filed.selectExpr("file", *(f"`{name}` AS {name}_{side}" for name in carried)) for side in "ab")
+    can_share_enough = f"least(reach_a, reach_b) * {whole + part} >= (size_a + size_b) * {part}"
+    # Outlines differ in no more bits than the sets differ in tokens.
+    are_few = f"* {whole + part}L <= (size_a + size_b) * {whole - part}"
+    wide_bits = "aggregate(zip_with(wide_a, wide_b, (a, b) -> bit_count(a ^ b)), 0, (bits, more) -> bits + more)"
+    return (
+        tiled_join(left, right, ["file"])
+        .where(f"set_a < set_b AND bit_count(outline_a ^ outline_b) {are_few} AND {can_share_enough}")
+        .withColumn("wide_bits", computed_once(F.expr(wide_bits)))
+        .where(f"wide_bits IS NULL OR wide_bits {are_few}")
+        .select("set_a", "set_b")
+        .distinct()
+    )
+
+
 def similar_sets(sets: DataFrame, threshold: float, file_sets: int = FILE_SETS) -> DataFrame:
     """``set_a``, ``set_b`` and ``similarity`` of every pair of sets that reaches the threshold.
 
@@ -67,13 +116,8 @@ def similar_sets(sets: DataFrame, threshold: float, file_sets: int = FILE_SETS)
         raise ValueError("The threshold must lie between 0 and 1.")
     exact = Fraction(str(threshold))
     part, whole = exact.as_integer_ratio()
-    filed = _filed(sets, exact, file_sets)
-    left, right = (filed.selectExpr("file", f"set_id AS set_{s}", f"size AS size_{s}", f"outline AS {s}") for s in "ab")
-    # Outlines differ in no more bits than the sets differ in tokens.
-    may_match = f"bit_count(a ^ b) * {whole + part} <= (size_a + size_b) * {whole - part}"
-    candidates = tiled_join(left, right, ["file"]).where(f"set_a < set_b AND {may_match}").select("set_a", "set_b")
     return (
-        candidates.distinct()
+        _candidates(sets, exact, file_sets)
         .join(sets.selectExpr("set_id AS set_a", "tokens AS a"), "set_a")
         .join(sets.selectExpr("set_id AS set_b", "tokens AS b"), "set_b")
         .withColumn("shared", computed_once(F.size(F.array_intersect("a", "b")).cast("bigint")))
