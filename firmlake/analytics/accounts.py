@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.values import number
 from firmlake.operators import statements, xbrl
+from firmlake.operators.joins import KeyFilter
 from firmlake.operators.statements import KEY, first_value
+from firmlake.storage.scratch import checkpoint, stage
 
 BALANCE_TAGS = ("Assets", "Equity", "Liabilities", "CurrentAssets", "NoncurrentAssets")
 HEADLINE_TAGS = ("Revenue", "ProfitLoss", "Assets", "Equity")
@@ -15,6 +17,8 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A quantile's position is off by at most one in so many rows.
 _QUANTILE_ACCURACY = 2_000
+# So many cells share a word of their filter, which then lets under 1% of the other cells through.
+_CELLS_PER_WORD = 4
 
 
 def broken_balances(links: DataFrame, files: DataFrame, tolerance: float = 1000) -> DataFrame:
@@ -39,10 +43,24 @@ def broken_balances(links: DataFrame, files: DataFrame, tolerance: float = 1000)
     )
 
 
+def _in_varying_cells(facts: DataFrame, cell: list[str]) -> DataFrame:
+    """All facts of the cells that have different values, and of a few others. It reads ``facts`` twice.
+
+    Only 64-bit hashes of the cells and their values are shuffled, and the filter made of them has a bounded size.
+    """
+    keyed, value_hash = facts.withColumn("cell_hash", F.xxhash64(*cell)), F.xxhash64("value")
+    compared = keyed.groupBy("cell_hash").agg((F.min(value_hash) != F.max(value_hash)).alias("varies"))
+    varying = checkpoint(compared.where("varies").select("cell_hash"))
+    return KeyFilter(varying, ["cell_hash"], varying.count() // _CELLS_PER_WORD + 1).likely(keyed).drop("cell_hash")
+
+
 def conflicts(links: DataFrame, files: DataFrame) -> DataFrame:
     """The cells in which taking the first value hides different ones, as from amendments, groups or segments."""
-    facts = statements.valued_facts(statements.own_year_contexts(links, xbrl.read_reports(files)))
     cell = ["Year", "identifier", "tag"]
+    parsed = statements.valued_facts(statements.dated_contexts(xbrl.read_reports(files)))
+    # A cell on which all reports agree has no conflict, whichever of them are linked, so its facts are never shuffled.
+    disputed = _in_varying_cells(stage(parsed.select("url", *cell, "fact_pos", "value")), cell)
+    facts = statements.own_year_contexts(links, disputed, dated=True)
     place = F.struct("rank", "fact_pos")
     # The facts are still partitioned by report, so marking each report's first one costs no shuffle. Summing the
     # marks stands in for a second distinct count, which would triple the rows.

@@ -54,9 +54,13 @@ def dated_contexts(reports: DataFrame) -> DataFrame:
     )
 
 
-def own_year_contexts(links: DataFrame, reports: DataFrame) -> DataFrame:
-    """The contexts of linked reports that are dated in the report year, so not last year's comparatives."""
-    return dated_contexts(reports.join(links, "url")).where("Year = report_year")
+def own_year_contexts(links: DataFrame, reports: DataFrame, dated: bool = False) -> DataFrame:
+    """The contexts of linked reports that are dated in the report year, so not last year's comparatives.
+
+    With ``dated``, the reports come as their ``dated_contexts`` or the facts of those, so they can be filtered first.
+    """
+    linked = reports.join(links, "url")
+    return (linked if dated else dated_contexts(linked)).where("Year = report_year")
 
 
 def valued_facts(contexts: DataFrame) -> DataFrame:
