Shuffle the training examples of toxicity_scores once

Symptom: toxicity_scores shuffled about as much as it read on 0.1 GB of documents.
Evidence: Examples moved twice: 36.1 MB as texts to drop copies, then 51.0 MB as hashed terms to form shards.
Fix: Send texts straight to their shards, hash them there and drop copies by row number; many copies are still merged first.
Effect: at 0.6 GB of input CPU 340 -> 343 s, shuffle 0.25 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1579 -> 1520 s, shuffle 0.28 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 18.14 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 240 -> 253 s, shuffle 0.12 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 39 -> 39 MB.

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import list_array, mix, owners, runs
@@ -95,16 +95,29 @@ class ToxicityModel:
         return text_function(lambda: scores, "double")(text)
 
 
+def _checkpoint_distinct(examples: DataFrame) -> DataFrame:
+    """One example per ``key``, left in its partition. The copies' row numbers go to the driver, so they must be few."""
+    numbered = checkpoint(examples.withColumn("row_no", F.monotonically_increasing_id()))
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("row_no"))
+    copies = numbered.select("row_no", nth.alias("nth")).where("nth > 1").collect()
+    return numbered.where(~F.col("row_no").isin([copy.row_no for copy in copies])).drop("row_no")
+
+
 def _shards(labelled: DataFrame, text: str, label: str, training: Training) -> DataFrame:
     """``key``, ``label`` and ``terms`` of the distinct examples with the lowest keys, in a partition for each shard."""
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("boolean").alias("label"))
     keyed = rows.where("label IS NOT NULL").withColumn("key", F.xxhash64("text", "label"))
-    lowest = keyed.select("key").distinct().orderBy("key").limit(training.max_examples)
-    highest, size = lowest.agg(F.max("key"), F.count("*")).first()
+    lowest = keyed.groupBy("key").count().orderBy("key").limit(training.max_examples)
+    highest, size, copies = lowest.selectExpr("max(key)", "count(*)", "nvl(sum(count - 1), 0)").first()
+    chosen, count = keyed.where(F.col("key") <= F.lit(highest)), -(-size // training.shard_examples) or 1
+    # A text's copies all land in one shard. They are worth a shuffle of their own only if they could swamp it.
+    if copies > training.shard_examples // 2:
+        chosen, copies = chosen.dropDuplicates(["key"]), 0
+    # Texts compress and their hashed terms don't, so the terms are made after the shuffle.
+    dealt = chosen.repartitionById(count, F.pmod("key", F.lit(count)).cast("int"))
     terms = text_function(lambda: lambda texts: list_array(*_hashed_terms(texts)), "array<int>")
-    chosen = keyed.where(F.col("key") <= F.lit(highest)).dropDuplicates(["key"])
-    examples, count = chosen.select("key", "label", terms("text").alias("terms")), -(-size // training.shard_examples)
-    return checkpoint(examples.repartitionById(count or 1, F.pmod("key", F.lit(count or 1)).cast("int")))
+    examples = dealt.select("key", "label", terms("text").alias("terms"))
+    return _checkpoint_distinct(examples) if copies else checkpoint(examples)
 
 
 def _log_odds_at_least(hits: Column, total: Column, errors: float) -> Column:

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from firmlake.llm import queries
+from firmlake.llm import queries, toxicity
 from firmlake.llm.arrays import mix
 from firmlake.llm.factorization import Machine, SparseRows
 from firmlake.llm.toxicity import ToxicityModel, Training, fit, with_toxicity
@@ -95,3 +95,22 @@ def test_neither_held_out_labels_nor_partitioning_change_the_model(spark, data_d
     flipped = labels.withColumn("toxic", F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
     first, second = queries.toxicity_model(docs, labels), queries.toxicity_model(docs.repartition(3), flipped)
     assert np.array_equal(first.machine.parameters, second.machine.parameters)
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(0, 1), (2, 1), (200, 2)])
+def test_each_example_is_once_in_its_shard_and_only_many_copies_cost_a_shuffle(spark, monkeypatch, copies, shuffles):
+    plans, checkpoint = [], toxicity.checkpoint
+
+    def recording(examples):
+        plans.append(examples._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(examples)
+
+    monkeypatch.setattr(toxicity, "checkpoint", recording)
+    distinct = [(None, 0), ("both", 0), ("both", 1), ("", 1), *((prose(seed, 5), seed % 2) for seed in range(26))]
+    labelled = spark.createDataFrame([*distinct, ("no label", None), *distinct[:2] * copies], LABELLED)
+    shards = toxicity._shards(labelled, "text", "toxic", Training(shard_examples=10))
+    found = shards.select("key", F.spark_partition_id().alias("shard")).collect()
+    assert len(found) == len({row.key for row in found}) == len(distinct)
+    assert all(row.shard == row.key % 3 for row in found)
+    after_hashing, before_hashing = plans[0].split("ArrowEvalPython")
+    assert (before_hashing.count("Exchange"), after_hashing.count("Exchange")) == (shuffles, 0)
